@@ -1,0 +1,47 @@
+"""A logistic curve with two coefficients, fitted to one small table of counts."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Executors get this module along with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_SMALLEST_STEP = 1e-8
+
+
+def logistic_fit(x: Column | str, trials: Column | str, successes: Column | str) -> Column:
+    """Aggregate: ``[intercept, slope]`` that minimise the negative log-likelihood plus half their squares.
+
+    A group is handed to Python whole, so the caller must bound its number of rows.
+    """
+    return F.pandas_udf(fit_counts, "array<double>")(x, trials, successes)
+
+
+def fit_counts(x: pd.Series, trials: pd.Series, successes: pd.Series) -> list[float]:
+    """Newton's method, halving any step that does not lower the loss."""
+    design = np.column_stack([np.ones(len(x)), x])
+    trials, successes = trials.to_numpy(float), successes.to_numpy(float)
+
+    def loss(weights: np.ndarray) -> float:
+        odds = design @ weights
+        misfit = successes @ np.logaddexp(0, -odds) + (trials - successes) @ np.logaddexp(0, odds)
+        return misfit + weights @ weights / 2
+
+    weights = np.zeros(2)
+    while True:
+        chance = np.exp(-np.logaddexp(0, -design @ weights))
+        gradient = design.T @ (trials * chance - successes) + weights
+        curvature = (design.T * (trials * chance * (1 - chance))) @ design + np.eye(2)
+        step, current = np.linalg.solve(curvature, gradient), loss(weights)
+        while not loss(weights - step) < current:
+            step /= 2
+            if not np.abs(step).max() > _SMALLEST_STEP:
+                return weights.tolist()
+        weights -= step

@@ -1,0 +1,106 @@
+"""Jobs that fill, read and export the store of observations, ``observations`` in the workspace.
+
+The store is a set: running any of these again adds no row twice. Responses that are malformed, lack an
+address or belong to no registered measurement go to ``rejected_responses`` with their reason.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyturn.model import GOALS, MEASUREMENT_KEY
+from keyturn.operators import fetching
+from keyturn.operators.payloads import to_json_rows
+from keyturn.operators.responses import observations_in, read_responses, tag_results
+from keyturn.scope import Scope
+from keyturn.sources.exports import number_written_rows
+from keyturn.sources.schemas import TYPED_ROW
+from keyturn.workspace import Workspace
+
+
+def ingest_results(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Turn raw results into stored observations: the keys and return codes that each vantage point saw.
+
+    Returns all that ingest has put in the workspace's store.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    workspace.ingest(workspace.raw_results())
+    return workspace.fetched()
+
+
+def ingest_result_files(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Ingest downloaded JSON files as ``ingest_results`` does a table; see ``read_result_files``."""
+    workspace = Workspace(spark, data_dir, work_dir)
+    workspace.ingest(workspace.downloaded_results(folder))
+    return workspace.fetched()
+
+
+def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Migrate ``measurement_data`` from JSON payloads to the typed store, which later jobs then read.
+
+    Rows whose payload cannot be read are kept unchanged in ``unreadable_rows``.
+    """
+    return Workspace(spark, data_dir, work_dir).import_store().select(TYPED_ROW.names)
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Bring the store up to date, reading each measurement from five minutes before its latest stored row.
+
+    Returns the added observations. They appear all at once, so a run that is stopped midway cannot move
+    a measurement's mark past rows it did not store.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    workspace.import_store()
+    return workspace.fetch_missing(Scope())
+
+
+def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Merge every available result into the store, and account for the rows of each measurement.
+
+    ``recovered_rows`` are those that came too late for ``incremental_ingest`` to ever read them.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    workspace.import_store()
+    stored, starts = workspace.store.read(), workspace.fetch_starts(workspace.registry())
+    offered = workspace.extract(tag_results(workspace.raw_results(), starts, keep_unregistered=True))
+    added = workspace.store.add(offered)
+    return fetching.merge_account(starts, stored, offered, added, workspace.latest_result_time())
+
+
+def high_water_marks(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Find how far each measurement's results have been stored, and how many rows that is."""
+    workspace = Workspace(spark, data_dir, work_dir)
+    return fetching.stored_extent(workspace.measurements(), workspace.stored_rows())
+
+
+def export_observations(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Write the observations in the raw results to ``export``, laid out like ``measurement_data``.
+
+    The files hold each measurement's rows in time order. The result numbers them in that order as ``seq``.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    readings = read_responses(tag_results(workspace.raw_results(), workspace.registry()))
+    order = ["ts", "vp", "vals"]
+    written = workspace.publish("export", to_json_rows(observations_in(readings).distinct()), ["msm_id", *order])
+    return number_written_rows(written, "msm_id", order)
+
+
+def load_observations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone_id: int | None = None,
+    goal: str | None = None,
+    query_type: str | None = None,
+    start_ts: int | None = None,
+    stop_ts: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Select the stored observations that analyses use, each once and placed in its time bucket."""
+    scope = Scope(GOALS if goal is None else (goal,), zone_id, query_type, start_ts, stop_ts)
+    rows = Workspace(spark, data_dir, work_dir).bucketed(scope)
+    distinct = rows.select("zone_id", *TYPED_ROW.names, "key_class", "bucket").distinct()
+    return distinct.select("zone_id", *MEASUREMENT_KEY, "ts", "vp", "key_class", "key_tag", "return_code", "bucket")
