@@ -1,13 +1,13 @@
 """What the jobs return, stated a second time as DuckDB SQL over the input tables, for the tests to compare with.
 
 Each ``sql`` folder lies beside the jobs it describes. A file may build on others, which its first line
-lists as ``-- uses: a, b``; they become its common table expressions.
+lists as ``-- uses: a, b``; they become its common table expressions. An entry ``a=b`` puts ``b`` in the
+place of ``a`` throughout, so that one report can be stated over another store or range.
 """
 
 from __future__ import annotations
 
 from functools import cache
-from graphlib import TopologicalSorter
 from importlib.resources import files
 
 _USES = "-- uses:"
@@ -19,10 +19,9 @@ def _texts() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for f in folders for file in f.iterdir()}
 
 
-def _dependencies(name: str) -> dict[str, list[str]]:
+def _used_by(name: str) -> list[str]:
     first_line = _texts()[name].partition("\n")[0]
-    used = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
-    return {name: used} | {part: parts for other in used for part, parts in _dependencies(other).items()}
+    return first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
 
 
 def defined_names() -> set[str]:
@@ -31,6 +30,15 @@ def defined_names() -> set[str]:
 
 def definition(name: str) -> str:
     """One self-contained query."""
-    steps = TopologicalSorter(_dependencies(name)).static_order()
-    expressions = ",\n".join(f"{step} AS (\n{_texts()[step]})" for step in steps)
-    return f"WITH {expressions}\nSELECT * FROM {name}"
+    stand_ins = dict(entry.split("=") for entry in _used_by(name) if "=" in entry)
+    expressions: dict[str, str] = {}
+
+    def include(part: str) -> None:
+        source = stand_ins.get(part, part)
+        for used in _used_by(source):
+            if "=" not in used and used not in expressions:
+                include(used)
+        expressions[part] = f"{part} AS MATERIALIZED (\n{_texts()[source]})"
+
+    include(name)
+    return "WITH " + ",\n".join(expressions.values()) + f"\nSELECT * FROM {name}"
