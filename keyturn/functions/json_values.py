@@ -11,21 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType, VariantType
 
 
-def _with_end_mark(text: Column) -> tuple[Column, Column]:
-    """``[<text>,<mark>]`` and the mark, which is the second element only if ``text`` is one value."""
-    mark = F.xxhash64(text)
-    return F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")), mark
+def is_one_value(column: str) -> Column:
+    """Whether the text in ``column`` is one complete value with nothing after it.
 
+    Only then is the mark the second element of ``[<text>,<mark>]``. No text contains its own hash.
+    """
+    mark = f"string(xxhash64({column}))"
+    return F.expr(f"get_json_object('[' || {column} || ',' || {mark} || ']', '$[1]') <=> {mark}")
 
-def is_one_value(text: Column) -> Column:
-    """Whether ``text`` is one complete value with nothing after it."""
-    marked, mark = _with_end_mark(text)
-    return F.get_json_object(marked, "$[1]").eqNullSafe(mark.cast("string"))
 
-
-def parse_value(text: Column) -> Column:
-    """``text`` as a variant; null unless it is exactly one JSON value whose field names do not repeat."""
-    return F.when(is_one_value(text), F.try_parse_json(text))
+def parse_value(column: str) -> Column:
+    """The text in ``column`` as a variant; null unless it is one JSON value whose field names do not repeat."""
+    return F.when(is_one_value(column), F.try_parse_json(column))
 
 
 def elements(value: Column) -> Column:

@@ -18,11 +18,6 @@ DIGEST_TYPES = {
 }
 
 
-def key_class(flags: Column) -> Column:
-    """A DNSKEY's flags as text. A key without flags was seen as a DS record."""
-    return F.coalesce(flags.cast("string"), F.lit("DS"))
-
-
 def key_role(class_name: Column) -> Column:
     """``ZSK``, ``KSK`` or ``DS``; null for the classes that reports hide."""
     return F.coalesce(*(F.when(class_name == name, role) for name, role in KEY_ROLES.items()))

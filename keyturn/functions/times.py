@@ -46,8 +46,7 @@ def format_minute(ts: Column) -> Column:
     return F.concat(utc_date(ts).cast("string"), F.lit(" "), clock)
 
 
-def parse_minute(text: Column) -> Column:
+def parse_minute(text: Column | str) -> Column:
     """Epoch seconds of a real time written exactly ``yyyy-MM-dd HH:mm``; null for anything else."""
-    day = F.unix_date(text.substr(1, 10).try_cast("date")).cast("long")
-    hour, minute = text.substr(12, 2).try_cast("long"), text.substr(15, 2).try_cast("long")
-    return F.when(text.rlike(rf"\A{MINUTE_PATTERN}\z"), day * DAY_S + hour * HOUR_S + minute * 60)
+    well_written = F.regexp_substr(text, F.lit(rf"\A{MINUTE_PATTERN}\z"))
+    return F.unix_seconds(F.concat(well_written, F.lit(":00Z")).try_cast("timestamp_ltz"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.sources.filesystem import reads_at_most
+from keyturn.sources.scratch import materialize
 
 SALTS = 16
 
@@ -24,23 +25,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return reads_at_most(rows, int(number) * 1024 ** " kmgtp".index(unit))
 
 
+def as_broadcast(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """``lookup``, marked for broadcast if it is small enough, and whether it was.
+
+    It must be no larger than the tables it is read from. If those are small, that settles it. If not, it
+    is computed and its own size is measured.
+    """
+    if not fits_broadcast(lookup):
+        lookup = materialize(lookup)
+        if not fits_broadcast(lookup):
+            return lookup, False
+    return F.broadcast(lookup), True
+
+
 def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    bounded_by: DataFrame | None = None,
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to a much smaller ``lookup``.
 
-    The lookup is broadcast if it fits. It must have no more rows than the tables it is read from, or
-    else than ``bounded_by``, which is then measured in its place. A larger lookup is joined with salt:
-    the rows of each key are dealt over ``SALTS`` partitions by the hash of ``spread_by``, and adaptive
-    execution splits whichever of those is still too large.
+    A lookup too large for ``as_broadcast`` is joined with salt: the rows of each key are dealt over
+    ``SALTS`` partitions by the hash of ``spread_by``, and adaptive execution splits whichever of those
+    is still too large.
     """
-    if fits_broadcast(lookup if bounded_by is None else bounded_by):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+    lookup, small = as_broadcast(lookup)
+    if small:
+        return facts.join(lookup, list(keys), how)
     dealt = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")

@@ -27,45 +27,44 @@ from keyturn.sources.scratch import materialize
 VERBS = ("start", "stop", "status")
 REGISTRY_COLUMNS = ["msm_id", "zone_id", "monitoring_goal", "query_type", "target", "ts", "running"]
 
+_SCHEDULED_START = f"coalesce(start_ts, issued_ts + {START_LEAD_S})"
+
+# The first reason to refuse a command. A null matches none of the listed values.
+_VERDICT = f"""
+    CASE
+        WHEN zone_name IS NULL THEN 'unknown_zone'
+        WHEN (goal IN {(*GOALS, GROUND_TRUTH)}) IS NOT TRUE THEN 'bad_goal'
+        WHEN goal IN {DELAY_GOALS} AND (record_type IN {RECORD_TYPES}) IS NOT TRUE THEN 'bad_record'
+        WHEN goal != '{GROUND_TRUTH}' AND (verb IN {VERBS}) IS NOT TRUE THEN 'bad_verb'
+        WHEN start_date IS NOT NULL AND start_ts IS NULL THEN 'bad_date'
+        WHEN stop_date IS NOT NULL AND stop_ts IS NULL THEN 'bad_date'
+        WHEN task = 'start' AND start_ts < issued_ts THEN 'past_start'
+        WHEN task = 'start' AND stop_ts < {_SCHEDULED_START} THEN 'stop_before_start'
+        ELSE 'ok'
+    END
+"""
+
 
 def check_commands(commands: DataFrame, zones: DataFrame) -> DataFrame:
     """Add each command's ``verdict`` and, if that is ``ok``, its ``task``: its verb, or ``groundtruth``.
 
     Also adds its dates as ``start_ts`` and ``stop_ts``, and the ``analysis`` that it is about.
     """
-    goal, issued, start, stop = map(F.col, ("goal", "issued_ts", "start_ts", "stop_ts"))
-
-    def outside(column: str, values: tuple[str, ...]) -> Column:
-        return F.col(column).isNull() | ~F.col(column).isin(*values)
-
-    def mistyped(end: str) -> Column:
-        return F.col(f"{end}_date").isNotNull() & F.col(f"{end}_ts").isNull()
-
-    task = F.when(goal == GROUND_TRUTH, goal).otherwise(F.col("verb"))
-    verdict = (
-        F.when(F.col("zone_name").isNull(), "unknown_zone")
-        .when(outside("goal", (*GOALS, GROUND_TRUTH)), "bad_goal")
-        .when(goal.isin(*DELAY_GOALS) & outside("record_type", RECORD_TYPES), "bad_record")
-        .when((goal != GROUND_TRUTH) & outside("verb", VERBS), "bad_verb")
-        .when(mistyped("start") | mistyped("stop"), "bad_date")
-        .when((task == "start") & (start < issued), "past_start")
-        .when((task == "start") & (stop < _scheduled_start()), "stop_before_start")
-        .otherwise("ok")
-    )
-    measured_goal = F.when(goal == GROUND_TRUTH, TRUST_CHAIN).otherwise(goal)
+    meaning = {
+        "start_ts": parse_minute("start_date"),
+        "stop_ts": parse_minute("stop_date"),
+        "task": F.expr(f"if(goal = '{GROUND_TRUTH}', goal, verb)"),
+        "analysis": analysis_name(f"if(goal = '{GROUND_TRUTH}', '{TRUST_CHAIN}', goal)", "record_type"),
+    }
     return (
         commands.join(zones.select("zone_id", "zone_name"), "zone_id", "left")
-        .withColumns({f"{end}_ts": parse_minute(F.col(f"{end}_date")) for end in ("start", "stop")})
-        .withColumns({"verdict": verdict, "analysis": analysis_name(measured_goal, F.col("record_type"))})
-        .withColumn("task", F.when(F.col("verdict") == "ok", task))
+        .withColumns(meaning)
+        .withColumn("verdict", F.expr(_VERDICT))
+        .withColumn("task", F.expr("if(verdict = 'ok', task, NULL)"))
         .drop("zone_name")
     )
 
 
-def _scheduled_start() -> Column:
-    return F.coalesce("start_ts", F.col("issued_ts") + START_LEAD_S)
-
-
 def with_task(checked: DataFrame, *tasks: str) -> DataFrame:
     """The accepted commands that have one of ``tasks``."""
     return checked.where(F.col("task").isin(*tasks))
@@ -100,7 +99,7 @@ def measurement_orders(checked: DataFrame, zones: DataFrame, nameservers: DataFr
         query_name.alias("query_name"),
         interval.alias("interval_s"),
         (interval - SPREAD_MARGIN_S).alias("spread_s"),
-        _scheduled_start().alias("start_ts"),
+        F.expr(_SCHEDULED_START).alias("start_ts"),
         "stop_ts",
     )
 
@@ -158,7 +157,7 @@ def judge_offers(offers: DataFrame, measurements: DataFrame, precedence: str = "
 
 def with_analysis(measurements: DataFrame) -> DataFrame:
     """Add the ``analysis`` by which commands select a measurement."""
-    return measurements.withColumn("analysis", analysis_name(F.col("monitoring_goal"), F.col("query_type")))
+    return measurements.withColumn("analysis", analysis_name())
 
 
 def stop_confirmations(checked: DataFrame, replies: DataFrame) -> DataFrame:

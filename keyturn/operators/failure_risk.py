@@ -43,7 +43,7 @@ def examples(states: DataFrame) -> DataFrame:
     of_zone = Window.partitionBy("zone_id")
     held_out = F.row_number().over(of_zone.orderBy("bucket")).cast("long") * 3 > F.count("*").over(of_zone) * 2
     buckets = described.select("zone_id", "bucket").distinct().withColumn("held_out", held_out)
-    return join_lookup(described, materialize(buckets), ["zone_id", "bucket"], ["vp"])
+    return join_lookup(described, buckets, ["zone_id", "bucket"], ["vp"])
 
 
 def _feature_vector() -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.functions.keys import key_class
 from keyturn.functions.times import bucket_start, midnight
 from keyturn.model import (
     ANALYSIS_KEY,
@@ -17,55 +16,61 @@ from keyturn.model import (
     TEST_NAMES,
     TRUST_CHAIN,
 )
-from keyturn.joins import join_lookup
+from keyturn.joins import fits_broadcast, join_lookup
 
+_FITS_GOAL = f"""
+    monitoring_goal IN {DELAY_GOALS} AND query_type IN {RECORD_TYPES} AND key_tag IS NOT NULL
+    OR monitoring_goal = '{TRUST_CHAIN}' AND query_type IN {TEST_NAMES} AND target IN {IP_FAMILIES}
+       AND return_code IS NOT NULL
+"""
 
-def usable_observations(
-    typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame, bounded_by: DataFrame | None = None
-) -> DataFrame:
-    """The ``accepted_observations`` among stored rows that match a registered measurement, with its columns.
 
-    Repeats are not removed, since most analyses count distinct VPs anyway. ``bounded_by`` is as for
-    ``join_lookup``.
-    """
-    registered = join_lookup(typed_rows, registry, MEASUREMENT_KEY, ["ts", "vp"], bounded_by=bounded_by)
-    return accepted_observations(registered, exclusions)
+def _registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    return join_lookup(rows, registry, MEASUREMENT_KEY, ["ts", "vp"])
+
+
+def _not_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
+    return rows.join(exclusions, ["zone_id", "vp"], "left_anti")
 
 
 def accepted_observations(observations: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """The rows that fit their goal and come from a VP that their zone does not exclude, with ``key_class``."""
-    goal, query_type = F.col("monitoring_goal"), F.col("query_type")
-    shows_key = goal.isin(*DELAY_GOALS) & query_type.isin(*RECORD_TYPES) & F.col("key_tag").isNotNull()
-    tests_trust = (
-        (goal == TRUST_CHAIN)
-        & query_type.isin(*TEST_NAMES)
-        & F.col("target").isin(*IP_FAMILIES)
-        & F.col("return_code").isNotNull()
-    )
-    return (
-        observations.where(shows_key | tests_trust)
-        .join(exclusions, ["zone_id", "vp"], "left_anti")
-        .withColumn("key_class", F.when(goal != TRUST_CHAIN, key_class(F.col("flags"))))
-    )
+    """The rows that fit their goal and come from a VP that their zone does not exclude.
+
+    Those that show a key gain its ``key_class``: a DNSKEY's flags as text, or ``DS`` if there are none.
+    """
+    key_class = F.expr(f"if(monitoring_goal = '{TRUST_CHAIN}', NULL, coalesce(string(flags), 'DS'))")
+    return _not_excluded(observations.where(_FITS_GOAL), exclusions).withColumn("key_class", key_class)
+
+
+def usable_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The ``accepted_observations`` among stored rows that match a registered measurement, with its columns.
+
+    Repeats are not removed, since most analyses count distinct VPs anyway.
+    """
+    return accepted_observations(_registered(typed_rows, registry), exclusions)
 
 
 def bucketed_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
     """``usable_observations`` with a ``bucket``, counted from the midnight before its analysis' first row.
 
-    A width that divides a day gives the same buckets from any midnight, so only the other analyses are
-    searched for their first row. Their origins join the registry, not the observations, which are
-    therefore joined once. Where ``bucket`` goes unused, Spark drops the search altogether.
+    The origins join the registry and not the observations, which are therefore joined only once.
     """
-    uneven = registry.where(DAY_S % F.col("width") != 0)
-    origins = (
-        usable_observations(typed_rows, uneven, exclusions)
-        .groupBy(*ANALYSIS_KEY)
-        .agg(midnight(F.min("ts")).alias("origin"))
-    )
-    anchored = registry.join(origins, ANALYSIS_KEY, "left")
-    bucket = bucket_start(F.col("ts"), F.col("width"), F.coalesce("origin", F.lit(0)))
-    rows = usable_observations(typed_rows, anchored, exclusions, bounded_by=registry)
-    return rows.withColumn("bucket", bucket).drop("origin")
+    origins = _origins(typed_rows, registry, exclusions)
+    rows = usable_observations(typed_rows, registry.join(origins, ANALYSIS_KEY, "left"), exclusions)
+    return rows.withColumn("bucket", bucket_start(F.col("ts"), F.col("width"), F.expr("coalesce(origin, 0)")))
+
+
+def _origins(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The origins that matter. A width that divides a day gives the same buckets from any midnight."""
+    uneven, rows = registry.where(f"{DAY_S} % width != 0"), typed_rows.where(_FITS_GOAL)
+    if fits_broadcast(uneven):
+        # Spark moves a semi-join down to the scan, so other measurements' rows cost next to nothing.
+        rows = rows.join(F.broadcast(uneven), "msm_id", "left_semi")
+    else:
+        # The join will shuffle, so it gets only each VP's first row.
+        rows = rows.groupBy(*MEASUREMENT_KEY, "vp").agg(F.min("ts").alias("ts"))
+    accepted = _not_excluded(_registered(rows, uneven), exclusions)
+    return accepted.groupBy(ANALYSIS_KEY).agg(midnight(F.min("ts")).alias("origin"))
 
 
 def with_epoch_buckets(observations: DataFrame) -> DataFrame:
@@ -79,5 +84,4 @@ def of_goal(observations: DataFrame, goal: str) -> DataFrame:
 
 def sightings(observations: DataFrame) -> DataFrame:
     """The observations of a key of the record type that was asked for."""
-    as_asked = (F.col("key_class") == "DS") == (F.col("query_type") == "ds")
-    return observations.where(F.col("monitoring_goal").isin(*DELAY_GOALS) & as_asked)
+    return observations.where(f"monitoring_goal IN {DELAY_GOALS} AND (key_class = 'DS') = (query_type = 'ds')")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.json_values import is_one_value
-from keyturn.joins import fits_broadcast
+from keyturn.joins import as_broadcast
 from keyturn.sources.schemas import JSON_ROW, PAYLOAD, TEXT, struct
-from keyturn.sources.scratch import materialize
 
 # The three spellings of ``vals``, as other readers of the exchange layout expect them.
 DNSKEY_JSON = '{"algorithm": %s, "protocol": %s, "flags": %s, "key_tag": %s}'
@@ -24,12 +23,11 @@ def parse_each_payload(stored: DataFrame) -> DataFrame:
     A field of the wrong type is null. A row is readable if ``vals`` is one complete JSON object that
     gives a key tag or a return code.
     """
-    vals = F.col("vals")
     # A generator keeps filters on the fields from being pushed down as further parses of the same text.
-    parsed = stored.select("*", F.inline(F.array(F.from_json(vals, struct(PAYLOAD, flaw=TEXT), _STRICT))))
-    plainly_whole = F.col("flaw").isNull() & (F.instr(vals, "}") == F.length(vals))
-    tells_something = F.col("key_tag").isNotNull() | F.col("return_code").isNotNull()
-    return parsed.withColumn("readable", tells_something & (plainly_whole | is_one_value(vals))).drop("flaw")
+    parsed = stored.select("*", F.inline(F.array(F.from_json("vals", struct(PAYLOAD, flaw=TEXT), _STRICT))))
+    tells_something = F.expr("key_tag IS NOT NULL OR return_code IS NOT NULL")
+    plainly_whole = F.expr("flaw IS NULL AND instr(vals, '}') = length(vals)")
+    return parsed.withColumn("readable", tells_something & (plainly_whole | is_one_value("vals"))).drop("flaw")
 
 
 def parse_payloads(stored: DataFrame) -> DataFrame:
@@ -38,10 +36,8 @@ def parse_payloads(stored: DataFrame) -> DataFrame:
     There are about as many texts as keys, and looking one up costs a fraction of parsing it. If there
     are too many to broadcast, rows are parsed where they lie; they are never shuffled by payload.
     """
-    parsed_texts = materialize(parse_each_payload(stored.select("vals").distinct()))
-    if not fits_broadcast(parsed_texts):
-        return parse_each_payload(stored)
-    return stored.join(F.broadcast(parsed_texts), "vals", "left").fillna(False, "readable")
+    parsed_texts, small = as_broadcast(parse_each_payload(stored.select("vals").distinct()))
+    return stored.join(parsed_texts, "vals") if small else parse_each_payload(stored)
 
 
 def to_json_rows(observations: DataFrame) -> DataFrame:

@@ -9,36 +9,33 @@ from keyturn.functions.addresses import ip_family, split_addresses, vp_probe
 from keyturn.model import DEFAULT_PUB_INTERVAL_S, DEFAULT_TTL_S, PROPAGATION, PUBLICATION, TRUST_CHAIN
 from keyturn.joins import join_lookup
 
+_DEFAULTS = {"ttl_dnskey": DEFAULT_TTL_S, "ttl_ds": DEFAULT_TTL_S, "pub_interval": DEFAULT_PUB_INTERVAL_S}
+
 
 def zone_settings(zones: DataFrame) -> DataFrame:
     """``zones`` with the default in place of every setting that is null or below 1."""
-    defaults = {"ttl_dnskey": DEFAULT_TTL_S, "ttl_ds": DEFAULT_TTL_S, "pub_interval": DEFAULT_PUB_INTERVAL_S}
-    return zones.withColumns(
-        {
-            name: F.when(F.col(name) >= 1, F.col(name)).otherwise(default).cast("long")
-            for name, default in defaults.items()
-        }
-    )
+    settings = (f"bigint(if({name} >= 1, {name}, {default})) AS {name}" for name, default in _DEFAULTS.items())
+    return zones.selectExpr("zone_id", "zone_name", "valid_name", "bogus_name", *settings)
 
 
-def analysis_name(goal: Column, record_type: Column) -> Column:
+def analysis_name(goal: str = "monitoring_goal", record_type: str = "query_type") -> Column:
     """What ties measurements to commands. The trust chain reads both of its test names together."""
-    return F.when(goal == TRUST_CHAIN, goal).otherwise(F.concat(goal, F.lit("/"), record_type))
+    return F.expr(f"if({goal} = '{TRUST_CHAIN}', {goal}, {goal} || '/' || {record_type})")
 
 
-def _per_goal(for_trust_chain: Column) -> Column:
-    goal = F.col("monitoring_goal")
-    record_ttl = F.when(F.col("query_type") == "ds", F.col("ttl_ds")).otherwise(F.col("ttl_dnskey"))
-    return (
-        F.when(goal == PUBLICATION, F.col("pub_interval"))
-        .when(goal == PROPAGATION, record_ttl)
-        .otherwise(for_trust_chain)
-    )
+def _seconds_by_goal(for_trust_chain: str) -> Column:
+    return F.expr(f"""
+        CASE monitoring_goal
+            WHEN '{PUBLICATION}' THEN pub_interval
+            WHEN '{PROPAGATION}' THEN if(query_type = 'ds', ttl_ds, ttl_dnskey)
+            ELSE {for_trust_chain}
+        END
+    """)
 
 
 def poll_interval() -> Column:
     """Seconds between a measurement's polls, from its goal, query type and zone settings. May end in .5."""
-    return _per_goal(F.col("ttl_dnskey") / 2)
+    return _seconds_by_goal("ttl_dnskey / 2")
 
 
 def registered_measurements(measurements: DataFrame, zones: DataFrame) -> DataFrame:
@@ -48,13 +45,8 @@ def registered_measurements(measurements: DataFrame, zones: DataFrame) -> DataFr
     """
     return (
         measurements.withColumnRenamed("ts", "registered_ts")
-        .join(zone_settings(zones).drop("valid_name", "bogus_name"), "zone_id")
-        .withColumns(
-            {
-                "analysis": analysis_name(F.col("monitoring_goal"), F.col("query_type")),
-                "width": _per_goal(F.col("ttl_dnskey") * 2),
-            }
-        )
+        .join(zone_settings(zones), "zone_id")
+        .withColumns({"analysis": analysis_name(), "width": _seconds_by_goal("ttl_dnskey * 2")})
     )
 
 
@@ -87,7 +79,7 @@ def probe_sources(zones: DataFrame, measurements: DataFrame, stored: DataFrame)
         .select("zone_id", "first.msm_id", F.col("first.ts").alias("registered_ts"))
     )
     probes = (
-        join_lookup(stored, oldest, ["msm_id"], ["ts", "vp"], bounded_by=measurements)
+        join_lookup(stored, oldest, ["msm_id"], ["ts", "vp"])
         .groupBy("zone_id")
         .agg(F.count_distinct(vp_probe(F.col("vp"))).alias("known_probes"))
     )

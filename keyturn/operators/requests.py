@@ -63,7 +63,7 @@ class Slices:
             .drop("width")
         )
         stepped = observations.drop("bucket").withColumn("step", step("ts"))
-        near = join_lookup(stepped, slices, [*ANALYSIS_KEY, "step"], ["vp"], bounded_by=self._of_commands)
+        near = join_lookup(stepped, slices, [*ANALYSIS_KEY, "step"], ["vp"])
         return near.where(F.col("ts").between(F.col("slice_start"), F.col("slice_stop")) & self._visible)
 
     def hand_out(self, per_slice: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from keyturn.joins import join_lookup
 from keyturn.operators.observations import of_goal
 from keyturn.operators.trust import classified_total, count_states
 from keyturn.operators.visibility import key_counts
-from keyturn.sources.scratch import materialize
 
 RECORD_SET = ["zone_id", "query_type"]
 TIMELINE_COLUMNS = [
@@ -57,8 +56,8 @@ def key_lives(seen: DataFrame) -> DataFrame:
 
 
 def published_lives(seen: DataFrame) -> DataFrame:
-    """``key_lives`` as far as the name servers tell it, computed once so that it can serve as a lookup."""
-    return materialize(key_lives(of_goal(seen, PUBLICATION)).drop("first_resolved", "last_resolved"))
+    """``key_lives`` as far as the name servers tell it."""
+    return key_lives(of_goal(seen, PUBLICATION)).drop("first_resolved", "last_resolved")
 
 
 def new_keys(timeline: DataFrame, still_published: bool = False) -> DataFrame:
@@ -187,7 +186,7 @@ def lost_keys(seen: DataFrame, timeline: DataFrame) -> DataFrame:
 def readiness(seen: DataFrame, timeline: DataFrame, states: DataFrame) -> DataFrame:
     """Per new, still published key: its worst coverage in each target's latest bucket, and if that is full."""
     target = [*RECORD_SET, "monitoring_goal", "target"]
-    latest = materialize(seen.groupBy(target).agg(F.max("bucket").alias("bucket")))
+    latest = seen.groupBy(target).agg(F.max("bucket").alias("bucket"))
     current = join_lookup(seen, latest, latest.columns, ["vp"])
     keys = new_keys(timeline, still_published=True)
 

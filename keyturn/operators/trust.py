@@ -8,8 +8,6 @@ the columns that tell one report from another.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +46,7 @@ def distinct_responses(observations: DataFrame) -> DataFrame:
 def outcome_counts(observations: DataFrame, report: Sequence[str], *also: Column) -> DataFrame:
     """Per bucket, target and VP, a count for each of ``OUTCOMES``, and any further aggregates."""
     counts = (
-        F.count_if((F.col("query_type") == test_name) & (F.col("return_code") == code)).alias(outcome)
+        F.expr(f"count_if(query_type = '{test_name}' AND return_code = '{code}') AS {outcome}")
         for outcome, (test_name, code) in OUTCOMES.items()
     )
     return observations.groupBy(*report, *VP_BUCKET).agg(*counts, *also)
@@ -62,11 +60,11 @@ def sum_outcomes(counts: DataFrame, report: Sequence[str]) -> DataFrame:
 def classify(counts: DataFrame) -> DataFrame:
     """Add the ``state`` that a row of ``outcome_counts`` amounts to."""
 
-    def had_just(outcomes: set[str]) -> Column:
-        return reduce(and_, (F.col(name) > 0 if name in outcomes else F.col(name) == 0 for name in OUTCOMES))
+    def had_just(outcomes: set[str]) -> str:
+        return " AND ".join(f"{name} > 0" if name in outcomes else f"{name} = 0" for name in OUTCOMES)
 
-    states = (F.when(had_just(outcomes), state) for state, outcomes in STATE_OUTCOMES.items())
-    return counts.withColumn("state", F.coalesce(*states, F.lit("inconsistent")))
+    cases = " ".join(f"WHEN {had_just(outcomes)} THEN '{state}'" for state, outcomes in STATE_OUTCOMES.items())
+    return counts.withColumn("state", F.expr(f"CASE {cases} ELSE 'inconsistent' END"))
 
 
 def vp_states(observations: DataFrame, report: Sequence[str] = ZONE_REPORT) -> DataFrame:
@@ -81,20 +79,19 @@ def is_unreliable() -> Column:
 
 def count_states(states: Sequence[str] = REPORTED_STATES) -> list[Column]:
     """One aggregate per state, named after it, that counts the rows in that state."""
-    return [F.count_if(F.col("state") == state).alias(state) for state in states]
+    return [F.expr(f"count_if(state = '{state}') AS {state}") for state in states]
 
 
 def classified_total() -> Column:
     """The sum of the ``count_states`` columns. Inconsistent VPs are in no share's denominator."""
-    return reduce(add, map(F.col, REPORTED_STATES))
+    return F.expr(" + ".join(REPORTED_STATES))
 
 
 def family_totals(states: DataFrame, report: Sequence[str] = ZONE_REPORT) -> DataFrame:
     """Per observed bucket a row for each IP family, seen or not, with its VPs per state and their ``total``."""
 
     def totals(family: str) -> Column:
-        here = F.col("target") == family
-        counts = (F.count_if(here & (F.col("state") == state)).alias(state) for state in REPORTED_STATES)
+        counts = (F.expr(f"count_if(target = '{family}' AND state = '{s}') AS {s}") for s in REPORTED_STATES)
         return F.struct(F.lit(family).alias("target"), *counts)
 
     return (

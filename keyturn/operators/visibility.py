@@ -106,7 +106,7 @@ def recount(old_counts: DataFrame, observations: DataFrame, news: DataFrame) ->
     Buckets that end before a report's earliest new row are left alone. That also covers a moved origin:
     the row that moves it is earlier than all old buckets.
     """
-    earliest = materialize(news.groupBy(DELAY_REPORT).agg(F.min(F.col("ts") - F.col("width")).alias("settled")))
+    earliest = materialize(news.groupBy(DELAY_REPORT).agg(F.expr("min(ts - width) AS settled")))
 
     def unsettled(rows: DataFrame, spread_by: str) -> DataFrame:
         marked = join_lookup(rows, earliest, DELAY_REPORT, [spread_by])

@@ -15,7 +15,6 @@ from keyturn.operators.observations import of_goal, usable_observations
 from keyturn.operators.registry import registered_measurements
 from keyturn.plans.requests import ANSWER_ORDER
 from keyturn.scope import Scope
-from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import Table
 from keyturn.workspace import Workspace
 
@@ -79,7 +78,7 @@ class _Replay:
         workspace = self.workspace
         starts = workspace.fetch_starts(registry)
         fetches = replay.fetches(self.requests, starts)
-        reach = materialize(starts.join(fetches.groupBy("msm_id").agg(F.max("to_ts").alias("to_ts")), "msm_id"))
+        reach = starts.join(fetches.groupBy("msm_id").agg(F.max("to_ts").alias("to_ts")), "msm_id")
         offered = workspace.extract(results_due(workspace.raw_results(), reach, F.col("to_ts")))
         return self._record("observations", workspace.not_stored(offered).transform(replay.with_fetch_turn, fetches))
 

@@ -34,7 +34,7 @@ def _up_to_date(workspace: Workspace, scope: Scope) -> DataFrame:
     """The bucketed observations in ``scope``, after fetching what the store lacks."""
     if scope.zone_id is not None and _zones_in(workspace, scope).isEmpty():
         raise ValueError(f"there is no zone {scope.zone_id}")
-    workspace.import_store()
+    workspace.import_store(*scope.goals)
     workspace.fetch_missing(scope)
     return workspace.bucketed(scope)
 

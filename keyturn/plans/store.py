@@ -7,7 +7,6 @@ address or belong to no registered measurement go to ``rejected_responses`` with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators import fetching
@@ -43,7 +42,9 @@ def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
 
     Rows whose payload cannot be read are kept unchanged in ``unreadable_rows``.
     """
-    return Workspace(spark, data_dir, work_dir).import_store().select(TYPED_ROW.names)
+    workspace = Workspace(spark, data_dir, work_dir)
+    workspace.import_store()
+    return workspace.imported().select(TYPED_ROW.names)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -84,7 +85,7 @@ def export_observations(spark: SparkSession, data_dir: str, *, work_dir: str | N
     workspace = Workspace(spark, data_dir, work_dir)
     readings = read_responses(tag_results(workspace.raw_results(), workspace.registry()))
     order = ["ts", "vp", "vals"]
-    written = workspace.publish("export", to_json_rows(observations_in(readings).distinct()), ["msm_id", *order])
+    written = workspace.publish("export", to_json_rows(observations_in(readings)).distinct().orderBy("msm_id", *order))
     return number_written_rows(written, "msm_id", order)
 
 

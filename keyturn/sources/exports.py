@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyturn.joins import join_lookup
-from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import Commit, Table
 
 
 def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add ``seq``, counting each group's rows from 1, to Parquet files clustered by ``group`` and ``order``.
+    """Add ``seq``, counting each group's rows from 1, to Parquet files sorted by ``group`` and ``order``.
 
     A window over the group would sort its largest member in one task. The files are sorted already, so a
     row's number is its index in its file plus the group's rows in the files before that one.
@@ -27,7 +26,7 @@ def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) ->
     )
     so_far = F.sum("size").over(Window.partitionBy(group).orderBy("first_row"))
     shifts = runs.select(group, "file_name", (so_far - F.col("size") - F.col("first_index")).alias("shift"))
-    return join_lookup(placed, materialize(shifts), [group, "file_name"], ["row_index"]).select(
+    return join_lookup(placed, shifts, [group, "file_name"], ["row_index"]).select(
         *written.columns, (F.col("row_index") + F.col("shift") + 1).alias("seq")
     )
 

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
@@ -20,9 +18,9 @@ from pyspark.sql.types import DateType, StructType
 
 from keyturn.functions.times import in_range, utc_date
 from keyturn.joins import join_lookup
+from keyturn.model import GOALS
 from keyturn.sources.filesystem import SharedPath
-from keyturn.sources.schemas import BOOL, struct
-from keyturn.sources.scratch import materialize
+from keyturn.sources.schemas import BOOL, OBSERVATION, TEXT, TYPED_ROW, struct
 
 
 class Commit(NamedTuple):
@@ -34,16 +32,16 @@ class Commit(NamedTuple):
 
 def absent_from(rows: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal no row of ``held`` in ``columns``, nulls counting as equal."""
-    same = reduce(and_, (F.col(f"offered.{name}").eqNullSafe(F.col(f"held.{name}")) for name in columns))
+    same = F.expr(" AND ".join(f"offered.{name} <=> held.{name}" for name in columns))
     return rows.alias("offered").join(held.alias("held"), same, "left_anti")
 
 
 class Table:
     """Rows that are appended to or replaced as a whole.
 
-    ``partition_by`` names columns with few values, which become folders. ``cluster_by`` names the columns
-    that files are range-partitioned and sorted on: a filter on them skips files and row groups by their
-    statistics, without a folder per zone and without one task writing all of a large zone.
+    ``partition_by`` names columns with few values, which become folders. Files are sorted on
+    ``cluster_by``, and rows that agree in its first column share a file unless they are too many. A filter
+    on a zone then skips the other zones' row groups, without there being a folder for every zone.
     """
 
     def __init__(
@@ -111,8 +109,10 @@ class Table:
         return self._scan([commit], rows.schema).select(rows.columns)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        order = self.partition_by + self.cluster_by
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if self.cluster_by else rows
+        if not self.cluster_by:
+            return rows
+        together = rows.hint("rebalance", *self.partition_by, self.cluster_by[0])
+        return together.sortWithinPartitions(*self.partition_by, *self.cluster_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -135,40 +135,38 @@ class Table:
         return self.spark.range(0).select(*blanks, F.lit("").alias("commit")).limit(0)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a ``Table`` without knowing its schema."""
+    commits = Table(spark, path, StructType())._live_commits()
+    if not commits:
+        raise FileNotFoundError(f"nothing has been written to {path}")
+    return spark.read.option("basePath", path).parquet(*(commit.folder for commit in commits)).drop("commit")
+
+
 class DatedTable(Table):
     """A growing table with a folder per UTC date of its ``time`` column, so old days are left unread."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        time: str = "ts",
-        partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
-    ) -> None:
-        super().__init__(spark, path, schema, [*partition_by, "utc_date"], cluster_by)
+    _folder_columns = struct(utc_date=DateType())
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "ts") -> None:
+        super().__init__(spark, path, schema, partition_by=self._folder_columns.names)
         self.time = time
 
-    def between(self, start: int | None, stop: int | None) -> DataFrame:
+    def between(self, start: int | None, stop: int | None, where: Column | None = None) -> DataFrame:
         """The rows from ``start`` to ``stop``, both included. ``None`` leaves that end open."""
         first, last = (None if ts is None else utc_date(F.lit(ts)) for ts in (start, stop))
         wanted = in_range(F.col("utc_date"), first, last) & in_range(F.col(self.time), start, stop)
-        return self._dated_rows().where(wanted).select(self.schema.names)
+        rows = self._scan(self._live_commits(), struct(self.schema, self._folder_columns))
+        return rows.where(wanted if where is None else wanted & where).select(self.schema.names)
 
     def within(self, spans: DataFrame) -> DataFrame:
-        """The rows that lie in one of ``spans``; see ``within_spans``. Only the days they touch are read."""
-        days = F.sequence(*(F.unix_date(utc_date(F.col(end))) for end in ("span_start", "span_stop")))
-        touched = spans.select(F.explode(days).alias("day")).agg(F.collect_set("day")).first()[0]
-        rows = self._dated_rows().where(F.unix_date("utc_date").isin(touched)).select(self.schema.names)
-        return within_spans(rows, spans, self.time)
+        """The rows that lie in one of ``spans``; see ``within_spans``. Days outside all of them are not read."""
+        start, stop = spans.agg(F.min("span_start"), F.max("span_stop")).first()
+        return self.read_commits([]) if start is None else within_spans(self.between(start, stop), spans, self.time)
 
     def alongside(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All stored rows that equal one of ``rows`` in time and ``keys``."""
-        return self.within(materialize(time_spans(rows, [*keys, self.time], self.time)))
-
-    def _dated_rows(self) -> DataFrame:
-        return self._scan(self._live_commits(), struct(self.schema, utc_date=DateType()))
+        return self.within(time_spans(rows, [*keys, self.time], self.time))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         super()._write(rows.withColumn("utc_date", utc_date(F.col(self.time))), folder)
@@ -187,41 +185,40 @@ def within_spans(rows: DataFrame, spans: DataFrame, time: str = "ts") -> DataFra
 
 
 class SetTable(DatedTable):
-    """A dated table that holds each row once, judged by the ``identity`` columns (all, by default).
+    """A dated table of measurements' rows that holds each once, judged by ``identity`` (all columns by default).
 
-    Offered rows are compared only with stored rows of the same ``source`` and stretch of time, so the
+    Offered rows are compared only with stored rows of the same ``msm_id`` and stretch of time, so the
     cost of adding depends on how much is offered and not on how much is stored.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        source: str,
-        partition_by: Sequence[str] = (),
-        identity: Sequence[str] | None = None,
-    ) -> None:
-        self.source, self.identity = source, list(identity or schema.names)
-        super().__init__(spark, path, schema, partition_by=partition_by, cluster_by=[source, "ts"])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, identity: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, schema)
+        self.identity = list(identity or schema.names)
 
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store the rows that are not stored yet, and return those. ``rows`` is read more than once."""
         if self.version:
-            held = self.within(materialize(time_spans(rows, [self.source])))
-            rows = absent_from(rows, held, self.identity)
+            rows = absent_from(rows, self.within(time_spans(rows, ["msm_id"])), self.identity)
         return self.append(rows, label)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Copies of a row meet in one range, so the shuffle that lays out the files also removes repeats.
-        order = self.partition_by + self.cluster_by
-        return (
-            rows.withColumn("tie_break", F.hash(*self.identity))
-            .repartitionByRange(*order, "tie_break")
-            .dropDuplicates([*self.identity, "utc_date", "tie_break"])
-            .drop("tie_break")
-            .sortWithinPartitions(*order)
-        )
+        order = [*self.partition_by, "msm_id", self.time]
+        whole_row = order + [name for name in self.identity if name not in order]
+        return rows.repartitionByRange(*whole_row).dropDuplicates(whole_row).sortWithinPartitions(*order)
+
+
+class ObservationTable(SetTable):
+    """Typed observations in a folder per ``goal`` and date. Unknown goals, which may be any text, share one."""
+
+    _folder_columns = struct(goal=TEXT, utc_date=DateType())
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, OBSERVATION, TYPED_ROW.names)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        goal = F.expr(f"if(monitoring_goal IN {GOALS}, monitoring_goal, 'other')")
+        super()._write(rows.withColumn("goal", goal), folder)
 
 
 class KeyedTable(Table):

@@ -12,7 +12,6 @@ from keyturn.operators.observations import with_epoch_buckets
 from keyturn.operators.trust_history import RESOLVER
 from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
-from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import DatedTable, KeyedTable, Table
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
@@ -99,7 +98,7 @@ class FreshFailures(LiveView):
         # Within a second the failure sorts first, so a success counts only if it is strictly earlier.
         in_time = Window.partitionBy(RESOLVER).orderBy(ts, F.desc("failed"))
         found = (
-            self.polls.within(materialize(reach))
+            self.polls.within(reach)
             .distinct()
             .withColumn("last_good_ts", F.max(F.when(~F.col("failed"), ts)).over(in_time))
             .where(F.col("failed") & (ts - last_good <= ttl))

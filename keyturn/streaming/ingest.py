@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyturn.model import OVERLAP_S
 from keyturn.sources.schemas import RAW_RESULT
-from keyturn.sources.tables import Table
+from keyturn.sources.tables import ObservationTable, Table
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
@@ -32,7 +32,7 @@ class OnTimeObservations(LiveView):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.passed_on = workspace.observation_table(f"{self.name}/observations")
+        self.passed_on = ObservationTable(self.spark, self.path("observations"))
         self.late_results = Table(self.spark, self.path("late_results"), RAW_RESULT)
 
     def merge(self, batch: DataFrame, label: str) -> None:

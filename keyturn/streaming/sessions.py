@@ -40,7 +40,7 @@ class ProbeSessions(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         key = struct(prb_id=LONG, start_ts=LONG)
-        self.polls = SetTable(self.spark, self.path("polls"), struct(prb_id=LONG, msm_id=LONG, ts=LONG), "msm_id")
+        self.polls = SetTable(self.spark, self.path("polls"), struct(prb_id=LONG, msm_id=LONG, ts=LONG))
         self.sessions = KeyedTable(self.spark, self.path("sessions"), struct(key, end_ts=LONG, results=LONG), key.names)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

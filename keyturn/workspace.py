@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyturn.model import MEASUREMENT_KEY
+from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators.commands import check_commands, measurement_orders
 from keyturn.operators.exclusions import ENTRY, entries
 from keyturn.operators.fetching import latest_times, results_due, with_fetch_start
@@ -21,9 +21,9 @@ from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.sources import result_files
 from keyturn.sources.exports import DocumentTable
 from keyturn.sources.inputs import on_all_cores, read_input
-from keyturn.sources.schemas import INPUT_TABLES, JSON_ROW, OBSERVATION, REJECTED_RESPONSE, TYPED_ROW
+from keyturn.sources.schemas import INPUT_TABLES, JSON_ROW, REJECTED_RESPONSE, TYPED_ROW
 from keyturn.sources.scratch import materialize, unused_path
-from keyturn.sources.tables import SetTable, Table, absent_from, time_spans, within_spans
+from keyturn.sources.tables import Commit, ObservationTable, SetTable, Table, absent_from, read_table, time_spans, within_spans
 
 _IMPORT = "import"
 # A zone with at most this many measurements has their ids pushed into the scan of the store.
@@ -43,16 +43,13 @@ class Workspace:
         self.work_dir = str(work_dir or unused_path(spark, "work"))
         self.registry_table = Table(spark, self.path("measurements"), INPUT_TABLES["measurements"])
         self.exclusion_table = Table(spark, self.path("excluded_vps"), INPUT_TABLES["excluded_vps"])
-        self.store = self.observation_table("observations")
-        self.rejected_responses = SetTable(spark, self.path("rejected_responses"), REJECTED_RESPONSE, "msm_id")
+        self.store = ObservationTable(spark, self.path("observations"))
+        self.unreadable_rows = Table(spark, self.path("unreadable_rows"), JSON_ROW)
+        self.rejected_responses = SetTable(spark, self.path("rejected_responses"), REJECTED_RESPONSE)
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
-    def observation_table(self, name: str) -> SetTable:
-        """A table of typed observations with a folder per goal and UTC date."""
-        return SetTable(self.spark, self.path(name), OBSERVATION, "msm_id", ["monitoring_goal"], TYPED_ROW.names)
-
     def publish(
         self, name: str, rows: DataFrame, cluster_by: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -64,11 +61,8 @@ class Workspace:
         return DocumentTable(self.spark, self.path(name), documents.schema).replace(documents)
 
     def published(self, name: str) -> DataFrame:
-        """What was last published as ``name``."""
-        commits = Table(self.spark, self.path(name), schema=None).commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing is published at {self.path(name)}")
-        return self.spark.read.parquet(commits[-1].folder)
+        """The current content of the Parquet output table ``name``."""
+        return read_table(self.spark, self.path(name))
 
     # Settings, registry and exclusions
 
@@ -131,8 +125,20 @@ class Workspace:
 
     def fetched(self, after_version: int = 0) -> DataFrame:
         """The observations that ingest has added to the store since the given version of it."""
-        commits = [c for c in self.store.commits() if c.label != _IMPORT and c.number > after_version]
-        return self.store.read_commits(commits)
+        return self.store.read_commits(self._fetch_commits(after_version))
+
+    def _fetch_commits(self, after_version: int) -> list[Commit]:
+        return [c for c in self.store.commits() if c.number > after_version and not c.label.startswith(_IMPORT)]
+
+    def _unimported(self, goals: Sequence[str] | None) -> DataFrame | None:
+        """The input's stored rows, of ``goals`` or of any goal, that are not in the typed store yet."""
+        labels = {commit.label for commit in self.store.commits()}
+        done = [goal for goal in GOALS if f"{_IMPORT}-{goal}" in labels]
+        if _IMPORT in labels or (goals and set(goals) <= set(done)):
+            return None
+        rows, goal = self.input("measurement_data"), F.col("monitoring_goal")
+        rows = rows.where(goal.isin(*goals)) if goals else rows
+        return rows.where(~goal.isin(done)) if done else rows
 
     def typed_rows(self, scope: Scope) -> DataFrame:
         """The store's readable rows in ``scope``. Until the store is imported, some may repeat."""
@@ -143,9 +149,9 @@ class Workspace:
                 wanted &= F.col("msm_id").isin(ids)
         parts = []
         if self.store.version:
-            parts.append(self.store.between(scope.start_ts, scope.stop_ts).where(wanted))
-        if not self.store.has(_IMPORT):
-            parts.append(parse_payloads(self.input("measurement_data").where(wanted)).where("readable"))
+            parts.append(self.store.between(scope.start_ts, scope.stop_ts, wanted & F.col("goal").isin(*scope.goals)))
+        if (unimported := self._unimported(scope.goals)) is not None:
+            parts.append(parse_payloads(unimported.where(wanted)).where("readable"))
         first, *second = (part.select(TYPED_ROW.names) for part in parts)
         return first.unionByName(*second) if second else first
 
@@ -173,17 +179,20 @@ class Workspace:
 
     # Filling the store
 
-    def import_store(self) -> DataFrame:
-        """Copy the input's stored rows into the typed store, once, and return the copied rows.
+    def import_store(self, goal: str | None = None) -> None:
+        """Copy the input's stored rows, or those of one goal, into the typed store unless they are there.
 
         Rows whose payload cannot be read go unchanged to ``unreadable_rows``.
         """
-        if not self.store.has(_IMPORT):
-            parsed = parse_payloads(self.input("measurement_data"))
-            self.publish("unreadable_rows", parsed.where(~F.col("readable")).select(JSON_ROW.names))
-            readable = parsed.where("readable").withColumn("zone_id", F.lit(None).cast("long"))
-            self.store.add(readable.select(OBSERVATION.names), _IMPORT)
-        return self.store.read_commits([c for c in self.store.commits() if c.label == _IMPORT])
+        unimported = self._unimported([goal] if goal else None)
+        if unimported is not None:
+            label, parsed = f"{_IMPORT}-{goal}" if goal else _IMPORT, parse_payloads(unimported)
+            self.unreadable_rows.append(parsed.where("NOT readable").select(JSON_ROW.names), label)
+            self.store.add(parsed.where("readable").selectExpr("bigint(NULL) AS zone_id", *TYPED_ROW.names), label)
+
+    def imported(self) -> DataFrame:
+        """The rows that ``import_store`` has copied."""
+        return self.store.read_commits([c for c in self.store.commits() if c.label.startswith(_IMPORT)])
 
     def extract(self, tagged_results: DataFrame) -> DataFrame:
         """Decode results once, set their faulty responses aside, and return their distinct observations."""
@@ -191,17 +200,17 @@ class Workspace:
         self.rejected_responses.add(rejects_in(readings))
         return observations_in(readings)
 
-    def ingest(self, results: DataFrame, into: SetTable | None = None, label: str | None = None) -> DataFrame:
+    def ingest(self, results: DataFrame, into: ObservationTable | None = None, label: str | None = None) -> DataFrame:
         """Add the observations in raw results to the store, or to ``into``, and return the new ones."""
         offered = self.extract(tag_results(results, self.registry(), keep_unregistered=True))
         return (into or self.store).add(offered, label)
 
-    def not_stored(self, observations: DataFrame) -> DataFrame:
-        """The observations that the store lacks, whether or not it has been imported."""
-        spans = materialize(time_spans(observations, ["msm_id"]))
+    def not_stored(self, observations: DataFrame, goals: Sequence[str] = GOALS) -> DataFrame:
+        """The observations, all of ``goals``, that the store lacks, whether or not it has been imported."""
+        spans = time_spans(observations, ["msm_id"])
         held = self.store.within(spans).select(TYPED_ROW.names)
-        if not self.store.has(_IMPORT):
-            given = parse_payloads(within_spans(self.input("measurement_data"), spans))
+        if (unimported := self._unimported(goals)) is not None:
+            given = parse_each_payload(within_spans(unimported, spans))
             held = held.unionByName(given.where("readable").select(TYPED_ROW.names))
         return absent_from(observations, held, TYPED_ROW.names)
 
@@ -214,7 +223,7 @@ class Workspace:
         latest = Table(self.spark, self.path("latest_stored"), inherited.schema)
         latest.append(inherited, label="store-0")
         seen, current = latest.last_labelled("store"), self.store.version
-        if any(c.label != _IMPORT and c.number > seen for c in self.store.commits()):
+        if self._fetch_commits(seen):
             latest.append(latest_times(self.fetched(seen), inherited=False), label=f"store-{current}")
         return materialize(with_fetch_start(registry, latest.read()))
 
@@ -226,4 +235,4 @@ class Workspace:
         """Store what follows the mark of each measurement in ``scope``, and return the added observations."""
         stop = self.latest_result_time() if scope.stop_ts is None else scope.stop_ts
         due = results_due(self.raw_results(), self.fetch_starts(self.registry(scope)), stop)
-        return self.store.append(self.not_stored(self.extract(due)))
+        return self.store.append(self.not_stored(self.extract(due), scope.goals))
