@@ -13,6 +13,7 @@ from keyturn.streaming.feeds import Feed
 
 # How the annotation of a job's keyword argument is read from the command line.
 _READ_AS = {
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "str": {"type": str},

@@ -1,4 +1,4 @@
-"""Strict reading of JSON text.
+"""Strict reading, and writing, of JSON text.
 
 Spark's parsers stop after the first value and convert between types. Downloads can be cut off or run
 together, and a time sent as text is not a time, so these functions do neither.
@@ -25,6 +25,11 @@ def parse_value(column: str) -> Column:
     return F.when(is_one_value(column), F.try_parse_json(column))
 
 
+def quoted(column: str) -> Column:
+    """The text in ``column`` as a JSON string, escaped by Spark's writer; null for null."""
+    return F.when(F.isnotnull(column), F.btrim(F.to_json(F.array(column)), F.lit("[]")))
+
+
 def elements(value: Column) -> Column:
     """The elements of a variant; null if it is no array."""
     return F.try_variant_get(value, "$", "array<variant>")

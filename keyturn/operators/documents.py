@@ -1,4 +1,4 @@
-"""Reports as nested JSON. Each bucket is a document of its own, so none grows with the length of history."""
+"""Reports and orders as nested JSON. Each bucket is a document of its own, so none grows with history."""
 
 from __future__ import annotations
 
@@ -7,14 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.model import REPORTED_STATES
+from keyturn.functions.json_values import quoted
+from keyturn.model import PUBLICATION, REPORTED_STATES, TRUST_CHAIN, UDP_PAYLOAD_BYTES
 from keyturn.operators.visibility import SERIES
 
 
-def _member(name: str, value: str) -> Column:
-    """``"<name>":<value>``, with the name escaped by Spark's JSON writer."""
-    listed = F.to_json(F.array(F.col(name).cast("string")))
-    return F.concat(F.substring(listed, 2, F.length(listed) - 2), F.lit(":"), F.col(value))
+def _member(name: str) -> Column:
+    """``"<name>":<doc>``. Only a target is free text that may need escaping."""
+    key = quoted(name) if name == "target" else F.concat(F.lit('"'), F.col(name).cast("string"), F.lit('"'))
+    return F.concat(key, F.lit(":"), "doc")
 
 
 def _object(members: Column) -> Column:
@@ -29,11 +30,11 @@ def _nest(rows: DataFrame, report: Sequence[str], levels: Mapping[str, Column])
     outer = list(levels)
     while outer:
         level = outer.pop()
-        members = F.sort_array(F.collect_list(F.struct(levels[level], _member(level, "doc").alias("text"))))
+        members = F.sort_array(F.collect_list(F.struct(levels[level], _member(level).alias("text"))))
         nested = nested.groupBy(*report, "bucket", *outer).agg(
             _object(F.array_join(members["text"], ",")).alias("doc")
         )
-    return nested.withColumn("doc", _object(_member("bucket", "doc")))
+    return nested.withColumn("doc", _object(_member("bucket")))
 
 
 def visibility_documents(rows: DataFrame, report: Sequence[str]) -> DataFrame:
@@ -45,3 +46,31 @@ def trust_documents(rows: DataFrame, report: Sequence[str]) -> DataFrame:
     """``{bucket: {IP family: {state: {probes, share}}}}``, states from best to worst."""
     rank = F.array_position(F.lit(list(REPORTED_STATES)), F.col("state"))
     return _nest(rows, report, {"target": F.col("target"), "state": rank})
+
+
+def order_documents(orders: DataFrame, oldest: DataFrame, probes: int) -> DataFrame:
+    """Each command's ``measurement_orders`` as one document, asking for its zone's ``oldest`` one's probes.
+
+    A zone without measurements asks for probes from the whole world. The trust chain asks for addresses,
+    and only a query to a name server names its ``server``; the others go to the probe's resolvers.
+    """
+    goal = F.col("monitoring_goal")
+    address_type = F.when(F.col("af") == 6, "AAAA").otherwise("A")
+    query = F.struct(
+        *("pos", "af", "query_name"),
+        F.when(goal == TRUST_CHAIN, address_type).otherwise(F.upper("query_type")).alias("rr_type"),
+        F.when(goal == PUBLICATION, F.col("target")).alias("server"),
+        *("interval_s", "spread_s", F.lit(UDP_PAYLOAD_BYTES).alias("udp_payload_bytes")),
+    )
+    source = F.struct(
+        F.lit(probes).alias("requested"),
+        F.col("msm_id").alias("same_as_msm"),
+        F.when(F.col("msm_id").isNull(), "WW").alias("area"),
+    )
+    order = F.struct("monitoring_goal", "start_ts", "stop_ts", source.alias("probes"), "queries")
+    return (
+        orders.groupBy("command_id", "zone_id", "monitoring_goal", "start_ts", "stop_ts")
+        .agg(F.sort_array(F.collect_list(query)).alias("queries"))
+        .join(oldest, "zone_id", "left")
+        .select("command_id", "zone_id", F.to_json(order).alias("doc"))
+    )

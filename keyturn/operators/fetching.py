@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.model import ANALYSIS_KEY, MEASUREMENT_KEY, OVERLAP_S
 from keyturn.joins import join_lookup
 from keyturn.operators.responses import tag_results
+from keyturn.operators.running import accumulate
 
 
 def stored_extent(measurements: DataFrame, stored: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def plan_fetches(requests: DataFrame, starts: DataFrame, results: DataFrame) ->
     behind = is_behind(F.col("to_ts"))
     return (
         fetches.unionByName(per_second, allowMissingColumns=True)
-        .withColumn("results", F.sum("results").over(Window.partitionBy("msm_id").orderBy("to_ts")))
+        .transform(accumulate, "results", F.sum, "msm_id", F.col("to_ts"))
         .where(F.col("command_id").isNotNull())
         .select(
             *("command_id", "msm_id", "mark"),

@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.functions.json_values import is_one_value
+from keyturn.functions.json_values import is_one_value, quoted
 from keyturn.joins import as_broadcast
 from keyturn.sources.schemas import JSON_ROW, PAYLOAD, TEXT, struct
 
-# The three spellings of ``vals``, as other readers of the exchange layout expect them.
-DNSKEY_JSON = '{"algorithm": %s, "protocol": %s, "flags": %s, "key_tag": %s}'
-DS_JSON = '{"key_tag": %s}'
-RETURN_CODE_JSON = '{"return_code": "%s"}'
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
@@ -41,10 +36,10 @@ def parse_payloads(stored: DataFrame) -> DataFrame:
 
 
 def to_json_rows(observations: DataFrame) -> DataFrame:
-    """Typed observations in the exchange layout."""
-    vals = (
-        F.when(F.col("key_tag").isNull(), F.format_string(RETURN_CODE_JSON, "return_code"))
-        .when(F.col("flags").isNull(), F.format_string(DS_JSON, "key_tag"))
-        .otherwise(F.format_string(DNSKEY_JSON, "algorithm", "protocol", "flags", "key_tag"))
+    """Typed observations in the exchange layout, with the fields that they have."""
+    members = (
+        F.concat(F.lit(f'"{field.name}": '), quoted(field.name) if field.dataType == TEXT else F.col(field.name))
+        for field in PAYLOAD
     )
+    vals = F.concat(F.lit("{"), F.concat_ws(", ", *members), F.lit("}"))
     return observations.withColumn("vals", vals).select(JSON_ROW.names)

@@ -45,7 +45,7 @@ def registered_measurements(measurements: DataFrame, zones: DataFrame) -> DataFr
     """
     return (
         measurements.withColumnRenamed("ts", "registered_ts")
-        .join(zone_settings(zones), "zone_id")
+        .join(zone_settings(zones).drop("valid_name", "bogus_name"), "zone_id")
         .withColumns({"analysis": analysis_name(), "width": _seconds_by_goal("ttl_dnskey * 2")})
     )
 
@@ -71,13 +71,15 @@ def address_book(nameservers: DataFrame) -> DataFrame:
     )
 
 
+def oldest_measurements(measurements: DataFrame) -> DataFrame:
+    """Each zone's first measurement, of any goal, stopped or not. Ties go to the least id."""
+    first = measurements.groupBy("zone_id").agg(F.min(F.struct("ts", "msm_id")).alias("first"))
+    return first.select("zone_id", "first.msm_id", F.col("first.ts").alias("registered_ts"))
+
+
 def probe_sources(zones: DataFrame, measurements: DataFrame, stored: DataFrame) -> DataFrame:
     """Where each zone's next measurement gets its probes: its oldest measurement, or else the whole area."""
-    oldest = (
-        measurements.groupBy("zone_id")
-        .agg(F.min(F.struct("ts", "msm_id")).alias("first"))
-        .select("zone_id", "first.msm_id", F.col("first.ts").alias("registered_ts"))
-    )
+    oldest = oldest_measurements(measurements)
     probes = (
         join_lookup(stored, oldest, ["msm_id"], ["ts", "vp"])
         .groupBy("zone_id")

@@ -8,7 +8,7 @@ stamps, so the whole log takes a fixed number of joins however long any zone's p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.model import ANALYSIS_KEY
@@ -21,8 +21,8 @@ from keyturn.operators.commands import (
 )
 from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.fetching import is_behind
-from keyturn.joins import join_lookup
 from keyturn.operators.requests import Slices
+from keyturn.operators.running import accumulate
 from keyturn.operators.trust import is_unreliable, vp_states
 from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
@@ -71,15 +71,14 @@ def fetches(requests: DataFrame, starts: DataFrame) -> DataFrame:
 def with_fetch_turn(observations: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add ``fetched``. Fetches join up without gaps, so it is the first turn whose range reaches the row."""
     observations = materialize(observations)
-    moments = observations.select("msm_id", "ts").distinct()
-    reaching = Window.partitionBy("msm_id").orderBy(F.desc("ts"))
+    moments = observations.select("msm_id", "ts", F.lit(True).alias("observed")).distinct()
+    range_ends = fetches.withColumnsRenamed({"to_ts": "ts", "turn": "fetched"})
     first_turns = (
-        moments.unionByName(fetches.withColumnRenamed("to_ts", "ts"), allowMissingColumns=True)
-        .withColumn("fetched", F.min("turn").over(reaching))
-        .where(F.col("turn").isNull())
-        .drop("turn")
+        moments.unionByName(range_ends, allowMissingColumns=True)
+        .transform(accumulate, "fetched", F.min, "msm_id", -F.col("ts"))
+        .where("observed")
     )
-    return observations.join(first_turns, ["msm_id", "ts"])
+    return observations.join(first_turns.drop("observed"), ["msm_id", "ts"])
 
 
 def with_visibility(observations: DataFrame, findings: DataFrame | None) -> DataFrame:

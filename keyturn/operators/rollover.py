@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.shares import percent
+from keyturn.functions.times import midnight
 from keyturn.model import DNS_KEY, PROPAGATION, PUBLICATION
 from keyturn.joins import join_lookup
 from keyturn.operators.observations import of_goal
@@ -92,18 +93,33 @@ def server_lags(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     while_published = F.col("ts").between(F.col("first_published"), F.col("last_published"))
     looked_for = look_for(new_keys(timeline), of_goal(seen, PUBLICATION)).where(while_published)
     elapsed, lacking = F.col("elapsed"), F.col("lacking")
-    last_lacking = F.max(F.when(lacking > 0, elapsed).otherwise(-1)).over(Window.partitionBy(server))
-    return (
+    seconds = (
         answers_about(looked_for, "first_published")
         .groupBy(*server, since_publication().alias("elapsed"))
         .agg(F.count("*").alias("answers"), F.count_if(~F.col("shows_key")).alias("lacking"))
-        .withColumn("last_lacking", last_lacking)
-        .groupBy(server)
+        .withColumns(
+            {
+                "day": midnight(elapsed),
+                "lag_s": F.when(lacking < F.col("answers"), elapsed),
+                "settled_s": elapsed,
+                "last_lacking": F.when(lacking > 0, elapsed).otherwise(-1),
+            }
+        )
+    )
+    return _merge_lags(_merge_lags(seconds, [*server, "day"]), server).drop("last_lacking")
+
+
+def _merge_lags(periods: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge what is known about shorter periods into the same about a longer one."""
+    settled = F.col("settled_s")
+    return (
+        periods.withColumn("last_lacking", F.max("last_lacking").over(Window.partitionBy(keys)))
+        .groupBy(*keys, "last_lacking")
         .agg(
             F.sum("answers").alias("answers"),
             F.sum("lacking").alias("lacking"),
-            F.min(F.when(lacking < F.col("answers"), elapsed)).alias("lag_s"),
-            F.min(F.when(elapsed > F.col("last_lacking"), elapsed)).alias("settled_s"),
+            F.min("lag_s").alias("lag_s"),
+            F.min(F.when(settled > F.col("last_lacking"), settled)).alias("settled_s"),
         )
     )
 
@@ -211,3 +227,33 @@ def readiness(seen: DataFrame, timeline: DataFrame, states: DataFrame) -> DataFr
     )
     ready = F.col("server_share").eqNullSafe(100) & F.col("resolver_share").eqNullSafe(100)
     return coverage.join(failing, "zone_id", "left").withColumn("ready", ready)
+
+
+def handovers(timeline: DataFrame, settings: DataFrame) -> DataFrame:
+    """Each withdrawn key with its ``successor_tag``, and whether the two were published together for a TTL.
+
+    The successor is the newest key of its class to be introduced after it, and no later than two polls
+    after it was last seen. With less overlap, a cache can hold a key set from before the successor while
+    only the successor is in use (RFC 7583, section 3).
+    """
+    successors = new_keys(timeline).groupBy("zone_id", "key_class").agg(
+        F.collect_list(F.struct("first_published", "key_tag")).alias("newcomers")
+    )
+    in_time = (F.col("first_published") + 1, F.col("last_published") + 2 * F.col("pub_interval"))
+    successor = F.array_max(F.filter("newcomers", lambda key: key["first_published"].between(*in_time)))
+    overlap = F.col("last_published") - successor["first_published"]
+    ttl = F.when(F.col("query_type") == "ds", F.col("ttl_ds")).otherwise(F.col("ttl_dnskey"))
+    verdict = F.when(overlap >= ttl, "safe").when(overlap < ttl, "hasty").otherwise("no_successor")
+    return (
+        timeline.where("withdrawn")
+        .join(successors, ["zone_id", "key_class"], "left")
+        .join(settings, "zone_id")
+        .select(
+            *DNS_KEY,
+            "last_published",
+            successor["key_tag"].alias("successor_tag"),
+            overlap.alias("overlap_s"),
+            ttl.alias("ttl_s"),
+            verdict.alias("verdict"),
+        )
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyturn.operators import commands, exclusions, registry
+from keyturn.model import GOALS, MEASUREMENT_KEY, RECORD_TYPES, TRUST_CHAIN
+from keyturn.operators import commands, documents, exclusions, registry
+from keyturn.scope import Scope
 from keyturn.workspace import Workspace
 
 
@@ -23,6 +25,16 @@ def plan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace(spark, data_dir).measurement_orders()
 
 
+def order_documents(
+    spark: SparkSession, data_dir: str, *, probes: int = 100, work_dir: str | None = None
+) -> DataFrame:
+    """Write each start command as one JSON order: its schedule, its DNS queries, and where to get ``probes``."""
+    workspace = Workspace(spark, data_dir, work_dir)
+    oldest = registry.oldest_measurements(workspace.measurements())
+    orders = documents.order_documents(workspace.measurement_orders(), oldest, probes)
+    return workspace.publish_documents("orders", orders)
+
+
 def start_measurements(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Register the measurements that the platform created for start commands, and return the new registry.
 
@@ -56,10 +68,36 @@ def edit_exclusions(spark: SparkSession, data_dir: str, *, work_dir: str | None
     return workspace.exclusion_table.replace(merged)
 
 
+def select_measurements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone_id: int | None = None,
+    goal: str | None = None,
+    record_type: str | None = None,
+    running_only: bool = False,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """List the measurements that a command with these options selects, with their poll and bucket lengths.
+
+    The trust chain has no record type, so its measurements are listed whatever ``record_type`` says.
+    """
+    if record_type not in (None, *RECORD_TYPES):
+        raise ValueError(f"the record type must be one of {RECORD_TYPES}, not {record_type!r}")
+    listed = Workspace(spark, data_dir, work_dir).registry(Scope(GOALS if goal is None else (goal,), zone_id))
+    if record_type is not None:
+        listed = listed.where((F.col("query_type") == record_type) | (F.col("monitoring_goal") == TRUST_CHAIN))
+    return (listed.where("running") if running_only else listed).select(
+        *("zone_id", "zone_name", *MEASUREMENT_KEY, "registered_ts", "running"),
+        registry.poll_interval().alias("poll_s"),
+        F.col("width").alias("bucket_s"),
+    )
+
+
 def oldest_measurement(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Find each zone's earliest measurement. New ones reuse its probes, so that results stay comparable."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return registry.probe_sources(workspace.input("zones"), workspace.measurements(), workspace.stored_rows())
+    return registry.probe_sources(workspace.input("zones"), workspace.measurements(), workspace.store.all_rows())
 
 
 def nameserver_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

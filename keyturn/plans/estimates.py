@@ -41,5 +41,5 @@ def approx_arrival_lag(spark: SparkSession, data_dir: str, *, work_dir: str | No
 
 def heavy_resolvers(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Find the few resolver addresses that supply so many stored rows that they sway the reported shares."""
-    stored = Workspace(spark, data_dir, work_dir).stored_rows()
+    stored = Workspace(spark, data_dir, work_dir).store.all_rows()
     return sketches.heavy_addresses(stored.where(F.col("monitoring_goal").isin(PROPAGATION, TRUST_CHAIN)))

@@ -6,10 +6,16 @@ address or belong to no registered measurement go to ``rejected_responses`` with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyturn import ingestion
+from keyturn.concurrency import side_by_side
 from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators import fetching
+from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import to_json_rows
 from keyturn.operators.responses import observations_in, read_responses, tag_results
 from keyturn.scope import Scope
@@ -24,8 +30,8 @@ def ingest_results(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     Returns all that ingest has put in the workspace's store.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    workspace.ingest(workspace.raw_results())
-    return workspace.fetched()
+    ingestion.ingest(workspace, workspace.raw_results(), workspace.store.table)
+    return workspace.store.fetched()
 
 
 def ingest_result_files(
@@ -33,8 +39,8 @@ def ingest_result_files(
 ) -> DataFrame:
     """Ingest downloaded JSON files as ``ingest_results`` does a table; see ``read_result_files``."""
     workspace = Workspace(spark, data_dir, work_dir)
-    workspace.ingest(workspace.downloaded_results(folder))
-    return workspace.fetched()
+    ingestion.ingest(workspace, ingestion.downloaded_results(workspace, folder), workspace.store.table)
+    return workspace.store.fetched()
 
 
 def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -42,20 +48,18 @@ def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
 
     Rows whose payload cannot be read are kept unchanged in ``unreadable_rows``.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
-    workspace.import_store()
-    return workspace.imported().select(TYPED_ROW.names)
+    store = Workspace(spark, data_dir, work_dir).store
+    store.import_given()
+    return store.imported().select(TYPED_ROW.names)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Bring the store up to date, reading each measurement from five minutes before its latest stored row.
 
-    Returns the added observations. They appear all at once, so a run that is stopped midway cannot move
-    a measurement's mark past rows it did not store.
+    The first run also copies ``measurement_data`` into the store. Returns the added observations. They appear
+    all at once, so a run that is stopped midway cannot move a measurement's mark past rows it did not store.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
-    workspace.import_store()
-    return workspace.fetch_missing(Scope())
+    return ingestion.fetch_missing(Workspace(spark, data_dir, work_dir), Scope())
 
 
 def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -64,17 +68,22 @@ def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     ``recovered_rows`` are those that came too late for ``incremental_ingest`` to ever read them.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    workspace.import_store()
-    stored, starts = workspace.store.read(), workspace.fetch_starts(workspace.registry())
-    offered = workspace.extract(tag_results(workspace.raw_results(), starts, keep_unregistered=True))
-    added = workspace.store.add(offered)
-    return fetching.merge_account(starts, stored, offered, added, workspace.latest_result_time())
+    store, registry = workspace.store, workspace.registry()
+    _, starts, offered = side_by_side(
+        spark,
+        store.import_given,
+        lambda: ingestion.fetch_starts(workspace, registry),
+        lambda: ingestion.extract(workspace, tag_results(workspace.raw_results(), registry, keep_unregistered=True)),
+    )
+    stored = store.table.read()
+    added = store.table.add(offered)
+    return fetching.merge_account(starts, stored, offered, added, ingestion.latest_result_time(workspace))
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Find how far each measurement's results have been stored, and how many rows that is."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return fetching.stored_extent(workspace.measurements(), workspace.stored_rows())
+    return fetching.stored_extent(workspace.measurements(), workspace.store.all_rows())
 
 
 def export_observations(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -89,6 +98,32 @@ def export_observations(spark: SparkSession, data_dir: str, *, work_dir: str | N
     return number_written_rows(written, "msm_id", order)
 
 
+def scan_observations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    msm_ids: Sequence[int] | None = None,
+    goal: str | None = None,
+    query_type: str | None = None,
+    target: str | None = None,
+    start_ts: int | None = None,
+    stop_ts: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Read stored rows back in the layout of ``measurement_data``, by measurement and then in time order.
+
+    These are the rows behind the reports: registered, readable and not from excluded vantage points.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    scope = Scope(GOALS if goal is None else (goal,), None, query_type, start_ts, stop_ts)
+    registry = workspace.registry(scope)
+    if target is not None:
+        registry = registry.where(F.col("target") == target)
+    rows = usable_observations(workspace.store.typed_rows(scope, msm_ids), registry, workspace.exclusions())
+    order = ["msm_id", "ts", "vp"]
+    return to_json_rows(rows.select(TYPED_ROW.names).repartitionByRange(*order).distinct().sortWithinPartitions(order))
+
+
 def load_observations(
     spark: SparkSession,
     data_dir: str,

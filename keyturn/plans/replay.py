@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyturn import ingestion
+from keyturn.concurrency import side_by_side
 from keyturn.functions.times import in_range
 from keyturn.model import GROUND_TRUTH, TRUST_CHAIN
 from keyturn.operators import commands, replay, requests
@@ -59,7 +61,7 @@ class _Replay:
         report_rows = self._reports(replay.with_visibility(observations, findings))
 
         workspace.registry_table.replace(history.select(commands.REGISTRY_COLUMNS), self.label)
-        workspace.store.append(fetched.drop("fetched"), self.label)
+        workspace.store.table.append(fetched.drop("fetched"), self.label)
         workspace.exclude(findings, self.label)
         return replay.journal_entries(self.log, history, fetched, findings, report_rows)
 
@@ -76,24 +78,27 @@ class _Replay:
 
     def _fetched(self, registry: DataFrame) -> DataFrame:
         workspace = self.workspace
-        starts = workspace.fetch_starts(registry)
+        starts = ingestion.fetch_starts(workspace, registry)
         fetches = replay.fetches(self.requests, starts)
         reach = starts.join(fetches.groupBy("msm_id").agg(F.max("to_ts").alias("to_ts")), "msm_id")
-        offered = workspace.extract(results_due(workspace.raw_results(), reach, F.col("to_ts")))
-        return self._record("observations", workspace.not_stored(offered).transform(replay.with_fetch_turn, fetches))
+        offered = ingestion.extract(workspace, results_due(workspace.raw_results(), reach, F.col("to_ts")))
+        return self._record("observations", replay.with_fetch_turn(workspace.store.lacking(offered), fetches))
 
     def _stamped_observations(self, registry: DataFrame, fetched: DataFrame) -> DataFrame:
-        held = self.workspace.typed_rows(Scope()).withColumn("fetched", F.lit(replay.BEFORE).cast("long"))
+        held = self.workspace.store.typed_rows(Scope()).withColumn("fetched", F.lit(replay.BEFORE).cast("long"))
         return usable_observations(held.unionByName(fetched.drop("zone_id")), registry, self.workspace.exclusions())
 
     def _reports(self, visible: DataFrame) -> DataFrame:
         """Write the status commands' reports and return the ``command_id`` of each of their rows."""
         slices = requests.Slices(commands.with_task(self.requests, "status"), visible, by_turn=True)
         assigned, tests_trust = slices.assign(visible), F.col("monitoring_goal") == TRUST_CHAIN
-        keys = requests.visibility_answers(slices, assigned.where(~tests_trust))
-        trust = requests.trust_answers(slices, assigned.where(tests_trust))
-        return (
-            self._record("visibility_reports", keys, ANSWER_ORDER)
-            .select("command_id")
-            .union(self._record("trust_reports", trust, ANSWER_ORDER).select("command_id"))
+
+        def answer(name: str, answers: Callable[..., DataFrame], condition: Column) -> DataFrame:
+            return self._record(name, answers(slices, assigned.where(condition)), ANSWER_ORDER).select("command_id")
+
+        on_keys, on_trust = side_by_side(
+            self.workspace.spark,
+            lambda: answer("visibility_reports", requests.visibility_answers, ~tests_trust),
+            lambda: answer("trust_reports", requests.trust_answers, tests_trust),
         )
+        return on_keys.union(on_trust)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyturn.ingestion import fetch_starts
 from keyturn.model import DELAY_GOALS
 from keyturn.operators import commands, fetching, requests
 from keyturn.scope import TRUST_SCOPE, Scope
@@ -32,7 +33,8 @@ def fetch_plan(spark: SparkSession, data_dir: str, *, work_dir: str | None = Non
     """Decide, per reporting command and measurement, which results still have to be fetched."""
     workspace = Workspace(spark, data_dir, work_dir)
     asked = commands.report_requests(workspace.commands())
-    return fetching.plan_fetches(asked, workspace.fetch_starts(workspace.registry()), workspace.input("raw_results"))
+    starts = fetch_starts(workspace, workspace.registry())
+    return fetching.plan_fetches(asked, starts, workspace.input("raw_results"))
 
 
 def visibility_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
 from keyturn.operators import key_sets, rollover
+from keyturn.operators.registry import zone_settings
+from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
 
 
@@ -51,6 +53,13 @@ def rollover_readiness(spark: SparkSession, data_dir: str, *, work_dir: str | No
     return rollover.readiness(seen, rollover.published_lives(seen), workspace.trust_states())
 
 
+def key_handovers(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Check for each withdrawn key whether its successor had been published beside it for at least a TTL."""
+    workspace = Workspace(spark, data_dir, work_dir)
+    timeline = materialize(rollover.published_lives(workspace.sightings(PUBLICATION)))
+    return rollover.handovers(timeline, zone_settings(workspace.input("zones")))
+
+
 def rollover_phases(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Cut each name server's history into phases with a constant key set, naming the keys added and removed."""
     return key_sets.constant_phases(Workspace(spark, data_dir, work_dir).sightings(PUBLICATION, bucketed=True))

@@ -7,10 +7,13 @@ Bad arguments raise ``ValueError`` before anything is written. Running a command
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyturn.concurrency import side_by_side
+from keyturn.ingestion import fetch_missing
 from keyturn.model import GROUND_TRUTH, PROPAGATION, PUBLICATION, TRUST_CHAIN
 from keyturn.operators import charts, commands, documents, trust, visibility
 from keyturn.operators.exclusions import unreliable_vps
@@ -34,16 +37,24 @@ def _up_to_date(workspace: Workspace, scope: Scope) -> DataFrame:
     """The bucketed observations in ``scope``, after fetching what the store lacks."""
     if scope.zone_id is not None and _zones_in(workspace, scope).isEmpty():
         raise ValueError(f"there is no zone {scope.zone_id}")
-    workspace.import_store(*scope.goals)
-    workspace.fetch_missing(scope)
+    fetch_missing(workspace, scope)
     return workspace.bucketed(scope)
 
 
-def _visibility_status(workspace: Workspace, scope: Scope, name: str) -> DataFrame:
+def _key_shares(workspace: Workspace, scope: Scope) -> DataFrame:
     counts = visibility.key_counts(_up_to_date(workspace, scope), DELAY_REPORT)
-    shares = visibility.with_share_of_max(visibility.visibility_report(counts, DELAY_REPORT), DELAY_REPORT)
+    return visibility.with_share_of_max(visibility.visibility_report(counts, DELAY_REPORT), DELAY_REPORT)
+
+
+def _publish_key_shares(
+    workspace: Workspace, name: str, shares: DataFrame, to_points: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     report = workspace.publish(f"{name}_status", shares, REPORT_ORDER)
-    workspace.publish_documents(f"{name}_json", documents.visibility_documents(report, DELAY_REPORT))
+    side_by_side(
+        workspace.spark,
+        lambda: workspace.publish_documents(f"{name}_json", documents.visibility_documents(report, DELAY_REPORT)),
+        lambda: workspace.publish(f"{name}_series", to_points(report), CHART_ORDER, ["role"]),
+    )
     return report.drop("monitoring_goal")
 
 
@@ -61,9 +72,8 @@ def publication_status(
     """Fetch and report which keys the name servers publish; writes ``publication_json`` and chart data."""
     scope = Scope.from_dates(PUBLICATION, zone_id, record_type, start_date, stop_date, now)
     workspace = Workspace(spark, data_dir, work_dir)
-    report = charts.with_server_names(_visibility_status(workspace, scope, "publication"), workspace.address_book())
-    workspace.publish("publication_series", charts.publication_points(report), CHART_ORDER, ["role"])
-    return report
+    named = charts.with_server_names(_key_shares(workspace, scope), workspace.address_book())
+    return _publish_key_shares(workspace, "publication", named, charts.publication_points)
 
 
 def propagation_status(
@@ -80,9 +90,7 @@ def propagation_status(
     """Fetch and report which keys the resolvers hold; writes ``propagation_json`` and chart data."""
     scope = Scope.from_dates(PROPAGATION, zone_id, record_type, start_date, stop_date, now)
     workspace = Workspace(spark, data_dir, work_dir)
-    report = _visibility_status(workspace, scope, "propagation")
-    workspace.publish("propagation_series", charts.propagation_points(report), CHART_ORDER, ["role"])
-    return report
+    return _publish_key_shares(workspace, "propagation", _key_shares(workspace, scope), charts.propagation_points)
 
 
 def trust_status(
@@ -103,14 +111,20 @@ def trust_status(
     workspace = Workspace(spark, data_dir, work_dir)
     observations = _up_to_date(workspace, scope)
     totals = materialize(trust.family_totals(trust.vp_states(observations)))
-    report = workspace.publish("trust_status", trust.trust_report(totals), TRUST_ORDER)
-    workspace.publish_documents("trust_json", documents.trust_documents(report, trust.ZONE_REPORT))
-    workspace.publish("trust_series", charts.trust_points(totals), TRUST_ORDER, ["chart"])
-
-    thin = trust.sufficiency(observations, _zones_in(workspace, scope)).where(~F.col("sufficient"))
-    if thin_zones := workspace.publish("thin_zones", thin).count():
-        log.warning("%d zones have too little trust-chain data; see %s", thin_zones, workspace.path("thin_zones"))
-    return report
+    report = trust.trust_report(totals)
+    written, *_ = side_by_side(
+        spark,
+        lambda: workspace.publish("trust_status", report, TRUST_ORDER),
+        lambda: workspace.publish_documents("trust_json", documents.trust_documents(report, trust.ZONE_REPORT)),
+        lambda: workspace.publish("trust_series", charts.trust_points(totals), TRUST_ORDER, ["chart"]),
+        lambda: _warn_of_thin_zones(workspace, trust.sufficiency(observations, _zones_in(workspace, scope))),
+    )
+    return written
+
+
+def _warn_of_thin_zones(workspace: Workspace, sufficiency: DataFrame) -> None:
+    if thin := workspace.publish("thin_zones", sufficiency.where("NOT sufficient")).count():
+        log.warning("%d zones have too little trust-chain data; see %s", thin, workspace.path("thin_zones"))
 
 
 def trust_after_ground_truth(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

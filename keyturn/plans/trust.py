@@ -91,6 +91,6 @@ def exclusion_review(spark: SparkSession, data_dir: str, *, work_dir: str | None
     workspace = Workspace(spark, data_dir, work_dir)
     excluded = workspace.exclusions()
     everyone = bucketed_observations(
-        workspace.typed_rows(TRUST_SCOPE), workspace.registry(TRUST_SCOPE), exclusions=excluded.limit(0)
+        workspace.store.typed_rows(TRUST_SCOPE), workspace.registry(TRUST_SCOPE), exclusions=excluded.limit(0)
     )
     return exclusions.reassess(excluded, trust.vp_states(everyone))

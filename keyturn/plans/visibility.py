@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyturn.concurrency import side_by_side
+from keyturn.ingestion import fetch_missing
 from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
 from keyturn.operators import charts, documents, visibility
 from keyturn.operators.observations import usable_observations
-from keyturn.operators.visibility import CELL, DELAY_REPORT
+from keyturn.operators.visibility import DELAY_REPORT
 from keyturn.scope import Scope
-from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import KeyedTable
 from keyturn.workspace import Workspace
 
@@ -101,16 +104,17 @@ def refresh_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | No
     the registry or the exclusions have changed, since either can alter any bucket.
     """
     workspace, scope = Workspace(spark, data_dir, work_dir), Scope(DELAY_GOALS)
-    key = [*DELAY_REPORT, *CELL, "key_tag"]
-    table = KeyedTable(spark, workspace.path("key_counts"), visibility.KEY_COUNTS, key)
+    table = KeyedTable(spark, workspace.path("key_counts"), visibility.KEY_COUNTS, visibility.COUNTED_KEY.names)
     basis = f"registry-{workspace.registry_table.version}-exclusions-{workspace.exclusion_table.version}"
-    if not table.has(basis):
-        table.replace(_key_counts(workspace, scope), basis)
+    steps = [partial(fetch_missing, workspace, scope, importing=False)]
+    if basis not in table.labels():
+        steps.append(partial(table.replace, _key_counts(workspace, scope), basis))
+    side_by_side(spark, *steps)
 
-    workspace.fetch_missing(scope)
-    uncounted = workspace.fetched(table.last_labelled("store")).drop("zone_id")
+    uncounted = workspace.store.fetched(table.last_labelled("store")).drop("zone_id")
     news = usable_observations(uncounted, workspace.registry(scope), workspace.exclusions())
-    changes = materialize(visibility.recount(table.read(), workspace.bucketed(scope), news))
-    merge = changes.select(*table.schema.names, (F.col("change") == "delete").alias("deleted"))
-    table.upsert(merge, f"store-{workspace.store.version}")
-    return changes
+    changes = visibility.recount(table.read(), workspace.bucketed(scope), news)
+    merged = table.upsert(
+        changes.withColumn("deleted", F.col("change") == "delete"), f"store-{workspace.store.table.version}"
+    )
+    return merged.drop("deleted")

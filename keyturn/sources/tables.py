@@ -68,13 +68,13 @@ class Table:
         """The number of the latest commit; 0 for a table never written."""
         return max((commit.number for commit in self.commits()), default=0)
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self.commits())
+    def labels(self) -> set[str]:
+        return {commit.label for commit in self.commits()}
 
     def last_labelled(self, prefix: str) -> int:
         """The greatest ``n`` among labels ``<prefix>-<n>``, or 0: how far this table has followed another."""
-        labels = (commit.label.rpartition("-") for commit in self.commits())
-        return max((int(number) for start, _, number in labels if start == prefix), default=0)
+        parts = (label.rpartition("-") for label in self.labels())
+        return max((int(number) for start, _, number in parts if start == prefix), default=0)
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
@@ -161,8 +161,11 @@ class DatedTable(Table):
 
     def within(self, spans: DataFrame) -> DataFrame:
         """The rows that lie in one of ``spans``; see ``within_spans``. Days outside all of them are not read."""
-        start, stop = spans.agg(F.min("span_start"), F.max("span_stop")).first()
-        return self.read_commits([]) if start is None else within_spans(self.between(start, stop), spans, self.time)
+        if self.version:
+            start, stop = spans.agg(F.min("span_start"), F.max("span_stop")).first()
+            if start is not None:
+                return within_spans(self.between(start, stop), spans, self.time)
+        return self.read_commits([])
 
     def alongside(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All stored rows that equal one of ``rows`` in time and ``keys``."""

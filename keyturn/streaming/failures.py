@@ -38,7 +38,7 @@ class ExclusionProposals(LiveView):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            with_epoch_buckets(self.workspace.arriving_observations(stream, TRUST_SCOPE))
+            with_epoch_buckets(self.observations(stream, TRUST_SCOPE))
             .withColumn("bucket_end", F.col("bucket") + F.col("width"))
             .select(*self._REPORT, *trust.VP_BUCKET, "ts", "query_type", "return_code")
         )
@@ -85,7 +85,7 @@ class FreshFailures(LiveView):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            self.workspace.arriving_observations(stream, Scope((TRUST_CHAIN,), query_type="valid"))
+            self.observations(stream, Scope((TRUST_CHAIN,), query_type="valid"))
             .where(F.col("return_code").isin("NOERROR", "SERVFAIL"))
             .withColumn("failed", F.col("return_code") == "SERVFAIL")
             .select(self.polls.schema.names)

@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from keyturn.operators.observations import usable_observations
+from keyturn.operators.payloads import parse_each_payload
+from keyturn.scope import Scope
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_path
 from keyturn.sources.schemas import INPUT_TABLES
@@ -75,6 +78,11 @@ class LiveView(ABC):
     def path(self, part: str) -> str:
         return self.workspace.path(f"{self.name}/{part}")
 
+    def observations(self, stream: DataFrame, scope: Scope) -> DataFrame:
+        """The rows in ``scope`` that analyses use, from a stream laid out like ``measurement_data``."""
+        typed = parse_each_payload(stream.where(scope.covers_observation())).where("readable")
+        return usable_observations(typed, self.workspace.registry(scope), self.workspace.exclusions())
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, whose output ``merge`` gets batch by batch."""
         return stream

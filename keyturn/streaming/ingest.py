@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyturn.concurrency import side_by_side
+from keyturn.ingestion import ingest
 from keyturn.model import OVERLAP_S
 from keyturn.sources.schemas import RAW_RESULT
 from keyturn.sources.tables import ObservationTable, Table
@@ -18,11 +20,11 @@ class StoreIngest(LiveView):
     name, source = "stream_ingest", "raw_results"
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        self.workspace.ingest(batch, label=label)
+        ingest(self.workspace, batch, self.workspace.store.table, label)
 
     def result(self) -> DataFrame:
-        store = self.workspace.store
-        return store.read_commits([commit for commit in store.commits() if commit.label.startswith(self.name)])
+        table = self.workspace.store.table
+        return table.read_commits([commit for commit in table.commits() if commit.label.startswith(self.name)])
 
 
 class OnTimeObservations(LiveView):
@@ -37,8 +39,11 @@ class OnTimeObservations(LiveView):
 
     def merge(self, batch: DataFrame, label: str) -> None:
         late = (F.col("stored_timestamp") - F.col("timestamp") > OVERLAP_S).eqNullSafe(True)
-        self.late_results.append(batch.where(late), label)
-        self.workspace.ingest(batch.where(~late), self.passed_on, label)
+        side_by_side(
+            self.spark,
+            lambda: self.late_results.append(batch.where(late), label),
+            lambda: ingest(self.workspace, batch.where(~late), self.passed_on, label),
+        )
 
     def result(self) -> DataFrame:
         return self.passed_on.read()
@@ -49,7 +54,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Ingest raw results continuously into the store, each observation once; returns the appended rows."""
     workspace = Workspace(spark, data_dir, work_dir)
-    workspace.import_store()
+    workspace.store.import_given()
     return StoreIngest(workspace).run(feed)
 
 

@@ -31,7 +31,7 @@ class KeyShares(LiveView):
         self.shares = KeyedTable(self.spark, self.path("shares"), struct(visibility.KEY_COUNTS, share=DOUBLE), key.names)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        observations = with_epoch_buckets(self.workspace.arriving_observations(stream, Scope(DELAY_GOALS)))
+        observations = with_epoch_buckets(self.observations(stream, Scope(DELAY_GOALS)))
         return visibility.reported_keys(observations).select(self.seen.schema.names)
 
     def merge(self, batch: DataFrame, label: str) -> None:
@@ -56,7 +56,7 @@ class KeySightings(LiveView):
     def prepare(self, stream: DataFrame) -> DataFrame:
         first = F.min(F.struct("ts", "vp"))
         return (
-            sightings(self.workspace.arriving_observations(stream, Scope(DELAY_GOALS)))
+            sightings(self.observations(stream, Scope(DELAY_GOALS)))
             .groupBy(self.table.key)
             .agg(first["ts"].alias("first_seen"), F.max("ts").alias("last_seen"), first["vp"].alias("first_vp"))
         )
@@ -80,7 +80,7 @@ class CurrentKeys(LiveView):
         self.table = KeyedTable(self.spark, self.path("key_sets"), columns, key.names)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        seen = sightings(self.workspace.arriving_observations(stream, Scope((PROPAGATION,))))
+        seen = sightings(self.observations(stream, Scope((PROPAGATION,))))
         return seen.select(*self.table.key, "ts", key_name(F.col("key_class"), F.col("key_tag")).alias("key"))
 
     def merge(self, batch: DataFrame, label: str) -> None:

@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators.commands import check_commands, measurement_orders
 from keyturn.operators.exclusions import ENTRY, entries
-from keyturn.operators.fetching import latest_times, results_due, with_fetch_start
 from keyturn.operators.observations import bucketed_observations, sightings, usable_observations
-from keyturn.operators.payloads import parse_each_payload, parse_payloads
 from keyturn.operators.registry import address_book, registered_measurements
-from keyturn.operators.responses import observations_in, read_responses, rejects_in, tag_results
 from keyturn.operators.trust import vp_states
 from keyturn.scope import TRUST_SCOPE, Scope
-from keyturn.sources import result_files
 from keyturn.sources.exports import DocumentTable
 from keyturn.sources.inputs import on_all_cores, read_input
-from keyturn.sources.schemas import INPUT_TABLES, JSON_ROW, REJECTED_RESPONSE, TYPED_ROW
-from keyturn.sources.scratch import materialize, unused_path
-from keyturn.sources.tables import Commit, ObservationTable, SetTable, Table, absent_from, read_table, time_spans, within_spans
+from keyturn.sources.schemas import INPUT_TABLES, REJECTED_RESPONSE
+from keyturn.sources.scratch import unused_path
+from keyturn.sources.tables import SetTable, Table, read_table
+from keyturn.store import Store
 
-_IMPORT = "import"
 # A zone with at most this many measurements has their ids pushed into the scan of the store.
 _IDS_IN_FILTER = 1000
 
@@ -41,15 +34,16 @@ class Workspace:
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> None:
         self.spark, self.data_dir = spark, str(data_dir)
         self.work_dir = str(work_dir or unused_path(spark, "work"))
+        self.store = Store(spark, self.data_dir, self.work_dir)
         self.registry_table = Table(spark, self.path("measurements"), INPUT_TABLES["measurements"])
         self.exclusion_table = Table(spark, self.path("excluded_vps"), INPUT_TABLES["excluded_vps"])
-        self.store = ObservationTable(spark, self.path("observations"))
-        self.unreadable_rows = Table(spark, self.path("unreadable_rows"), JSON_ROW)
         self.rejected_responses = SetTable(spark, self.path("rejected_responses"), REJECTED_RESPONSE)
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    # Output
+
     def publish(
         self, name: str, rows: DataFrame, cluster_by: Sequence[str] = (), partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -64,7 +58,7 @@ class Workspace:
         """The current content of the Parquet output table ``name``."""
         return read_table(self.spark, self.path(name))
 
-    # Settings, registry and exclusions
+    # Input, registry and exclusions
 
     def input(self, name: str) -> DataFrame:
         """An input table as given."""
@@ -74,21 +68,6 @@ class Workspace:
         """The raw results, ready to be decoded in parallel."""
         return on_all_cores(self.input("raw_results"), "prb_id", "timestamp")
 
-    def downloaded_results(
-        self,
-        folder: str | None = None,
-        msm_ids: Sequence[int] | None = None,
-        start_ts: int | None = None,
-        stop_ts: int | None = None,
-    ) -> DataFrame:
-        """The usable results in a folder of JSON files, or in the table of their lines; the rest is set aside."""
-        if folder is None:
-            folder = self.path(f"result_files/{uuid.uuid4().hex}")
-            result_files.write_lines(on_all_cores(self.input("result_lines"), "line_id"), folder)
-        parsed = materialize(result_files.parse_lines(result_files.read_lines(self.spark, folder)))
-        self.publish("unusable_text", result_files.unusable_text(parsed))
-        return result_files.usable_results(parsed, msm_ids, start_ts, stop_ts)
-
     def address_book(self) -> DataFrame:
         return address_book(self.input("nameservers"))
 
@@ -116,57 +95,15 @@ class Workspace:
             self.exclusion_table.replace(entries(self.input("excluded_vps")))
         return self.exclusion_table.append(entries(vps).join(self.exclusions(), ENTRY, "left_anti"), label)
 
-    # Reading the store
-
-    def stored_rows(self) -> DataFrame:
-        """Measurement, time and VP of every stored row, whether or not its payload can be read."""
-        columns = [*MEASUREMENT_KEY, "ts", "vp"]
-        return self.input("measurement_data").select(columns).unionByName(self.fetched().select(columns))
-
-    def fetched(self, after_version: int = 0) -> DataFrame:
-        """The observations that ingest has added to the store since the given version of it."""
-        return self.store.read_commits(self._fetch_commits(after_version))
-
-    def _fetch_commits(self, after_version: int) -> list[Commit]:
-        return [c for c in self.store.commits() if c.number > after_version and not c.label.startswith(_IMPORT)]
-
-    def _unimported(self, goals: Sequence[str] | None) -> DataFrame | None:
-        """The input's stored rows, of ``goals`` or of any goal, that are not in the typed store yet."""
-        labels = {commit.label for commit in self.store.commits()}
-        done = [goal for goal in GOALS if f"{_IMPORT}-{goal}" in labels]
-        if _IMPORT in labels or (goals and set(goals) <= set(done)):
-            return None
-        rows, goal = self.input("measurement_data"), F.col("monitoring_goal")
-        rows = rows.where(goal.isin(*goals)) if goals else rows
-        return rows.where(~goal.isin(done)) if done else rows
-
-    def typed_rows(self, scope: Scope) -> DataFrame:
-        """The store's readable rows in ``scope``. Until the store is imported, some may repeat."""
-        wanted = scope.covers_observation()
-        if scope.zone_id is not None:
-            ids = [row.msm_id for row in self.registry(scope).select("msm_id").take(_IDS_IN_FILTER + 1)]
-            if len(ids) <= _IDS_IN_FILTER:
-                wanted &= F.col("msm_id").isin(ids)
-        parts = []
-        if self.store.version:
-            parts.append(self.store.between(scope.start_ts, scope.stop_ts, wanted & F.col("goal").isin(*scope.goals)))
-        if (unimported := self._unimported(scope.goals)) is not None:
-            parts.append(parse_payloads(unimported.where(wanted)).where("readable"))
-        first, *second = (part.select(TYPED_ROW.names) for part in parts)
-        return first.unionByName(*second) if second else first
+    # What analyses start from
 
     def observations(self, scope: Scope) -> DataFrame:
-        """The rows in ``scope`` that analyses use; see ``usable_observations``."""
-        return usable_observations(self.typed_rows(scope), self.registry(scope), self.exclusions())
-
-    def arriving_observations(self, stream: DataFrame, scope: Scope) -> DataFrame:
-        """``observations`` for a stream of rows laid out like ``measurement_data``."""
-        typed = parse_each_payload(stream.where(scope.covers_observation())).where("readable")
-        return usable_observations(typed, self.registry(scope), self.exclusions())
+        """The stored rows in ``scope`` that analyses use; see ``usable_observations``."""
+        return usable_observations(self._typed_rows(scope), self.registry(scope), self.exclusions())
 
     def bucketed(self, scope: Scope) -> DataFrame:
         """``observations``, each placed in its time bucket."""
-        return bucketed_observations(self.typed_rows(scope), self.registry(scope), self.exclusions())
+        return bucketed_observations(self._typed_rows(scope), self.registry(scope), self.exclusions())
 
     def sightings(self, *goals: str, bucketed: bool = False) -> DataFrame:
         """The observations of the given delay goals that show a key of the record type asked for."""
@@ -177,62 +114,9 @@ class Workspace:
         """Every VP's state in every bucket, with the bucket's ``width``."""
         return vp_states(self.bucketed(TRUST_SCOPE), ["zone_id", "width"])
 
-    # Filling the store
-
-    def import_store(self, goal: str | None = None) -> None:
-        """Copy the input's stored rows, or those of one goal, into the typed store unless they are there.
-
-        Rows whose payload cannot be read go unchanged to ``unreadable_rows``.
-        """
-        unimported = self._unimported([goal] if goal else None)
-        if unimported is not None:
-            label, parsed = f"{_IMPORT}-{goal}" if goal else _IMPORT, parse_payloads(unimported)
-            self.unreadable_rows.append(parsed.where("NOT readable").select(JSON_ROW.names), label)
-            self.store.add(parsed.where("readable").selectExpr("bigint(NULL) AS zone_id", *TYPED_ROW.names), label)
-
-    def imported(self) -> DataFrame:
-        """The rows that ``import_store`` has copied."""
-        return self.store.read_commits([c for c in self.store.commits() if c.label.startswith(_IMPORT)])
-
-    def extract(self, tagged_results: DataFrame) -> DataFrame:
-        """Decode results once, set their faulty responses aside, and return their distinct observations."""
-        readings = materialize(read_responses(tagged_results).distinct())
-        self.rejected_responses.add(rejects_in(readings))
-        return observations_in(readings)
-
-    def ingest(self, results: DataFrame, into: ObservationTable | None = None, label: str | None = None) -> DataFrame:
-        """Add the observations in raw results to the store, or to ``into``, and return the new ones."""
-        offered = self.extract(tag_results(results, self.registry(), keep_unregistered=True))
-        return (into or self.store).add(offered, label)
-
-    def not_stored(self, observations: DataFrame, goals: Sequence[str] = GOALS) -> DataFrame:
-        """The observations, all of ``goals``, that the store lacks, whether or not it has been imported."""
-        spans = time_spans(observations, ["msm_id"])
-        held = self.store.within(spans).select(TYPED_ROW.names)
-        if (unimported := self._unimported(goals)) is not None:
-            given = parse_each_payload(within_spans(unimported, spans))
-            held = held.unionByName(given.where("readable").select(TYPED_ROW.names))
-        return absent_from(observations, held, TYPED_ROW.names)
-
-    def fetch_starts(self, registry: DataFrame) -> DataFrame:
-        """``registry`` with how far each measurement is stored; see ``with_fetch_start``.
-
-        The latest times are kept in a small table, so only rows stored since the last call are scanned.
-        """
-        inherited = latest_times(self.input("measurement_data"), inherited=True)
-        latest = Table(self.spark, self.path("latest_stored"), inherited.schema)
-        latest.append(inherited, label="store-0")
-        seen, current = latest.last_labelled("store"), self.store.version
-        if self._fetch_commits(seen):
-            latest.append(latest_times(self.fetched(seen), inherited=False), label=f"store-{current}")
-        return materialize(with_fetch_start(registry, latest.read()))
-
-    def latest_result_time(self) -> int:
-        """The time of the newest raw result; 0 if there is none."""
-        return self.input("raw_results").agg(F.max("timestamp")).first()[0] or 0
-
-    def fetch_missing(self, scope: Scope) -> DataFrame:
-        """Store what follows the mark of each measurement in ``scope``, and return the added observations."""
-        stop = self.latest_result_time() if scope.stop_ts is None else scope.stop_ts
-        due = results_due(self.raw_results(), self.fetch_starts(self.registry(scope)), stop)
-        return self.store.append(self.not_stored(self.extract(due), scope.goals))
+    def _typed_rows(self, scope: Scope) -> DataFrame:
+        if scope.zone_id is not None:
+            ids = [row.msm_id for row in self.registry(scope).select("msm_id").take(_IDS_IN_FILTER + 1)]
+            if len(ids) <= _IDS_IN_FILTER:
+                return self.store.typed_rows(scope, ids)
+        return self.store.typed_rows(scope)

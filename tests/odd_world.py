@@ -37,6 +37,8 @@ ORDERS = [
     ("groundtruth", "dnskey", "4"),
     ("", "", ""),
 ]
+# Zone 2 has nothing stored before midnight, so fetching these of its measurements moves its bucket origins.
+NEVER_FETCHED = (200, 208)
 OBSERVERS = [
     *((1, "203.0.113.9"), (1, "10.0.0.1"), (2, "203.0.113.9"), (2, "172.32.0.1"), (3, "172.16.0.1")),
     *((4, "172.32.0.1"), (4, "a_b"), (5, "::1"), (5, "::10"), (-6, ""), (7, "\U0001f511"), (8, "～")),
@@ -158,8 +160,8 @@ class _World:
     def stored_rows(self) -> list[tuple]:
         rows = []
         for msm_id, zone_id, goal, query_type, target, *_ in self.measurements:
-            # Zone 2 has nothing stored before midnight, so that fetched rows move its bucket origins.
-            steps = range(19 if zone_id == 2 else 0, self.pick([0, 45, 60, 60, 66, STEPS + 2]))
+            stored_until = 0 if msm_id in NEVER_FETCHED else self.pick([0, 45, 60, 60, 66, STEPS + 2])
+            steps = range(19 if zone_id == 2 else 0, stored_until)
             for step, probe, address in self.polls(steps, 0.5 if goal == "trustchain" else 0.15):
                 vp = self.pick(["", "7", "_"]) if self.chance(0.01) else f"{probe}_{address}"
                 row = (msm_id, goal, query_type, "retyped" if self.chance(0.01) else target, self.time(step), vp)
@@ -201,7 +203,7 @@ class _World:
     def results(self, density: float) -> list[dict]:
         rows = []
         for msm_id, zone_id, goal, query_type, *_ in self.measurements:
-            steps = range(self.pick([0, 40, 55]), STEPS)
+            steps = range(0 if msm_id in NEVER_FETCHED else self.pick([0, 40, 55]), STEPS)
             for step, probe, address in self.polls(steps, density * (4 if goal == "trustchain" else 1)):
                 ts = self.time(step)
                 inline, listed = (self.response(step, probe, address, zone_id, goal, query_type) for _ in range(2))
