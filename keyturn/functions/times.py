@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from keyturn.model import DAY_S, HOUR_S
 # A time as operators type it: yyyy-MM-dd HH:mm.
 MINUTE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]"
 
-# 0001-01-01 and 9999-12-31, in days since the epoch.
-_FIRST_DAY, _LAST_DAY = -719162, 2932896
+_EPOCH = date(1970, 1, 1)
+_FIRST_DAY, _LAST_DAY = (date.min - _EPOCH).days, (date.max - _EPOCH).days
 
 
 def bucket_start(ts: Column, width: Column | int, origin: Column | int = 0) -> Column:
@@ -36,6 +38,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(day.cast("int"))
 
 
+def date_of(ts: int) -> str:
+    """``utc_date`` of a single time, written ``yyyy-MM-dd``."""
+    return (_EPOCH + timedelta(min(max(ts // DAY_S, _FIRST_DAY), _LAST_DAY))).isoformat()
+
+
 def format_minute(ts: Column) -> Column:
     """``ts`` written ``yyyy-MM-dd HH:mm``, seconds dropped."""
 

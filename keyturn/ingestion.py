@@ -12,9 +12,9 @@ from keyturn.operators.fetching import results_due, with_fetch_start
 from keyturn.operators.responses import observations_in, read_responses, rejects_in, tag_results
 from keyturn.scope import Scope
 from keyturn.sources import result_files
+from keyturn.sources.dated_tables import ObservationTable
 from keyturn.sources.inputs import on_all_cores
 from keyturn.sources.scratch import materialize
-from keyturn.sources.tables import ObservationTable
 from keyturn.workspace import Workspace
 
 
@@ -25,7 +25,7 @@ def downloaded_results(workspace: Workspace, folder: str | None = None) -> DataF
     """
     if folder is None:
         folder = workspace.path(f"result_files/{uuid.uuid4().hex}")
-        result_files.write_lines(on_all_cores(workspace.input("result_lines"), "line_id"), folder)
+        result_files.write_lines(on_all_cores(workspace.input("result_lines")), folder)
     parsed = materialize(result_files.parse_lines(result_files.read_lines(workspace.spark, folder)))
     workspace.publish("unusable_text", result_files.unusable_text(parsed))
     return result_files.usable_results(parsed)

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from keyturn.sources.filesystem import reads_at_most
 from keyturn.sources.scratch import materialize
 
-SALTS = 16
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` stay within the session's ``autoBroadcastJoinThreshold``.
@@ -39,17 +37,27 @@ def as_broadcast(lookup: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    salts: int = 16,
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to a much smaller ``lookup``.
 
-    A lookup too large for ``as_broadcast`` is joined with salt: the rows of each key are dealt over
-    ``SALTS`` partitions by the hash of ``spread_by``, and adaptive execution splits whichever of those
-    is still too large.
+    A lookup too large for ``as_broadcast`` is joined with salt: it is copied ``salts`` times, and the
+    rows of each key are dealt over the copies by the hash of ``spread_by``. Both sides then come straight
+    from a shuffle, which lets adaptive execution split any partition that is still too large.
     """
     lookup, small = as_broadcast(lookup)
     if small:
         return facts.join(lookup, list(keys), how)
-    dealt = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def join_node_values(edges: DataFrame, values: DataFrame, node: str, other_end: str, how: str = "inner") -> DataFrame:
+    """``join_lookup`` for a graph, whose nodes are nearly as many as its edges and so are copied only twice."""
+    return join_lookup(edges, values, [node], [other_end], how, salts=2)

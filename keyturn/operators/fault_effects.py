@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import is_local, vp_address
-from keyturn.joins import join_lookup
+from keyturn.joins import join_node_values
 from keyturn.sources.scratch import materialize
 
 # The penalty makes the equations diagonally dominant by 1, so no effect is further from its optimum
@@ -52,7 +52,7 @@ def fit_effects(cells: DataFrame) -> DataFrame:
 
 
 def _per_cell(cells: DataFrame, zones: DataFrame, column: str) -> DataFrame:
-    return join_lookup(cells, zones.select("zone_id", column), ["zone_id"], ["address"])
+    return join_node_values(cells, zones.select("zone_id", column), "zone_id", "address")
 
 
 def _cell_summary() -> list[Column]:
@@ -69,7 +69,7 @@ def _left_to_zones(cells: DataFrame, column: str) -> DataFrame:
     """Per zone, the sum of ``column`` over its cells that is ``left`` once the addresses took their part."""
     taken = _address_effects(cells, F.col(column)).select("address", "address_effect")
     return (
-        join_lookup(cells, taken, ["address"], ["zone_id"])
+        join_node_values(cells, taken, "address", "zone_id")
         .groupBy("zone_id")
         .agg(*_cell_summary(), F.sum(F.col(column) - F.col("address_effect")).alias("left"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyturn.functions.binary import from_base64
 from keyturn.functions.dns_messages import DS
 from keyturn.functions.keys import DIGEST_TYPES, dnskey_data, ds_digest, key_role, key_tag
+from keyturn.joins import join_lookup
 from keyturn.model import DNS_KEY
 
 
@@ -40,7 +41,7 @@ def tag_collisions(tagged: DataFrame) -> DataFrame:
         .agg(F.count_distinct("record_data").alias("distinct_keys"))
         .where(F.col("distinct_keys") > 1)
     )
-    members = tagged.join(colliding, tag).groupBy(*tag, "distinct_keys")
+    members = join_lookup(tagged, colliding, tag, ["key_id"]).groupBy(*tag, "distinct_keys")
     return members.agg(F.sort_array(F.collect_list("key_id")).alias("key_ids"))
 
 

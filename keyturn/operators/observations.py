@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import bucket_start, midnight
+from keyturn.joins import fits_broadcast, join_lookup
 from keyturn.model import (
     ANALYSIS_KEY,
     DAY_S,
@@ -16,7 +17,7 @@ from keyturn.model import (
     TEST_NAMES,
     TRUST_CHAIN,
 )
-from keyturn.joins import fits_broadcast, join_lookup
+from keyturn.operators.exclusions import ENTRY, entries
 
 _FITS_GOAL = f"""
     monitoring_goal IN {DELAY_GOALS} AND query_type IN {RECORD_TYPES} AND key_tag IS NOT NULL
@@ -30,7 +31,7 @@ def _registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def _not_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
-    return rows.join(exclusions, ["zone_id", "vp"], "left_anti")
+    return rows.join(exclusions if fits_broadcast(exclusions) else entries(exclusions), ENTRY, "left_anti")
 
 
 def accepted_observations(observations: DataFrame, exclusions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import is_local
-from keyturn.joins import join_lookup
+from keyturn.joins import join_node_values
 from keyturn.operators.responses import split_responses
 from keyturn.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def linked_groups(uses: DataFrame) -> DataFrame:
     """Each probe with the least probe that chains of shared resolvers link it to, and that group's size."""
     shared = uses.dropna()
     anchors = shared.groupBy("address").agg(F.min("prb_id").alias("lower"))
-    links = join_lookup(shared, anchors, ["address"], ["prb_id"]).withColumnRenamed("prb_id", "higher")
+    links = join_node_values(shared, anchors, "address", "prb_id").withColumnRenamed("prb_id", "higher")
     roots = _component_roots(links).toDF("prb_id", "group_id")
     # Counting an address at its anchor alone makes a group's addresses a plain sum.
     anchored = anchors.groupBy(F.col("lower").alias("prb_id")).agg(F.count("*").alias("anchored"))
@@ -45,7 +45,7 @@ def linked_groups(uses: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("group_probes"), F.sum("anchored").alias("group_resolvers")
     )
-    sized = join_lookup(members, sizes, ["group_id"], ["prb_id"])
+    sized = join_node_values(members, sizes, "group_id", "prb_id")
     return sized.select("prb_id", "group_id", "group_probes", "group_resolvers")
 
 
@@ -61,7 +61,7 @@ def _component_roots(links: DataFrame) -> DataFrame:
 
     def with_least_neighbour(pairs: DataFrame, of: str, other: str) -> DataFrame:
         least = pairs.groupBy(F.col("higher").alias("node")).agg(F.min("lower").alias("least"))
-        return join_lookup(pairs, least.withColumnRenamed("node", of), [of], [other], "left")
+        return join_node_values(pairs, least.withColumnRenamed("node", of), of, other, "left")
 
     links = materialize(tidy(links.select("higher", "lower")))
     while not _is_star_forest(links):
@@ -109,7 +109,7 @@ def _greedy_cover(uncovered: DataFrame) -> DataFrame:
         )
         picks.append(winners)
         covered = uncovered.join(winners, "prb_id", "left_semi").groupBy("address").count()
-        marked = join_lookup(uncovered, covered, ["address"], ["prb_id"], "left")
+        marked = join_node_values(uncovered, covered, "address", "prb_id", "left")
         uncovered = materialize(marked.where(F.col("count").isNull()).select(USE))
         if uncovered.isEmpty():
             return reduce(DataFrame.union, picks)
@@ -125,7 +125,7 @@ def _without_spares(panel: DataFrame) -> DataFrame:
     while True:
         users = panel.groupBy("address").agg(F.count("*").alias("users"))
         rated = materialize(
-            join_lookup(panel, users, ["address"], ["prb_id"]).select(
+            join_node_values(panel, users, "address", "prb_id").select(
                 *USE,
                 F.count("*").over(of_probe).alias("resolvers"),
                 F.count_if(F.col("users") == 1).over(of_probe).alias("sole_resolvers"),

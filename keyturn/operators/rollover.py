@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.shares import percent
 from keyturn.functions.times import midnight
-from keyturn.model import DNS_KEY, PROPAGATION, PUBLICATION
 from keyturn.joins import join_lookup
+from keyturn.model import DNS_KEY, PROPAGATION, PUBLICATION
 from keyturn.operators.observations import of_goal
 from keyturn.operators.trust import classified_total, count_states
 from keyturn.operators.visibility import key_counts
+from keyturn.sources.scratch import materialize
 
 RECORD_SET = ["zone_id", "query_type"]
 TIMELINE_COLUMNS = [
@@ -199,12 +200,18 @@ def lost_keys(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     )
 
 
-def readiness(seen: DataFrame, timeline: DataFrame, states: DataFrame) -> DataFrame:
+def readiness(seen: DataFrame, states: DataFrame) -> DataFrame:
     """Per new, still published key: its worst coverage in each target's latest bucket, and if that is full."""
     target = [*RECORD_SET, "monitoring_goal", "target"]
-    latest = seen.groupBy(target).agg(F.max("bucket").alias("bucket"))
+    # Each key's first and last sighting at each target give both the timeline and the latest buckets.
+    ends = materialize(
+        seen.groupBy(*target, "key_class", "key_tag", "pub_interval").agg(
+            F.max("bucket").alias("bucket"), F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts")
+        )
+    )
+    latest = ends.groupBy(target).agg(F.max("bucket").alias("bucket"))
     current = join_lookup(seen, latest, latest.columns, ["vp"])
-    keys = new_keys(timeline, still_published=True)
+    keys = new_keys(published_lives(ends), still_published=True)
 
     def worst(goal: str) -> Column:
         return F.min(F.when(F.col("monitoring_goal") == goal, F.col("coverage")))

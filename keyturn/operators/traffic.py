@@ -113,20 +113,31 @@ def server_hours(tagged: DataFrame) -> DataFrame:
 def unusual_hours(hours: DataFrame, threshold: float, least_hours: int = 3) -> DataFrame:
     """Score each of ``server_hours`` against its server's usual behaviour, and list its ``symptoms``.
 
-    Usual is the median over the server's hours, which an incident in a few of them does not shift. A
-    score is a number of standard deviations above usual. A server seen in fewer than ``least_hours``
+    A usual rate is that of the server's other hours together, and the usual time the median of its hours.
+    A score is a number of standard deviations above usual. A server seen in fewer than ``least_hours``
     hours has no usual behaviour yet and is never flagged.
     """
     server = Window.partitionBy("target")
-    n = F.col("responses")
+    responses = F.col("responses")
 
-    def rate_score(count: str, usual: str) -> Column:
-        # The arcsine of the root gives a binomial rate the same spread, 1 / (2 * sqrt(n)), at every level.
-        return 2 * F.sqrt(n) * (F.asin(F.sqrt(F.col(count) / n)) - F.asin(F.sqrt(usual)))
+    def in_other_hours(count: str) -> Column:
+        return F.sum(count).over(server) - F.col(count)
 
+    def rate_score(count: str, usual: str) -> Column:
+        # Twice the arcsine of its root gives a rate over n responses the variance 1 / n, whatever its level.
+        shift = 2 * (F.asin(F.sqrt(F.col(count) / responses)) - F.asin(F.sqrt(usual)))
+        return shift / F.sqrt(1 / responses + F.try_divide(F.lit(1), "other_responses"))
+
+    usual = {
+        "hours": F.count("*").over(server),
+        "other_responses": in_other_hours("responses"),
+        "usual_timeout_rate": F.try_divide(in_other_hours("timeouts"), in_other_hours("responses")),
+        "usual_error_rate": F.try_divide(in_other_hours("errors"), in_other_hours("responses")),
+        "usual_ms": F.median("median_ms").over(server),
+    }
     slowdown = F.log1p("median_ms") - F.log1p("usual_ms")
-    # The deviation of a normal sample from its median absolute one, but no less than sampling explains.
-    spread = F.greatest(1.4826 * F.median(F.abs(slowdown)).over(server), 1 / F.sqrt(n), F.lit(0.1))
+    # A standard deviation from the median absolute one, but no less than sampling or 10 percent explains.
+    spread = F.greatest(1.4826 * F.median(F.abs(slowdown)).over(server), 1 / F.sqrt(responses), F.lit(0.1))
     scores = {
         "timeout_score": rate_score("timeouts", "usual_timeout_rate"),
         "error_score": rate_score("errors", "usual_error_rate"),
@@ -135,16 +146,9 @@ def unusual_hours(hours: DataFrame, threshold: float, least_hours: int = 3) -> D
     known = F.col("hours") >= least_hours
     symptoms = (F.when(known & (F.col(name) >= threshold), name.removesuffix("_score")) for name in scores)
     return (
-        hours.withColumns(
-            {
-                "hours": F.count("*").over(server),
-                "usual_timeout_rate": F.median(F.col("timeouts") / n).over(server),
-                "usual_error_rate": F.median(F.col("errors") / n).over(server),
-                "usual_ms": F.median("median_ms").over(server),
-            }
-        )
+        hours.withColumns(usual)
         .withColumns(scores)
         .withColumn("symptoms", F.concat_ws(",", *symptoms))
         .withColumn("anomalous", F.col("symptoms") != "")
-        .drop("hours")
+        .drop("hours", "other_responses")
     )

@@ -26,7 +26,7 @@ SERIES = ["target", "key_class", "key_tag"]
 COUNTED_KEY = struct(
     zone_id=LONG, monitoring_goal=TEXT, query_type=TEXT, bucket=LONG, target=TEXT, key_class=TEXT, key_tag=INT
 )
-KEY_COUNTS = struct(COUNTED_KEY, probes=LONG, responders=LONG)
+COUNTS = struct(probes=LONG, responders=LONG)
 
 
 def key_counts(observations: DataFrame, report: Sequence[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from keyturn.operators.observations import of_goal, usable_observations
 from keyturn.operators.registry import registered_measurements
 from keyturn.plans.requests import ANSWER_ORDER
 from keyturn.scope import Scope
+from keyturn.sources.exports import ReportTable
 from keyturn.sources.tables import Table
 from keyturn.workspace import Workspace
 
@@ -60,14 +61,16 @@ class _Replay:
         )
         report_rows = self._reports(replay.with_visibility(observations, findings))
 
-        workspace.registry_table.replace(history.select(commands.REGISTRY_COLUMNS), self.label)
-        workspace.store.table.append(fetched.drop("fetched"), self.label)
-        workspace.exclude(findings, self.label)
+        side_by_side(
+            workspace.spark,
+            lambda: workspace.registry_table.replace(history.select(commands.REGISTRY_COLUMNS), self.label),
+            lambda: workspace.store.table.append(fetched.drop("fetched"), self.label),
+            lambda: workspace.exclude(findings, self.label),
+        )
         return replay.journal_entries(self.log, history, fetched, findings, report_rows)
 
-    def _record(self, name: str, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
-        path = self.workspace.path(f"replay/{name}")
-        return Table(self.workspace.spark, path, rows.schema, cluster_by=cluster_by).append(rows, self.label)
+    def _record(self, name: str, rows: DataFrame) -> DataFrame:
+        return Table(self.workspace.spark, self.workspace.path(f"replay/{name}")).append(rows, self.label)
 
     def _registry_history(self) -> DataFrame:
         workspace = self.workspace
@@ -94,7 +97,8 @@ class _Replay:
         assigned, tests_trust = slices.assign(visible), F.col("monitoring_goal") == TRUST_CHAIN
 
         def answer(name: str, answers: Callable[..., DataFrame], condition: Column) -> DataFrame:
-            return self._record(name, answers(slices, assigned.where(condition)), ANSWER_ORDER).select("command_id")
+            reports = ReportTable(self.workspace.spark, self.workspace.path(f"replay/{name}"), ANSWER_ORDER)
+            return reports.append(answers(slices, assigned.where(condition)), self.label).select("command_id")
 
         on_keys, on_trust = side_by_side(
             self.workspace.spark,

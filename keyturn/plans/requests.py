@@ -41,11 +41,11 @@ def visibility_requests(spark: SparkSession, data_dir: str, *, work_dir: str | N
     """Answer all publication and propagation status commands, each over its own time range."""
     workspace = Workspace(spark, data_dir, work_dir)
     answers = requests.visibility_answers(*_sliced_status(workspace, Scope(DELAY_GOALS)))
-    return workspace.publish("visibility_requests", answers, ANSWER_ORDER)
+    return workspace.publish_report("visibility_requests", answers, ANSWER_ORDER)
 
 
 def trust_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Answer all trust-chain status commands, each over its own time range."""
     workspace = Workspace(spark, data_dir, work_dir)
     answers = requests.trust_answers(*_sliced_status(workspace, TRUST_SCOPE))
-    return workspace.publish("trust_requests", answers, ANSWER_ORDER)
+    return workspace.publish_report("trust_requests", answers, ANSWER_ORDER)

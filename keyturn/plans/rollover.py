@@ -49,8 +49,7 @@ def key_regressions(spark: SparkSession, data_dir: str, *, work_dir: str | None
 def rollover_readiness(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Tell for each new key whether the next stage can begin: whether all servers and resolvers now show it."""
     workspace = Workspace(spark, data_dir, work_dir)
-    seen = workspace.sightings(*DELAY_GOALS, bucketed=True)
-    return rollover.readiness(seen, rollover.published_lives(seen), workspace.trust_states())
+    return rollover.readiness(workspace.sightings(*DELAY_GOALS, bucketed=True), workspace.trust_states())
 
 
 def key_handovers(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

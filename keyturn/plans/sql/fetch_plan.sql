@@ -1,5 +1,6 @@
 -- uses: command_ranges, selections, high_water_marks
-SELECT *, (SELECT count(*) FROM raw_results WHERE msm_id = p.msm_id AND "timestamp" BETWEEN fetch_from AND to_ts) AS results
+SELECT *, (SELECT count(*) FROM raw_results
+           WHERE msm_id = p.msm_id AND "timestamp" BETWEEN fetch_from AND to_ts) AS results
 FROM (
     SELECT command_id, msm_id, mark,
            CASE WHEN mark IS NULL THEN 'full' WHEN mark < to_ts THEN 'resume' ELSE 'skip' END AS mode,

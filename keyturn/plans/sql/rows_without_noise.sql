@@ -9,6 +9,7 @@ WITH tested AS (
     GROUP BY view_id, zone_id, step, target, vp
     HAVING NOT (bool_or(query_type = 'valid' AND return_code = 'NOERROR')
                 AND NOT bool_or(query_type = 'valid' AND return_code = 'SERVFAIL')
-                AND count(DISTINCT return_code) FILTER (query_type = 'bogus' AND return_code IN ('NOERROR', 'SERVFAIL')) = 1)
+                AND count(DISTINCT return_code)
+                    FILTER (query_type = 'bogus' AND return_code IN ('NOERROR', 'SERVFAIL')) = 1)
 )
 SELECT * FROM accepted_rows ANTI JOIN noisy USING (zone_id, vp)

@@ -5,7 +5,8 @@ WITH summed AS (
     WHERE pos >= 0
 )
 SELECT abuf, pos,
-       if(owner = '', '.', array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(owner, '..')], '')) AS owner,
+       if(owner = '', '.',
+          array_to_string([chr(('0x' || b)::INT) FOR b IN regexp_extract_all(owner, '..')], '')) AS owner,
        rr_type, ttl,
        if(rr_type = 48, ('0x' || data[1:4])::INT, NULL) AS flags,
        if(rr_type = 48, ('0x' || data[5:6])::INT, NULL) AS protocol,

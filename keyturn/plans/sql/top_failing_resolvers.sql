@@ -1,5 +1,6 @@
 -- uses: states
-SELECT zone_id, row_number() OVER (PARTITION BY zone_id ORDER BY failing_vps DESC, bogus_rows DESC, address)::INT AS place,
+SELECT zone_id,
+       row_number() OVER (PARTITION BY zone_id ORDER BY failing_vps DESC, bogus_rows DESC, address)::INT AS place,
        address, vps, failing_vps, bogus_rows
 FROM (
     SELECT zone_id, regexp_extract(vp, '(?s)_(.*)', 1) AS address, count(DISTINCT vp) AS vps,

@@ -1,5 +1,6 @@
 -- uses: state_shares, key_timeline
-SELECT zone_id, target, bucket, total, probes / total * 100 AS bogus_share, was_bogus / was_total * 100 AS baseline_share,
+SELECT zone_id, target, bucket, total, probes / total * 100 AS bogus_share,
+       was_bogus / was_total * 100 AS baseline_share,
        (SELECT max(first_published) FROM key_timeline
         WHERE zone_id = b.zone_id AND introduced AND first_published < bucket + width) AS changed_ts
 FROM (

@@ -1,6 +1,7 @@
 -- uses: trust_chain
 SELECT zone_id, bucket,
-       '{"' || bucket || '":{' || string_agg('"' || target || '":{' || members || '}', ',' ORDER BY target) || '}}' AS doc
+       '{"' || bucket || '":{'
+           || string_agg('"' || target || '":{' || members || '}', ',' ORDER BY target) || '}}' AS doc
 FROM (
     SELECT zone_id, bucket, target,
            string_agg('"' || state || '":{"probes":' || probes || ',"share":' || coalesce(share::VARCHAR, 'null')

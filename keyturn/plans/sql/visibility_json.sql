@@ -10,5 +10,6 @@ WITH classes AS (
     FROM classes GROUP BY ALL
 )
 SELECT zone_id, monitoring_goal, query_type, bucket,
-       '{"' || bucket || '":{' || string_agg(to_json(target) || ':{' || members || '}', ',' ORDER BY target) || '}}' AS doc
+       '{"' || bucket || '":{'
+           || string_agg(to_json(target) || ':{' || members || '}', ',' ORDER BY target) || '}}' AS doc
 FROM targets GROUP BY zone_id, monitoring_goal, query_type, bucket

@@ -49,11 +49,11 @@ def _key_shares(workspace: Workspace, scope: Scope) -> DataFrame:
 def _publish_key_shares(
     workspace: Workspace, name: str, shares: DataFrame, to_points: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    report = workspace.publish(f"{name}_status", shares, REPORT_ORDER)
+    report = workspace.publish_report(f"{name}_status", shares, REPORT_ORDER)
     side_by_side(
         workspace.spark,
         lambda: workspace.publish_documents(f"{name}_json", documents.visibility_documents(report, DELAY_REPORT)),
-        lambda: workspace.publish(f"{name}_series", to_points(report), CHART_ORDER, ["role"]),
+        lambda: workspace.publish_report(f"{name}_series", to_points(report), CHART_ORDER, "role"),
     )
     return report.drop("monitoring_goal")
 
@@ -114,9 +114,9 @@ def trust_status(
     report = trust.trust_report(totals)
     written, *_ = side_by_side(
         spark,
-        lambda: workspace.publish("trust_status", report, TRUST_ORDER),
+        lambda: workspace.publish_report("trust_status", report, TRUST_ORDER),
         lambda: workspace.publish_documents("trust_json", documents.trust_documents(report, trust.ZONE_REPORT)),
-        lambda: workspace.publish("trust_series", charts.trust_points(totals), TRUST_ORDER, ["chart"]),
+        lambda: workspace.publish_report("trust_series", charts.trust_points(totals), TRUST_ORDER, "chart"),
         lambda: _warn_of_thin_zones(workspace, trust.sufficiency(observations, _zones_in(workspace, scope))),
     )
     return written

@@ -43,13 +43,13 @@ def trust_chain(
     """Report over time which share of resolvers finds each zone secure, insecure or bogus, per IP family."""
     workspace = Workspace(spark, data_dir, work_dir)
     totals = _totals(workspace, Scope((TRUST_CHAIN,), zone_id, None, start_ts, stop_ts))
-    return workspace.publish("trust_chain", trust.trust_report(totals), TRUST_ORDER)
+    return workspace.publish_report("trust_chain", trust.trust_report(totals), TRUST_ORDER)
 
 
 def trust_series(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Write the chart data of trust states: a folder per IP family's chart, sorted by zone."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return workspace.publish("trust_series", charts.trust_points(_totals(workspace)), TRUST_ORDER, ["chart"])
+    return workspace.publish_report("trust_series", charts.trust_points(_totals(workspace)), TRUST_ORDER, "chart")
 
 
 def trust_json(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

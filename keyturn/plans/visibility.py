@@ -28,7 +28,7 @@ def _key_counts(workspace: Workspace, scope: Scope) -> DataFrame:
 
 def _publish_report(workspace: Workspace, name: str, scope: Scope) -> DataFrame:
     report = visibility.visibility_report(_key_counts(workspace, scope), DELAY_REPORT)
-    return workspace.publish(name, report.drop("monitoring_goal"), REPORT_ORDER)
+    return workspace.publish_report(name, report.drop("monitoring_goal"), REPORT_ORDER)
 
 
 def _chart_shares(workspace: Workspace, goal: str) -> DataFrame:
@@ -75,14 +75,14 @@ def publication_series(spark: SparkSession, data_dir: str, *, work_dir: str | No
     """Write the chart data of key publication: a folder per key role, sorted by zone and name server."""
     workspace = Workspace(spark, data_dir, work_dir)
     named = charts.with_server_names(_chart_shares(workspace, PUBLICATION), workspace.address_book())
-    return workspace.publish("publication_series", charts.publication_points(named), CHART_ORDER, ["role"])
+    return workspace.publish_report("publication_series", charts.publication_points(named), CHART_ORDER, "role")
 
 
 def propagation_series(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Write the chart data of key propagation: a folder per key role, sorted by zone and IP family."""
     workspace = Workspace(spark, data_dir, work_dir)
     points = charts.propagation_points(_chart_shares(workspace, PROPAGATION))
-    return workspace.publish("propagation_series", points, CHART_ORDER, ["role"])
+    return workspace.publish_report("propagation_series", points, CHART_ORDER, "role")
 
 
 def visibility_json(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def refresh_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | No
     the registry or the exclusions have changed, since either can alter any bucket.
     """
     workspace, scope = Workspace(spark, data_dir, work_dir), Scope(DELAY_GOALS)
-    table = KeyedTable(spark, workspace.path("key_counts"), visibility.KEY_COUNTS, visibility.COUNTED_KEY.names)
+    table = KeyedTable(spark, workspace.path("key_counts"), visibility.COUNTED_KEY, visibility.COUNTS)
     basis = f"registry-{workspace.registry_table.version}-exclusions-{workspace.exclusion_table.version}"
     steps = [partial(fetch_missing, workspace, scope, importing=False)]
     if basis not in table.labels():

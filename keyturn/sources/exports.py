@@ -1,15 +1,15 @@
-"""Files for other programs to read: ordered exports and JSON documents."""
+"""Files for other programs to read: ordered exports, reports and JSON documents."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from keyturn.functions.times import bucket_start
 from keyturn.joins import join_lookup
-from keyturn.sources.tables import Commit, Table
+from keyturn.sources.tables import Table
 
 
 def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -31,17 +31,46 @@ def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) ->
     )
 
 
-class DocumentTable(Table):
+class ReportTable(Table):
+    """The reports of many zones or commands, laid out so that each can be read alone.
+
+    ``order`` starts with the id of a report's owner. Every ``BLOCK_IDS`` consecutive ids share a folder,
+    and files are sorted by ``order``. Reading one report thus opens one folder and skips most of it,
+    without the millions of tiny files that a folder for each would make. ``split_by`` names further
+    columns, of few values, that get folders of their own.
+    """
+
+    BLOCK_IDS, BLOCK_PARTS = 1000, 8
+
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str], split_by: Sequence[str] = ()) -> None:
+        super().__init__(spark, path)
+        self.owner, self.order, self.folders = order[0], list(order), ["block", *split_by]
+
+    def read_one(self, owner_id: int) -> DataFrame:
+        """The report of one zone or command."""
+        block = owner_id - owner_id % self.BLOCK_IDS
+        return self.read().where((F.col("block") == block) & (F.col(self.owner) == owner_id))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        blocks = rows.withColumn("block", bucket_start(F.col(self.owner), self.BLOCK_IDS))
+        parts = blocks.withColumn("part", F.pmod(F.hash(*self.order), F.lit(self.BLOCK_PARTS)))
+        # Rebalancing merges the parts that are small and splits those that one task could not write.
+        return parts.hint("rebalance", "block", "part").drop("part").sortWithinPartitions(*self.folders, *self.order)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        self._arrange(rows).write.partitionBy(self.folders).parquet(folder)
+
+
+class DocumentTable(ReportTable):
     """Text files with one JSON document per line.
 
     The column ``doc`` holds JSON text and is embedded as it is. The other columns say what the document
     is about and are written around it: ``{"zone_id":1,"bucket":0,"doc":{...}}``.
     """
 
+    file_format = "json"
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         about = F.to_json(F.struct(*(name for name in rows.columns if name != "doc")))
-        line = F.concat(F.left(about, F.length(about) - 1), F.lit(',"doc":'), F.col("doc"), F.lit("}"))
-        self._writer(self._arrange(rows).select(line)).text(folder)
-
-    def _load(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        return self._reader(schema).json([commit.folder for commit in commits])
+        line = F.concat(F.left(about, F.length(about) - 1), F.lit(',"doc":'), "doc", F.lit("}"))
+        self._arrange(rows).select(*self.folders, line).write.partitionBy(self.folders).text(folder)

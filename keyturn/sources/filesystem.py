@@ -12,6 +12,7 @@ class SharedPath:
     """A path on any Hadoop-compatible file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.text = path
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,10 +20,13 @@ class SharedPath:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
-    def finished_folders(self) -> list[str]:
-        """The names of the subfolders that Spark has written to the end."""
-        markers = self._fs.globStatus(self._path_type(self._path, "*/_SUCCESS")) or []
-        return [marker.getPath().getParent().getName() for marker in markers]
+    def names(self, pattern: str) -> list[str]:
+        """The names of what matches a glob pattern below this folder, which need not exist."""
+        matches = self._fs.globStatus(self._path_type(self._path, pattern)) or []
+        return [match.getPath().getName() for match in matches]
+
+    def create_empty(self) -> None:
+        self._fs.create(self._path, False).close()
 
     def set_modified(self, epoch_ms: int) -> None:
         self._fs.setTimes(self._path, epoch_ms, -1)

@@ -20,8 +20,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
-def on_all_cores(rows: DataFrame, *by: str) -> DataFrame:
+def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table over all cores ahead of costly work per row. A large one is left as it is."""
     if not reads_at_most(rows, _FEW_SPLITS_BYTES):
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -1,67 +1,54 @@
 """Parquet tables that a job can write again after a crash without losing or doubling rows.
 
-Every write goes to a new subfolder, ``commit=<number>.<kind>.<attempt>.<label>``, and counts once Spark
-has put its ``_SUCCESS`` file there. Nothing is ever overwritten or removed, so a DataFrame stays valid
+Every write goes to a new subfolder, ``commit=<number>.<kind>.<attempt>.<label>``, and counts once an empty
+file of that name lies in ``_commits``. Nothing is ever overwritten or removed, so a DataFrame stays valid
 while its table moves on. A write whose label is already committed is skipped; that is what makes a
 restarted step or a replayed micro-batch harmless. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from keyturn.functions.times import in_range, utc_date
-from keyturn.joins import join_lookup
-from keyturn.model import GOALS
 from keyturn.sources.filesystem import SharedPath
-from keyturn.sources.schemas import BOOL, OBSERVATION, TEXT, TYPED_ROW, struct
+from keyturn.sources.schemas import BOOL, struct
+
+log = logging.getLogger(__name__)
 
 
 class Commit(NamedTuple):
     number: int
-    replaces_all: bool
+    kind: str
     label: str
     folder: str
-
-
-def absent_from(rows: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that equal no row of ``held`` in ``columns``, nulls counting as equal."""
-    same = F.expr(" AND ".join(f"offered.{name} <=> held.{name}" for name in columns))
-    return rows.alias("offered").join(held.alias("held"), same, "left_anti")
+    # What a subclass wants to know about the commit without listing its files.
+    notes: Sequence[str]
 
 
 class Table:
-    """Rows that are appended to or replaced as a whole.
+    """Rows that are appended to or replaced as a whole."""
 
-    ``partition_by`` names columns with few values, which become folders. Files are sorted on
-    ``cluster_by``, and rows that agree in its first column share a file unless they are too many. A filter
-    on a zone then skips the other zones' row groups, without there being a folder for every zone.
-    """
+    file_format = "parquet"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partition_by: Sequence[str] = (),
-        cluster_by: Sequence[str] = (),
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self.partition_by, self.cluster_by = list(partition_by), list(cluster_by)
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
-        found = []
-        for folder in SharedPath(self.spark, self.path).finished_folders():
-            number, kind, _, label = folder.removeprefix("commit=").split(".", 3)
-            found.append(Commit(int(number), kind == "replace", label, f"{self.path}/{folder}"))
-        return sorted(found)
+        return sorted(map(self._from_marker, SharedPath(self.spark, self.path).names("_commits/*")))
+
+    def live_commits(self) -> list[Commit]:
+        """The commits that no later one has replaced."""
+        commits = self.commits()
+        base = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
+        return [commit for commit in commits if commit.number >= base]
 
     @property
     def version(self) -> int:
@@ -78,11 +65,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it stands now."""
-        return self.read_commits(self._live_commits())
+        return self.read_commits(self.live_commits())
 
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given commits wrote."""
-        return self._scan(commits, self.schema).select(self.schema.names)
+        """The rows that the given commits wrote. A table without a declared schema takes that of its files."""
+        rows = self._scan(commits, self.schema)
+        return rows.drop("commit") if self.schema is None else rows.select(self.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
@@ -92,136 +80,39 @@ class Table:
         """Make ``rows`` the whole table and return them as stored."""
         return self._commit(rows, "replace", label)
 
-    def _live_commits(self) -> list[Commit]:
-        commits = self.commits()
-        base = max((commit.number for commit in commits if commit.replaces_all), default=0)
-        return [commit for commit in commits if commit.number >= base]
-
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         commits = self.commits()
         commit = next((commit for commit in commits if commit.label == label), None)
         if commit is None:
             number = commits[-1].number + 1 if commits else 1
-            label = label or f"write-{number}"
-            folder = f"{self.path}/commit={number:09d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
+            name = f"{number:09d}.{kind}.{uuid.uuid4().hex[:8]}.{label or 'unlabelled'}"
+            folder = f"{self.path}/commit={name}"
             self._write(rows, folder)
-            commit = Commit(number, kind == "replace", label, folder)
+            marker = ".".join([name, *self._notes(folder)])
+            SharedPath(self.spark, f"{self.path}/_commits/{marker}").create_empty()
+            log.info("wrote %s", folder)
+            commit = self._from_marker(marker)
         return self._scan([commit], rows.schema).select(rows.columns)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        if not self.cluster_by:
-            return rows
-        together = rows.hint("rebalance", *self.partition_by, self.cluster_by[0])
-        return together.sortWithinPartitions(*self.partition_by, *self.cluster_by)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        return writer.partitionBy(*self.partition_by)
+    def _from_marker(self, marker: str) -> Commit:
+        number, kind, attempt, label, *notes = marker.split(".")
+        return Commit(int(number), kind, label, f"{self.path}/commit={number}.{kind}.{attempt}.{label}", notes)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        self._writer(self._arrange(rows)).parquet(folder)
-
-    def _reader(self, schema: StructType) -> DataFrameReader:
-        return self.spark.read.schema(schema).option("basePath", self.path)
+        rows.write.parquet(folder)
 
-    def _load(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
-        return self._reader(schema).parquet(*(commit.folder for commit in commits))
+    def _notes(self, folder: str) -> Sequence[str]:
+        return ()
 
-    def _scan(self, commits: Sequence[Commit], schema: StructType) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
         """The files of ``commits``, with the name of each row's commit in the column ``commit``."""
         if commits:
-            return self._load(commits, schema)
-        blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema.toNullable())
-        return self.spark.range(0).select(*blanks, F.lit("").alias("commit")).limit(0)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ``Table`` without knowing its schema."""
-    commits = Table(spark, path, StructType())._live_commits()
-    if not commits:
-        raise FileNotFoundError(f"nothing has been written to {path}")
-    return spark.read.option("basePath", path).parquet(*(commit.folder for commit in commits)).drop("commit")
-
-
-class DatedTable(Table):
-    """A growing table with a folder per UTC date of its ``time`` column, so old days are left unread."""
-
-    _folder_columns = struct(utc_date=DateType())
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "ts") -> None:
-        super().__init__(spark, path, schema, partition_by=self._folder_columns.names)
-        self.time = time
-
-    def between(self, start: int | None, stop: int | None, where: Column | None = None) -> DataFrame:
-        """The rows from ``start`` to ``stop``, both included. ``None`` leaves that end open."""
-        first, last = (None if ts is None else utc_date(F.lit(ts)) for ts in (start, stop))
-        wanted = in_range(F.col("utc_date"), first, last) & in_range(F.col(self.time), start, stop)
-        rows = self._scan(self._live_commits(), struct(self.schema, self._folder_columns))
-        return rows.where(wanted if where is None else wanted & where).select(self.schema.names)
-
-    def within(self, spans: DataFrame) -> DataFrame:
-        """The rows that lie in one of ``spans``; see ``within_spans``. Days outside all of them are not read."""
-        if self.version:
-            start, stop = spans.agg(F.min("span_start"), F.max("span_stop")).first()
-            if start is not None:
-                return within_spans(self.between(start, stop), spans, self.time)
-        return self.read_commits([])
-
-    def alongside(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """All stored rows that equal one of ``rows`` in time and ``keys``."""
-        return self.within(time_spans(rows, [*keys, self.time], self.time))
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        super()._write(rows.withColumn("utc_date", utc_date(F.col(self.time))), folder)
-
-
-def time_spans(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
-    """Per value of ``keys``, the first and last time in ``rows`` as ``span_start`` and ``span_stop``."""
-    return rows.groupBy(*keys).agg(F.min(time).alias("span_start"), F.max(time).alias("span_stop"))
-
-
-def within_spans(rows: DataFrame, spans: DataFrame, time: str = "ts") -> DataFrame:
-    """The rows that agree with a row of ``spans`` in its keys and lie between its two ends."""
-    keys = [name for name in spans.columns if name not in ("span_start", "span_stop")]
-    inside = F.col(time).between(F.col("span_start"), F.col("span_stop"))
-    return join_lookup(rows, spans, keys, rows.columns).where(inside).select(rows.columns)
-
-
-class SetTable(DatedTable):
-    """A dated table of measurements' rows that holds each once, judged by ``identity`` (all columns by default).
-
-    Offered rows are compared only with stored rows of the same ``msm_id`` and stretch of time, so the
-    cost of adding depends on how much is offered and not on how much is stored.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, identity: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, schema)
-        self.identity = list(identity or schema.names)
-
-    def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Store the rows that are not stored yet, and return those. ``rows`` is read more than once."""
-        if self.version:
-            rows = absent_from(rows, self.within(time_spans(rows, ["msm_id"])), self.identity)
-        return self.append(rows, label)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Copies of a row meet in one range, so the shuffle that lays out the files also removes repeats.
-        order = [*self.partition_by, "msm_id", self.time]
-        whole_row = order + [name for name in self.identity if name not in order]
-        return rows.repartitionByRange(*whole_row).dropDuplicates(whole_row).sortWithinPartitions(*order)
-
-
-class ObservationTable(SetTable):
-    """Typed observations in a folder per ``goal`` and date. Unknown goals, which may be any text, share one."""
-
-    _folder_columns = struct(goal=TEXT, utc_date=DateType())
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, OBSERVATION, TYPED_ROW.names)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        goal = F.expr(f"if(monitoring_goal IN {GOALS}, monitoring_goal, 'other')")
-        super()._write(rows.withColumn("goal", goal), folder)
+            folders = [commit.folder for commit in commits]
+            return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        if schema is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        blanks = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+        return self.spark.sql(f"SELECT {', '.join(blanks)}, '' AS commit LIMIT 0")
 
 
 class KeyedTable(Table):
@@ -232,33 +123,32 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_after: int = 32
+        self, spark: SparkSession, path: str, key: StructType, values: StructType, compact_after: int = 32
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.key, self.compact_after = list(key), compact_after
+        super().__init__(spark, path, struct(key, values))
+        self.key, self.compact_after = key.names, compact_after
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match one of its rows, which hold key columns."""
-        commits = self._live_commits()
+        commits = self.live_commits()
         versions = self._scan(commits, struct(self.schema, deleted=BOOL))
         if among is not None:
             versions = versions.join(among, among.columns, "left_semi")
         if len(commits) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            versions = versions.withColumn("age", age).where(F.col("age") == 1)
-        return versions.where(~F.col("deleted").eqNullSafe(True)).select(self.schema.names)
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("commit")))
+            versions = versions.withColumn("age", age).where("age = 1")
+        return versions.where("deleted IS NOT TRUE").select(self.schema.names)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or overwrite ``rows`` by key. A true value in their optional column ``deleted`` removes it."""
-        if len(self._live_commits()) >= self.compact_after:
+        if len(self.live_commits()) >= self.compact_after:
             self.replace(self.read())
         return self.append(rows, label)
 
     def synchronize(self, rows: DataFrame, among: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the content of the groups listed in ``among``, writing and returning only changes."""
-        wanted = rows.select(*self.schema.names, F.lit(True).alias("wanted"))
-        held = self.read(among).select(*self.key, F.struct(*self.schema.names).alias("held"))
-        changes = wanted.join(held, self.key, "full").where(
-            F.col("wanted").isNull() | ~F.struct(*self.schema.names).eqNullSafe(F.col("held"))
-        )
-        return self.upsert(changes.select(*self.schema.names, F.col("wanted").isNull().alias("deleted")), label)
+        columns = self.schema.names
+        wanted = rows.select(*columns, F.struct(columns).alias("wanted"))
+        held = self.read(among).select(*self.key, F.struct(columns).alias("held"))
+        changes = wanted.join(held, self.key, "full").where("wanted IS DISTINCT FROM held")
+        return self.upsert(changes.selectExpr(*columns, "wanted IS NULL AS deleted"), label)

@@ -13,9 +13,10 @@ from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators.fetching import latest_times
 from keyturn.operators.payloads import parse_each_payload, parse_payloads
 from keyturn.scope import Scope
+from keyturn.sources.dated_tables import ObservationTable, absent_from, time_spans, within_spans
 from keyturn.sources.inputs import read_input
 from keyturn.sources.schemas import JSON_ROW, TYPED_ROW
-from keyturn.sources.tables import Commit, ObservationTable, Table, absent_from, time_spans, within_spans
+from keyturn.sources.tables import Commit, Table
 
 _IMPORT = "import"
 

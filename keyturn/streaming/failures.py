@@ -12,10 +12,12 @@ from keyturn.operators.observations import with_epoch_buckets
 from keyturn.operators.trust_history import RESOLVER
 from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
-from keyturn.sources.tables import DatedTable, KeyedTable, Table
+from keyturn.sources.tables import Table
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
+_LONG_AGO = -(2**63)
+
 
 class ExclusionProposals(LiveView):
     """Judges each bucket when the stream's clock, five minutes behind its newest row, passes its end.
@@ -28,13 +30,12 @@ class ExclusionProposals(LiveView):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        spark, vp = self.spark, struct(zone_id=LONG, vp=TEXT)
-        bad_bucket = struct(vp, target=TEXT, bucket=LONG)
+        vp = struct(zone_id=LONG, vp=TEXT)
         outcomes = struct(trust.OUTCOME_COUNTS, bucket_end=LONG, last_ts=LONG)
-        self.outcomes = DatedTable(spark, self.path("outcomes"), outcomes, time="bucket_end")
-        self.clock = Table(spark, self.path("clock"), struct(was=LONG, now=LONG))
-        self.bad_buckets = KeyedTable(spark, self.path("bad_buckets"), bad_bucket, bad_bucket.names)
-        self.proposals = KeyedTable(spark, self.path("proposals"), struct(vp, first_bad_bucket=LONG), ENTRY)
+        self.outcomes = self.dated("outcomes", outcomes, time="bucket_end")
+        self.clock = Table(self.spark, self.path("clock"), struct(was=LONG, now=LONG))
+        self.bad_buckets = self.keyed("bad_buckets", struct(vp, target=TEXT, bucket=LONG))
+        self.proposals = self.keyed("proposals", vp, first_bad_bucket=LONG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -46,27 +47,30 @@ class ExclusionProposals(LiveView):
     def merge(self, batch: DataFrame, label: str) -> None:
         counts = trust.outcome_counts(batch, self._REPORT, F.max("ts").alias("last_ts"))
         arrived = self.outcomes.append(counts, label)
-        self._judge(arrived.select(F.col("last_ts") - OVERLAP_S), arrived, label)
+        was, now = self._advance_clock(arrived.select(F.col("last_ts") - OVERLAP_S), label)
+        due = self.outcomes.between(was + 1, now)
+        revisited = self.outcomes.alongside(arrived.where(F.col("bucket_end") <= was), ["zone_id"])
+        self._judge(due.union(revisited), label)
 
     def result(self) -> DataFrame:
         return self.proposals.read()
 
     def final_result(self) -> DataFrame:
-        everything = self.outcomes.read()
-        self._judge(everything.select("bucket_end"), None, f"final-{self.outcomes.version}")
+        label = f"final-{self.outcomes.version}"
+        was, now = self._advance_clock(self.outcomes.read().select("bucket_end"), label)
+        self._judge(self.outcomes.between(was + 1, now), label)
         return self.result()
 
-    def _judge(self, times: DataFrame, arrived: DataFrame | None, label: str) -> None:
-        """Move the clock up to the latest of ``times``; judge the buckets it passes and those with late rows."""
-        readings = self.clock.read().select("now", F.col("now").alias("was")).union(times.withColumn("was", F.lit(None)))
-        was, now = self.clock.replace(readings.agg(*(F.max(c).alias(c) for c in ("was", "now"))), label).first()
-        if now is None:
-            return
-        due = self.outcomes.between(None if was is None else was + 1, now)
-        if arrived is not None and was is not None:
-            due = due.union(self.outcomes.alongside(arrived.where(F.col("bucket_end") <= was), ["zone_id"]))
-        states = trust.classify(trust.sum_outcomes(due, self._REPORT))
-        judged = due.select("zone_id", "bucket").distinct()
+    def _advance_clock(self, times: DataFrame, label: str) -> tuple[int, int]:
+        """Move the clock up to the latest of ``times``, and return where it was and where it is now."""
+        readings = self.clock.read().selectExpr("now AS was", "now").union(times.select(F.lit(None), "*"))
+        latest = (F.coalesce(F.max(name), F.lit(_LONG_AGO)).alias(name) for name in readings.columns)
+        return tuple(self.clock.replace(readings.agg(*latest), label).first())
+
+    def _judge(self, outcomes: DataFrame, label: str) -> None:
+        """Record which VPs failed in the given whole buckets, and update the proposals that this affects."""
+        states = trust.classify(trust.sum_outcomes(outcomes, self._REPORT))
+        judged = outcomes.select("zone_id", "bucket").distinct()
         changed = self.bad_buckets.synchronize(states.where(trust.is_unreliable()), judged, label).select(ENTRY)
         first_bad = self.bad_buckets.read(changed).groupBy(ENTRY).agg(F.min("bucket").alias("first_bad_bucket"))
         self.proposals.synchronize(first_bad, changed, label)
@@ -80,8 +84,8 @@ class FreshFailures(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         poll = struct(zone_id=LONG, target=TEXT, vp=TEXT, ts=LONG)
-        self.polls = DatedTable(self.spark, self.path("polls"), struct(poll, ttl_dnskey=LONG, failed=BOOL))
-        self.failures = KeyedTable(self.spark, self.path("failures"), struct(poll, last_good_ts=LONG), poll.names)
+        self.polls = self.dated("polls", struct(poll, ttl_dnskey=LONG, failed=BOOL), time="ts")
+        self.failures = self.keyed("failures", poll, last_good_ts=LONG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (

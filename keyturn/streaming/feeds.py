@@ -8,15 +8,17 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructType
 
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import parse_each_payload
 from keyturn.scope import Scope
+from keyturn.sources.dated_tables import DatedTable
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_path
-from keyturn.sources.schemas import INPUT_TABLES
+from keyturn.sources.schemas import INPUT_TABLES, struct
 from keyturn.sources.scratch import scratch_block
-from keyturn.sources.tables import Table
+from keyturn.sources.tables import KeyedTable, Table
 from keyturn.workspace import Workspace
 
 # The order in which a table's rows are replayed.
@@ -52,7 +54,7 @@ class Feed:
         rows = workspace.input(table)
         if (files := len(rows.inputFiles())) >= max(2, self.batches):
             return input_path(workspace.data_dir, table), files
-        copy = Table(workspace.spark, workspace.path(f"feeds/{table}"), rows.schema)
+        copy = Table(workspace.spark, workspace.path(f"feeds/{table}"))
         parts = self.batches * workspace.spark.sparkContext.defaultParallelism
         in_time_order = input_files(copy.append(rows.repartitionByRange(parts, *_REPLAY_ORDER[table]), "split"))
         # Spark takes the oldest files first.
@@ -78,6 +80,12 @@ class LiveView(ABC):
     def path(self, part: str) -> str:
         return self.workspace.path(f"{self.name}/{part}")
 
+    def keyed(self, part: str, key: StructType, **values: DataType) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(part), key, struct(**values))
+
+    def dated(self, part: str, schema: StructType, time: str) -> DatedTable:
+        return DatedTable(self.spark, self.path(part), schema, time)
+
     def observations(self, stream: DataFrame, scope: Scope) -> DataFrame:
         """The rows in ``scope`` that analyses use, from a stream laid out like ``measurement_data``."""
         typed = parse_each_payload(stream.where(scope.covers_observation())).where("readable")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from keyturn.concurrency import side_by_side
 from keyturn.ingestion import ingest
 from keyturn.model import OVERLAP_S
+from keyturn.sources.dated_tables import ObservationTable
 from keyturn.sources.schemas import RAW_RESULT
-from keyturn.sources.tables import ObservationTable, Table
+from keyturn.sources.tables import Table
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 

@@ -14,7 +14,6 @@ from keyturn.operators.visibility import DELAY_REPORT
 from keyturn.scope import Scope
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
-from keyturn.sources.tables import DatedTable, KeyedTable
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
@@ -27,8 +26,8 @@ class KeyShares(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         key = visibility.COUNTED_KEY
-        self.seen = DatedTable(self.spark, self.path("seen"), struct(key, vp=TEXT), time="bucket")
-        self.shares = KeyedTable(self.spark, self.path("shares"), struct(visibility.KEY_COUNTS, share=DOUBLE), key.names)
+        self.seen = self.dated("seen", struct(key, vp=TEXT), time="bucket")
+        self.shares = self.keyed("shares", key, probes=LONG, responders=LONG, share=DOUBLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         observations = with_epoch_buckets(self.observations(stream, Scope(DELAY_GOALS)))
@@ -50,8 +49,7 @@ class KeySightings(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         key = struct(zone_id=LONG, monitoring_goal=TEXT, target=TEXT, key_class=TEXT, key_tag=INT)
-        columns = struct(key, first_seen=LONG, last_seen=LONG, first_vp=TEXT)
-        self.table = KeyedTable(self.spark, self.path("sightings"), columns, key.names)
+        self.table = self.keyed("sightings", key, first_seen=LONG, last_seen=LONG, first_vp=TEXT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         first = F.min(F.struct("ts", "vp"))
@@ -76,8 +74,7 @@ class CurrentKeys(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         key = struct(zone_id=LONG, query_type=TEXT, target=TEXT, vp=TEXT)
-        columns = struct(key, ts=LONG, key_set=ArrayType(TEXT))
-        self.table = KeyedTable(self.spark, self.path("key_sets"), columns, key.names)
+        self.table = self.keyed("key_sets", key, ts=LONG, key_set=ArrayType(TEXT))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         seen = sightings(self.observations(stream, Scope((PROPAGATION,))))

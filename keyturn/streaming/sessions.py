@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import bucket_start
+from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.schemas import LONG, struct
 from keyturn.sources.scratch import materialize
-from keyturn.sources.tables import KeyedTable, SetTable
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
@@ -41,7 +41,7 @@ class ProbeSessions(LiveView):
         super().__init__(workspace)
         key = struct(prb_id=LONG, start_ts=LONG)
         self.polls = SetTable(self.spark, self.path("polls"), struct(prb_id=LONG, msm_id=LONG, ts=LONG))
-        self.sessions = KeyedTable(self.spark, self.path("sessions"), struct(key, end_ts=LONG, results=LONG), key.names)
+        self.sessions = self.keyed("sessions", key, end_ts=LONG, results=LONG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("prb_id", "msm_id", F.col("timestamp").alias("ts"))

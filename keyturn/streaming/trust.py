@@ -5,14 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyturn.model import REPORTED_STATES
 from keyturn.operators import trust, trust_history
 from keyturn.operators.observations import accepted_observations, with_epoch_buckets
 from keyturn.operators.responses import return_codes, tag_results
 from keyturn.operators.trust import OUTCOME_COUNTS, ZONE_REPORT
 from keyturn.scope import TRUST_SCOPE
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
-from keyturn.sources.tables import DatedTable, KeyedTable
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
@@ -31,9 +29,8 @@ class StateShares(LiveView):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        key = struct(FAMILY_BUCKET, state=TEXT)
-        self.outcomes = DatedTable(self.spark, self.path("outcomes"), OUTCOME_COUNTS, time="bucket")
-        self.shares = KeyedTable(self.spark, self.path("shares"), struct(key, probes=LONG, share=DOUBLE), key.names)
+        self.outcomes = self.dated("outcomes", OUTCOME_COUNTS, time="bucket")
+        self.shares = self.keyed("shares", struct(FAMILY_BUCKET, state=TEXT), probes=LONG, share=DOUBLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         observations = _trust_observations(self.workspace, stream)
@@ -56,12 +53,11 @@ class EarlyAlerts(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         key = struct(FAMILY_BUCKET, poll=INT)
-        outcomes = struct(OUTCOME_COUNTS, width=LONG, poll=INT)
-        totals = struct(key, width=LONG, **dict.fromkeys(REPORTED_STATES, LONG), total=LONG)
-        notices = struct(key, as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE)
-        self.outcomes = DatedTable(self.spark, self.path("outcomes"), outcomes, time="bucket")
-        self.totals = KeyedTable(self.spark, self.path("totals"), totals, key.names)
-        self.notices = KeyedTable(self.spark, self.path("notices"), notices, key.names)
+        self.outcomes = self.dated("outcomes", struct(OUTCOME_COUNTS, width=LONG, poll=INT), time="bucket")
+        self.totals = self.keyed("totals", key, width=LONG, bogus=LONG, total=LONG)
+        self.notices = self.keyed(
+            "notices", key, as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         poll = F.floor((F.col("ts") - F.col("bucket")) * trust.POLLS_PER_BUCKET / F.col("width")) + 1

@@ -12,11 +12,12 @@ from keyturn.operators.observations import bucketed_observations, sightings, usa
 from keyturn.operators.registry import address_book, registered_measurements
 from keyturn.operators.trust import vp_states
 from keyturn.scope import TRUST_SCOPE, Scope
-from keyturn.sources.exports import DocumentTable
+from keyturn.sources.dated_tables import SetTable
+from keyturn.sources.exports import DocumentTable, ReportTable
 from keyturn.sources.inputs import on_all_cores, read_input
 from keyturn.sources.schemas import INPUT_TABLES, REJECTED_RESPONSE
 from keyturn.sources.scratch import unused_path
-from keyturn.sources.tables import SetTable, Table, read_table
+from keyturn.sources.tables import Table
 from keyturn.store import Store
 
 # A zone with at most this many measurements has their ids pushed into the scan of the store.
@@ -44,19 +45,24 @@ class Workspace:
 
     # Output
 
-    def publish(
-        self, name: str, rows: DataFrame, cluster_by: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the new content of the output table ``name`` and return them as written."""
-        return Table(self.spark, self.path(name), rows.schema, partition_by, cluster_by).replace(rows)
+        return Table(self.spark, self.path(name)).replace(rows)
+
+    def publish_report(self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str) -> DataFrame:
+        """``publish`` so that one zone's or command's part can be read alone; see ``ReportTable``."""
+        return ReportTable(self.spark, self.path(name), order, split_by).replace(rows)
 
     def publish_documents(self, name: str, documents: DataFrame) -> DataFrame:
-        """``publish`` as JSON text; see ``DocumentTable``."""
-        return DocumentTable(self.spark, self.path(name), documents.schema).replace(documents)
+        """``publish_report`` as JSON text, in order of the columns before ``doc``; see ``DocumentTable``."""
+        return DocumentTable(self.spark, self.path(name), documents.columns[:-1]).replace(documents)
 
-    def published(self, name: str) -> DataFrame:
-        """The current content of the Parquet output table ``name``."""
-        return read_table(self.spark, self.path(name))
+    def published(self, name: str, **owner: int) -> DataFrame:
+        """The Parquet output table ``name``, or with ``zone_id=`` or ``command_id=`` one report in it."""
+        if not owner:
+            return Table(self.spark, self.path(name)).read().drop("block")
+        ((column, owner_id),) = owner.items()
+        return ReportTable(self.spark, self.path(name), [column]).read_one(owner_id).drop("block")
 
     # Input, registry and exclusions
 
@@ -66,7 +72,7 @@ class Workspace:
 
     def raw_results(self) -> DataFrame:
         """The raw results, ready to be decoded in parallel."""
-        return on_all_cores(self.input("raw_results"), "prb_id", "timestamp")
+        return on_all_cores(self.input("raw_results"))
 
     def address_book(self) -> DataFrame:
         return address_book(self.input("nameservers"))

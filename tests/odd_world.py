@@ -59,7 +59,7 @@ ODD_LINES = [
     '{"msm_id": 101, "prb_id": 9223372036854775808, "timestamp": 5}',
     '{"MSM_ID": 101, "prb_id": 1, "timestamp": 5}',
     '{"msm_id": 101, "prb_id": 1, "timestamp": 5, "stored_timestamp": "6", "resultset": "none"}\r',
-    '{"msm_id": 101,\r"prb_id": 1, "timestamp": 5, "resultset": [null, 4, {}, {"result": {"abuf": 4}}]}',
+    '{"msm_id": 101,\r"prb_id": 1,\n"timestamp": 5, "resultset": [null, 4, {}, {"result": {"abuf": 4}}]}',
     '{"msm_id": 101, "prb_id": 1, "timestamp": 5, "resultset": null, "dst_addr": 4, "result": "lost"}',
     '["{\\"msm_id\\": 101, \\"prb_id\\": 1, \\"timestamp\\": 5}"]',
 ]
@@ -148,10 +148,9 @@ class _World:
             names = {0: "NOERROR", 2: "SERVFAIL"}
             fields = [{"return_code": names.get(self.rcode(step, probe, query_type), "REFUSED")}]
         else:
-            as_ds = (query_type == "ds") != self.chance(0.01)
+            as_ds, common = (query_type == "ds") != self.chance(0.01), {"algorithm": self.pick([13, 8]), "protocol": 3}
             fields = [
-                ({} if as_ds else {"algorithm": self.pick([13, 13, 8]), "protocol": 3, "flags": data[0] * 256 + data[1]})
-                | {"key_tag": tag_of(data)}
+                ({} if as_ds else common | {"flags": int.from_bytes(data[:2])}) | {"key_tag": tag_of(data)}
                 for data in self.keys_at(step, query_type)
             ]
         respelt = [json.dumps(field, separators=",:", sort_keys=True) for field in fields if self.chance(0.05)]

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from keyturn.definitions import definition
+from keyturn.sources.filesystem import SharedPath
 from keyturn.sources.schemas import INPUT_TABLES
-from keyturn.sources.tables import Table
 
 MIDNIGHT = 1741564800  # 2025-03-10 00:00 UTC
 
@@ -95,17 +95,14 @@ def tag_of(record_data: bytes) -> int:
 
 
 @contextmanager
-def crash_at_write(work_dir: str, number: int) -> Iterator[None]:
-    """Expect the job inside to die at its ``number``-th table write, leaving the files without their marker."""
-    commit, writes = Table._commit, count(1)
-
-    def commit_or_crash(table: Table, *arguments) -> DataFrame:
-        before = table.version
-        written = commit(table, *arguments)
-        if table.path.startswith(work_dir) and table.version > before and next(writes) == number:
-            Path(table.commits()[-1].folder, "_SUCCESS").unlink()
+def crash_at_write(folder: str, number: int) -> Iterator[None]:
+    """Expect the job inside to die at its ``number``-th write below ``folder``, with the files written."""
+    create, writes = SharedPath.create_empty, count(1)
+
+    def mark_or_crash(marker: SharedPath) -> None:
+        if marker.text.startswith(f"{folder}/") and next(writes) == number:
             raise RuntimeError("crash made up for the test")
-        return written
+        create(marker)
 
-    with patch.object(Table, "_commit", commit_or_crash), pytest.raises(Exception, match="crash made up"):
+    with patch.object(SharedPath, "create_empty", mark_or_crash), pytest.raises(Exception, match="crash made up"):
         yield

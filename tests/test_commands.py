@@ -72,7 +72,8 @@ def test_applying_edits_again_changes_nothing(workspace):
 
 
 def test_orders_say_what_to_ask_and_reuse_the_oldest_measurements_probes(workspace):
-    orders = {row.command_id: json.loads(row.doc) for row in run(commands.order_documents, workspace, probes=7).collect()}
+    written = run(commands.order_documents, workspace, probes=7).collect()
+    orders = {row.command_id: json.loads(row.doc) for row in written}
     assert orders.keys() == {1, 2}
     assert orders[1]["probes"] == {"requested": 7, "same_as_msm": 10} and orders[1]["start_ts"] == MIDNIGHT + 60
     assert [(query["query_name"], query["rr_type"], query["interval_s"]) for query in orders[1]["queries"]] == [

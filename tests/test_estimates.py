@@ -90,7 +90,7 @@ def test_heavy_resolvers_of_the_store(spark, odd_dir):
 
 
 def test_heavy_addresses_stand_out_among_far_more_addresses_than_counters(spark):
-    address = "CASE WHEN id % 100 = 0 THEN 'just' WHEN id % 201 = 1 THEN 'not' WHEN id % 3 = 0 THEN 'huge' ELSE string(id) END"
+    address = "if(id % 100 = 0, 'just', if(id % 201 = 1, 'not', if(id % 3 = 0, 'huge', string(id))))"
     stored = spark.range(0, 120_000, numPartitions=70).select(F.expr(f"'1_' || {address}").alias("vp"))
     exact = Counter(vp[2:] for vp in stored.toPandas().vp)
     assert_heavy(sketches.heavy_addresses(stored).collect(), exact)

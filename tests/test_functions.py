@@ -103,4 +103,4 @@ def test_local_addresses(check):
 def test_text_after_a_json_value_is_noticed(check):
     whole = ['{"a": 1}', ' [1, {"b": "}"}] ']
     broken = ['{"a": 1} x', '{"a": 1},{"a": 2}', '{"a": 1},0] x', '{"a": ', ""]
-    check(lambda _: json_values.is_one_value("value"), "string", dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
+    check(lambda _: json_values.is_one_value("value"), "string", {text: text in whole for text in whole + broken})

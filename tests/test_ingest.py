@@ -120,8 +120,8 @@ def test_a_folder_of_downloads_is_filtered_and_its_bad_text_kept(workspace, tmp_
 
 def test_stored_rows_can_be_selected_and_come_in_order(workspace):
     start, stop = MIDNIGHT + 86400, MIDNIGHT + 86400 + 7200
-    scanned = run(ingest.scan_observations, workspace, msm_ids=range(100, 300), target="6", start_ts=start, stop_ts=stop)
-    rows = scanned.collect()
+    selection = {"msm_ids": range(100, 300), "target": "6", "start_ts": start, "stop_ts": stop}
+    rows = run(ingest.scan_observations, workspace, **selection).collect()
     everything = sql_rows("scan_observations", workspace.data_dir)
     assert_same_rows(rows, [r for r in everything if r.msm_id < 300 and r.target == "6" and start <= r.ts <= stop])
     assert rows and rows == sorted(rows, key=lambda row: (row.msm_id, row.ts))

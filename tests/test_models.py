@@ -46,7 +46,7 @@ def test_fault_effects_with_a_dominant_zone_a_dominant_resolver_and_a_chain(spar
     cells = [(0, f"r{n}") for n in range(300)] + [(n, "r0") for n in range(1, 200)]
     cells += [(500 + n, f"c{n + side}") for n in range(40) for side in (0, 1)]
     rates = {cell: float(random.random() ** 3) for cell in cells}
-    table = spark.createDataFrame([(*cell, rate) for cell, rate in rates.items()], "zone_id long, address string, rate double")
+    table = spark.createDataFrame([(*cell, rate) for cell, rate in rates.items()], ["zone_id", "address", "rate"])
     assert_optimal_effects(fault_effects.fit_effects(table).collect(), rates)
 
 
@@ -60,19 +60,26 @@ def distance_to_optimum(weights, x, positive, trials=1) -> float:
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_adoption_curves_are_optimal(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    answers = sql_result("answers_on_new_keys", data_dir).to_pandas().query("monitoring_goal == 'propdelay' and elapsed >= 0")
+    answers = sql_result("answers_on_new_keys", data_dir).to_pandas()
+    answers = answers.query("monitoring_goal == 'propdelay' and elapsed >= 0")
     of_key = dict(iter(answers.groupby(["zone_id", "key_class", "key_tag"])))
     result = models.propagation_curve_fit(spark, data_dir).collect()
     assert result and {row[:3] for row in result} == of_key.keys()
     for row in result:
         examples = of_key[row[:3]]
         assert (row.examples, row.positives) == (len(examples), examples.has_key.sum())
-        assert distance_to_optimum([row.intercept, row.slope], examples.elapsed / examples.width, examples.has_key) < 0.005
+        ttls = examples.elapsed / examples.width
+        assert distance_to_optimum([row.intercept, row.slope], ttls, examples.has_key) < 0.005
 
 
 @pytest.mark.parametrize(
     "x, trials, successes",
-    [([0.0], [1], [1]), ([0.0, 3e5], [5, 9], [5, 9]), ([0.5, 0.6], [10**7, 10**7], [0, 10**7]), ([1e6, 2e6], [9, 9], [0, 0])],
+    [
+        ([0.0], [1], [1]),
+        ([0.0, 3e5], [5, 9], [5, 9]),
+        ([0.5, 0.6], [10**7, 10**7], [0, 10**7]),
+        ([1e6, 2e6], [9, 9], [0, 0]),
+    ],
 )
 def test_the_fit_settles_on_degenerate_counts(x, trials, successes):
     weights = fit_counts(*map(pd.Series, (x, trials, successes)))
@@ -98,9 +105,9 @@ def test_the_failure_model_keeps_up_with_the_past_rate_and_scores_alike_once_sav
     assert (scored.unreliable == scored.label).all() and scored.risk.between(0, 1).all()
     assert roc_area(scored.risk, scored.label) >= roc_area(scored.past_rate, scored.label) - 0.05
 
-    quality = {row.score: row for row in Workspace(spark, data_dir, work_dir).published("failure_model_quality").collect()}
-    assert quality["risk"].roc_area == pytest.approx(roc_area(scored.risk, scored.label))
-    assert_same_rows(models.vp_failure_model(spark, data_dir, model_dir=quality["risk"].model_dir), result)
+    quality = Workspace(spark, data_dir, work_dir).published("failure_model_quality").where("score = 'risk'").first()
+    assert quality.roc_area == pytest.approx(roc_area(scored.risk, scored.label))
+    assert_same_rows(models.vp_failure_model(spark, data_dir, model_dir=quality.model_dir), result)
 
 
 def test_features_know_nothing_of_their_own_bucket_or_later(spark, odd_dir):

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from keyturn.operators.visibility import COUNTED_KEY, COUNTS
 from keyturn.plans import status, trust, visibility
 from keyturn.plans.commands import edit_exclusions
 from keyturn.scope import Scope
@@ -43,10 +44,11 @@ def holding(tmp_path):
 
 
 def test_reports_divide_by_responders_and_charts_by_the_most_seen_key(spark, holding):
-    data_dir = holding([*(saw(vp, 1) for vp in "abc"), saw("a", 1, 60), saw("c", 2), saw("d", 2), saw("e", 3, 3600, 385)])
+    revoked = saw("e", 3, seconds=3600, flags=385)
+    data_dir = holding([*(saw(vp, 1) for vp in "abc"), saw("a", 1, seconds=60), saw("c", 2), saw("d", 2), revoked])
     report = visibility.propagation_delay(spark, data_dir).select("bucket", "key_tag", "probes", "responders", "share")
-    later = MIDNIGHT + 3600
-    assert_same_rows(report, [(MIDNIGHT, 1, 3, 4, 75.0), (MIDNIGHT, 2, 2, 4, 50.0), (later, 1, 0, 0, None), (later, 2, 0, 0, None)])
+    unseen = [(MIDNIGHT + 3600, tag, 0, 0, None) for tag in (1, 2)]
+    assert_same_rows(report, [(MIDNIGHT, 1, 3, 4, 75.0), (MIDNIGHT, 2, 2, 4, 50.0), *unseen])
     points = visibility.propagation_series(spark, data_dir).select("chart", "label", "share_of_max")
     assert_same_rows(points, [("propdelay_ZSK", "IPv4: 1", 100.0), ("propdelay_ZSK", "IPv4: 2", 200 / 3)])
 
@@ -55,13 +57,14 @@ def test_three_of_the_sixteen_outcome_patterns_are_states_and_other_codes_say_no
     codes = {"-": [], "n": ["NOERROR"], "s": ["SERVFAIL"], "b": ["NOERROR", "SERVFAIL"]}
     rows = [row for a, b in product(codes, codes) for row in got(a + b, [*codes[a], "REFUSED"], codes[b])]
     states = {row.vp: row.state for row in trust.vp_trust_states(spark, holding(rows)).collect()}
-    assert len(states) == 16
-    assert {vp: s for vp, s in states.items() if s != "inconsistent"} == {"ns": "secure", "nn": "insecure", "ss": "bogus"}
+    named = {"ns": "secure", "nn": "insecure", "ss": "bogus"}
+    assert states == {a + b: named.get(a + b, "inconsistent") for a, b in product(codes, codes)}
 
 
 def test_a_range_includes_both_ends_and_its_buckets_start_at_its_own_first_midnight(spark, holding):
     day = 86400
-    data_dir = holding([saw("early", 1, 0), saw("first", 1, day + 5), saw("last", 1, 2 * day), saw("late", 1, 2 * day + 1)], 2 * day)
+    times = {"early": 0, "first": day + 5, "last": 2 * day, "late": 2 * day + 1}
+    data_dir = holding([saw(vp, 1, seconds) for vp, seconds in times.items()], ttl=2 * day)
     report = visibility.propagation_delay(
         spark, data_dir, zone_id=1, record_type="dnskey", start_ts=MIDNIGHT + day + 5, stop_ts=MIDNIGHT + 2 * day
     )
@@ -88,7 +91,7 @@ def leaves(tree: dict, *path):
 
 def written_documents(work_dir: str, name: str) -> list[dict]:
     latest = max(Path(work_dir, name).iterdir())
-    return [json.loads(line) for file in latest.glob("*.txt") for line in file.read_text("utf-8").split("\n") if line]
+    return [json.loads(line) for file in latest.glob("*/*.txt") for line in file.read_text("utf-8").split("\n") if line]
 
 
 def test_a_status_command_survives_a_crash_and_writes_json_and_charts_that_agree_with_it(spark, odd_dir, work_dir):
@@ -101,15 +104,16 @@ def test_a_status_command_survives_a_crash_and_writes_json_and_charts_that_agree
     stored = workspace.store.table.read().drop("zone_id")
     assert stored.count() == stored.distinct().count()
     lines = written_documents(work_dir, "publication_json")
+    path = ["string(bucket)", "target", "key_class", "string(key_tag)"]
     assert_same_rows(
         [leaf for line in lines for leaf in leaves(line["doc"], line["zone_id"], line["query_type"])],
-        report.selectExpr("zone_id", "query_type", "string(bucket)", "target", "key_class", "string(key_tag)", "probes", "share"),
+        report.selectExpr("zone_id", "query_type", *path, "probes", "share"),
     )
     point = ["zone_id", "bucket", "ns_name", "key_tag", "share_of_max"]
     assert_same_rows(workspace.published("publication_series").select(point), report.where("probes > 0").select(point))
 
 
-def test_the_trust_status_of_one_zone_covers_the_last_140_minutes_and_warns_of_thin_data(spark, holding, work_dir, caplog):
+def test_a_trust_status_covers_the_last_140_minutes_and_warns_of_thin_data(spark, holding, work_dir, caplog):
     rows = [row for seconds in (7299, 7300) for row in got(f"at-{seconds}", ["NOERROR"], ["NOERROR"], seconds)]
     report = status.trust_status(spark, holding(rows), zone_id=1, now=MIDNIGHT + 7300 + 8400, work_dir=work_dir)
     assert_same_rows(report.where("probes > 0"), [(1, MIDNIGHT + 7200, "4", "insecure", 1, 100.0)])
@@ -143,7 +147,7 @@ def test_dates_are_utc_and_a_lone_stop_date_looks_back_from_itself():
 def test_the_refreshed_counts_equal_a_recount_after_a_crash_a_rerun_and_new_exclusions(spark, odd_dir, work_dir):
     def assert_current():
         recounted = visibility.vps_per_key(spark, odd_dir, work_dir=work_dir)
-        kept = KeyedTable(spark, f"{work_dir}/key_counts", recounted.schema, recounted.columns[:-2])
+        kept = KeyedTable(spark, f"{work_dir}/key_counts", COUNTED_KEY, COUNTS)
         assert_same_rows(kept.read(), recounted)
 
     with crash_at_write(f"{work_dir}/key_counts", 2):

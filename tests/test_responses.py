@@ -23,8 +23,11 @@ def test_digests_are_verified_against_the_inventory(spark, odd_dir):
     def verdict(zone_id: int, ds) -> str:
         if ds.digest_type not in HASHES:
             return "unsupported"
-        candidates = [k for k in inventory if (k.zone_id, k.key_tag, k.algorithm) == (zone_id, ds.key_tag, ds.algorithm)]
-        digests = [HASHES[ds.digest_type](wire_name(ds.owner).lower() + bytes.fromhex(k.data)).hexdigest() for k in candidates]
+        digests = [
+            HASHES[ds.digest_type](wire_name(ds.owner).lower() + bytes.fromhex(key.data)).hexdigest()
+            for key in inventory
+            if (key.zone_id, key.key_tag, key.algorithm) == (zone_id, ds.key_tag, ds.algorithm)
+        ]
         return "match" if ds.digest in digests else "mismatch" if digests else "no_key"
 
     expected = {

@@ -69,6 +69,17 @@ def test_a_key_with_half_of_all_rows_does_not_end_up_in_one_task(spark):
     assert sum(per_task) == 64_000 and max(per_task) < 64_000 / 6
 
 
+def test_adaptive_execution_can_split_copies_of_one_row_which_no_salt_can(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    facts = session.range(0, 400_000, numPartitions=4).selectExpr("if(id < 20, id, 0) AS key", "'same' AS vp")
+    joined = join_lookup(facts, facts.groupBy("key").count(), ["key"], ["vp"])
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 400_000 / 3
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(no_broadcast, pool, odd_dir):
     names = ["store_audit", "ingest_audit", "rollover_readiness", "visibility_requests", "trust_status", "stream_trust"]
     results = pool.map(lambda name: JOBS[name](no_broadcast, odd_dir).collect(), names)

@@ -55,7 +55,7 @@ def shuffled_dir(odd_dir, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(view.name for view in LiveView.__subclasses__()))
-def test_unordered_batches_and_a_crash_in_the_middle_of_one_change_nothing(spark, odd_dir, shuffled_dir, work_dir, name):
+def test_unordered_batches_and_a_crash_within_one_change_nothing(spark, odd_dir, shuffled_dir, work_dir, name):
     table, write = LAST_WRITES[name]
     with crash_at_write(f"{work_dir}/{table}", write):
         JOBS[name](spark, shuffled_dir, work_dir=work_dir)
@@ -81,7 +81,8 @@ def deliver(spark, tmp_path, work_dir):
 
 
 def stored(name: str, seconds: int, vp: str, code: str) -> tuple:
-    return (1 if name == "valid" else 2, "trustchain", name, "4", MIDNIGHT + seconds, vp, f'{{"return_code": "{code}"}}')
+    msm_id = 1 if name == "valid" else 2
+    return (msm_id, "trustchain", name, "4", MIDNIGHT + seconds, vp, f'{{"return_code": "{code}"}}')
 
 
 def test_a_vp_is_proposed_only_once_its_bucket_is_over_and_a_late_row_can_clear_it(deliver):

@@ -7,10 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from keyturn.sources.dated_tables import DatedTable, SetTable
 from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize, scratch_block, shared_folder
-from keyturn.sources.tables import DatedTable, KeyedTable, SetTable, Table
-from tests.support import MIDNIGHT, assert_same_rows
+from keyturn.sources.tables import KeyedTable, Table
+from keyturn.workspace import Workspace
+from tests.support import MIDNIGHT, assert_same_rows, crash_at_write
 
 SCHEMA = struct(msm_id=LONG, ts=LONG, note=TEXT)
 
@@ -40,8 +42,8 @@ def test_a_label_is_written_once(spark, work_dir, rows):
 
 def test_an_unfinished_write_is_invisible_and_is_done_again(spark, work_dir, rows):
     table = Table(spark, work_dir, SCHEMA)
-    table.append(rows((1, 0, "half")), "batch-0")
-    next(Path(work_dir).glob("*/_SUCCESS")).unlink()
+    with crash_at_write(work_dir, 1):
+        table.append(rows((1, 0, "half")), "batch-0")
     assert table.read().collect() == []
     table.append(rows((1, 0, "whole")), "batch-0")
     assert_same_rows(table.read(), [(1, 0, "whole")])
@@ -49,11 +51,13 @@ def test_an_unfinished_write_is_invisible_and_is_done_again(spark, work_dir, row
 
 def test_a_time_range_reads_only_its_days(spark, work_dir, rows):
     table = DatedTable(spark, work_dir, SCHEMA)
-    table.append(rows((1, MIDNIGHT - 1, "eve"), (1, MIDNIGHT, "start"), (1, MIDNIGHT + 9, "stop"), (1, MIDNIGHT + 10, "x")))
+    notes = {-1: "eve", 0: "start", 9: "stop", 10: "after"}
+    table.append(rows(*((1, MIDNIGHT + seconds, note) for seconds, note in notes.items())))
     for file in Path(work_dir).glob("*/utc_date=2025-03-09/*.parquet"):
         file.write_text("made unreadable for the test")
     assert {row.note for row in table.between(MIDNIGHT, MIDNIGHT + 9).collect()} == {"start", "stop"}
-    assert_same_rows(table.alongside(rows((1, MIDNIGHT, None), (2, MIDNIGHT + 9, None)), ["msm_id"]), [(1, MIDNIGHT, "start")])
+    arrived = rows((1, MIDNIGHT, None), (2, MIDNIGHT + 9, None))
+    assert_same_rows(table.alongside(arrived, ["msm_id"]), [(1, MIDNIGHT, "start")])
 
 
 def test_a_set_takes_each_row_once_nulls_counting_as_equal(spark, work_dir, rows):
@@ -64,16 +68,16 @@ def test_a_set_takes_each_row_once_nulls_counting_as_equal(spark, work_dir, rows
 
 
 def test_upserts_and_deletes_survive_compaction(spark, work_dir, rows):
-    table = KeyedTable(spark, work_dir, SCHEMA, ["msm_id"], compact_after=2)
+    table = KeyedTable(spark, work_dir, struct(msm_id=LONG), struct(ts=LONG, note=TEXT), compact_after=2)
     table.upsert(rows((1, 0, "a"), (2, 0, "b"), (3, 0, "c")))
     table.upsert(rows((1, 1, None), (2, 0, "b")).selectExpr("*", "msm_id = 2 AS deleted"))
     table.upsert(rows((4, 0, "d")))
-    assert any(commit.replaces_all for commit in table.commits())
+    assert any(commit.kind == "replace" for commit in table.commits())
     assert_same_rows(table.read(), [(1, 1, None), (3, 0, "c"), (4, 0, "d")])
 
 
 def test_synchronizing_writes_only_the_changes_of_the_named_groups(spark, work_dir, rows):
-    table = KeyedTable(spark, work_dir, SCHEMA, ["msm_id", "ts"])
+    table = KeyedTable(spark, work_dir, struct(msm_id=LONG, ts=LONG), struct(note=TEXT))
     table.upsert(rows((1, 1, None), (1, 2, "old"), (1, 3, "gone"), (2, 1, "other")))
     wanted = rows((1, 1, None), (1, 2, "new"), (1, 4, "added"))
     changes = table.synchronize(wanted, among=wanted.select("msm_id"))
@@ -81,6 +85,14 @@ def test_synchronizing_writes_only_the_changes_of_the_named_groups(spark, work_d
     assert_same_rows(table.read(), [*wanted.collect(), (2, 1, "other")])
 
 
+def test_one_report_is_read_without_the_other_blocks(spark, work_dir, rows):
+    workspace = Workspace(spark, "unused", work_dir)
+    workspace.publish_report("report", rows((-1, 0, "a"), (-1000, 0, "a"), (2**40, 0, "b")), ["msm_id", "ts"], "note")
+    for file in Path(work_dir).glob("report/*/*/note=b/*.parquet"):
+        file.write_text("made unreadable for the test")
+    assert_same_rows(workspace.published("report", msm_id=-1), [(-1, 0, "a")])
+
+
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
     with scratch_block():
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file:"))
