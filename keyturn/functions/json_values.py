@@ -8,7 +8,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 
 def is_one_value(column: str) -> Column:
@@ -35,30 +44,42 @@ def elements(value: Column) -> Column:
     return F.try_variant_get(value, "$", "array<variant>")
 
 
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
+def take_apart(value: Column, declared: DataType) -> Column:
+    """A variant as the declared structs and arrays, whose leaves are still variants for ``conform`` to read.
+
+    An object or array that is something else becomes null, and spoils nothing around it.
+    """
+    return F.try_variant_get(value, "$", _with_variant_leaves(declared).simpleString())
 
 
-def conform(value: Column, declared: DataType) -> Column:
-    """Read a variant as the declared type. What is absent or of another JSON type becomes null."""
+def _with_variant_leaves(declared: DataType) -> DataType:
+    match declared:
+        case StructType():
+            return StructType([StructField(field.name, _with_variant_leaves(field.dataType)) for field in declared])
+        case ArrayType():
+            return ArrayType(_with_variant_leaves(declared.elementType))
+    return VariantType()
+
+
+def conform(parts: Column, declared: DataType) -> Column:
+    """The result of ``take_apart`` as the declared type. A leaf of another JSON type becomes null.
+
+    A leaf declared as a variant may be any JSON value, and is given as its text.
+    """
     match declared:
         case StructType():
-            fields = (
-                conform(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType).alias(field.name)
-                for field in declared
-            )
-            return F.when(is_object(value), F.struct(*fields))
+            fields = (conform(parts[field.name], field.dataType).alias(field.name) for field in declared)
+            return F.when(parts.isNotNull(), F.struct(*fields))
         case ArrayType():
-            return F.transform(elements(value), lambda element: conform(element, declared.elementType))
+            return F.transform(parts, lambda element: conform(element, declared.elementType))
         case LongType():
-            right_type = F.schema_of_variant(value) == "BIGINT"
+            right_type = F.schema_of_variant(parts) == "BIGINT"
         case DoubleType():
-            right_type = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+            right_type = F.substring_index(F.schema_of_variant(parts), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
         case StringType():
-            right_type = F.schema_of_variant(value) == "STRING"
+            right_type = F.schema_of_variant(parts) == "STRING"
         case VariantType():
-            return F.when(~F.is_variant_null(value), value)
+            return F.when(~F.is_variant_null(parts), F.to_json(parts))
         case _:
             raise TypeError(f"cannot read JSON as {declared.simpleString()}")
-    return F.when(right_type, value.cast(declared))
+    return F.when(right_type, parts.cast(declared))

@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 from keyturn.functions.binary import unsigned_bytes
 from keyturn.model import KEY_ROLES
 
+# The DNSSEC signing algorithms by their numbers in the IANA registry.
+ALGORITHMS = {
+    1: "RSAMD5",
+    3: "DSA",
+    5: "RSASHA1",
+    6: "DSA-NSEC3-SHA1",
+    7: "RSASHA1-NSEC3-SHA1",
+    8: "RSASHA256",
+    10: "RSASHA512",
+    12: "ECC-GOST",
+    13: "ECDSAP256SHA256",
+    14: "ECDSAP384SHA384",
+    15: "ED25519",
+    16: "ED448",
+}
+
 # The hash behind each DS digest type, as lower-case hex.
 DIGEST_TYPES = {
     1: F.sha1,
@@ -18,6 +34,11 @@ DIGEST_TYPES = {
 }
 
 
+def algorithm_name(algorithm: Column) -> Column:
+    """The mnemonic of a signing algorithm; null for a number that has none here."""
+    return F.coalesce(*(F.when(algorithm == number, name) for number, name in ALGORITHMS.items()))
+
+
 def key_role(class_name: Column) -> Column:
     """``ZSK``, ``KSK`` or ``DS``; null for the classes that reports hide."""
     return F.coalesce(*(F.when(class_name == name, role) for name, role in KEY_ROLES.items()))

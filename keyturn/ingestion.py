@@ -66,18 +66,18 @@ def fetch_missing(workspace: Workspace, scope: Scope, importing: bool = True) ->
     """Store what follows the mark of each measurement in ``scope``, and return the added observations.
 
     With ``importing``, the input's rows are meanwhile copied into the typed store if they are not there
-    yet: only those of the scope's goal, if it has just one.
+    yet: only those of the scope's goal, if it has just one. One zone's fetch never copies the whole fleet.
     """
-    store = workspace.store
+    store, msm_ids = workspace.store, workspace.measurement_ids(scope)
 
     def import_given() -> None:
-        if importing:
+        if importing and scope.zone_id is None:
             store.import_given(scope.goals[0] if len(scope.goals) == 1 else None)
 
     def read_due() -> DataFrame:
         stop = latest_result_time(workspace) if scope.stop_ts is None else scope.stop_ts
         starts = fetch_starts(workspace, workspace.registry(scope))
-        return extract(workspace, results_due(workspace.raw_results(), starts, stop))
+        return extract(workspace, results_due(workspace.raw_results(msm_ids), starts, stop))
 
     _, offered = side_by_side(workspace.spark, import_given, read_due)
-    return store.table.append(store.lacking(offered, scope.goals))
+    return store.table.append(store.lacking(offered, scope.goals, msm_ids))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.logistic import logistic_fit
 from keyturn.functions.times import bucket_start
-from keyturn.model import DNS_KEY, PROPAGATION
-from keyturn.operators.observations import of_goal
-from keyturn.operators.rollover import answers_about, look_for, new_keys, since_publication
+from keyturn.model import DNS_KEY
+from keyturn.operators.rollover import look_for, since_publication
+from keyturn.operators.timelines import new_keys
 
 # Answers are pooled where their ages agree in this many leading bits: to the second for two hours, and
 # to one part in 4,096 after that. A year of history is then under 60,000 rows per key.
@@ -23,9 +23,8 @@ def fit_adoption(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     """
     age = since_publication()
     resolution = F.pow(2, F.greatest(F.length(F.bin(age)) - AGE_BITS, F.lit(0))).cast("long")
-    looked_for = look_for(new_keys(timeline), of_goal(seen, PROPAGATION)).where(age >= 0)
     counts = (
-        answers_about(looked_for, "first_published", "width")
+        look_for(new_keys(timeline), seen, ["ts", "width"], period=age >= 0)
         .groupBy(*DNS_KEY, bucket_start(age, resolution))
         .agg(
             F.avg(age / F.col("width")).alias("ttls"),

@@ -1,4 +1,4 @@
-"""Checks on the data itself: what the store holds that no analysis sees, and which polls are missing."""
+"""Checks on the data itself: stored rows that no analysis sees, missing polls, and wasted measurements."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.joins import join_lookup
+from keyturn.model import PUBLICATION
 from keyturn.operators.exclusions import ENTRY, entries
 from keyturn.operators.registry import poll_interval
 from keyturn.operators.responses import tag_results
+from keyturn.sources.scratch import materialize
+
+# A measurement counts as silent once it has let this many polls pass.
+SILENT_POLLS = 3
 
 
 def stored_row_verdicts(parsed: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -49,3 +54,28 @@ def poll_coverage(results: DataFrame, registry: DataFrame) -> DataFrame:
             F.sum(skipped).alias("missed"),
         )
     )
+
+
+def measurement_verdicts(registry: DataFrame, result_times: DataFrame, address_book: DataFrame) -> DataFrame:
+    """Hold each measurement's running flag against ``result_times``, whose latest ``ts`` stands for the present."""
+    heard = materialize(result_times.groupBy("msm_id").agg(F.max("ts").alias("last_result_ts")))
+    now = heard.agg(F.max("last_result_ts")).scalar()
+    silent = now - F.greatest("last_result_ts", "registered_ts") > poll_interval() * SILENT_POLLS
+    question = ["zone_id", "monitoring_goal", "query_type", "target"]
+    age = F.struct("registered_ts", "msm_id")
+    eldest = registry.where("running").groupBy(question).agg(F.min(age).alias("eldest"))
+    listed = address_book.select("zone_id", F.col("address").alias("target"), "ns_name")
+    verdict = (
+        F.when(~F.col("running") & F.col("last_result_ts").isNotNull() & ~silent, "still_delivering")
+        .when(~F.col("running"), "stopped")
+        .when(silent, "silent")
+        .when((F.col("monitoring_goal") == PUBLICATION) & F.col("ns_name").isNull(), "unlisted_server")
+        .when(age != F.col("eldest"), "duplicate")
+        .otherwise("ok")
+    )
+    return (
+        registry.join(heard, "msm_id", "left")
+        .join(eldest, question, "left")
+        .join(listed, ["zone_id", "target"], "left")
+        .select("msm_id", *question, "last_result_ts", verdict.alias("verdict"))
+    )

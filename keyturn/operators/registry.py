@@ -10,6 +10,7 @@ from keyturn.joins import join_lookup
 from keyturn.model import DEFAULT_PUB_INTERVAL_S, DEFAULT_TTL_S, PROPAGATION, PUBLICATION, TRUST_CHAIN
 
 _DEFAULTS = {"ttl_dnskey": DEFAULT_TTL_S, "ttl_ds": DEFAULT_TTL_S, "pub_interval": DEFAULT_PUB_INTERVAL_S}
+_RECORD_TTL = "if(query_type = 'ds', ttl_ds, ttl_dnskey)"
 
 
 def zone_settings(zones: DataFrame) -> DataFrame:
@@ -23,11 +24,16 @@ def analysis_name(goal: str = "monitoring_goal", record_type: str = "query_type"
     return F.expr(f"if({goal} = '{TRUST_CHAIN}', {goal}, {goal} || '/' || {record_type})")
 
 
+def record_ttl() -> Column:
+    """The TTL of the record type that a row's ``query_type`` names, from its zone settings."""
+    return F.expr(_RECORD_TTL)
+
+
 def _seconds_by_goal(for_trust_chain: str) -> Column:
     return F.expr(f"""
         CASE monitoring_goal
             WHEN '{PUBLICATION}' THEN pub_interval
-            WHEN '{PROPAGATION}' THEN if(query_type = 'ds', ttl_ds, ttl_dnskey)
+            WHEN '{PROPAGATION}' THEN {_RECORD_TTL}
             ELSE {for_trust_chain}
         END
     """)

@@ -30,6 +30,12 @@ from keyturn.sources.scratch import materialize
 # The stamps of what was there before the first command, and of what no command did.
 BEFORE, NEVER = -1, 2**63 - 1
 
+# What the reports need of an observation, with the turns of its measurement's start and of its own fetch.
+STAMPED_OBSERVATION = [
+    *(*ANALYSIS_KEY, "width", "query_type", "target", "ts", "vp"),
+    *("key_class", "key_tag", "return_code", "started", "fetched"),
+]
+
 JOURNAL = struct(
     struct(command_id=LONG, zone_id=LONG, issued_ts=LONG, verdict=TEXT, task=TEXT),
     struct(started=LONG, stopped=LONG, fetched=LONG, excluded=LONG, report_rows=LONG),

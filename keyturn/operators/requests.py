@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keyturn.functions.times import bucket_start, midnight
 from keyturn.joins import join_lookup
 from keyturn.model import ANALYSIS_KEY, DAY_S
+from keyturn.operators.observations import usable_observations
 from keyturn.operators.trust import family_totals, trust_report, vp_states
 from keyturn.operators.visibility import key_counts, visibility_report
 from keyturn.sources.scratch import materialize
@@ -20,6 +21,15 @@ from keyturn.sources.scratch import materialize
 COMMAND_REPORT = ["command_id"]
 
 
+def requested_observations(
+    requests: DataFrame, typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame
+) -> DataFrame:
+    """The ``usable_observations`` between the earliest start and the latest end of their analysis' requests."""
+    reach = requests.groupBy(ANALYSIS_KEY).agg(F.min("from_ts").alias("earliest"), F.max("to_ts").alias("latest"))
+    observations = usable_observations(typed_rows, registry.join(reach, ANALYSIS_KEY), exclusions)
+    return observations.where("ts BETWEEN earliest AND latest").drop("earliest", "latest")
+
+
 class Slices:
     """The slices of ``requests``, on the days for which there are ``observations``.
 

@@ -99,7 +99,8 @@ def _with_faults(tagged_results: DataFrame) -> DataFrame:
     return with_messages(split_responses(tagged_results)).withColumn("fault", fault)
 
 
-def _is_zone_key(answer: Column) -> Column:
+def is_zone_key(answer: Column) -> Column:
+    """Whether an answer is a DNSKEY or DS of exactly the row's ``zone_name``."""
     return answer["rr_type"].isin(DNSKEY, DS) & (answer["owner"] == F.col("zone_name"))
 
 
@@ -116,7 +117,7 @@ def read_responses(tagged_results: DataFrame) -> DataFrame:
     return (
         _with_faults(tagged_results)
         .withColumn("answer", F.explode_outer(answers))
-        .where(rejected | tests_trust | _is_zone_key(answer))
+        .where(rejected | tests_trust | is_zone_key(answer))
         .select(
             *("zone_id", "msm_id", "monitoring_goal", "query_type", "target", "ts", "vp"),
             F.when(answer["rr_type"] == DNSKEY, answer["algorithm"]).alias("algorithm"),
@@ -148,7 +149,7 @@ def rejects_in(readings: DataFrame) -> DataFrame:
 def response_outcomes(tagged_results: DataFrame) -> DataFrame:
     """Per measurement, how many responses were used, and how many were not for which reason."""
     goal = F.col("monitoring_goal")
-    observes = (goal == TRUST_CHAIN) | (goal.isin(*DELAY_GOALS) & F.exists("message.answers", _is_zone_key))
+    observes = (goal == TRUST_CHAIN) | (goal.isin(*DELAY_GOALS) & F.exists("message.answers", is_zone_key))
     outcome = F.coalesce("fault", F.when(observes, "used").otherwise("no_record"))
     return (
         _with_faults(tagged_results)

@@ -1,4 +1,4 @@
-"""The course of a rollover: when keys came and went, and how long servers and resolvers took to follow.
+"""The course of a rollover: how long servers and resolvers took to follow a change of keys.
 
 ``seen`` is always a DataFrame of ``sightings`` and ``timeline`` one of ``key_lives``. Wherever rows are
 put in time order, they are first reduced to one per second, so a partition is bounded by the length of
@@ -7,95 +7,83 @@ history and does not grow with the number of probes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyturn.functions.grouping import hash_first
 from keyturn.functions.shares import percent
 from keyturn.functions.times import midnight
 from keyturn.joins import join_lookup
 from keyturn.model import DNS_KEY, PROPAGATION, PUBLICATION
-from keyturn.operators.observations import of_goal
+from keyturn.operators.registry import record_ttl
+from keyturn.operators.timelines import RECORD_SET, new_keys, published_lives
 from keyturn.operators.trust import classified_total, count_states
 from keyturn.operators.visibility import key_counts
 from keyturn.sources.scratch import materialize
 
-RECORD_SET = ["zone_id", "query_type"]
-TIMELINE_COLUMNS = [
-    *DNS_KEY,
-    *("query_type", "first_published", "last_published", "first_resolved", "last_resolved"),
-    *("servers", "introduced", "withdrawn"),
-]
-
+# One VP asking one server, or over one IP family, for one record set.
+OBSERVER = [*RECORD_SET, "monitoring_goal", "target", "vp"]
 
-def key_lives(seen: DataFrame) -> DataFrame:
-    """One row per key: when servers and resolvers first and last showed it, and at how many servers.
 
-    A key was ``introduced`` if the zone's servers were watched without it for more than a poll before it
-    appeared, and ``withdrawn`` if they were for more than a poll after it was last there.
-    """
+def _key() -> Column:
+    return F.struct("key_tag", "key_class")
 
-    def at(goal: str, column: str) -> Column:
-        return F.when(F.col("monitoring_goal") == goal, F.col(column))
 
-    key = [*DNS_KEY, "query_type", "pub_interval"]
-    first, last, poll = F.col("first_published"), F.col("last_published"), F.col("pub_interval")
-    watched = Window.partitionBy(RECORD_SET)
-    return (
-        seen.groupBy(*key, "monitoring_goal", "target")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
-        .groupBy(key)
-        .agg(
-            F.min(at(PUBLICATION, "first_ts")).alias("first_published"),
-            F.max(at(PUBLICATION, "last_ts")).alias("last_published"),
-            F.min(at(PROPAGATION, "first_ts")).alias("first_resolved"),
-            F.max(at(PROPAGATION, "last_ts")).alias("last_resolved"),
-            F.count(at(PUBLICATION, "target")).alias("servers"),
-        )
-        .withColumn("introduced", (first - F.min(first).over(watched) > poll).eqNullSafe(True))
-        .withColumn("withdrawn", (F.max(last).over(watched) - last > poll).eqNullSafe(True))
-        .select(TIMELINE_COLUMNS)
-    )
+def _of_record_sets(seen: DataFrame, keys: DataFrame) -> DataFrame:
+    """The sightings of the record sets that have one of ``keys``."""
+    return join_lookup(seen, keys.select(RECORD_SET).distinct(), RECORD_SET, ["vp"])
 
 
-def published_lives(seen: DataFrame) -> DataFrame:
-    """``key_lives`` as far as the name servers tell it."""
-    return key_lives(of_goal(seen, PUBLICATION)).drop("first_resolved", "last_resolved")
+def _with_bits(keys: DataFrame) -> DataFrame:
+    """Give each key of a record set its own ``bit`` in a ``word``, so that a set of up to 64 is one integer."""
+    place = F.row_number().over(Window.partitionBy(RECORD_SET).orderBy("first_published", _key())) - 1
+    bits = {"word": F.expr("place div 64"), "bit": F.expr("shiftleft(1L, place % 64)")}
+    return keys.withColumn("place", place).withColumns(bits).drop("place")
 
 
-def new_keys(timeline: DataFrame, still_published: bool = False) -> DataFrame:
-    """The keys that were introduced while the zone was watched."""
-    introduced = timeline.where("introduced")
-    return introduced.where(~F.col("withdrawn")) if still_published else introduced
+def _shown_bits(keys: DataFrame, seen: DataFrame, per: Sequence[str], period: Column) -> DataFrame:
+    """Per observer and ``word``, the bits of the keys that were ``shown`` to it."""
+    words = keys.groupBy(*RECORD_SET, "word").agg(
+        F.map_from_entries(F.collect_list(F.struct(_key(), "bit"))).alias("bits"),
+        F.min("first_published").alias("first_published"),
+        F.max("last_published").alias("last_published"),
+    )
+    return (
+        join_lookup(seen, words, RECORD_SET, ["vp"])
+        .where(period)
+        .groupBy(*OBSERVER, "word", *per)
+        .agg(F.bit_or(F.coalesce(F.col("bits")[_key()], F.lit(0))).alias("shown"))
+    )
 
 
-def look_for(keys: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each sighting once per key of its zone and record type, with ``shows_key`` if it is of that key.
+def look_for(keys: DataFrame, seen: DataFrame, per: Sequence[str], period: Column) -> DataFrame:
+    """A row per key, observer of its record set and value of ``per``, with ``shows_key`` if it saw the key.
 
-    The key columns of the result name the key looked for. A zone rolls only a few keys at a time.
+    Per ``ts``, that is a row for each answer. ``period`` limits the times by ``first_published`` and
+    ``last_published``. The sightings are shuffled once for all of a zone's keys; only afterwards is a row
+    repeated per key, and callers count those rows in the task that makes them.
     """
-    shown = seen.withColumnsRenamed({"key_class": "shown_class", "key_tag": "shown_tag"})
-    same = (F.col("shown_tag") == F.col("key_tag")) & (F.col("shown_class") == F.col("key_class"))
-    return join_lookup(shown, keys, RECORD_SET, ["vp"]).withColumn("shows_key", same)
-
-
-def answers_about(looked_for: DataFrame, *carried: str) -> DataFrame:
-    """Reduce ``look_for`` to one row per key and answer, an answer being what one VP saw at one time."""
-    answer = [*DNS_KEY, "target", "vp", "ts", *carried]
-    return looked_for.groupBy(answer).agg(F.bool_or("shows_key").alias("shows_key"))
+    keys = _with_bits(keys)
+    per_key = join_lookup(_shown_bits(keys, seen, per, period), keys, [*RECORD_SET, "word"], ["vp"])
+    return per_key.where(period).withColumn("shows_key", F.expr("shown & bit != 0"))
 
 
 def since_publication() -> Column:
     return F.col("ts") - F.col("first_published")
 
 
+def _while_published() -> Column:
+    return F.col("ts").between(F.col("first_published"), F.col("last_published"))
+
+
 def server_lags(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     """Per new key and server, the seconds until it first served the key and until it always did."""
     server = [*DNS_KEY, "target"]
-    while_published = F.col("ts").between(F.col("first_published"), F.col("last_published"))
-    looked_for = look_for(new_keys(timeline), of_goal(seen, PUBLICATION)).where(while_published)
     elapsed, lacking = F.col("elapsed"), F.col("lacking")
     seconds = (
-        answers_about(looked_for, "first_published")
+        look_for(new_keys(timeline), seen, ["ts"], _while_published())
         .groupBy(*server, since_publication().alias("elapsed"))
         .agg(F.count("*").alias("answers"), F.count_if(~F.col("shows_key")).alias("lacking"))
         .withColumns(
@@ -127,7 +115,7 @@ def _merge_lags(periods: DataFrame, keys: list[str]) -> DataFrame:
 
 def adoption_times(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     """Per new key and IP family, the seconds until a bucket closed with 50, 90 and 100 percent seeing it."""
-    counts = key_counts(of_goal(seen, PROPAGATION), [*RECORD_SET, "width"])
+    counts = key_counts(_of_record_sets(seen, new_keys(timeline)), [*RECORD_SET, "width"])
     elapsed = F.col("bucket") + F.col("width") - F.col("first_published")
     reached = (
         F.min(F.when(F.col("probes") * 100 >= F.col("responders") * level, elapsed)).alias(name)
@@ -137,6 +125,20 @@ def adoption_times(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     return of_new_keys.where(elapsed > 0).groupBy(*DNS_KEY, "target").agg(*reached)
 
 
+def _pickups(seen: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per key and observer heard from since its publication, the ``delay`` until it saw the key, if it did."""
+    keys = keys.select(*DNS_KEY, "query_type", "first_published")
+    observers = (
+        join_lookup(_of_record_sets(seen, keys), keys, [*DNS_KEY, "query_type"], ["vp"], "left")
+        .groupBy(*OBSERVER, "key_class", "key_tag")
+        .agg(F.min(F.when(since_publication() >= 0, since_publication())).alias("delay"), F.max("ts").alias("ts"))
+        .groupBy(OBSERVER)
+        .agg(F.map_from_entries(F.collect_list(F.struct(_key(), "delay"))).alias("delays"), F.max("ts").alias("ts"))
+    )
+    heard_from = join_lookup(observers, keys, RECORD_SET, ["vp"]).where(since_publication() >= 0)
+    return heard_from.withColumn("delay", F.col("delays")[_key()])
+
+
 def pickup_distribution(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     """Per new key and IP family: how many VPs have it or still wait, and exact quantiles of their delays.
 
@@ -151,10 +153,7 @@ def pickup_distribution(seen: DataFrame, timeline: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("so_far") * 10 >= F.col("in_all") * tenths, delay))
 
     return (
-        look_for(new_keys(timeline), of_goal(seen, PROPAGATION))
-        .where(since_publication() >= 0)
-        .groupBy(*family, "vp")
-        .agg(F.min(F.when(F.col("shows_key"), since_publication())).alias("delay"))
+        _pickups(seen, new_keys(timeline))
         .groupBy(*family, "delay")
         .agg(F.count("*").alias("vps"))
         .withColumns({"so_far": picked_up.over(everyone.orderBy("delay")), "in_all": picked_up.over(everyone)})
@@ -174,7 +173,7 @@ def lingering_keys(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     gone = timeline.where("withdrawn").select(*DNS_KEY, "last_published")
     linger = F.max("ts") - F.col("last_published")
     return (
-        join_lookup(of_goal(seen, PROPAGATION), gone, DNS_KEY, ["vp"])
+        join_lookup(seen, gone, DNS_KEY, ["vp"])
         .where(F.col("ts") > F.col("last_published"))
         .groupBy(*DNS_KEY, "target", "vp", "last_published", "width")
         .agg(
@@ -189,13 +188,17 @@ def lingering_keys(seen: DataFrame, timeline: DataFrame) -> DataFrame:
 
 def lost_keys(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     """The VPs whose answer lacked a new, still published key right after one that had it."""
-    observer = [*DNS_KEY, "monitoring_goal", "target", "vp"]
-    had_key = F.lag("shows_key").over(Window.partitionBy(observer).orderBy("ts"))
+    keys = _with_bits(new_keys(timeline, still_published=True))
+    in_time = Window.partitionBy(*hash_first(*OBSERVER, "word")).orderBy("ts")
+    losses = (
+        _shown_bits(keys, seen, per=["ts"], period=F.lit(True))
+        .withColumn("lost", F.lag("shown").over(in_time).bitwiseAND(F.bitwise_not("shown")))
+        .where("lost != 0")
+    )
     return (
-        answers_about(look_for(new_keys(timeline, still_published=True), seen), "monitoring_goal")
-        .withColumn("had_key", had_key)
-        .where(F.col("had_key") & ~F.col("shows_key"))
-        .groupBy(observer)
+        join_lookup(losses, keys, [*RECORD_SET, "word"], ["vp"])
+        .where("lost & bit != 0")
+        .groupBy(*DNS_KEY, "monitoring_goal", "target", "vp")
         .agg(F.count("*").alias("regressions"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )
 
@@ -217,9 +220,7 @@ def readiness(seen: DataFrame, states: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("monitoring_goal") == goal, F.col("coverage")))
 
     coverage = (
-        look_for(keys, current)
-        .groupBy(*DNS_KEY, "monitoring_goal", "target", "vp")
-        .agg(F.bool_or("shows_key").alias("shows_key"))
+        look_for(keys, current, per=[], period=F.lit(True))
         .groupBy(*DNS_KEY, "monitoring_goal", "target")
         .agg(percent(F.count_if("shows_key"), F.count("*")).alias("coverage"))
         .groupBy(DNS_KEY)
@@ -236,31 +237,28 @@ def readiness(seen: DataFrame, states: DataFrame) -> DataFrame:
     return coverage.join(failing, "zone_id", "left").withColumn("ready", ready)
 
 
-def handovers(timeline: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each withdrawn key with its ``successor_tag``, and whether the two were published together for a TTL.
+def waiting_periods(lags: DataFrame, seen: DataFrame, timeline: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per new key, from when every cache should hold it, and the resolver answers that lacked it even then.
 
-    The successor is the newest key of its class to be introduced after it, and no later than two polls
-    after it was last seen. With less overlap, a cache can hold a key set from before the successor while
-    only the successor is in use (RFC 7583, section 3).
+    ``safe_ts`` is one TTL after the last of ``server_lags`` has settled (RFC 7583, section 3.2.1). It is
+    null while any server has not.
     """
-    successors = new_keys(timeline).groupBy("zone_id", "key_class").agg(
-        F.collect_list(F.struct("first_published", "key_tag")).alias("newcomers")
-    )
-    in_time = (F.col("first_published") + 1, F.col("last_published") + 2 * F.col("pub_interval"))
-    successor = F.array_max(F.filter("newcomers", lambda key: key["first_published"].between(*in_time)))
-    overlap = F.col("last_published") - successor["first_published"]
-    ttl = F.when(F.col("query_type") == "ds", F.col("ttl_ds")).otherwise(F.col("ttl_dnskey"))
-    verdict = F.when(overlap >= ttl, "safe").when(overlap < ttl, "hasty").otherwise("no_successor")
-    return (
-        timeline.where("withdrawn")
-        .join(successors, ["zone_id", "key_class"], "left")
+    all_settled = F.when(F.count("settled_s") == F.count("*"), F.max("settled_s"))
+    keys = materialize(
+        timeline.join(lags.groupBy(DNS_KEY).agg(all_settled.alias("settled_s")), DNS_KEY)
         .join(settings, "zone_id")
-        .select(
-            *DNS_KEY,
-            "last_published",
-            successor["key_tag"].alias("successor_tag"),
-            overlap.alias("overlap_s"),
-            ttl.alias("ttl_s"),
-            verdict.alias("verdict"),
+        .select(*DNS_KEY, "query_type", "first_published", "last_published", "settled_s", record_ttl().alias("ttl_s"))
+        .withColumn("safe_ts", F.col("first_published") + F.col("settled_s") + F.col("ttl_s"))
+    )
+    lacks_key = ~F.col("shows_key")
+    afterwards = (
+        look_for(keys, seen, ["ts"], _while_published())
+        .where(F.col("ts") >= F.col("safe_ts"))
+        .groupBy(DNS_KEY)
+        .agg(
+            F.count("*").alias("answers"),
+            F.count_if(lacks_key).alias("lacking"),
+            F.max(F.when(lacks_key, F.col("ts") - F.col("safe_ts"))).alias("overrun_s"),
         )
     )
+    return keys.drop("query_type", "last_published").join(afterwards, DNS_KEY, "left").fillna(0, ["answers", "lacking"])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import vp_address
+from keyturn.functions.grouping import hash_first
 from keyturn.functions.times import utc_date
 from keyturn.operators.visibility import CELL
 
@@ -41,7 +42,7 @@ def estimated_key_counts(observations: DataFrame, report: Sequence[str]) -> Data
     responders = F.theta_sketch_estimate(_merged_sketch().over(Window.partitionBy(cell)))
     probes = F.least(F.theta_sketch_estimate("sketch"), "responders")
     return (
-        observations.groupBy(*cell, "key_tag")
+        observations.groupBy(*hash_first(*cell, "key_tag"))
         .agg(_vp_sketch())
         .withColumn("responders", responders)
         .select(*cell, "key_tag", probes.alias("probes"), "responders")

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from keyturn.functions.dns_messages import DNSKEY, DS
 from keyturn.functions.times import bucket_start, utc_date
 from keyturn.model import HOUR_S, OVERLAP_S, UDP_PAYLOAD_BYTES
-from keyturn.operators.responses import RESPONSE_ID, answer_records, split_responses, with_messages
+from keyturn.operators.responses import RESPONSE_ID, answer_records, is_zone_key, split_responses, with_messages
+from keyturn.sources.scratch import materialize
 
 TARGET_HOUR = ["zone_id", "monitoring_goal", "target", "hour_ts"]
 
@@ -95,19 +96,39 @@ def daily_arrival_lags(tagged: DataFrame) -> DataFrame:
 
 
 def server_hours(tagged: DataFrame) -> DataFrame:
-    """Per name server and hour, over all its zones: distinct responses, timeouts, errors and median time."""
-    responses = _hourly_responses(tagged).select("zone_id", "target", "hour_ts", *RESPONSE_ID, "rt", "abuf")
-    erred = F.col("abuf").isNotNull() & ~F.col("message.rcode").eqNullSafe(0)
-    return (
-        with_messages(responses.distinct())
-        .groupBy("target", "hour_ts")
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(F.col("abuf").isNull()).alias("timeouts"),
-            F.count_if(erred).alias("errors"),
-            *_quantiles(F.when(_is_timed(), F.col("rt")), {"median_ms": 0.5}),
+    """Per name server and hour, over all its zones: distinct responses, timeouts, errors and median time.
+
+    ``rolling_zones`` counts the zones whose keys changed at that server in that hour.
+    """
+    record_set = ["zone_id", "query_type", "target"]
+    delivered = _hourly_responses(tagged).select(*record_set, "zone_name", "hour_ts", *RESPONSE_ID, "rt", "abuf")
+    tags = F.sort_array(F.array_distinct(F.filter("message.answers", is_zone_key)["key_tag"]))
+    responses = materialize(
+        with_messages(delivered.distinct()).select(
+            *(*record_set, "hour_ts", F.when(_is_timed(), F.col("rt")).alias("rt")),
+            F.col("abuf").isNull().alias("timed_out"),
+            (F.col("abuf").isNotNull() & ~F.col("message.rcode").eqNullSafe(0)).alias("erred"),
+            F.when((F.array_size(tags) > 0) & ~F.col("message.truncated"), F.xxhash64(tags)).alias("key_set"),
         )
     )
+    in_time = Window.partitionBy(record_set).orderBy("hour_ts")
+    only_set = F.when(F.min("key_set") == F.max("key_set"), F.min("key_set"))
+    rolling = (
+        responses.dropna(subset="key_set")
+        .groupBy(*record_set, "hour_ts")
+        .agg(only_set.alias("only_set"))
+        .withColumn("changed", F.col("only_set").isNull() | (F.col("only_set") != F.lag("only_set").over(in_time)))
+        .where("changed")
+        .groupBy("target", "hour_ts")
+        .agg(F.count_distinct("zone_id").alias("rolling_zones"))
+    )
+    hours = responses.groupBy("target", "hour_ts").agg(
+        F.count("*").alias("responses"),
+        F.count_if("timed_out").alias("timeouts"),
+        F.count_if("erred").alias("errors"),
+        *_quantiles("rt", {"median_ms": 0.5}),
+    )
+    return hours.join(rolling, ["target", "hour_ts"], "left").fillna(0, "rolling_zones")
 
 
 def unusual_hours(hours: DataFrame, threshold: float, least_hours: int = 3) -> DataFrame:

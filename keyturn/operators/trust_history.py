@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyturn.functions.addresses import is_local, vp_address, vp_probe
 from keyturn.functions.shares import percent
 from keyturn.functions.times import utc_date
-from keyturn.model import STATES
+from keyturn.model import IP_FAMILIES, STATES
 from keyturn.operators.trust import POLLS_PER_BUCKET, classified_total, count_states
 
 RESOLVER = ["zone_id", "target", "vp"]
@@ -135,6 +135,28 @@ def probe_outcomes(states: DataFrame) -> DataFrame:
     )
 
 
+def family_differences(states: DataFrame) -> DataFrame:
+    """Per zone and bucket, the probes classified over both IP families, by the families in which they are cut off."""
+    cut_off = (
+        F.bool_and(F.when(F.col("target") == family, F.col("state") == "bogus")).alias(f"ipv{family}")
+        for family in IP_FAMILIES
+    )
+    ipv4, ipv6 = F.col("ipv4"), F.col("ipv6")
+    return (
+        states.where(F.col("state") != "inconsistent")
+        .groupBy("zone_id", "bucket", vp_probe(F.col("vp")))
+        .agg(*cut_off)
+        .where(ipv4.isNotNull() & ipv6.isNotNull())
+        .groupBy("zone_id", "bucket")
+        .agg(
+            F.count("*").alias("dual_stack_probes"),
+            F.count_if(ipv4 & ~ipv6).alias("ipv4_fails"),
+            F.count_if(ipv6 & ~ipv4).alias("ipv6_fails"),
+            F.count_if(ipv4 & ipv6).alias("both_fail"),
+        )
+    )
+
+
 def worst_resolvers(states: DataFrame, places: int) -> DataFrame:
     """Per zone, the shared resolvers whose failures hit the most VPs."""
     ranking = Window.partitionBy("zone_id").orderBy(F.desc("failing_vps"), F.desc("bogus_rows"), "address")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyturn.functions.grouping import hash_first
 from keyturn.functions.shares import percent, report_percent
 from keyturn.joins import join_lookup
 from keyturn.model import KEY_ROLES
@@ -37,8 +38,7 @@ def key_counts(observations: DataFrame, report: Sequence[str]) -> DataFrame:
     tag, the first of each tag counts for that key and the very first for the class.
     """
     cell = [*report, *CELL]
-    # Leading with a hash lets the sort decide almost every comparison on one machine word.
-    of_vp = Window.partitionBy(F.xxhash64(*cell, "vp"), *cell, "vp").orderBy("key_tag")
+    of_vp = Window.partitionBy(*hash_first(*cell, "vp")).orderBy("key_tag")
     previous = F.col("previous_tag")
     return (
         observations.select(*cell, "key_tag", F.lag("key_tag").over(of_vp).alias("previous_tag"))
@@ -59,14 +59,15 @@ def reported_keys(counts: DataFrame) -> DataFrame:
 def fill_unseen(counts: DataFrame, report: Sequence[str]) -> DataFrame:
     """Give every series of a report a row in each of the report's buckets, with 0 where it went unseen.
 
-    Buckets in which the report saw nothing at all stay absent: nobody was looking then.
+    Buckets in which the report saw nothing at all stay absent: nobody was looking then. The grid holds
+    just the rows to return, and even one report's part of it is spread over the tasks by bucket.
     """
     counts = materialize(counts)
     buckets = counts.select(*report, "bucket").distinct()
     series = counts.select(*report, *SERIES).distinct()
     responders = F.max("responders").over(Window.partitionBy(*report, *CELL))
     return (
-        buckets.join(series, list(report))
+        join_lookup(buckets, series, report, ["bucket"])
         .join(counts, [*report, *CELL, "key_tag"], "left")
         .withColumn("responders", responders)
         .fillna(0, ["probes", "responders"])

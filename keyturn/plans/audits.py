@@ -23,6 +23,19 @@ def store_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = No
     return audits.stored_row_verdicts(parsed, workspace.registry(), workspace.exclusions())
 
 
+def registry_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Find the registered measurements that cost credits for nothing, or that no longer feed their reports.
+
+    One marked as stopped is ``still_delivering`` or ``stopped``. A running one gets the first that applies:
+    ``silent`` for three polls; ``unlisted_server`` if its zone no longer lists the address it asks;
+    ``duplicate`` if an older running one asks the same; otherwise ``ok``.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    offered = workspace.input("raw_results").select("msm_id", "timestamp")
+    times = workspace.store.all_rows().select("msm_id", "ts").union(offered)
+    return audits.measurement_verdicts(workspace.registry(), times, workspace.address_book())
+
+
 def measurement_coverage(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Find probes that skip polls or go silent, which thins out the reported shares."""
     workspace = Workspace(spark, data_dir, work_dir)

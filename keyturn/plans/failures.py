@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import PUBLICATION
-from keyturn.operators import rollover, trust, trust_history
+from keyturn.operators import timelines, trust, trust_history
 from keyturn.workspace import Workspace
 
 
@@ -23,8 +23,8 @@ def trust_alerts(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
     """Flag the buckets in which a zone's bogus share jumps, together with the key change that came before."""
     workspace = Workspace(spark, data_dir, work_dir)
     totals = trust.family_totals(workspace.trust_states(), ["zone_id", "width"])
-    timeline = rollover.key_lives(workspace.sightings(PUBLICATION))
-    return trust_history.bogus_jumps(totals, rollover.new_keys(timeline))
+    timeline = timelines.key_lives(workspace.sightings(PUBLICATION))
+    return trust_history.bogus_jumps(totals, timelines.new_keys(timeline))
 
 
 def probe_impact(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -32,6 +32,14 @@ def probe_impact(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
     return trust_history.probe_outcomes(Workspace(spark, data_dir, work_dir).trust_states())
 
 
+def family_gaps(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Compare IPv4 with IPv6 on the probes that have both, to tell a transport problem from a broken signature.
+
+    The larger answers of a rollover tend to be lost over one family only. A bad key fails over both.
+    """
+    return trust_history.family_differences(Workspace(spark, data_dir, work_dir).trust_states())
+
+
 def top_failing_resolvers(
     spark: SparkSession, data_dir: str, *, places: int = 5, work_dir: str | None = None
 ) -> DataFrame:

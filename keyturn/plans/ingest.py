@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyturn import ingestion
 from keyturn.concurrency import side_by_side
+from keyturn.functions.times import utc_date
 from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators import fetching
 from keyturn.operators.observations import usable_observations
@@ -80,6 +81,19 @@ def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     return fetching.merge_account(starts, stored, offered, added, ingestion.latest_result_time(workspace))
 
 
+def compact_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Gather the imported rows and the many small files that fetches leave into few large ones.
+
+    Returns what the store then holds per goal and UTC day. The files that it replaces stay where they are.
+    """
+    store = Workspace(spark, data_dir, work_dir).store
+    store.import_given()
+    store.compact()
+    days = store.table.read().groupBy("monitoring_goal", utc_date(F.col("ts")).alias("utc_day"))
+    held = days.agg(F.count("*").alias("observations"), F.count_distinct("msm_id").alias("measurements"))
+    return held.withColumn("utc_day", F.col("utc_day").cast("string"))
+
+
 def high_water_marks(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Find how far each measurement's results have been stored, and how many rows that is."""
     workspace = Workspace(spark, data_dir, work_dir)

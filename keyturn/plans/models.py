@@ -9,8 +9,8 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyturn.model import DELAY_GOALS, TRUST_CHAIN
-from keyturn.operators import adoption_curves, behaviour, failure_risk, fault_effects, rollover
+from keyturn.model import PROPAGATION, TRUST_CHAIN
+from keyturn.operators import adoption_curves, behaviour, failure_risk, fault_effects
 from keyturn.scope import Scope
 from keyturn.workspace import Workspace
 
@@ -25,8 +25,8 @@ def fault_attribution(spark: SparkSession, data_dir: str, *, work_dir: str | Non
 
 def propagation_curve_fit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Fit an adoption curve to each new key, to forecast how long a rollover stage must wait."""
-    seen = Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS)
-    return adoption_curves.fit_adoption(seen, rollover.published_lives(seen))
+    workspace = Workspace(spark, data_dir, work_dir)
+    return adoption_curves.fit_adoption(workspace.sightings(PROPAGATION), workspace.published_keys())
 
 
 def vp_failure_model(

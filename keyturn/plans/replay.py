@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn import ingestion
 from keyturn.concurrency import side_by_side
 from keyturn.functions.times import in_range
-from keyturn.model import GROUND_TRUTH, TRUST_CHAIN
+from keyturn.model import DELAY_GOALS, GROUND_TRUTH
 from keyturn.operators import commands, replay, requests
 from keyturn.operators.fetching import results_due
-from keyturn.operators.observations import of_goal, usable_observations
 from keyturn.operators.registry import registered_measurements
 from keyturn.plans.requests import ANSWER_ORDER
-from keyturn.scope import Scope
+from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.sources.exports import ReportTable
+from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import Table
 from keyturn.workspace import Workspace
 
@@ -54,12 +54,18 @@ class _Replay:
         history = self._registry_history()
         registry = registered_measurements(history, workspace.input("zones"))
         fetched = self._fetched(registry)
-        observations = self._stamped_observations(registry, fetched)
+        on_keys, on_trust = side_by_side(
+            workspace.spark,
+            lambda: self._requested_observations(Scope(DELAY_GOALS), registry, fetched),
+            lambda: self._requested_observations(TRUST_SCOPE, registry, fetched),
+        )
         ground_truths = commands.with_task(self.requests, GROUND_TRUTH)
-        findings = self._record(
-            "exclusions", replay.exclusion_history(ground_truths, of_goal(observations, TRUST_CHAIN))
+        findings = self._record("exclusions", replay.exclusion_history(ground_truths, on_trust))
+        key_rows, trust_rows = side_by_side(
+            workspace.spark,
+            lambda: self._report("visibility_reports", requests.visibility_answers, on_keys, findings),
+            lambda: self._report("trust_reports", requests.trust_answers, on_trust, findings),
         )
-        report_rows = self._reports(replay.with_visibility(observations, findings))
 
         side_by_side(
             workspace.spark,
@@ -67,7 +73,7 @@ class _Replay:
             lambda: workspace.store.table.append(fetched.drop("fetched"), self.label),
             lambda: workspace.exclude(findings, self.label),
         )
-        return replay.journal_entries(self.log, history, fetched, findings, report_rows)
+        return replay.journal_entries(self.log, history, fetched, findings, key_rows.union(trust_rows))
 
     def _record(self, name: str, rows: DataFrame) -> DataFrame:
         return Table(self.workspace.spark, self.workspace.path(f"replay/{name}")).append(rows, self.label)
@@ -81,28 +87,24 @@ class _Replay:
 
     def _fetched(self, registry: DataFrame) -> DataFrame:
         workspace = self.workspace
-        starts = ingestion.fetch_starts(workspace, registry)
+        starts = materialize(ingestion.fetch_starts(workspace, registry))
         fetches = replay.fetches(self.requests, starts)
         reach = starts.join(fetches.groupBy("msm_id").agg(F.max("to_ts").alias("to_ts")), "msm_id")
         offered = ingestion.extract(workspace, results_due(workspace.raw_results(), reach, F.col("to_ts")))
         return self._record("observations", replay.with_fetch_turn(workspace.store.lacking(offered), fetches))
 
-    def _stamped_observations(self, registry: DataFrame, fetched: DataFrame) -> DataFrame:
-        held = self.workspace.store.typed_rows(Scope()).withColumn("fetched", F.lit(replay.BEFORE).cast("long"))
-        return usable_observations(held.unionByName(fetched.drop("zone_id")), registry, self.workspace.exclusions())
-
-    def _reports(self, visible: DataFrame) -> DataFrame:
-        """Write the status commands' reports and return the ``command_id`` of each of their rows."""
+    def _requested_observations(self, scope: Scope, registry: DataFrame, fetched: DataFrame) -> DataFrame:
+        """The stored and fetched rows in ``scope`` that a command may ask for, read once for all later steps."""
+        held = self.workspace.store.typed_rows(scope).withColumn("fetched", F.lit(replay.BEFORE).cast("long"))
+        rows = held.unionByName(fetched.where(scope.covers_observation()).drop("zone_id"))
+        requested = requests.requested_observations(self.requests, rows, registry, self.workspace.exclusions())
+        return materialize(requested.select(replay.STAMPED_OBSERVATION))
+
+    def _report(
+        self, name: str, answers: Callable[..., DataFrame], observations: DataFrame, findings: DataFrame
+    ) -> DataFrame:
+        """Write the status commands' reports of one kind, and return the ``command_id`` of each of their rows."""
+        visible = replay.with_visibility(observations, findings)
         slices = requests.Slices(commands.with_task(self.requests, "status"), visible, by_turn=True)
-        assigned, tests_trust = slices.assign(visible), F.col("monitoring_goal") == TRUST_CHAIN
-
-        def answer(name: str, answers: Callable[..., DataFrame], condition: Column) -> DataFrame:
-            reports = ReportTable(self.workspace.spark, self.workspace.path(f"replay/{name}"), ANSWER_ORDER)
-            return reports.append(answers(slices, assigned.where(condition)), self.label).select("command_id")
-
-        on_keys, on_trust = side_by_side(
-            self.workspace.spark,
-            lambda: answer("visibility_reports", requests.visibility_answers, ~tests_trust),
-            lambda: answer("trust_reports", requests.trust_answers, tests_trust),
-        )
-        return on_keys.union(on_trust)
+        reports = ReportTable(self.workspace.spark, self.workspace.path(f"replay/{name}"), ANSWER_ORDER)
+        return reports.append(answers(slices, slices.assign(visible)), self.label).select("command_id")

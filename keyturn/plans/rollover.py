@@ -5,45 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
-from keyturn.operators import key_sets, rollover
+from keyturn.operators import key_sets, rollover, timelines
 from keyturn.operators.registry import zone_settings
-from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
 
 
 def key_timeline(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Reconstruct each key's life: when it was first and last shown, and if it was introduced or withdrawn."""
-    return rollover.key_lives(Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS))
+    return timelines.key_lives(Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS))
+
+
+def algorithm_timeline(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Follow algorithm rollovers: when each zone published keys of an algorithm, and when its parent vouched."""
+    return timelines.algorithm_lives(Workspace(spark, data_dir, work_dir).sightings(PUBLICATION))
 
 
 def publication_lag(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Measure in seconds how long each name server took to serve a new key, and to serve it consistently."""
-    seen = Workspace(spark, data_dir, work_dir).sightings(PUBLICATION)
-    return rollover.server_lags(seen, rollover.published_lives(seen))
+    workspace = Workspace(spark, data_dir, work_dir)
+    return rollover.server_lags(workspace.sightings(PUBLICATION), workspace.published_keys())
 
 
 def propagation_time(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Measure in seconds how long a new key took to reach half, nine tenths and all of the resolvers."""
-    seen = Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS, bucketed=True)
-    return rollover.adoption_times(seen, rollover.published_lives(seen))
+    workspace = Workspace(spark, data_dir, work_dir)
+    return rollover.adoption_times(workspace.sightings(PROPAGATION, bucketed=True), workspace.published_keys())
 
 
 def pickup_delays(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Give the distribution of the time that single resolvers took to pick up a new key."""
-    seen = Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS)
-    return rollover.pickup_distribution(seen, rollover.published_lives(seen))
+    workspace = Workspace(spark, data_dir, work_dir)
+    return rollover.pickup_distribution(workspace.sightings(PROPAGATION), workspace.published_keys())
 
 
 def withdrawal_time(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Find resolvers that still serve a key after the name servers withdrew it, and those that overrun its TTL."""
-    seen = Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS)
-    return rollover.lingering_keys(seen, rollover.published_lives(seen))
+    workspace = Workspace(spark, data_dir, work_dir)
+    return rollover.lingering_keys(workspace.sightings(PROPAGATION), workspace.published_keys())
 
 
 def key_regressions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Find vantage points that saw a new key and lost it again, a sign of mixed caches or lagging sites."""
-    seen = Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS)
-    return rollover.lost_keys(seen, rollover.published_lives(seen))
+    workspace = Workspace(spark, data_dir, work_dir)
+    return rollover.lost_keys(workspace.sightings(*DELAY_GOALS), workspace.published_keys())
 
 
 def rollover_readiness(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -52,11 +56,22 @@ def rollover_readiness(spark: SparkSession, data_dir: str, *, work_dir: str | No
     return rollover.readiness(workspace.sightings(*DELAY_GOALS, bucketed=True), workspace.trust_states())
 
 
+def rollover_schedule(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Work out from when each new key is safe to rely on, and check that time against what resolvers answered.
+
+    ``answers`` counts the resolver answers from ``safe_ts`` on, while the key was published. ``lacking`` of
+    them did not have it, the last one ``overrun_s`` seconds after ``safe_ts``: the margin to add next time.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    timeline, settings = workspace.published_keys(), zone_settings(workspace.input("zones"))
+    lags = rollover.server_lags(workspace.sightings(PUBLICATION), timeline)
+    return rollover.waiting_periods(lags, workspace.sightings(PROPAGATION), timeline, settings)
+
+
 def key_handovers(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Check for each withdrawn key whether its successor had been published beside it for at least a TTL."""
     workspace = Workspace(spark, data_dir, work_dir)
-    timeline = materialize(rollover.published_lives(workspace.sightings(PUBLICATION)))
-    return rollover.handovers(timeline, zone_settings(workspace.input("zones")))
+    return timelines.handovers(workspace.published_keys(), zone_settings(workspace.input("zones")))
 
 
 def rollover_phases(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

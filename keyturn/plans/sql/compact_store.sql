@@ -1,0 +1,4 @@
+-- uses: import_store
+SELECT monitoring_goal, (DATE '1970-01-01' + floor(ts / 86400)::INT)::VARCHAR AS utc_day,
+       count(*) AS observations, count(DISTINCT msm_id) AS measurements
+FROM import_store GROUP BY ALL

@@ -47,13 +47,14 @@ def _key_shares(workspace: Workspace, scope: Scope) -> DataFrame:
 
 
 def _publish_key_shares(
-    workspace: Workspace, name: str, shares: DataFrame, to_points: Callable[[DataFrame], DataFrame]
+    workspace: Workspace, name: str, zone_id: int | None, shares: DataFrame, to_points: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    report = workspace.publish_report(f"{name}_status", shares, REPORT_ORDER)
+    report = workspace.publish_report(f"{name}_status", shares, REPORT_ORDER, zone_id=zone_id)
+    nested = documents.visibility_documents(report, DELAY_REPORT)
     side_by_side(
         workspace.spark,
-        lambda: workspace.publish_documents(f"{name}_json", documents.visibility_documents(report, DELAY_REPORT)),
-        lambda: workspace.publish_report(f"{name}_series", to_points(report), CHART_ORDER, "role"),
+        lambda: workspace.publish_documents(f"{name}_json", nested, zone_id),
+        lambda: workspace.publish_report(f"{name}_series", to_points(report), CHART_ORDER, "role", zone_id=zone_id),
     )
     return report.drop("monitoring_goal")
 
@@ -73,7 +74,7 @@ def publication_status(
     scope = Scope.from_dates(PUBLICATION, zone_id, record_type, start_date, stop_date, now)
     workspace = Workspace(spark, data_dir, work_dir)
     named = charts.with_server_names(_key_shares(workspace, scope), workspace.address_book())
-    return _publish_key_shares(workspace, "publication", named, charts.publication_points)
+    return _publish_key_shares(workspace, "publication", zone_id, named, charts.publication_points)
 
 
 def propagation_status(
@@ -90,7 +91,8 @@ def propagation_status(
     """Fetch and report which keys the resolvers hold; writes ``propagation_json`` and chart data."""
     scope = Scope.from_dates(PROPAGATION, zone_id, record_type, start_date, stop_date, now)
     workspace = Workspace(spark, data_dir, work_dir)
-    return _publish_key_shares(workspace, "propagation", _key_shares(workspace, scope), charts.propagation_points)
+    shares = _key_shares(workspace, scope)
+    return _publish_key_shares(workspace, "propagation", zone_id, shares, charts.propagation_points)
 
 
 def trust_status(
@@ -111,20 +113,22 @@ def trust_status(
     workspace = Workspace(spark, data_dir, work_dir)
     observations = _up_to_date(workspace, scope)
     totals = materialize(trust.family_totals(trust.vp_states(observations)))
-    report = trust.trust_report(totals)
+    report, points = trust.trust_report(totals), charts.trust_points(totals)
+    nested = documents.trust_documents(report, trust.ZONE_REPORT)
     written, *_ = side_by_side(
         spark,
-        lambda: workspace.publish_report("trust_status", report, TRUST_ORDER),
-        lambda: workspace.publish_documents("trust_json", documents.trust_documents(report, trust.ZONE_REPORT)),
-        lambda: workspace.publish_report("trust_series", charts.trust_points(totals), TRUST_ORDER, "chart"),
-        lambda: _warn_of_thin_zones(workspace, trust.sufficiency(observations, _zones_in(workspace, scope))),
+        lambda: workspace.publish_report("trust_status", report, TRUST_ORDER, zone_id=zone_id),
+        lambda: workspace.publish_documents("trust_json", nested, zone_id),
+        lambda: workspace.publish_report("trust_series", points, TRUST_ORDER, "chart", zone_id=zone_id),
+        lambda: _warn_of_thin_zones(workspace, scope, observations),
     )
     return written
 
 
-def _warn_of_thin_zones(workspace: Workspace, sufficiency: DataFrame) -> None:
-    if thin := workspace.publish("thin_zones", sufficiency.where("NOT sufficient")).count():
-        log.warning("%d zones have too little trust-chain data; see %s", thin, workspace.path("thin_zones"))
+def _warn_of_thin_zones(workspace: Workspace, scope: Scope, observations: DataFrame) -> None:
+    thin = trust.sufficiency(observations, _zones_in(workspace, scope)).where("NOT sufficient")
+    if count := workspace.publish_report("thin_zones", thin, trust.ZONE_REPORT, zone_id=scope.zone_id).count():
+        log.warning("%d zones have too little trust-chain data; see %s", count, workspace.path("thin_zones"))
 
 
 def trust_after_ground_truth(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

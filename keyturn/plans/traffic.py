@@ -30,8 +30,9 @@ def response_anomalies(
 ) -> DataFrame:
     """Learn each name server's usual timeouts, errors and response time, and flag hours that depart from them.
 
-    One row per server address and hour in which publication was measured, which is around key changes. An
-    hour is ``anomalous`` if a score reaches ``threshold`` standard deviations; ``symptoms`` says which.
+    One row per server address and hour in which publication was measured. An hour is ``anomalous`` if a
+    score reaches ``threshold`` standard deviations, and ``symptoms`` says which. ``rolling_zones`` tells
+    whether a rollover may be the cause: it counts the zones whose keys changed there in that hour.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     at_servers = tag_results(workspace.input("raw_results"), workspace.registry(Scope((PUBLICATION,))))

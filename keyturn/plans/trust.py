@@ -43,7 +43,7 @@ def trust_chain(
     """Report over time which share of resolvers finds each zone secure, insecure or bogus, per IP family."""
     workspace = Workspace(spark, data_dir, work_dir)
     totals = _totals(workspace, Scope((TRUST_CHAIN,), zone_id, None, start_ts, stop_ts))
-    return workspace.publish_report("trust_chain", trust.trust_report(totals), TRUST_ORDER)
+    return workspace.publish_report("trust_chain", trust.trust_report(totals), TRUST_ORDER, zone_id=zone_id)
 
 
 def trust_series(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

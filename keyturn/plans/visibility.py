@@ -28,7 +28,7 @@ def _key_counts(workspace: Workspace, scope: Scope) -> DataFrame:
 
 def _publish_report(workspace: Workspace, name: str, scope: Scope) -> DataFrame:
     report = visibility.visibility_report(_key_counts(workspace, scope), DELAY_REPORT)
-    return workspace.publish_report(name, report.drop("monitoring_goal"), REPORT_ORDER)
+    return workspace.publish_report(name, report.drop("monitoring_goal"), REPORT_ORDER, zone_id=scope.zone_id)
 
 
 def _chart_shares(workspace: Workspace, goal: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -75,6 +76,11 @@ class Scope:
 TRUST_SCOPE = Scope((TRUST_CHAIN,))
 
 
+def among_measurements(msm_ids: Sequence[int] | None) -> Column:
+    """Whether a row is of one of these measurements. ``None`` does not restrict."""
+    return F.lit(True) if msm_ids is None else F.col("msm_id").isin(list(msm_ids))
+
+
 def _epoch_seconds(date: str | None) -> int | None:
     if date is None:
         return None

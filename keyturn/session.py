@@ -6,20 +6,48 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that must be made before Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A micro-batch or an iteration generates more classes than the default 100, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Further ones for a single machine, where planning and all tasks share one JVM.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    ),
+    # Spark derives the page size from the heap, so that a lookup of ten rows would take 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # With a class loader per session, every stream compiles the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Settings that apply unless the cluster or ``spark-submit`` gives another value.
+QUERY_DEFAULTS = {
     # One zone can hold a large part of all rows: split its join partitions even at the price of a shuffle.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Observations compress to a few bytes each, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.files.maxPartitionBytes": "32m",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("keyturn").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. Leave ``master`` unset under ``spark-submit``. ``settings`` override all others."""
+    builder = SparkSession.builder.appName("keyturn").config(map=STARTUP_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    given = spark.conf.getAll
+    for name in QUERY_DEFAULTS.keys() - given.keys():
+        spark.conf.set(name, QUERY_DEFAULTS[name])
+    return spark
+
+
+def is_local(master: str) -> bool:
+    """Whether a master URL runs all tasks in the application's own process."""
+    return master.partition("[")[0] == "local"

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyturn.functions.times import bucket_start
 from keyturn.joins import join_lookup
+from keyturn.sources.filesystem import SharedPath
+from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.tables import Table
 
 
@@ -41,15 +45,34 @@ class ReportTable(Table):
     """
 
     BLOCK_IDS, BLOCK_PARTS = 1000, 8
+    _ONE_OWNER = "replace-only_"
 
     def __init__(self, spark: SparkSession, path: str, order: Sequence[str], split_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
         self.owner, self.order, self.folders = order[0], list(order), ["block", *split_by]
 
-    def read_one(self, owner_id: int) -> DataFrame:
-        """The report of one zone or command."""
-        block = owner_id - owner_id % self.BLOCK_IDS
-        return self.read().where((F.col("block") == block) & (F.col(self.owner) == owner_id))
+    def publish(self, rows: DataFrame, owner_id: int | None = None) -> DataFrame:
+        """Make ``rows`` all reports or, with ``owner_id``, that owner's report while the others stay."""
+        return self.replace(rows) if owner_id is None else self._commit(rows, f"{self._ONE_OWNER}{owner_id}", None)
+
+    def read(self, owner_id: int | None = None) -> DataFrame:
+        """All current reports, or that of one zone or command."""
+        commits, owner = self.live_commits(), F.col(self.owner)
+        if not commits:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        shared = [commit for commit in commits if not commit.kind.startswith(self._ONE_OWNER)]
+        single = {int(commit.kind.removeprefix(self._ONE_OWNER)): commit for commit in commits if commit not in shared}
+        schema = StructType.fromJson(json.loads(self._schema_file(commits[-1].folder).read_text()))
+        rows = self._scan([*shared, *single.values()], struct(schema, block=LONG, commit=TEXT))
+        if single:
+            rows = rows.where(F.col("commit").contains(self._ONE_OWNER) | ~owner.isin(*single))
+        if owner_id is not None:
+            rows = rows.where((F.col("block") == owner_id - owner_id % self.BLOCK_IDS) & (owner == owner_id))
+        return rows.select(schema.names)
+
+    def _schema_file(self, folder: str) -> SharedPath:
+        """A report without rows has no data file to tell its columns."""
+        return SharedPath(self.spark, f"{folder}/_schema.json")
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         blocks = rows.withColumn("block", bucket_start(F.col(self.owner), self.BLOCK_IDS))
@@ -58,6 +81,10 @@ class ReportTable(Table):
         return parts.hint("rebalance", "block", "part").drop("part").sortWithinPartitions(*self.folders, *self.order)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
+        self._write_files(rows, folder)
+        self._schema_file(folder).write_text(rows.schema.json())
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
         self._arrange(rows).write.partitionBy(self.folders).parquet(folder)
 
 
@@ -70,7 +97,7 @@ class DocumentTable(ReportTable):
 
     file_format = "json"
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
         about = F.to_json(F.struct(*(name for name in rows.columns if name != "doc")))
         line = F.concat(F.left(about, F.length(about) - 1), F.lit(',"doc":'), "doc", F.lit("}"))
         self._arrange(rows).select(*self.folders, line).write.partitionBy(self.folders).text(folder)

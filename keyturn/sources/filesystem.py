@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from itertools import accumulate
 from urllib.parse import unquote
 
@@ -28,6 +29,14 @@ class SharedPath:
     def create_empty(self) -> None:
         self._fs.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
     def set_modified(self, epoch_ms: int) -> None:
         self._fs.setTimes(self._path, epoch_ms, -1)
 

@@ -39,10 +39,15 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        return sorted(map(self._from_marker, SharedPath(self.spark, self.path).names("_commits/*")))
+        """All finished writes, oldest first. They never change, so a long-lived stream looks only for new ones."""
+        folder, known = SharedPath(self.spark, self.path), self._known
+        while markers := folder.names(f"_commits/{known[-1].number + 1:09d}.*" if known else "_commits/*"):
+            known = [*known, *sorted(map(self._from_marker, markers))]
+        self._known = known
+        return known
 
     def live_commits(self) -> list[Commit]:
         """The commits that no later one has replaced."""

@@ -12,7 +12,7 @@ from keyturn.concurrency import side_by_side
 from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators.fetching import latest_times
 from keyturn.operators.payloads import parse_each_payload, parse_payloads
-from keyturn.scope import Scope
+from keyturn.scope import Scope, among_measurements
 from keyturn.sources.dated_tables import ObservationTable, absent_from, time_spans, within_spans
 from keyturn.sources.inputs import read_input
 from keyturn.sources.schemas import JSON_ROW, TYPED_ROW
@@ -35,9 +35,7 @@ class Store:
 
     def typed_rows(self, scope: Scope, msm_ids: Sequence[int] | None = None) -> DataFrame:
         """The readable rows in ``scope``, of any zone. Until they are imported, some may repeat."""
-        wanted = scope.covers_observation()
-        if msm_ids is not None:
-            wanted &= F.col("msm_id").isin(list(msm_ids))
+        wanted = scope.covers_observation() & among_measurements(msm_ids)
         parts = []
         if self.table.version:
             parts.append(self.table.between(scope.start_ts, scope.stop_ts, wanted & F.col("goal").isin(*scope.goals)))
@@ -52,12 +50,17 @@ class Store:
         return given.union(self.fetched().select(columns)) if self._fetches() else given
 
     def fetched(self, after_version: int = 0) -> DataFrame:
-        """The observations that ingest has added since the given version of the typed table."""
-        return self.table.read_commits(self._fetches(after_version))
+        """The observations that ingest has added since a version of the typed table; after a compaction, all."""
+        return self.table.read_commits(self._fetches(after_version)).where("zone_id IS NOT NULL")
 
     def imported(self) -> DataFrame:
         """The rows that ``import_given`` has added."""
-        return self.table.read_commits([c for c in self.table.commits() if c.label.startswith(_IMPORT)])
+        return self.table.read().where("zone_id IS NULL")
+
+    def compact(self) -> None:
+        """Rewrite the typed table as one commit, in few large files. Every fetch adds a few small ones."""
+        if len(self.table.live_commits()) > 1:
+            self.table.replace(self.table.read())
 
     def import_given(self, goal: str | None = None) -> None:
         """Copy the input's rows, or those of one goal, into the typed table, unless that has been done.
@@ -76,12 +79,14 @@ class Store:
             lambda: self.unreadable_rows.append(unreadable, label),
         )
 
-    def lacking(self, observations: DataFrame, goals: Sequence[str] = GOALS) -> DataFrame:
-        """Those of the observations, which are all of ``goals``, that are not stored yet."""
+    def lacking(
+        self, observations: DataFrame, goals: Sequence[str] = GOALS, msm_ids: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Those of the observations, which are all of ``goals`` and ``msm_ids``, that are not stored yet."""
         spans = time_spans(observations, ["msm_id"])
         held = self.table.within(spans).select(TYPED_ROW.names)
         if (unimported := self._unimported(goals)) is not None:
-            nearby = parse_each_payload(within_spans(unimported, spans))
+            nearby = parse_each_payload(within_spans(unimported.where(among_measurements(msm_ids)), spans))
             held = held.union(nearby.where("readable").select(TYPED_ROW.names))
         return absent_from(observations, held, TYPED_ROW.names)
 
@@ -90,16 +95,16 @@ class Store:
         inherited = latest_times(self._given(), inherited=True)
         kept = Table(self.spark, f"{self.work_dir}/latest_stored", inherited.schema)
         kept.append(inherited, label="store-0")
-        if fetches := self._fetches(kept.last_labelled("store")):
-            fetched = latest_times(self.table.read_commits(fetches), inherited=False)
-            kept.append(fetched, label=f"store-{fetches[-1].number}")
+        followed = kept.last_labelled("store")
+        if fetches := self._fetches(followed):
+            kept.append(latest_times(self.fetched(followed), inherited=False), label=f"store-{fetches[-1].number}")
         return kept.read()
 
     def _given(self) -> DataFrame:
         return read_input(self.spark, self.data_dir, "measurement_data")
 
     def _fetches(self, after_version: int = 0) -> list[Commit]:
-        return [c for c in self.table.commits() if c.number > after_version and not c.label.startswith(_IMPORT)]
+        return [c for c in self.table.live_commits() if c.number > after_version and not c.label.startswith(_IMPORT)]
 
     def _unimported(self, goals: Sequence[str] | None) -> DataFrame | None:
         """The input's rows, of ``goals`` or of any goal, whose import is not complete; ``None`` if it is."""

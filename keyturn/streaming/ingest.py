@@ -25,7 +25,7 @@ class StoreIngest(LiveView):
 
     def result(self) -> DataFrame:
         table = self.workspace.store.table
-        return table.read_commits([commit for commit in table.commits() if commit.label.startswith(self.name)])
+        return table.read_commits([commit for commit in table.live_commits() if commit.label.startswith(self.name)])
 
 
 class OnTimeObservations(LiveView):
@@ -53,7 +53,10 @@ class OnTimeObservations(LiveView):
 def stream_ingest(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
-    """Ingest raw results continuously into the store, each observation once; returns the appended rows."""
+    """Ingest raw results continuously into the store, each observation once.
+
+    Returns the rows that the stream has appended, as far back as the store's last compaction.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
     workspace.store.import_given()
     return StoreIngest(workspace).run(feed)

@@ -6,21 +6,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keyturn.model import PUBLICATION
 from keyturn.operators.commands import check_commands, measurement_orders
 from keyturn.operators.exclusions import ENTRY, entries
 from keyturn.operators.observations import bucketed_observations, sightings, usable_observations
 from keyturn.operators.registry import address_book, registered_measurements
+from keyturn.operators.timelines import published_lives
 from keyturn.operators.trust import vp_states
-from keyturn.scope import TRUST_SCOPE, Scope
+from keyturn.scope import TRUST_SCOPE, Scope, among_measurements
 from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.exports import DocumentTable, ReportTable
 from keyturn.sources.inputs import on_all_cores, read_input
 from keyturn.sources.schemas import INPUT_TABLES, REJECTED_RESPONSE
-from keyturn.sources.scratch import unused_path
+from keyturn.sources.scratch import materialize, unused_path
 from keyturn.sources.tables import Table
 from keyturn.store import Store
 
-# A zone with at most this many measurements has their ids pushed into the scan of the store.
+# A zone with at most this many measurements has their ids pushed into scans.
 _IDS_IN_FILTER = 1000
 
 
@@ -49,20 +51,30 @@ class Workspace:
         """Write ``rows`` as the new content of the output table ``name`` and return them as written."""
         return Table(self.spark, self.path(name)).replace(rows)
 
-    def publish_report(self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str) -> DataFrame:
-        """``publish`` so that one zone's or command's part can be read alone; see ``ReportTable``."""
-        return ReportTable(self.spark, self.path(name), order, split_by).replace(rows)
+    def publish_report(
+        self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str, zone_id: int | None = None
+    ) -> DataFrame:
+        """``publish`` so that one zone's or command's part can be read alone; see ``ReportTable``.
 
-    def publish_documents(self, name: str, documents: DataFrame) -> DataFrame:
+        With ``zone_id`` the rows replace that zone's part only.
+        """
+        return ReportTable(self.spark, self.path(name), order, split_by).publish(rows, zone_id)
+
+    def publish_documents(self, name: str, documents: DataFrame, zone_id: int | None = None) -> DataFrame:
         """``publish_report`` as JSON text, in order of the columns before ``doc``; see ``DocumentTable``."""
-        return DocumentTable(self.spark, self.path(name), documents.columns[:-1]).replace(documents)
+        return DocumentTable(self.spark, self.path(name), documents.columns[:-1]).publish(documents, zone_id)
+
+    def published(self, name: str) -> DataFrame:
+        """The output table ``name`` as ``publish`` wrote it."""
+        return Table(self.spark, self.path(name)).read()
+
+    def report(self, name: str, **owner: int) -> DataFrame:
+        """What ``publish_report`` wrote: all of it, or with ``zone_id=`` or ``command_id=`` one owner's part."""
+        return ReportTable(self.spark, self.path(name), list(owner) or ["zone_id"]).read(*owner.values())
 
-    def published(self, name: str, **owner: int) -> DataFrame:
-        """The Parquet output table ``name``, or with ``zone_id=`` or ``command_id=`` one report in it."""
-        if not owner:
-            return Table(self.spark, self.path(name)).read().drop("block")
-        ((column, owner_id),) = owner.items()
-        return ReportTable(self.spark, self.path(name), [column]).read_one(owner_id).drop("block")
+    def documents(self, name: str, **owner: int) -> DataFrame:
+        """Like ``report``, for what ``publish_documents`` wrote."""
+        return DocumentTable(self.spark, self.path(name), list(owner) or ["zone_id"]).read(*owner.values())
 
     # Input, registry and exclusions
 
@@ -70,9 +82,9 @@ class Workspace:
         """An input table as given."""
         return read_input(self.spark, self.data_dir, name)
 
-    def raw_results(self) -> DataFrame:
-        """The raw results, ready to be decoded in parallel."""
-        return on_all_cores(self.input("raw_results"))
+    def raw_results(self, msm_ids: Sequence[int] | None = None) -> DataFrame:
+        """The raw results, or those of some measurements, ready to be decoded in parallel."""
+        return on_all_cores(self.input("raw_results").where(among_measurements(msm_ids)))
 
     def address_book(self) -> DataFrame:
         return address_book(self.input("nameservers"))
@@ -92,6 +104,13 @@ class Workspace:
         registry = registered_measurements(self.measurements(), self.input("zones"))
         return registry if scope is None else registry.where(scope.covers_measurement())
 
+    def measurement_ids(self, scope: Scope) -> list[int] | None:
+        """The ids of one zone's measurements, for a scan to skip all others. ``None`` if there are too many."""
+        if scope.zone_id is None:
+            return None
+        ids = [row.msm_id for row in self.registry(scope).select("msm_id").take(_IDS_IN_FILTER + 1)]
+        return ids if len(ids) <= _IDS_IN_FILTER else None
+
     def exclusions(self) -> DataFrame:
         return self.exclusion_table.read() if self.exclusion_table.version else self.input("excluded_vps")
 
@@ -116,13 +135,13 @@ class Workspace:
         scope = Scope(goals)
         return sightings(self.bucketed(scope) if bucketed else self.observations(scope))
 
+    def published_keys(self) -> DataFrame:
+        """Each key's life at the name servers, computed once; see ``key_lives``."""
+        return materialize(published_lives(self.sightings(PUBLICATION)))
+
     def trust_states(self) -> DataFrame:
         """Every VP's state in every bucket, with the bucket's ``width``."""
         return vp_states(self.bucketed(TRUST_SCOPE), ["zone_id", "width"])
 
     def _typed_rows(self, scope: Scope) -> DataFrame:
-        if scope.zone_id is not None:
-            ids = [row.msm_id for row in self.registry(scope).select("msm_id").take(_IDS_IN_FILTER + 1)]
-            if len(ids) <= _IDS_IN_FILTER:
-                return self.store.typed_rows(scope, ids)
-        return self.store.typed_rows(scope)
+        return self.store.typed_rows(scope, self.measurement_ids(scope))

@@ -68,6 +68,17 @@ def test_an_incremental_ingest_that_dies_midway_ends_with_the_same_store(workspa
     assert run(ingest.incremental_ingest, workspace).isEmpty()
 
 
+def test_a_compacted_store_holds_the_same_rows_and_needs_none_of_its_earlier_files(workspace):
+    fetched = run(ingest.incremental_ingest, workspace).collect()
+    earlier_files = list(Path(workspace.store.table.path).rglob("*.parquet"))
+    run(ingest.compact_store, workspace)
+    for file in earlier_files:
+        file.write_text("made unreadable for the test")
+    assert run(ingest.incremental_ingest, workspace).isEmpty()
+    assert_same_rows(workspace.store.fetched(), fetched)
+    assert_same_rows(run(ingest.import_store, workspace), sql_rows("import_store", workspace.data_dir))
+
+
 def test_later_fetches_overlap_by_five_minutes_and_a_backfill_recovers_the_rest(spark, tmp_path, work_dir):
     def offer(job, *seconds):
         data_dir = write_tables(

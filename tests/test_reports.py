@@ -110,7 +110,21 @@ def test_a_status_command_survives_a_crash_and_writes_json_and_charts_that_agree
         report.selectExpr("zone_id", "query_type", *path, "probes", "share"),
     )
     point = ["zone_id", "bucket", "ns_name", "key_tag", "share_of_max"]
-    assert_same_rows(workspace.published("publication_series").select(point), report.where("probes > 0").select(point))
+    assert_same_rows(workspace.report("publication_series").select(point), report.where("probes > 0").select(point))
+
+
+def test_one_zones_status_fetches_only_that_zone_and_keeps_the_other_reports(spark, odd_dir, work_dir):
+    for zone_id in (1, 2):
+        status.trust_status(spark, odd_dir, zone_id=zone_id, work_dir=work_dir)
+    workspace = Workspace(spark, odd_dir, work_dir)
+    expected = [row for row in sql_rows("trust_status", odd_dir) if row.zone_id in (1, 2)]
+    assert_same_rows(workspace.report("trust_status"), expected)
+    documents = workspace.documents("trust_json").collect()
+    assert_same_rows(
+        [leaf for row in documents for leaf in leaves(json.loads(row.doc), row.zone_id)],
+        [(row.zone_id, str(row.bucket), *row[2:]) for row in expected],
+    )
+    assert_same_rows(workspace.store.table.read().select("zone_id").distinct(), [(1,), (2,)])
 
 
 def test_a_trust_status_covers_the_last_140_minutes_and_warns_of_thin_data(spark, holding, work_dir, caplog):

@@ -7,7 +7,17 @@ from random import Random
 
 from keyturn.plans.inventory import ds_digest_check
 from keyturn.plans.traffic import response_anomalies
-from tests.support import MIDNIGHT, assert_same_rows, encoded, sql_rows, wire_message, wire_name, write_tables
+from tests.support import (
+    MIDNIGHT,
+    SAME_NAME,
+    assert_same_rows,
+    encoded,
+    sql_rows,
+    wire_message,
+    wire_name,
+    wire_record,
+    write_tables,
+)
 
 HASHES = {1: hashlib.sha1, 2: hashlib.sha256, 4: hashlib.sha384}
 
@@ -62,3 +72,19 @@ def test_planted_incidents_are_flagged_and_a_server_that_is_always_poor_is_not(s
     flagged = response_anomalies(spark, data_dir).where("anomalous").select("target", "hour_ts", "symptoms")
     planted = {3: "timeout", 5: "error", 8: "slowness"}
     assert_same_rows(flagged, [("good", MIDNIGHT + hour * 3600, symptom) for hour, symptom in planted.items()])
+
+
+def test_an_hour_counts_the_zones_whose_keys_changed_in_it(spark, tmp_path):
+    def serving(msm_id: int, minute: int, *keys: bytes) -> tuple:
+        records = [wire_record(SAME_NAME, 48, b"\1\0\3\15" + key) for key in keys]
+        return (msm_id, 1, MIDNIGHT + minute * 60, None, "ns", None, {"abuf": encoded(wire_message("a.", records))})
+
+    rolling = {0: [b"old"], 60: [b"old"], 90: [b"old", b"new"], 120: [b"new", b"old"], 130: [], 180: [b"new"]}
+    data_dir = write_tables(
+        tmp_path,
+        zones=[(1, "a."), (2, "a.")],
+        measurements=[(zone_id, zone_id, "pubdelay", "dnskey", "ns", 0, True) for zone_id in (1, 2)],
+        raw_results=[row for at, keys in rolling.items() for row in (serving(1, at, *keys), serving(2, at, b"same"))],
+    )
+    hours = response_anomalies(spark, data_dir).orderBy("hour_ts").collect()
+    assert [row.rolling_zones for row in hours] == [0, 1, 0, 1]

@@ -90,7 +90,25 @@ def test_one_report_is_read_without_the_other_blocks(spark, work_dir, rows):
     workspace.publish_report("report", rows((-1, 0, "a"), (-1000, 0, "a"), (2**40, 0, "b")), ["msm_id", "ts"], "note")
     for file in Path(work_dir).glob("report/*/*/note=b/*.parquet"):
         file.write_text("made unreadable for the test")
-    assert_same_rows(workspace.published("report", msm_id=-1), [(-1, 0, "a")])
+    assert_same_rows(workspace.report("report", msm_id=-1), [(-1, 0, "a")])
+
+
+def test_one_zones_report_replaces_only_that_zone_even_when_it_is_empty(spark, work_dir, rows):
+    workspace = Workspace(spark, "unused", work_dir)
+
+    def publish(zone_id, *values):
+        workspace.publish_report("report", rows(*values).toDF("zone_id", "ts", "note"), ["zone_id"], zone_id=zone_id)
+
+    publish(1)
+    assert workspace.report("report").columns == ["zone_id", "ts", "note"]
+    publish(None, (1, 0, "fleet"), (-2, 0, "fleet"), (3, 0, "fleet"))
+    publish(-2, (-2, 0, "first"))
+    publish(-2, (-2, 1, "second"))
+    publish(3)
+    assert_same_rows(workspace.report("report"), [(1, 0, "fleet"), (-2, 1, "second")])
+    assert_same_rows(workspace.report("report", zone_id=-2), [(-2, 1, "second")])
+    publish(None, (3, 0, "anew"))
+    assert_same_rows(workspace.report("report"), [(3, 0, "anew")])
 
 
 def test_scratch_lies_in_the_shared_folder_and_goes_with_its_block(spark):
