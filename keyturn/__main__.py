@@ -36,6 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="the folder with the input tables")
         command.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
         command.add_argument("--format", default="parquet", choices=["parquet", "json"], help="of the output")
+        command.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for option in _options(job):
             read_as = _READ_AS[option.annotation.removesuffix(" | None")]
             command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **read_as)
@@ -49,10 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     job = jobs()[given.job]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
-    if "feed" in inspect.signature(job).parameters:
-        options["feed"] = Feed(**{option.name: options.pop(option.name) for option in _options(Feed)})
+    settings = {key: value for key, _, value in (setting.partition("=") for setting in given.conf)}
     try:
-        result = job(build_session(), given.data_dir, **options)
+        if "feed" in inspect.signature(job).parameters:
+            options["feed"] = Feed(**{option.name: options.pop(option.name) for option in _options(Feed)})
+        result = job(build_session(given.master, settings), given.data_dir, **options)
     except ValueError as refusal:
         parser.error(str(refusal))
     if given.output:

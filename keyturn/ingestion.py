@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,22 +10,26 @@ from keyturn.operators.fetching import results_due, with_fetch_start
 from keyturn.operators.responses import observations_in, read_responses, rejects_in, tag_results
 from keyturn.scope import Scope
 from keyturn.sources import result_files
-from keyturn.sources.dated_tables import ObservationTable
-from keyturn.sources.inputs import on_all_cores
+from keyturn.sources.dated_tables import ObservationTable, absent_from
+from keyturn.sources.inputs import input_edition, on_all_cores
 from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
 
 
 def downloaded_results(workspace: Workspace, folder: str | None = None) -> DataFrame:
-    """The usable results in a folder of JSON files, or else in the table of their lines laid out as files.
-
-    Bad lines and unusable results go to ``unusable_text``.
-    """
+    """The ``results_in_lines`` of a folder of JSON files, or else of the table of their lines laid out as files."""
+    spark = workspace.spark
     if folder is None:
-        folder = workspace.path(f"result_files/{uuid.uuid4().hex}")
-        result_files.write_lines(on_all_cores(workspace.input("result_lines")), folder)
-    parsed = materialize(result_files.parse_lines(result_files.read_lines(workspace.spark, folder)))
-    workspace.publish("unusable_text", result_files.unusable_text(parsed))
+        edition = input_edition(spark, workspace.data_dir, "result_lines")
+        files = result_files.LineFiles(spark, workspace.path("result_files"))
+        folder = files.folder_of(on_all_cores(workspace.input("result_lines")), edition)
+    return results_in_lines(workspace, result_files.read_lines(spark.read, folder))
+
+
+def results_in_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """The usable results in downloaded lines. Bad lines and unusable results are added to ``unusable_text``."""
+    parsed, kept = materialize(result_files.parse_lines(lines)), workspace.unusable_text
+    kept.append(absent_from(result_files.unusable_text(parsed), kept.read(), kept.schema.names))
     return result_files.usable_results(parsed)
 
 

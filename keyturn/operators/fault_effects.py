@@ -20,13 +20,10 @@ TOLERANCE = 0.0005
 MOST_STEPS = 500
 
 
-def failure_cells(observations: DataFrame) -> DataFrame:
-    """Per zone and shared address, the ``rate`` of SERVFAIL among deciding responses for the valid name."""
-    deciding = (F.col("query_type") == "valid") & F.col("return_code").isin("NOERROR", "SERVFAIL")
+def failure_cells(responses: DataFrame) -> DataFrame:
+    """Per zone and shared address, the ``rate`` of SERVFAIL among the responses that are that or NOERROR."""
     return (
-        observations.where(deciding)
-        .select("zone_id", "msm_id", "ts", "vp", "algorithm", "protocol", "flags", "key_tag", "return_code")
-        .distinct()
+        responses.where(F.col("return_code").isin("NOERROR", "SERVFAIL"))
         .groupBy("zone_id", vp_address(F.col("vp")).alias("address"))
         .agg(F.avg((F.col("return_code") == "SERVFAIL").cast("int")).alias("rate"))
         .where(~is_local(F.col("address")))

@@ -94,14 +94,22 @@ def trust_answers(slices: Slices, assigned: DataFrame) -> DataFrame:
     return trust_report(slices.hand_out(totals), COMMAND_REPORT)
 
 
-def request_sizes(requests: DataFrame, registry: DataFrame, observations: DataFrame) -> DataFrame:
-    """Add how many measurements each command ``selected``, and the ``observations`` and ``vps`` it covers."""
-    daily = observations.withColumn("width", F.lit(DAY_S).cast("long"))
-    slices = Slices(requests, daily)
-    identity = ["msm_id", "ts", "vp", "algorithm", "protocol", "flags", "key_tag", "return_code"]
-    distinct = daily.select(*ANALYSIS_KEY, "width", *identity).distinct()
+def _daily_ends(times: DataFrame) -> DataFrame:
+    """Each measurement's first and last ``ts`` of every day."""
+    days = times.groupBy("msm_id", midnight(F.col("ts")))
+    return days.agg(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts")).select("msm_id", "ts")
+
+
+def request_sizes(requests: DataFrame, registry: DataFrame, observations: DataFrame, times: DataFrame) -> DataFrame:
+    """Add how many measurements each command ``selected``, and the ``observations`` and ``vps`` it covers.
+
+    ``times`` has the ``msm_id`` and ``ts`` of at least those observations. It tells on which days to look.
+    """
+    day = F.lit(DAY_S).cast("long")
+    slices = Slices(requests, _daily_ends(times).join(registry, "msm_id").withColumn("width", day))
+    assigned = slices.assign(observations.withColumn("width", day))
     covered = (
-        slices.hand_out(slices.assign(distinct).groupBy(*slices.key, "bucket", "vp").count())
+        slices.hand_out(assigned.groupBy(*slices.key, "bucket", "vp").count())
         .groupBy("command_id")
         .agg(F.sum("count").alias("observations"), F.count_distinct("vp").alias("vps"))
     )

@@ -1,14 +1,14 @@
 """The graph of probes and the resolvers they share.
 
-A public resolver can serve a large part of all probes, so probes are never paired with each other and
-no address's probes are collected: every step is an aggregation, or a join back to one.
+A public resolver can serve a large part of all probes, and a roaming probe can meet many resolvers. So
+nothing is paired or collected per node: every step is an aggregation, or a join back to one.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import is_local
@@ -81,8 +81,11 @@ def _is_star_forest(links: DataFrame) -> bool:
 def covering_panel(uses: DataFrame) -> DataFrame:
     """A small set of probes that uses every shared address and of which none can be left out."""
     shared = uses.dropna()
-    panel = _without_spares(shared.join(_greedy_cover(shared), "prb_id", "left_semi"))
-    return panel.select("prb_id", "resolvers", "sole_resolvers").distinct()
+    return _without_spares(_uses_of(_greedy_cover(shared), shared))
+
+
+def _uses_of(probes: DataFrame, uses: DataFrame) -> DataFrame:
+    return join_node_values(uses, probes, "prb_id", "address")
 
 
 def _best_probe(*merits: Column | str) -> Column:
@@ -98,8 +101,9 @@ def _greedy_cover(uncovered: DataFrame) -> DataFrame:
     """
     picks = []
     while True:
+        gains = uncovered.groupBy("prb_id").agg(F.count("*").alias("gain"))
         winners = materialize(
-            uncovered.withColumn("gain", F.count("*").over(Window.partitionBy("prb_id")))
+            _uses_of(gains, uncovered)
             .groupBy("address")
             .agg(_best_probe("gain"), F.count("*").alias("choices"))
             .groupBy("best.prb_id", "best.gain")
@@ -108,7 +112,7 @@ def _greedy_cover(uncovered: DataFrame) -> DataFrame:
             .select("prb_id")
         )
         picks.append(winners)
-        covered = uncovered.join(winners, "prb_id", "left_semi").groupBy("address").count()
+        covered = _uses_of(winners, uncovered).groupBy("address").count()
         marked = join_node_values(uncovered, covered, "address", "prb_id", "left")
         uncovered = materialize(marked.where(F.col("count").isNull()).select(USE))
         if uncovered.isEmpty():
@@ -116,22 +120,20 @@ def _greedy_cover(uncovered: DataFrame) -> DataFrame:
 
 
 def _without_spares(panel: DataFrame) -> DataFrame:
-    """Thin a panel's uses out until each probe is the only one at some address.
+    """Thin a panel's uses out until each probe is the only one at some address, and return those probes.
 
     Each address keeps its best probe, preferring one that is needed anyway, so none loses its cover. The
     worst of the spare probes is nobody's best, so every pass drops at least one.
     """
-    of_probe = Window.partitionBy("prb_id")
     while True:
+        panel = materialize(panel)
         users = panel.groupBy("address").agg(F.count("*").alias("users"))
         rated = materialize(
-            join_node_values(panel, users, "address", "prb_id").select(
-                *USE,
-                F.count("*").over(of_probe).alias("resolvers"),
-                F.count_if(F.col("users") == 1).over(of_probe).alias("sole_resolvers"),
-            )
+            join_node_values(panel, users, "address", "prb_id")
+            .groupBy("prb_id")
+            .agg(F.count("*").alias("resolvers"), F.count_if(F.col("users") == 1).alias("sole_resolvers"))
         )
         if rated.where(F.col("sole_resolvers") == 0).isEmpty():
             return rated
-        kept = rated.groupBy("address").agg(_best_probe(F.col("sole_resolvers") > 0, "resolvers"))
-        panel = rated.join(kept.select("best.prb_id"), "prb_id", "left_semi").select(USE)
+        kept = _uses_of(rated, panel).groupBy("address").agg(_best_probe(F.col("sole_resolvers") > 0, "resolvers"))
+        panel = _uses_of(kept.select("best.prb_id").distinct(), panel)

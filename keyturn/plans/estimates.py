@@ -10,7 +10,6 @@ from keyturn.operators import sketches, traffic
 from keyturn.operators.responses import tag_results
 from keyturn.operators.visibility import DELAY_REPORT
 from keyturn.scope import Scope
-from keyturn.sources.schemas import PAYLOAD
 from keyturn.workspace import Workspace
 
 
@@ -23,8 +22,8 @@ def approx_key_visibility(spark: SparkSession, data_dir: str, *, work_dir: str |
 def approx_vp_reach(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Estimate the distinct vantage points per zone and day, and overall from the stored ``daily_vps`` alone."""
     workspace = Workspace(spark, data_dir, work_dir)
-    distinct = workspace.observations(Scope()).select("zone_id", "msm_id", "ts", "vp", *PAYLOAD.names).distinct()
-    return sketches.reach_rollup(workspace.publish("daily_vps", sketches.daily_vp_summaries(distinct)))
+    summaries = sketches.daily_vp_summaries(workspace.distinct_observations(Scope()))
+    return sketches.reach_rollup(workspace.publish("daily_vps", summaries))
 
 
 def approx_response_times(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -151,6 +151,6 @@ def load_observations(
 ) -> DataFrame:
     """Select the stored observations that analyses use, each once and placed in its time bucket."""
     scope = Scope(GOALS if goal is None else (goal,), zone_id, query_type, start_ts, stop_ts)
-    rows = Workspace(spark, data_dir, work_dir).bucketed(scope)
-    distinct = rows.select("zone_id", *TYPED_ROW.names, "key_class", "bucket").distinct()
-    return distinct.select("zone_id", *MEASUREMENT_KEY, "ts", "vp", "key_class", "key_tag", "return_code", "bucket")
+    workspace = Workspace(spark, data_dir, work_dir)
+    rows = workspace.distinct_observations(scope, "monitoring_goal", "query_type", "target", "key_class", "bucket")
+    return rows.select("zone_id", *MEASUREMENT_KEY, "ts", "vp", "key_class", "key_tag", "return_code", "bucket")

@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 def fault_attribution(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Split the failure rates on the valid test name into an effect per zone and one per shared resolver."""
-    observations = Workspace(spark, data_dir, work_dir).observations(Scope((TRUST_CHAIN,), query_type="valid"))
-    return fault_effects.fit_effects(fault_effects.failure_cells(observations))
+    responses = Workspace(spark, data_dir, work_dir).distinct_observations(Scope((TRUST_CHAIN,), query_type="valid"))
+    return fault_effects.fit_effects(fault_effects.failure_cells(responses))
 
 
 def propagation_curve_fit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,8 @@ def request_ranges(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """Resolve each reporting command to its time range, its measurements and the stored data it covers."""
     workspace = Workspace(spark, data_dir, work_dir)
     asked = commands.report_requests(workspace.commands())
-    sizes = requests.request_sizes(asked, workspace.registry(), workspace.observations(Scope()))
+    observations = workspace.distinct_observations(Scope(), "analysis")
+    sizes = requests.request_sizes(asked, workspace.registry(), observations, workspace.store.all_rows())
     return sizes.select("command_id", "zone_id", "goal", "from_ts", "to_ts", "selected", "observations", "vps")
 
 

@@ -19,16 +19,21 @@ def _totals(workspace: Workspace, scope: Scope = TRUST_SCOPE) -> DataFrame:
     return trust.family_totals(trust.vp_states(workspace.bucketed(scope)))
 
 
+def _responses(workspace: Workspace) -> DataFrame:
+    """Each response once. That matters where responses are counted; states do not depend on it."""
+    return workspace.distinct_observations(TRUST_SCOPE, "query_type", "target", "bucket")
+
+
 def rcode_counts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Count each vantage point's trust-chain responses per bucket, by test name and return code."""
-    responses = trust.distinct_responses(Workspace(spark, data_dir, work_dir).bucketed(TRUST_SCOPE))
+    responses = _responses(Workspace(spark, data_dir, work_dir))
     by_code = responses.groupBy("zone_id", *trust.VP_BUCKET, "query_type", "return_code")
     return by_code.agg(F.count("*").alias("responses"))
 
 
 def vp_trust_states(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Classify every vantage point in every bucket, with the response counts behind its state."""
-    return trust.vp_states(trust.distinct_responses(Workspace(spark, data_dir, work_dir).bucketed(TRUST_SCOPE)))
+    return trust.vp_states(_responses(Workspace(spark, data_dir, work_dir)))
 
 
 def trust_chain(

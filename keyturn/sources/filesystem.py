@@ -21,6 +21,11 @@ class SharedPath:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
+    def fingerprint(self) -> str:
+        """The number and total size of the files at or below this path, which change when rows are added."""
+        summary = self._fs.getContentSummary(self._path)
+        return f"{summary.getFileCount()}x{summary.getLength()}"
+
     def names(self, pattern: str) -> list[str]:
         """The names of what matches a glob pattern below this folder, which need not exist."""
         matches = self._fs.globStatus(self._path_type(self._path, pattern)) or []

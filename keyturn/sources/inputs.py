@@ -1,10 +1,10 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files. They are never changed."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files. No job changes them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyturn.sources.filesystem import reads_at_most
+from keyturn.sources.filesystem import SharedPath, reads_at_most
 from keyturn.sources.schemas import INPUT_TABLES
 
 # Up to this size Spark reads a table in a handful of tasks, however many cores are idle.
@@ -20,6 +20,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
+def input_edition(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A label for an input table's present content, so that what was derived from it is not reused once it grows."""
+    return SharedPath(spark, input_path(data_dir, name)).fingerprint()
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table over all cores ahead of costly work per row. A large one is left as it is."""
     if not reads_at_most(rows, _FEW_SPLITS_BYTES):

@@ -42,6 +42,7 @@ TYPED_ROW = struct(_SIGHTED, PAYLOAD)
 # Ingest also notes the zone. It is not part of a row's identity, and imported rows have none.
 OBSERVATION = struct(struct(zone_id=LONG), TYPED_ROW)
 REJECTED_RESPONSE = struct(msm_id=LONG, prb_id=LONG, ts=LONG, dst_addr=TEXT, abuf=TEXT, reason=TEXT)
+UNUSABLE_TEXT = struct(file=TEXT, text=TEXT, reason=TEXT)
 
 INPUT_TABLES = {
     "zones": struct(

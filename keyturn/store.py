@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from keyturn.operators.fetching import latest_times
 from keyturn.operators.payloads import parse_each_payload, parse_payloads
 from keyturn.scope import Scope, among_measurements
 from keyturn.sources.dated_tables import ObservationTable, absent_from, time_spans, within_spans
-from keyturn.sources.inputs import read_input
+from keyturn.sources.inputs import input_edition, read_input
 from keyturn.sources.schemas import JSON_ROW, TYPED_ROW
 from keyturn.sources.tables import Commit, Table
 
@@ -65,20 +65,26 @@ class Store:
     def import_given(self, goal: str | None = None) -> None:
         """Copy the input's rows, or those of one goal, into the typed table, unless that has been done.
 
-        Rows whose payload cannot be read go unchanged to ``unreadable_rows``.
+        Rows whose payload cannot be read go unchanged to ``unreadable_rows``. If the input has grown since
+        the last import, only the rows that are new are added.
         """
         unimported = self._unimported([goal] if goal else None)
         if unimported is None:
             return
-        label, parsed = f"{_IMPORT}-{goal}" if goal else _IMPORT, parse_payloads(unimported)
+        label, parsed = self._import_label(goal), parse_payloads(unimported)
         readable = parsed.where("readable").selectExpr("bigint(NULL) AS zone_id", *TYPED_ROW.names)
         unreadable = parsed.where("NOT readable").select(JSON_ROW.names)
+        unreadable = absent_from(unreadable, self.unreadable_rows.read(), JSON_ROW.names)
         side_by_side(
             self.spark,
             lambda: self.table.add(readable, label),
             lambda: self.unreadable_rows.append(unreadable, label),
         )
 
+    def is_imported(self, goals: Sequence[str]) -> bool:
+        """Whether the typed table has all rows of these goals. Then ``typed_rows`` gives none of them twice."""
+        return self._unimported(goals) is None
+
     def lacking(
         self, observations: DataFrame, goals: Sequence[str] = GOALS, msm_ids: Sequence[int] | None = None
     ) -> DataFrame:
@@ -94,7 +100,7 @@ class Store:
         """How far each measurement is stored. The answer is kept, so a call scans only what is new."""
         inherited = latest_times(self._given(), inherited=True)
         kept = Table(self.spark, f"{self.work_dir}/latest_stored", inherited.schema)
-        kept.append(inherited, label="store-0")
+        kept.append(inherited, label=f"input-{self._edition}")
         followed = kept.last_labelled("store")
         if fetches := self._fetches(followed):
             kept.append(latest_times(self.fetched(followed), inherited=False), label=f"store-{fetches[-1].number}")
@@ -103,14 +109,21 @@ class Store:
     def _given(self) -> DataFrame:
         return read_input(self.spark, self.data_dir, "measurement_data")
 
+    @cached_property
+    def _edition(self) -> str:
+        return input_edition(self.spark, self.data_dir, "measurement_data")
+
+    def _import_label(self, goal: str | None) -> str:
+        return f"{_IMPORT}-{self._edition}-{goal or 'all'}"
+
     def _fetches(self, after_version: int = 0) -> list[Commit]:
         return [c for c in self.table.live_commits() if c.number > after_version and not c.label.startswith(_IMPORT)]
 
     def _unimported(self, goals: Sequence[str] | None) -> DataFrame | None:
         """The input's rows, of ``goals`` or of any goal, whose import is not complete; ``None`` if it is."""
         labels = self.table.labels() & self.unreadable_rows.labels()
-        done = [goal for goal in GOALS if f"{_IMPORT}-{goal}" in labels]
-        if _IMPORT in labels or (goals and set(goals) <= set(done)):
+        done = [goal for goal in GOALS if self._import_label(goal) in labels]
+        if self._import_label(None) in labels or (goals and set(goals) <= set(done)):
             return None
         rows, goal = self._given(), F.col("monitoring_goal")
         rows = rows.where(goal.isin(*goals)) if goals else rows

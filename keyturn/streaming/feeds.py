@@ -16,13 +16,14 @@ from keyturn.scope import Scope
 from keyturn.sources.dated_tables import DatedTable
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_path
+from keyturn.sources.result_files import read_lines
 from keyturn.sources.schemas import INPUT_TABLES, struct
 from keyturn.sources.scratch import scratch_block
 from keyturn.sources.tables import KeyedTable, Table
 from keyturn.workspace import Workspace
 
 # The order in which a table's rows are replayed.
-_REPLAY_ORDER = {"raw_results": ["timestamp", "prb_id"], "measurement_data": ["ts", "vp"]}
+_REPLAY_ORDER = {"raw_results": "timestamp", "measurement_data": "ts", "result_lines": "line_id"}
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,9 @@ class Feed:
     """How a job gets its rows.
 
     By default the input table is replayed in about ``batches`` batches, and the stream ends with it. With
-    ``landing_dir``, the Parquet files that arrive in that folder are read instead, ``files_per_batch`` at
-    a time. The job then returns once it has caught up or, given a ``poll_interval`` such as ``1 minute``,
-    keeps running.
+    ``landing_dir``, the files that arrive in that folder are read instead, ``files_per_batch`` at a time:
+    downloads as text in place of ``result_lines``, and otherwise Parquet. The job then returns once it has
+    caught up or, given a ``poll_interval`` such as ``1 minute``, keeps running.
     """
 
     batches: int = 3
@@ -40,14 +41,20 @@ class Feed:
     files_per_batch: int = 1000
     poll_interval: str | None = None
 
+    def __post_init__(self) -> None:
+        if min(self.batches, self.files_per_batch) < 1:
+            raise ValueError("a feed needs at least one batch, of at least one file")
+
     def open(self, workspace: Workspace, table: str) -> DataFrame:
         """The stream of rows laid out like the input table ``table``."""
         folder, files_per_batch = self.landing_dir, self.files_per_batch
         if folder is None:
             folder, files = self._replayable(workspace, table)
             files_per_batch = max(1, math.ceil(files / self.batches))
-        reader = workspace.spark.readStream.schema(INPUT_TABLES[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+        reader = workspace.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if self.landing_dir and table == "result_lines":
+            return read_lines(reader, folder)
+        return reader.schema(INPUT_TABLES[table]).parquet(folder)
 
     def _replayable(self, workspace: Workspace, table: str) -> tuple[str, int]:
         """A folder with the table's rows and its number of files. Too few files to make batches are split."""
@@ -56,7 +63,9 @@ class Feed:
             return input_path(workspace.data_dir, table), files
         copy = Table(workspace.spark, workspace.path(f"feeds/{table}"))
         parts = self.batches * workspace.spark.sparkContext.defaultParallelism
-        in_time_order = input_files(copy.append(rows.repartitionByRange(parts, *_REPLAY_ORDER[table]), "split"))
+        # The row index spreads even copies of one row over several files.
+        placed = rows.select("*", "_metadata.row_index").repartitionByRange(parts, _REPLAY_ORDER[table], "row_index")
+        in_time_order = input_files(copy.append(placed.drop("row_index"), "split"))
         # Spark takes the oldest files first.
         first_ms = int(time.time() - len(in_time_order)) * 1000
         for place, file in enumerate(in_time_order):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.concurrency import side_by_side
-from keyturn.ingestion import ingest
+from keyturn.ingestion import ingest, results_in_lines
 from keyturn.model import OVERLAP_S
 from keyturn.sources.dated_tables import ObservationTable
 from keyturn.sources.schemas import RAW_RESULT
@@ -20,6 +20,10 @@ class StoreIngest(LiveView):
 
     name, source = "stream_ingest", "raw_results"
 
+    def run(self, feed: Feed) -> DataFrame:
+        self.workspace.store.import_given()
+        return super().run(feed)
+
     def merge(self, batch: DataFrame, label: str) -> None:
         ingest(self.workspace, batch, self.workspace.store.table, label)
 
@@ -28,6 +32,15 @@ class StoreIngest(LiveView):
         return table.read_commits([commit for commit in table.live_commits() if commit.label.startswith(self.name)])
 
 
+class DownloadIngest(StoreIngest):
+    """The same, from the text of downloaded files."""
+
+    name, source = "stream_result_files", "result_lines"
+
+    def merge(self, batch: DataFrame, label: str) -> None:
+        super().merge(results_in_lines(self.workspace, batch), label)
+
+
 class OnTimeObservations(LiveView):
     """Passes on each on-time observation once, and keeps late deliveries as they came."""
 
@@ -57,9 +70,14 @@ def stream_ingest(
 
     Returns the rows that the stream has appended, as far back as the store's last compaction.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
-    workspace.store.import_given()
-    return StoreIngest(workspace).run(feed)
+    return StoreIngest(Workspace(spark, data_dir, work_dir)).run(feed)
+
+
+def stream_result_files(
+    spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
+) -> DataFrame:
+    """Ingest downloaded JSON files as they arrive, like ``stream_ingest``. Bad text goes to ``unusable_text``."""
+    return DownloadIngest(Workspace(spark, data_dir, work_dir)).run(feed)
 
 
 def stream_dedup(

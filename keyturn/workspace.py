@@ -17,7 +17,7 @@ from keyturn.scope import TRUST_SCOPE, Scope, among_measurements
 from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.exports import DocumentTable, ReportTable
 from keyturn.sources.inputs import on_all_cores, read_input
-from keyturn.sources.schemas import INPUT_TABLES, REJECTED_RESPONSE
+from keyturn.sources.schemas import INPUT_TABLES, PAYLOAD, REJECTED_RESPONSE, UNUSABLE_TEXT
 from keyturn.sources.scratch import materialize, unused_path
 from keyturn.sources.tables import Table
 from keyturn.store import Store
@@ -41,6 +41,7 @@ class Workspace:
         self.registry_table = Table(spark, self.path("measurements"), INPUT_TABLES["measurements"])
         self.exclusion_table = Table(spark, self.path("excluded_vps"), INPUT_TABLES["excluded_vps"])
         self.rejected_responses = SetTable(spark, self.path("rejected_responses"), REJECTED_RESPONSE)
+        self.unusable_text = Table(spark, self.path("unusable_text"), UNUSABLE_TEXT)
 
     def path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
@@ -130,6 +131,15 @@ class Workspace:
         """``observations``, each placed in its time bucket."""
         return bucketed_observations(self._typed_rows(scope), self.registry(scope), self.exclusions())
 
+    def distinct_observations(self, scope: Scope, *columns: str) -> DataFrame:
+        """``observations`` for analyses that count rows: each once, with zone, identity and further ``columns``.
+
+        Only rows that are still JSON can repeat, in another spelling. An imported store needs no shuffle.
+        """
+        rows = self.bucketed(scope) if "bucket" in columns else self.observations(scope)
+        rows = rows.select("zone_id", "msm_id", "ts", "vp", *PAYLOAD.names, *columns)
+        return rows if self.store.is_imported(scope.goals) else rows.distinct()
+
     def sightings(self, *goals: str, bucketed: bool = False) -> DataFrame:
         """The observations of the given delay goals that show a key of the record type asked for."""
         scope = Scope(goals)

@@ -6,6 +6,7 @@ import pytest
 
 from keyturn.__main__ import build_parser, main
 from keyturn.catalog import jobs
+from keyturn.session import build_session
 from tests.support import assert_same_rows, sql_rows
 
 
@@ -30,3 +31,14 @@ def test_a_bad_argument_ends_with_its_reason(spark, odd_dir, capsys):
     with pytest.raises(SystemExit):
         main(["trust_status", "--data-dir", odd_dir, "--start-date", "yesterday"])
     assert "yyyy-MM-dd HH:mm" in capsys.readouterr().err
+
+
+def test_a_setting_that_was_given_is_not_replaced_by_the_default(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    default = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "77m")
+        assert build_session().conf.get(setting) == "77m"
+    finally:
+        spark.conf.unset(setting)
+    assert build_session().conf.get(setting) == default

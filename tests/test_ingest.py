@@ -58,6 +58,18 @@ def test_importing_goal_by_goal_ends_like_importing_at_once_and_keeps_unreadable
     assert unreadable.count() == sum(row[-2:] == (None, None) for row in sql_rows("parsed_rows", workspace.data_dir))
 
 
+def test_importing_an_input_that_has_grown_adds_just_the_new_rows(spark, tmp_path, work_dir):
+    def imported(*payloads: str) -> list[int]:
+        rows = [(1, "pubdelay", "ds", "ns", MIDNIGHT, "1_ns", payload) for payload in payloads]
+        data_dir = write_tables(tmp_path / f"edition-{len(rows)}", measurement_data=rows)
+        return sorted(row.key_tag for row in ingest.import_store(spark, data_dir, work_dir=work_dir).collect())
+
+    # The cut-off payloads are made up for the test.
+    assert imported('{"key_tag": 1}', '{"key') == [1]
+    assert imported('{"key_tag": 1}', '{"key', '{"key_tag":1}', '{"key_tag": 2}', "{") == [1, 2]
+    assert Workspace(spark, "unused", work_dir).store.unreadable_rows.read().count() == 2
+
+
 @pytest.mark.parametrize("table, write", [("unreadable_rows", 1), ("observations", 2)])
 def test_an_incremental_ingest_that_dies_midway_ends_with_the_same_store(workspace, table, write):
     with crash_at_write(workspace.path(table), write):

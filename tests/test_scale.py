@@ -14,6 +14,8 @@ from keyturn.joins import join_lookup
 from keyturn.plans.decoding import decode_messages
 from keyturn.plans.ingest import import_store, load_observations
 from keyturn.plans.visibility import vps_per_key
+from keyturn.scope import Scope
+from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, sql_rows
 
 JOBS = jobs()
@@ -47,6 +49,15 @@ def test_an_imported_store_is_read_by_folder_and_without_json(spark, odd_dir, wo
     assert "from_json" not in plan
 
 
+def test_an_imported_store_gives_each_row_once_without_a_shuffle(spark, odd_dir, work_dir):
+    workspace = Workspace(spark, odd_dir, work_dir)
+    from_json = workspace.distinct_observations(Scope())
+    workspace.store.import_given()
+    from_table = workspace.distinct_observations(Scope())
+    assert "hashpartitioning" not in plan_of(from_table)
+    assert_same_rows(from_table, from_json)
+
+
 def test_python_runs_once_per_message_and_nowhere_in_an_analysis(spark, odd_dir):
     assert plan_of(decode_messages(spark, odd_dir).where("well_formed")).count("parse_batch(") == 1
     assert "Python" not in plan_of(vps_per_key(spark, odd_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,8 @@ import pytest
 
 from keyturn.catalog import jobs
 from keyturn.streaming.failures import ExclusionProposals, stream_fresh_failures, stream_ground_truth
-from keyturn.streaming.feeds import Feed, LiveView
-from keyturn.streaming.ingest import stream_dedup
+from keyturn.streaming.feeds import Feed
+from keyturn.streaming.ingest import stream_dedup, stream_result_files
 from keyturn.streaming.sessions import stream_probe_sessions
 from keyturn.streaming.trust import stream_early_alerts
 from keyturn.workspace import Workspace
@@ -30,6 +31,7 @@ JOBS = jobs()
 # The table that each stream writes last in a batch, and which of its writes belongs to the second batch.
 LAST_WRITES = {
     "stream_ingest": ("observations", 3),
+    "stream_result_files": ("observations", 3),
     "stream_dedup": ("stream_dedup/observations", 2),
     "stream_visibility": ("stream_visibility/shares", 2),
     "stream_key_sightings": ("stream_key_sightings/sightings", 2),
@@ -54,7 +56,7 @@ def shuffled_dir(odd_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", sorted(view.name for view in LiveView.__subclasses__()))
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_unordered_batches_and_a_crash_within_one_change_nothing(spark, odd_dir, shuffled_dir, work_dir, name):
     table, write = LAST_WRITES[name]
     with crash_at_write(f"{work_dir}/{table}", write):
@@ -137,3 +139,22 @@ def test_late_deliveries_are_kept_for_a_backfill(spark, deliver, work_dir):
     assert {row.vp for row in deliver(stream_dedup, "raw_results", rows).collect()} == {"1_r", "3_r"}
     late = Workspace(spark, "unused", work_dir).published("stream_dedup/late_results")
     assert [(row.prb_id, row.result.abuf) for row in late.collect()] == [(2, answer["abuf"])]
+
+
+def test_downloads_are_ingested_as_they_land_and_their_bad_text_adds_up(spark, tmp_path, work_dir):
+    registry = [(1, 1, "trustchain", "valid", "4", 0, True)]
+    data_dir, landing = write_tables(tmp_path / "data", zones=[(1, "a.")], measurements=registry), tmp_path / "landing"
+    landing.mkdir()
+
+    def land(name: str, *times: int) -> list[int]:
+        answer = {"dst_addr": "r", "result": {"abuf": encoded(wire_message("a."))}}
+        results = [{"msm_id": 1, "prb_id": 7, "timestamp": ts, **answer} for ts in times]
+        # The error page is made up for the test.
+        (landing / name).write_text(f"{json.dumps(results)}\n<html>busy</html>\n")
+        added = stream_result_files(spark, data_dir, feed=Feed(landing_dir=str(landing)), work_dir=work_dir)
+        return sorted(row.ts for row in added.collect())
+
+    assert land("first.json", 10, 20) == [10, 20]
+    assert land("second.json", 20, 5) == [5, 10, 20]
+    kept = Workspace(spark, data_dir, work_dir).unusable_text.read().collect()
+    assert sorted(Path(row.file).name for row in kept) == ["first.json", "second.json"]
