@@ -7,7 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from keyturn.catalog import jobs
+from keyturn.catalog import Job, jobs
+from keyturn.onboarding import init_inputs
 from keyturn.session import build_session
 from keyturn.streaming.feeds import Feed
 
@@ -21,6 +22,10 @@ _READ_AS = {
 }
 
 
+def _commands() -> dict[str, Job]:
+    return {"init_inputs": init_inputs, **jobs()}
+
+
 def _options(function: Callable) -> list[inspect.Parameter]:
     """The optional parameters of a job, with those of its feed in place of the feed."""
     optional = (p for p in inspect.signature(function).parameters.values() if p.default is not p.empty)
@@ -30,7 +35,7 @@ def _options(function: Callable) -> list[inspect.Parameter]:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyturn", description="DNSSEC key-rollover analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in _commands().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         command.add_argument("--data-dir", required=True, help="the folder with the input tables")
@@ -49,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("keyturn").setLevel(logging.INFO)
     parser = build_parser()
     given = parser.parse_args(arguments)
-    job = jobs()[given.job]
+    job = _commands()[given.job]
     options = {option.name: getattr(given, option.name) for option in _options(job)}
     settings = {key: value for key, _, value in (setting.partition("=") for setting in given.conf)}
     try:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyturn.functions.times import midnight
 from keyturn.joins import join_lookup
 from keyturn.model import PUBLICATION
 from keyturn.operators.exclusions import ENTRY, entries
@@ -39,19 +40,26 @@ def stored_row_verdicts(parsed: DataFrame, registry: DataFrame, exclusions: Data
 def poll_coverage(results: DataFrame, registry: DataFrame) -> DataFrame:
     """Per measurement and probe: its polls, the longest gap between two, and how many fit in the gaps."""
     intervals = registry.select("msm_id", poll_interval().alias("interval"))
-    in_time = Window.partitionBy("msm_id", "prb_id").orderBy("timestamp")
+    polls = tag_results(results.select("msm_id", "prb_id", "timestamp"), intervals).distinct()
+    ts, pair = F.col("timestamp"), ["msm_id", "prb_id", "interval"]
+    alone = {"polls": F.lit(1), "first_ts": ts, "last_ts": ts, "longest_gap_s": F.lit(None), "missed": F.lit(0)}
+    days = _join_runs(polls.withColumns({"day": midnight(ts), **alone}), [*pair, "day"])
+    return _join_runs(days, pair).drop("interval")
+
+
+def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge the runs of polls that share ``keys``, adding the gaps between them."""
+    gap = F.col("first_ts") - F.lag("last_ts").over(Window.partitionBy(keys).orderBy("first_ts"))
     skipped = F.greatest(F.floor(F.col("gap") / F.col("interval") + 0.5) - 1, F.lit(0))
     return (
-        tag_results(results.select("msm_id", "prb_id", "timestamp"), intervals)
-        .distinct()
-        .withColumn("gap", F.col("timestamp") - F.lag("timestamp").over(in_time))
-        .groupBy("msm_id", "prb_id")
+        runs.withColumn("gap", gap)
+        .groupBy(keys)
         .agg(
-            F.count("*").alias("polls"),
-            F.min("timestamp").alias("first_ts"),
-            F.max("timestamp").alias("last_ts"),
-            F.max("gap").alias("longest_gap_s"),
-            F.sum(skipped).alias("missed"),
+            F.sum("polls").alias("polls"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max(F.greatest("longest_gap_s", "gap")).alias("longest_gap_s"),
+            F.sum(F.col("missed") + skipped).alias("missed"),
         )
     )
 

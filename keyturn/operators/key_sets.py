@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.keys import key_name
+from keyturn.operators.running import in_periods, without_repeats
 
 
 def _sorted_set(values: Column | str) -> Column:
@@ -91,11 +92,13 @@ def chain_breaks(seen: DataFrame) -> DataFrame:
         return _sorted_set(F.when(F.col("query_type") == record_type, F.col("key_tag")))
 
     ds_answer = F.when(F.array_size("ds_tags") > 0, F.struct("ts", "ds_tags"))
-    cached = F.last(ds_answer, ignorenulls=True).over(Window.partitionBy(resolver).orderBy("ts"))
+    cached = F.last(ds_answer, ignorenulls=True).over(Window.partitionBy(*resolver, "period").orderBy("ts"))
     return (
         seen.groupBy(*resolver, "ts", "ttl_ds")
         .agg(tags("dnskey").alias("dnskey_tags"), tags("ds").alias("ds_tags"))
+        .transform(in_periods, look_back=F.col("ttl_ds"))
         .withColumn("cached", cached)
+        .transform(without_repeats)
         .where((F.array_size("dnskey_tags") > 0) & (F.col("ts") - F.col("cached.ts") <= F.col("ttl_ds")))
         .where(~F.arrays_overlap("dnskey_tags", "cached.ds_tags"))
         .select(*resolver, "ts", F.col("cached.ts").alias("ds_ts"), "dnskey_tags", "cached.ds_tags")

@@ -21,9 +21,12 @@ from keyturn.operators.commands import (
 )
 from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.fetching import is_behind
-from keyturn.operators.requests import Slices
+from keyturn.operators.observations import usable_observations
+from keyturn.operators.requests import COMMAND_REPORT
 from keyturn.operators.running import accumulate
-from keyturn.operators.trust import is_unreliable, vp_states
+from keyturn.operators.slices import Slices
+from keyturn.operators.trust import family_totals, is_unreliable, trust_report, vp_states
+from keyturn.operators.visibility import key_counts, visibility_report
 from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
 
@@ -31,7 +34,7 @@ from keyturn.sources.scratch import materialize
 BEFORE, NEVER = -1, 2**63 - 1
 
 # What the reports need of an observation, with the turns of its measurement's start and of its own fetch.
-STAMPED_OBSERVATION = [
+_STAMPED_OBSERVATION = [
     *(*ANALYSIS_KEY, "width", "query_type", "target", "ts", "vp"),
     *("key_class", "key_tag", "return_code", "started", "fetched"),
 ]
@@ -87,6 +90,15 @@ def with_fetch_turn(observations: DataFrame, fetches: DataFrame) -> DataFrame:
     return observations.join(first_turns.drop("observed"), ["msm_id", "ts"])
 
 
+def requested_observations(
+    requests: DataFrame, typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame
+) -> DataFrame:
+    """The ``usable_observations`` between the earliest start and the latest end of their analysis' requests."""
+    reach = requests.groupBy(ANALYSIS_KEY).agg(F.min("from_ts").alias("earliest"), F.max("to_ts").alias("latest"))
+    observations = usable_observations(typed_rows, registry.join(reach, ANALYSIS_KEY), exclusions)
+    return observations.where("ts BETWEEN earliest AND latest").select(_STAMPED_OBSERVATION)
+
+
 def with_visibility(observations: DataFrame, findings: DataFrame | None) -> DataFrame:
     """Add ``first_turn`` and ``last_turn``, between which an observation is stored, registered and accepted."""
     visible = observations.withColumn("first_turn", F.greatest("started", "fetched"))
@@ -111,6 +123,19 @@ def exclusion_history(ground_truths: DataFrame, observations: DataFrame) -> Data
             return findings
 
 
+def visibility_reports(requests: DataFrame, visible: DataFrame) -> DataFrame:
+    """Each command's publication or propagation report, from the rows of ``with_visibility`` that it sees."""
+    slices = Slices(requests, visible, by_turn=True)
+    return visibility_report(slices.hand_out(key_counts(slices.assign(visible), slices.key)), COMMAND_REPORT)
+
+
+def trust_reports(requests: DataFrame, visible: DataFrame) -> DataFrame:
+    """Each command's trust-chain report, likewise."""
+    slices = Slices(requests, visible, by_turn=True)
+    totals = family_totals(vp_states(slices.assign(visible), slices.key), slices.key)
+    return trust_report(slices.hand_out(totals), COMMAND_REPORT)
+
+
 def journal_entries(
     log: DataFrame, registry: DataFrame, fetched: DataFrame, findings: DataFrame, report_rows: DataFrame
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Answering many commands at once, each over its own time range.
+"""Answering many commands at once, each over its own time range; see ``slices`` for the terms.
 
-Joining commands to observations by range would repeat a zone's rows once per command. Instead each
-range is cut into *slices*: its buckets, clipped at its two ends. Commands share all their unclipped
-slices, so the work is done once per distinct slice and the results are handed out afterwards.
+Distinct VPs do not add up over segments. But a VP has exactly one first segment in any slice it appears in:
+the one whose predecessor lies before the slice. So each VP's segments are linked to their predecessors, VPs
+with equal links are counted together, and only those counts meet the slices. The observations are shuffled
+the same way for one command as for thousands.
 """
 
 from __future__ import annotations
@@ -10,94 +11,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyturn.functions.times import bucket_start, midnight
-from keyturn.joins import join_lookup
+from keyturn.functions.grouping import hash_first
+from keyturn.functions.times import midnight
 from keyturn.model import ANALYSIS_KEY, DAY_S
-from keyturn.operators.observations import usable_observations
-from keyturn.operators.trust import family_totals, trust_report, vp_states
-from keyturn.operators.visibility import key_counts, visibility_report
-from keyturn.sources.scratch import materialize
+from keyturn.operators.slices import Slices
+from keyturn.operators.trust import OUTCOMES, classify, family_totals, is_outcome, trust_report
+from keyturn.operators.visibility import CELL, visibility_report
 
 COMMAND_REPORT = ["command_id"]
 
+_ANALYSIS = [*ANALYSIS_KEY, "width"]
 
-def requested_observations(
-    requests: DataFrame, typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame
-) -> DataFrame:
-    """The ``usable_observations`` between the earliest start and the latest end of their analysis' requests."""
-    reach = requests.groupBy(ANALYSIS_KEY).agg(F.min("from_ts").alias("earliest"), F.max("to_ts").alias("latest"))
-    observations = usable_observations(typed_rows, registry.join(reach, ANALYSIS_KEY), exclusions)
-    return observations.where("ts BETWEEN earliest AND latest").drop("earliest", "latest")
 
+def _opens_slice(predecessor: str) -> Column:
+    return F.col(predecessor).isNull() | (F.col(predecessor) < F.col("slice_start"))
 
-class Slices:
-    """The slices of ``requests``, on the days for which there are ``observations``.
 
-    With ``by_turn``, commands see different data and so share nothing: each has a ``turn`` and sees the
-    observations for which it lies from ``first_turn`` to ``last_turn``.
-    """
+def _newcomers(predecessor: str) -> Column:
+    """Aggregate: the ``vps`` for which a segment is the first in its slice."""
+    return F.sum(F.when(_opens_slice(predecessor), F.col("vps")).otherwise(0))
+
+
+def visibility_answers(slices: Slices, observations: DataFrame) -> DataFrame:
+    """Each command's publication or propagation report."""
+    series, cell = [*_ANALYSIS, "target", "key_class"], [*slices.key, *CELL]
+    of_vp = Window.partitionBy(*hash_first(*series, "stretch", "vp"))
+    by_time, by_key = of_vp.orderBy("segment", "key_tag"), of_vp.orderBy("key_tag", "segment")
+    key_before = F.when(F.lag("key_tag").over(by_key) == F.col("key_tag"), F.lag("segment").over(by_key))
+    links = (
+        slices.locate(observations)
+        .withColumns({"class_before": F.lag("segment").over(by_time), "key_before": key_before})
+        .groupBy(*series, "key_tag", "segment", "class_before", "key_before")
+        .agg(F.count("*").alias("vps"))
+    )
+    counts = (
+        slices.assign(links, "segment")
+        .groupBy(*cell, "key_tag")
+        .agg(_newcomers("key_before").alias("probes"), _newcomers("class_before").alias("responders"))
+        .withColumn("responders", F.sum("responders").over(Window.partitionBy(cell)))
+    )
+    return visibility_report(slices.hand_out(counts), COMMAND_REPORT)
+
+
+def _trust_links(slices: Slices, observations: DataFrame) -> DataFrame:
+    """Each VP's segments, with the one ``before`` and, under each outcome's name, where it next has that."""
+    resolver = [*_ANALYSIS, "stretch", "target", "vp"]
+    backwards = Window.partitionBy(resolver).orderBy(F.desc("segment"))
+    next_at = {name: F.min(F.when(F.col(name), F.col("segment"))).over(backwards) for name in OUTCOMES}
+    return (
+        slices.locate(observations)
+        .groupBy(*resolver, "segment")
+        .agg(*(F.bool_or(is_outcome(name)).alias(name) for name in OUTCOMES))
+        .withColumns({**next_at, "before": F.lead("segment").over(backwards)})
+    )
+
+
+def _states_in_slices(slices: Slices, links: DataFrame) -> DataFrame:
+    """Classify a VP at its first segment in a slice, by the outcomes that it next has before the slice ends."""
+    had = {name: F.expr(f"if({name} <= slice_stop, 1, 0)") for name in OUTCOMES}
+    return classify(slices.assign(links, "segment").where(_opens_slice("before")).withColumns(had))
+
 
-    def __init__(self, requests: DataFrame, observations: DataFrame, by_turn: bool = False) -> None:
-        turn, stamps = (["turn"], ["first_turn", "last_turn"]) if by_turn else ([], [])
-        self.key = [*ANALYSIS_KEY, *turn, "slice_start", "slice_stop"]
-        self._visible = F.col("turn").between(*map(F.col, stamps)) if by_turn else F.lit(True)
-        start, stop, width, bucket = map(F.col, ("from_ts", "to_ts", "width", "bucket"))
-        days = observations.groupBy(*ANALYSIS_KEY, *stamps, "width", midnight(F.col("ts")).alias("day")).agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-        )
-        first, last = F.greatest(start, "first_ts"), F.least(stop, "last_ts")
-        ends = (bucket_start(end, width, F.col("origin")) for end in (first, last))
-        self._of_commands = materialize(
-            requests.join(days, ANALYSIS_KEY)
-            .where((first <= last) & self._visible)
-            # A range that overlaps a day's rows either holds one of them or lies within that day.
-            .withColumn("origin", F.min("day").over(Window.partitionBy("command_id")))
-            .withColumn("bucket", F.explode(F.sequence(*ends, width)))
-            .withColumn("slice_start", F.greatest(bucket, start))
-            .withColumn("slice_stop", F.least(bucket + width - 1, stop))
-            .select("command_id", *self.key, "bucket", "width")
-            .distinct()
-        )
-
-    def assign(self, observations: DataFrame) -> DataFrame:
-        """Each observation once per distinct slice that holds it, with the slice's ``key`` and ``bucket``."""
-
-        def step(time: str) -> Column:
-            return bucket_start(F.col(time), F.col("width"))
-
-        # A slice is at most one width long, so it touches at most two steps of a grid of that width.
-        slices = (
-            self._of_commands.drop("command_id")
-            .distinct()
-            .withColumn("step", F.explode(F.array_distinct(F.array(step("slice_start"), step("slice_stop")))))
-            .drop("width")
-        )
-        stepped = observations.drop("bucket").withColumn("step", step("ts"))
-        near = join_lookup(stepped, slices, [*ANALYSIS_KEY, "step"], ["vp"])
-        return near.where(F.col("ts").between(F.col("slice_start"), F.col("slice_stop")) & self._visible)
-
-    def hand_out(self, per_slice: DataFrame) -> DataFrame:
-        """Turn results per slice into results per ``command_id``."""
-        owners = self._of_commands.drop("width")
-        results = [name for name in per_slice.columns if name not in self.key]
-        return per_slice.join(owners, [*self.key, "bucket"]).select("command_id", *results)
-
-
-def visibility_answers(slices: Slices, assigned: DataFrame) -> DataFrame:
-    """Each command's publication or propagation report, from observations assigned to its slices."""
-    return visibility_report(slices.hand_out(key_counts(assigned, slices.key)), COMMAND_REPORT)
-
-
-def trust_answers(slices: Slices, assigned: DataFrame) -> DataFrame:
-    """Each command's trust-chain report, from observations assigned to its slices."""
-    totals = family_totals(vp_states(assigned, slices.key), slices.key)
-    return trust_report(slices.hand_out(totals), COMMAND_REPORT)
-
-
-def _daily_ends(times: DataFrame) -> DataFrame:
-    """Each measurement's first and last ``ts`` of every day."""
-    days = times.groupBy("msm_id", midnight(F.col("ts")))
-    return days.agg(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts")).select("msm_id", "ts")
+def requested_states(slices: Slices, observations: DataFrame) -> DataFrame:
+    """The state of every VP in every slice and IP family in which it answered."""
+    return _states_in_slices(slices, _trust_links(slices, observations))
+
+
+def trust_answers(slices: Slices, observations: DataFrame) -> DataFrame:
+    """Each command's trust-chain report."""
+    alike = _trust_links(slices, observations).groupBy(*_ANALYSIS, "target", "segment", "before", *OUTCOMES)
+    states = _states_in_slices(slices, alike.agg(F.count("*").alias("vps")))
+    return trust_report(slices.hand_out(family_totals(states, slices.key, weight="vps")), COMMAND_REPORT)
 
 
 def request_sizes(requests: DataFrame, registry: DataFrame, observations: DataFrame, times: DataFrame) -> DataFrame:
@@ -105,13 +89,29 @@ def request_sizes(requests: DataFrame, registry: DataFrame, observations: DataFr
 
     ``times`` has the ``msm_id`` and ``ts`` of at least those observations. It tells on which days to look.
     """
+    ends = times.groupBy("msm_id", midnight(F.col("ts"))).agg(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts"))
     day = F.lit(DAY_S).cast("long")
-    slices = Slices(requests, _daily_ends(times).join(registry, "msm_id").withColumn("width", day))
-    assigned = slices.assign(observations.withColumn("width", day))
+    slices = Slices(requests, ends.join(registry, "msm_id").withColumn("width", day))
+    links = (
+        slices.locate(observations.withColumn("width", day))
+        .groupBy(*_ANALYSIS, "vp", "segment")
+        .agg(F.count("*").alias("observations"))
+        .withColumn("before", F.lag("segment").over(Window.partitionBy(*_ANALYSIS, "vp").orderBy("segment")))
+        .groupBy(*_ANALYSIS, "segment", "before")
+        .agg(F.sum("observations").alias("observations"), F.count("*").alias("vps"))
+    )
+    # A range has a slice per day, so a VP is new only if it was last heard from before the whole range.
+    per_slice = (
+        slices.assign(links, "segment")
+        .withColumn("before", F.when(_opens_slice("before"), F.col("before")).otherwise(F.col("slice_start")))
+        .groupBy(*slices.key, "bucket", "before")
+        .agg(F.sum("observations").alias("observations"), F.sum("vps").alias("vps"))
+    )
     covered = (
-        slices.hand_out(assigned.groupBy(*slices.key, "bucket", "vp").count())
+        slices.hand_out(per_slice)
+        .join(requests.select("command_id", F.col("from_ts").alias("slice_start")), "command_id")
         .groupBy("command_id")
-        .agg(F.sum("count").alias("observations"), F.count_distinct("vp").alias("vps"))
+        .agg(F.sum("observations").alias("observations"), _newcomers("before").alias("vps"))
     )
     selected = registry.groupBy(ANALYSIS_KEY).agg(F.count("*").alias("selected"))
     return (

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyturn.functions.grouping import hash_first
 from keyturn.functions.shares import percent
 from keyturn.functions.times import midnight
 from keyturn.joins import join_lookup
 from keyturn.model import DNS_KEY, PROPAGATION, PUBLICATION
 from keyturn.operators.registry import record_ttl
+from keyturn.operators.running import changes
 from keyturn.operators.timelines import RECORD_SET, new_keys, published_lives
 from keyturn.operators.trust import classified_total, count_states
 from keyturn.operators.visibility import key_counts
@@ -189,15 +189,10 @@ def lingering_keys(seen: DataFrame, timeline: DataFrame) -> DataFrame:
 def lost_keys(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     """The VPs whose answer lacked a new, still published key right after one that had it."""
     keys = _with_bits(new_keys(timeline, still_published=True))
-    in_time = Window.partitionBy(*hash_first(*OBSERVER, "word")).orderBy("ts")
-    losses = (
-        _shown_bits(keys, seen, per=["ts"], period=F.lit(True))
-        .withColumn("lost", F.lag("shown").over(in_time).bitwiseAND(F.bitwise_not("shown")))
-        .where("lost != 0")
-    )
+    answers = _shown_bits(keys, seen, per=["ts"], period=F.lit(True))
     return (
-        join_lookup(losses, keys, [*RECORD_SET, "word"], ["vp"])
-        .where("lost & bit != 0")
+        join_lookup(changes(answers, [*OBSERVER, "word"], "shown"), keys, [*RECORD_SET, "word"], ["vp"])
+        .where("previous & ~shown & bit != 0")
         .groupBy(*DNS_KEY, "monitoring_goal", "target", "vp")
         .agg(F.count("*").alias("regressions"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     )

@@ -1,13 +1,15 @@
-"""Running aggregates over a history that is too long for one task."""
+"""Following a key through time without sorting its whole history in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyturn.functions.times import midnight
+from keyturn.functions.grouping import hash_first
+from keyturn.functions.times import bucket_start, midnight
+from keyturn.model import DAY_S
 from keyturn.sources.scratch import materialize
 
 
@@ -31,3 +33,35 @@ def accumulate(
         .where(F.col("carried").isNull())
         .select(rows.columns)
     )
+
+
+def in_periods(rows: DataFrame, look_back: Column) -> DataFrame:
+    """Add a ``period`` to partition a window by, for rows that depend on the last ``look_back`` seconds only.
+
+    A row that close to the end of its period is repeated in the next one. ``without_repeats`` undoes that.
+    """
+    ts, length = F.col("ts"), F.greatest(look_back, F.lit(DAY_S))
+    periods = F.sequence(bucket_start(ts, length), bucket_start(ts + look_back, length), length)
+    return rows.withColumn("period", F.explode(periods))
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The rows of ``in_periods`` that are in their own period."""
+    return rows.where("ts >= period").drop("period")
+
+
+def changes(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The rows whose non-null ``value`` differs from that of their key's row before, given as ``previous``.
+
+    Each day first drops the rows that equal both neighbours, so only the ends of steady runs meet in one task.
+    """
+    in_day = Window.partitionBy(*hash_first(*keys, "day")).orderBy("ts")
+    steady = (F.lag(value).over(in_day) == F.col(value)) & (F.lead(value).over(in_day) == F.col(value))
+    return (
+        rows.withColumn("day", midnight(F.col("ts")))
+        .withColumn("steady", steady)
+        .where("steady IS NOT TRUE")
+        .withColumn("previous", F.lag(value).over(Window.partitionBy(*keys).orderBy("ts")))
+        .where(F.col("previous") != F.col(value))
+        .drop("day", "steady")
+    )

@@ -38,12 +38,15 @@ STATE_OUTCOMES = {
 }
 
 
+def is_outcome(name: str) -> Column:
+    """Whether a response is the named one of ``OUTCOMES``."""
+    test_name, code = OUTCOMES[name]
+    return F.expr(f"query_type = '{test_name}' AND return_code = '{code}'")
+
+
 def outcome_counts(observations: DataFrame, report: Sequence[str], *also: Column) -> DataFrame:
     """Per bucket, target and VP, a count for each of ``OUTCOMES``, and any further aggregates."""
-    counts = (
-        F.expr(f"count_if(query_type = '{test_name}' AND return_code = '{code}') AS {outcome}")
-        for outcome, (test_name, code) in OUTCOMES.items()
-    )
+    counts = (F.count_if(is_outcome(name)).alias(name) for name in OUTCOMES)
     return observations.groupBy(*report, *VP_BUCKET).agg(*counts, *also)
 
 
@@ -82,11 +85,17 @@ def classified_total() -> Column:
     return F.expr(" + ".join(REPORTED_STATES))
 
 
-def family_totals(states: DataFrame, report: Sequence[str] = ZONE_REPORT) -> DataFrame:
-    """Per observed bucket a row for each IP family, seen or not, with its VPs per state and their ``total``."""
+def family_totals(states: DataFrame, report: Sequence[str] = ZONE_REPORT, weight: str = "1") -> DataFrame:
+    """Per observed bucket a row for each IP family, seen or not, with its VPs per state and their ``total``.
+
+    Where a row of ``states`` stands for several VPs, ``weight`` names the column with their number.
+    """
 
     def totals(family: str) -> Column:
-        counts = (F.expr(f"count_if(target = '{family}' AND state = '{s}') AS {s}") for s in REPORTED_STATES)
+        counts = (
+            F.expr(f"sum(if(target = '{family}' AND state = '{state}', {weight}, 0)) AS {state}")
+            for state in REPORTED_STATES
+        )
         return F.struct(F.lit(family).alias("target"), *counts)
 
     return (

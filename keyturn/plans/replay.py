@@ -11,7 +11,7 @@ from keyturn import ingestion
 from keyturn.concurrency import side_by_side
 from keyturn.functions.times import in_range
 from keyturn.model import DELAY_GOALS, GROUND_TRUTH
-from keyturn.operators import commands, replay, requests
+from keyturn.operators import commands, replay
 from keyturn.operators.fetching import results_due
 from keyturn.operators.registry import registered_measurements
 from keyturn.plans.requests import ANSWER_ORDER
@@ -63,8 +63,8 @@ class _Replay:
         findings = self._record("exclusions", replay.exclusion_history(ground_truths, on_trust))
         key_rows, trust_rows = side_by_side(
             workspace.spark,
-            lambda: self._report("visibility_reports", requests.visibility_answers, on_keys, findings),
-            lambda: self._report("trust_reports", requests.trust_answers, on_trust, findings),
+            lambda: self._report("visibility_reports", replay.visibility_reports, on_keys, findings),
+            lambda: self._report("trust_reports", replay.trust_reports, on_trust, findings),
         )
 
         side_by_side(
@@ -97,14 +97,12 @@ class _Replay:
         """The stored and fetched rows in ``scope`` that a command may ask for, read once for all later steps."""
         held = self.workspace.store.typed_rows(scope).withColumn("fetched", F.lit(replay.BEFORE).cast("long"))
         rows = held.unionByName(fetched.where(scope.covers_observation()).drop("zone_id"))
-        requested = requests.requested_observations(self.requests, rows, registry, self.workspace.exclusions())
-        return materialize(requested.select(replay.STAMPED_OBSERVATION))
+        return materialize(replay.requested_observations(self.requests, rows, registry, self.workspace.exclusions()))
 
     def _report(
         self, name: str, answers: Callable[..., DataFrame], observations: DataFrame, findings: DataFrame
     ) -> DataFrame:
         """Write the status commands' reports of one kind, and return the ``command_id`` of each of their rows."""
-        visible = replay.with_visibility(observations, findings)
-        slices = requests.Slices(commands.with_task(self.requests, "status"), visible, by_turn=True)
+        rows = answers(commands.with_task(self.requests, "status"), replay.with_visibility(observations, findings))
         reports = ReportTable(self.workspace.spark, self.workspace.path(f"replay/{name}"), ANSWER_ORDER)
-        return reports.append(answers(slices, slices.assign(visible)), self.label).select("command_id")
+        return reports.append(rows, self.label).select("command_id")

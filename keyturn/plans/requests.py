@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyturn.ingestion import fetch_starts
 from keyturn.model import DELAY_GOALS
 from keyturn.operators import commands, fetching, requests
+from keyturn.operators.slices import Slices
 from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.workspace import Workspace
 
@@ -14,11 +15,10 @@ from keyturn.workspace import Workspace
 ANSWER_ORDER = ["command_id", "bucket"]
 
 
-def _sliced_status(workspace: Workspace, scope: Scope) -> tuple[requests.Slices, DataFrame]:
+def _sliced_status(workspace: Workspace, scope: Scope) -> tuple[Slices, DataFrame]:
     observations = workspace.observations(scope)
     asked = commands.report_requests(commands.with_task(workspace.commands(), "status"))
-    slices = requests.Slices(asked, observations)
-    return slices, slices.assign(observations)
+    return Slices(asked, observations), observations
 
 
 def request_ranges(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

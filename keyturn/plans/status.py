@@ -17,7 +17,8 @@ from keyturn.ingestion import fetch_missing
 from keyturn.model import GROUND_TRUTH, PROPAGATION, PUBLICATION, TRUST_CHAIN
 from keyturn.operators import charts, commands, documents, trust, visibility
 from keyturn.operators.exclusions import unreliable_vps
-from keyturn.operators.requests import Slices
+from keyturn.operators.requests import requested_states
+from keyturn.operators.slices import Slices
 from keyturn.operators.visibility import DELAY_REPORT
 from keyturn.plans.trust import TRUST_ORDER, trust_chain
 from keyturn.plans.visibility import CHART_ORDER, REPORT_ORDER
@@ -135,7 +136,7 @@ def trust_after_ground_truth(spark: SparkSession, data_dir: str, *, work_dir: st
     """Carry out all ground-truth commands, each over its own range, then report the trust chain without noise."""
     workspace = Workspace(spark, data_dir, work_dir)
     requests = commands.report_requests(commands.with_task(workspace.commands(), GROUND_TRUTH))
-    observations = _up_to_date(workspace, TRUST_SCOPE)
-    slices = Slices(requests, observations)
-    workspace.exclude(unreliable_vps(trust.vp_states(slices.assign(observations), slices.key)))
+    fetch_missing(workspace, TRUST_SCOPE)
+    observations = workspace.observations(TRUST_SCOPE)
+    workspace.exclude(unreliable_vps(requested_states(Slices(requests, observations), observations)))
     return trust_chain(spark, data_dir, work_dir=workspace.work_dir)

@@ -1,0 +1,59 @@
+"""Reading one table from many SQLite files, each cut into ranges of row ids so that no task holds a whole one.
+
+Executors open the files themselves, read-only, so these must lie on a file system that all of them mount.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+import sys
+from collections.abc import Iterator
+from contextlib import closing
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Executors get this module along with the task, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RANGE_ROWS = 100_000
+
+
+def read_sqlite_table(databases: DataFrame, table: str, schema: StructType, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """``table`` from every file whose ``uri`` is listed in ``databases``, each row with its file's ``zone_id``.
+
+    SQLite lets any column hold any type. Values that do not fit ``schema`` become null.
+    """
+    columns = [name for name in schema.names if name != "zone_id"]
+    as_text = ", ".join(f"CAST({name} AS TEXT)" for name in columns)
+
+    @F.udf("struct<first: long, last: long>", useArrow=True)
+    def row_ids(uri: str) -> tuple:
+        return _query(uri, f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})")[0]
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            wanted = f"rowid BETWEEN {part['first']} AND {part['first']} + {range_rows - 1}"
+            if rows := _query(part["uri"], f"SELECT '{part['zone_id']}', {as_text} FROM {table} WHERE {wanted}"):
+                values = [pa.array(column, pa.string()) for column in zip(*rows, strict=True)]
+                yield pa.record_batch(values, ["zone_id", *columns])
+
+    ranges = databases.select("zone_id", "uri", F.inline(F.array(row_ids("uri")))).select(
+        "zone_id", "uri", F.explode(F.sequence("first", "last", F.lit(range_rows))).alias("first")
+    )
+    return (
+        ranges.repartition(databases.sparkSession.sparkContext.defaultParallelism)
+        .mapInArrow(read_ranges, ", ".join(f"{name} string" for name in ["zone_id", *columns]))
+        .select(*(F.col(field.name).try_cast(field.dataType) for field in schema))
+    )
+
+
+def _query(uri: str, sql: str) -> list[tuple]:
+    try:
+        with closing(sqlite3.connect(f"{uri}?mode=ro", uri=True)) as database:
+            return database.execute(sql).fetchall()
+    except sqlite3.Error as error:
+        raise OSError(f"cannot read {uri}: {error}") from error

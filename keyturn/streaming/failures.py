@@ -9,6 +9,7 @@ from keyturn.model import OVERLAP_S, TRUST_CHAIN
 from keyturn.operators import trust
 from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.observations import with_epoch_buckets
+from keyturn.operators.running import in_periods, without_repeats
 from keyturn.operators.trust_history import RESOLVER
 from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
@@ -100,11 +101,13 @@ class FreshFailures(LiveView):
         arrived = self.polls.append(batch, label)
         reach = arrived.groupBy("zone_id").agg(F.min(ts - ttl).alias("span_start"), F.max(ts + ttl).alias("span_stop"))
         # Within a second the failure sorts first, so a success counts only if it is strictly earlier.
-        in_time = Window.partitionBy(RESOLVER).orderBy(ts, F.desc("failed"))
+        in_time = Window.partitionBy(*RESOLVER, "period").orderBy(ts, F.desc("failed"))
         found = (
             self.polls.within(reach)
             .distinct()
+            .transform(in_periods, look_back=ttl)
             .withColumn("last_good_ts", F.max(F.when(~F.col("failed"), ts)).over(in_time))
+            .transform(without_repeats)
             .where(F.col("failed") & (ts - last_good <= ttl))
             .select(self.failures.schema.names)
         )

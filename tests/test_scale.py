@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyturn.catalog import jobs
 from keyturn.definitions import defined_names
 from keyturn.joins import join_lookup
+from keyturn.operators.slices import Slices
 from keyturn.plans.decoding import decode_messages
 from keyturn.plans.ingest import import_store, load_observations
 from keyturn.plans.visibility import vps_per_key
@@ -91,6 +92,14 @@ def test_adaptive_execution_can_split_copies_of_one_row_which_no_salt_can(spark)
     assert max(per_task) < 400_000 / 3
 
 
+def test_overlapping_commands_do_not_multiply_the_observations(spark):
+    analysis = ["1L AS zone_id", "'trustchain' AS analysis"]
+    requests = spark.range(300).selectExpr(*analysis, "id AS command_id", "id * 7 AS from_ts", "id * 7 + 8400 AS to_ts")
+    observations = spark.range(-50, 12_000).selectExpr(*analysis, "7200L AS width", "id AS ts", "'1_a' AS vp")
+    located = Slices(requests, observations).locate(observations)
+    assert sorted(row.ts for row in located.collect()) == list(range(299 * 7 + 8401))
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(no_broadcast, pool, odd_dir):
     names = ["store_audit", "ingest_audit", "rollover_readiness", "visibility_requests", "trust_status", "stream_trust"]
     results = pool.map(lambda name: JOBS[name](no_broadcast, odd_dir).collect(), names)
