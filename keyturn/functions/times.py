@@ -32,6 +32,11 @@ def in_range(value: Column, start: Column | int | None, stop: Column | int | Non
     return after_start if stop is None else after_start & (value <= stop)
 
 
+def first_and_last(time: str) -> Column:
+    """Aggregate that gives two rows per group: one with its least ``time`` and one with its greatest."""
+    return F.explode(F.array(F.min(time), F.max(time))).alias(time)
+
+
 def utc_date(ts: Column) -> Column:
     """The date of ``ts``. A wild clock gives the calendar's first or last day instead of an error."""
     day = F.least(F.greatest(F.floor(ts / DAY_S), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.functions.times import bucket_start, midnight
+from keyturn.functions.times import bucket_start, first_and_last, midnight
 from keyturn.joins import fits_broadcast, join_lookup
 from keyturn.model import (
     ANALYSIS_KEY,
@@ -51,6 +51,17 @@ def usable_observations(typed_rows: DataFrame, registry: DataFrame, exclusions:
     return accepted_observations(_registered(typed_rows, registry), exclusions)
 
 
+def usable_ends(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """``usable_observations`` for analyses that need only the first and last time a VP saw each payload.
+
+    Where the joins would shuffle, the rows in between are dropped before them.
+    """
+    if not fits_broadcast(registry) or not fits_broadcast(exclusions):
+        same_but_for_time = typed_rows.groupBy(typed_rows.drop("ts").columns)
+        typed_rows = same_but_for_time.agg(first_and_last("ts"))
+    return usable_observations(typed_rows, registry, exclusions)
+
+
 def bucketed_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
     """``usable_observations`` with a ``bucket``, counted from the midnight before its analysis' first row.
 

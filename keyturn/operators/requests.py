@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.grouping import hash_first
-from keyturn.functions.times import midnight
+from keyturn.functions.times import first_and_last, midnight
 from keyturn.model import ANALYSIS_KEY, DAY_S
 from keyturn.operators.slices import Slices
 from keyturn.operators.trust import OUTCOMES, classify, family_totals, is_outcome, trust_report
@@ -89,7 +89,7 @@ def request_sizes(requests: DataFrame, registry: DataFrame, observations: DataFr
 
     ``times`` has the ``msm_id`` and ``ts`` of at least those observations. It tells on which days to look.
     """
-    ends = times.groupBy("msm_id", midnight(F.col("ts"))).agg(F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts"))
+    ends = times.groupBy("msm_id", midnight(F.col("ts"))).agg(first_and_last("ts"))
     day = F.lit(DAY_S).cast("long")
     slices = Slices(requests, ends.join(registry, "msm_id").withColumn("width", day))
     links = (

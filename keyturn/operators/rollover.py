@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.shares import percent
-from keyturn.functions.times import midnight
+from keyturn.functions.times import first_and_last, midnight
 from keyturn.joins import join_lookup
 from keyturn.model import DNS_KEY, PROPAGATION, PUBLICATION
 from keyturn.operators.registry import record_ttl
@@ -204,7 +204,7 @@ def readiness(seen: DataFrame, states: DataFrame) -> DataFrame:
     # Each key's first and last sighting at each target give both the timeline and the latest buckets.
     ends = materialize(
         seen.groupBy(*target, "key_class", "key_tag", "pub_interval").agg(
-            F.max("bucket").alias("bucket"), F.explode(F.array(F.min("ts"), F.max("ts"))).alias("ts")
+            F.max("bucket").alias("bucket"), first_and_last("ts")
         )
     )
     latest = ends.groupBy(target).agg(F.max("bucket").alias("bucket"))

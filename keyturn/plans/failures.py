@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import PUBLICATION
 from keyturn.operators import timelines, trust, trust_history
+from keyturn.scope import Scope
 from keyturn.workspace import Workspace
 
 
@@ -23,7 +24,7 @@ def trust_alerts(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
     """Flag the buckets in which a zone's bogus share jumps, together with the key change that came before."""
     workspace = Workspace(spark, data_dir, work_dir)
     totals = trust.family_totals(workspace.trust_states(), ["zone_id", "width"])
-    timeline = timelines.key_lives(workspace.sightings(PUBLICATION))
+    timeline = timelines.key_lives(workspace.sighting_ends(Scope((PUBLICATION,))))
     return trust_history.bogus_jumps(totals, timelines.new_keys(timeline))
 
 

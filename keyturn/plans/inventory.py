@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import DELAY_GOALS
 from keyturn.operators import inventory
-from keyturn.operators.observations import sightings
 from keyturn.operators.responses import answer_records, split_responses, tag_results
 from keyturn.scope import Scope
 from keyturn.workspace import Workspace
@@ -26,7 +25,7 @@ def key_tag_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_inventory_check(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Reconcile the inventory with the DNSKEYs seen in the DNS, to find unknown and unpublished keys."""
     workspace = Workspace(spark, data_dir, work_dir)
-    seen = sightings(workspace.observations(Scope(DELAY_GOALS, query_type="dnskey")))
+    seen = workspace.sighting_ends(Scope(DELAY_GOALS, query_type="dnskey"))
     return inventory.reconcile(inventory.tagged_keys(workspace.input("zone_keys")), seen)
 
 

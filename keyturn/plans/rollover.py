@@ -7,17 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
 from keyturn.operators import key_sets, rollover, timelines
 from keyturn.operators.registry import zone_settings
+from keyturn.scope import Scope
 from keyturn.workspace import Workspace
 
 
 def key_timeline(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Reconstruct each key's life: when it was first and last shown, and if it was introduced or withdrawn."""
-    return timelines.key_lives(Workspace(spark, data_dir, work_dir).sightings(*DELAY_GOALS))
+    return timelines.key_lives(Workspace(spark, data_dir, work_dir).sighting_ends(Scope(DELAY_GOALS)))
 
 
 def algorithm_timeline(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Follow algorithm rollovers: when each zone published keys of an algorithm, and when its parent vouched."""
-    return timelines.algorithm_lives(Workspace(spark, data_dir, work_dir).sightings(PUBLICATION))
+    return timelines.algorithm_lives(Workspace(spark, data_dir, work_dir).sighting_ends(Scope((PUBLICATION,))))
 
 
 def publication_lag(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyturn.model import PUBLICATION
 from keyturn.operators.commands import check_commands, measurement_orders
 from keyturn.operators.exclusions import ENTRY, entries
-from keyturn.operators.observations import bucketed_observations, sightings, usable_observations
+from keyturn.operators.observations import bucketed_observations, sightings, usable_ends, usable_observations
 from keyturn.operators.registry import address_book, registered_measurements
 from keyturn.operators.timelines import published_lives
 from keyturn.operators.trust import vp_states
@@ -145,9 +145,13 @@ class Workspace:
         scope = Scope(goals)
         return sightings(self.bucketed(scope) if bucketed else self.observations(scope))
 
+    def sighting_ends(self, scope: Scope) -> DataFrame:
+        """At least each VP's first and last of the ``sightings`` of every key; see ``usable_ends``."""
+        return sightings(usable_ends(self._typed_rows(scope), self.registry(scope), self.exclusions()))
+
     def published_keys(self) -> DataFrame:
         """Each key's life at the name servers, computed once; see ``key_lives``."""
-        return materialize(published_lives(self.sightings(PUBLICATION)))
+        return materialize(published_lives(self.sighting_ends(Scope((PUBLICATION,)))))
 
     def trust_states(self) -> DataFrame:
         """Every VP's state in every bucket, with the bucket's ``width``."""

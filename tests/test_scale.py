@@ -102,6 +102,7 @@ def test_overlapping_commands_do_not_multiply_the_observations(spark):
 
 def test_results_are_the_same_when_nothing_can_be_broadcast(no_broadcast, pool, odd_dir):
     names = ["store_audit", "ingest_audit", "rollover_readiness", "visibility_requests", "trust_status", "stream_trust"]
+    names += ["key_timeline", "key_inventory_check", "key_regressions", "pickup_delays", "request_ranges"]
     results = pool.map(lambda name: JOBS[name](no_broadcast, odd_dir).collect(), names)
     for name, rows in zip(names, results, strict=True):
         assert_same_rows(rows, sql_rows(name, odd_dir))
