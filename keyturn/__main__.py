@@ -11,6 +11,7 @@ from keyturn.catalog import Job, jobs
 from keyturn.onboarding import init_inputs
 from keyturn.session import build_session
 from keyturn.streaming.feeds import Feed
+from keyturn.workspace import Workspace
 
 # How the annotation of a job's keyword argument is read from the command line.
 _READ_AS = {
@@ -20,6 +21,7 @@ _READ_AS = {
     "str": {"type": str},
     "Sequence[int]": {"type": int, "nargs": "+"},
 }
+_PASSED_ON = {"feed": Feed, "options": Workspace}
 
 
 def _commands() -> dict[str, Job]:
@@ -27,9 +29,14 @@ def _commands() -> dict[str, Job]:
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:
-    """The optional parameters of a job, with those of its feed in place of the feed."""
-    optional = (p for p in inspect.signature(function).parameters.values() if p.default is not p.empty)
-    return [option for p in optional for option in (_options(Feed) if p.name == "feed" else [p])]
+    """The optional parameters of a job, including those that it passes on to its feed or its workspace."""
+    found = []
+    for parameter in inspect.signature(function).parameters.values():
+        if parameter.name in _PASSED_ON:
+            found += _options(_PASSED_ON[parameter.name])
+        elif parameter.default is not parameter.empty:
+            found.append(parameter)
+    return found
 
 
 def build_parser() -> argparse.ArgumentParser:

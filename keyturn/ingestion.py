@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyturn.concurrency import side_by_side
 from keyturn.operators.fetching import results_due, with_fetch_start
 from keyturn.operators.responses import observations_in, read_responses, rejects_in, tag_results
-from keyturn.scope import Scope
+from keyturn.scope import among_measurements
 from keyturn.sources import result_files
 from keyturn.sources.dated_tables import ObservationTable, absent_from
 from keyturn.sources.inputs import input_edition, on_all_cores
@@ -64,22 +64,26 @@ def fetch_starts(workspace: Workspace, registry: DataFrame) -> DataFrame:
     return with_fetch_start(registry, workspace.store.latest_times())
 
 
-def fetch_missing(workspace: Workspace, scope: Scope, importing: bool = True) -> DataFrame:
-    """Store what follows the mark of each measurement in ``scope``, and return the added observations.
+def fetch_missing(
+    workspace: Workspace, *goals: str, query_type: str | None = None, importing: bool = True
+) -> DataFrame:
+    """Store what follows the mark of each selected measurement of ``goals``, and return the added observations.
 
+    The selected range says where to stop, but not where to start: a fetch leaves no gap behind the mark.
     With ``importing``, the input's rows are meanwhile copied into the typed store if they are not there
-    yet: only those of the scope's goal, if it has just one. One zone's fetch never copies the whole fleet.
+    yet: only those of the goal, if there is just one. One zone's fetch never copies the whole fleet.
     """
-    store, msm_ids = workspace.store, workspace.measurement_ids(scope)
+    store, scope, msm_ids = workspace.store, workspace.scope(*goals, query_type=query_type), workspace.measurement_ids
 
     def import_given() -> None:
         if importing and scope.zone_id is None:
-            store.import_given(scope.goals[0] if len(scope.goals) == 1 else None)
+            store.import_given(goals[0] if len(goals) == 1 else None)
 
     def read_due() -> DataFrame:
         stop = latest_result_time(workspace) if scope.stop_ts is None else scope.stop_ts
-        starts = fetch_starts(workspace, workspace.registry(scope))
-        return extract(workspace, results_due(workspace.raw_results(msm_ids), starts, stop))
+        results = on_all_cores(workspace.input("raw_results").where(among_measurements(msm_ids)))
+        starts = fetch_starts(workspace, workspace.registry().where(scope.covers_kind()))
+        return extract(workspace, results_due(results, starts, stop))
 
     _, offered = side_by_side(workspace.spark, import_given, read_due)
     return store.table.append(store.lacking(offered, scope.goals, msm_ids))

@@ -117,7 +117,8 @@ def exclusion_history(ground_truths: DataFrame, observations: DataFrame) -> Data
     while True:
         visible = with_visibility(observations, findings)
         slices = Slices(ground_truths, visible, by_turn=True)
-        unreliable = vp_states(slices.assign(visible), slices.key).where(is_unreliable())
+        per_slice = vp_states(slices.assign(visible), slices.key).where(is_unreliable())
+        unreliable = slices.hand_out(per_slice).join(ground_truths, "command_id")
         previous, findings = findings, materialize(unreliable.groupBy(ENTRY).agg(F.min("turn").alias("excluded")))
         if previous is not None and previous.subtract(findings).union(findings.subtract(previous)).isEmpty():
             return findings

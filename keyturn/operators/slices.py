@@ -22,12 +22,16 @@ from keyturn.sources.scratch import materialize
 # Segments are looked up by the hour, so that a row is compared with few of them, but in at most 24 steps per bucket.
 _SEGMENT_GRID = f"greatest({HOUR_S}, ceil(width / 24))"
 
+# The latest turn, up to a command's own, at which rows of a slice appeared or were hidden.
+_LAST_CHANGE = "max(CASE WHEN last_turn < turn THEN last_turn + 1 WHEN first_turn <= turn THEN first_turn END) AS turn"
+
 
 class Slices:
     """The slices of ``requests``, on the days for which there are ``observations``.
 
-    With ``by_turn``, commands see different data and so share nothing: each has a ``turn`` and sees the
-    observations for which it lies from ``first_turn`` to ``last_turn``.
+    With ``by_turn``, each command has a ``turn`` and sees the observations for which that lies from
+    ``first_turn`` to ``last_turn``. A slice then gets the turn at which its rows last changed, so commands
+    still share it unless a fetch or an exclusion came between them.
     """
 
     def __init__(self, requests: DataFrame, observations: DataFrame, by_turn: bool = False) -> None:
@@ -40,17 +44,19 @@ class Slices:
         )
         first, last = F.greatest(start, "first_ts"), F.least(stop, "last_ts")
         ends = (bucket_start(end, width, F.col("origin")) for end in (first, last))
-        self._of_commands = materialize(
+        origin = F.min(F.when(self._visible, F.col("day"))).over(Window.partitionBy("command_id"))
+        pieces = (
             requests.join(days, ANALYSIS_KEY)
-            .where((first <= last) & self._visible)
+            .where(first <= last)
             # A range that overlaps a day's rows either holds one of them or lies within that day.
-            .withColumn("origin", F.min("day").over(Window.partitionBy("command_id")))
+            .withColumn("origin", origin)
             .withColumn("bucket", F.explode(F.sequence(*ends, width)))
             .withColumn("slice_start", F.greatest(bucket, start))
             .withColumn("slice_stop", F.least(bucket + width - 1, stop))
-            .select("command_id", *self.key, "bucket", "width")
-            .distinct()
         )
+        piece = ["command_id", *ANALYSIS_KEY, "slice_start", "slice_stop", "bucket", "width"]
+        distinct = pieces.groupBy(piece).agg(F.expr(_LAST_CHANGE)) if by_turn else pieces.select(piece).distinct()
+        self._of_commands = materialize(distinct)
 
     def locate(self, observations: DataFrame) -> DataFrame:
         """Each observation that lies in a slice, once, with the start times of its ``segment`` and ``stretch``."""

@@ -108,13 +108,15 @@ def recount(old_counts: DataFrame, observations: DataFrame, news: DataFrame) ->
     the row that moves it is earlier than all old buckets.
     """
     earliest = materialize(news.groupBy(DELAY_REPORT).agg(F.expr("min(ts - width) AS settled")))
+    # As a literal, the least of these times reaches the scans, which then skip all older files.
+    since = F.lit(earliest.agg(F.min("settled")).first()[0]).cast("long")
 
-    def unsettled(rows: DataFrame, spread_by: str) -> DataFrame:
-        marked = join_lookup(rows, earliest, DELAY_REPORT, [spread_by])
+    def unsettled(rows: DataFrame, time: str, spread_by: str) -> DataFrame:
+        marked = join_lookup(rows.where(F.col(time) > since), earliest, DELAY_REPORT, [spread_by])
         return marked.where(F.col("bucket") > F.col("settled")).drop("settled")
 
-    new = key_counts(unsettled(observations, "vp"), DELAY_REPORT)
-    old = unsettled(old_counts, "bucket").withColumnsRenamed({"probes": "old_probes", "responders": "old_responders"})
+    new = key_counts(unsettled(observations, "ts", "vp"), DELAY_REPORT)
+    old = unsettled(old_counts, "bucket", "bucket").withColumnsRenamed({name: f"old_{name}" for name in COUNTS.names})
     differs = (F.col("probes") != F.col("old_probes")) | (F.col("responders") != F.col("old_responders"))
     change = (
         F.when(F.col("old_probes").isNull(), "insert")

@@ -1,5 +1,7 @@
 """Batch jobs. Each is called as ``job(spark, data_dir, work_dir=...)``; see ``keyturn.workspace.Workspace``.
 
-A job that writes does so before it returns. Optional ``start_ts`` and ``stop_ts`` are epoch seconds, both
-included. ``sql`` states what the jobs return a second time, independently, for the tests to compare with.
+A job that writes does so before it returns. One with ``**options`` can be limited by ``zone_id`` and by
+``start_ts`` and ``stop_ts``, which are epoch seconds and both included.
+
+``sql`` states what the jobs return a second time, independently, for the tests to compare with.
 """

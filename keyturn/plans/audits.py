@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.operators import audits
 from keyturn.operators.payloads import parse_payloads
 from keyturn.operators.responses import response_outcomes, tag_results
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Account for every raw response: whether ingest uses it, and if not, why not."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return response_outcomes(tag_results(workspace.raw_results(), workspace.registry(), keep_unregistered=True))
+    return response_outcomes(tag_results(workspace.results_to_decode(), workspace.registry(), keep_unregistered=True))
 
 
 def store_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def registry_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     return audits.measurement_verdicts(workspace.registry(), times, workspace.address_book())
 
 
-def measurement_coverage(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def measurement_coverage(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find probes that skip polls or go silent, which thins out the reported shares."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    return audits.poll_coverage(workspace.input("raw_results"), workspace.registry())
+    workspace = Workspace(spark, data_dir, **options)
+    return audits.poll_coverage(workspace.raw_results(), workspace.registry())

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyturn.model import GOALS, MEASUREMENT_KEY, RECORD_TYPES, TRUST_CHAIN
+from keyturn.model import MEASUREMENT_KEY, RECORD_TYPES, TRUST_CHAIN
 from keyturn.operators import commands, documents, exclusions, registry
-from keyturn.scope import Scope
+from keyturn.scope import goals_named
 from keyturn.workspace import Workspace
 
 
@@ -84,7 +84,7 @@ def select_measurements(
     """
     if record_type not in (None, *RECORD_TYPES):
         raise ValueError(f"the record type must be one of {RECORD_TYPES}, not {record_type!r}")
-    listed = Workspace(spark, data_dir, work_dir).registry(Scope(GOALS if goal is None else (goal,), zone_id))
+    listed = Workspace(spark, data_dir, work_dir, zone_id).registry(*goals_named(goal))
     if record_type is not None:
         listed = listed.where((F.col("query_type") == record_type) | (F.col("monitoring_goal") == TRUST_CHAIN))
     return (listed.where("running") if running_only else listed).select(

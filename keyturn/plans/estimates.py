@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,33 +11,32 @@ from keyturn.model import DELAY_GOALS, PROPAGATION, TRUST_CHAIN
 from keyturn.operators import sketches, traffic
 from keyturn.operators.responses import tag_results
 from keyturn.operators.visibility import DELAY_REPORT
-from keyturn.scope import Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 
-def approx_key_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def approx_key_visibility(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Estimate the vantage points per key and class, to about 1 percent, for zones with very many probes."""
-    observations = Workspace(spark, data_dir, work_dir).bucketed(Scope(DELAY_GOALS))
+    observations = Workspace(spark, data_dir, **options).bucketed(*DELAY_GOALS)
     return sketches.estimated_key_counts(observations, DELAY_REPORT)
 
 
 def approx_vp_reach(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Estimate the distinct vantage points per zone and day, and overall from the stored ``daily_vps`` alone."""
     workspace = Workspace(spark, data_dir, work_dir)
-    summaries = sketches.daily_vp_summaries(workspace.distinct_observations(Scope()))
+    summaries = sketches.daily_vp_summaries(workspace.each_once(workspace.observations()))
     return sketches.reach_rollup(workspace.publish("daily_vps", summaries))
 
 
-def approx_response_times(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def approx_response_times(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Estimate response-time percentiles per name server and IP family, hour by hour, to spot slowdowns."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    return traffic.hourly_response_times(tag_results(workspace.input("raw_results"), workspace.registry()))
+    workspace = Workspace(spark, data_dir, **options)
+    return traffic.hourly_response_times(tag_results(workspace.raw_results(), workspace.registry()))
 
 
-def approx_arrival_lag(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def approx_arrival_lag(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Estimate how late results reach the platform, to judge whether five minutes of overlap are enough."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    return traffic.daily_arrival_lags(tag_results(workspace.input("raw_results"), workspace.registry()))
+    workspace = Workspace(spark, data_dir, **options)
+    return traffic.daily_arrival_lags(tag_results(workspace.raw_results(), workspace.registry()))
 
 
 def heavy_resolvers(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

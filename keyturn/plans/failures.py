@@ -2,52 +2,53 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import PUBLICATION
 from keyturn.operators import timelines, trust, trust_history
-from keyturn.scope import Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 
-def trust_transitions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def trust_transitions(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Count how resolvers move between trust states from one bucket to the next."""
-    return trust_history.transitions(Workspace(spark, data_dir, work_dir).trust_states())
+    return trust_history.transitions(Workspace(spark, data_dir, **options).trust_states())
 
 
-def bogus_episodes(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def bogus_episodes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """List the unbroken periods in which a resolver failed on a zone, and how each began and ended."""
-    return trust_history.failure_episodes(Workspace(spark, data_dir, work_dir).trust_states())
+    return trust_history.failure_episodes(Workspace(spark, data_dir, **options).trust_states())
 
 
-def trust_alerts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def trust_alerts(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Flag the buckets in which a zone's bogus share jumps, together with the key change that came before."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     totals = trust.family_totals(workspace.trust_states(), ["zone_id", "width"])
-    timeline = timelines.key_lives(workspace.sighting_ends(Scope((PUBLICATION,))))
+    timeline = timelines.key_lives(workspace.sighting_ends(PUBLICATION))
     return trust_history.bogus_jumps(totals, timelines.new_keys(timeline))
 
 
-def probe_impact(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def probe_impact(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Tell how many probes really lose a zone, given that a client can fall back on its other resolvers."""
-    return trust_history.probe_outcomes(Workspace(spark, data_dir, work_dir).trust_states())
+    return trust_history.probe_outcomes(Workspace(spark, data_dir, **options).trust_states())
 
 
-def family_gaps(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def family_gaps(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Compare IPv4 with IPv6 on the probes that have both, to tell a transport problem from a broken signature.
 
     The larger answers of a rollover tend to be lost over one family only. A bad key fails over both.
     """
-    return trust_history.family_differences(Workspace(spark, data_dir, work_dir).trust_states())
+    return trust_history.family_differences(Workspace(spark, data_dir, **options).trust_states())
 
 
 def top_failing_resolvers(
-    spark: SparkSession, data_dir: str, *, places: int = 5, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, places: int = 5, **options: Unpack[Options]
 ) -> DataFrame:
     """Rank each zone's shared resolvers by the vantage points their failures hit, to know whom to contact."""
-    return trust_history.worst_resolvers(Workspace(spark, data_dir, work_dir).trust_states(), places)
+    return trust_history.worst_resolvers(Workspace(spark, data_dir, **options).trust_states(), places)
 
 
-def fleet_trust_rollup(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def fleet_trust_rollup(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Summarise trust states over all zones by day and IP family, with subtotals and a grand total."""
-    return trust_history.fleet_rollup(Workspace(spark, data_dir, work_dir).trust_states())
+    return trust_history.fleet_rollup(Workspace(spark, data_dir, **options).trust_states())

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from keyturn import ingestion
 from keyturn.concurrency import side_by_side
 from keyturn.functions.times import utc_date
-from keyturn.model import GOALS, MEASUREMENT_KEY
+from keyturn.model import MEASUREMENT_KEY
 from keyturn.operators import fetching
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import to_json_rows
 from keyturn.operators.responses import observations_in, read_responses, tag_results
-from keyturn.scope import Scope
+from keyturn.scope import goals_named
 from keyturn.sources.exports import number_written_rows
 from keyturn.sources.schemas import TYPED_ROW
 from keyturn.workspace import Workspace
@@ -31,7 +31,7 @@ def ingest_results(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     Returns all that ingest has put in the workspace's store.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    ingestion.ingest(workspace, workspace.raw_results(), workspace.store.table)
+    ingestion.ingest(workspace, workspace.results_to_decode(), workspace.store.table)
     return workspace.store.fetched()
 
 
@@ -60,7 +60,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | No
     The first run also copies ``measurement_data`` into the store. Returns the added observations. They appear
     all at once, so a run that is stopped midway cannot move a measurement's mark past rows it did not store.
     """
-    return ingestion.fetch_missing(Workspace(spark, data_dir, work_dir), Scope())
+    return ingestion.fetch_missing(Workspace(spark, data_dir, work_dir))
 
 
 def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -70,11 +70,12 @@ def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """
     workspace = Workspace(spark, data_dir, work_dir)
     store, registry = workspace.store, workspace.registry()
+    tagged = tag_results(workspace.results_to_decode(), registry, keep_unregistered=True)
     _, starts, offered = side_by_side(
         spark,
         store.import_given,
         lambda: ingestion.fetch_starts(workspace, registry),
-        lambda: ingestion.extract(workspace, tag_results(workspace.raw_results(), registry, keep_unregistered=True)),
+        lambda: ingestion.extract(workspace, tagged),
     )
     stored = store.table.read()
     added = store.table.add(offered)
@@ -106,7 +107,7 @@ def export_observations(spark: SparkSession, data_dir: str, *, work_dir: str | N
     The files hold each measurement's rows in time order. The result numbers them in that order as ``seq``.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    readings = read_responses(tag_results(workspace.raw_results(), workspace.registry()))
+    readings = read_responses(tag_results(workspace.results_to_decode(), workspace.registry()))
     order = ["ts", "vp", "vals"]
     written = workspace.publish("export", to_json_rows(observations_in(readings)).distinct().orderBy("msm_id", *order))
     return number_written_rows(written, "msm_id", order)
@@ -128,9 +129,8 @@ def scan_observations(
 
     These are the rows behind the reports: registered, readable and not from excluded vantage points.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
-    scope = Scope(GOALS if goal is None else (goal,), None, query_type, start_ts, stop_ts)
-    registry = workspace.registry(scope)
+    workspace = Workspace(spark, data_dir, work_dir, start_ts=start_ts, stop_ts=stop_ts)
+    scope, registry = workspace.scope(*goals_named(goal), query_type=query_type), workspace.registry()
     if target is not None:
         registry = registry.where(F.col("target") == target)
     rows = usable_observations(workspace.store.typed_rows(scope, msm_ids), registry, workspace.exclusions())
@@ -150,7 +150,7 @@ def load_observations(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Select the stored observations that analyses use, each once and placed in its time bucket."""
-    scope = Scope(GOALS if goal is None else (goal,), zone_id, query_type, start_ts, stop_ts)
-    workspace = Workspace(spark, data_dir, work_dir)
-    rows = workspace.distinct_observations(scope, "monitoring_goal", "query_type", "target", "key_class", "bucket")
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, start_ts, stop_ts)
+    bucketed = workspace.bucketed(*goals_named(goal), query_type=query_type)
+    rows = workspace.each_once(bucketed, "monitoring_goal", "query_type", "target", "key_class", "bucket")
     return rows.select("zone_id", *MEASUREMENT_KEY, "ts", "vp", "key_class", "key_tag", "return_code", "bucket")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import DELAY_GOALS
 from keyturn.operators import inventory
 from keyturn.operators.responses import answer_records, split_responses, tag_results
-from keyturn.scope import Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 
 def key_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,12 +26,12 @@ def key_tag_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_inventory_check(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Reconcile the inventory with the DNSKEYs seen in the DNS, to find unknown and unpublished keys."""
     workspace = Workspace(spark, data_dir, work_dir)
-    seen = workspace.sighting_ends(Scope(DELAY_GOALS, query_type="dnskey"))
+    seen = workspace.sighting_ends(*DELAY_GOALS, query_type="dnskey")
     return inventory.reconcile(inventory.tagged_keys(workspace.input("zone_keys")), seen)
 
 
-def ds_digest_check(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def ds_digest_check(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Verify that the DS records seen really are digests of the zone's keys, and not just equal in tag."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    answers = answer_records(split_responses(tag_results(workspace.raw_results(), workspace.registry())))
+    workspace = Workspace(spark, data_dir, **options)
+    answers = answer_records(split_responses(tag_results(workspace.results_to_decode(), workspace.registry())))
     return inventory.verify_digests(answers, inventory.tagged_keys(workspace.input("zone_keys")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from typing import Unpack
 
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +12,21 @@ from pyspark.sql import functions as F
 
 from keyturn.model import PROPAGATION, TRUST_CHAIN
 from keyturn.operators import adoption_curves, behaviour, failure_risk, fault_effects
-from keyturn.scope import Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 log = logging.getLogger(__name__)
 
 
-def fault_attribution(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def fault_attribution(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Split the failure rates on the valid test name into an effect per zone and one per shared resolver."""
-    responses = Workspace(spark, data_dir, work_dir).distinct_observations(Scope((TRUST_CHAIN,), query_type="valid"))
+    workspace = Workspace(spark, data_dir, **options)
+    responses = workspace.each_once(workspace.observations(TRUST_CHAIN, query_type="valid"))
     return fault_effects.fit_effects(fault_effects.failure_cells(responses))
 
 
-def propagation_curve_fit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def propagation_curve_fit(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Fit an adoption curve to each new key, to forecast how long a rollover stage must wait."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return adoption_curves.fit_adoption(workspace.sightings(PROPAGATION), workspace.published_keys())
 
 

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import PROPAGATION, TRUST_CHAIN
 from keyturn.operators import resolver_graph
 from keyturn.operators.responses import tag_results
-from keyturn.scope import Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 
 def _uses(workspace: Workspace) -> DataFrame:
-    asking_resolvers = workspace.registry(Scope((PROPAGATION, TRUST_CHAIN)))
-    return resolver_graph.resolver_uses(tag_results(workspace.input("raw_results"), asking_resolvers))
+    asking_resolvers = workspace.registry(PROPAGATION, TRUST_CHAIN)
+    return resolver_graph.resolver_uses(tag_results(workspace.raw_results(), asking_resolvers))
 
 
-def resolver_groups(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def resolver_groups(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Group the probes that shared resolvers link, since they share caches and are not independent observers."""
-    return resolver_graph.linked_groups(_uses(Workspace(spark, data_dir, work_dir)))
+    return resolver_graph.linked_groups(_uses(Workspace(spark, data_dir, **options)))
 
 
-def probe_cover(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def probe_cover(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Choose a small panel of probes that still reaches every shared resolver, to save measurement credits."""
-    return resolver_graph.covering_panel(_uses(Workspace(spark, data_dir, work_dir)))
+    return resolver_graph.covering_panel(_uses(Workspace(spark, data_dir, **options)))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from keyturn import ingestion
 from keyturn.concurrency import side_by_side
 from keyturn.functions.times import in_range
-from keyturn.model import DELAY_GOALS, GROUND_TRUTH
+from keyturn.model import DELAY_GOALS, GROUND_TRUTH, TRUST_CHAIN
 from keyturn.operators import commands, replay
 from keyturn.operators.fetching import results_due
 from keyturn.operators.registry import registered_measurements
 from keyturn.plans.requests import ANSWER_ORDER
-from keyturn.scope import TRUST_SCOPE, Scope
+from keyturn.scope import Scope
 from keyturn.sources.exports import ReportTable
 from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import Table
@@ -57,7 +57,7 @@ class _Replay:
         on_keys, on_trust = side_by_side(
             workspace.spark,
             lambda: self._requested_observations(Scope(DELAY_GOALS), registry, fetched),
-            lambda: self._requested_observations(TRUST_SCOPE, registry, fetched),
+            lambda: self._requested_observations(Scope((TRUST_CHAIN,)), registry, fetched),
         )
         ground_truths = commands.with_task(self.requests, GROUND_TRUTH)
         findings = self._record("exclusions", replay.exclusion_history(ground_truths, on_trust))
@@ -90,7 +90,7 @@ class _Replay:
         starts = materialize(ingestion.fetch_starts(workspace, registry))
         fetches = replay.fetches(self.requests, starts)
         reach = starts.join(fetches.groupBy("msm_id").agg(F.max("to_ts").alias("to_ts")), "msm_id")
-        offered = ingestion.extract(workspace, results_due(workspace.raw_results(), reach, F.col("to_ts")))
+        offered = ingestion.extract(workspace, results_due(workspace.results_to_decode(), reach, F.col("to_ts")))
         return self._record("observations", replay.with_fetch_turn(workspace.store.lacking(offered), fetches))
 
     def _requested_observations(self, scope: Scope, registry: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.ingestion import fetch_starts
-from keyturn.model import DELAY_GOALS
+from keyturn.model import DELAY_GOALS, TRUST_CHAIN
 from keyturn.operators import commands, fetching, requests
 from keyturn.operators.slices import Slices
-from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.workspace import Workspace
 
 # Answers are sorted this way, so that reading one command's report skips the others.
 ANSWER_ORDER = ["command_id", "bucket"]
 
 
-def _sliced_status(workspace: Workspace, scope: Scope) -> tuple[Slices, DataFrame]:
-    observations = workspace.observations(scope)
+def _sliced_status(workspace: Workspace, *goals: str) -> tuple[Slices, DataFrame]:
+    observations = workspace.observations(*goals)
     asked = commands.report_requests(commands.with_task(workspace.commands(), "status"))
     return Slices(asked, observations), observations
 
@@ -25,7 +24,7 @@ def request_ranges(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """Resolve each reporting command to its time range, its measurements and the stored data it covers."""
     workspace = Workspace(spark, data_dir, work_dir)
     asked = commands.report_requests(workspace.commands())
-    observations = workspace.distinct_observations(Scope(), "analysis")
+    observations = workspace.each_once(workspace.observations(), "analysis")
     sizes = requests.request_sizes(asked, workspace.registry(), observations, workspace.store.all_rows())
     return sizes.select("command_id", "zone_id", "goal", "from_ts", "to_ts", "selected", "observations", "vps")
 
@@ -41,12 +40,12 @@ def fetch_plan(spark: SparkSession, data_dir: str, *, work_dir: str | None = Non
 def visibility_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Answer all publication and propagation status commands, each over its own time range."""
     workspace = Workspace(spark, data_dir, work_dir)
-    answers = requests.visibility_answers(*_sliced_status(workspace, Scope(DELAY_GOALS)))
+    answers = requests.visibility_answers(*_sliced_status(workspace, *DELAY_GOALS))
     return workspace.publish_report("visibility_requests", answers, ANSWER_ORDER)
 
 
 def trust_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Answer all trust-chain status commands, each over its own time range."""
     workspace = Workspace(spark, data_dir, work_dir)
-    answers = requests.trust_answers(*_sliced_status(workspace, TRUST_SCOPE))
+    answers = requests.trust_answers(*_sliced_status(workspace, TRUST_CHAIN))
     return workspace.publish_report("trust_requests", answers, ANSWER_ORDER)

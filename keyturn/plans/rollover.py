@@ -2,94 +2,95 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
 from keyturn.operators import key_sets, rollover, timelines
 from keyturn.operators.registry import zone_settings
-from keyturn.scope import Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 
-def key_timeline(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def key_timeline(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Reconstruct each key's life: when it was first and last shown, and if it was introduced or withdrawn."""
-    return timelines.key_lives(Workspace(spark, data_dir, work_dir).sighting_ends(Scope(DELAY_GOALS)))
+    return timelines.key_lives(Workspace(spark, data_dir, **options).sighting_ends(*DELAY_GOALS))
 
 
-def algorithm_timeline(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def algorithm_timeline(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Follow algorithm rollovers: when each zone published keys of an algorithm, and when its parent vouched."""
-    return timelines.algorithm_lives(Workspace(spark, data_dir, work_dir).sighting_ends(Scope((PUBLICATION,))))
+    return timelines.algorithm_lives(Workspace(spark, data_dir, **options).sighting_ends(PUBLICATION))
 
 
-def publication_lag(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def publication_lag(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Measure in seconds how long each name server took to serve a new key, and to serve it consistently."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return rollover.server_lags(workspace.sightings(PUBLICATION), workspace.published_keys())
 
 
-def propagation_time(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def propagation_time(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Measure in seconds how long a new key took to reach half, nine tenths and all of the resolvers."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return rollover.adoption_times(workspace.sightings(PROPAGATION, bucketed=True), workspace.published_keys())
 
 
-def pickup_delays(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def pickup_delays(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Give the distribution of the time that single resolvers took to pick up a new key."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return rollover.pickup_distribution(workspace.sightings(PROPAGATION), workspace.published_keys())
 
 
-def withdrawal_time(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def withdrawal_time(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find resolvers that still serve a key after the name servers withdrew it, and those that overrun its TTL."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return rollover.lingering_keys(workspace.sightings(PROPAGATION), workspace.published_keys())
 
 
-def key_regressions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def key_regressions(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find vantage points that saw a new key and lost it again, a sign of mixed caches or lagging sites."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return rollover.lost_keys(workspace.sightings(*DELAY_GOALS), workspace.published_keys())
 
 
-def rollover_readiness(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def rollover_readiness(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Tell for each new key whether the next stage can begin: whether all servers and resolvers now show it."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return rollover.readiness(workspace.sightings(*DELAY_GOALS, bucketed=True), workspace.trust_states())
 
 
-def rollover_schedule(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def rollover_schedule(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Work out from when each new key is safe to rely on, and check that time against what resolvers answered.
 
     ``answers`` counts the resolver answers from ``safe_ts`` on, while the key was published. ``lacking`` of
     them did not have it, the last one ``overrun_s`` seconds after ``safe_ts``: the margin to add next time.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     timeline, settings = workspace.published_keys(), zone_settings(workspace.input("zones"))
     lags = rollover.server_lags(workspace.sightings(PUBLICATION), timeline)
     return rollover.waiting_periods(lags, workspace.sightings(PROPAGATION), timeline, settings)
 
 
-def key_handovers(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def key_handovers(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Check for each withdrawn key whether its successor had been published beside it for at least a TTL."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return timelines.handovers(workspace.published_keys(), zone_settings(workspace.input("zones")))
 
 
-def rollover_phases(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def rollover_phases(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Cut each name server's history into phases with a constant key set, naming the keys added and removed."""
-    return key_sets.constant_phases(Workspace(spark, data_dir, work_dir).sightings(PUBLICATION, bucketed=True))
+    return key_sets.constant_phases(Workspace(spark, data_dir, **options).sightings(PUBLICATION, bucketed=True))
 
 
-def server_disagreement(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def server_disagreement(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find the moments when a zone's name servers were out of step, and which of them lacked which key."""
-    return key_sets.disagreements(Workspace(spark, data_dir, work_dir).sightings(PUBLICATION, bucketed=True))
+    return key_sets.disagreements(Workspace(spark, data_dir, **options).sightings(PUBLICATION, bucketed=True))
 
 
-def dangling_ds(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def dangling_ds(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Check each DS at the parent against the keys that the zone's own servers were last seen to serve."""
-    return key_sets.ds_anchoring(Workspace(spark, data_dir, work_dir).sightings(PUBLICATION, bucketed=True))
+    return key_sets.ds_anchoring(Workspace(spark, data_dir, **options).sightings(PUBLICATION, bucketed=True))
 
 
-def cached_chain_breaks(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def cached_chain_breaks(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find the moments when a resolver held a DS set and a DNSKEY set that do not fit together."""
-    return key_sets.chain_breaks(Workspace(spark, data_dir, work_dir).sightings(PROPAGATION))
+    return key_sets.chain_breaks(Workspace(spark, data_dir, **options).sightings(PROPAGATION))

@@ -1,6 +1,6 @@
 """Whole commands: fetch the missing results, store them, analyse, and write JSON and chart data.
 
-Dates are typed as ``yyyy-MM-dd HH:mm``, UTC, and ``now`` is in epoch seconds; see ``Scope.from_dates``.
+Dates are typed as ``yyyy-MM-dd HH:mm``, UTC, and ``now`` is in epoch seconds; see ``typed_range``.
 Bad arguments raise ``ValueError`` before anything is written. Running a command again is harmless.
 """
 
@@ -10,7 +10,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyturn.concurrency import side_by_side
 from keyturn.ingestion import fetch_missing
@@ -22,40 +21,35 @@ from keyturn.operators.slices import Slices
 from keyturn.operators.visibility import DELAY_REPORT
 from keyturn.plans.trust import TRUST_ORDER, trust_chain
 from keyturn.plans.visibility import CHART_ORDER, REPORT_ORDER
-from keyturn.scope import TRUST_SCOPE, Scope
+from keyturn.scope import typed_range
 from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 
-def _zones_in(workspace: Workspace, scope: Scope) -> DataFrame:
-    zones = workspace.input("zones")
-    return zones if scope.zone_id is None else zones.where(F.col("zone_id") == scope.zone_id)
-
-
-def _up_to_date(workspace: Workspace, scope: Scope) -> DataFrame:
-    """The bucketed observations in ``scope``, after fetching what the store lacks."""
-    if scope.zone_id is not None and _zones_in(workspace, scope).isEmpty():
+def _up_to_date(workspace: Workspace, goal: str, record_type: str | None = None) -> DataFrame:
+    """The selected observations in their buckets, after checking the selection and fetching what the store lacks."""
+    scope = workspace.scope(goal, query_type=record_type)
+    if scope.zone_id is not None and workspace.zones().isEmpty():
         raise ValueError(f"there is no zone {scope.zone_id}")
-    fetch_missing(workspace, scope)
-    return workspace.bucketed(scope)
+    fetch_missing(workspace, goal, query_type=record_type)
+    return workspace.bucketed(goal, query_type=record_type)
 
 
-def _key_shares(workspace: Workspace, scope: Scope) -> DataFrame:
-    counts = visibility.key_counts(_up_to_date(workspace, scope), DELAY_REPORT)
+def _key_shares(workspace: Workspace, goal: str, record_type: str | None) -> DataFrame:
+    counts = visibility.key_counts(_up_to_date(workspace, goal, record_type), DELAY_REPORT)
     return visibility.with_share_of_max(visibility.visibility_report(counts, DELAY_REPORT), DELAY_REPORT)
 
 
 def _publish_key_shares(
-    workspace: Workspace, name: str, zone_id: int | None, shares: DataFrame, to_points: Callable[[DataFrame], DataFrame]
+    workspace: Workspace, name: str, shares: DataFrame, to_points: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    report = workspace.publish_report(f"{name}_status", shares, REPORT_ORDER, zone_id=zone_id)
-    nested = documents.visibility_documents(report, DELAY_REPORT)
+    report = workspace.publish_report(f"{name}_status", shares, REPORT_ORDER)
     side_by_side(
         workspace.spark,
-        lambda: workspace.publish_documents(f"{name}_json", nested, zone_id),
-        lambda: workspace.publish_report(f"{name}_series", to_points(report), CHART_ORDER, "role", zone_id=zone_id),
+        lambda: workspace.publish_documents(f"{name}_json", documents.visibility_documents(report, DELAY_REPORT)),
+        lambda: workspace.publish_report(f"{name}_series", to_points(report), CHART_ORDER, "role"),
     )
     return report.drop("monitoring_goal")
 
@@ -72,10 +66,9 @@ def publication_status(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Fetch and report which keys the name servers publish; writes ``publication_json`` and chart data."""
-    scope = Scope.from_dates(PUBLICATION, zone_id, record_type, start_date, stop_date, now)
-    workspace = Workspace(spark, data_dir, work_dir)
-    named = charts.with_server_names(_key_shares(workspace, scope), workspace.address_book())
-    return _publish_key_shares(workspace, "publication", zone_id, named, charts.publication_points)
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, *typed_range(start_date, stop_date, now))
+    named = charts.with_server_names(_key_shares(workspace, PUBLICATION, record_type), workspace.address_book())
+    return _publish_key_shares(workspace, "publication", named, charts.publication_points)
 
 
 def propagation_status(
@@ -90,10 +83,9 @@ def propagation_status(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Fetch and report which keys the resolvers hold; writes ``propagation_json`` and chart data."""
-    scope = Scope.from_dates(PROPAGATION, zone_id, record_type, start_date, stop_date, now)
-    workspace = Workspace(spark, data_dir, work_dir)
-    shares = _key_shares(workspace, scope)
-    return _publish_key_shares(workspace, "propagation", zone_id, shares, charts.propagation_points)
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, *typed_range(start_date, stop_date, now))
+    shares = _key_shares(workspace, PROPAGATION, record_type)
+    return _publish_key_shares(workspace, "propagation", shares, charts.propagation_points)
 
 
 def trust_status(
@@ -110,25 +102,24 @@ def trust_status(
 
     Zones with too little data to classify are listed in ``thin_zones``, and a warning is logged.
     """
-    scope = Scope.from_dates(TRUST_CHAIN, zone_id, None, start_date, stop_date, now)
-    workspace = Workspace(spark, data_dir, work_dir)
-    observations = _up_to_date(workspace, scope)
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, *typed_range(start_date, stop_date, now))
+    observations = _up_to_date(workspace, TRUST_CHAIN)
     totals = materialize(trust.family_totals(trust.vp_states(observations)))
     report, points = trust.trust_report(totals), charts.trust_points(totals)
     nested = documents.trust_documents(report, trust.ZONE_REPORT)
     written, *_ = side_by_side(
         spark,
-        lambda: workspace.publish_report("trust_status", report, TRUST_ORDER, zone_id=zone_id),
-        lambda: workspace.publish_documents("trust_json", nested, zone_id),
-        lambda: workspace.publish_report("trust_series", points, TRUST_ORDER, "chart", zone_id=zone_id),
-        lambda: _warn_of_thin_zones(workspace, scope, observations),
+        lambda: workspace.publish_report("trust_status", report, TRUST_ORDER),
+        lambda: workspace.publish_documents("trust_json", nested),
+        lambda: workspace.publish_report("trust_series", points, TRUST_ORDER, "chart"),
+        lambda: _warn_of_thin_zones(workspace, observations),
     )
     return written
 
 
-def _warn_of_thin_zones(workspace: Workspace, scope: Scope, observations: DataFrame) -> None:
-    thin = trust.sufficiency(observations, _zones_in(workspace, scope)).where("NOT sufficient")
-    if count := workspace.publish_report("thin_zones", thin, trust.ZONE_REPORT, zone_id=scope.zone_id).count():
+def _warn_of_thin_zones(workspace: Workspace, observations: DataFrame) -> None:
+    thin = trust.sufficiency(observations, workspace.zones()).where("NOT sufficient")
+    if count := workspace.publish_report("thin_zones", thin, trust.ZONE_REPORT).count():
         log.warning("%d zones have too little trust-chain data; see %s", count, workspace.path("thin_zones"))
 
 
@@ -136,7 +127,7 @@ def trust_after_ground_truth(spark: SparkSession, data_dir: str, *, work_dir: st
     """Carry out all ground-truth commands, each over its own range, then report the trust chain without noise."""
     workspace = Workspace(spark, data_dir, work_dir)
     requests = commands.report_requests(commands.with_task(workspace.commands(), GROUND_TRUTH))
-    fetch_missing(workspace, TRUST_SCOPE)
-    observations = workspace.observations(TRUST_SCOPE)
+    fetch_missing(workspace, TRUST_CHAIN)
+    observations = workspace.observations(TRUST_CHAIN)
     workspace.exclude(unreliable_vps(requested_states(Slices(requests, observations), observations)))
     return trust_chain(spark, data_dir, work_dir=workspace.work_dir)

@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.model import PROPAGATION, PUBLICATION
 from keyturn.operators import traffic
 from keyturn.operators.responses import tag_results
-from keyturn.scope import Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 
-def ttl_adherence(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def ttl_adherence(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Find resolvers that hand out a zone's keys with a longer TTL than configured, which slows a rollover."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    return traffic.stretched_ttls(tag_results(workspace.raw_results(), workspace.registry(Scope((PROPAGATION,)))))
+    workspace = Workspace(spark, data_dir, **options)
+    return traffic.stretched_ttls(tag_results(workspace.results_to_decode(), workspace.registry(PROPAGATION)))
 
 
-def response_sizes(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def response_sizes(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Track by the hour how DNSKEY responses grow, and how often they outgrow UDP or are truncated."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     asking_for_keys = workspace.registry().where(F.col("query_type") == "dnskey")
-    return traffic.hourly_sizes(tag_results(workspace.input("raw_results"), asking_for_keys))
+    return traffic.hourly_sizes(tag_results(workspace.raw_results(), asking_for_keys))
 
 
 def response_anomalies(
-    spark: SparkSession, data_dir: str, *, threshold: float = 4.0, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, threshold: float = 4.0, **options: Unpack[Options]
 ) -> DataFrame:
     """Learn each name server's usual timeouts, errors and response time, and flag hours that depart from them.
 
@@ -34,6 +35,6 @@ def response_anomalies(
     score reaches ``threshold`` standard deviations, and ``symptoms`` says which. ``rolling_zones`` tells
     whether a rollover may be the cause: it counts the zones whose keys changed there in that hour.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
-    at_servers = tag_results(workspace.input("raw_results"), workspace.registry(Scope((PUBLICATION,))))
+    workspace = Workspace(spark, data_dir, **options)
+    at_servers = tag_results(workspace.raw_results(), workspace.registry(PUBLICATION))
     return traffic.unusual_hours(traffic.server_hours(at_servers), threshold)

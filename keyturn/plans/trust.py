@@ -2,38 +2,39 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.model import TRUST_CHAIN
 from keyturn.operators import charts, documents, exclusions, trust
 from keyturn.operators.observations import bucketed_observations
-from keyturn.scope import TRUST_SCOPE, Scope
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 # Report files are sorted this way, so that one zone's report reads quickly.
 TRUST_ORDER = ["zone_id", "bucket"]
 
 
-def _totals(workspace: Workspace, scope: Scope = TRUST_SCOPE) -> DataFrame:
-    return trust.family_totals(trust.vp_states(workspace.bucketed(scope)))
+def _totals(workspace: Workspace) -> DataFrame:
+    return trust.family_totals(trust.vp_states(workspace.bucketed(TRUST_CHAIN)))
 
 
 def _responses(workspace: Workspace) -> DataFrame:
     """Each response once. That matters where responses are counted; states do not depend on it."""
-    return workspace.distinct_observations(TRUST_SCOPE, "query_type", "target", "bucket")
+    return workspace.each_once(workspace.bucketed(TRUST_CHAIN), "query_type", "target", "bucket")
 
 
-def rcode_counts(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def rcode_counts(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Count each vantage point's trust-chain responses per bucket, by test name and return code."""
-    responses = _responses(Workspace(spark, data_dir, work_dir))
+    responses = _responses(Workspace(spark, data_dir, **options))
     by_code = responses.groupBy("zone_id", *trust.VP_BUCKET, "query_type", "return_code")
     return by_code.agg(F.count("*").alias("responses"))
 
 
-def vp_trust_states(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def vp_trust_states(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Classify every vantage point in every bucket, with the response counts behind its state."""
-    return trust.vp_states(_responses(Workspace(spark, data_dir, work_dir)))
+    return trust.vp_states(_responses(Workspace(spark, data_dir, **options)))
 
 
 def trust_chain(
@@ -46,28 +47,27 @@ def trust_chain(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Report over time which share of resolvers finds each zone secure, insecure or bogus, per IP family."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    totals = _totals(workspace, Scope((TRUST_CHAIN,), zone_id, None, start_ts, stop_ts))
-    return workspace.publish_report("trust_chain", trust.trust_report(totals), TRUST_ORDER, zone_id=zone_id)
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, start_ts, stop_ts)
+    return workspace.publish_report("trust_chain", trust.trust_report(_totals(workspace)), TRUST_ORDER)
 
 
-def trust_series(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def trust_series(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Write the chart data of trust states: a folder per IP family's chart, sorted by zone."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     return workspace.publish_report("trust_series", charts.trust_points(_totals(workspace)), TRUST_ORDER, "chart")
 
 
-def trust_json(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def trust_json(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Write the trust-chain report as nested JSON, one document per bucket and line."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     report = trust.trust_report(_totals(workspace))
     return workspace.publish_documents("trust_json", documents.trust_documents(report, trust.ZONE_REPORT))
 
 
-def trust_sufficiency(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def trust_sufficiency(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Tell which zones have too little trust-chain data for a meaningful report."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    return trust.sufficiency(workspace.bucketed(TRUST_SCOPE), workspace.input("zones"))
+    workspace = Workspace(spark, data_dir, **options)
+    return trust.sufficiency(workspace.bucketed(TRUST_CHAIN), workspace.zones())
 
 
 def ground_truth(
@@ -84,9 +84,9 @@ def ground_truth(
     Run it only over a time in which the zone is known to be healthy, and let the range end on bucket
     edges: a partial bucket that holds just one test name makes a VP look inconsistent.
     """
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, start_ts, stop_ts)
     before = exclusions.entries(workspace.exclusions())
-    states = trust.vp_states(workspace.bucketed(Scope((TRUST_CHAIN,), zone_id, None, start_ts, stop_ts)))
+    states = trust.vp_states(workspace.bucketed(TRUST_CHAIN))
     added = workspace.exclude(exclusions.unreliable_vps(states))
     return before.withColumn("added", F.lit(False)).union(added.withColumn("added", F.lit(True)))
 
@@ -95,7 +95,6 @@ def exclusion_review(spark: SparkSession, data_dir: str, *, work_dir: str | None
     """Hold the excluded vantage points against their stored results, to find those that can be let back in."""
     workspace = Workspace(spark, data_dir, work_dir)
     excluded = workspace.exclusions()
-    everyone = bucketed_observations(
-        workspace.store.typed_rows(TRUST_SCOPE), workspace.registry(TRUST_SCOPE), exclusions=excluded.limit(0)
-    )
+    stored = workspace.store.typed_rows(workspace.scope(TRUST_CHAIN))
+    everyone = bucketed_observations(stored, workspace.registry(TRUST_CHAIN), exclusions=excluded.limit(0))
     return exclusions.reassess(excluded, trust.vp_states(everyone))

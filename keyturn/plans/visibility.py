@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,32 +14,31 @@ from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
 from keyturn.operators import charts, documents, visibility
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.visibility import DELAY_REPORT
-from keyturn.scope import Scope
 from keyturn.sources.tables import KeyedTable
-from keyturn.workspace import Workspace
+from keyturn.workspace import Options, Workspace
 
 # Report files are sorted this way, so that one zone's report, or one server's part of it, reads quickly.
 REPORT_ORDER = ["zone_id", "query_type", "bucket"]
 CHART_ORDER = ["zone_id", "target", "bucket"]
 
 
-def _key_counts(workspace: Workspace, scope: Scope) -> DataFrame:
-    return visibility.key_counts(workspace.bucketed(scope), DELAY_REPORT)
+def _key_counts(workspace: Workspace, *goals: str, record_type: str | None = None) -> DataFrame:
+    return visibility.key_counts(workspace.bucketed(*goals, query_type=record_type), DELAY_REPORT)
 
 
-def _publish_report(workspace: Workspace, name: str, scope: Scope) -> DataFrame:
-    report = visibility.visibility_report(_key_counts(workspace, scope), DELAY_REPORT)
-    return workspace.publish_report(name, report.drop("monitoring_goal"), REPORT_ORDER, zone_id=scope.zone_id)
+def _publish_report(workspace: Workspace, name: str, goal: str, record_type: str | None) -> DataFrame:
+    report = visibility.visibility_report(_key_counts(workspace, goal, record_type=record_type), DELAY_REPORT)
+    return workspace.publish_report(name, report.drop("monitoring_goal"), REPORT_ORDER)
 
 
 def _chart_shares(workspace: Workspace, goal: str) -> DataFrame:
-    counts = visibility.reported_keys(_key_counts(workspace, Scope((goal,))))
+    counts = visibility.reported_keys(_key_counts(workspace, goal))
     return visibility.with_share_of_max(counts, DELAY_REPORT)
 
 
-def vps_per_key(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def vps_per_key(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Count the vantage points that saw each key and each key class, revoked and unusual keys included."""
-    return _key_counts(Workspace(spark, data_dir, work_dir), Scope(DELAY_GOALS))
+    return _key_counts(Workspace(spark, data_dir, **options), *DELAY_GOALS)
 
 
 def publication_delay(
@@ -52,8 +52,8 @@ def publication_delay(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Report over time which share of vantage points sees each DNSKEY or DS at each name server."""
-    scope = Scope((PUBLICATION,), zone_id, record_type, start_ts, stop_ts)
-    return _publish_report(Workspace(spark, data_dir, work_dir), "publication_delay", scope)
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, start_ts, stop_ts)
+    return _publish_report(workspace, "publication_delay", PUBLICATION, record_type)
 
 
 def propagation_delay(
@@ -67,34 +67,34 @@ def propagation_delay(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Report over time which share of recursive resolvers sees each DNSKEY or DS, per IP family."""
-    scope = Scope((PROPAGATION,), zone_id, record_type, start_ts, stop_ts)
-    return _publish_report(Workspace(spark, data_dir, work_dir), "propagation_delay", scope)
+    workspace = Workspace(spark, data_dir, work_dir, zone_id, start_ts, stop_ts)
+    return _publish_report(workspace, "propagation_delay", PROPAGATION, record_type)
 
 
-def publication_series(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def publication_series(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Write the chart data of key publication: a folder per key role, sorted by zone and name server."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     named = charts.with_server_names(_chart_shares(workspace, PUBLICATION), workspace.address_book())
     return workspace.publish_report("publication_series", charts.publication_points(named), CHART_ORDER, "role")
 
 
-def propagation_series(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def propagation_series(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Write the chart data of key propagation: a folder per key role, sorted by zone and IP family."""
-    workspace = Workspace(spark, data_dir, work_dir)
+    workspace = Workspace(spark, data_dir, **options)
     points = charts.propagation_points(_chart_shares(workspace, PROPAGATION))
     return workspace.publish_report("propagation_series", points, CHART_ORDER, "role")
 
 
-def visibility_json(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def visibility_json(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Write the publication and propagation reports as nested JSON, one document per bucket and line."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    report = visibility.visibility_report(_key_counts(workspace, Scope(DELAY_GOALS)), DELAY_REPORT)
+    workspace = Workspace(spark, data_dir, **options)
+    report = visibility.visibility_report(_key_counts(workspace, *DELAY_GOALS), DELAY_REPORT)
     return workspace.publish_documents("visibility_json", documents.visibility_documents(report, DELAY_REPORT))
 
 
-def visibility_wide(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def visibility_wide(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Lay key counts out as a matrix for display: a row per bucket and an array position per series."""
-    return visibility.wide_matrix(vps_per_key(spark, data_dir, work_dir=work_dir), DELAY_REPORT)
+    return visibility.wide_matrix(vps_per_key(spark, data_dir, **options), DELAY_REPORT)
 
 
 def refresh_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -103,17 +103,17 @@ def refresh_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | No
     Only buckets from each report's earliest new row onward are recounted. The table is built anew when
     the registry or the exclusions have changed, since either can alter any bucket.
     """
-    workspace, scope = Workspace(spark, data_dir, work_dir), Scope(DELAY_GOALS)
+    workspace = Workspace(spark, data_dir, work_dir)
     table = KeyedTable(spark, workspace.path("key_counts"), visibility.COUNTED_KEY, visibility.COUNTS)
     basis = f"registry-{workspace.registry_table.version}-exclusions-{workspace.exclusion_table.version}"
-    steps = [partial(fetch_missing, workspace, scope, importing=False)]
+    steps = [partial(fetch_missing, workspace, *DELAY_GOALS, importing=False)]
     if basis not in table.labels():
-        steps.append(partial(table.replace, _key_counts(workspace, scope), basis))
+        steps.append(partial(table.replace, _key_counts(workspace, *DELAY_GOALS), basis))
     side_by_side(spark, *steps)
 
     uncounted = workspace.store.fetched(table.last_labelled("store")).drop("zone_id")
-    news = usable_observations(uncounted, workspace.registry(scope), workspace.exclusions())
-    changes = visibility.recount(table.read(), workspace.bucketed(scope), news)
+    news = usable_observations(uncounted, workspace.registry(*DELAY_GOALS), workspace.exclusions())
+    changes = visibility.recount(table.read(), workspace.bucketed(*DELAY_GOALS), news)
     merged = table.upsert(
         changes.withColumn("deleted", F.col("change") == "delete"), f"store-{workspace.store.table.version}"
     )

@@ -30,50 +30,38 @@ class Scope:
     def __post_init__(self) -> None:
         if not self.goals or not set(self.goals) <= set(GOALS):
             raise ValueError(f"goals must be among {GOALS}, not {self.goals}")
-        query_types = {
-            name for goal in self.goals for name in (TEST_NAMES if goal == TRUST_CHAIN else RECORD_TYPES)
-        }
+        query_types = {name for goal in self.goals for name in (TEST_NAMES if goal == TRUST_CHAIN else RECORD_TYPES)}
         if self.query_type is not None and self.query_type not in query_types:
             raise ValueError(f"the query type must be one of {sorted(query_types)}, not {self.query_type!r}")
         if None not in (self.start_ts, self.stop_ts) and self.stop_ts < self.start_ts:
             raise ValueError("the time range ends before it starts")
 
-    @classmethod
-    def from_dates(
-        cls,
-        goal: str,
-        zone_id: int | None = None,
-        query_type: str | None = None,
-        start_date: str | None = None,
-        stop_date: str | None = None,
-        now: int | None = None,
-    ) -> Scope:
-        """The scope of a command whose dates are typed as ``yyyy-MM-dd HH:mm``, UTC.
-
-        Without ``now`` a missing date leaves that end open. With it, the range ends at ``now`` and
-        starts 140 minutes before its end unless the dates say otherwise.
-        """
-        start_ts, stop_ts = _epoch_seconds(start_date), _epoch_seconds(stop_date)
-        if now is not None:
-            stop_ts = now if stop_ts is None else stop_ts
-            start_ts = stop_ts - LOOK_BACK_S if start_ts is None else start_ts
-        return cls((goal,), zone_id, query_type, start_ts, stop_ts)
-
-    def covers_measurement(self) -> Column:
-        """The condition on registry rows."""
-        kind = self._covers_kind()
-        return kind if self.zone_id is None else kind & (F.col("zone_id") == self.zone_id)
+    def covers_kind(self) -> Column:
+        """The condition on a row's goal and query type."""
+        goal = F.col("monitoring_goal").isin(*self.goals)
+        return goal if self.query_type is None else goal & (F.col("query_type") == self.query_type)
 
     def covers_observation(self) -> Column:
-        """The condition on stored rows, which get their zone from the registry."""
-        return self._covers_kind() & in_range(F.col("ts"), self.start_ts, self.stop_ts)
+        """The condition on stored rows, which get their zone only from the registry."""
+        return self.covers_kind() & in_range(F.col("ts"), self.start_ts, self.stop_ts)
 
-    def _covers_kind(self) -> Column:
-        goal = F.col("monitoring_goal").isin(*self.goals)
-        return goal if self.query_type is None else goal & (F.col("query_type") == self.query_type)
 
+def goals_named(goal: str | None) -> tuple[str, ...]:
+    """That goal alone, or all for ``None``. Raises ``ValueError`` for an unknown one."""
+    return GOALS if goal is None else Scope((goal,)).goals
 
-TRUST_SCOPE = Scope((TRUST_CHAIN,))
+
+def typed_range(start_date: str | None, stop_date: str | None, now: int | None) -> tuple[int | None, int | None]:
+    """The range of a command whose dates are typed as ``yyyy-MM-dd HH:mm``, UTC, in epoch seconds.
+
+    Without ``now`` a missing date leaves that end open. With it, the range ends at ``now`` and starts 140
+    minutes before its end unless the dates say otherwise.
+    """
+    start_ts, stop_ts = _epoch_seconds(start_date), _epoch_seconds(stop_date)
+    if now is not None:
+        stop_ts = now if stop_ts is None else stop_ts
+        start_ts = stop_ts - LOOK_BACK_S if start_ts is None else start_ts
+    return start_ts, stop_ts
 
 
 def among_measurements(msm_ids: Sequence[int] | None) -> Column:

@@ -81,9 +81,9 @@ class Store:
             lambda: self.unreadable_rows.append(unreadable, label),
         )
 
-    def is_imported(self, goals: Sequence[str]) -> bool:
-        """Whether the typed table has all rows of these goals. Then ``typed_rows`` gives none of them twice."""
-        return self._unimported(goals) is None
+    def is_imported(self) -> bool:
+        """Whether the typed table has the input's rows of every goal. Then ``typed_rows`` gives none twice."""
+        return self._unimported(GOALS) is None
 
     def lacking(
         self, observations: DataFrame, goals: Sequence[str] = GOALS, msm_ids: Sequence[int] | None = None

@@ -11,7 +11,6 @@ from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.observations import with_epoch_buckets
 from keyturn.operators.running import in_periods, without_repeats
 from keyturn.operators.trust_history import RESOLVER
-from keyturn.scope import TRUST_SCOPE, Scope
 from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
 from keyturn.sources.tables import Table
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
@@ -40,7 +39,7 @@ class ExclusionProposals(LiveView):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            with_epoch_buckets(self.observations(stream, TRUST_SCOPE))
+            with_epoch_buckets(self.observations(stream, TRUST_CHAIN))
             .withColumn("bucket_end", F.col("bucket") + F.col("width"))
             .select(*self._REPORT, *trust.VP_BUCKET, "ts", "query_type", "return_code")
         )
@@ -90,7 +89,7 @@ class FreshFailures(LiveView):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            self.observations(stream, Scope((TRUST_CHAIN,), query_type="valid"))
+            self.observations(stream, TRUST_CHAIN, query_type="valid")
             .where(F.col("return_code").isin("NOERROR", "SERVFAIL"))
             .withColumn("failed", F.col("return_code") == "SERVFAIL")
             .select(self.polls.schema.names)

@@ -12,7 +12,6 @@ from pyspark.sql.types import DataType, StructType
 
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import parse_each_payload
-from keyturn.scope import Scope
 from keyturn.sources.dated_tables import DatedTable
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_path
@@ -95,10 +94,11 @@ class LiveView(ABC):
     def dated(self, part: str, schema: StructType, time: str) -> DatedTable:
         return DatedTable(self.spark, self.path(part), schema, time)
 
-    def observations(self, stream: DataFrame, scope: Scope) -> DataFrame:
-        """The rows in ``scope`` that analyses use, from a stream laid out like ``measurement_data``."""
-        typed = parse_each_payload(stream.where(scope.covers_observation())).where("readable")
-        return usable_observations(typed, self.workspace.registry(scope), self.workspace.exclusions())
+    def observations(self, stream: DataFrame, *goals: str, query_type: str | None = None) -> DataFrame:
+        """The rows that analyses of ``goals`` use, from a stream laid out like ``measurement_data``."""
+        wanted = self.workspace.scope(*goals, query_type=query_type).covers_observation()
+        typed = parse_each_payload(stream.where(wanted)).where("readable")
+        return usable_observations(typed, self.workspace.registry(*goals), self.workspace.exclusions())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, whose output ``merge`` gets batch by batch."""

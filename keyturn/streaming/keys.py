@@ -11,7 +11,6 @@ from keyturn.model import DELAY_GOALS, PROPAGATION
 from keyturn.operators import visibility
 from keyturn.operators.observations import sightings, with_epoch_buckets
 from keyturn.operators.visibility import DELAY_REPORT
-from keyturn.scope import Scope
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
@@ -30,7 +29,7 @@ class KeyShares(LiveView):
         self.shares = self.keyed("shares", key, probes=LONG, responders=LONG, share=DOUBLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        observations = with_epoch_buckets(self.observations(stream, Scope(DELAY_GOALS)))
+        observations = with_epoch_buckets(self.observations(stream, *DELAY_GOALS))
         return visibility.reported_keys(observations).select(self.seen.schema.names)
 
     def merge(self, batch: DataFrame, label: str) -> None:
@@ -54,7 +53,7 @@ class KeySightings(LiveView):
     def prepare(self, stream: DataFrame) -> DataFrame:
         first = F.min(F.struct("ts", "vp"))
         return (
-            sightings(self.observations(stream, Scope(DELAY_GOALS)))
+            sightings(self.observations(stream, *DELAY_GOALS))
             .groupBy(self.table.key)
             .agg(first["ts"].alias("first_seen"), F.max("ts").alias("last_seen"), first["vp"].alias("first_vp"))
         )
@@ -77,7 +76,7 @@ class CurrentKeys(LiveView):
         self.table = self.keyed("key_sets", key, ts=LONG, key_set=ArrayType(TEXT))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        seen = sightings(self.observations(stream, Scope((PROPAGATION,))))
+        seen = sightings(self.observations(stream, PROPAGATION))
         return seen.select(*self.table.key, "ts", key_name(F.col("key_class"), F.col("key_tag")).alias("key"))
 
     def merge(self, batch: DataFrame, label: str) -> None:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyturn.model import TRUST_CHAIN
 from keyturn.operators import trust, trust_history
 from keyturn.operators.observations import accepted_observations, with_epoch_buckets
 from keyturn.operators.responses import return_codes, tag_results
 from keyturn.operators.trust import OUTCOME_COUNTS, ZONE_REPORT
-from keyturn.scope import TRUST_SCOPE
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
@@ -18,7 +18,7 @@ FAMILY_BUCKET = struct(zone_id=LONG, bucket=LONG, target=TEXT)
 
 
 def _trust_observations(workspace: Workspace, results: DataFrame) -> DataFrame:
-    answered = return_codes(tag_results(results, workspace.registry(TRUST_SCOPE)))
+    answered = return_codes(tag_results(results, workspace.registry(TRUST_CHAIN)))
     return with_epoch_buckets(accepted_observations(answered, workspace.exclusions()))
 
 

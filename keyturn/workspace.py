@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import cached_property
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyturn.model import PUBLICATION
+from keyturn.functions.times import in_range
+from keyturn.model import GOALS, PUBLICATION, TRUST_CHAIN
 from keyturn.operators.commands import check_commands, measurement_orders
 from keyturn.operators.exclusions import ENTRY, entries
 from keyturn.operators.observations import bucketed_observations, sightings, usable_ends, usable_observations
 from keyturn.operators.registry import address_book, registered_measurements
 from keyturn.operators.timelines import published_lives
 from keyturn.operators.trust import vp_states
-from keyturn.scope import TRUST_SCOPE, Scope, among_measurements
+from keyturn.scope import Scope, among_measurements
 from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.exports import DocumentTable, ReportTable
 from keyturn.sources.inputs import on_all_cores, read_input
@@ -26,16 +31,37 @@ from keyturn.store import Store
 _IDS_IN_FILTER = 1000
 
 
+class Options(TypedDict, total=False):
+    """What a job that only analyses passes on to its ``Workspace``."""
+
+    work_dir: str | None
+    zone_id: int | None
+    start_ts: int | None
+    stop_ts: int | None
+
+
 class Workspace:
     """The input tables in ``data_dir``, overlaid with whatever jobs have written to ``work_dir``.
 
     Input is never changed. A job that alters the registry, the exclusions or the store writes to a copy
     in ``work_dir``, and later jobs with the same ``work_dir`` see that copy. Without a ``work_dir`` a new
     folder under ``spark.checkpoint.dir`` is used, so the job starts from the input alone.
+
+    ``zone_id`` and the inclusive range ``start_ts`` to ``stop_ts`` select the observations and raw results
+    that the job sees, as if there were no others. Its reports then replace that zone's part only.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        work_dir: str | None = None,
+        zone_id: int | None = None,
+        start_ts: int | None = None,
+        stop_ts: int | None = None,
+    ) -> None:
         self.spark, self.data_dir = spark, str(data_dir)
+        self.selected = Scope(zone_id=zone_id, start_ts=start_ts, stop_ts=stop_ts)
         self.work_dir = str(work_dir or unused_path(spark, "work"))
         self.store = Store(spark, self.data_dir, self.work_dir)
         self.registry_table = Table(spark, self.path("measurements"), INPUT_TABLES["measurements"])
@@ -52,18 +78,14 @@ class Workspace:
         """Write ``rows`` as the new content of the output table ``name`` and return them as written."""
         return Table(self.spark, self.path(name)).replace(rows)
 
-    def publish_report(
-        self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str, zone_id: int | None = None
-    ) -> DataFrame:
-        """``publish`` so that one zone's or command's part can be read alone; see ``ReportTable``.
+    def publish_report(self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str) -> DataFrame:
+        """``publish`` so that one zone's or command's part can be read alone; see ``ReportTable``."""
+        return ReportTable(self.spark, self.path(name), order, split_by).publish(rows, self.selected.zone_id)
 
-        With ``zone_id`` the rows replace that zone's part only.
-        """
-        return ReportTable(self.spark, self.path(name), order, split_by).publish(rows, zone_id)
-
-    def publish_documents(self, name: str, documents: DataFrame, zone_id: int | None = None) -> DataFrame:
+    def publish_documents(self, name: str, documents: DataFrame) -> DataFrame:
         """``publish_report`` as JSON text, in order of the columns before ``doc``; see ``DocumentTable``."""
-        return DocumentTable(self.spark, self.path(name), documents.columns[:-1]).publish(documents, zone_id)
+        table = DocumentTable(self.spark, self.path(name), documents.columns[:-1])
+        return table.publish(documents, self.selected.zone_id)
 
     def published(self, name: str) -> DataFrame:
         """The output table ``name`` as ``publish`` wrote it."""
@@ -83,9 +105,19 @@ class Workspace:
         """An input table as given."""
         return read_input(self.spark, self.data_dir, name)
 
-    def raw_results(self, msm_ids: Sequence[int] | None = None) -> DataFrame:
-        """The raw results, or those of some measurements, ready to be decoded in parallel."""
-        return on_all_cores(self.input("raw_results").where(among_measurements(msm_ids)))
+    def zones(self) -> DataFrame:
+        """The selected zone, or all."""
+        zones, zone_id = self.input("zones"), self.selected.zone_id
+        return zones if zone_id is None else zones.where(F.col("zone_id") == zone_id)
+
+    def raw_results(self) -> DataFrame:
+        """The raw results in the selected range. Those of other zones may remain until the registry is joined."""
+        in_time = in_range(F.col("timestamp"), self.selected.start_ts, self.selected.stop_ts)
+        return self.input("raw_results").where(in_time & among_measurements(self.measurement_ids))
+
+    def results_to_decode(self) -> DataFrame:
+        """``raw_results``, spread so that all cores share the decoding."""
+        return on_all_cores(self.raw_results())
 
     def address_book(self) -> DataFrame:
         return address_book(self.input("nameservers"))
@@ -100,16 +132,17 @@ class Workspace:
     def measurements(self) -> DataFrame:
         return self.registry_table.read() if self.registry_table.version else self.input("measurements")
 
-    def registry(self, scope: Scope | None = None) -> DataFrame:
-        """The registered measurements with their zones' settings."""
-        registry = registered_measurements(self.measurements(), self.input("zones"))
-        return registry if scope is None else registry.where(scope.covers_measurement())
+    def registry(self, *goals: str) -> DataFrame:
+        """The selected zones' measurements with their settings: all of them, or those of ``goals``."""
+        registry = registered_measurements(self.measurements(), self.zones())
+        return registry.where(F.col("monitoring_goal").isin(*goals)) if goals else registry
 
-    def measurement_ids(self, scope: Scope) -> list[int] | None:
-        """The ids of one zone's measurements, for a scan to skip all others. ``None`` if there are too many."""
-        if scope.zone_id is None:
+    @cached_property
+    def measurement_ids(self) -> list[int] | None:
+        """The ids of the selected zone's measurements, for scans to skip all others. ``None`` if there are many."""
+        if self.selected.zone_id is None:
             return None
-        ids = [row.msm_id for row in self.registry(scope).select("msm_id").take(_IDS_IN_FILTER + 1)]
+        ids = [row.msm_id for row in self.registry().select("msm_id").take(_IDS_IN_FILTER + 1)]
         return ids if len(ids) <= _IDS_IN_FILTER else None
 
     def exclusions(self) -> DataFrame:
@@ -121,41 +154,43 @@ class Workspace:
             self.exclusion_table.replace(entries(self.input("excluded_vps")))
         return self.exclusion_table.append(entries(vps).join(self.exclusions(), ENTRY, "left_anti"), label)
 
-    # What analyses start from
+    # What analyses start from. Without ``goals`` or ``query_type``, that is all of them.
+
+    def scope(self, *goals: str, query_type: str | None = None) -> Scope:
+        return replace(self.selected, goals=goals or GOALS, query_type=query_type)
 
-    def observations(self, scope: Scope) -> DataFrame:
-        """The stored rows in ``scope`` that analyses use; see ``usable_observations``."""
-        return usable_observations(self._typed_rows(scope), self.registry(scope), self.exclusions())
+    def observations(self, *goals: str, query_type: str | None = None) -> DataFrame:
+        """The stored rows that analyses use; see ``usable_observations``."""
+        return usable_observations(*self._ingredients(goals, query_type))
 
-    def bucketed(self, scope: Scope) -> DataFrame:
+    def bucketed(self, *goals: str, query_type: str | None = None) -> DataFrame:
         """``observations``, each placed in its time bucket."""
-        return bucketed_observations(self._typed_rows(scope), self.registry(scope), self.exclusions())
+        return bucketed_observations(*self._ingredients(goals, query_type))
 
-    def distinct_observations(self, scope: Scope, *columns: str) -> DataFrame:
-        """``observations`` for analyses that count rows: each once, with zone, identity and further ``columns``.
+    def each_once(self, observations: DataFrame, *columns: str) -> DataFrame:
+        """``observations`` without repeats, for analyses that count rows: zone, identity and further ``columns``.
 
         Only rows that are still JSON can repeat, in another spelling. An imported store needs no shuffle.
         """
-        rows = self.bucketed(scope) if "bucket" in columns else self.observations(scope)
-        rows = rows.select("zone_id", "msm_id", "ts", "vp", *PAYLOAD.names, *columns)
-        return rows if self.store.is_imported(scope.goals) else rows.distinct()
+        rows = observations.select("zone_id", "msm_id", "ts", "vp", *PAYLOAD.names, *columns)
+        return rows if self.store.is_imported() else rows.distinct()
 
     def sightings(self, *goals: str, bucketed: bool = False) -> DataFrame:
         """The observations of the given delay goals that show a key of the record type asked for."""
-        scope = Scope(goals)
-        return sightings(self.bucketed(scope) if bucketed else self.observations(scope))
+        return sightings(self.bucketed(*goals) if bucketed else self.observations(*goals))
 
-    def sighting_ends(self, scope: Scope) -> DataFrame:
+    def sighting_ends(self, *goals: str, query_type: str | None = None) -> DataFrame:
         """At least each VP's first and last of the ``sightings`` of every key; see ``usable_ends``."""
-        return sightings(usable_ends(self._typed_rows(scope), self.registry(scope), self.exclusions()))
+        return sightings(usable_ends(*self._ingredients(goals, query_type)))
 
     def published_keys(self) -> DataFrame:
         """Each key's life at the name servers, computed once; see ``key_lives``."""
-        return materialize(published_lives(self.sighting_ends(Scope((PUBLICATION,)))))
+        return materialize(published_lives(self.sighting_ends(PUBLICATION)))
 
     def trust_states(self) -> DataFrame:
         """Every VP's state in every bucket, with the bucket's ``width``."""
-        return vp_states(self.bucketed(TRUST_SCOPE), ["zone_id", "width"])
+        return vp_states(self.bucketed(TRUST_CHAIN), ["zone_id", "width"])
 
-    def _typed_rows(self, scope: Scope) -> DataFrame:
-        return self.store.typed_rows(scope, self.measurement_ids(scope))
+    def _ingredients(self, goals: Sequence[str], query_type: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        typed_rows = self.store.typed_rows(self.scope(*goals, query_type=query_type), self.measurement_ids)
+        return typed_rows, self.registry(*goals), self.exclusions()

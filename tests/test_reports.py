@@ -11,7 +11,7 @@ import pytest
 from keyturn.operators.visibility import COUNTED_KEY, COUNTS
 from keyturn.plans import status, trust, visibility
 from keyturn.plans.commands import edit_exclusions
-from keyturn.scope import Scope
+from keyturn.scope import typed_range
 from keyturn.sources.tables import KeyedTable
 from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, crash_at_write, sql_rows, write_tables
@@ -154,8 +154,7 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, odd_dir, wo
 
 
 def test_dates_are_utc_and_a_lone_stop_date_looks_back_from_itself():
-    scope = Scope.from_dates("pubdelay", stop_date="2025-03-10 03:00", now=0)
-    assert (scope.start_ts, scope.stop_ts) == (MIDNIGHT + 2400, MIDNIGHT + 10800)
+    assert typed_range(None, "2025-03-10 03:00", now=0) == (MIDNIGHT + 2400, MIDNIGHT + 10800)
 
 
 def test_the_refreshed_counts_equal_a_recount_after_a_crash_a_rerun_and_new_exclusions(spark, odd_dir, work_dir):

@@ -15,7 +15,6 @@ from keyturn.operators.slices import Slices
 from keyturn.plans.decoding import decode_messages
 from keyturn.plans.ingest import import_store, load_observations
 from keyturn.plans.visibility import vps_per_key
-from keyturn.scope import Scope
 from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, sql_rows
 
@@ -52,9 +51,9 @@ def test_an_imported_store_is_read_by_folder_and_without_json(spark, odd_dir, wo
 
 def test_an_imported_store_gives_each_row_once_without_a_shuffle(spark, odd_dir, work_dir):
     workspace = Workspace(spark, odd_dir, work_dir)
-    from_json = workspace.distinct_observations(Scope())
+    from_json = workspace.each_once(workspace.observations())
     workspace.store.import_given()
-    from_table = workspace.distinct_observations(Scope())
+    from_table = workspace.each_once(workspace.observations())
     assert "hashpartitioning" not in plan_of(from_table)
     assert_same_rows(from_table, from_json)
 
