@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyturn.functions.keys import key_role
 from keyturn.functions.shares import percent
 from keyturn.functions.times import format_minute
+from keyturn.joins import join_lookup
 from keyturn.model import REPORTED_STATES
 
 # Legend entries and chart names.
@@ -19,7 +20,7 @@ TRUST_CHART = "trustchain_%s"
 def with_server_names(rows: DataFrame, address_book: DataFrame) -> DataFrame:
     """Add each target's ``ns_name``. An address that is no longer listed stands for itself."""
     names = address_book.select("zone_id", F.col("address").alias("target"), "ns_name")
-    named = rows.join(names, ["zone_id", "target"], "left")
+    named = join_lookup(rows, names, ["zone_id", "target"], ["bucket"], "left")
     return named.select(*rows.columns, F.coalesce("ns_name", "target").alias("ns_name"))
 
 

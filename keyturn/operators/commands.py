@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import parse_minute
+from keyturn.joins import join_lookup
 from keyturn.model import (
     ANALYSIS_KEY,
     DELAY_GOALS,
@@ -114,8 +115,8 @@ def _server_orders(starts: DataFrame, nameservers: DataFrame) -> DataFrame:
         F.col("address").alias("target"),
         "af",
     )
-    asking = starts.where(F.col("monitoring_goal") == PUBLICATION)
-    return asking.withColumn("query_type", F.col("record_type")).join(servers, ["zone_id", "query_type"])
+    asking = starts.where(F.col("monitoring_goal") == PUBLICATION).withColumn("query_type", F.col("record_type"))
+    return join_lookup(asking, servers, ["zone_id", "query_type"], ["command_id"])
 
 
 def _resolver_orders(starts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.joins import join_lookup
+from keyturn.joins import fits_broadcast, join_lookup
 from keyturn.model import ANALYSIS_KEY, MEASUREMENT_KEY, OVERLAP_S
 from keyturn.operators.responses import tag_results
 from keyturn.operators.running import accumulate
@@ -14,11 +14,15 @@ from keyturn.operators.running import accumulate
 def stored_extent(measurements: DataFrame, stored: DataFrame) -> DataFrame:
     """Per measurement, its ``stored_rows`` since registration and their latest time, its ``mark``."""
     registered = measurements.select(*MEASUREMENT_KEY, F.col("ts").alias("registered_ts"))
+    counted = stored.withColumn("rows", F.lit(1))
+    if not fits_broadcast(registered):
+        # The join will shuffle, so it gets one row per second, however many probes answered in it.
+        counted = stored.groupBy(*MEASUREMENT_KEY, "ts").agg(F.count("*").alias("rows"))
     extent = (
-        join_lookup(stored, registered, MEASUREMENT_KEY, ["ts", "vp"])
+        join_lookup(counted, registered, MEASUREMENT_KEY, ["ts"])
         .where(F.col("ts") >= F.col("registered_ts"))
         .groupBy("msm_id")
-        .agg(F.max("ts").alias("mark"), F.count("*").alias("stored_rows"))
+        .agg(F.max("ts").alias("mark"), F.sum("rows").alias("stored_rows"))
     )
     return measurements.select("msm_id").join(extent, "msm_id", "left").fillna(0, "stored_rows")
 
@@ -72,7 +76,7 @@ def plan_fetches(requests: DataFrame, starts: DataFrame, results: DataFrame) ->
         .groupBy("msm_id", F.col("timestamp").alias("to_ts"))
         .agg(F.count("*").alias("results"))
     )
-    fetches = requests.join(starts, ANALYSIS_KEY).select(
+    fetches = join_lookup(requests, starts, ANALYSIS_KEY, ["command_id"]).select(
         "command_id", "msm_id", "mark", "fetch_from", "to_ts", F.lit(0).alias("results")
     )
     behind = is_behind(F.col("to_ts"))

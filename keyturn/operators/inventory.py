@@ -10,6 +10,9 @@ from keyturn.functions.dns_messages import DS
 from keyturn.functions.keys import DIGEST_TYPES, dnskey_data, ds_digest, key_role, key_tag
 from keyturn.joins import join_lookup
 from keyturn.model import DNS_KEY
+from keyturn.operators.responses import answer_records, possibly_holding, split_responses
+
+_DS_FIELDS = ["key_tag", "algorithm", "digest_type", "digest"]
 
 
 def tagged_keys(zone_keys: DataFrame) -> DataFrame:
@@ -59,11 +62,17 @@ def reconcile(tagged: DataFrame, dnskey_sightings: DataFrame) -> DataFrame:
     )
 
 
-def verify_digests(answers: DataFrame, tagged: DataFrame) -> DataFrame:
-    """A ``verdict`` for each distinct DS of a zone among ``answer_records``, by hashing its candidate keys."""
+def served_ds_records(results: DataFrame, registry: DataFrame) -> DataFrame:
+    """The distinct DS records that raw results hold for their own zone, with its name as ``owner``."""
+    answers = answer_records(possibly_holding(split_responses(results), DS)).where(F.col("rr_type") == DS)
+    per_measurement = answers.select("msm_id", "owner", *_DS_FIELDS).distinct()
+    of_zones = join_lookup(per_measurement, registry, ["msm_id"], ["digest"]).where("owner = zone_name")
+    return of_zones.select("zone_id", "owner", *_DS_FIELDS).distinct()
+
+
+def verify_digests(served: DataFrame, tagged: DataFrame) -> DataFrame:
+    """A ``verdict`` for each of ``served_ds_records``, by hashing the inventory keys that it could mean."""
     pointer = ["zone_id", "key_tag", "algorithm"]
-    record = [*pointer, "digest_type", "digest"]
-    published = answers.where((F.col("rr_type") == DS) & (F.col("owner") == F.col("zone_name")))
     expected = ds_digest(F.col("digest_type"), F.col("owner"), F.col("record_data"))
     verdict = (
         F.when(~F.col("digest_type").isin(*DIGEST_TYPES), "unsupported")
@@ -71,10 +80,5 @@ def verify_digests(answers: DataFrame, tagged: DataFrame) -> DataFrame:
         .when(F.bool_or(expected == F.col("digest")), "match")
         .otherwise("mismatch")
     )
-    return (
-        published.select(*record, "owner")
-        .distinct()
-        .join(tagged.select(*pointer, "record_data").distinct(), pointer, "left")
-        .groupBy(record)
-        .agg(verdict.alias("verdict"))
-    )
+    candidates = served.join(tagged.select(*pointer, "record_data").distinct(), pointer, "left")
+    return candidates.groupBy("zone_id", *_DS_FIELDS).agg(verdict.alias("verdict"))

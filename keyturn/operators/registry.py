@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import ip_family, split_addresses, vp_probe
-from keyturn.joins import join_lookup
+from keyturn.joins import fits_broadcast, join_lookup
 from keyturn.model import DEFAULT_PUB_INTERVAL_S, DEFAULT_TTL_S, PROPAGATION, PUBLICATION, TRUST_CHAIN
 
 _DEFAULTS = {"ttl_dnskey": DEFAULT_TTL_S, "ttl_ds": DEFAULT_TTL_S, "pub_interval": DEFAULT_PUB_INTERVAL_S}
@@ -86,8 +86,9 @@ def oldest_measurements(measurements: DataFrame) -> DataFrame:
 def probe_sources(zones: DataFrame, measurements: DataFrame, stored: DataFrame) -> DataFrame:
     """Where each zone's next measurement gets its probes: its oldest measurement, or else the whole area."""
     oldest = oldest_measurements(measurements)
+    vps = stored.select("msm_id", "vp")
     probes = (
-        join_lookup(stored, oldest, ["msm_id"], ["ts", "vp"])
+        join_lookup(vps if fits_broadcast(oldest) else vps.distinct(), oldest, ["msm_id"], ["vp"])
         .groupBy("zone_id")
         .agg(F.count_distinct(vp_probe(F.col("vp"))).alias("known_probes"))
     )

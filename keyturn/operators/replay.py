@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.joins import join_lookup
 from keyturn.model import ANALYSIS_KEY
 from keyturn.operators.commands import (
     REGISTRY_COLUMNS,
@@ -72,7 +73,7 @@ def registry_history(measurements: DataFrame, log: DataFrame, orders: DataFrame,
 
 def fetches(requests: DataFrame, starts: DataFrame) -> DataFrame:
     """Each measurement with the ``turn`` and ``to_ts`` of every command that finds it registered and behind."""
-    selected = requests.select(*ANALYSIS_KEY, "turn", "to_ts").join(starts, ANALYSIS_KEY)
+    selected = join_lookup(requests.select(*ANALYSIS_KEY, "turn", "to_ts"), starts, ANALYSIS_KEY, ["turn"])
     acting = selected.where((F.col("turn") > F.col("started")) & is_behind(F.col("to_ts")))
     return acting.select("msm_id", "turn", "to_ts")
 

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import is_local
 from keyturn.joins import join_node_values
-from keyturn.operators.responses import split_responses
+from keyturn.operators.responses import response_field, tag_results
 from keyturn.sources.scratch import materialize
 
 USE = ["prb_id", "address"]
 
 
-def resolver_uses(tagged_results: DataFrame) -> DataFrame:
+def resolver_uses(results: DataFrame, registry: DataFrame) -> DataFrame:
     """Each probe with each shared ``address`` it asked, answered or not; a null one stands for local ones."""
-    asked = split_responses(tagged_results).select("prb_id", "dst_addr").dropna().distinct()
+    asked = tag_results(response_field(results, "dst_addr"), registry).select("prb_id", "dst_addr").distinct()
     shared = F.when(~is_local(F.col("dst_addr")), F.col("dst_addr"))
     return materialize(asked.select("prb_id", shared.alias("address")))
 

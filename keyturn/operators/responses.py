@@ -52,11 +52,25 @@ def split_responses(results: DataFrame) -> DataFrame:
     )
 
 
+def response_field(results: DataFrame, path: str) -> DataFrame:
+    """One row per response that has the field ``path``, such as ``result.rt``, with that field alone.
+
+    Unlike ``split_responses``, this lets the scan skip the messages, which are most of the table's bytes.
+    """
+    name, values = path.rpartition(".")[2], F.coalesce(f"resultset.{path}", F.array(path))
+    return results.select("msm_id", "prb_id", "timestamp", F.explode(values).alias(name)).where(F.isnotnull(name))
+
+
 def with_messages(responses: DataFrame) -> DataFrame:
     """Add the decoded ``message``, which is null where ``abuf`` is missing or malformed."""
     return responses.withColumn("message", parse_message(from_base64(F.col("abuf"))))
 
 
+def possibly_holding(responses: DataFrame, rr_type: int) -> DataFrame:
+    """The responses whose message has that type's two bytes anywhere. The others need not be decoded for it."""
+    return responses.where(F.contains(F.try_to_binary("abuf", F.lit("base64")), F.lit(rr_type.to_bytes(2))))
+
+
 def message_headers(responses: DataFrame) -> DataFrame:
     """One row per response that has a message: whether it is well formed, and if so its header."""
     return with_messages(responses.where(F.col("abuf").isNotNull())).select(

@@ -121,7 +121,7 @@ def adoption_times(seen: DataFrame, timeline: DataFrame) -> DataFrame:
         F.min(F.when(F.col("probes") * 100 >= F.col("responders") * level, elapsed)).alias(name)
         for name, level in {"half_s": 50, "most_s": 90, "all_s": 100}.items()
     )
-    of_new_keys = counts.join(new_keys(timeline), [*DNS_KEY, "query_type"])
+    of_new_keys = join_lookup(counts, new_keys(timeline), [*DNS_KEY, "query_type"], ["bucket"])
     return of_new_keys.where(elapsed > 0).groupBy(*DNS_KEY, "target").agg(*reached)
 
 

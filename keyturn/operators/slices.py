@@ -46,7 +46,7 @@ class Slices:
         ends = (bucket_start(end, width, F.col("origin")) for end in (first, last))
         origin = F.min(F.when(self._visible, F.col("day"))).over(Window.partitionBy("command_id"))
         pieces = (
-            requests.join(days, ANALYSIS_KEY)
+            join_lookup(requests, days, ANALYSIS_KEY, ["command_id"])
             .where(first <= last)
             # A range that overlaps a day's rows either holds one of them or lies within that day.
             .withColumn("origin", origin)

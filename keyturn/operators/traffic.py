@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from keyturn.functions.dns_messages import DNSKEY, DS
 from keyturn.functions.times import bucket_start, utc_date
 from keyturn.model import HOUR_S, OVERLAP_S, UDP_PAYLOAD_BYTES
-from keyturn.operators.responses import RESPONSE_ID, answer_records, is_zone_key, split_responses, with_messages
+from keyturn.operators.responses import (
+    RESPONSE_ID,
+    answer_records,
+    is_zone_key,
+    response_field,
+    split_responses,
+    tag_results,
+    with_messages,
+)
 from keyturn.sources.scratch import materialize
 
 TARGET_HOUR = ["zone_id", "monitoring_goal", "target", "hour_ts"]
@@ -73,11 +81,12 @@ def hourly_sizes(tagged: DataFrame) -> DataFrame:
     )
 
 
-def hourly_response_times(tagged: DataFrame) -> DataFrame:
+def hourly_response_times(results: DataFrame, registry: DataFrame) -> DataFrame:
     """Per target and hour, the number of timed responses and estimated quantiles of their times."""
     quantiles = _quantiles("rt", {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99})
-    timed = _hourly_responses(tagged).where(_is_timed())
-    return timed.groupBy(TARGET_HOUR).agg(F.count("*").alias("n"), *quantiles)
+    timed = tag_results(response_field(results, "result.rt").where(_is_timed()), registry)
+    hourly = timed.withColumn("hour_ts", bucket_start(F.col("timestamp"), HOUR_S))
+    return hourly.groupBy(TARGET_HOUR).agg(F.count("*").alias("n"), *quantiles)
 
 
 def daily_arrival_lags(tagged: DataFrame) -> DataFrame:

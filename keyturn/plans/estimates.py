@@ -30,7 +30,7 @@ def approx_vp_reach(spark: SparkSession, data_dir: str, *, work_dir: str | None
 def approx_response_times(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Estimate response-time percentiles per name server and IP family, hour by hour, to spot slowdowns."""
     workspace = Workspace(spark, data_dir, **options)
-    return traffic.hourly_response_times(tag_results(workspace.raw_results(), workspace.registry()))
+    return traffic.hourly_response_times(workspace.raw_results(), workspace.registry())
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import DELAY_GOALS
 from keyturn.operators import inventory
-from keyturn.operators.responses import answer_records, split_responses, tag_results
 from keyturn.workspace import Options, Workspace
 
 
@@ -33,5 +32,5 @@ def key_inventory_check(spark: SparkSession, data_dir: str, *, work_dir: str | N
 def ds_digest_check(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
     """Verify that the DS records seen really are digests of the zone's keys, and not just equal in tag."""
     workspace = Workspace(spark, data_dir, **options)
-    answers = answer_records(split_responses(tag_results(workspace.results_to_decode(), workspace.registry())))
-    return inventory.verify_digests(answers, inventory.tagged_keys(workspace.input("zone_keys")))
+    served = inventory.served_ds_records(workspace.raw_results(), workspace.registry())
+    return inventory.verify_digests(served, inventory.tagged_keys(workspace.input("zone_keys")))

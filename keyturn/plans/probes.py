@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.model import PROPAGATION, TRUST_CHAIN
 from keyturn.operators import resolver_graph
-from keyturn.operators.responses import tag_results
 from keyturn.workspace import Options, Workspace
 
 
 def _uses(workspace: Workspace) -> DataFrame:
-    asking_resolvers = workspace.registry(PROPAGATION, TRUST_CHAIN)
-    return resolver_graph.resolver_uses(tag_results(workspace.raw_results(), asking_resolvers))
+    return resolver_graph.resolver_uses(workspace.raw_results(), workspace.registry(PROPAGATION, TRUST_CHAIN))
 
 
 def resolver_groups(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

@@ -41,6 +41,13 @@ def test_a_selection_reaches_the_scan_of_the_input(spark, odd_dir):
     assert pushed and all(condition in line for line in pushed for condition in wanted)
 
 
+def test_a_selection_reaches_the_scan_of_the_raw_results_which_skips_the_messages(spark, odd_dir):
+    plan = plan_of(JOBS["approx_response_times"](spark, odd_dir, zone_id=1, start_ts=MIDNIGHT))
+    (pushed,) = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "(timestamp" in line]
+    assert f"GreaterThanOrEqual(timestamp,{MIDNIGHT})" in pushed and "In(msm_id" in pushed
+    assert "abuf" not in plan
+
+
 def test_an_imported_store_is_read_by_folder_and_without_json(spark, odd_dir, work_dir):
     import_store(spark, odd_dir, work_dir=work_dir)
     plan = plan_of(load_observations(spark, odd_dir, goal="pubdelay", start_ts=MIDNIGHT + 86400, work_dir=work_dir))
@@ -102,6 +109,7 @@ def test_overlapping_commands_do_not_multiply_the_observations(spark):
 def test_results_are_the_same_when_nothing_can_be_broadcast(no_broadcast, pool, odd_dir):
     names = ["store_audit", "ingest_audit", "rollover_readiness", "visibility_requests", "trust_status", "stream_trust"]
     names += ["key_timeline", "key_inventory_check", "key_regressions", "pickup_delays", "request_ranges"]
+    names += ["high_water_marks", "oldest_measurement", "fetch_plan", "plan_measurements", "publication_series"]
     results = pool.map(lambda name: JOBS[name](no_broadcast, odd_dir).collect(), names)
     for name, rows in zip(names, results, strict=True):
         assert_same_rows(rows, sql_rows(name, odd_dir))

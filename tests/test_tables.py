@@ -97,7 +97,8 @@ def test_one_zones_report_replaces_only_that_zone_even_when_it_is_empty(spark, w
     workspace = Workspace(spark, "unused", work_dir)
 
     def publish(zone_id, *values):
-        workspace.publish_report("report", rows(*values).toDF("zone_id", "ts", "note"), ["zone_id"], zone_id=zone_id)
+        report = rows(*values).toDF("zone_id", "ts", "note")
+        Workspace(spark, "unused", work_dir, zone_id).publish_report("report", report, ["zone_id"])
 
     publish(1)
     assert workspace.report("report").columns == ["zone_id", "ts", "note"]
