@@ -28,6 +28,7 @@ OBSERVER = [*RECORD_SET, "monitoring_goal", "target", "vp"]
 
 
 def _key() -> Column:
+    """A key within its zone, as one value."""
     return F.struct("key_tag", "key_class")
 
 

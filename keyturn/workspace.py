@@ -192,5 +192,6 @@ class Workspace:
         return vp_states(self.bucketed(TRUST_CHAIN), ["zone_id", "width"])
 
     def _ingredients(self, goals: Sequence[str], query_type: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The selected stored rows, registry and exclusions, from which observations are made."""
         typed_rows = self.store.typed_rows(self.scope(*goals, query_type=query_type), self.measurement_ids)
         return typed_rows, self.registry(*goals), self.exclusions()
