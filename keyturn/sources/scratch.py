@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from keyturn.session import is_local
 from keyturn.sources.filesystem import SharedPath
 
 _made_in_block: ContextVar[list[SharedPath] | None] = ContextVar("made_in_block", default=None)
+_made_for: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 
     This cuts the lineage of a result that is used several times, and it tells the optimizer the true
-    size, so that later joins broadcast it exactly when it is small. The folder is removed at the end of
-    the enclosing ``scratch_block``, or else when the application ends.
+    size, so that later joins broadcast it exactly when it is small. The folder is removed by ``release``,
+    at the end of the enclosing ``scratch_block``, or else when the application ends.
     """
     spark = rows.sparkSession
     path = unused_path(spark, "scratch")
@@ -46,7 +48,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder.delete_on_exit()
     if (made := _made_in_block.get()) is not None:
         made.append(folder)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _made_for[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the folders that ``materialize`` made for these results. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _made_for.pop(table, None):
+            folder.delete()
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """One step of an iteration: materialize ``rows``, then release the table that they take the place of."""
+    table = materialize(rows)
+    release(previous)
+    return table
 
 
 @contextmanager
