@@ -57,6 +57,11 @@ class Texts:
     def data(self) -> np.ndarray:
         return np.frombuffer(self.raw, np.uint8)
 
+    def read(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """So many bytes from each start, but at most eight, as one number."""
+        blocks = np.ndarray(len(self.raw), "<u8", self.raw + bytes(8), strides=1)
+        return blocks[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
+
     def lower(self) -> Texts:
         """With A-Z in lower case, and every byte still in its place."""
         return Texts(self.raw.lower(), self.offsets)
@@ -111,17 +116,20 @@ class Pieces:
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    @cached_property
+    def heads(self) -> np.ndarray:
+        """Up to eight first bytes of each piece as one number, the first byte lowest."""
+        return self.texts.read(self.starts, self.ends - self.starts)
+
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each piece, read eight bytes at a time."""
-        raw = self.texts.raw
-        blocks = np.ndarray(len(raw), "<u8", raw + bytes(8), strides=1)
         lengths = self.ends - self.starts
-        hashes = arrays.mix(blocks[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
+        hashes = arrays.mix(self.heads) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         piece, skipped = np.repeat(long, further), 8 * arrays.positions(np.ones_like(further), further + 1)
-        tails = blocks[self.starts[piece] + skipped] & _FIRST_BYTES[np.minimum(lengths[piece] - skipped, 8)]
+        tails = self.texts.read(self.starts[piece] + skipped, lengths[piece] - skipped)
         hashes[long] = arrays.mix(hashes[long]) + arrays.list_hashes(tails, arrays.offsets_of(further))
         return arrays.mix(hashes)
 

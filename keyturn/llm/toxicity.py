@@ -15,41 +15,53 @@ from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.sampling import draw, with_texts
-from keyturn.llm.texts import ALPHANUMERIC, Fields, Texts, hash_sets, with_text_fields
+from keyturn.llm.texts import ALPHANUMERIC, TEXT_BITS, Fields, Texts, hash_sets, with_text_fields
 from keyturn.sources.scratch import materialize, scratch_block
 
+# A word also counts by its first so many bytes, so that inflected forms of an insult support each other.
+_STEM_BYTES = range(4, 9)
+_SIEVE_SIZE = 1 << 16
+
+
+def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word and every stem."""
+    words = texts.lower().words(ALPHANUMERIC)
+    owners, hashes = [words.owners], [words.hashes]
+    for size in _STEM_BYTES:
+        long_enough = np.flatnonzero(words.ends - words.starts >= size)
+        owners.append(words.owners[long_enough])
+        hashes.append(arrays.mix(words.heads[long_enough] << 64 - 8 * size))
+    return np.concatenate(owners), np.concatenate(hashes)
+
+
+def _term_sets(texts: Texts) -> Fields:
+    terms, offsets = hash_sets(*_terms(texts), len(texts))
+    return {"terms": arrays.arrow_lists(terms.view(np.int64), offsets)}
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A logistic model over the presence of words: their ascending hashes, their weights and an intercept.
+    """A logistic model over the presence of terms: their ascending hashes, their weights and an intercept.
 
     Presence rather than frequency, so that an insult is not diluted by a long text around it.
     """
 
-    words: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def scores(self, texts: Texts) -> np.ndarray:
-        words, offsets = _word_sets(texts)
-        known = np.flatnonzero(np.isin(words & 0xFFFF, self.words & 0xFFFF, kind="table"))
-        known = known[np.isin(words[known], self.words)]
-        weights = self.weights[np.searchsorted(self.words, words[known])]
+        owners, hashes = _terms(texts)
+        sieve = np.bincount(self.terms % _SIEVE_SIZE, minlength=_SIEVE_SIZE) > 0
+        likely = np.flatnonzero(sieve[(hashes >> TEXT_BITS).astype(np.uint16)])
+        terms, offsets = hash_sets(owners[likely], hashes[likely], len(texts))
+        known = np.flatnonzero(np.isin(terms.view(np.int64), self.terms))
+        weights = self.weights[np.searchsorted(self.terms, terms[known].view(np.int64))]
         return arrays.logistic(arrays.list_sums(weights, np.searchsorted(known, offsets)) + self.intercept)
 
 
-def _word_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    words = texts.lower().words(ALPHANUMERIC)
-    hashes, offsets = hash_sets(words.owners, words.hashes, len(texts))
-    return hashes.view(np.int64), offsets
-
-
-def _word_lists(texts: Texts) -> Fields:
-    return {"words": arrays.arrow_lists(*_word_sets(texts))}
-
-
 def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """How the non-negative risk under logistic loss changes with each example's margin.
+    """How the non-negative risk under the sigmoid loss changes with each example's margin.
 
     Where the estimated loss on harmless texts is below zero the model has overfitted, and the gradient is
     instead that which raises the estimate again.
@@ -57,9 +69,8 @@ def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> n
     toxic_share = prior * confirmed / confirmed.sum()
     harmless_share = ~confirmed / (~confirmed).sum() - toxic_share
     scores = arrays.logistic(margins)
-    if harmless_share @ np.logaddexp(0, margins) < 0:
-        return -harmless_share * scores
-    return harmless_share * scores - toxic_share * (1 - scores)
+    overfitted = harmless_share @ scores < 0
+    return (-harmless_share if overfitted else harmless_share - toxic_share) * scores * (1 - scores)
 
 
 def minimise_risk(
@@ -71,8 +82,7 @@ def minimise_risk(
     are each feature's price per unit of weight.
     """
     owners = arrays.owners_of(offsets)
-    parameters = np.append(np.zeros(len(penalties)), np.log(prior / (1 - prior)))
-    mean, square = np.zeros((2, len(parameters)))
+    parameters, mean, square = np.zeros((3, len(penalties) + 1))
     for step in range(1, steps + 1):
         slopes = risk_gradient(arrays.list_sums(parameters[features], offsets) + parameters[-1], confirmed, prior)
         gradient = np.append(np.bincount(features, slopes[owners], len(penalties)) + penalties, slopes.sum())
@@ -85,7 +95,7 @@ def minimise_risk(
 
 
 def _evidence(n_confirmed: int, n_unlabelled: int) -> Column:
-    """By how many standard errors a word is commoner in confirmed texts than in unlabelled ones."""
+    """By how many standard errors a term is commoner in confirmed texts than in unlabelled ones."""
     confirmed, unlabelled = F.count_if("confirmed"), F.count_if(~F.col("confirmed"))
     # The arcsine of the root of a share has the same variance whatever the share.
     gap = F.asin(F.sqrt(confirmed / n_confirmed)) - F.asin(F.sqrt((unlabelled + 1) / (n_unlabelled + 1)))
@@ -97,17 +107,17 @@ def train_toxicity(
     confirmed: DataFrame,
     prior: float,
     *,
-    max_examples: int = 20_000,
-    max_words: int = 512,
-    penalty: float = 1.0,
+    max_examples: int = 10_000,
+    max_terms: int = 512,
+    penalty: float = 0.1,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, and from all of ``docs`` as unlabelled text.
 
     ``prior`` is the share of ``docs`` believed to be toxic. At most ``max_examples`` documents of either kind
-    are used, chosen by hash. Spark finds the ``max_words`` words that most set the confirmed ones apart, so
-    what is collected for the fit is at most ``2 * max_examples * max_words`` entries. ``penalty`` scales the
-    price of a word's weight, which is the higher the weaker the evidence for that word.
+    are used, chosen by hash. Spark finds the ``max_terms`` words and stems that most set the confirmed ones
+    apart, so at most ``2 * max_examples * max_terms`` entries are collected for the fit. ``penalty`` scales the
+    price of a term's weight, which is the higher the weaker the evidence for that term.
 
     Rows without an id are not learned from, and repeated rows count once. Without a confirmed document, or
     with a prior of 0 or 1, every text scores the prior.
@@ -117,30 +127,30 @@ def train_toxicity(
     sample = draw(confirmed.select("doc_id", F.lit(True).alias("confirmed")), max_examples).union(
         draw(docs.select("doc_id", F.lit(False).alias("confirmed")), max_examples)
     )
+    described = with_text_fields(with_texts(sample, docs), _term_sets, "terms array<long>")
     with scratch_block():
-        examples = materialize(with_text_fields(with_texts(sample, docs), _word_lists, "words array<long>").drop("text"))
+        examples = materialize(described.drop("text"))
         sizes = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
         if not all(sizes) or prior in (0, 1):
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((prior + 1e-9) / (1 - prior + 1e-9))))
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log((prior + 1e-9) / (1 - prior + 1e-9)))
         evidence = (
-            examples.select("confirmed", F.explode("words").alias("word"))
-            .groupBy("word")
+            examples.select("confirmed", F.explode("terms").alias("term"))
+            .groupBy("term")
             .agg(_evidence(*sizes).alias("evidence"))
         )
-        cues = evidence.where("evidence > 0").orderBy(F.desc("evidence"), "word").limit(max_words).toArrow()
-        words, strengths = (column.to_numpy() for column in cues.sort_by("word").columns)
-        present = F.array_intersect("words", F.lit(words)).alias("words")
+        cues = evidence.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+        terms, strengths = (column.to_numpy() for column in cues.sort_by("term").columns)
+        present = F.array_intersect("terms", F.lit(terms)).alias("terms")
         matrix = examples.select("confirmed", "doc_id", present).toArrow()
     matrix = matrix.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
-    found, offsets = arrays.flat_lists(matrix["words"].combine_chunks())
-    penalties = penalty * prior / strengths**3
-    features = np.searchsorted(words, found.to_numpy())
+    found, offsets = arrays.flat_lists(matrix["terms"].combine_chunks())
+    features, penalties = np.searchsorted(terms, found.to_numpy()), penalty * prior / strengths**3
     weights, intercept = minimise_risk(features, offsets, matrix["confirmed"].to_numpy(), prior, penalties, steps)
-    return ToxicityModel(words[weights > 0], weights[weights > 0], intercept)
+    return ToxicityModel(terms[weights > 0], weights[weights > 0], intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
-    """Add the probability, from its whole text, that each document is toxic. Nothing is shuffled.
+    """Add a score from 0 to 1 of how likely each whole text is toxic. Nothing is shuffled.
 
     Every row is scored, repeated or not. A null or empty text gets the lowest score, that of the intercept.
     """
