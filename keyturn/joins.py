@@ -8,31 +8,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.sources.filesystem import reads_at_most
+from keyturn.sources.filesystem import input_bytes
 from keyturn.sources.scratch import materialize
 
+# Parquet can hold in four bytes a row that takes 64 in memory.
+_EXPANSION = 16
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind ``rows`` stay within the session's ``autoBroadcastJoinThreshold``.
+    """Whether the files behind ``rows`` stay within the session's ``autoBroadcastJoinThreshold``, even unpacked.
 
-    Spark makes the same test for a plain table, but it sizes a join as the product of its inputs, so it
+    Spark makes a like test for a plain table, but it sizes a join as the product of its inputs, so it
     would shuffle all observations before noticing that the registry joined to its zones is small.
     """
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return reads_at_most(rows, int(number) * 1024 ** " kmgtp".index(unit))
+    return input_bytes(rows) * _EXPANSION <= _broadcast_limit(rows)
 
 
 def as_broadcast(lookup: DataFrame) -> tuple[DataFrame, bool]:
     """``lookup``, marked for broadcast if it is small enough, and whether it was.
 
-    It must be no larger than the tables it is read from. If those are small, that settles it. If not, it
-    is computed and its own size is measured.
+    It must be no larger than the tables it is read from. If those are tiny, that settles it. If not, it is
+    computed, and both its files and its own rows at their nominal width must be within the threshold.
     """
     if not fits_broadcast(lookup):
-        lookup = materialize(lookup)
+        lookup, limit = materialize(lookup), _broadcast_limit(lookup)
         if not fits_broadcast(lookup):
-            return lookup, False
+            if input_bytes(lookup) > limit or lookup.count() * lookup._jdf.schema().defaultSize() > limit:
+                return lookup, False
     return F.broadcast(lookup), True
 
 

@@ -30,11 +30,11 @@ LOCAL_SETTINGS = {
 QUERY_DEFAULTS = {
     # One zone can hold a large part of all rows: split its join partitions even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Observations compress to a few bytes each, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
+# Observations compress to a few bytes each, so on one machine even a small file is worth several tasks.
+LOCAL_QUERY_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k", "spark.sql.files.maxPartitionBytes": "32m"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Leave ``master`` unset under ``spark-submit``. ``settings`` override all others."""
@@ -42,9 +42,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    given = spark.conf.getAll
-    for name in QUERY_DEFAULTS.keys() - given.keys():
-        spark.conf.set(name, QUERY_DEFAULTS[name])
+    defaults = QUERY_DEFAULTS | (LOCAL_QUERY_DEFAULTS if is_local(spark.sparkContext.master) else {})
+    for name in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, defaults[name])
     return spark
 
 

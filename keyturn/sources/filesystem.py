@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from contextlib import closing
-from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,12 +53,11 @@ class SharedPath:
 
 
 def input_files(rows: DataFrame) -> list[str]:
-    """The paths of the files that ``rows`` is read from, in order of name."""
+    """The paths of the files that ``rows`` is read from, in order of name. Not for tables of very many files."""
     return sorted(unquote(uri) for uri in rows.inputFiles())
 
 
-def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether ``rows`` is read from files, and these together are no larger than the limit."""
-    files = input_files(rows)
-    sizes = (SharedPath(rows.sparkSession, file).size() for file in files)
-    return bool(files) and all(total <= limit_bytes for total in accumulate(sizes))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` is read from, as the optimizer knows it. An unknown size is a huge one."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).computeStats().sizeInBytes()) for place in range(sources.size()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyturn.sources.filesystem import SharedPath, reads_at_most
+from keyturn.sources.filesystem import SharedPath, input_bytes
 from keyturn.sources.schemas import INPUT_TABLES
 
 # Up to this size Spark reads a table in a handful of tasks, however many cores are idle.
@@ -27,6 +27,6 @@ def input_edition(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table over all cores ahead of costly work per row. A large one is left as it is."""
-    if not reads_at_most(rows, _FEW_SPLITS_BYTES):
+    if input_bytes(rows) > _FEW_SPLITS_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

@@ -41,6 +41,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so that later joins broadcast it exactly when it is small. The folder is removed by ``release``,
     at the end of the enclosing ``scratch_block``, or else when the application ends.
     """
+    if rows in _made_for:
+        return rows
     spark = rows.sparkSession
     path = unused_path(spark, "scratch")
     rows.write.parquet(path)
