@@ -2,41 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.functions.logistic import logistic_fit
-from keyturn.functions.times import bucket_start
+from keyturn.joins import join_lookup
 from keyturn.model import DNS_KEY
 from keyturn.operators.rollover import look_for, since_publication
 from keyturn.operators.timelines import new_keys
+from keyturn.sources.scratch import materialize, release, supersede
 
-# Answers are pooled where their ages agree in this many leading bits: to the second for two hours, and
-# to one part in 4,096 after that. A year of history is then under 60,000 rows per key.
-AGE_BITS = 13
+# The penalty makes the gradient at least as long as the way that is left to the optimum.
+_GRADIENT_TOLERANCE = 1e-3
+_SMALLEST_STEP = 1e-9
 
 
 def fit_adoption(seen: DataFrame, timeline: DataFrame) -> DataFrame:
-    """A logistic curve per new key, over time in TTLs, from every resolver answer since its publication.
-
-    Spark reduces the answers to counts per age, and each key's curve is fitted to its counts in a task.
-    """
+    """A logistic curve per new key, over time in TTLs, from every resolver answer since its publication."""
     age = since_publication()
-    resolution = F.pow(2, F.greatest(F.length(F.bin(age)) - AGE_BITS, F.lit(0))).cast("long")
     counts = (
         look_for(new_keys(timeline), seen, ["ts", "width"], period=age >= 0)
-        .groupBy(*DNS_KEY, bucket_start(age, resolution))
-        .agg(
-            F.avg(age / F.col("width")).alias("ttls"),
-            F.count("*").alias("answers"),
-            F.count_if("shows_key").alias("showing"),
-        )
+        .groupBy(*DNS_KEY, (age / F.col("width")).alias("x"))
+        .agg(F.count("*").alias("examples"), F.count_if("shows_key").alias("positives"))
     )
-    of_key = Window.partitionBy(DNS_KEY)
-    return (
-        counts.withColumns({"examples": F.sum("answers").over(of_key), "positives": F.sum("showing").over(of_key)})
-        .groupBy(*DNS_KEY, "examples", "positives")
-        .agg(logistic_fit("ttls", "answers", "showing").alias("fit"))
-        .withColumns({"intercept": F.col("fit")[0], "slope": F.col("fit")[1]})
-        .drop("fit")
+    return fit_curves(counts, DNS_KEY)
+
+
+def fit_curves(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``counts (x, examples, positives)``: its totals, and the ``intercept`` and ``slope`` that fit it.
+
+    They minimise the negative log-likelihood plus half their squares. All groups take their Newton steps
+    together, each pass being one aggregation, so a group may be of any size. A step that overshoots is halved.
+    """
+    counts = materialize(counts)
+    totals = [F.sum(name).alias(name) for name in ("examples", "positives")]
+    start = dict.fromkeys(["intercept", "slope", "intercept_step", "slope_step"], F.lit(0.0))
+    fits = counts.groupBy(*keys).agg(*totals).withColumns({**start, "loss": F.lit(float("inf")), "open": F.lit(True)})
+    while not fits.where("open").isEmpty():
+        trials = fits.where("open").selectExpr(*keys, "intercept - intercept_step AS a", "slope - slope_step AS b")
+        measured = _measure(join_lookup(counts, trials, keys, ["x"]), keys)
+        fits = supersede(fits, _advance(fits.join(measured, list(keys), "left")).select(fits.columns))
+    result = materialize(fits).select(*keys, "examples", "positives", "intercept", "slope")
+    release(counts)
+    return result
+
+
+def _measure(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's loss, gradient ``g`` and Hessian ``h`` at its trial coefficients ``a`` and ``b``."""
+    margin, x, examples = F.expr("a + b * x"), F.col("x"), F.col("examples")
+    positives, negatives = F.col("positives"), F.expr("examples - positives")
+    # Written with the odds of the less likely outcome, which neither overflow nor cancel.
+    odds = F.exp(-F.abs(margin))
+    unlikely = odds / (1 + odds)
+    misfit = examples * F.log1p(odds) + F.when(margin > 0, negatives * margin).otherwise(-positives * margin)
+    excess = F.when(margin > 0, negatives - examples * unlikely).otherwise(examples * unlikely - positives)
+    weight = examples * unlikely * (1 - unlikely)
+    return counts.groupBy(*keys, "a", "b").agg(
+        (F.sum(misfit) + F.expr("(a * a + b * b) / 2")).alias("trial_loss"),
+        (F.sum(excess) + F.col("a")).alias("g_a"),
+        (F.sum(excess * x) + F.col("b")).alias("g_b"),
+        (F.sum(weight) + 1).alias("h_aa"),
+        F.sum(weight * x).alias("h_ab"),
+        (F.sum(weight * x * x) + 1).alias("h_bb"),
     )
+
+
+def _advance(fits: DataFrame) -> DataFrame:
+    """Move to the trial and aim the next Newton step if the loss fell, or is still falling there. Else halve."""
+    better = F.expr("trial_loss < loss OR g_a * intercept_step + g_b * slope_step > 0")
+    determinant = F.expr("greatest(h_aa * h_bb - h_ab * h_ab, h_aa + h_bb - 1)")
+    accepted = {
+        "intercept": F.col("a"),
+        "slope": F.col("b"),
+        "loss": F.col("trial_loss"),
+        "intercept_step": F.expr("h_bb * g_a - h_ab * g_b") / determinant,
+        "slope_step": F.expr("h_aa * g_b - h_ab * g_a") / determinant,
+        "open": F.hypot("g_a", "g_b") > _GRADIENT_TOLERANCE,
+    }
+    refused = {name: F.col(name) / 2 if name.endswith("_step") else F.col(name) for name in accepted}
+    moved = fits.withColumns({name: F.when(better, value).otherwise(refused[name]) for name, value in accepted.items()})
+    worthwhile = [F.abs(f"{name}_step") > _SMALLEST_STEP * F.abs(name) for name in ("intercept", "slope")]
+    return moved.withColumn("open", F.col("open") & (worthwhile[0] | worthwhile[1]))

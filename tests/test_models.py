@@ -9,9 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from keyturn.functions.logistic import fit_counts
 from keyturn.model import STATES
-from keyturn.operators import behaviour, failure_risk, fault_effects
+from keyturn.operators import adoption_curves, behaviour, failure_risk, fault_effects
 from keyturn.plans import models
 from keyturn.workspace import Workspace
 from tests.support import assert_same_rows, sql_result, sql_rows
@@ -72,18 +71,19 @@ def test_adoption_curves_are_optimal(spark, request, tables):
         assert distance_to_optimum([row.intercept, row.slope], ttls, examples.has_key) < 0.005
 
 
-@pytest.mark.parametrize(
-    "x, trials, successes",
-    [
+def test_the_fit_settles_on_degenerate_counts_and_tells_apart_late_ages_a_minute_apart(spark):
+    cases = [
         ([0.0], [1], [1]),
         ([0.0, 3e5], [5, 9], [5, 9]),
         ([0.5, 0.6], [10**7, 10**7], [0, 10**7]),
         ([1e6, 2e6], [9, 9], [0, 0]),
-    ],
-)
-def test_the_fit_settles_on_degenerate_counts(x, trials, successes):
-    weights = fit_counts(*map(pd.Series, (x, trials, successes)))
-    assert distance_to_optimum(weights, x, successes, np.array(trials)) < 0.005
+        ([299_968 / 3600, 300_028 / 3600], [500, 500], [0, 500]),
+    ]
+    rows = [(number, *counts) for number, case in enumerate(cases) for counts in zip(*case, strict=True)]
+    counts = spark.createDataFrame(rows, "number int, x double, examples long, positives long")
+    fits = sorted(adoption_curves.fit_curves(counts, ["number"]).collect())
+    for fit, (x, trials, successes) in zip(fits, cases, strict=True):
+        assert distance_to_optimum([fit.intercept, fit.slope], x, successes, np.array(trials)) < 0.005
 
 
 def roc_area(scores: pd.Series, labels: pd.Series) -> float:
