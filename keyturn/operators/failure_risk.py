@@ -71,7 +71,7 @@ def train(training: DataFrame) -> LogisticRegressionModel:
 
 def with_risk(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add ``risk``, the predicted probability of being unreliable, to ``examples``."""
-    risk = F.round(vector_to_array(F.col("probability"))[1], RISK_DECIMALS)
+    risk = vector_to_array(F.col("probability"))[1]
     return model.transform(rows.select("*", _feature_vector())).select(*rows.columns, risk.alias("risk"))
 
 

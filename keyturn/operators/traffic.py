@@ -140,18 +140,23 @@ def server_hours(tagged: DataFrame) -> DataFrame:
     return hours.join(rolling, ["target", "hour_ts"], "left").fillna(0, "rolling_zones")
 
 
-def unusual_hours(hours: DataFrame, threshold: float, least_hours: int = 3) -> DataFrame:
-    """Score each of ``server_hours`` against its server's usual behaviour, and list its ``symptoms``.
+def unusual_hours(hours: DataFrame, threshold: float, least_hours: int) -> DataFrame:
+    """Score each of ``server_hours`` against usual behaviour, and list its ``symptoms``.
 
-    A usual rate is that of the server's other hours together, and the usual time the median of its hours.
-    A score is a number of standard deviations above usual. A server seen in fewer than ``least_hours``
-    hours has no usual behaviour yet and is never flagged.
+    A usual rate is that of the other hours together, and the usual time the median of the hours. They are the
+    server's own if it was seen in ``least_hours`` hours, and otherwise those of all servers; ``baseline`` says
+    which. A score is a number of standard deviations above usual. An hour with no other to compare it with has
+    a null ``baseline`` and a null ``anomalous``.
     """
-    server = Window.partitionBy("target")
-    responses = F.col("responses")
+    hours, server = materialize(hours), Window.partitionBy("target")
+    responses, own = F.col("responses"), F.col("baseline") == "server"
+    counts = ("responses", "timeouts", "errors")
+    fleet = hours.agg(*(F.sum(name).alias(name) for name in counts), *_quantiles("median_ms", {"ms": 0.5})).first()
+    fleet_ms = F.lit(fleet.ms).cast("double")
+    fleet_deviation = hours.agg(F.percentile_approx(F.abs(F.log1p("median_ms") - F.log1p(fleet_ms)), 0.5)).first()[0]
 
     def in_other_hours(count: str) -> Column:
-        return F.sum(count).over(server) - F.col(count)
+        return F.when(own, F.sum(count).over(server)).otherwise(fleet[count]) - F.col(count)
 
     def rate_score(count: str, usual: str) -> Column:
         # Twice the arcsine of its root gives a rate over n responses the variance 1 / n, whatever its level.
@@ -159,26 +164,27 @@ def unusual_hours(hours: DataFrame, threshold: float, least_hours: int = 3) -> D
         return shift / F.sqrt(1 / responses + F.try_divide(F.lit(1), "other_responses"))
 
     usual = {
-        "hours": F.count("*").over(server),
         "other_responses": in_other_hours("responses"),
         "usual_timeout_rate": F.try_divide(in_other_hours("timeouts"), in_other_hours("responses")),
         "usual_error_rate": F.try_divide(in_other_hours("errors"), in_other_hours("responses")),
-        "usual_ms": F.median("median_ms").over(server),
+        "usual_ms": F.when(own, F.median("median_ms").over(server)).otherwise(fleet_ms),
     }
     slowdown = F.log1p("median_ms") - F.log1p("usual_ms")
+    deviation = F.when(own, F.median(F.abs(slowdown)).over(server)).otherwise(fleet_deviation)
     # A standard deviation from the median absolute one, but no less than sampling or 10 percent explains.
-    spread = F.greatest(1.4826 * F.median(F.abs(slowdown)).over(server), 1 / F.sqrt(responses), F.lit(0.1))
+    spread = F.greatest(1.4826 * deviation, 1 / F.sqrt(responses), F.lit(0.1))
     scores = {
         "timeout_score": rate_score("timeouts", "usual_timeout_rate"),
         "error_score": rate_score("errors", "usual_error_rate"),
         "slowness_score": slowdown / spread,
     }
-    known = F.col("hours") >= least_hours
-    symptoms = (F.when(known & (F.col(name) >= threshold), name.removesuffix("_score")) for name in scores)
+    symptoms = F.concat_ws(",", *(F.when(F.col(name) >= threshold, name.removesuffix("_score")) for name in scores))
+    judged = F.col("other_responses") > 0
     return (
-        hours.withColumns(usual)
+        hours.withColumn("baseline", F.when(F.count("*").over(server) >= least_hours, "server").otherwise("fleet"))
+        .withColumns(usual)
         .withColumns(scores)
-        .withColumn("symptoms", F.concat_ws(",", *symptoms))
-        .withColumn("anomalous", F.col("symptoms") != "")
-        .drop("hours", "other_responses")
+        .withColumn("symptoms", symptoms)
+        .withColumns({"anomalous": F.when(judged, symptoms != ""), "baseline": F.when(judged, F.col("baseline"))})
+        .drop("other_responses")
     )

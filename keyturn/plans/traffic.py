@@ -27,14 +27,15 @@ def response_sizes(spark: SparkSession, data_dir: str, **options: Unpack[Options
 
 
 def response_anomalies(
-    spark: SparkSession, data_dir: str, *, threshold: float = 4.0, **options: Unpack[Options]
+    spark: SparkSession, data_dir: str, *, threshold: float = 4.0, least_hours: int = 3, **options: Unpack[Options]
 ) -> DataFrame:
     """Learn each name server's usual timeouts, errors and response time, and flag hours that depart from them.
 
     One row per server address and hour in which publication was measured. An hour is ``anomalous`` if a
     score reaches ``threshold`` standard deviations, and ``symptoms`` says which. ``rolling_zones`` tells
     whether a rollover may be the cause: it counts the zones whose keys changed there in that hour.
+    A server seen in fewer than ``least_hours`` hours is held against all servers instead of against itself.
     """
     workspace = Workspace(spark, data_dir, **options)
     at_servers = tag_results(workspace.raw_results(), workspace.registry(PUBLICATION))
-    return traffic.unusual_hours(traffic.server_hours(at_servers), threshold)
+    return traffic.unusual_hours(traffic.server_hours(at_servers), threshold, least_hours)

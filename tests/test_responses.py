@@ -88,3 +88,19 @@ def test_an_hour_counts_the_zones_whose_keys_changed_in_it(spark, tmp_path):
     )
     hours = response_anomalies(spark, data_dir).orderBy("hour_ts").collect()
     assert [row.rolling_zones for row in hours] == [0, 1, 0, 1]
+
+
+def test_a_server_without_a_history_is_held_against_the_fleet_and_a_lone_hour_is_not_judged(spark, tmp_path):
+    def hour_at(msm_id: int, hour: int, answered: bool) -> list[tuple]:
+        result = {"rt": 20.0, "abuf": encoded(wire_message("a."))} if answered else None
+        return [(msm_id, probe, MIDNIGHT + hour * 3600, None, "ns", None, result) for probe in range(30)]
+
+    data_dir = write_tables(
+        tmp_path,
+        zones=[(1, "a."), (2, "b.")],
+        measurements=[(1, 1, "pubdelay", "ds", "known", 0, True), (2, 2, "pubdelay", "ds", "new", 0, True)],
+        raw_results=[row for hour in range(3) for row in hour_at(1, hour, True)] + hour_at(2, 0, False),
+    )
+    verdicts = response_anomalies(spark, data_dir).select("target", "baseline", "anomalous")
+    assert_same_rows(verdicts, [("known", "server", False)] * 3 + [("new", "fleet", True)])
+    assert_same_rows(response_anomalies(spark, data_dir, zone_id=2).select("baseline", "anomalous"), [(None, None)])
