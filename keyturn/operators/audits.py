@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.times import midnight
 from keyturn.joins import join_lookup
-from keyturn.model import PUBLICATION
+from keyturn.model import DAY_S, PUBLICATION
 from keyturn.operators.exclusions import ENTRY, entries
 from keyturn.operators.registry import poll_interval
 from keyturn.operators.responses import tag_results
@@ -64,10 +64,33 @@ def _join_runs(runs: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def measurement_verdicts(registry: DataFrame, result_times: DataFrame, address_book: DataFrame) -> DataFrame:
-    """Hold each measurement's running flag against ``result_times``, whose latest ``ts`` stands for the present."""
-    heard = materialize(result_times.groupBy("msm_id").agg(F.max("ts").alias("last_result_ts")))
-    now = heard.agg(F.max("last_result_ts")).scalar()
+def _present(days: DataFrame) -> int:
+    """The newest result time that is borne out: by a second probe on its day or, failing that, by a second result."""
+    support = days.groupBy("day").agg(
+        (F.min("least_probe") < F.max("greatest_probe")).alias("two_probes"),
+        (F.sum("results") > 1).alias("two_results"),
+        F.max("ts").alias("ts"),
+    )
+    return support.agg(F.max(F.struct("two_probes", "two_results", "ts"))["ts"]).first()[0] or 0
+
+
+def measurement_verdicts(
+    registry: DataFrame, results: DataFrame, address_book: DataFrame, now: int | None
+) -> DataFrame:
+    """Hold each measurement's running flag against its ``results (msm_id, probe, ts)``.
+
+    Without ``now``, the registered measurements' results tell the present, in a way that one probe with a
+    wild clock cannot move. Results over a day ahead of the present are ignored.
+    """
+    daily = results.groupBy("msm_id", midnight(F.col("ts")).alias("day")).agg(
+        F.max("ts").alias("ts"),
+        F.count("*").alias("results"),
+        F.min(F.xxhash64("probe")).alias("least_probe"),
+        F.max(F.xxhash64("probe")).alias("greatest_probe"),
+    )
+    days = materialize(daily.join(registry, "msm_id", "left_semi"))
+    now = _present(days) if now is None else now
+    heard = days.where(F.col("ts") <= now + DAY_S).groupBy("msm_id").agg(F.max("ts").alias("last_result_ts"))
     silent = now - F.greatest("last_result_ts", "registered_ts") > poll_interval() * SILENT_POLLS
     question = ["zone_id", "monitoring_goal", "query_type", "target"]
     age = F.struct("registered_ts", "msm_id")

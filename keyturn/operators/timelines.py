@@ -69,26 +69,47 @@ def new_keys(timeline: DataFrame, still_published: bool = False) -> DataFrame:
 def handovers(timeline: DataFrame, settings: DataFrame) -> DataFrame:
     """Each withdrawn key with its ``successor_tag``, and whether the two were published together for a TTL.
 
-    The successor is the newest key of its class to be introduced after it, and no later than two polls
-    after it was last seen. With less overlap, a cache can hold a key set from before the successor while
-    only the successor is in use (RFC 7583, section 3).
+    With less overlap, a cache can hold a key set from before the successor while only the successor is in use
+    (RFC 7583, section 3). The successor is, among the keys of its class that outlive it and appeared no later
+    than two polls after it was last seen, the one with the longest overlap. A revoked key counts as a KSK. One
+    DS may replace another at once while their KSKs stand side by side, so their overlap counts too.
+
+    The verdict is ``safe``, ``hasty``, ``no_successor``, or ``unknown`` if the overlap was short only because
+    the successor was there before the watch began.
     """
-    newcomers = F.collect_list(F.struct("first_published", "key_tag")).alias("newcomers")
-    successors = new_keys(timeline).groupBy("zone_id", "key_class").agg(newcomers)
-    in_time = (F.col("first_published") + 1, F.col("last_published") + 2 * F.col("pub_interval"))
-    successor = F.array_max(F.filter("newcomers", lambda key: key["first_published"].between(*in_time)))
-    overlap = F.col("last_published") - successor["first_published"]
-    ttl = record_ttl()
-    verdict = F.when(overlap >= ttl, "safe").when(overlap < ttl, "hasty").otherwise("no_successor")
+    ksks = timeline.where("key_class = '257'").selectExpr(
+        "zone_id", "'DS' AS key_class", "key_tag", "struct(first_published, last_published, introduced) AS ksk"
+    )
+    keys = timeline.join(ksks, DNS_KEY, "left").withColumn("kind", F.expr("if(key_class = '385', '257', key_class)"))
+    life = F.struct("key_tag", "first_published", "last_published", "introduced", "ksk")
+    peers = keys.groupBy("zone_id", "kind").agg(F.collect_list(life).alias("peers"))
+    last = F.col("last_published")
+
+    def may_succeed(peer: Column) -> Column:
+        return (peer.last_published > last) & (peer.first_published <= last + 2 * F.col("pub_interval"))
+
+    def handover(peer: Column) -> Column:
+        overlap = F.greatest(last - peer.first_published, F.col("ksk.last_published") - peer.ksk.first_published)
+        seen_whole = peer.introduced & ~peer.ksk.introduced.eqNullSafe(False)
+        return F.struct(overlap.alias("overlap_s"), peer.key_tag.alias("key_tag"), seen_whole.alias("seen_whole"))
+
+    best, ttl = F.col("best"), record_ttl()
+    verdict = (
+        F.when(best.isNull(), "no_successor")
+        .when(best.overlap_s >= ttl, "safe")
+        .when(best.seen_whole, "hasty")
+        .otherwise("unknown")
+    )
     return (
-        timeline.where("withdrawn")
-        .join(successors, ["zone_id", "key_class"], "left")
+        keys.where("withdrawn")
+        .join(peers, ["zone_id", "kind"])
         .join(settings, "zone_id")
+        .withColumn("best", F.array_max(F.transform(F.filter("peers", may_succeed), handover)))
         .select(
             *DNS_KEY,
             "last_published",
-            successor["key_tag"].alias("successor_tag"),
-            overlap.alias("overlap_s"),
+            best.key_tag.alias("successor_tag"),
+            best.overlap_s.alias("overlap_s"),
             ttl.alias("ttl_s"),
             verdict.alias("verdict"),
         )

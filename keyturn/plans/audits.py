@@ -5,7 +5,9 @@ from __future__ import annotations
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyturn.functions.addresses import vp_probe
 from keyturn.operators import audits
 from keyturn.operators.payloads import parse_payloads
 from keyturn.operators.responses import response_outcomes, tag_results
@@ -25,17 +27,20 @@ def store_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = No
     return audits.stored_row_verdicts(parsed, workspace.registry(), workspace.exclusions())
 
 
-def registry_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def registry_audit(
+    spark: SparkSession, data_dir: str, *, now: int | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Find the registered measurements that cost credits for nothing, or that no longer feed their reports.
 
     One marked as stopped is ``still_delivering`` or ``stopped``. A running one gets the first that applies:
     ``silent`` for three polls; ``unlisted_server`` if its zone no longer lists the address it asks;
-    ``duplicate`` if an older running one asks the same; otherwise ``ok``.
+    ``duplicate`` if an older running one asks the same; otherwise ``ok``. Without ``now``, in epoch
+    seconds, the present is the newest result time that other results bear out.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    offered = workspace.input("raw_results").select("msm_id", "timestamp")
-    times = workspace.store.all_rows().select("msm_id", "ts").union(offered)
-    return audits.measurement_verdicts(workspace.registry(), times, workspace.address_book())
+    offered = workspace.input("raw_results").selectExpr("msm_id", "string(prb_id)", "timestamp")
+    stored = workspace.store.all_rows().select("msm_id", vp_probe(F.col("vp")).alias("probe"), "ts")
+    return audits.measurement_verdicts(workspace.registry(), stored.union(offered), workspace.address_book(), now)
 
 
 def measurement_coverage(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:

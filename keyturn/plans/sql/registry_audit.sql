@@ -1,9 +1,15 @@
 -- uses: registered, nameserver_addresses
 WITH times AS (
-    SELECT msm_id, ts FROM measurement_data UNION ALL SELECT msm_id, "timestamp" FROM raw_results
+    SELECT msm_id, split_part(vp, '_', 1) AS probe, ts FROM measurement_data
+    UNION ALL
+    SELECT msm_id, prb_id::VARCHAR, "timestamp" FROM raw_results
+), present AS (
+    SELECT max(ts) FROM times SEMI JOIN registered USING (msm_id)
+    GROUP BY floor(ts / 86400) ORDER BY count(DISTINCT probe) > 1 DESC, count(*) > 1 DESC, max(ts) DESC LIMIT 1
 ), heard AS (
-    SELECT *, (SELECT max(t.ts) FROM times t WHERE t.msm_id = r.msm_id) AS last_result_ts,
-           (SELECT max(ts) FROM times) - 3 * CASE monitoring_goal
+    SELECT *,
+           (SELECT max(t.ts) FROM times t WHERE t.msm_id = r.msm_id AND t.ts <= (FROM present) + 86400) AS last_result_ts,
+           (FROM present) - 3 * CASE monitoring_goal
                WHEN 'pubdelay' THEN pub_interval WHEN 'propdelay' THEN record_ttl ELSE ttl_dnskey / 2 END AS recently
     FROM registered r
 )
