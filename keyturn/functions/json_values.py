@@ -6,7 +6,7 @@ together, and a time sent as text is not a time, so these functions do neither.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -29,8 +29,13 @@ def is_one_value(column: str) -> Column:
     return F.expr(f"get_json_object('[' || {column} || ',' || {mark} || ']', '$[1]') <=> {mark}")
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of an object's equal field names count. By default a session refuses the whole text for them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_value(column: str) -> Column:
-    """The text in ``column`` as a variant; null unless it is one JSON value whose field names do not repeat."""
+    """The text in ``column`` as a variant; null unless it is one JSON value. See ``allow_repeated_names``."""
     return F.when(is_one_value(column), F.try_parse_json(column))
 
 

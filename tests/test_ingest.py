@@ -14,6 +14,7 @@ from keyturn.operators.payloads import parse_payloads
 from keyturn.plans import ingest
 from keyturn.plans.decoding import read_result_files
 from keyturn.sources.schemas import TYPED_ROW
+from keyturn.streaming.ingest import stream_result_files
 from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, crash_at_write, encoded, sql_rows, wire_message, write_tables
 
@@ -148,3 +149,17 @@ def test_stored_rows_can_be_selected_and_come_in_order(workspace):
     everything = sql_rows("scan_observations", workspace.data_dir)
     assert_same_rows(rows, [r for r in everything if r.msm_id < 300 and r.target == "6" and start <= r.ts <= stop])
     assert rows and rows == sorted(rows, key=lambda row: (row.msm_id, row.ts))
+
+
+def test_a_repeated_field_name_spoils_neither_its_result_nor_its_array(spark, tmp_path):
+    answer = {"dst_addr": "r", "result": {"abuf": encoded(wire_message("a."))}}
+    results = [json.dumps({"msm_id": 1, "prb_id": 7, "timestamp": ts, **answer}) for ts in (10, 20, 30)]
+    results[1] = results[1].replace("{", '{"x": 1, "x": 2, ')
+    data_dir = write_tables(
+        tmp_path,
+        zones=[(1, "a.")],
+        measurements=[(1, 1, "trustchain", "valid", "4", 0, True)],
+        result_lines=[(0, "download.json", f"[{', '.join(results)}]")],
+    )
+    for job in (read_result_files, ingest.ingest_result_files, stream_result_files):
+        assert sorted(row.ts for row in job(spark.newSession(), data_dir).collect()) == [10, 20, 30]
