@@ -89,7 +89,7 @@ def compact_store(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     """
     store = Workspace(spark, data_dir, work_dir).store
     store.import_given()
-    store.compact()
+    store.table.compact()
     days = store.table.read().groupBy("monitoring_goal", utc_date(F.col("ts")).alias("utc_day"))
     held = days.agg(F.count("*").alias("observations"), F.count_distinct("msm_id").alias("measurements"))
     return held.withColumn("utc_day", F.col("utc_day").cast("string"))

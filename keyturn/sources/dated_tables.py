@@ -8,23 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from keyturn.functions.times import date_of, in_range, utc_date
+from keyturn.functions.times import date_of, in_range, midnight, utc_date
 from keyturn.joins import join_lookup
 from keyturn.model import GOALS
 from keyturn.sources.filesystem import SharedPath
 from keyturn.sources.schemas import OBSERVATION, TEXT, TYPED_ROW, struct
-from keyturn.sources.tables import Table
+from keyturn.sources.tables import KeyedTable, Table
 
 
 def time_spans(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
-    """Per value of ``keys``, the first and last time in ``rows`` as ``span_start`` and ``span_stop``."""
-    return rows.groupBy(*keys).agg(F.min(time).alias("span_start"), F.max(time).alias("span_stop"))
+    """Per value of ``keys`` and ``day``, the first and last time in ``rows`` as ``span_start`` and ``span_stop``."""
+    by_day = rows.groupBy(*keys, midnight(F.col(time)).alias("day"))
+    return by_day.agg(F.min(time).alias("span_start"), F.max(time).alias("span_stop"))
 
 
 def within_spans(rows: DataFrame, spans: DataFrame, time: str = "ts") -> DataFrame:
-    """The rows that agree with a row of ``spans`` in its keys and lie between its two ends."""
+    """The rows that agree with one of the ``time_spans`` in its keys and day, and lie between its two ends."""
     keys = [name for name in spans.columns if name not in ("span_start", "span_stop")]
-    matched = join_lookup(rows, spans, keys, rows.columns)
+    matched = join_lookup(rows.withColumn("day", midnight(F.col(time))), spans, keys, rows.columns)
     return matched.where(f"{time} BETWEEN span_start AND span_stop").select(rows.columns)
 
 
@@ -37,7 +38,7 @@ def absent_from(rows: DataFrame, held: DataFrame, columns: Sequence[str]) -> Dat
 class DatedTable(Table):
     """A table with a folder per UTC date of its ``time`` column.
 
-    Each commit notes its first and last date, so reading a few days does not even list the other commits.
+    Each commit notes its dates, so reading a few days does not even list the commits of other days.
     """
 
     folder_columns = struct(utc_date=DateType())
@@ -53,7 +54,7 @@ class DatedTable(Table):
         """
         first = "0001-01-01" if start is None else date_of(start)
         last = "9999-12-31" if stop is None else date_of(stop)
-        commits = [c for c in self.live_commits() if c.notes and c.notes[0] <= last and first <= c.notes[-1]]
+        commits = [c for c in self.live_commits() if any(first <= date <= last for date in c.notes)]
         rows = (
             self._scan(commits, struct(self.schema, self.folder_columns))
             .where(f"utc_date >= DATE '{first}' AND utc_date <= DATE '{last}'")
@@ -61,18 +62,25 @@ class DatedTable(Table):
         )
         return (rows if where is None else rows.where(where)).select(self.schema.names)
 
-    def within(self, spans: DataFrame) -> DataFrame:
-        """The rows that lie in one of ``spans``; see ``within_spans``."""
-        if self.version:
-            start, stop = spans.agg(F.min("span_start"), F.max("span_stop")).first()
-            if start is not None:
-                return within_spans(self.between(start, stop), spans, self.time)
-        return self.read_commits([])
+    def within(self, spans: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that lie in one of the ``time_spans`` and meet ``where``. Only the spans' own days are read."""
+        rows = self._scan_spans(spans, self.schema)
+        return (rows if where is None else rows.where(where)).select(self.schema.names)
 
     def alongside(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All stored rows that equal one of ``rows`` in time and ``keys``."""
         return self.within(time_spans(rows, [*keys, self.time], self.time))
 
+    def _scan_spans(self, spans: DataFrame, schema: StructType) -> DataFrame:
+        schema, commits = struct(schema, self.folder_columns), self.live_commits()
+        if commits:
+            dates = {date_of(row.day) for row in spans.select("day").distinct().collect()}
+            commits = [commit for commit in commits if dates.intersection(commit.notes)]
+        if not commits:
+            return self._scan([], schema)
+        held = ", ".join(f"DATE '{date}'" for date in sorted(dates & {d for commit in commits for d in commit.notes}))
+        return within_spans(self._scan(commits, schema).where(f"utc_date IN ({held})"), spans, self.time)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the folder columns, partitioned and sorted as they are to be written."""
         return rows.withColumn("utc_date", utc_date(F.col(self.time)))
@@ -82,24 +90,38 @@ class DatedTable(Table):
 
     def _notes(self, folder: str) -> Sequence[str]:
         pattern = "/".join(f"{name}=*" for name in self.folder_columns.names)
-        dates = sorted(name.removeprefix("utc_date=") for name in SharedPath(self.spark, folder).names(pattern))
-        return dates[:1] + dates[-1:]
+        return sorted({name.removeprefix("utc_date=") for name in SharedPath(self.spark, folder).names(pattern)})
+
+
+class DatedKeyedTable(KeyedTable, DatedTable):
+    """A ``KeyedTable`` with a ``time`` in its key. Where ``among`` has that column too, only its dates are read."""
+
+    def within(self, spans: DataFrame) -> DataFrame:
+        return self._current(self._scan_spans(spans, self._version_schema))
+
+    def _versions(self, among: DataFrame | None) -> DataFrame:
+        if among is None or self.time not in among.columns:
+            return super()._versions(among)
+        return self._scan_spans(time_spans(among, among.columns, self.time), self._version_schema)
 
 
 class SetTable(DatedTable):
     """Rows of measurements, each held once as judged by ``identity`` (all columns, by default).
 
-    Offered rows are compared only with stored rows of the same ``msm_id`` and stretch of time, so the
-    cost of adding depends on how much is offered and not on how much is stored.
+    Offered rows are compared only with stored rows of the same ``msm_id``, day and stretch of that day, so
+    the cost of adding depends on which days are offered and not on how many are stored.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, identity: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, schema)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, identity: Sequence[str] = (), time: str = "ts"
+    ) -> None:
+        super().__init__(spark, path, schema, time)
         self.identity = list(identity or schema.names)
 
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store the rows that are not stored yet, and return those. ``rows`` is read more than once."""
-        return self.append(absent_from(rows, self.within(time_spans(rows, ["msm_id"])), self.identity), label)
+        held = self.within(time_spans(rows, ["msm_id"], self.time))
+        return self.append(absent_from(rows, held, self.identity), label)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Copies of a row meet in one range, so the shuffle that lays out the files also removes repeats.

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import threading
+import uuid
 from contextlib import closing
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_CLAIMING = threading.Lock()
+
 
 class SharedPath:
     """A path on any Hadoop-compatible file system: local, HDFS or an object store."""
@@ -17,8 +22,8 @@ class SharedPath:
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
 
     def fingerprint(self) -> str:
         """The number and total size of the files at or below this path, which change when rows are added."""
@@ -30,11 +35,24 @@ class SharedPath:
         matches = self._fs.globStatus(self._path_type(self._path, pattern)) or []
         return [match.getPath().getName() for match in matches]
 
-    def create_empty(self) -> None:
-        self._fs.create(self._path, False).close()
+    def claim(self, text: str) -> bool:
+        """Make this file appear with its whole ``text``, unless it exists. Tells whether it did.
+
+        HDFS refuses to rename onto a file. Elsewhere the test just before leaves other processes an instant.
+        """
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        self._write(draft, text)
+        with _CLAIMING:
+            won = not self.exists() and self._fs.rename(draft, self._path)
+        if not won:
+            self._fs.delete(draft, False)
+        return won
 
     def write_text(self, text: str) -> None:
-        with closing(self._fs.create(self._path, False)) as stream:
+        self._write(self._path, text)
+
+    def _write(self, path: JavaObject, text: str) -> None:
+        with closing(self._fs.create(path, False)) as stream:
             stream.write(text.encode())
 
     def read_text(self) -> str:

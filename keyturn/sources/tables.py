@@ -1,9 +1,9 @@
 """Parquet tables that a job can write again after a crash without losing or doubling rows.
 
-Every write goes to a new subfolder, ``commit=<number>.<kind>.<attempt>.<label>``, and counts once an empty
-file of that name lies in ``_commits``. Nothing is ever overwritten or removed, so a DataFrame stays valid
-while its table moves on. A write whose label is already committed is skipped; that is what makes a
-restarted step or a replayed micro-batch harmless. A table takes one writer at a time.
+Every write goes to a new subfolder, ``commit=<number>.<kind>.<attempt>.<label>``, and counts once the file
+``_commits/<number>`` names it. Nothing is ever overwritten or removed, so a DataFrame stays valid while its
+table moves on. A write whose label is already committed is skipped; that is what makes a restarted step or
+a replayed micro-batch harmless. Of two writers that started from the same version, the second is refused.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from keyturn.sources.schemas import BOOL, struct
 log = logging.getLogger(__name__)
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to a table since this one read it. Nothing was changed, and the job can be run again."""
+
+
 class Commit(NamedTuple):
     number: int
     kind: str
@@ -39,13 +43,13 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark, self.path, self.schema = spark, path, schema
-        self._known: list[Commit] = []
+        self._known: list[Commit] | None = None
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first. They never change, so a long-lived stream looks only for new ones."""
-        folder, known = SharedPath(self.spark, self.path), self._known
-        while markers := folder.names(f"_commits/{known[-1].number + 1:09d}.*" if known else "_commits/*"):
-            known = [*known, *sorted(map(self._from_marker, markers))]
+        known = list(self._known or [])
+        while (marker := self._marker(len(known) + 1)).exists():
+            known.append(self._from_marker(marker.read_text()))
         self._known = known
         return known
 
@@ -85,20 +89,31 @@ class Table:
         """Make ``rows`` the whole table and return them as stored."""
         return self._commit(rows, "replace", label)
 
+    def compact(self) -> None:
+        """Rewrite the table as one commit, in few large files. The files that it replaces stay where they are."""
+        if len(self.live_commits()) > 1:
+            self.replace(self.read())
+
     def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        commits = self.commits()
+        # The rows rest on the version that was last read, so that is the one to build on.
+        commits = self.commits() if self._known is None else self._known
         commit = next((commit for commit in commits if commit.label == label), None)
         if commit is None:
-            number = commits[-1].number + 1 if commits else 1
+            number = len(commits) + 1
             name = f"{number:09d}.{kind}.{uuid.uuid4().hex[:8]}.{label or 'unlabelled'}"
             folder = f"{self.path}/commit={name}"
             self._write(rows, folder)
             marker = ".".join([name, *self._notes(folder)])
-            SharedPath(self.spark, f"{self.path}/_commits/{marker}").create_empty()
+            if not self._marker(number).claim(marker):
+                raise ConcurrentWriteError(f"another job has written to {self.path} meanwhile")
             log.info("wrote %s", folder)
             commit = self._from_marker(marker)
+            self._known = [*commits, commit]
         return self._scan([commit], rows.schema).select(rows.columns)
 
+    def _marker(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_commits/{number:09d}")
+
     def _from_marker(self, marker: str) -> Commit:
         number, kind, attempt, label, *notes = marker.split(".")
         return Commit(int(number), kind, label, f"{self.path}/commit={number}.{kind}.{attempt}.{label}", notes)
@@ -121,35 +136,41 @@ class Table:
 
 
 class KeyedTable(Table):
-    """One row per key, changed by upserts.
-
-    An upsert writes only the changed rows, and reading takes the latest version of each key. Once
-    ``compact_after`` commits have piled up, the next upsert first folds them into one.
-    """
+    """One row per key. An upsert writes only the changed rows, and reading takes the latest version of each key."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: StructType, values: StructType, compact_after: int = 32
-    ) -> None:
-        super().__init__(spark, path, struct(key, values))
-        self.key, self.compact_after = key.names, compact_after
+    def __init__(self, spark: SparkSession, path: str, key: StructType, values: StructType, **layout: str) -> None:
+        super().__init__(spark, path, struct(key, values), **layout)
+        self.key = key.names
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, only those that match one of its rows, which hold key columns."""
-        commits = self.live_commits()
-        versions = self._scan(commits, struct(self.schema, deleted=BOOL))
-        if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
-        if len(commits) > 1:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("commit")))
-            versions = versions.withColumn("age", age).where("age = 1")
-        return versions.where("deleted IS NOT TRUE").select(self.schema.names)
+        return self._current(self._versions(among))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or overwrite ``rows`` by key. A true value in their optional column ``deleted`` removes it."""
-        if len(self.live_commits()) >= self.compact_after:
-            self.replace(self.read())
         return self.append(rows, label)
 
+    def changes(self, after_version: int) -> DataFrame:
+        """The last upsert of each key since a version of the table, with its flag ``deleted``."""
+        upserts = [commit for commit in self.commits()[after_version:] if commit.kind == "append"]
+        return self._latest(self._scan(upserts, self._version_schema)).select(self._version_schema.names)
+
+    @property
+    def _version_schema(self) -> StructType:
+        return struct(self.schema, deleted=BOOL)
+
+    def _versions(self, among: DataFrame | None) -> DataFrame:
+        versions = self._scan(self.live_commits(), self._version_schema)
+        return versions if among is None else versions.join(among, among.columns, "left_semi")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("commit")))
+        return versions.withColumn("age", age).where("age = 1")
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        latest = self._latest(versions) if len(self.live_commits()) > 1 else versions
+        return latest.where("deleted IS NOT TRUE").select(self.schema.names)
+
     def synchronize(self, rows: DataFrame, among: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the content of the groups listed in ``among``, writing and returning only changes."""
         columns = self.schema.names

@@ -57,11 +57,6 @@ class Store:
         """The rows that ``import_given`` has added."""
         return self.table.read().where("zone_id IS NULL")
 
-    def compact(self) -> None:
-        """Rewrite the typed table as one commit, in few large files. Every fetch adds a few small ones."""
-        if len(self.table.live_commits()) > 1:
-            self.table.replace(self.table.read())
-
     def import_given(self, goal: str | None = None) -> None:
         """Copy the input's rows, or those of one goal, into the typed table, unless that has been done.
 

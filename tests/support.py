@@ -97,12 +97,12 @@ def tag_of(record_data: bytes) -> int:
 @contextmanager
 def crash_at_write(folder: str, number: int) -> Iterator[None]:
     """Expect the job inside to die at its ``number``-th write below ``folder``, with the files written."""
-    create, writes = SharedPath.create_empty, count(1)
+    claim, writes = SharedPath.claim, count(1)
 
-    def mark_or_crash(marker: SharedPath) -> None:
+    def claim_or_crash(marker: SharedPath, text: str) -> bool:
         if marker.text.startswith(f"{folder}/") and next(writes) == number:
             raise RuntimeError("crash made up for the test")
-        create(marker)
+        return claim(marker, text)
 
-    with patch.object(SharedPath, "create_empty", mark_or_crash), pytest.raises(Exception, match="crash made up"):
+    with patch.object(SharedPath, "claim", claim_or_crash), pytest.raises(Exception, match="crash made up"):
         yield

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from keyturn.sources.dated_tables import DatedTable, SetTable
 from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize, scratch_block, shared_folder
-from keyturn.sources.tables import KeyedTable, Table
+from keyturn.sources.tables import ConcurrentWriteError, KeyedTable, Table
 from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, crash_at_write
 
@@ -49,6 +50,20 @@ def test_an_unfinished_write_is_invisible_and_is_done_again(spark, work_dir, row
     assert_same_rows(table.read(), [(1, 0, "whole")])
 
 
+def test_the_second_of_two_writers_is_refused_and_may_try_again(spark, work_dir, rows):
+    first, second = (SetTable(spark, work_dir, SCHEMA) for _ in range(2))
+    offered, write = rows((1, 0, "a"), (2, 0, "b"), (3, 0, "c")), second._write
+
+    def overtaken(new_rows, folder: str) -> None:
+        write(new_rows, folder)
+        first.add(offered)
+
+    with patch.object(second, "_write", overtaken), pytest.raises(ConcurrentWriteError):
+        second.add(offered)
+    assert second.add(offered).isEmpty()
+    assert_same_rows(first.read(), offered)
+
+
 def test_a_time_range_reads_only_its_days(spark, work_dir, rows):
     table = DatedTable(spark, work_dir, SCHEMA)
     notes = {-1: "eve", 0: "start", 9: "stop", 10: "after"}
@@ -68,9 +83,10 @@ def test_a_set_takes_each_row_once_nulls_counting_as_equal(spark, work_dir, rows
 
 
 def test_upserts_and_deletes_survive_compaction(spark, work_dir, rows):
-    table = KeyedTable(spark, work_dir, struct(msm_id=LONG), struct(ts=LONG, note=TEXT), compact_after=2)
+    table = KeyedTable(spark, work_dir, struct(msm_id=LONG), struct(ts=LONG, note=TEXT))
     table.upsert(rows((1, 0, "a"), (2, 0, "b"), (3, 0, "c")))
     table.upsert(rows((1, 1, None), (2, 0, "b")).selectExpr("*", "msm_id = 2 AS deleted"))
+    table.compact()
     table.upsert(rows((4, 0, "d")))
     assert any(commit.kind == "replace" for commit in table.commits())
     assert_same_rows(table.read(), [(1, 1, None), (3, 0, "c"), (4, 0, "d")])
