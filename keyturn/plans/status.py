@@ -43,13 +43,14 @@ def _key_shares(workspace: Workspace, goal: str, record_type: str | None) -> Dat
 
 
 def _publish_key_shares(
-    workspace: Workspace, name: str, shares: DataFrame, to_points: Callable[[DataFrame], DataFrame]
+    workspace: Workspace, name: str, record_type: str | None, shares: DataFrame, chart: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    report = workspace.publish_report(f"{name}_status", shares, REPORT_ORDER)
+    report = workspace.publish_report(f"{name}_status", shares, REPORT_ORDER, record_type=record_type)
+    nested, points = documents.visibility_documents(report, DELAY_REPORT), chart(report)
     side_by_side(
         workspace.spark,
-        lambda: workspace.publish_documents(f"{name}_json", documents.visibility_documents(report, DELAY_REPORT)),
-        lambda: workspace.publish_report(f"{name}_series", to_points(report), CHART_ORDER, "role"),
+        lambda: workspace.publish_documents(f"{name}_json", nested, record_type),
+        lambda: workspace.publish_report(f"{name}_series", points, CHART_ORDER, "role", record_type=record_type),
     )
     return report.drop("monitoring_goal")
 
@@ -68,7 +69,7 @@ def publication_status(
     """Fetch and report which keys the name servers publish; writes ``publication_json`` and chart data."""
     workspace = Workspace(spark, data_dir, work_dir, zone_id, *typed_range(start_date, stop_date, now))
     named = charts.with_server_names(_key_shares(workspace, PUBLICATION, record_type), workspace.address_book())
-    return _publish_key_shares(workspace, "publication", named, charts.publication_points)
+    return _publish_key_shares(workspace, "publication", record_type, named, charts.publication_points)
 
 
 def propagation_status(
@@ -85,7 +86,7 @@ def propagation_status(
     """Fetch and report which keys the resolvers hold; writes ``propagation_json`` and chart data."""
     workspace = Workspace(spark, data_dir, work_dir, zone_id, *typed_range(start_date, stop_date, now))
     shares = _key_shares(workspace, PROPAGATION, record_type)
-    return _publish_key_shares(workspace, "propagation", shares, charts.propagation_points)
+    return _publish_key_shares(workspace, "propagation", record_type, shares, charts.propagation_points)
 
 
 def trust_status(

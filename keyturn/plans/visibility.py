@@ -28,7 +28,7 @@ def _key_counts(workspace: Workspace, *goals: str, record_type: str | None = Non
 
 def _publish_report(workspace: Workspace, name: str, goal: str, record_type: str | None) -> DataFrame:
     report = visibility.visibility_report(_key_counts(workspace, goal, record_type=record_type), DELAY_REPORT)
-    return workspace.publish_report(name, report.drop("monitoring_goal"), REPORT_ORDER)
+    return workspace.publish_report(name, report.drop("monitoring_goal"), REPORT_ORDER, record_type=record_type)
 
 
 def _chart_shares(workspace: Workspace, goal: str) -> DataFrame:

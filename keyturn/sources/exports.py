@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,8 +13,8 @@ from pyspark.sql.types import StructType
 from keyturn.functions.times import bucket_start
 from keyturn.joins import join_lookup
 from keyturn.sources.filesystem import SharedPath
-from keyturn.sources.schemas import LONG, TEXT, struct
-from keyturn.sources.tables import Table
+from keyturn.sources.schemas import LONG, struct
+from keyturn.sources.tables import Commit, Table
 
 
 def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -45,30 +46,44 @@ class ReportTable(Table):
     """
 
     BLOCK_IDS, BLOCK_PARTS = 1000, 8
-    _ONE_OWNER = "replace-only_"
+    # The kind of a commit that replaces a part: ``replace-only_<owner id>_<record type>``, either of them empty.
+    _PART = "replace-only_"
 
     def __init__(self, spark: SparkSession, path: str, order: Sequence[str], split_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
         self.owner, self.order, self.folders = order[0], list(order), ["block", *split_by]
 
-    def publish(self, rows: DataFrame, owner_id: int | None = None) -> DataFrame:
-        """Make ``rows`` all reports or, with ``owner_id``, that owner's report while the others stay."""
-        return self.replace(rows) if owner_id is None else self._commit(rows, f"{self._ONE_OWNER}{owner_id}", None)
+    def publish(self, rows: DataFrame, owner_id: int | None = None, record_type: str | None = None) -> DataFrame:
+        """Make ``rows`` all reports, or only those of one owner or ``query_type`` or both, while the others stay."""
+        if owner_id is None and record_type is None:
+            return self.replace(rows)
+        return self._commit(rows, f"{self._PART}{'' if owner_id is None else owner_id}_{record_type or ''}", None)
 
     def read(self, owner_id: int | None = None) -> DataFrame:
-        """All current reports, or that of one zone or command."""
-        commits, owner = self.live_commits(), F.col(self.owner)
+        """All current reports, or those of one zone or command."""
+        commits = self.live_commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        shared = [commit for commit in commits if not commit.kind.startswith(self._ONE_OWNER)]
-        single = {int(commit.kind.removeprefix(self._ONE_OWNER)): commit for commit in commits if commit not in shared}
         schema = StructType.fromJson(json.loads(self._schema_file(commits[-1].folder).read_text()))
-        rows = self._scan([*shared, *single.values()], struct(schema, block=LONG, commit=TEXT))
-        if single:
-            rows = rows.where(F.col("commit").contains(self._ONE_OWNER) | ~owner.isin(*single))
+        shared = [commit for commit in commits if not commit.kind.startswith(self._PART)]
+        relevant = (self._PART,) if owner_id is None else (f"{self._PART}_", f"{self._PART}{owner_id}_")
+        parts = {commit.kind: commit for commit in commits if commit.kind.startswith(relevant)}
+        rows = self._scan([*shared, *parts.values()], struct(schema, block=LONG))
         if owner_id is not None:
-            rows = rows.where((F.col("block") == owner_id - owner_id % self.BLOCK_IDS) & (owner == owner_id))
-        return rows.select(schema.names)
+            rows = rows.where(f"block = {owner_id - owner_id % self.BLOCK_IDS} AND {self.owner} = {owner_id}")
+        return (self._without_replaced(rows, parts.values()) if parts else rows).select(schema.names)
+
+    def _without_replaced(self, rows: DataFrame, parts: Iterable[Commit]) -> DataFrame:
+        """The rows for whose owner, record type or both no later commit has been made."""
+        later = self.spark.createDataFrame(pa.Table.from_pylist([{"kind": c.kind, "number": c.number} for c in parts]))
+        owner, number = F.col(self.owner).cast("string"), F.substring_index("commit", ".", 1).cast("long")
+        scopes = [(owner, F.lit(""))]
+        if "query_type" in rows.columns:
+            scopes += [(owner, F.col("query_type")), (F.lit(""), F.col("query_type"))]
+        for scope in scopes:
+            covers = F.col("kind") == F.format_string(f"{self._PART}%s_%s", *scope)
+            rows = rows.join(later, covers & (F.col("number") > number), "left_anti")
+        return rows
 
     def _schema_file(self, folder: str) -> SharedPath:
         """A report without rows has no data file to tell its columns."""

@@ -78,14 +78,20 @@ class Workspace:
         """Write ``rows`` as the new content of the output table ``name`` and return them as written."""
         return Table(self.spark, self.path(name)).replace(rows)
 
-    def publish_report(self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str) -> DataFrame:
-        """``publish`` so that one zone's or command's part can be read alone; see ``ReportTable``."""
-        return ReportTable(self.spark, self.path(name), order, split_by).publish(rows, self.selected.zone_id)
+    def publish_report(
+        self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str, record_type: str | None = None
+    ) -> DataFrame:
+        """``publish`` so that one zone's or command's part can be read alone; see ``ReportTable``.
 
-    def publish_documents(self, name: str, documents: DataFrame) -> DataFrame:
+        Rows of just one ``record_type`` leave the reports of the other in place.
+        """
+        table = ReportTable(self.spark, self.path(name), order, split_by)
+        return table.publish(rows, self.selected.zone_id, record_type)
+
+    def publish_documents(self, name: str, documents: DataFrame, record_type: str | None = None) -> DataFrame:
         """``publish_report`` as JSON text, in order of the columns before ``doc``; see ``DocumentTable``."""
         table = DocumentTable(self.spark, self.path(name), documents.columns[:-1])
-        return table.publish(documents, self.selected.zone_id)
+        return table.publish(documents, self.selected.zone_id, record_type)
 
     def published(self, name: str) -> DataFrame:
         """The output table ``name`` as ``publish`` wrote it."""
