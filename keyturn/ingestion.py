@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from keyturn.operators.fetching import results_due, with_fetch_start
 from keyturn.operators.responses import observations_in, read_responses, rejects_in, tag_results
 from keyturn.scope import among_measurements
 from keyturn.sources import result_files
-from keyturn.sources.dated_tables import ObservationTable, absent_from
+from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.inputs import input_edition, on_all_cores
 from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
@@ -33,35 +35,38 @@ def results_in_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
     return result_files.usable_results(parsed)
 
 
-def _decode_once(tagged_results: DataFrame) -> DataFrame:
-    return materialize(read_responses(tagged_results).distinct())
-
-
-def extract(workspace: Workspace, tagged_results: DataFrame) -> DataFrame:
-    """Set the faulty responses of tagged results aside and return the distinct observations of the others."""
-    readings = _decode_once(tagged_results)
-    workspace.rejected_responses.add(rejects_in(readings))
-    return observations_in(readings)
+def extract(workspace: Workspace, tagged_results: DataFrame, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Decode tagged results once. Set their faulty responses aside, and return ``use(observations)`` of the others.
 
-
-def ingest(workspace: Workspace, results: DataFrame, into: ObservationTable, label: str | None = None) -> None:
-    """Add the observations in raw results to a table, and set their faulty responses aside."""
-    readings = _decode_once(tag_results(results, workspace.registry(), keep_unregistered=True))
-    side_by_side(
+    The observations may repeat.
+    """
+    readings = materialize(read_responses(tagged_results))
+    used, _ = side_by_side(
         workspace.spark,
-        lambda: into.add(observations_in(readings), label),
-        lambda: workspace.rejected_responses.add(rejects_in(readings), label),
+        lambda: use(observations_in(readings)),
+        lambda: workspace.rejected_responses.add(rejects_in(readings)),
     )
+    return used
 
 
-def latest_result_time(workspace: Workspace) -> int:
-    """The time of the newest raw result; 0 if there is none."""
-    return workspace.input("raw_results").agg(F.max("timestamp")).first()[0] or 0
+def ingest(workspace: Workspace, results: DataFrame, use: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``extract`` for raw results of any measurement. Those that are not registered are set aside too."""
+    return extract(workspace, tag_results(results, workspace.registry(), keep_unregistered=True), use)
+
+
+def latest_result_time(workspace: Workspace, starts: DataFrame) -> int:
+    """The time of the newest raw result; 0 if there is none. Older history is searched only if nothing is recent."""
+    results = workspace.input("raw_results")
+    recent = starts.agg(F.percentile_approx("fetch_from", 0.99)).first()[0] or 0
+    for searched in (results.where(F.col("timestamp") >= recent), results):
+        if (latest := searched.agg(F.max("timestamp")).first()[0]) is not None:
+            return latest
+    return 0
 
 
 def fetch_starts(workspace: Workspace, registry: DataFrame) -> DataFrame:
     """``registry`` with where a fetch of each measurement would start now; see ``with_fetch_start``."""
-    return with_fetch_start(registry, workspace.store.latest_times())
+    return materialize(with_fetch_start(registry, workspace.store.latest_times()))
 
 
 def fetch_missing(
@@ -80,10 +85,10 @@ def fetch_missing(
             store.import_given(goals[0] if len(goals) == 1 else None)
 
     def read_due() -> DataFrame:
-        stop = latest_result_time(workspace) if scope.stop_ts is None else scope.stop_ts
-        results = on_all_cores(workspace.input("raw_results").where(among_measurements(msm_ids)))
         starts = fetch_starts(workspace, workspace.registry().where(scope.covers_kind()))
-        return extract(workspace, results_due(results, starts, stop))
+        stop = latest_result_time(workspace, starts) if scope.stop_ts is None else scope.stop_ts
+        results = on_all_cores(workspace.input("raw_results").where(among_measurements(msm_ids)))
+        return extract(workspace, results_due(results, starts, stop), lambda observations: observations)
 
     _, offered = side_by_side(workspace.spark, import_given, read_due)
     return store.table.append(store.lacking(offered, scope.goals, msm_ids))

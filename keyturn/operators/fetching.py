@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import chain, groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.joins import fits_broadcast, join_lookup
-from keyturn.model import ANALYSIS_KEY, MEASUREMENT_KEY, OVERLAP_S
+from keyturn.model import ANALYSIS_KEY, DAY_S, MEASUREMENT_KEY, OVERLAP_S
 from keyturn.operators.responses import tag_results
 from keyturn.operators.running import accumulate
 
+# These bound the size of a scan's filter and of the table behind it. They never change which results are fetched.
+_NAMED_STRAGGLERS = 5000
+_TIERS = 32
+_FLOOR_SLOTS = 1 << 18
+
 
 def stored_extent(measurements: DataFrame, stored: DataFrame) -> DataFrame:
     """Per measurement, its ``stored_rows`` since registration and their latest time, its ``mark``."""
@@ -49,6 +56,29 @@ def with_fetch_start(registry: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def possibly_due(results: DataFrame, starts: DataFrame) -> DataFrame:
+    """At least the raw results from their measurement's ``fetch_from`` on, found without shuffling any result.
+
+    One bound for all would be pinned by any measurement that stopped long ago. So those that lag furthest are
+    named, in tiers of days, and all others share the next bound. Being literals, the bounds reach the scan.
+    Where more measurements lag than can be named, a table of fixed size thins out what the scan lets through.
+    """
+    oldest = starts.select("fetch_from", "msm_id").orderBy("fetch_from").take(_NAMED_STRAGGLERS + 1)
+    if not oldest:
+        return results.limit(0)
+    days = [list(rows) for _, rows in groupby(oldest, lambda row: row.fetch_from // DAY_S)]
+    bounds, days_per_tier = [f"timestamp >= {days.pop()[0].fetch_from}L"], len(days) // _TIERS + 1
+    for first in range(0, len(days), days_per_tier):
+        tier = list(chain(*days[first : first + days_per_tier]))
+        bounds.append(f"msm_id IN ({', '.join(f'{row.msm_id}L' for row in tier)}) AND timestamp >= {tier[0][0]}L")
+    results = results.where(" OR ".join(bounds))
+    if len(oldest) <= _NAMED_STRAGGLERS or fits_broadcast(starts):
+        return results
+    slot = F.pmod("msm_id", F.lit(_FLOOR_SLOTS))
+    floors = starts.groupBy(slot.alias("slot")).agg(F.min("fetch_from").alias("floor"))
+    return results.join(F.broadcast(floors), (slot == F.col("slot")) & F.expr("timestamp >= floor"), "left_semi")
+
+
 def is_behind(stop: Column | int) -> Column:
     """Whether a measurement may lack results up to ``stop``."""
     return F.col("mark").isNull() | (F.col("mark") < stop)
@@ -61,7 +91,7 @@ def is_due(ts: Column, stop: Column | int) -> Column:
 
 def results_due(results: DataFrame, starts: DataFrame, stop: Column | int) -> DataFrame:
     """The raw results that a fetch up to ``stop`` reads, tagged with the columns of ``with_fetch_start``."""
-    return tag_results(results, starts).where(is_due(F.col("timestamp"), stop))
+    return tag_results(possibly_due(results, starts), starts).where(is_due(F.col("timestamp"), stop))
 
 
 def plan_fetches(requests: DataFrame, starts: DataFrame, results: DataFrame) -> DataFrame:
@@ -71,7 +101,7 @@ def plan_fetches(requests: DataFrame, starts: DataFrame, results: DataFrame) ->
     second. The results are counted once, however many commands ask for them.
     """
     per_second = (
-        tag_results(results, starts.select("msm_id", "fetch_from"))
+        tag_results(possibly_due(results, starts), starts.select("msm_id", "fetch_from"))
         .where(F.col("timestamp") >= F.col("fetch_from"))
         .groupBy("msm_id", F.col("timestamp").alias("to_ts"))
         .agg(F.count("*").alias("results"))

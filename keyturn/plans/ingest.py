@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from keyturn import ingestion
 from keyturn.concurrency import side_by_side
-from keyturn.functions.times import utc_date
 from keyturn.model import MEASUREMENT_KEY
 from keyturn.operators import fetching
 from keyturn.operators.observations import usable_observations
@@ -22,17 +21,17 @@ from keyturn.operators.responses import observations_in, read_responses, tag_res
 from keyturn.scope import goals_named
 from keyturn.sources.exports import number_written_rows
 from keyturn.sources.schemas import TYPED_ROW
+from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
 
 
 def ingest_results(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Turn raw results into stored observations: the keys and return codes that each vantage point saw.
 
-    Returns all that ingest has put in the workspace's store.
+    Returns each observation in the results once, whether or not the store had it already.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    ingestion.ingest(workspace, workspace.results_to_decode(), workspace.store.table)
-    return workspace.store.fetched()
+    return ingestion.ingest(workspace, workspace.results_to_decode(), workspace.store.hold)
 
 
 def ingest_result_files(
@@ -40,8 +39,7 @@ def ingest_result_files(
 ) -> DataFrame:
     """Ingest downloaded JSON files as ``ingest_results`` does a table; see ``read_result_files``."""
     workspace = Workspace(spark, data_dir, work_dir)
-    ingestion.ingest(workspace, ingestion.downloaded_results(workspace, folder), workspace.store.table)
-    return workspace.store.fetched()
+    return ingestion.ingest(workspace, ingestion.downloaded_results(workspace, folder), workspace.store.hold)
 
 
 def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -51,7 +49,7 @@ def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
     """
     store = Workspace(spark, data_dir, work_dir).store
     store.import_given()
-    return store.imported().select(TYPED_ROW.names)
+    return store.given_rows()
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -75,24 +73,11 @@ def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None =
         spark,
         store.import_given,
         lambda: ingestion.fetch_starts(workspace, registry),
-        lambda: ingestion.extract(workspace, tagged),
+        lambda: ingestion.extract(workspace, tagged, lambda observations: materialize(observations.distinct())),
     )
     stored = store.table.read()
     added = store.table.add(offered)
-    return fetching.merge_account(starts, stored, offered, added, ingestion.latest_result_time(workspace))
-
-
-def compact_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Gather the imported rows and the many small files that fetches leave into few large ones.
-
-    Returns what the store then holds per goal and UTC day. The files that it replaces stay where they are.
-    """
-    store = Workspace(spark, data_dir, work_dir).store
-    store.import_given()
-    store.table.compact()
-    days = store.table.read().groupBy("monitoring_goal", utc_date(F.col("ts")).alias("utc_day"))
-    held = days.agg(F.count("*").alias("observations"), F.count_distinct("msm_id").alias("measurements"))
-    return held.withColumn("utc_day", F.col("utc_day").cast("string"))
+    return fetching.merge_account(starts, stored, offered, added, ingestion.latest_result_time(workspace, starts))
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

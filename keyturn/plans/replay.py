@@ -87,10 +87,11 @@ class _Replay:
 
     def _fetched(self, registry: DataFrame) -> DataFrame:
         workspace = self.workspace
-        starts = materialize(ingestion.fetch_starts(workspace, registry))
+        starts = ingestion.fetch_starts(workspace, registry)
         fetches = replay.fetches(self.requests, starts)
         reach = starts.join(fetches.groupBy("msm_id").agg(F.max("to_ts").alias("to_ts")), "msm_id")
-        offered = ingestion.extract(workspace, results_due(workspace.results_to_decode(), reach, F.col("to_ts")))
+        due = results_due(workspace.results_to_decode(), materialize(reach), F.col("to_ts"))
+        offered = ingestion.extract(workspace, due, lambda observations: materialize(observations.distinct()))
         return self._record("observations", replay.with_fetch_turn(workspace.store.lacking(offered), fetches))
 
     def _requested_observations(self, scope: Scope, registry: DataFrame, fetched: DataFrame) -> DataFrame:

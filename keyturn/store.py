@@ -53,9 +53,18 @@ class Store:
         """The observations that ingest has added since a version of the typed table; after a compaction, all."""
         return self.table.read_commits(self._fetches(after_version)).where("zone_id IS NOT NULL")
 
-    def imported(self) -> DataFrame:
-        """The rows that ``import_given`` has added."""
-        return self.table.read().where("zone_id IS NULL")
+    def given_rows(self) -> DataFrame:
+        """The input's readable rows, typed and each once, whatever else the store holds."""
+        first = self.table.live_commits()[:1]
+        if first and (first[0].number, first[0].label) == (1, self._import_label(None)):
+            return self.table.read_commits(first).select(TYPED_ROW.names)
+        return parse_payloads(self._given()).where("readable").select(TYPED_ROW.names).distinct()
+
+    def hold(self, observations: DataFrame) -> DataFrame:
+        """See that the typed table has the observations, and return each of them once, new or not."""
+        was_empty = not self.table.version
+        added = self.table.add(observations)
+        return added if was_empty else observations.distinct()
 
     def import_given(self, goal: str | None = None) -> None:
         """Copy the input's rows, or those of one goal, into the typed table, unless that has been done.
@@ -85,7 +94,7 @@ class Store:
     ) -> DataFrame:
         """Those of the observations, which are all of ``goals`` and ``msm_ids``, that are not stored yet."""
         spans = time_spans(observations, ["msm_id"])
-        held = self.table.within(spans).select(TYPED_ROW.names)
+        held = self.table.within(spans, F.col("goal").isin(*goals)).select(TYPED_ROW.names)
         if (unimported := self._unimported(goals)) is not None:
             nearby = parse_each_payload(within_spans(unimported.where(among_measurements(msm_ids)), spans))
             held = held.union(nearby.where("readable").select(TYPED_ROW.names))

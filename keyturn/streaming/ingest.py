@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.concurrency import side_by_side
 from keyturn.ingestion import ingest, results_in_lines
 from keyturn.model import OVERLAP_S
-from keyturn.sources.dated_tables import ObservationTable
-from keyturn.sources.schemas import RAW_RESULT
+from keyturn.sources.dated_tables import ObservationTable, SetTable
+from keyturn.sources.schemas import OBSERVATION, RAW_RESULT
 from keyturn.sources.tables import Table
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
 
 class StoreIngest(LiveView):
-    """Adds to the store whatever it lacks. The store itself is the record of what has been seen."""
+    """Adds to the store whatever it lacks, and keeps its own record of what that was."""
 
     name, source = "stream_ingest", "raw_results"
 
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace)
+        self.appended = Table(self.spark, self.path("appended"), OBSERVATION)
+
     def run(self, feed: Feed) -> DataFrame:
         self.workspace.store.import_given()
         return super().run(feed)
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        ingest(self.workspace, batch, self.workspace.store.table, label)
+        self.appended.append(ingest(self.workspace, batch, partial(self.workspace.store.table.add, label=label)), label)
 
     def result(self) -> DataFrame:
-        table = self.workspace.store.table
-        return table.read_commits([commit for commit in table.live_commits() if commit.label.startswith(self.name)])
+        return self.appended.read()
 
 
 class DownloadIngest(StoreIngest):
@@ -42,21 +47,21 @@ class DownloadIngest(StoreIngest):
 
 
 class OnTimeObservations(LiveView):
-    """Passes on each on-time observation once, and keeps late deliveries as they came."""
+    """Passes on each on-time observation once, and keeps each late delivery once, as it came."""
 
     name, source = "stream_dedup", "raw_results"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.passed_on = ObservationTable(self.spark, self.path("observations"))
-        self.late_results = Table(self.spark, self.path("late_results"), RAW_RESULT)
+        self.late_results = SetTable(self.spark, self.path("late_results"), RAW_RESULT, time="timestamp")
 
     def merge(self, batch: DataFrame, label: str) -> None:
         late = (F.col("stored_timestamp") - F.col("timestamp") > OVERLAP_S).eqNullSafe(True)
         side_by_side(
             self.spark,
-            lambda: self.late_results.append(batch.where(late), label),
-            lambda: ingest(self.workspace, batch.where(~late), self.passed_on, label),
+            lambda: self.late_results.add(batch.where(late), label),
+            lambda: ingest(self.workspace, batch.where(~late), partial(self.passed_on.add, label=label)),
         )
 
     def result(self) -> DataFrame:
@@ -68,7 +73,7 @@ def stream_ingest(
 ) -> DataFrame:
     """Ingest raw results continuously into the store, each observation once.
 
-    Returns the rows that the stream has appended, as far back as the store's last compaction.
+    Returns the rows that the stream has appended.
     """
     return StoreIngest(Workspace(spark, data_dir, work_dir)).run(feed)
 
