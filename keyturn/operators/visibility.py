@@ -116,7 +116,12 @@ def recount(old_counts: DataFrame, observations: DataFrame, news: DataFrame) ->
         return marked.where(F.col("bucket") > F.col("settled")).drop("settled")
 
     new = key_counts(unsettled(observations, "ts", "vp"), DELAY_REPORT)
-    old = unsettled(old_counts, "bucket", "bucket").withColumnsRenamed({name: f"old_{name}" for name in COUNTS.names})
+    return differences(unsettled(old_counts, "bucket", "bucket"), new)
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows in which two tables of ``key_counts`` differ, with the old values and the kind of ``change``."""
+    old = old.withColumnsRenamed({name: f"old_{name}" for name in COUNTS.names})
     differs = (F.col("probes") != F.col("old_probes")) | (F.col("responders") != F.col("old_responders"))
     change = (
         F.when(F.col("old_probes").isNull(), "insert")

@@ -100,21 +100,23 @@ def visibility_wide(spark: SparkSession, data_dir: str, **options: Unpack[Option
 def refresh_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Fetch missing results, bring the stored table ``key_counts`` up to date, and list what changed in it.
 
-    Only buckets from each report's earliest new row onward are recounted. The table is built anew when
-    the registry or the exclusions have changed, since either can alter any bucket.
+    Only buckets from each report's earliest new row onward are recounted. All are when the stored input, the
+    zones, the registry or the exclusions have changed, since any of these can alter any bucket.
     """
     workspace = Workspace(spark, data_dir, work_dir)
     table = KeyedTable(spark, workspace.path("key_counts"), visibility.COUNTED_KEY, visibility.COUNTS)
-    basis = f"registry-{workspace.registry_table.version}-exclusions-{workspace.exclusion_table.version}"
+    store, basis = workspace.store, workspace.edition()
     steps = [partial(fetch_missing, workspace, *DELAY_GOALS, importing=False)]
-    if basis not in table.labels():
-        steps.append(partial(table.replace, _key_counts(workspace, *DELAY_GOALS), basis))
+    if not table.version:
+        steps.append(partial(table.replace, _key_counts(workspace, *DELAY_GOALS), f"{basis}-{store.table.version}"))
     side_by_side(spark, *steps)
 
-    uncounted = workspace.store.fetched(table.last_labelled("store")).drop("zone_id")
-    news = usable_observations(uncounted, workspace.registry(*DELAY_GOALS), workspace.exclusions())
-    changes = visibility.recount(table.read(), workspace.bucketed(*DELAY_GOALS), news)
-    merged = table.upsert(
-        changes.withColumn("deleted", F.col("change") == "delete"), f"store-{workspace.store.table.version}"
-    )
+    counted_basis, _, counted_version = table.commits()[-1].label.rpartition("-")
+    if counted_basis == basis:
+        uncounted = store.fetched(int(counted_version)).drop("zone_id")
+        news = usable_observations(uncounted, workspace.registry(*DELAY_GOALS), workspace.exclusions())
+        changes = visibility.recount(table.read(), workspace.bucketed(*DELAY_GOALS), news)
+    else:
+        changes = visibility.differences(table.read(), _key_counts(workspace, *DELAY_GOALS))
+    merged = table.upsert(changes.withColumn("deleted", F.col("change") == "delete"), f"{basis}-{store.table.version}")
     return merged.drop("deleted")

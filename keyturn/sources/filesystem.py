@@ -26,9 +26,10 @@ class SharedPath:
         return self._fs.exists(self._path)
 
     def fingerprint(self) -> str:
-        """The number and total size of the files at or below this path, which change when rows are added."""
+        """The number and total size of the files at or below this path, and when a lone one was written."""
         summary = self._fs.getContentSummary(self._path)
-        return f"{summary.getFileCount()}x{summary.getLength()}"
+        modified = self._fs.getFileStatus(self._path).getModificationTime() if summary.getFileCount() == 1 else 0
+        return f"{summary.getFileCount()}x{summary.getLength()}x{modified:x}"
 
     def names(self, pattern: str) -> list[str]:
         """The names of what matches a glob pattern below this folder, which need not exist."""

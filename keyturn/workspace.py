@@ -21,7 +21,7 @@ from keyturn.operators.trust import vp_states
 from keyturn.scope import Scope, among_measurements
 from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.exports import DocumentTable, ReportTable
-from keyturn.sources.inputs import on_all_cores, read_input
+from keyturn.sources.inputs import input_edition, on_all_cores, read_input
 from keyturn.sources.schemas import INPUT_TABLES, PAYLOAD, REJECTED_RESPONSE, UNUSABLE_TEXT
 from keyturn.sources.scratch import materialize, unused_path
 from keyturn.sources.tables import Table
@@ -111,6 +111,12 @@ class Workspace:
         """An input table as given."""
         return read_input(self.spark, self.data_dir, name)
 
+    def edition(self) -> str:
+        """A label that changes with anything, other than a fetch, that decides which observations analyses see."""
+        inputs = ("measurement_data", "measurements", "zones", "excluded_vps")
+        editions = [input_edition(self.spark, self.data_dir, name) for name in inputs]
+        return "-".join(map(str, [*editions, self.registry_table.version, self.exclusion_table.version]))
+
     def zones(self) -> DataFrame:
         """The selected zone, or all."""
         zones, zone_id = self.input("zones"), self.selected.zone_id
