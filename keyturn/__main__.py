@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from keyturn.catalog import Job, jobs
+from keyturn.housekeeping import compact_tables
 from keyturn.onboarding import init_inputs
 from keyturn.session import build_session
 from keyturn.streaming.feeds import Feed
@@ -25,7 +26,7 @@ _PASSED_ON = {"feed": Feed, "options": Workspace}
 
 
 def _commands() -> dict[str, Job]:
-    return {"init_inputs": init_inputs, **jobs()}
+    return {"init_inputs": init_inputs, "compact_tables": compact_tables, **jobs()}
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:

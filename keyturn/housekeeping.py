@@ -1,0 +1,33 @@
+"""Upkeep of a workspace, for when no other job is writing to it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from keyturn.sources.tables import Table
+from keyturn.streaming.failures import ExclusionProposals, FreshFailures
+from keyturn.streaming.ingest import DownloadIngest, OnTimeObservations, StoreIngest
+from keyturn.streaming.keys import CurrentKeys, KeyShares, KeySightings
+from keyturn.streaming.sessions import ProbeSessions
+from keyturn.streaming.trust import EarlyAlerts, StateShares
+from keyturn.workspace import Workspace
+
+_VIEWS = (
+    *(StoreIngest, DownloadIngest, OnTimeObservations, KeyShares, KeySightings, CurrentKeys),
+    *(StateShares, EarlyAlerts, ExclusionProposals, FreshFailures, ProbeSessions),
+)
+
+
+def compact_tables(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Gather the small files that fetches and micro-batches leave, in the store and in the streams' tables.
+
+    Returns each ``table`` that was rewritten with the number of ``commits`` it had. Their files stay where they are.
+    """
+    workspace = Workspace(spark, data_dir, work_dir)
+    kept = (part for view in _VIEWS for part in vars(view(workspace)).values() if isinstance(part, Table))
+    rewritten = []
+    for table in (workspace.store.table, workspace.rejected_responses, *kept):
+        if (commits := len(table.live_commits())) > 1:
+            table.compact()
+            rewritten.append((table.path, commits))
+    return spark.createDataFrame(rewritten, "table string, commits long")

@@ -55,6 +55,22 @@ def sum_outcomes(counts: DataFrame, report: Sequence[str]) -> DataFrame:
     return counts.groupBy(*report, *VP_BUCKET).agg(*(F.sum(outcome).alias(outcome) for outcome in OUTCOMES))
 
 
+def outcome_times(observations: DataFrame, report: Sequence[str]) -> DataFrame:
+    """Per bucket, target and VP, the last time of each of ``OUTCOMES``; null if it never had that one."""
+    times = (F.max(F.when(is_outcome(name), F.col("ts"))).alias(name) for name in OUTCOMES)
+    return observations.groupBy(*report, *VP_BUCKET).agg(*times)
+
+
+def latest_outcomes(times: DataFrame, report: Sequence[str]) -> DataFrame:
+    """``outcome_counts`` of only the last answer to each test name, from ``outcome_times`` of parts of the data."""
+
+    def is_latest(name: str) -> Column:
+        rivals = (F.max(other) for other in OUTCOMES if OUTCOMES[other][0] == OUTCOMES[name][0])
+        return F.when(F.max(name) == F.greatest(*rivals), 1).otherwise(0).alias(name)
+
+    return times.groupBy(*report, *VP_BUCKET).agg(*map(is_latest, OUTCOMES))
+
+
 def classify(counts: DataFrame) -> DataFrame:
     """Add the ``state`` that a row of ``outcome_counts`` amounts to."""
 

@@ -20,8 +20,8 @@ RESOLVER = ["zone_id", "target", "vp"]
 # A bucket is alarming if its bogus share is this many points above that of this many buckets before it.
 ALERT_POINTS = 10
 BASELINE_BUCKETS = 3
-# An open bucket is not judged on fewer VPs than this.
-LEAST_VPS = 5
+# A live warning looks for those among this many buckets, and does without a baseline if there is none.
+BASELINE_REACH = 12
 
 
 def _neighbouring_state(offset: int) -> Column:
@@ -89,25 +89,33 @@ def bogus_jumps(totals: DataFrame, new_keys: DataFrame) -> DataFrame:
     return jumps.join(changes, "zone_id", "left").select(*alert, F.array_max(earlier).alias("changed_ts"))
 
 
-def early_notices(totals_by_poll: DataFrame) -> DataFrame:
-    """Where a bucket begins (``raised``) or ceases (``withdrawn``) to look alarming as its polls come in.
+def early_verdicts(totals_by_poll: DataFrame) -> DataFrame:
+    """Each poll with its shares, and an ``event`` if its bucket began (``raised``) or ceased to look alarming.
 
     ``totals_by_poll`` has each bucket's ``family_totals`` as they stood after each ``poll``.
     """
-    family_bucket = ["zone_id", "bucket", "target"]
-    closed = _with_baseline(totals_by_poll.where(F.col("poll") == POLLS_PER_BUCKET))
-    baselines = closed.where(F.col("was_total") > 0).select(*family_bucket, "was_bogus", "was_total")
+    family_bucket, bucket, width = ["zone_id", "bucket", "target"], F.col("bucket"), F.col("width")
+    recent = F.slice(F.sort_array(F.collect_list("earlier"), asc=False), 1, BASELINE_BUCKETS)
+    baselines = (
+        totals_by_poll.where((F.col("poll") == POLLS_PER_BUCKET) & (F.col("total") > 0))
+        .withColumn("earlier", F.struct("bucket", "bogus", "total"))
+        .withColumn("bucket", F.explode(F.sequence(bucket + width, bucket + BASELINE_REACH * width, width)))
+        .groupBy(family_bucket)
+        .agg(F.inline(recent).alias("earlier_bucket", "bogus", "total"))
+        .groupBy(family_bucket)
+        .agg(F.sum("bogus").alias("was_bogus"), F.sum("total").alias("was_total"))
+    )
+    above_zero = F.col("bogus") * 100 >= F.col("total") * ALERT_POINTS
     was_alarming = F.lag("alarming", 1, False).over(Window.partitionBy(family_bucket).orderBy("poll"))
+    event = F.when(F.col("alarming") & ~was_alarming, "raised").when(was_alarming & ~F.col("alarming"), "withdrawn")
     return (
-        _compared(totals_by_poll.join(baselines, family_bucket))
-        .withColumn("alarming", F.col("jumped") & (F.col("total") >= LEAST_VPS))
-        .withColumn("was_alarming", was_alarming)
-        .where(F.col("alarming") != F.col("was_alarming"))
+        _compared(totals_by_poll.join(baselines, family_bucket, "left"))
+        .withColumn("alarming", (F.col("total") > 0) & F.coalesce("jumped", above_zero))
         .select(
             *family_bucket,
             "poll",
-            (F.col("bucket") + F.ceil(F.col("poll") * F.col("width") / POLLS_PER_BUCKET)).alias("as_of_ts"),
-            F.when(F.col("alarming"), "raised").otherwise("withdrawn").alias("event"),
+            (bucket + F.ceil(F.col("poll") * width / POLLS_PER_BUCKET)).alias("as_of_ts"),
+            event.alias("event"),
             *("total", "bogus_share", "baseline_share"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructType
 
 from keyturn.functions.times import date_of, in_range, midnight, utc_date
 from keyturn.joins import join_lookup
-from keyturn.model import GOALS
+from keyturn.model import DAY_S, GOALS
 from keyturn.sources.filesystem import SharedPath
 from keyturn.sources.schemas import OBSERVATION, TEXT, TYPED_ROW, struct
 from keyturn.sources.tables import KeyedTable, Table
@@ -71,6 +71,22 @@ class DatedTable(Table):
         """All stored rows that equal one of ``rows`` in time and ``keys``."""
         return self.within(time_spans(rows, [*keys, self.time], self.time))
 
+    def widened(self, spans: DataFrame, before: Column, after: Column) -> DataFrame:
+        """``time_spans`` that also cover so many seconds around each of ``spans``, on the days that the table has."""
+        start, stop = F.col("span_start") - before, F.col("span_stop") + after
+        dates = sorted({date for commit in self.live_commits() for date in commit.notes})
+        days = F.expr(f"cast(array({', '.join(f'unix_date(DATE {date!r})' for date in dates)}) AS array<bigint>)")
+        reached = F.filter(F.transform(days, lambda day: day * DAY_S), lambda day: day.between(midnight(start), stop))
+        keys = [name for name in spans.columns if name not in ("span_start", "span_stop")]
+        return (
+            spans.withColumn("day", F.explode(F.array_union(reached, F.array("day"))))
+            .groupBy(keys)
+            .agg(
+                F.greatest(F.min(start), "day").alias("span_start"),
+                F.least(F.max(stop), F.col("day") + DAY_S - 1).alias("span_stop"),
+            )
+        )
+
     def _scan_spans(self, spans: DataFrame, schema: StructType) -> DataFrame:
         schema, commits = struct(schema, self.folder_columns), self.live_commits()
         if commits:

@@ -25,11 +25,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def fingerprint(self) -> str:
-        """The number and total size of the files at or below this path, and when a lone one was written."""
+    def extent(self) -> tuple[int, int]:
+        """The number and total size of the files at or below this path."""
         summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime() if summary.getFileCount() == 1 else 0
-        return f"{summary.getFileCount()}x{summary.getLength()}x{modified:x}"
+        return summary.getFileCount(), summary.getLength()
+
+    def fingerprint(self) -> str:
+        """A label that changes when files are added here, or a lone file is written again."""
+        (files, size), status = self.extent(), self._fs.getFileStatus(self._path)
+        return f"{files}x{size}x{status.getModificationTime() if status.isFile() else 0:x}"
 
     def names(self, pattern: str) -> list[str]:
         """The names of what matches a glob pattern below this folder, which need not exist."""

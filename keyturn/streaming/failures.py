@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyturn.joins import join_lookup
 from keyturn.model import OVERLAP_S, TRUST_CHAIN
 from keyturn.operators import trust
 from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.observations import with_epoch_buckets
 from keyturn.operators.running import in_periods, without_repeats
 from keyturn.operators.trust_history import RESOLVER
+from keyturn.sources.dated_tables import time_spans, within_spans
 from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
+from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import Table
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
-_LONG_AGO = -(2**63)
-
 
 class ExclusionProposals(LiveView):
-    """Judges each bucket when the stream's clock, five minutes behind its newest row, passes its end.
+    """Keeps provisional verdicts in ``bad_buckets`` batch by batch, and makes ``proposals`` only once caught up.
 
-    A row that comes later still has its bucket judged again, which may revise or take back a proposal.
+    Until the feed ends, a bucket also has to be finished: its zone's clock, five minutes behind the zone's
+    newest row, must have passed its end. Rows that arrive after that may revise or take back a proposal.
     """
 
     name, source = "stream_ground_truth", "measurement_data"
@@ -31,10 +33,11 @@ class ExclusionProposals(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         vp = struct(zone_id=LONG, vp=TEXT)
-        outcomes = struct(trust.OUTCOME_COUNTS, bucket_end=LONG, last_ts=LONG)
-        self.outcomes = self.dated("outcomes", outcomes, time="bucket_end")
-        self.clock = Table(self.spark, self.path("clock"), struct(was=LONG, now=LONG))
-        self.bad_buckets = self.keyed("bad_buckets", struct(vp, target=TEXT, bucket=LONG))
+        verdict = struct(vp, target=TEXT, bucket=LONG, bucket_end=LONG)
+        self.outcomes = self.dated("outcomes", struct(trust.OUTCOME_COUNTS, bucket_end=LONG, last_ts=LONG), "bucket")
+        self.bad_buckets = self.dated_keyed("bad_buckets", verdict, "bucket")
+        self.clocks = Table(self.spark, self.path("clocks"), struct(zone_id=LONG, now=LONG))
+        self.unfinished = Table(self.spark, self.path("unfinished"), verdict)
         self.proposals = self.keyed("proposals", vp, first_bad_bucket=LONG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -45,47 +48,53 @@ class ExclusionProposals(LiveView):
         )
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        counts = trust.outcome_counts(batch, self._REPORT, F.max("ts").alias("last_ts"))
-        arrived = self.outcomes.append(counts, label)
-        was, now = self._advance_clock(arrived.select(F.col("last_ts") - OVERLAP_S), label)
-        due = self.outcomes.between(was + 1, now)
-        revisited = self.outcomes.alongside(arrived.where(F.col("bucket_end") <= was), ["zone_id"])
-        self._judge(due.union(revisited), label)
+        arrived = self.outcomes.append(trust.outcome_counts(batch, self._REPORT, F.max("ts").alias("last_ts")), label)
+        states = trust.classify(trust.sum_outcomes(self.outcomes.alongside(arrived, ["zone_id"]), self._REPORT))
+        self.bad_buckets.synchronize(states.where(trust.is_unreliable()), arrived.select("zone_id", "bucket"), label)
+
+    def settle(self, ended: bool) -> None:
+        settled, label = self.unfinished.last_labelled("verdicts"), f"verdicts-{self.bad_buckets.version}"
+        if settled == self.bad_buckets.version:
+            return
+        key, clocks = self.bad_buckets.key, self._advance_clocks()
+
+        def with_finished(verdicts: DataFrame) -> DataFrame:
+            timed = join_lookup(verdicts, clocks, ["zone_id"], ["vp"])
+            return timed.select(*key, (F.lit(ended) | F.expr("bucket_end <= now")).alias("finished"))
+
+        changes = self.bad_buckets.changes(settled)
+        waiting = self.unfinished.read().join(changes, key, "left_anti")
+        news = materialize(with_finished(waiting.unionByName(changes.where("NOT deleted").select(key))))
+        cleared = changes.where("deleted").select(*ENTRY, F.col("bucket").alias("first_bad_bucket"))
+        overturned = materialize(self.proposals.read().join(cleared, cleared.columns, "left_semi").select(ENTRY))
+        # Only a VP whose first bad bucket has been cleared needs its whole history again.
+        bad = news if overturned.isEmpty() else news.union(with_finished(self.bad_buckets.read(overturned)))
+        affected = news.select(ENTRY).union(overturned)
+        standing = self.proposals.read(affected).join(overturned, ENTRY, "left_anti")
+        grounds = bad.where("finished").select(*ENTRY, "bucket").union(standing)
+        self.proposals.synchronize(grounds.groupBy(ENTRY).agg(F.expr("min(bucket) first_bad_bucket")), affected, label)
+        self.unfinished.replace(news.where("NOT finished").select(key), label)
 
     def result(self) -> DataFrame:
         return self.proposals.read()
 
-    def final_result(self) -> DataFrame:
-        label = f"final-{self.outcomes.version}"
-        was, now = self._advance_clock(self.outcomes.read().select("bucket_end"), label)
-        self._judge(self.outcomes.between(was + 1, now), label)
-        return self.result()
-
-    def _advance_clock(self, times: DataFrame, label: str) -> tuple[int, int]:
-        """Move the clock up to the latest of ``times``, and return where it was and where it is now."""
-        readings = self.clock.read().selectExpr("now AS was", "now").union(times.select(F.lit(None), "*"))
-        latest = (F.coalesce(F.max(name), F.lit(_LONG_AGO)).alias(name) for name in readings.columns)
-        return tuple(self.clock.replace(readings.agg(*latest), label).first())
-
-    def _judge(self, outcomes: DataFrame, label: str) -> None:
-        """Record which VPs failed in the given whole buckets, and update the proposals that this affects."""
-        states = trust.classify(trust.sum_outcomes(outcomes, self._REPORT))
-        judged = outcomes.select("zone_id", "bucket").distinct()
-        changed = self.bad_buckets.synchronize(states.where(trust.is_unreliable()), judged, label).select(ENTRY)
-        first_bad = self.bad_buckets.read(changed).groupBy(ENTRY).agg(F.min("bucket").alias("first_bad_bucket"))
-        self.proposals.synchronize(first_bad, changed, label)
+    def _advance_clocks(self) -> DataFrame:
+        unseen = self.outcomes.read_commits(self.outcomes.commits()[self.clocks.last_labelled("outcomes") :])
+        readings = self.clocks.read().union(unseen.select("zone_id", F.col("last_ts") - OVERLAP_S))
+        latest = readings.groupBy("zone_id").agg(F.max("now").alias("now"))
+        return self.clocks.replace(latest, f"outcomes-{self.outcomes.version}")
 
 
 class FreshFailures(LiveView):
-    """Keeps each VP's polls of the valid name, and looks again at those within a TTL of a batch's own."""
+    """Keeps each VP's polls of the valid name, and looks again at those within a TTL after a batch's own."""
 
     name, source = "stream_fresh_failures", "measurement_data"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         poll = struct(zone_id=LONG, target=TEXT, vp=TEXT, ts=LONG)
-        self.polls = self.dated("polls", struct(poll, ttl_dnskey=LONG, failed=BOOL), time="ts")
-        self.failures = self.keyed("failures", poll, last_good_ts=LONG)
+        self.polls = self.dated("polls", struct(poll, ttl_dnskey=LONG, failed=BOOL), "ts")
+        self.failures = self.dated_keyed("failures", poll, "ts", last_good_ts=LONG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -96,21 +105,30 @@ class FreshFailures(LiveView):
         )
 
     def merge(self, batch: DataFrame, label: str) -> None:
+        self.polls.append(batch.distinct(), label)
+
+    def settle(self, ended: bool) -> None:
+        """A success that is still in the backlog would change a failure's row, so failures wait until here."""
+        unseen = [c for c in self.polls.commits()[self.failures.last_labelled("polls") :] if c.kind == "append"]
+        if not unseen:
+            return
         ts, ttl, last_good = F.col("ts"), F.col("ttl_dnskey"), F.col("last_good_ts")
-        arrived = self.polls.append(batch, label)
-        reach = arrived.groupBy("zone_id").agg(F.min(ts - ttl).alias("span_start"), F.max(ts + ttl).alias("span_stop"))
+        arrived = materialize(time_spans(self.polls.read_commits(unseen), ["zone_id", "ttl_dnskey"]))
+        affected = materialize(self.polls.widened(arrived, F.lit(0), ttl))
         # Within a second the failure sorts first, so a success counts only if it is strictly earlier.
         in_time = Window.partitionBy(*RESOLVER, "period").orderBy(ts, F.desc("failed"))
         found = (
-            self.polls.within(reach)
+            self.polls.within(self.polls.widened(affected, ttl, F.lit(0)))
             .distinct()
             .transform(in_periods, look_back=ttl)
             .withColumn("last_good_ts", F.max(F.when(~F.col("failed"), ts)).over(in_time))
             .transform(without_repeats)
             .where(F.col("failed") & (ts - last_good <= ttl))
+            .transform(within_spans, affected)
             .select(self.failures.schema.names)
         )
-        self.failures.upsert(found.join(self.failures.read(), found.columns, "left_anti"), label)
+        reported = self.failures.within(affected.drop("ttl_dnskey"))
+        self.failures.upsert(found.join(reported, found.columns, "left_anti"), f"polls-{unseen[-1].number}")
 
     def result(self) -> DataFrame:
         return self.failures.read()
@@ -119,7 +137,11 @@ class FreshFailures(LiveView):
 def stream_ground_truth(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
-    """Propose vantage points for exclusion as soon as a finished bucket shows them failing or inconsistent."""
+    """Propose vantage points for exclusion as soon as a finished bucket shows them failing or inconsistent.
+
+    Verdicts that rows already in the input could still change are kept apart, in ``bad_buckets``, so each
+    proposal is written once however the input is ordered and cut.
+    """
     return ExclusionProposals(Workspace(spark, data_dir, work_dir)).run(feed)
 
 

@@ -7,69 +7,77 @@ import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import parse_each_payload
-from keyturn.sources.dated_tables import DatedTable
+from keyturn.sources.dated_tables import DatedKeyedTable, DatedTable
 from keyturn.sources.filesystem import SharedPath, input_files
-from keyturn.sources.inputs import input_path
+from keyturn.sources.inputs import input_edition, input_path
 from keyturn.sources.result_files import read_lines
 from keyturn.sources.schemas import INPUT_TABLES, struct
 from keyturn.sources.scratch import scratch_block
 from keyturn.sources.tables import KeyedTable, Table
 from keyturn.workspace import Workspace
 
-# The order in which a table's rows are replayed.
-_REPLAY_ORDER = {"raw_results": "timestamp", "measurement_data": "ts", "result_lines": "line_id"}
-
 
 @dataclass(frozen=True)
 class Feed:
-    """How a job gets its rows.
+    """How a job gets its rows. They come as they lie, in batches of at most about ``batch_bytes`` of files.
 
-    By default the input table is replayed in about ``batches`` batches, and the stream ends with it. With
-    ``landing_dir``, the files that arrive in that folder are read instead, ``files_per_batch`` at a time:
-    downloads as text in place of ``result_lines``, and otherwise Parquet. The job then returns once it has
-    caught up or, given a ``poll_interval`` such as ``1 minute``, keeps running.
+    By default the input table is replayed, in at least about ``batches`` batches, and the stream ends with it.
+    With ``landing_dir``, the files that arrive in that folder are read instead: downloads as text in place of
+    ``result_lines``, and otherwise Parquet. The job then returns once it has caught up or, given a
+    ``poll_interval`` such as ``1 minute``, waits that long and catches up again, for good.
     """
 
     batches: int = 3
+    batch_bytes: int = 64 << 30
     landing_dir: str | None = None
-    files_per_batch: int = 1000
     poll_interval: str | None = None
 
     def __post_init__(self) -> None:
-        if min(self.batches, self.files_per_batch) < 1:
-            raise ValueError("a feed needs at least one batch, of at least one file")
+        if min(self.batches, self.batch_bytes) < 1:
+            raise ValueError("a feed needs at least one batch, of at least one byte")
 
     def open(self, workspace: Workspace, table: str) -> DataFrame:
         """The stream of rows laid out like the input table ``table``."""
-        folder, files_per_batch = self.landing_dir, self.files_per_batch
+        # By default Spark would skip files that are a week older than the newest it has seen.
+        reader, folder = workspace.spark.readStream.option("maxFileAge", "36500d"), self.landing_dir
         if folder is None:
-            folder, files = self._replayable(workspace, table)
-            files_per_batch = max(1, math.ceil(files / self.batches))
-        reader = workspace.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+            folder = self._replayable(workspace, table)
+            files, size = SharedPath(workspace.spark, folder).extent()
+        if self.landing_dir or size > self.batches * self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        else:
+            reader = reader.option("maxFilesPerTrigger", max(1, files // self.batches))
         if self.landing_dir and table == "result_lines":
             return read_lines(reader, folder)
         return reader.schema(INPUT_TABLES[table]).parquet(folder)
 
-    def _replayable(self, workspace: Workspace, table: str) -> tuple[str, int]:
-        """A folder with the table's rows and its number of files. Too few files to make batches are split."""
-        rows = workspace.input(table)
-        if (files := len(rows.inputFiles())) >= max(2, self.batches):
-            return input_path(workspace.data_dir, table), files
-        copy = Table(workspace.spark, workspace.path(f"feeds/{table}"))
-        parts = self.batches * workspace.spark.sparkContext.defaultParallelism
-        # The row index spreads even copies of one row over several files.
-        placed = rows.select("*", "_metadata.row_index").repartitionByRange(parts, _REPLAY_ORDER[table], "row_index")
-        in_time_order = input_files(copy.append(placed.drop("row_index"), "split"))
+    def pause(self, spark: SparkSession) -> None:
+        """Wait for one ``poll_interval``."""
+        later = F.timestamp_seconds(F.lit(0)) + F.lit(self.poll_interval).cast("interval")
+        time.sleep(spark.range(1).select(F.unix_millis(later)).first()[0] / 1000)
+
+    def _replayable(self, workspace: Workspace, table: str) -> str:
+        """A folder with the table's rows. Spark batches whole files, so too large ones are cut, keeping their order."""
+        spark, folder = workspace.spark, input_path(workspace.data_dir, table)
+        files, size = SharedPath(spark, folder).extent()
+        batches = max(self.batches, math.ceil(size / self.batch_bytes))
+        if files > batches:
+            return folder
+        copy = Table(spark, workspace.path(f"feeds/{table}/{input_edition(spark, workspace.data_dir, table)}"))
+        placed = workspace.input(table).select("*", "_metadata.file_path", "_metadata.row_index")
+        pieces = placed.repartitionByRange(batches * spark.sparkContext.defaultParallelism, "file_path", "row_index")
+        in_order = input_files(copy.append(pieces.drop("file_path", "row_index"), "split"))
         # Spark takes the oldest files first.
-        first_ms = int(time.time() - len(in_time_order)) * 1000
-        for place, file in enumerate(in_time_order):
-            SharedPath(workspace.spark, file).set_modified(first_ms + place * 1000)
-        return copy.commits()[0].folder, len(in_time_order)
+        first_ms = int(time.time() - len(in_order)) * 1000
+        for place, file in enumerate(in_order):
+            SharedPath(spark, file).set_modified(first_ms + place * 1000)
+        return copy.commits()[0].folder
 
 
 REPLAY = Feed()
@@ -91,6 +99,9 @@ class LiveView(ABC):
     def keyed(self, part: str, key: StructType, **values: DataType) -> KeyedTable:
         return KeyedTable(self.spark, self.path(part), key, struct(**values))
 
+    def dated_keyed(self, part: str, key: StructType, time: str, **values: DataType) -> DatedKeyedTable:
+        return DatedKeyedTable(self.spark, self.path(part), key, struct(**values), time=time)
+
     def dated(self, part: str, schema: StructType, time: str) -> DatedTable:
         return DatedTable(self.spark, self.path(part), schema, time)
 
@@ -112,23 +123,30 @@ class LiveView(ABC):
     def result(self) -> DataFrame:
         """The view as it stands."""
 
-    def final_result(self) -> DataFrame:
-        """The view once no more rows will come."""
-        return self.result()
+    def settle(self, ended: bool) -> None:
+        """Do what must wait until every row that has arrived is merged. If the feed has ``ended``, no more will."""
+        return None
 
     def run(self, feed: Feed) -> DataFrame:
         """Work through the feed, going on from where an earlier run stopped, and return the view."""
+        while True:
+            with scratch_block():
+                self._catch_up(feed)
+                self.settle(ended=not (feed.landing_dir or feed.poll_interval))
+            if not feed.poll_interval:
+                return self.result()
+            feed.pause(self.spark)
 
+    def _catch_up(self, feed: Feed) -> None:
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_block():
                 self.merge(batch, f"{self.name}-{number}")
 
-        trigger = {"processingTime": feed.poll_interval} if feed.poll_interval else {"availableNow": True}
         query = (
             self.prepare(feed.open(self.workspace, self.source))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .trigger(**trigger)
+            .trigger(availableNow=True)
             .foreachBatch(handle)
             .start()
         )
@@ -136,4 +154,3 @@ class LiveView(ABC):
             query.awaitTermination()
         finally:
             query.stop()
-        return self.result() if feed.landing_dir else self.final_result()

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from keyturn.functions.keys import key_name
@@ -12,7 +16,7 @@ from keyturn.operators import visibility
 from keyturn.operators.observations import sightings, with_epoch_buckets
 from keyturn.operators.visibility import DELAY_REPORT
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
-from keyturn.sources.scratch import materialize
+from keyturn.sources.tables import KeyedTable
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
@@ -26,24 +30,41 @@ class KeyShares(LiveView):
         super().__init__(workspace)
         key = visibility.COUNTED_KEY
         self.seen = self.dated("seen", struct(key, vp=TEXT), time="bucket")
-        self.shares = self.keyed("shares", key, probes=LONG, responders=LONG, share=DOUBLE)
+        self.shares = self.dated_keyed("shares", key, "bucket", probes=LONG, responders=LONG, share=DOUBLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         observations = with_epoch_buckets(self.observations(stream, *DELAY_GOALS))
         return visibility.reported_keys(observations).select(self.seen.schema.names)
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        touched = self.seen.alongside(self.seen.append(batch, label), DELAY_REPORT)
+        touched = self.seen.alongside(self.seen.append(batch.distinct(), label), DELAY_REPORT)
         self.shares.upsert(visibility.with_share(visibility.key_counts(touched, DELAY_REPORT)), label)
 
     def result(self) -> DataFrame:
         return self.shares.read()
 
 
-class KeySightings(LiveView):
+class StatefulView(LiveView):
+    """A stream that keeps its state in Spark's state store, and upserts the rows that it emits into ``table``."""
+
+    output_mode = "update"
+    table: KeyedTable
+
+    def merge(self, batch: DataFrame, label: str) -> None:
+        if label in self.table.labels():
+            # The rows were written before a restart, but the state moves on only if the batch is run.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(batch, label)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class KeySightings(StatefulView):
     """A streaming aggregation. Its state is one row per key and target, however long it runs."""
 
-    name, source, output_mode = "stream_key_sightings", "measurement_data", "update"
+    name, source = "stream_key_sightings", "measurement_data"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
@@ -58,44 +79,37 @@ class KeySightings(LiveView):
             .agg(first["ts"].alias("first_seen"), F.max("ts").alias("last_seen"), first["vp"].alias("first_vp"))
         )
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        self.table.upsert(batch, label)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
-class CurrentKeys(LiveView):
-    """Holds each batch against the stored rows of its resolvers. The result is all the state there is."""
+class CurrentKeys(StatefulView):
+    """Holds each batch against its resolvers' key sets in Spark's state store, and passes on those that change."""
 
     name, source = "stream_current_keys", "measurement_data"
+    _STATE = struct(ts=LONG, key_set=ArrayType(TEXT))
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         key = struct(zone_id=LONG, query_type=TEXT, target=TEXT, vp=TEXT)
-        self.table = self.keyed("key_sets", key, ts=LONG, key_set=ArrayType(TEXT))
+        self.table = KeyedTable(self.spark, self.path("key_sets"), key, self._STATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        seen = sightings(self.observations(stream, PROPAGATION))
-        return seen.select(*self.table.key, "ts", key_name(F.col("key_class"), F.col("key_tag")).alias("key"))
+        def follow(resolver: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+            latest, keys = held = (state.get[0], set(state.get[1])) if state.exists else (None, set())
+            for part in parts:
+                times = part["ts"].to_numpy()
+                newest = int(times.max())
+                if latest is None or newest >= latest:
+                    shown = set(part["key"].to_numpy()[times == newest])
+                    latest, keys = newest, keys | shown if newest == latest else shown
+            if (latest, keys) != held:
+                state.update((latest, sorted(keys)))
+                yield pd.DataFrame([(*resolver, latest, sorted(keys))])
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        resolver = self.table.key
-        arrived = materialize(batch.groupBy(*resolver, "key").agg(F.max("ts").alias("ts")))
-        held = self.table.read(arrived.select(resolver)).select(*resolver, F.explode("key_set").alias("key"), "ts")
-        changed = (
-            arrived.withColumn("was_held", F.lit(False))
-            .union(held.withColumn("was_held", F.lit(True)))
-            .withColumn("latest", F.max("ts").over(Window.partitionBy(resolver)))
-            .where(F.col("ts") == F.col("latest"))
-            .groupBy(*resolver, "ts")
-            .agg(F.sort_array(F.collect_set("key")).alias("key_set"), F.count_if("was_held").alias("held"))
-            .where(F.array_size("key_set") > F.col("held"))
+        seen = sightings(self.observations(stream, PROPAGATION))
+        return (
+            seen.select(*self.table.key, "ts", key_name(F.col("key_class"), F.col("key_tag")).alias("key"))
+            .groupBy(self.table.key)
+            .applyInPandasWithState(follow, self.table.schema, self._STATE, "update", GroupStateTimeout.NoTimeout)
         )
-        self.table.upsert(changed.drop("held"), label)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
 
 def stream_visibility(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyturn.functions.times import bucket_start
+from keyturn.functions.times import bucket_start, midnight
 from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.schemas import LONG, struct
 from keyturn.sources.scratch import materialize
@@ -16,21 +16,21 @@ from keyturn.workspace import Workspace
 SESSION_GAP_S = 3600
 
 
-def join_sessions(pieces: DataFrame) -> DataFrame:
-    """Unite each probe's stretches ``start_ts`` to ``end_ts`` that overlap or leave less than the gap."""
-    in_time = Window.partitionBy("prb_id").orderBy("start_ts", "end_ts")
+def join_sessions(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Unite the stretches ``start_ts`` to ``end_ts`` with equal ``keys`` that overlap or leave less than the gap."""
+    in_time = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
     silence = F.col("start_ts") - F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("silence", silence)
         .withColumn("session", F.count_if(F.col("silence") >= SESSION_GAP_S).over(in_time))
-        .groupBy("prb_id", "session")
+        .groupBy(*keys, "session")
         .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("results").alias("results"))
         .drop("session")
     )
 
 
 class ProbeSessions(LiveView):
-    """Merges each batch's new polls into the stored sessions of their probes.
+    """Merges each batch's new polls into their probes' sessions of the same day, and joins the days once caught up.
 
     Spark's session windows close only behind a watermark, which would drop the late result that unites two.
     """
@@ -41,21 +41,28 @@ class ProbeSessions(LiveView):
         super().__init__(workspace)
         key = struct(prb_id=LONG, start_ts=LONG)
         self.polls = SetTable(self.spark, self.path("polls"), struct(prb_id=LONG, msm_id=LONG, ts=LONG))
+        self.daily = self.dated_keyed("daily_sessions", struct(key, date_ts=LONG), "date_ts", end_ts=LONG, results=LONG)
         self.sessions = self.keyed("sessions", key, end_ts=LONG, results=LONG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("prb_id", "msm_id", F.col("timestamp").alias("ts"))
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        new_polls = self.polls.add(materialize(batch.distinct()), label)
+        new_polls = self.polls.add(materialize(batch.distinct()), label).withColumn("date_ts", midnight(F.col("ts")))
         # Polls in one slot of the gap's length are in one session, so even a busy probe is few rows.
         pieces = (
-            new_polls.groupBy("prb_id", bucket_start(F.col("ts"), SESSION_GAP_S))
+            new_polls.groupBy("prb_id", "date_ts", bucket_start(F.col("ts"), SESSION_GAP_S))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("results"))
-            .select(self.sessions.schema.names)
+            .select(self.daily.schema.names)
         )
-        probes = new_polls.select("prb_id").distinct()
-        self.sessions.synchronize(join_sessions(pieces.union(self.sessions.read(probes))), probes, label)
+        touched = new_polls.select("prb_id", "date_ts").distinct()
+        self.daily.synchronize(join_sessions(pieces.union(self.daily.read(touched)), *touched.columns), touched, label)
+
+    def settle(self, ended: bool) -> None:
+        if (joined := self.sessions.last_labelled("days")) < self.daily.version:
+            probes = self.daily.changes(joined).select("prb_id").distinct()
+            whole = join_sessions(self.daily.read(probes), "prb_id")
+            self.sessions.synchronize(whole, probes, f"days-{self.daily.version}")
 
     def result(self) -> DataFrame:
         return self.sessions.read()

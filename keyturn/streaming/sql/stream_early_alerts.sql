@@ -1,12 +1,18 @@
 -- uses: state_shares, store=ingested_store, bucketed_rows=rows_by_poll
-WITH baselines AS (
-    SELECT zone_id, bucket, target, sum(probes) OVER earlier AS was_bogus, sum(total) OVER earlier AS was_total
-    FROM state_shares WHERE state = 'bogus' AND view_id = 4
-    WINDOW earlier AS (PARTITION BY zone_id, target ORDER BY bucket ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
-), judged AS (
-    SELECT *, total >= 5 AND 10 * probes * was_total >= total * (10 * was_bogus + was_total) AS alarming
-    FROM state_shares JOIN baselines USING (zone_id, bucket, target)
-    WHERE state = 'bogus' AND was_total > 0
+WITH judged AS (
+    SELECT *, total > 0 AND coalesce(
+        10 * probes * was_total >= total * (10 * was_bogus + was_total), 10 * probes >= total
+    ) AS alarming
+    FROM state_shares now, LATERAL (
+        SELECT sum(probes) AS was_bogus, sum(total) AS was_total FROM (
+            FROM state_shares earlier
+            WHERE earlier.zone_id = now.zone_id AND earlier.target = now.target AND earlier.state = 'bogus'
+              AND earlier.view_id = 4 AND earlier.total > 0
+              AND earlier.bucket BETWEEN now.bucket - 12 * now.width AND now.bucket - 1
+            ORDER BY earlier.bucket DESC LIMIT 3
+        )
+    )
+    WHERE state = 'bogus'
 )
 SELECT zone_id, bucket, target, view_id AS poll, bucket + (view_id * width + 3) // 4 AS as_of_ts,
        if(alarming, 'raised', 'withdrawn') AS event, total, probes / nullif(total, 0) * 100 AS bogus_share,

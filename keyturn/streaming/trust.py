@@ -10,7 +10,9 @@ from keyturn.operators import trust, trust_history
 from keyturn.operators.observations import accepted_observations, with_epoch_buckets
 from keyturn.operators.responses import return_codes, tag_results
 from keyturn.operators.trust import OUTCOME_COUNTS, ZONE_REPORT
+from keyturn.sources.dated_tables import time_spans, within_spans
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
+from keyturn.sources.scratch import materialize
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
@@ -30,7 +32,7 @@ class StateShares(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.outcomes = self.dated("outcomes", OUTCOME_COUNTS, time="bucket")
-        self.shares = self.keyed("shares", struct(FAMILY_BUCKET, state=TEXT), probes=LONG, share=DOUBLE)
+        self.shares = self.dated_keyed("shares", struct(FAMILY_BUCKET, state=TEXT), "bucket", probes=LONG, share=DOUBLE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         observations = _trust_observations(self.workspace, stream)
@@ -46,7 +48,7 @@ class StateShares(LiveView):
 
 
 class EarlyAlerts(LiveView):
-    """Like ``StateShares``, but classifies each bucket as it stood after each of its polls."""
+    """Like ``StateShares``, but classifies each VP by its latest answers as of each poll of a bucket."""
 
     name, source = "stream_early_alerts", "raw_results"
 
@@ -54,25 +56,30 @@ class EarlyAlerts(LiveView):
         super().__init__(workspace)
         key = struct(FAMILY_BUCKET, poll=INT)
         self.outcomes = self.dated("outcomes", struct(OUTCOME_COUNTS, width=LONG, poll=INT), time="bucket")
-        self.totals = self.keyed("totals", key, width=LONG, bogus=LONG, total=LONG)
-        self.notices = self.keyed(
-            "notices", key, as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE
+        self.totals = self.dated_keyed("totals", key, "bucket", width=LONG, bogus=LONG, total=LONG)
+        self.notices = self.dated_keyed(
+            "notices", key, "bucket", as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         poll = F.floor((F.col("ts") - F.col("bucket")) * trust.POLLS_PER_BUCKET / F.col("width")) + 1
         return _trust_observations(self.workspace, stream).select(
-            "zone_id", "width", *trust.VP_BUCKET, "query_type", "return_code", poll.cast("int").alias("poll")
+            "zone_id", "width", *trust.VP_BUCKET, "ts", "query_type", "return_code", poll.cast("int").alias("poll")
         )
 
     def merge(self, batch: DataFrame, label: str) -> None:
         report = ["zone_id", "width", "poll"]
-        arrived = self.outcomes.append(trust.outcome_counts(batch, report), label)
+        arrived = self.outcomes.append(trust.outcome_times(batch, report), label)
         from_then_on = F.explode(F.sequence("poll", F.lit(trust.POLLS_PER_BUCKET)))
         so_far = self.outcomes.alongside(arrived, ZONE_REPORT).withColumn("poll", from_then_on)
-        totals = trust.family_totals(trust.classify(trust.sum_outcomes(so_far, report)), report)
-        zones = self.totals.upsert(totals, label).select("zone_id").distinct()
-        self.notices.synchronize(trust_history.early_notices(self.totals.read(zones)), zones, label)
+        self.totals.upsert(trust.family_totals(trust.classify(trust.latest_outcomes(so_far, report)), report), label)
+
+        # A changed bucket is in the baseline of later ones, which in turn need all of theirs.
+        reach, nothing = F.col("width") * trust_history.BASELINE_REACH, F.lit(0)
+        affected = materialize(self.totals.widened(time_spans(arrived, ["zone_id", "width"], "bucket"), nothing, reach))
+        around = self.totals.within(self.totals.widened(affected, reach, nothing))
+        judged = materialize(within_spans(trust_history.early_verdicts(materialize(around)), affected, "bucket"))
+        self.notices.synchronize(judged.dropna(subset="event"), judged.select("zone_id", "bucket"), label)
 
     def result(self) -> DataFrame:
         return self.notices.read()
@@ -90,8 +97,10 @@ def stream_early_alerts(
 ) -> DataFrame:
     """Warn of a rising bogus share while a bucket is still open, and withdraw the warning if it clears.
 
-    A bucket is judged after each of its four polls, on the responses up to ``as_of_ts``, by the rule of
-    ``trust_alerts``. There is a row wherever that judgement changes: its ``event`` is ``raised`` or
-    ``withdrawn``. Polls go by the responses' own times, so the rows do not depend on batch boundaries.
+    A bucket is judged after each of its four polls, on each VP's latest answer to either test name up to
+    ``as_of_ts``. It is alarming if its bogus share is ten points above its baseline: the share in the last three
+    buckets with classified VPs among the twelve before it, or zero if there is none. There is a row wherever
+    that judgement changes: its ``event`` is ``raised`` or ``withdrawn``. Polls go by the responses' own times,
+    so the rows do not depend on batch boundaries.
     """
     return EarlyAlerts(Workspace(spark, data_dir, work_dir)).run(feed)

@@ -10,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from keyturn.housekeeping import compact_tables
 from keyturn.operators.payloads import parse_payloads
 from keyturn.plans import ingest
 from keyturn.plans.decoding import read_result_files
@@ -84,7 +85,7 @@ def test_an_incremental_ingest_that_dies_midway_ends_with_the_same_store(workspa
 def test_a_compacted_store_holds_the_same_rows_and_needs_none_of_its_earlier_files(workspace):
     fetched = run(ingest.incremental_ingest, workspace).collect()
     earlier_files = list(Path(workspace.store.table.path).rglob("*.parquet"))
-    run(ingest.compact_store, workspace)
+    assert run(compact_tables, workspace).collect() == [(workspace.store.table.path, 2)]
     for file in earlier_files:
         file.write_text("made unreadable for the test")
     assert run(ingest.incremental_ingest, workspace).isEmpty()
