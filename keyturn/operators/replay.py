@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.joins import join_lookup
-from keyturn.model import ANALYSIS_KEY
+from keyturn.model import ANALYSIS_KEY, DAY_S
 from keyturn.operators.commands import (
     REGISTRY_COLUMNS,
     judge_offers,
@@ -23,11 +23,10 @@ from keyturn.operators.commands import (
 from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.fetching import is_behind
 from keyturn.operators.observations import usable_observations
-from keyturn.operators.requests import COMMAND_REPORT
+from keyturn.operators.requests import requested_states, trust_answers, visibility_answers
 from keyturn.operators.running import accumulate
 from keyturn.operators.slices import Slices
-from keyturn.operators.trust import family_totals, is_unreliable, trust_report, vp_states
-from keyturn.operators.visibility import key_counts, visibility_report
+from keyturn.operators.trust import is_unreliable
 from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
 
@@ -111,31 +110,32 @@ def with_visibility(observations: DataFrame, findings: DataFrame | None) -> Data
 def exclusion_history(ground_truths: DataFrame, observations: DataFrame) -> DataFrame:
     """Each VP that a ground-truth command finds unreliable, with the turn at which it is ``excluded``.
 
-    Hiding a VP can move the bucket origin of a later command, and with it what that command finds. So the
-    findings are fed back until they stay the same, which nearly always happens at once.
+    Where a zone's buckets do not divide a day, hiding a VP can move the bucket origin of a later command, and
+    with it what that command finds. Only for those zones are the findings fed back until they stay the same.
+    Each pass settles at least one more command of each, and the first nearly always settles all.
     """
-    findings = None
-    while True:
-        visible = with_visibility(observations, findings)
-        slices = Slices(ground_truths, visible, by_turn=True)
-        per_slice = vp_states(slices.assign(visible), slices.key).where(is_unreliable())
-        unreliable = slices.hand_out(per_slice).join(ground_truths, "command_id")
-        previous, findings = findings, materialize(unreliable.groupBy(ENTRY).agg(F.min("turn").alias("excluded")))
-        if previous is not None and previous.subtract(findings).union(findings.subtract(previous)).isEmpty():
-            return findings
+
+    def findings_among(rows: DataFrame, known: DataFrame | None) -> DataFrame:
+        visible = with_visibility(rows, known)
+        states = requested_states(Slices(ground_truths, visible, by_turn=True), visible)
+        return materialize(states.where(is_unreliable()).groupBy(ENTRY).agg(F.min("asked_turn").alias("excluded")))
+
+    uneven = observations.where(f"{DAY_S} % width != 0")
+    first, unsettled = findings_among(observations, None), materialize(uneven.select("zone_id").distinct())
+    previous, findings = first.limit(0), first.join(unsettled, "zone_id", "left_semi")
+    while not previous.subtract(findings).union(findings.subtract(previous)).isEmpty():
+        previous, findings = findings, findings_among(uneven, findings)
+    return first.join(unsettled, "zone_id", "left_anti").union(findings)
 
 
 def visibility_reports(requests: DataFrame, visible: DataFrame) -> DataFrame:
     """Each command's publication or propagation report, from the rows of ``with_visibility`` that it sees."""
-    slices = Slices(requests, visible, by_turn=True)
-    return visibility_report(slices.hand_out(key_counts(slices.assign(visible), slices.key)), COMMAND_REPORT)
+    return visibility_answers(Slices(requests, visible, by_turn=True), visible)
 
 
 def trust_reports(requests: DataFrame, visible: DataFrame) -> DataFrame:
     """Each command's trust-chain report, likewise."""
-    slices = Slices(requests, visible, by_turn=True)
-    totals = family_totals(vp_states(slices.assign(visible), slices.key), slices.key)
-    return trust_report(slices.hand_out(totals), COMMAND_REPORT)
+    return trust_answers(Slices(requests, visible, by_turn=True), visible)
 
 
 def journal_entries(

@@ -1,9 +1,7 @@
 """Answering many commands at once, each over its own time range; see ``slices`` for the terms.
 
-Distinct VPs do not add up over segments. But a VP has exactly one first segment in any slice it appears in:
-the one whose predecessor lies before the slice. So each VP's segments are linked to their predecessors, VPs
-with equal links are counted together, and only those counts meet the slices. The observations are shuffled
-the same way for one command as for thousands.
+Distinct VPs do not add up over segments. So each VP's observations are first folded into a short history, VPs
+with equal histories are counted together, and only those counts meet the slices.
 """
 
 from __future__ import annotations
@@ -11,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyturn.functions.grouping import hash_first
 from keyturn.functions.times import first_and_last, midnight
 from keyturn.model import ANALYSIS_KEY, DAY_S
 from keyturn.operators.slices import Slices
@@ -23,67 +20,54 @@ COMMAND_REPORT = ["command_id"]
 _ANALYSIS = [*ANALYSIS_KEY, "width"]
 
 
-def _opens_slice(predecessor: str) -> Column:
-    return F.col(predecessor).isNull() | (F.col(predecessor) < F.col("slice_start"))
-
-
-def _newcomers(predecessor: str) -> Column:
-    """Aggregate: the ``vps`` for which a segment is the first in its slice."""
-    return F.sum(F.when(_opens_slice(predecessor), F.col("vps")).otherwise(0))
+def _alike(histories: DataFrame) -> DataFrame:
+    return histories.groupBy(histories.drop("vp").columns).agg(F.count("*").alias("vps"))
 
 
 def visibility_answers(slices: Slices, observations: DataFrame) -> DataFrame:
     """Each command's publication or propagation report."""
-    series, cell = [*_ANALYSIS, "target", "key_class"], [*slices.key, *CELL]
-    of_vp = Window.partitionBy(*hash_first(*series, "stretch", "vp"))
-    by_time, by_key = of_vp.orderBy("segment", "key_tag"), of_vp.orderBy("key_tag", "segment")
-    key_before = F.when(F.lag("key_tag").over(by_key) == F.col("key_tag"), F.lag("segment").over(by_key))
-    links = (
-        slices.locate(observations)
-        .withColumns({"class_before": F.lag("segment").over(by_time), "key_before": key_before})
-        .groupBy(*series, "key_tag", "segment", "class_before", "key_before")
-        .agg(F.count("*").alias("vps"))
-    )
+    cell = [*slices.key, *CELL]
     counts = (
-        slices.assign(links, "segment")
+        slices.views(_alike(slices.histories(observations, ["target", "key_class"], F.col("key_tag"))))
+        .select(*cell, "vps", F.posexplode("seen").alias("place", "key_tag"))
         .groupBy(*cell, "key_tag")
-        .agg(_newcomers("key_before").alias("probes"), _newcomers("class_before").alias("responders"))
+        .agg(F.sum("vps").alias("probes"), F.expr("sum(if(place = 0, vps, 0)) AS responders"))
         .withColumn("responders", F.sum("responders").over(Window.partitionBy(cell)))
     )
     return visibility_report(slices.hand_out(counts), COMMAND_REPORT)
 
 
-def _trust_links(slices: Slices, observations: DataFrame) -> DataFrame:
-    """Each VP's segments, with the one ``before`` and, under each outcome's name, where it next has that."""
-    resolver = [*_ANALYSIS, "stretch", "target", "vp"]
-    backwards = Window.partitionBy(resolver).orderBy(F.desc("segment"))
-    next_at = {name: F.min(F.when(F.col(name), F.col("segment"))).over(backwards) for name in OUTCOMES}
-    return (
-        slices.locate(observations)
-        .groupBy(*resolver, "segment")
-        .agg(*(F.bool_or(is_outcome(name)).alias(name) for name in OUTCOMES))
-        .withColumns({**next_at, "before": F.lead("segment").over(backwards)})
-    )
+def _trust_histories(slices: Slices, observations: DataFrame) -> DataFrame:
+    """What a VP has seen is the number of one of ``OUTCOMES``, or -1 for a response that decides nothing."""
+    numbers = (F.when(is_outcome(name), number) for number, name in enumerate(OUTCOMES))
+    return slices.histories(observations, ["target"], F.coalesce(*numbers, F.lit(-1)))
 
 
-def _states_in_slices(slices: Slices, links: DataFrame) -> DataFrame:
-    """Classify a VP at its first segment in a slice, by the outcomes that it next has before the slice ends."""
-    had = {name: F.expr(f"if({name} <= slice_stop, 1, 0)") for name in OUTCOMES}
-    return classify(slices.assign(links, "segment").where(_opens_slice("before")).withColumns(had))
+def _states_in_slices(slices: Slices, histories: DataFrame) -> DataFrame:
+    had = {name: F.array_contains("seen", number).cast("int") for number, name in enumerate(OUTCOMES)}
+    return classify(slices.views(histories).withColumns(had))
 
 
 def requested_states(slices: Slices, observations: DataFrame) -> DataFrame:
     """The state of every VP in every slice and IP family in which it answered."""
-    return _states_in_slices(slices, _trust_links(slices, observations))
+    return _states_in_slices(slices, _trust_histories(slices, observations))
 
 
 def trust_answers(slices: Slices, observations: DataFrame) -> DataFrame:
     """Each command's trust-chain report."""
-    alike = _trust_links(slices, observations).groupBy(*_ANALYSIS, "target", "segment", "before", *OUTCOMES)
-    states = _states_in_slices(slices, alike.agg(F.count("*").alias("vps")))
+    states = _states_in_slices(slices, _alike(_trust_histories(slices, observations)))
     return trust_report(slices.hand_out(family_totals(states, slices.key, weight="vps")), COMMAND_REPORT)
 
 
+def _opens_slice(predecessor: str) -> Column:
+    return F.col(predecessor).isNull() | (F.col(predecessor) < F.col("slice_start"))
+
+
+def _newcomers(predecessor: str) -> Column:
+    """Aggregate: the ``vps`` for which a segment is the first in its slice."""
+    return F.sum(F.when(_opens_slice(predecessor), F.col("vps")).otherwise(0))
+
+
 def request_sizes(requests: DataFrame, registry: DataFrame, observations: DataFrame, times: DataFrame) -> DataFrame:
     """Add how many measurements each command ``selected``, and the ``observations`` and ``vps`` it covers.
 

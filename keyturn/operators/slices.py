@@ -6,11 +6,14 @@ Joining commands to observations by range would repeat a zone's rows once per co
   their unclipped slices, so results are worked out per distinct slice and handed out afterwards.
 - The ends of all slices cut time into *segments*. An observation lies in just one of them, and a slice
   holds either all of a segment or none of it.
-- A *stretch* is a run of slices that overlap, usually one bucket. No slice reaches across two stretches.
+- A grid of *steps*, each as long as a bucket, cuts segments too. A slice lies within the step in which it
+  starts and the next, so whatever it needs is found under that step, and nothing is ever sorted across steps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,15 +39,15 @@ class Slices:
 
     def __init__(self, requests: DataFrame, observations: DataFrame, by_turn: bool = False) -> None:
         turn, stamps = (["turn"], ["first_turn", "last_turn"]) if by_turn else ([], [])
-        self.key = [*ANALYSIS_KEY, *turn, "slice_start", "slice_stop"]
-        self._visible = F.col("turn").between(*map(F.col, stamps)) if by_turn else F.lit(True)
+        self.key, self._stamps = [*ANALYSIS_KEY, *turn, "slice_start", "slice_stop"], stamps
+        visible = F.col("turn").between(*map(F.col, stamps)) if by_turn else F.lit(True)
         start, stop, width, bucket = map(F.col, ("from_ts", "to_ts", "width", "bucket"))
         days = observations.groupBy(*ANALYSIS_KEY, *stamps, "width", midnight(F.col("ts")).alias("day")).agg(
             F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
         )
         first, last = F.greatest(start, "first_ts"), F.least(stop, "last_ts")
         ends = (bucket_start(end, width, F.col("origin")) for end in (first, last))
-        origin = F.min(F.when(self._visible, F.col("day"))).over(Window.partitionBy("command_id"))
+        origin = F.min(F.when(visible, F.col("day"))).over(Window.partitionBy("command_id"))
         pieces = (
             join_lookup(requests, days, ANALYSIS_KEY, ["command_id"])
             .where(first <= last)
@@ -55,35 +58,66 @@ class Slices:
             .withColumn("slice_stop", F.least(bucket + width - 1, stop))
         )
         piece = ["command_id", *ANALYSIS_KEY, "slice_start", "slice_stop", "bucket", "width"]
-        distinct = pieces.groupBy(piece).agg(F.expr(_LAST_CHANGE)) if by_turn else pieces.select(piece).distinct()
-        self._of_commands = materialize(distinct)
+        turns = (F.expr(_LAST_CHANGE), F.min("turn").alias("asked_turn"))
+        self._of_commands = materialize(pieces.groupBy(piece).agg(*turns) if by_turn else pieces.select(piece).distinct())
 
     def locate(self, observations: DataFrame) -> DataFrame:
-        """Each observation that lies in a slice, once, with the start times of its ``segment`` and ``stretch``."""
-        segment = F.col("segment")
-        in_time = Window.partitionBy(ANALYSIS_KEY).orderBy(segment)
-        reached = F.max("reach").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        cuts = self._of_commands.selectExpr(
-            *ANALYSIS_KEY, "width", "stack(2, slice_start, slice_stop, slice_stop + 1, NULL) AS (segment, reach)"
+        """Each observation that lies in a slice, once, with the start time of its ``segment``."""
+        segment, width = F.col("segment"), F.col("width")
+        in_step = Window.partitionBy(*ANALYSIS_KEY, "step").orderBy(segment)
+        start, stop = "greatest(slice_start, step)", "least(slice_stop, step + width - 1)"
+        cuts = _on_grid(self._of_commands, "slice_start", "slice_stop", width).selectExpr(
+            *ANALYSIS_KEY, "width", "step", f"stack(2, {start}, {stop}, {stop} + 1, NULL) AS (segment, reach)"
         )
         segments = (
-            cuts.groupBy(*ANALYSIS_KEY, "width", "segment")
+            cuts.groupBy(*ANALYSIS_KEY, "width", "step", "segment")
             .agg(F.max("reach").alias("reach"))
-            .withColumns({"segment_stop": F.lead(segment).over(in_time) - 1, "continues": reached >= segment})
-            .where("continues OR reach IS NOT NULL")
-            .withColumn("stretch", F.max(F.expr("if(continues, NULL, segment)")).over(in_time))
-            .drop("reach", "continues")
+            .withColumns({"segment_stop": F.lead(segment).over(in_step) - 1, "reach": F.max("reach").over(in_step)})
+            .where("reach >= segment")
         )
         grid = F.expr(_SEGMENT_GRID)
-        on_grid = materialize(_on_grid(segments, "segment", "segment_stop", grid))
+        on_grid = materialize(_on_grid(segments, "segment", "segment_stop", grid).drop("width", "reach"))
         return _join_on_grid(observations, "ts", on_grid, grid).where("ts BETWEEN segment AND segment_stop")
 
-    def assign(self, rows: DataFrame, time: str = "ts") -> DataFrame:
+    def histories(self, observations: DataFrame, series: Sequence[str], seen: Column) -> DataFrame:
+        """Per series, VP and ``step``, its ``history``: what it has ``seen`` in which segments of that step and the next.
+
+        This is the only shuffle of the observations, and it is the same for one command as for thousands.
+        """
+        width = F.col("width")
+        step = bucket_start(F.col("segment"), width)
+        entry = F.struct("segment", *self._stamps[:1], seen.alias("seen"))
+        return (
+            self.locate(observations)
+            .withColumn("step", F.explode(F.array(step - width, step)))
+            .groupBy(*ANALYSIS_KEY, "step", *series, *self._stamps[1:], "vp")
+            .agg(F.sort_array(F.collect_set(entry)).alias("history"))
+        )
+
+    def views(self, histories: DataFrame) -> DataFrame:
+        """Each of ``histories`` with every distinct slice that holds some of it, and the set ``seen`` in that slice.
+
+        A row has all that a slice needs to know of a VP, so these rows are aggregated where they are made.
+        With turns, ``asked_turn`` is that of the first command to ask for the slice.
+        """
+
+        def is_held(entry: Column) -> Column:
+            in_time = entry.segment.between(F.col("slice_start"), F.col("slice_stop"))
+            return in_time & F.col("turn").between(entry.first_turn, F.col("last_turn")) if self._stamps else in_time
+
+        step = bucket_start(F.col("slice_start"), F.col("width")).alias("step")
+        first_asked = F.min("asked_turn" if self._stamps else F.lit(0)).alias("asked_turn")
+        slices = self._of_commands.groupBy(*self.key, "bucket", step).agg(first_asked)
+        near = join_lookup(histories, slices, [*ANALYSIS_KEY, "step"], histories.columns)
+        # A generator keeps the optimizer from working the set out again wherever it is used.
+        seen = F.explode(F.array(F.array_distinct(F.filter("history", is_held).seen)))
+        return near.withColumn("seen", seen).where(F.size("seen") > 0).drop("history", "step")
+
+    def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once per distinct slice that holds its ``time``, with the slice's ``key`` and ``bucket``."""
         grid = F.col("width")
         on_grid = _on_grid(self._of_commands.drop("command_id").distinct(), "slice_start", "slice_stop", grid)
-        near = _join_on_grid(rows.drop("bucket"), time, on_grid, grid)
-        return near.where(f"{time} BETWEEN slice_start AND slice_stop").where(self._visible)
+        return _join_on_grid(rows, time, on_grid.drop("width"), grid).where(f"{time} BETWEEN slice_start AND slice_stop")
 
     def hand_out(self, per_slice: DataFrame) -> DataFrame:
         """Turn results per slice into results per ``command_id``."""
@@ -95,7 +129,7 @@ class Slices:
 def _on_grid(periods: DataFrame, start: str, stop: str, grid: Column) -> DataFrame:
     """Each period once per ``step`` that it touches, of a grid with that many seconds to a step."""
     steps = F.sequence(bucket_start(F.col(start), grid), bucket_start(F.col(stop), grid), grid)
-    return periods.withColumn("step", F.explode(steps)).drop("width")
+    return periods.withColumn("step", F.explode(steps))
 
 
 def _join_on_grid(rows: DataFrame, time: str, periods: DataFrame, grid: Column) -> DataFrame:
