@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import is_local, vp_address
 from keyturn.joins import join_node_values
-from keyturn.sources.scratch import materialize
+from keyturn.sources.scratch import materialize, supersede
 
 # The penalty makes the equations diagonally dominant by 1, so no effect is further from its optimum
 # than the largest residual.
@@ -76,7 +76,7 @@ def _solve_zone_effects(cells: DataFrame) -> DataFrame:
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
     scaled = residual / (F.col("cells") + 1)
     response = direction + F.col("left")
-    zones = materialize(_left_to_zones(cells, "rate").withColumnRenamed("left", "residual"))
+    zones = written = materialize(_left_to_zones(cells, "rate").withColumnRenamed("left", "residual"))
     zones = zones.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
     last_misfit = float("inf")
     for _ in range(MOST_STEPS):
@@ -85,7 +85,7 @@ def _solve_zone_effects(cells: DataFrame) -> DataFrame:
             return zones
         zones = zones.withColumn("direction", scaled + direction * (misfit / last_misfit))
         left = _left_to_zones(_per_cell(cells, zones, "direction"), "direction").select("zone_id", "left")
-        zones = materialize(zones.join(left, "zone_id"))
+        zones = written = supersede(written, zones.join(left, "zone_id"))
         step = misfit / zones.agg(F.sum(direction * response)).first()[0]
         zones = zones.withColumns({"effect": effect + direction * step, "residual": residual - response * step})
         zones, last_misfit = zones.drop("left"), misfit

@@ -112,7 +112,7 @@ def plan_fetches(requests: DataFrame, starts: DataFrame, results: DataFrame) ->
     behind = is_behind(F.col("to_ts"))
     return (
         fetches.unionByName(per_second, allowMissingColumns=True)
-        .transform(accumulate, "results", F.sum, "msm_id", F.col("to_ts"))
+        .transform(accumulate, "results", F.sum, ["msm_id"], F.col("to_ts"))
         .where(F.col("command_id").isNotNull())
         .select(
             *("command_id", "msm_id", "mark"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.keys import key_name
-from keyturn.operators.running import in_periods, without_repeats
+from keyturn.operators.running import accumulate, in_periods, without_repeats
 
 
 def _sorted_set(values: Column | str) -> Column:
@@ -69,11 +69,11 @@ def ds_anchoring(seen: DataFrame) -> DataFrame:
         .groupBy("zone_id", "query_type", "bucket", F.when(is_ds, F.col("key_tag")).alias("ds_tag"))
         .agg(F.max("last_ts").alias("last_ts"), F.collect_list("key_tag").alias("tags"))
     )
-    so_far = Window.partitionBy("zone_id").orderBy(F.when(is_ds, F.col("last_ts")).otherwise(F.col("bucket")))
-    served = F.last(F.when(~is_ds, F.struct("bucket", "tags")), ignorenulls=True).over(so_far)
+    moment = F.when(is_ds, F.col("last_ts")).otherwise(F.col("bucket"))
     anchored = F.bool_or("matched").over(Window.partitionBy("zone_id", "bucket"))
     return (
-        events.withColumn("served", served)
+        events.withColumn("served", F.when(~is_ds, F.struct("bucket", "tags")))
+        .transform(accumulate, "served", F.max, ["zone_id"], moment)
         .where(is_ds)
         .select(
             *("zone_id", "bucket", F.col("ds_tag").alias("key_tag"), "last_ts"),

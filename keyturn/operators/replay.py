@@ -84,7 +84,7 @@ def with_fetch_turn(observations: DataFrame, fetches: DataFrame) -> DataFrame:
     range_ends = fetches.withColumnsRenamed({"to_ts": "ts", "turn": "fetched"})
     first_turns = (
         moments.unionByName(range_ends, allowMissingColumns=True)
-        .transform(accumulate, "fetched", F.min, "msm_id", -F.col("ts"))
+        .transform(accumulate, "fetched", F.min, ["msm_id"], -F.col("ts"))
         .where("observed")
     )
     return observations.join(first_turns.drop("observed"), ["msm_id", "ts"])

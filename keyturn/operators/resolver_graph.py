@@ -15,7 +15,7 @@ from keyturn.functions.addresses import is_local
 from keyturn.graphs import component_roots
 from keyturn.joins import join_node_values
 from keyturn.operators.responses import response_field, tag_results
-from keyturn.sources.scratch import materialize
+from keyturn.sources.scratch import materialize, release, supersede
 
 USE = ["prb_id", "address"]
 
@@ -86,7 +86,7 @@ def _greedy_cover(uncovered: DataFrame) -> DataFrame:
         picks.append(winners)
         covered = _uses_of(winners, uncovered).groupBy("address").count()
         marked = join_node_values(uncovered, covered, "address", "prb_id", "left")
-        uncovered = materialize(marked.where(F.col("count").isNull()).select(USE))
+        uncovered = supersede(uncovered, marked.where(F.col("count").isNull()).select(USE))
         if uncovered.isEmpty():
             return reduce(DataFrame.union, picks)
 
@@ -97,8 +97,8 @@ def _without_spares(panel: DataFrame) -> DataFrame:
     Each address keeps its best probe, preferring one that is needed anyway, so none loses its cover. The
     worst of the spare probes is nobody's best, so every pass drops at least one.
     """
+    panel = materialize(panel)
     while True:
-        panel = materialize(panel)
         users = panel.groupBy("address").agg(F.count("*").alias("users"))
         rated = materialize(
             join_node_values(panel, users, "address", "prb_id")
@@ -108,4 +108,5 @@ def _without_spares(panel: DataFrame) -> DataFrame:
         if rated.where(F.col("sole_resolvers") == 0).isEmpty():
             return rated
         kept = _uses_of(rated, panel).groupBy("address").agg(_best_probe(F.col("sole_resolvers") > 0, "resolvers"))
-        panel = _uses_of(kept.select("best.prb_id").distinct(), panel)
+        panel = supersede(panel, _uses_of(kept.select("best.prb_id").distinct(), panel))
+        release(rated)

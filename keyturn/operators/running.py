@@ -14,22 +14,22 @@ from keyturn.sources.scratch import materialize
 
 
 def accumulate(
-    rows: DataFrame, value: str, aggregate: Callable[[str], Column], key: str, seconds: Column
+    rows: DataFrame, value: str, aggregate: Callable[[str], Column], keys: Sequence[str], seconds: Column
 ) -> DataFrame:
     """Replace ``value`` by its sum, minimum or maximum over the key's rows up to and including ``seconds``.
 
     Each day is a partition of its own, opened by one extra row that carries all the days before it.
     """
     timed = materialize(rows).withColumn("at", seconds).withColumn("day", midnight(F.col("at")))
-    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        timed.groupBy(key, "day")
+        timed.groupBy(*keys, "day")
         .agg(aggregate(value).alias(value))
         .withColumns({value: aggregate(value).over(earlier_days), "at": F.col("day"), "carried": F.lit(True)})
     )
     return (
         timed.unionByName(carried, allowMissingColumns=True)
-        .withColumn(value, aggregate(value).over(Window.partitionBy(key, "day").orderBy("at")))
+        .withColumn(value, aggregate(value).over(Window.partitionBy(*keys, "day").orderBy("at")))
         .where(F.col("carried").isNull())
         .select(rows.columns)
     )
