@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import vp_id
 from keyturn.functions.binary import from_base64, to_base64
-from keyturn.functions.dns_messages import DNSKEY, DS, parse_message, record_body, return_code_name
+from keyturn.functions.dns_messages import DNSKEY, DS, parse_message, parse_return_code, record_body, return_code_name
 from keyturn.joins import join_lookup
 from keyturn.model import DELAY_GOALS, TRUST_CHAIN
 from keyturn.sources.schemas import OBSERVATION, REJECTED_RESPONSE
@@ -146,7 +146,8 @@ def read_responses(tagged_results: DataFrame) -> DataFrame:
 def return_codes(tagged_results: DataFrame) -> DataFrame:
     """The observations in trust-chain results, keeping the registry's columns. Faulty responses are dropped."""
     payload = {name: F.lit(None).cast("int") for name in ("flags", "key_tag")}
-    sound = _with_faults(tagged_results).where(F.col("fault").isNull())
+    addressed = split_responses(tagged_results).dropna(subset=["abuf", "dst_addr"])
+    sound = addressed.withColumn("message", parse_return_code(from_base64(F.col("abuf")))).dropna(subset="message")
     return sound.withColumns({**payload, "return_code": return_code_name(F.col("message.rcode"))})
 
 

@@ -37,6 +37,9 @@ STATE_OUTCOMES = {
     "bogus": {"valid_servfail", "bogus_servfail"},
 }
 
+# What must occur among a zone's responses before they can tell states apart.
+_VARIETY = [*(f"query_type = '{name}'" for name in TEST_NAMES), "return_code = 'NOERROR'", "return_code = 'SERVFAIL'"]
+
 
 def is_outcome(name: str) -> Column:
     """Whether a response is the named one of ``OUTCOMES``."""
@@ -101,10 +104,13 @@ def classified_total() -> Column:
     return F.expr(" + ".join(REPORTED_STATES))
 
 
-def family_totals(states: DataFrame, report: Sequence[str] = ZONE_REPORT, weight: str = "1") -> DataFrame:
+def family_totals(
+    states: DataFrame, report: Sequence[str] = ZONE_REPORT, weight: str = "1", also: Sequence[Column] = ()
+) -> DataFrame:
     """Per observed bucket a row for each IP family, seen or not, with its VPs per state and their ``total``.
 
-    Where a row of ``states`` stands for several VPs, ``weight`` names the column with their number.
+    Where a row of ``states`` stands for several VPs, ``weight`` names the column with their number. ``also``
+    are further aggregates of the whole bucket.
     """
 
     def totals(family: str) -> Column:
@@ -116,8 +122,9 @@ def family_totals(states: DataFrame, report: Sequence[str] = ZONE_REPORT, weight
 
     return (
         states.groupBy(*report, "bucket")
-        .agg(F.array(*map(totals, IP_FAMILIES)).alias("families"))
-        .select(*report, "bucket", F.inline("families"))
+        .agg(F.array(*map(totals, IP_FAMILIES)).alias("families"), *also)
+        .select("*", F.inline("families"))
+        .drop("families")
         .withColumn("total", classified_total())
     )
 
@@ -128,6 +135,22 @@ def trust_report(totals: DataFrame, report: Sequence[str] = ZONE_REPORT) -> Data
     return rows.withColumn("share", report_percent("probes", "total")).drop("total")
 
 
+def totals_with_variety(observations: DataFrame) -> DataFrame:
+    """``family_totals`` per zone, with a bit in ``variety`` for each test name and deciding code in the bucket."""
+    bits = F.expr(" + ".join(f"if({condition}, {1 << place}, 0)" for place, condition in enumerate(_VARIETY)))
+    states = classify(outcome_counts(observations, ZONE_REPORT, F.bit_or(bits).alias("variety")))
+    return family_totals(states, also=[F.bit_or("variety").alias("variety")])
+
+
+def thin_zones(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zones that fall short of ``sufficiency``, with their number of ``buckets``, from ``totals_with_variety``."""
+    seen = totals.groupBy("zone_id").agg(
+        F.count_if(F.col("target") == IP_FAMILIES[0]).alias("buckets"), F.bit_or("variety").alias("variety")
+    )
+    every_zone = zones.select("zone_id").join(seen, "zone_id", "left").fillna(0)
+    return every_zone.where(f"buckets < 2 OR bit_count(variety) < {len(_VARIETY)}").drop("variety")
+
+
 def sufficiency(observations: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone, whether there are two buckets, both test names and both deciding return codes."""
     code = F.col("return_code")

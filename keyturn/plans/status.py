@@ -104,8 +104,7 @@ def trust_status(
     Zones with too little data to classify are listed in ``thin_zones``, and a warning is logged.
     """
     workspace = Workspace(spark, data_dir, work_dir, zone_id, *typed_range(start_date, stop_date, now))
-    observations = _up_to_date(workspace, TRUST_CHAIN)
-    totals = materialize(trust.family_totals(trust.vp_states(observations)))
+    totals = materialize(trust.totals_with_variety(_up_to_date(workspace, TRUST_CHAIN)))
     report, points = trust.trust_report(totals), charts.trust_points(totals)
     nested = documents.trust_documents(report, trust.ZONE_REPORT)
     written, *_ = side_by_side(
@@ -113,13 +112,13 @@ def trust_status(
         lambda: workspace.publish_report("trust_status", report, TRUST_ORDER),
         lambda: workspace.publish_documents("trust_json", nested),
         lambda: workspace.publish_report("trust_series", points, TRUST_ORDER, "chart"),
-        lambda: _warn_of_thin_zones(workspace, observations),
+        lambda: _warn_of_thin_zones(workspace, totals),
     )
     return written
 
 
-def _warn_of_thin_zones(workspace: Workspace, observations: DataFrame) -> None:
-    thin = trust.sufficiency(observations, workspace.zones()).where("NOT sufficient")
+def _warn_of_thin_zones(workspace: Workspace, totals: DataFrame) -> None:
+    thin = trust.thin_zones(totals, workspace.zones())
     if count := workspace.publish_report("thin_zones", thin, trust.ZONE_REPORT).count():
         log.warning("%d zones have too little trust-chain data; see %s", count, workspace.path("thin_zones"))
 
