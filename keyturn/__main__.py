@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 
 from keyturn.catalog import Job, jobs
@@ -53,7 +54,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         for option in _options(job):
             read_as = _READ_AS[option.annotation.removesuffix(" | None")]
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, **read_as)
+            # A command that is typed is about the present, so a status covers the last 140 minutes by default.
+            default = int(time.time()) if option.name == "now" else option.default
+            command.add_argument(f"--{option.name.replace('_', '-')}", default=default, **read_as)
     return parser
 
 

@@ -38,6 +38,8 @@ START_LEAD_S = 60
 SPREAD_MARGIN_S = 20
 # The UDP payload size that probes advertise.
 UDP_PAYLOAD_BYTES = 1232
+# Asking for this many probes asks for all that the platform has.
+ALL_PROBES = 10_000
 
 # A stored row belongs to a measurement only if it agrees with the registry in all of these.
 MEASUREMENT_KEY = ["msm_id", "monitoring_goal", "query_type", "target"]

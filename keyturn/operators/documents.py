@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.json_values import quoted
+from keyturn.joins import join_lookup
 from keyturn.model import PUBLICATION, REPORTED_STATES, TRUST_CHAIN, UDP_PAYLOAD_BYTES
 from keyturn.operators.visibility import SERIES
 
@@ -48,29 +49,32 @@ def trust_documents(rows: DataFrame, report: Sequence[str]) -> DataFrame:
     return _nest(rows, report, {"target": F.col("target"), "state": rank})
 
 
-def order_documents(orders: DataFrame, oldest: DataFrame, probes: int) -> DataFrame:
-    """Each command's ``measurement_orders`` as one document, asking for its zone's ``oldest`` one's probes.
+def order_documents(orders: DataFrame, zones: DataFrame, probes: int, bill_to: str | None) -> DataFrame:
+    """Each command's ``measurement_orders`` as one document, asking for the probes of its zone's ``msm_id``.
 
-    A zone without measurements asks for probes from the whole world. The trust chain asks for addresses,
-    and only a query to a name server names its ``server``; the others go to the probe's resolvers.
+    A zone without such a measurement asks for probes from the whole world. The trust chain asks for addresses,
+    and only a query to a name server names its ``server``; the others go to the probe's resolvers. A query's
+    ``description`` is what tells it from all others in the platform's lists.
     """
     goal = F.col("monitoring_goal")
     address_type = F.when(F.col("af") == 6, "AAAA").otherwise("A")
     query = F.struct(
-        *("pos", "af", "query_name"),
+        *("pos", "af", "query_name", F.lit("IN").alias("query_class")),
         F.when(goal == TRUST_CHAIN, address_type).otherwise(F.upper("query_type")).alias("rr_type"),
         F.when(goal == PUBLICATION, F.col("target")).alias("server"),
         *("interval_s", "spread_s", F.lit(UDP_PAYLOAD_BYTES).alias("udp_payload_bytes")),
+        F.concat_ws("_", "zone_name", goal, "query_type", "target", "start_ts").alias("description"),
     )
     source = F.struct(
         F.lit(probes).alias("requested"),
         F.col("msm_id").alias("same_as_msm"),
         F.when(F.col("msm_id").isNull(), "WW").alias("area"),
     )
-    order = F.struct("monitoring_goal", "start_ts", "stop_ts", source.alias("probes"), "queries")
+    payer = F.lit(bill_to).cast("string").alias("bill_to")
+    order = F.struct("monitoring_goal", "start_ts", "stop_ts", payer, source.alias("probes"), "queries")
     return (
-        orders.groupBy("command_id", "zone_id", "monitoring_goal", "start_ts", "stop_ts")
+        join_lookup(orders, zones.select("zone_id", "zone_name", "msm_id"), ["zone_id"], ["command_id"])
+        .groupBy("command_id", "zone_id", "monitoring_goal", "start_ts", "stop_ts", "msm_id")
         .agg(F.sort_array(F.collect_list(query)).alias("queries"))
-        .join(oldest, "zone_id", "left")
         .select("command_id", "zone_id", F.to_json(order).alias("doc"))
     )

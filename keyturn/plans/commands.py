@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyturn.model import MEASUREMENT_KEY, RECORD_TYPES, TRUST_CHAIN
+from keyturn.model import ALL_PROBES, MEASUREMENT_KEY, RECORD_TYPES, TRUST_CHAIN
 from keyturn.operators import commands, documents, exclusions, registry
 from keyturn.scope import goals_named
 from keyturn.workspace import Workspace
@@ -20,19 +20,39 @@ def validate_commands(spark: SparkSession, data_dir: str, *, work_dir: str | Non
     return checked.select("command_id", "zone_id", "verdict", "task", "start_ts", "stop_ts")
 
 
-def plan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_measurements(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Expand start commands into the measurements to order from the platform, with their schedules."""
-    return Workspace(spark, data_dir).measurement_orders()
+    return Workspace(spark, data_dir, work_dir).measurement_orders()
 
 
 def order_documents(
-    spark: SparkSession, data_dir: str, *, probes: int = 100, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone_id: int | None = None,
+    goal: str | None = None,
+    record_type: str | None = None,
+    start_date: str | None = None,
+    stop_date: str | None = None,
+    now: int | None = None,
+    probes: int = 100,
+    all_probes: bool = False,
+    bill_to: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Write each start command as one JSON order: its schedule, its DNS queries, and where to get ``probes``."""
-    workspace = Workspace(spark, data_dir, work_dir)
-    oldest = registry.oldest_measurements(workspace.measurements())
-    orders = documents.order_documents(workspace.measurement_orders(), oldest, probes)
-    return workspace.publish_documents("orders", orders)
+    """Write each start command as one JSON order: its schedule, its DNS queries, and where to get ``probes``.
+
+    With ``zone_id`` and ``goal``, the start command that the arguments describe is logged first, and only its
+    order is returned. ``all_probes`` asks for as many as the platform has, and ``bill_to`` names who pays.
+    """
+    workspace, wanted = Workspace(spark, data_dir, work_dir), F.lit(True)
+    typed = {"goal": goal, "record_type": record_type, "start_date": start_date, "stop_date": stop_date}
+    if zone_id is not None or any(typed.values()):
+        wanted = F.col("command_id") == workspace.log_command(zone_id, "start", now, **typed)
+    sources = registry.oldest_measurements(workspace.measurements()).join(workspace.zones(), "zone_id", "right")
+    requested = ALL_PROBES if all_probes else probes
+    orders = documents.order_documents(workspace.measurement_orders(), sources, requested, bill_to)
+    return workspace.publish_documents("orders", orders).where(wanted)
 
 
 def start_measurements(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -50,12 +70,25 @@ def start_measurements(spark: SparkSession, data_dir: str, *, work_dir: str | No
     return workspace.registry_table.replace(after)
 
 
-def stop_measurements(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+def stop_measurements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone_id: int | None = None,
+    goal: str | None = None,
+    record_type: str | None = None,
+    now: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
     """Clear the running flag wherever the platform confirmed a stop, and return the new registry.
 
-    ``stop_results`` tells for each command whether everything it selected was stopped.
+    ``stop_results`` tells for each command whether everything it selected was stopped. With ``zone_id`` and
+    ``goal``, the stop command that the arguments describe is logged first. Its measurements have the outcome
+    ``failed`` until the platform's replies are in and the job is run again, without those arguments.
     """
     workspace = Workspace(spark, data_dir, work_dir)
+    if zone_id is not None or goal or record_type:
+        workspace.log_command(zone_id, "stop", now, goal=goal, record_type=record_type)
     before, checked, replies = workspace.measurements(), workspace.commands(), workspace.input("platform_replies")
     workspace.publish("stop_results", commands.stop_results(before, checked, replies))
     return workspace.registry_table.replace(commands.apply_stops(before, checked, replies))

@@ -123,8 +123,29 @@ def _warn_of_thin_zones(workspace: Workspace, totals: DataFrame) -> None:
         log.warning("%d zones have too little trust-chain data; see %s", count, workspace.path("thin_zones"))
 
 
-def trust_after_ground_truth(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Carry out all ground-truth commands, each over its own range, then report the trust chain without noise."""
+def trust_after_ground_truth(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    zone_id: int | None = None,
+    start_date: str | None = None,
+    stop_date: str | None = None,
+    now: int | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Fetch, exclude the vantage points that ground-truth commands find unreliable, and report the trust chain.
+
+    With ``zone_id`` the command is the one that these arguments describe, and the report covers its range.
+    Otherwise all logged ground-truth commands are carried out, each over its own range.
+    """
+    if zone_id is not None:
+        start_ts, stop_ts = typed_range(start_date, stop_date, now)
+        workspace = Workspace(spark, data_dir, work_dir, zone_id, start_ts, stop_ts)
+        workspace.exclude(unreliable_vps(trust.vp_states(_up_to_date(workspace, TRUST_CHAIN))))
+        selection = {"zone_id": zone_id, "start_ts": start_ts, "stop_ts": stop_ts}
+        return trust_chain(spark, data_dir, **selection, work_dir=workspace.work_dir)
+    if start_date or stop_date:
+        raise ValueError("dates need a zone; logged commands have their own")
     workspace = Workspace(spark, data_dir, work_dir)
     requests = commands.report_requests(commands.with_task(workspace.commands(), GROUND_TRUTH))
     fetch_missing(workspace, TRUST_CHAIN)

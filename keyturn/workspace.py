@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import cached_property
@@ -65,6 +66,7 @@ class Workspace:
         self.work_dir = str(work_dir or unused_path(spark, "work"))
         self.store = Store(spark, self.data_dir, self.work_dir)
         self.registry_table = Table(spark, self.path("measurements"), INPUT_TABLES["measurements"])
+        self.command_table = Table(spark, self.path("monitor_commands"), INPUT_TABLES["monitor_commands"])
         self.exclusion_table = Table(spark, self.path("excluded_vps"), INPUT_TABLES["excluded_vps"])
         self.rejected_responses = SetTable(spark, self.path("rejected_responses"), REJECTED_RESPONSE)
         self.unusable_text = Table(spark, self.path("unusable_text"), UNUSABLE_TEXT)
@@ -135,8 +137,25 @@ class Workspace:
         return address_book(self.input("nameservers"))
 
     def commands(self) -> DataFrame:
-        """The command log, checked; see ``check_commands``."""
-        return check_commands(self.input("monitor_commands"), self.input("zones"))
+        """The given command log and the commands logged here, checked; see ``check_commands``."""
+        given = self.input("monitor_commands")
+        logged = given.union(self.command_table.read()) if self.command_table.version else given
+        return check_commands(logged, self.input("zones"))
+
+    def log_command(self, zone_id: int | None, verb: str, now: int | None, **typed: str | None) -> int:
+        """Add a command to the log and return its id. Raises ``ValueError`` if it is refused.
+
+        Ids count down from -1, so that they stay clear of those in the given log. ``now`` defaults to the clock.
+        """
+        command_id, schema = -self.command_table.version - 1, self.command_table.schema
+        issued_ts = int(time.time()) if now is None else now
+        values = {"command_id": command_id, "zone_id": zone_id, "issued_ts": issued_ts, "verb": verb}
+        columns = (F.lit((values | typed).get(field.name)).cast(field.dataType).alias(field.name) for field in schema)
+        command = self.spark.range(1).select(*columns)
+        if (verdict := check_commands(command, self.input("zones")).first().verdict) != "ok":
+            raise ValueError(f"the command is refused: {verdict}")
+        self.command_table.append(command)
+        return command_id
 
     def measurement_orders(self) -> DataFrame:
         return measurement_orders(self.commands(), self.input("zones"), self.input("nameservers"))
