@@ -86,7 +86,11 @@ class ExclusionProposals(LiveView):
 
 
 class FreshFailures(LiveView):
-    """Keeps each VP's polls of the valid name, and looks again at those within a TTL after a batch's own."""
+    """Keeps each VP's polls of the valid name, and looks again at those within a TTL after a batch's own.
+
+    A success that is still in the backlog can move a failure's ``last_good_ts``. So a failure is ``provisional``
+    until the stream has caught up, and is written to ``failures`` only then.
+    """
 
     name, source = "stream_fresh_failures", "measurement_data"
 
@@ -94,6 +98,7 @@ class FreshFailures(LiveView):
         super().__init__(workspace)
         poll = struct(zone_id=LONG, target=TEXT, vp=TEXT, ts=LONG)
         self.polls = self.dated("polls", struct(poll, ttl_dnskey=LONG, failed=BOOL), "ts")
+        self.provisional = self.dated_keyed("provisional", poll, "ts", last_good_ts=LONG)
         self.failures = self.dated_keyed("failures", poll, "ts", last_good_ts=LONG)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -105,15 +110,8 @@ class FreshFailures(LiveView):
         )
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        self.polls.append(batch.distinct(), label)
-
-    def settle(self, ended: bool) -> None:
-        """A success that is still in the backlog would change a failure's row, so failures wait until here."""
-        unseen = [c for c in self.polls.commits()[self.failures.last_labelled("polls") :] if c.kind == "append"]
-        if not unseen:
-            return
         ts, ttl, last_good = F.col("ts"), F.col("ttl_dnskey"), F.col("last_good_ts")
-        arrived = materialize(time_spans(self.polls.read_commits(unseen), ["zone_id", "ttl_dnskey"]))
+        arrived = time_spans(self.polls.append(batch.distinct(), label), ["zone_id", "ttl_dnskey"])
         affected = materialize(self.polls.widened(arrived, F.lit(0), ttl))
         # Within a second the failure sorts first, so a success counts only if it is strictly earlier.
         in_time = Window.partitionBy(*RESOLVER, "period").orderBy(ts, F.desc("failed"))
@@ -127,8 +125,12 @@ class FreshFailures(LiveView):
             .transform(within_spans, affected)
             .select(self.failures.schema.names)
         )
-        reported = self.failures.within(affected.drop("ttl_dnskey"))
-        self.failures.upsert(found.join(reported, found.columns, "left_anti"), f"polls-{unseen[-1].number}")
+        known = self.provisional.within(affected.drop("ttl_dnskey"))
+        self.provisional.upsert(found.join(known, found.columns, "left_anti"), label)
+
+    def settle(self, ended: bool) -> None:
+        if (reported := self.failures.last_labelled("found")) < self.provisional.version:
+            self.failures.upsert(self.provisional.changes(reported), f"found-{self.provisional.version}")
 
     def result(self) -> DataFrame:
         return self.failures.read()
