@@ -17,6 +17,9 @@ IP_FAMILIES = ("4", "6")
 # The key classes that reports show, and what they call them. Revoked and unusual keys are only counted.
 KEY_ROLES = {"256": "ZSK", "257": "KSK", "DS": "DS"}
 
+# The flags of a key-signing key, and of the same key once it is revoked.
+KSK_FLAGS, REVOKED_KSK_FLAGS = 257, 385
+
 REPORTED_STATES = ("secure", "insecure", "bogus")
 STATES = (*REPORTED_STATES, "inconsistent")
 UNRELIABLE_STATES = ("bogus", "inconsistent")
@@ -28,6 +31,9 @@ DAY_S = 86400
 DEFAULT_TTL_S = 3600
 DEFAULT_PUB_INTERVAL_S = 300
 
+# Resolvers trust a new key after seeing it this long, and should see a revoked one as long (RFC 5011).
+HOLD_DOWN_S = 30 * DAY_S
+
 # A fetch goes back this far behind the latest stored result, to pick up results that arrived late.
 OVERLAP_S = 300
 # A reporting command without a start date covers this much time before it was issued.

@@ -30,7 +30,8 @@ def _registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return join_lookup(rows, registry, MEASUREMENT_KEY, ["ts", "vp"])
 
 
-def _not_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
+def not_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """The rows from VPs that their zone does not exclude."""
     return rows.join(exclusions if fits_broadcast(exclusions) else entries(exclusions), ENTRY, "left_anti")
 
 
@@ -40,7 +41,7 @@ def accepted_observations(observations: DataFrame, exclusions: DataFrame) -> Dat
     Those that show a key gain its ``key_class``: a DNSKEY's flags as text, or ``DS`` if there are none.
     """
     key_class = F.expr(f"if(monitoring_goal = '{TRUST_CHAIN}', NULL, coalesce(string(flags), 'DS'))")
-    return _not_excluded(observations.where(_FITS_GOAL), exclusions).withColumn("key_class", key_class)
+    return not_excluded(observations.where(_FITS_GOAL), exclusions).withColumn("key_class", key_class)
 
 
 def usable_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def _origins(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame)
     else:
         # The join will shuffle, so it gets only each VP's first row.
         rows = rows.groupBy(*MEASUREMENT_KEY, "vp").agg(F.min("ts").alias("ts"))
-    accepted = _not_excluded(_registered(rows, uneven), exclusions)
+    accepted = not_excluded(_registered(rows, uneven), exclusions)
     return accepted.groupBy(ANALYSIS_KEY).agg(midnight(F.min("ts")).alias("origin"))
 
 

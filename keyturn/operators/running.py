@@ -65,3 +65,24 @@ def changes(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .where(F.col("previous") != F.col(value))
         .drop("day", "steady")
     )
+
+
+def runs(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's longest runs of successive rows with one ``value``: ``first_ts``, ``last_ts`` and ``polls``.
+
+    Runs are found within each day first, so only a key's daily runs meet in one task.
+    """
+
+    def joined(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_time = Window.partitionBy(*group).orderBy("first_ts")
+        return (
+            pieces.withColumn("begins", ~F.lag(value).over(in_time).eqNullSafe(F.col(value)))
+            .withColumn("run", F.count_if("begins").over(in_time))
+            .groupBy(*group, "run", value)
+            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("polls").alias("polls"))
+            .drop("run")
+        )
+
+    ts = F.col("ts")
+    alone = rows.withColumns({"day": midnight(ts), "first_ts": ts, "last_ts": ts, "polls": F.lit(1)})
+    return joined(joined(alone, [*keys, "day"]), keys)

@@ -75,4 +75,13 @@ INPUT_TABLES = {
         stop_date=TEXT,
     ),
     "platform_replies": struct(command_id=LONG, pos=INT, msm_id=LONG, ok=BOOL, replied_ts=LONG),
+    "signed_answers": struct(
+        struct(answer_id=LONG, zone_id=LONG, monitoring_goal=TEXT, query_type=TEXT, target=TEXT, ts=LONG, vp=TEXT),
+        return_code=TEXT,
+        dnskeys=ArrayType(struct(flags=INT, protocol=INT, algorithm=INT, public_key=TEXT)),
+        ds_records=ArrayType(struct(key_tag=INT, algorithm=INT)),
+        rrsigs=ArrayType(
+            struct(type_covered=INT, algorithm=INT, key_tag=INT, original_ttl=INT, inception=LONG, expiration=LONG)
+        ),
+    ),
 }

@@ -17,6 +17,7 @@ from keyturn.operators.commands import check_commands, measurement_orders
 from keyturn.operators.exclusions import ENTRY, entries
 from keyturn.operators.observations import bucketed_observations, sightings, usable_ends, usable_observations
 from keyturn.operators.registry import address_book, registered_measurements
+from keyturn.operators.signed_answers import SignedAnswers
 from keyturn.operators.timelines import published_lives
 from keyturn.operators.trust import vp_states
 from keyturn.scope import Scope, among_measurements
@@ -121,8 +122,11 @@ class Workspace:
 
     def zones(self) -> DataFrame:
         """The selected zone, or all."""
-        zones, zone_id = self.input("zones"), self.selected.zone_id
-        return zones if zone_id is None else zones.where(F.col("zone_id") == zone_id)
+        return self._of_zone("zones")
+
+    def _of_zone(self, name: str) -> DataFrame:
+        rows, zone_id = self.input(name), self.selected.zone_id
+        return rows if zone_id is None else rows.where(F.col("zone_id") == zone_id)
 
     def raw_results(self) -> DataFrame:
         """The raw results in the selected range. Those of other zones may remain until the registry is joined."""
@@ -133,6 +137,11 @@ class Workspace:
         """``raw_results``, spread so that all cores share the decoding."""
         return on_all_cores(self.raw_results())
 
+    def signed_answers(self) -> SignedAnswers:
+        """The archived answers of the selected zones and range."""
+        in_time = in_range(F.col("ts"), self.selected.start_ts, self.selected.stop_ts)
+        return SignedAnswers(self._of_zone("signed_answers").where(in_time), self.zones(), self.exclusions())
+
     def address_book(self) -> DataFrame:
         return address_book(self.input("nameservers"))
 

@@ -110,6 +110,7 @@ class _World:
             "exclusion_edits": self.edits(),
             "monitor_commands": commands,
             "platform_replies": self.replies(commands),
+            "signed_answers": self.archive(),
         }
 
     def chance(self, probability: float) -> bool:
@@ -283,3 +284,35 @@ class _World:
                 msm_id = self.pick([None, own, own, self.random.randrange(20000, 20040)])
                 rows += [(command_id, pos, msm_id, self.chance(0.8), issued_ts + self.pick([1, 2]))] * self.pick([1, 2])
         return rows
+
+    def spoilt(self, records: list[tuple]) -> list | None:
+        """A list of records with now and then a repeat, a null element or a null field, or no list at all."""
+        kept = [tuple(None if self.chance(0.003) else field for field in record) for record in records]
+        return None if self.chance(0.01) else kept + self.pick([[]] * 8 + [kept[:1], [None]])
+
+    def signed_answer(self, step: int, ts: int, query_type: str) -> tuple:
+        live = self.keys_at(step, "dnskey") if self.chance(0.15) else [k for k, a, b in KEYS if a <= step < b]
+        keys = [(int.from_bytes(k[:2]), 3, 13, self.pick([" "] + [""] * 70 + ["!"]) + encoded(k[4:])) for k in live]
+        signers = [k for k in self.keys_at(step + self.pick([0, 0, 2]), "dnskey") if k[1] % 2 != (query_type == "soa")]
+        covered = self.pick([{"soa": 6, "ds": 43}.get(query_type, 48)] * 15 + [1])
+        periods = [(ts - 99, ts + 99)] * 6 + [(ts, ts), (ts - 99, ts - 1), (ts + 1, ts + 99), (ts + 1, ts - 1)]
+        rrsigs = [
+            (covered, self.pick([13] * 20 + [8]), tag_of(key), self.pick([-1, 0, 1, 3 * 86400]), *self.pick(periods))
+            for key in signers
+            if self.chance(0.8)
+        ]
+        delegation = [(tag_of(key), 13) for key in self.keys_at(step, "ds") if self.chance(0.9)]
+        return self.spoilt(keys), self.spoilt(delegation), self.spoilt(rrsigs)
+
+    def archive(self) -> list[tuple]:
+        """Polls that are days apart, and the further the higher the zone's id."""
+        rows = []
+        for zone_id, days in {1: 1, 2: 3, 3: 6, 4: 8, 5: 3, 99: 3}.items():
+            for step, probe, address in self.polls(range(22 if zone_id == 3 else 0, 28 if zone_id == 5 else STEPS), 0.5):
+                ts = MIDNIGHT + (step - 99) * days * 86400 + self.pick([0, 0, 0, 1, -1, 1800, 2500])
+                goal = self.pick(["pubdelay"] * 12 + ["propdelay"] * 4 + ["trustchain"])
+                query_type, target = self.pick(["dnskey", "soa"] * 5 + ["ds"] * 3 + ["a"]), self.pick(["ns1", "ns2"])
+                poll = (len(rows), zone_id, goal, query_type, target, ts, f"{probe}_{address}")
+                code = self.pick(["NOERROR"] * 20 + ["SERVFAIL", None])
+                rows.append((*poll, code, *self.signed_answer(step, ts, query_type)))
+        return rows
