@@ -20,6 +20,7 @@ def jobs() -> dict[str, Job]:
     for package in (plans, streaming):
         for module in iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                parameters = list(inspect.signature(function).parameters)
+                if function.__module__ == module.name and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return dict(sorted(found.items()))

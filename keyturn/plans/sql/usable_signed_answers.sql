@@ -1,6 +1,6 @@
 -- uses: settings
 WITH listed AS (
-    SELECT DISTINCT unnest(dnskeys, recursive := true) FROM signed_answers
+    SELECT DISTINCT * FROM (SELECT unnest(dnskeys, recursive := true) FROM signed_answers)
 ), decoded AS (
     SELECT *, regexp_replace(public_key, '[ \t\n\v\f\r]', '', 'g') AS text,
            if(regexp_full_match(text, '[A-Za-z0-9+/]*={0,2}'), hex(try(from_base64(text))), NULL) AS digits,

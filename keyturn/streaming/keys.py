@@ -92,6 +92,8 @@ class CurrentKeys(StatefulView):
         self.table = KeyedTable(self.spark, self.path("key_sets"), key, self._STATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        columns = self.table.schema.names
+
         def follow(resolver: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             latest, keys = held = (state.get[0], set(state.get[1])) if state.exists else (None, set())
             for part in parts:
@@ -102,7 +104,7 @@ class CurrentKeys(StatefulView):
                     latest, keys = newest, keys | shown if newest == latest else shown
             if (latest, keys) != held:
                 state.update((latest, sorted(keys)))
-                yield pd.DataFrame([(*resolver, latest, sorted(keys))])
+                yield pd.DataFrame([(*resolver, latest, sorted(keys))], columns=columns)
 
         seen = sightings(self.observations(stream, PROPAGATION))
         return (
