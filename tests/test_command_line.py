@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from keyturn.__main__ import build_parser, main
 from keyturn.catalog import jobs
 from keyturn.session import build_session
-from tests.support import assert_same_rows, sql_rows
+from tests.support import MIDNIGHT, assert_same_rows, sql_rows
 
 
 def test_every_job_has_help_and_is_in_the_readme():
@@ -27,6 +28,14 @@ def test_a_stream_takes_its_feed_from_the_options(spark, sample_dir, work_dir, c
     assert len(list(Path(work_dir, "stream_key_sightings/sightings").glob("commit=*"))) == 2
 
 
+def test_a_typed_status_command_covers_the_140_minutes_up_to_the_clock(spark, odd_dir, tmp_path, monkeypatch):
+    now, output = MIDNIGHT + 86400 + 14_400, str(tmp_path / "report")
+    monkeypatch.setattr("keyturn.__main__.time", SimpleNamespace(time=lambda: now))
+    main(["propagation_status", "--data-dir", odd_dir, "--zone-id", "1", "--output", output])
+    buckets = [row.bucket for row in spark.read.parquet(output).collect()]
+    assert buckets and now - 8400 - 1800 < min(buckets) and max(buckets) <= now
+
+
 def test_a_bad_argument_ends_with_its_reason(spark, odd_dir, capsys):
     with pytest.raises(SystemExit):
         main(["trust_status", "--data-dir", odd_dir, "--start-date", "yesterday"])

@@ -81,3 +81,27 @@ def test_orders_say_what_to_ask_and_reuse_the_oldest_measurements_probes(workspa
     ]
     assert orders[2]["probes"] == {"requested": 7, "area": "WW"} and orders[2]["stop_ts"] == MIDNIGHT + 3600
     assert [query["server"] for query in orders[2]["queries"]] == ["192.0.2.1", "2001:db8::1"]
+
+
+def test_an_order_from_arguments_is_described_billed_and_may_ask_for_all_probes(workspace):
+    arguments = {"zone_id": 2, "goal": "propdelay", "record_type": "ds", "now": MIDNIGHT}
+    (written,) = run(commands.order_documents, workspace, **arguments, all_probes=True, bill_to="noc").collect()
+    order = json.loads(written.doc)
+    assert (order["bill_to"], order["probes"]["requested"]) == ("noc", 10_000)
+    assert [(query["query_class"], query["description"]) for query in order["queries"]] == [
+        ("IN", f"b._propdelay_ds_{family}_{MIDNIGHT + 60}") for family in "46"
+    ]
+
+
+@pytest.mark.parametrize(
+    "arguments, verdict",
+    [
+        ({"goal": "trustchain"}, "unknown_zone"),
+        ({"zone_id": 1, "goal": "pubdelay"}, "bad_record"),
+        ({"zone_id": 1, "goal": "trustchain", "start_date": "2025-03-10 00:00"}, "past_start"),
+    ],
+)
+def test_a_refused_command_is_not_logged(workspace, arguments, verdict):
+    with pytest.raises(ValueError, match=verdict):
+        run(commands.order_documents, workspace, **arguments)
+    assert not workspace.command_table.version

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from keyturn.catalog import jobs
 from keyturn.definitions import defined_names
-from keyturn.joins import join_lookup
+from keyturn.joins import as_broadcast, join_lookup
+from keyturn.operators import fetching
+from keyturn.operators.requests import requested_states
 from keyturn.operators.slices import Slices
 from keyturn.plans.decoding import decode_messages
 from keyturn.plans.ingest import import_store, load_observations
 from keyturn.plans.visibility import vps_per_key
+from keyturn.sources.filesystem import input_bytes
+from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, sql_rows
 
@@ -76,6 +80,13 @@ def test_small_lookups_spare_the_observations_a_shuffle_and_large_ones_are_not_b
     assert "salt" in plan and "Broadcast" not in plan and "Cartesian" not in plan
 
 
+def test_a_lookup_of_few_bytes_but_many_rows_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    many, few = (materialize(session.range(rows).selectExpr("id DIV 200 AS a", "id % 2 AS b")) for rows in (10**6, 4000))
+    assert input_bytes(many) < 100_000 and not as_broadcast(many)[1] and as_broadcast(few)[1]
+
+
 def test_a_key_with_half_of_all_rows_does_not_end_up_in_one_task(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -106,6 +117,52 @@ def test_overlapping_commands_do_not_multiply_the_observations(spark):
     assert sorted(row.ts for row in located.collect()) == list(range(299 * 7 + 8401))
 
 
+def rows_shuffled(rows, carrying: str) -> int:
+    """How many rows pass through exchanges that have the column ``carrying`` while ``rows`` is computed."""
+    rows.collect()
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        carries = name == "Exchange" and carrying in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_300_replayed_commands_shuffle_as_many_observations_as_one(no_broadcast):
+    analysis = ["1L AS zone_id", "'trustchain' AS analysis"]
+    observations = no_broadcast.range(6000).selectExpr(
+        *(*analysis, "7200L AS width", "2100 + id AS ts", "string(id % 1500) AS vp", "'4' AS target"),
+        *("'valid' AS query_type", "'NOERROR' AS return_code", "id % 300 AS first_turn", "9999L AS last_turn"),
+    )
+
+    def shuffled(commands: int) -> int:
+        requests = no_broadcast.range(commands).selectExpr(
+            *analysis, "id AS command_id", "300 - id AS turn", "id * 7 AS from_ts", "id * 7 + 8400 AS to_ts"
+        )
+        states = requested_states(Slices(requests, observations, by_turn=True), observations)
+        return rows_shuffled(states.groupBy("state").count(), "vp:")
+
+    assert 0 < shuffled(300) == shuffled(1)
+
+
+@pytest.mark.parametrize("named", [5000, 0], ids=["straggler named", "too many to name"])
+def test_a_fetch_neither_reads_nor_shuffles_history_although_a_measurement_stopped_long_ago(
+    no_broadcast, tmp_path, monkeypatch, named
+):
+    days = [(msm_id, 1, day * 86400, None, "r", None, {"abuf": "AAAA"}) for day in range(100) for msm_id in (1, 2)]
+    results = Workspace(no_broadcast, write_tables(tmp_path, raw_results=days[:6] + days[7::2])).input("raw_results")
+    starts = no_broadcast.createDataFrame([(1, 2 * 86400), (2, 98 * 86400)], "msm_id long, mark long")
+    monkeypatch.setattr(fetching, "_NAMED_STRAGGLERS", named)
+    due = fetching.results_due(results, starts.withColumn("fetch_from", F.col("mark") - 300), 99 * 86400)
+    (pushed,) = [line for line in plan_of(due).splitlines() if line.startswith("PushedFilters") and "(timestamp" in line]
+    assert f"GreaterThanOrEqual(timestamp,{(98 if named else 2) * 86400 - 300})" in pushed
+    assert rows_shuffled(due, "abuf") == due.count() == 3
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(no_broadcast, pool, odd_dir):
     names = ["store_audit", "ingest_audit", "rollover_readiness", "visibility_requests", "trust_status", "stream_trust"]
     names += ["key_timeline", "key_inventory_check", "key_regressions", "pickup_delays", "request_ranges"]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyturn.catalog import jobs
+from keyturn.housekeeping import compact_tables
 from keyturn.streaming.failures import ExclusionProposals, stream_fresh_failures, stream_ground_truth
 from keyturn.streaming.feeds import Feed
 from keyturn.streaming.ingest import stream_dedup, stream_result_files
@@ -27,6 +28,12 @@ from tests.support import (
 )
 
 JOBS = jobs()
+REGISTRY = [
+    (1, 1, "trustchain", "valid", "4", 0, True),
+    (2, 1, "trustchain", "bogus", "4", 0, True),
+    (3, 2, "trustchain", "valid", "4", 0, True),
+    (4, 1, "propdelay", "ds", "4", 0, True),
+]
 
 # The table that each stream writes last in a batch, and which of its writes belongs to the second batch.
 LAST_WRITES = {
@@ -38,24 +45,28 @@ LAST_WRITES = {
     "stream_current_keys": ("stream_current_keys/key_sets", 2),
     "stream_trust": ("stream_trust/shares", 2),
     "stream_early_alerts": ("stream_early_alerts/notices", 2),
-    "stream_ground_truth": ("stream_ground_truth/proposals", 2),
-    "stream_fresh_failures": ("stream_fresh_failures/failures", 2),
-    "stream_probe_sessions": ("stream_probe_sessions/sessions", 2),
+    "stream_ground_truth": ("stream_ground_truth/bad_buckets", 2),
+    "stream_fresh_failures": ("stream_fresh_failures/provisional", 2),
+    "stream_probe_sessions": ("stream_probe_sessions/daily_sessions", 2),
 }
 
 
-@pytest.fixture(scope="module")
-def shuffled_dir(odd_dir, tmp_path_factory) -> str:
-    """The odd tables, each as three files whose rows are in no order of time."""
-    folder = tmp_path_factory.mktemp("shuffled")
-    for file in Path(odd_dir).iterdir():
+def dealt_into_files(data_dir: str, folder: Path, files: int) -> str:
+    """A copy of the tables with their rows dealt in turn over so many files."""
+    for file in Path(data_dir).iterdir():
         rows = pq.read_table(file)
-        (folder / file.name).mkdir()
-        for part in range(3):
-            pq.write_table(rows[part::3], folder / file.name / f"part-{part}.parquet")
+        (folder / file.name).mkdir(parents=True)
+        for part in range(files):
+            pq.write_table(rows[part::files], folder / file.name / f"part-{part}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def shuffled_dir(odd_dir, tmp_path_factory) -> str:
+    """The odd tables, each as six files whose rows are in no order of time."""
+    return dealt_into_files(odd_dir, tmp_path_factory.mktemp("shuffled"), 6)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 def test_unordered_batches_and_a_crash_within_one_change_nothing(spark, odd_dir, shuffled_dir, work_dir, name):
     table, write = LAST_WRITES[name]
@@ -67,11 +78,7 @@ def test_unordered_batches_and_a_crash_within_one_change_nothing(spark, odd_dir,
 @pytest.fixture
 def deliver(spark, tmp_path, work_dir):
     """Drop a file into the landing folder of a zone with two-hour trust buckets, and let a job catch up."""
-    data_dir = write_tables(
-        tmp_path / "data",
-        zones=[(1, "a.")],
-        measurements=[(1, 1, "trustchain", "valid", "4", 0, True), (2, 1, "trustchain", "bogus", "4", 0, True)],
-    )
+    data_dir = write_tables(tmp_path / "data", zones=[(1, "a."), (2, "b.")], measurements=REGISTRY)
     landing = tmp_path / "landing"
     landing.mkdir()
 
@@ -96,10 +103,69 @@ def test_a_vp_is_proposed_only_once_its_bucket_is_over_and_a_late_row_can_clear_
     assert proposed(stored("bogus", 20, "slow", "SERVFAIL")) == {"broken"}
 
 
-def test_rows_in_time_order_give_each_proposal_exactly_once(spark, odd_dir, work_dir):
-    result = stream_ground_truth(spark, odd_dir, work_dir=work_dir)
-    proposals = ExclusionProposals(Workspace(spark, odd_dir, work_dir)).proposals
-    assert_same_rows(proposals.read_commits(proposals.commits()), result)
+@pytest.mark.parametrize("files", [1, 2, 4])
+def test_each_proposal_is_written_once_however_the_input_is_cut(spark, odd_dir, tmp_path, work_dir, files):
+    result = stream_ground_truth(spark, dealt_into_files(odd_dir, tmp_path / "data", files), work_dir=work_dir)
+    view = ExclusionProposals(Workspace(spark, odd_dir, work_dir))
+    assert view.bad_buckets.version >= 3
+    assert_same_rows(view.proposals.read_commits(view.proposals.commits()), result)
+    assert_same_rows(result, sql_rows("stream_ground_truth", odd_dir))
+
+
+def test_rows_added_to_the_input_revise_a_proposal_also_after_a_crash_and_a_compaction(spark, tmp_path, work_dir):
+    def proposals(*rows) -> list:
+        data_dir = write_tables(tmp_path / "data", zones=[(1, "a.")], measurements=REGISTRY, measurement_data=rows)
+        return stream_ground_truth(spark, data_dir, feed=Feed(batches=2), work_dir=work_dir).collect()
+
+    half_answered = [stored("valid", seconds, "slow", "NOERROR") for seconds in (0, 7200)]
+    with crash_at_write(f"{work_dir}/stream_ground_truth/unfinished", 1):
+        proposals(*half_answered)
+    assert not compact_tables(spark, "unused", work_dir=work_dir).isEmpty()
+    assert proposals(*half_answered, stored("bogus", 1, "slow", "SERVFAIL")) == [(1, "slow", MIDNIGHT + 7200)]
+
+
+def test_a_wild_clock_in_one_zone_closes_no_bucket_of_another(deliver):
+    wild = (3, "trustchain", "valid", "4", MIDNIGHT + 10**8, "wild", '{"return_code": "NOERROR"}')
+    assert deliver(stream_ground_truth, "measurement_data", [stored("valid", 10, "slow", "NOERROR"), wild]).isEmpty()
+
+
+def test_a_batch_stays_within_its_bytes(spark, odd_dir, tmp_path, work_dir):
+    data_dir = dealt_into_files(odd_dir, tmp_path / "data", 5)
+    largest = max(file.stat().st_size for file in Path(data_dir, "measurement_data.parquet").iterdir())
+    JOBS["stream_key_sightings"](spark, data_dir, feed=Feed(batches=1, batch_bytes=2 * largest), work_dir=work_dir)
+    assert len(list(Path(work_dir, "stream_key_sightings/sightings").glob("commit=*"))) == 3
+
+
+def test_a_batch_of_one_old_and_one_new_row_reads_and_writes_only_around_their_days(spark, pool, tmp_path):
+    data_dir = write_tables(tmp_path / "data", zones=[(1, "a.")], measurements=REGISTRY)
+
+    def rows_at(table: str, seconds: int) -> list[tuple]:
+        if table == "raw_results":
+            return [(1, 7, MIDNIGHT + seconds, None, "r", None, {"abuf": encoded(wire_message("a."))})]
+        sighting = (4, "propdelay", "ds", "4", MIDNIGHT + seconds, "7_r", '{"key_tag": 1}')
+        return [sighting, stored("valid", seconds, "7_r", "NOERROR"), stored("valid", seconds + 1, "7_r", "SERVFAIL")]
+
+    def days_written(name: str, table: str) -> set[str]:
+        landing, work = tmp_path / name / "landing", tmp_path / name / "work"
+        landing.mkdir(parents=True)
+
+        def land(file: str, days, seconds: int) -> set[Path]:
+            rows = [row for day in days for row in rows_at(table, day * 86400 + seconds)]
+            pq.write_table(arrow_table(table, rows), landing / file)
+            JOBS[name](spark, data_dir, feed=Feed(landing_dir=str(landing)), work_dir=str(work))
+            return set(work.glob("**/utc_date=*/*.parquet"))
+
+        history = land("history.parquet", range(30), 40_000)
+        for file in history:
+            if "2025-03-13" <= file.parent.name[-10:] <= "2025-04-06" and "daily_sessions" not in file.parts:
+                file.write_text("made unreadable for the test")
+        return {file.parent.name[-10:] for file in land("news.parquet", (1, 29), 40_010) - history}
+
+    raw = ["stream_ingest", "stream_dedup", "stream_trust", "stream_early_alerts", "stream_probe_sessions"]
+    sources = dict.fromkeys(raw, "raw_results")
+    sources |= dict.fromkeys(["stream_visibility", "stream_ground_truth", "stream_fresh_failures"], "measurement_data")
+    written = dict(zip(sources, pool.map(days_written, sources, sources.values()), strict=True))
+    assert written == dict.fromkeys(sources, {"2025-03-11", "2025-04-08"})
 
 
 def test_a_late_success_reveals_a_failure_and_a_later_one_updates_it(deliver):
@@ -117,22 +183,37 @@ def test_a_late_result_unites_two_sessions(deliver):
     assert_same_rows(deliver(stream_probe_sessions, "raw_results", [(1, 7, 3600), (2, 7, 1)]), [(7, 0, 3600, 3)])
 
 
-def test_a_warning_comes_while_the_bucket_is_open_and_is_withdrawn_when_the_failures_pass(deliver):
-    def poll(seconds: int, failing: int) -> list[tuple]:
-        return [
-            (msm_id, probe, MIDNIGHT + seconds, None, "r", None, {"abuf": encoded(wire_message("a.", rcode=rcode))})
-            for probe in range(10)
-            for msm_id, rcode in ((1, 2 if probe < failing else 0), (2, 2))
-        ]
+def poll(seconds: int, failing: int, probes: int = 10, test_names: int = 2) -> list[tuple]:
+    return [
+        (msm_id, probe, MIDNIGHT + seconds, None, "r", None, {"abuf": encoded(wire_message("a.", rcode=rcode))})
+        for probe in range(probes)
+        for msm_id, rcode in [(1, 2 if probe < failing else 0), (2, 2)][:test_names]
+    ]
+
 
-    def events(rows):
+@pytest.fixture
+def events(deliver):
+    def after(rows: list[tuple]) -> list[tuple]:
         notices = deliver(stream_early_alerts, "raw_results", rows).orderBy("as_of_ts").collect()
         return [(row.event, row.as_of_ts - MIDNIGHT, row.bogus_share) for row in notices]
 
+    return after
+
+
+def test_a_warning_comes_while_the_bucket_is_open_and_is_withdrawn_when_the_failures_pass(events):
     assert events(poll(0, failing=0) + poll(7200, failing=3)) == [("raised", 9000, 30.0)]
     assert events(poll(9000, failing=0)) == [("raised", 9000, 30.0), ("withdrawn", 10800, 0.0)]
 
 
+def test_four_resolvers_that_break_after_a_buckets_first_poll_raise_a_warning(events):
+    assert events(poll(0, 0, probes=4) + poll(7200, 0, probes=4) + poll(9000, 4, probes=4)) == [("raised", 10800, 100.0)]
+
+
+def test_buckets_without_a_classified_vp_do_not_push_the_baseline_out(events):
+    unclassified = [row for bucket in (1, 2, 3) for row in poll(bucket * 7200, failing=0, test_names=1)]
+    assert events(poll(0, failing=5) + unclassified + poll(4 * 7200, failing=5)) == [("raised", 1800, 50.0)]
+
+
 def test_late_deliveries_are_kept_for_a_backfill(spark, deliver, work_dir):
     answer = {"abuf": encoded(wire_message("a."))}
     rows = [(1, probe, 1000, arrival, "r", None, answer) for probe, arrival in ((1, 1300), (2, 1301), (3, None))]
