@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyturn.sources.filesystem import SharedPath
-from keyturn.sources.schemas import BOOL, struct
+from keyturn.sources.schemas import BOOL, TEXT, struct
 
 log = logging.getLogger(__name__)
 
@@ -126,13 +126,14 @@ class Table:
 
     def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
         """The files of ``commits``, with the name of each row's commit in the column ``commit``."""
+        schema = None if schema is None else struct(schema, commit=TEXT)
         if commits:
             folders = [commit.folder for commit in commits]
             return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         blanks = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-        return self.spark.sql(f"SELECT {', '.join(blanks)}, '' AS commit LIMIT 0")
+        return self.spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
 
 
 class KeyedTable(Table):

@@ -49,6 +49,9 @@ class Feed:
         if folder is None:
             folder = self._replayable(workspace, table)
             files, size = SharedPath(workspace.spark, folder).extent()
+            copies = workspace.path(f"feeds/{table}")
+            # Otherwise Spark would refuse to go on from a batch that it read from an earlier copy.
+            reader = reader.option("recursiveFileLookup", SharedPath(workspace.spark, copies).exists())
         if self.landing_dir or size > self.batches * self.batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         else:

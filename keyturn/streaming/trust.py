@@ -78,7 +78,7 @@ class EarlyAlerts(LiveView):
         reach, nothing = F.col("width") * trust_history.BASELINE_REACH, F.lit(0)
         affected = materialize(self.totals.widened(time_spans(arrived, ["zone_id", "width"], "bucket"), nothing, reach))
         around = self.totals.within(self.totals.widened(affected, reach, nothing))
-        judged = materialize(within_spans(trust_history.early_verdicts(materialize(around)), affected, "bucket"))
+        judged = materialize(within_spans(trust_history.early_verdicts(around), affected.drop("width"), "bucket"))
         self.notices.synchronize(judged.dropna(subset="event"), judged.select("zone_id", "bucket"), label)
 
     def result(self) -> DataFrame:
