@@ -8,7 +8,7 @@ import pytest
 
 from keyturn.session import build_session
 from tests.odd_world import odd_tables
-from tests.support import write_tables
+from tests.support import crashes_enabled, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    with crashes_enabled():
+        yield session
     session.stop()
 
 

@@ -7,7 +7,6 @@ import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
@@ -94,15 +93,32 @@ def tag_of(record_data: bytes) -> int:
     return sum(divmod(total, 65536)) % 65536
 
 
+# For each folder in which a crash is due: how many writes are still to come, the fatal one included.
+_writes_left: dict[str, int] = {}
+
+
 @contextmanager
-def crash_at_write(folder: str, number: int) -> Iterator[None]:
-    """Expect the job inside to die at its ``number``-th write below ``folder``, with the files written."""
-    claim, writes = SharedPath.claim, count(1)
+def crashes_enabled() -> Iterator[None]:
+    """Let ``crash_at_write`` work, also in jobs that run side by side."""
+    claim = SharedPath.claim
 
     def claim_or_crash(marker: SharedPath, text: str) -> bool:
-        if marker.text.startswith(f"{folder}/") and next(writes) == number:
-            raise RuntimeError("crash made up for the test")
+        if (folder := marker.text.rpartition("/_commits/")[0]) in _writes_left:
+            _writes_left[folder] -= 1
+            if not _writes_left[folder]:
+                raise RuntimeError("crash made up for the test")
         return claim(marker, text)
 
-    with patch.object(SharedPath, "claim", claim_or_crash), pytest.raises(Exception, match="crash made up"):
+    with patch.object(SharedPath, "claim", claim_or_crash):
         yield
+
+
+@contextmanager
+def crash_at_write(table_folder: str, number: int) -> Iterator[None]:
+    """Expect the job inside to die at its ``number``-th write to a table, with the files written."""
+    _writes_left[table_folder] = number
+    try:
+        with pytest.raises(Exception, match="crash made up"):
+            yield
+    finally:
+        del _writes_left[table_folder]

@@ -67,12 +67,21 @@ def shuffled_dir(odd_dir, tmp_path_factory) -> str:
     return dealt_into_files(odd_dir, tmp_path_factory.mktemp("shuffled"), 6)
 
 
+@pytest.fixture(scope="module")
+def restarted(request, spark, pool, shuffled_dir, tmp_path_factory):
+    def run(name: str, work_dir: str) -> list:
+        table, write = LAST_WRITES[name]
+        with crash_at_write(f"{work_dir}/{table}", write):
+            JOBS[name](spark, shuffled_dir, work_dir=work_dir)
+        return JOBS[name](spark, shuffled_dir, work_dir=work_dir).collect()
+
+    selected = (item.callspec.params["name"] for item in request.session.items if "restarted" in item.fixturenames)
+    return {name: pool.submit(run, name, str(tmp_path_factory.mktemp(name))) for name in selected}
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
-def test_unordered_batches_and_a_crash_within_one_change_nothing(spark, odd_dir, shuffled_dir, work_dir, name):
-    table, write = LAST_WRITES[name]
-    with crash_at_write(f"{work_dir}/{table}", write):
-        JOBS[name](spark, shuffled_dir, work_dir=work_dir)
-    assert_same_rows(JOBS[name](spark, shuffled_dir, work_dir=work_dir), sql_rows(name, odd_dir))
+def test_unordered_batches_and_a_crash_within_one_change_nothing(odd_dir, restarted, name):
+    assert_same_rows(restarted[name].result(), sql_rows(name, odd_dir))
 
 
 @pytest.fixture
