@@ -59,7 +59,8 @@ class Slices:
         )
         piece = ["command_id", *ANALYSIS_KEY, "slice_start", "slice_stop", "bucket", "width"]
         turns = (F.expr(_LAST_CHANGE), F.min("turn").alias("asked_turn"))
-        self._of_commands = materialize(pieces.groupBy(piece).agg(*turns) if by_turn else pieces.select(piece).distinct())
+        distinct = pieces.groupBy(piece).agg(*turns) if by_turn else pieces.select(piece).distinct()
+        self._of_commands = materialize(distinct)
 
     def locate(self, observations: DataFrame) -> DataFrame:
         """Each observation that lies in a slice, once, with the start time of its ``segment``."""
@@ -80,7 +81,7 @@ class Slices:
         return _join_on_grid(observations, "ts", on_grid, grid).where("ts BETWEEN segment AND segment_stop")
 
     def histories(self, observations: DataFrame, series: Sequence[str], seen: Column) -> DataFrame:
-        """Per series, VP and ``step``, its ``history``: what it has ``seen`` in which segments of that step and the next.
+        """Per series, VP and ``step``, a ``history``: what was ``seen`` in which segments of that step and the next.
 
         This is the only shuffle of the observations, and it is the same for one command as for thousands.
         """
@@ -117,7 +118,8 @@ class Slices:
         """Each row once per distinct slice that holds its ``time``, with the slice's ``key`` and ``bucket``."""
         grid = F.col("width")
         on_grid = _on_grid(self._of_commands.drop("command_id").distinct(), "slice_start", "slice_stop", grid)
-        return _join_on_grid(rows, time, on_grid.drop("width"), grid).where(f"{time} BETWEEN slice_start AND slice_stop")
+        near = _join_on_grid(rows, time, on_grid.drop("width"), grid)
+        return near.where(f"{time} BETWEEN slice_start AND slice_stop")
 
     def hand_out(self, per_slice: DataFrame) -> DataFrame:
         """Turn results per slice into results per ``command_id``."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyturn.joins import join_lookup
 from keyturn.model import HOLD_DOWN_S, KSK_FLAGS, PUBLICATION, REVOKED_KSK_FLAGS
 from keyturn.operators.running import accumulate
 from keyturn.operators.signed_answers import SignedAnswers, merged, signers

@@ -308,7 +308,8 @@ class _World:
         """Polls that are days apart, and the further the higher the zone's id."""
         rows = []
         for zone_id, days in {1: 1, 2: 3, 3: 6, 4: 8, 5: 3, 99: 3}.items():
-            for step, probe, address in self.polls(range(22 if zone_id == 3 else 0, 28 if zone_id == 5 else STEPS), 0.5):
+            steps = range(22 if zone_id == 3 else 0, 28 if zone_id == 5 else STEPS)
+            for step, probe, address in self.polls(steps, 0.5):
                 ts = MIDNIGHT + (step - 99) * days * 86400 + self.pick([0, 0, 0, 1, -1, 1800, 2500])
                 goal = self.pick(["pubdelay"] * 12 + ["propdelay"] * 4 + ["trustchain"])
                 query_type, target = self.pick(["dnskey", "soa"] * 5 + ["ds"] * 3 + ["a"]), self.pick(["ns1", "ns2"])

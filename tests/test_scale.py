@@ -83,7 +83,7 @@ def test_small_lookups_spare_the_observations_a_shuffle_and_large_ones_are_not_b
 def test_a_lookup_of_few_bytes_but_many_rows_is_not_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
-    many, few = (materialize(session.range(rows).selectExpr("id DIV 200 AS a", "id % 2 AS b")) for rows in (10**6, 4000))
+    many, few = (materialize(session.range(n).selectExpr("id DIV 200 AS a", "id % 2 AS b")) for n in (10**6, 4000))
     assert input_bytes(many) < 100_000 and not as_broadcast(many)[1] and as_broadcast(few)[1]
 
 
@@ -158,7 +158,8 @@ def test_a_fetch_neither_reads_nor_shuffles_history_although_a_measurement_stopp
     starts = no_broadcast.createDataFrame([(1, 2 * 86400), (2, 98 * 86400)], "msm_id long, mark long")
     monkeypatch.setattr(fetching, "_NAMED_STRAGGLERS", named)
     due = fetching.results_due(results, starts.withColumn("fetch_from", F.col("mark") - 300), 99 * 86400)
-    (pushed,) = [line for line in plan_of(due).splitlines() if line.startswith("PushedFilters") and "(timestamp" in line]
+    plan = plan_of(due)
+    (pushed,) = [line for line in plan.splitlines() if line.startswith("PushedFilters") and "(timestamp" in line]
     assert f"GreaterThanOrEqual(timestamp,{(98 if named else 2) * 86400 - 300})" in pushed
     assert rows_shuffled(due, "abuf") == due.count() == 3
 

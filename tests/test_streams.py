@@ -215,7 +215,8 @@ def test_a_warning_comes_while_the_bucket_is_open_and_is_withdrawn_when_the_fail
 
 
 def test_four_resolvers_that_break_after_a_buckets_first_poll_raise_a_warning(events):
-    assert events(poll(0, 0, probes=4) + poll(7200, 0, probes=4) + poll(9000, 4, probes=4)) == [("raised", 10800, 100.0)]
+    healthy = poll(0, failing=0, probes=4) + poll(7200, failing=0, probes=4)
+    assert events(healthy + poll(9000, failing=4, probes=4)) == [("raised", 10800, 100.0)]
 
 
 def test_buckets_without_a_classified_vp_do_not_push_the_baseline_out(events):
