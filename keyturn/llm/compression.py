@@ -87,5 +87,5 @@ def with_compression_verdict(
             "compression_verdict": np.select(faults, ["repetitive", "incompressible"], "ok"),
         }
 
-    fields = "compression_ratio double, repetitive_share double, incompressible_share double, compression_verdict string"
-    return with_text_fields(docs, judge, fields)
+    measures = "compression_ratio double, repetitive_share double, incompressible_share double"
+    return with_text_fields(docs, judge, f"{measures}, compression_verdict string")

@@ -121,8 +121,8 @@ def _with_findings(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -
     for part in range(parts):
         if part:
             docs = written = supersede(written or docs, docs)
-        phrases = Phrases.of(items.where(F.pmod(F.hash("item_id", "text"), F.lit(parts)) == part).toArrow(), rule.window)
-        latest = unused_name(docs, "latest")
+        in_part = F.pmod(F.hash("item_id", "text"), F.lit(parts)) == part
+        phrases, latest = Phrases.of(items.where(in_part).toArrow(), rule.window), unused_name(docs, "latest")
         examine = text_function(partial(_examine, phrases), _FINDINGS, rule.shard_bytes)
         item_ids = F.array_union(F.col(latest).item_ids, F.coalesce(findings.item_ids, F.array()))
         docs = docs.withColumn(latest, examine("text", findings.spans))

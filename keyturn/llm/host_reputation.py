@@ -74,7 +74,7 @@ def host_reputations(
     hosts = materialize(
         seen.union(labelled)
         .groupBy("name")
-        .agg(F.count_if(F.col("bad").isNull()).alias("n_rows"), F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
+        .agg(F.expr("count_if(bad IS NULL) AS n_rows"), F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
         .withColumns({"domain": domain, "suffix": suffix, "root": F.lit("")})
     )
 

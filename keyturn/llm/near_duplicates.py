@@ -52,7 +52,8 @@ def _sketched(docs: DataFrame, sketch: MinHash) -> DataFrame:
             "bands": arrays.arrow_rows(sketch.band_keys(minima)),
         }
 
-    return materialize(with_text_fields(docs, describe, "n_shingles long, digest binary, bands array<long>").drop("text"))
+    fields = "n_shingles long, digest binary, bands array<long>"
+    return materialize(with_text_fields(docs, describe, fields).drop("text"))
 
 
 def _candidates(docs: DataFrame, representatives: DataFrame, sketch: MinHash) -> DataFrame:

@@ -26,7 +26,8 @@ class UrlRule(NamedTuple):
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case. Empty if there is none."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
+    as_written = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
+    return F.translate(as_written, ascii_uppercase, ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -53,7 +54,7 @@ def domain_and_suffix(name: Column, suffixes: Collection[str]) -> tuple[Column,
 
 
 def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
-    """A struct of the ``rule`` as text and its ``verdict``, or null if none fits. Of equally long ones, a block wins."""
+    """A struct of the ``rule`` as text and its ``verdict``, or null if none fits. In a tie, a block wins."""
     chosen = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)

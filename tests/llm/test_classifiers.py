@@ -67,7 +67,7 @@ def test_junk_at_the_end_of_a_long_text_lowers_its_quality(spark, graded):
 
 def test_shards_that_learn_apart_give_one_good_model(spark):
     text = F.when(F.col("id") % 2 == 0, "Good plain words here.").otherwise("BUY!! NOW!! $$$")
-    docs = spark.range(9000).select(F.col("id").alias("doc_id"), text.alias("text"), (1 - F.col("id") % 2).alias("label"))
+    docs = spark.range(9000).withColumns({"doc_id": F.col("id"), "text": text, "label": 1 - F.col("id") % 2})
     good, bad = in_order(score_quality(docs.where("doc_id < 2"), train_quality(docs, docs)), "quality")
     assert bad < 0.05 and good > 0.95
 

@@ -56,7 +56,7 @@ def test_findings_are_those_of_trying_every_phrase_at_every_word(spark, sizes):
     random = Random(1)
 
     def text(count: int) -> str:
-        return "".join(random.choice("a B b é É 7".split()) + random.choice([" ", ", ", "\n", "_"]) for _ in range(count))
+        return "".join(random.choice("aBbéÉ7") + random.choice([" ", ", ", "\n", "_"]) for _ in range(count))
 
     items = [(number, text(random.randint(3, 7))) for number in range(5, 17)]
     items += [(2, items[0][1]), (9, text(5)), (None, text(4)), (20, None), (21, "..."), (22, "absent words")]

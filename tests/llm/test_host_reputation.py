@@ -56,7 +56,8 @@ def test_hosts_belong_to_their_registered_domain_and_suffix(spark):
 
 
 def test_much_evidence_or_bad_neighbours_block_a_host_and_one_bad_page_does_not(spark):
-    tallies = {f"h{n}.site{n % 10}.org": (n % 4, 20) for n in range(40)} | {f"h{n}.farm.org": (18, 20) for n in range(6)}
+    tallies = {f"h{n}.site{n % 10}.org": (n % 4, 20) for n in range(40)}
+    tallies |= {f"h{n}.farm.org": (18, 20) for n in range(6)}
     tallies |= {"unlucky.site1.org": (1, 1), "hacked.site2.org": (190, 200), "honest.farm.org": (2, 200)}
     verdicts = {"unlucky.site1.org": "allow", "hacked.site2.org": "block", "HACKED.site2.org.:81": "block"}
     verdicts |= {"new.site2.org": "allow", "honest.farm.org": "allow", "h1.farm.org": "block", "h2.farm.org": "allow"}
