@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.sources.scratch import materialize
+
 
 def uniform(*seeds: Column | str) -> Column:
     """A number from 0 up to 1 that depends on the given columns alone."""
@@ -13,11 +15,10 @@ def uniform(*seeds: Column | str) -> Column:
 
 def draw(rows: DataFrame, most: int) -> DataFrame:
     """At most ``most`` distinct rows without nulls, chosen evenly by the hash of their ``doc_id``."""
-    rows = rows.dropna().distinct()
-    lot = uniform("doc_id", F.lit("training sample"))
-    # Thinning first keeps the final sort at about the size of the sample, however many partitions there are.
-    share = (1.1 * most + 100) / max(rows.count(), 1)
-    return rows.where(lot < share).orderBy(lot, *rows.columns).limit(most)
+    rows, lot = rows.dropna(), uniform("doc_id", F.lit("training sample"))
+    # Thinning first keeps every shuffle at about the size of the sample, however large the table is.
+    share = (1.5 * most + 100) / max(rows.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    return materialize(rows.where(lot < share).distinct().orderBy(lot, *rows.columns).limit(most))
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
