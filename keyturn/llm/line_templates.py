@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.joins import attach, join_counted
-from keyturn.llm.texts import Fields, Pieces, Texts, byte_class, rows_from_texts, text_function
+from keyturn.llm.texts import Fields, Pieces, Texts, byte_class, rows_from_texts, text_function, with_text_fields
 from keyturn.sources.scratch import materialize, release
 
 # A token with one of these is a variable from the start: a number, a date, an id or an address.
@@ -73,7 +73,20 @@ class TemplateTree:
         return arrays.within(counts, leading).view(np.int64)
 
     def fields(self, parsed: ParsedLines) -> pa.Array:
-        """For each line, a 32-bit hash of the place and the tokens of each field that is not wholly masked."""
+        """For each line, the values of its fields that are not wholly masked."""
+        values, offsets, bounds = self._all_fields(parsed)
+        shown = np.flatnonzero(arrays.list_sums(parsed.tokens != _MASKED, bounds))
+        return arrays.arrow_lists(values[shown], np.searchsorted(shown, offsets))
+
+    def pattern(self, line: bytes, constants: list[int]) -> bytes:
+        """A line with ``<*>`` for each token that is masked or whose field is not among the ``constants``."""
+        parsed = ParsedLines.of(Texts.of(pa.array([line])))
+        values, _, bounds = self._all_fields(parsed)
+        fixed = np.repeat(np.isin(values, constants), np.diff(bounds)) & (parsed.tokens != _MASKED)
+        return b" ".join(token if stays else b"<*>" for token, stays in zip(line.split(), fixed, strict=True))
+
+    def _all_fields(self, parsed: ParsedLines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A 32-bit hash of each field's place and tokens, each line's first field, and each field's first token."""
         counts = np.diff(parsed.offsets)
         n_fields = np.minimum(counts, self.max_fields)
         offsets = arrays.offsets_of(n_fields)
@@ -81,8 +94,7 @@ class TemplateTree:
         surplus = (place - self.depth).clip(0) * (counts - n_fields)[line] // (self.max_fields - self.depth)
         bounds = np.append(parsed.offsets[line] + place + surplus, len(parsed.tokens))
         values = arrays.mix(arrays.within(place, arrays.list_hashes(parsed.tokens, bounds))).astype(np.int32)
-        shown = np.flatnonzero(arrays.list_sums(parsed.tokens != _MASKED, bounds))
-        return arrays.arrow_lists(values[shown], np.searchsorted(shown, offsets))
+        return values, offsets, bounds
 
 
 def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -104,18 +116,18 @@ def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _templates_of_shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each ``shape`` that has a ``template``: the hash of its leaf and its constant fields."""
+    """Each ``shape`` that has a ``template``: the hash of its leaf and of the fields that are ``constants``."""
     shapes = materialize(lines.groupBy("shape", "leaf", "fields").agg(F.count("*").alias("n_lines")))
-    votes = shapes.select("shape", "leaf", "n_lines", F.size("fields").alias("n_fields"), F.explode("fields"))
-    votes = votes.withColumn("field", F.xxhash64("leaf", "col")).drop("leaf", "col")
+    votes = shapes.withColumns({"n_fields": F.size("fields"), "value": F.explode("fields")})
+    votes = votes.withColumn("field", F.xxhash64("leaf", "value")).drop("leaf", "fields")
     tallies = votes.groupBy("field").agg(F.sum("n_lines").alias("support"), F.count("*").alias("n_rows"))
     constants = materialize(tallies.where(F.col("support") >= tree.min_docs).drop("support"))
     templates = materialize(
         join_counted(votes, constants, "field", spread_by="shape")
         .groupBy("shape", "n_lines", "n_fields")
-        .agg(F.bit_xor("field").alias("template"), F.count("*").alias("n_constants"))
-        .where(F.col("n_constants") / F.col("n_fields") >= tree.similarity)
-        .select("shape", "template", F.col("n_lines").alias("n_rows"))
+        .agg(F.bit_xor("field").alias("template"), F.collect_list("value").alias("constants"))
+        .where(F.size("constants") / F.col("n_fields") >= tree.similarity)
+        .select("shape", "template", "constants", F.col("n_lines").alias("n_rows"))
     )
     release(shapes, constants)
     return templates
@@ -124,7 +136,7 @@ def _templates_of_shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 def recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each ``doc_id`` and line ``shape`` whose ``template`` is in ``n_docs >= tree.min_docs`` documents.
 
-    ``first_id`` is the lowest id among those.
+    ``first_id`` is the lowest id among those, and ``constants`` are the hashes of the fields that make the template.
     """
     lines = _crowded_lines(docs, tree)
     shapes = _templates_of_shapes(lines, tree)
@@ -136,6 +148,27 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     return join_counted(matched, materialize(spread.where(F.col("n_docs") >= tree.min_docs)), "template").drop("n_rows")
 
 
+def recurring_templates(docs: DataFrame, tree: TemplateTree | None = None) -> DataFrame:
+    """What ``remove_template_lines`` cuts, for review: each template's ``pattern``, its ``n_docs`` and ``first_id``."""
+    tree = tree or TemplateTree()
+
+    def spell_out(texts: Texts, wanted: pa.Array) -> Fields:
+        parsed = ParsedLines.of(texts)
+        lines = dict(zip(parsed.shapes.tolist(), parsed.lines.to_arrow().to_pylist(), strict=True))
+        return {
+            "found": [
+                [(tree.pattern(lines[t["shape"]], t["constants"]), t["n_docs"]) for t in listed if t["shape"] in lines]
+                for listed in wanted.to_pylist()
+            ]
+        }
+
+    firsts = recurring_lines(docs, tree).where("doc_id = first_id")
+    wanted = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("shape", "constants", "n_docs")).alias("wanted"))
+    examples = docs.select("doc_id", "text").join(wanted, "doc_id")
+    found = with_text_fields(examples, spell_out, "found array<struct<pattern: string, n_docs: long>>", "wanted")
+    return found.select(F.inline("found"), F.col("doc_id").alias("first_id")).distinct()
+
+
 def _cut_lines(texts: Texts, dropped: pa.Array) -> Fields:
     parsed = ParsedLines.of(texts)
     lines = parsed.lines

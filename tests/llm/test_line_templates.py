@@ -3,8 +3,9 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
-from keyturn.llm.line_templates import TemplateTree, drop_boilerplate, remove_template_lines
+from keyturn.llm.line_templates import TemplateTree, drop_boilerplate, recurring_templates, remove_template_lines
 from tests.llm.support import Writer, documents, in_order
+from tests.support import assert_same_rows
 
 
 def brute_force(texts: list[str], tree: TemplateTree) -> list[str]:
@@ -56,6 +57,9 @@ def test_names_and_numbers_may_vary_but_prose_that_only_begins_alike_stays(spark
     cleaned = remove_template_lines(documents(spark, texts))
     assert in_order(cleaned, "text") == bodies
     assert {(row.n_lines, row.n_removed) for row in cleaned.collect()} == {(5, 3)}
+    long_pattern = " ".join([*notice[:18], *["<*>"] * 3, *notice[20:]])
+    patterns = ["Posted by <*> in the forum on <*>", long_pattern, "Write to <*>"]
+    assert_same_rows(recurring_templates(documents(spark, texts)), [(pattern, 6, 0) for pattern in patterns])
 
 
 def test_a_template_recurs_by_documents_and_not_by_lines_or_rows(spark):
