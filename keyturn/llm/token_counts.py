@@ -4,107 +4,121 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from keyturn.llm import arrays
+from keyturn.llm.pre_tokens import split_pre_tokens
 from keyturn.llm.texts import Fields, Pieces, Texts, with_text_fields
 
 _BATCH_BYTES = 8 << 20
-# A task remembers the counts of at most so many stretches, each of at most so many bytes.
-_REMEMBERED = 500_000
-_REMEMBERED_BYTES = 48
+# Merging side by side takes a pass per merge, so pre-tokens longer than this are merged one by one by the library.
+_SIDE_BY_SIDE_BYTES = 32
 
+# A byte-level vocabulary writes visible bytes as themselves, and the others, in order, as the characters from U+0100.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELLING = {value: 0x100 + place for place, value in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+_READING = {character: value for value, character in _SPELLING.items()}
 
-def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
+
+def _spelt(pre_token: bytes) -> str:
+    return pre_token.decode("latin-1").translate(_SPELLING)
+
+
+def _read(string: str) -> bytes:
+    return string.translate(_READING).encode("latin-1", errors="ignore")
+
+
+def whole_tokens(tokenizer: Tokenizer) -> set[bytes]:
     """The vocabulary strings that, alone, encode as one token.
 
     Being in the vocabulary is no proof of that, as the merges may take another way and never reach the string.
     """
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    return frozenset(string for string in vocabulary if len(tokenizer.model.tokenize(string)) == 1)
+    model, vocabulary = tokenizer.model, tokenizer.get_vocab(with_added_tokens=False)
+    strings = {_read(string.removesuffix(model.end_of_word_suffix or "")) for string in vocabulary}
+    return {string for string in strings if len(model.tokenize(_spelt(string))) == 1}
 
 
-@dataclass
 class TokenCounter:
-    """A BPE tokenizer's definition with what has been proved about it ahead of the scan."""
-
-    definition: str
-    whole: frozenset[str]
-    added: tuple[str, ...]
-    cuts_at_spaces: bool
+    """A byte-level BPE tokenizer with what has been proved about it ahead of the scan."""
 
-    @classmethod
-    def from_file(cls, path: str | Path) -> TokenCounter:
+    def __init__(self, path: str | Path) -> None:
         """Read a ``tokenizers`` JSON file where the job is submitted. Executors need no copy."""
-        definition = Path(path).read_text("utf-8")
-        settings = json.loads(definition)
-        if settings["model"].get("type") != "BPE" or settings["model"].get("dropout"):
-            raise ValueError(f"{path} is not a BPE tokenizer without dropout")
+        self._tokenizer = Tokenizer.from_file(str(path))
+        settings = json.loads(self._tokenizer.to_str())
+        model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+        byte_level = splitter.get("pretokenizers", [splitter])[-1].get("type") == "ByteLevel"
+        if model["type"] != "BPE" or model["dropout"] or model["continuing_subword_prefix"] or not byte_level:
+            raise ValueError(f"{path} is not a BPE tokenizer over bytes, without dropout or prefixes")
         conditions = ["single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else [])]
-        if any(token[condition] for token in settings["added_tokens"] for condition in conditions):
-            raise ValueError(f"{path} has added tokens that do not match literally")
-        added = tuple(sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True))
-        splitter = settings["pre_tokenizer"] or {}
-        plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not settings["normalizer"]
-        return cls(definition, whole_tokens(Tokenizer.from_str(definition)), added, plain and " " not in "".join(added))
-
-    @cached_property
-    def _stages(self) -> tuple:
-        tokenizer = Tokenizer.from_str(self.definition)
-        added = re.compile("|".join(map(re.escape, self.added)) or "(?!)")
-        return added, tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
-
-    @cached_property
-    def _remembered(self) -> dict[bytes, tuple[int, int]]:
-        return {}
-
-    def _count_stretch(self, stretch: bytes) -> tuple[int, int]:
-        """Its tokens that were counted directly, and those that came from merging."""
-        added, normalizer, splitter, model = self._stages
-        parts = added.split(stretch.decode(errors="replace"))
-        direct, merged = len(parts) - 1, 0
-        for part in filter(None, parts):
-            part = normalizer.normalize_str(part) if normalizer else part
-            for pre_token, _ in splitter.pre_tokenize_str(part) if splitter else [(part, None)]:
-                if pre_token in self.whole:
-                    direct += 1
-                else:
-                    merged += len(model.tokenize(pre_token))
-        if len(stretch) <= _REMEMBERED_BYTES and len(self._remembered) < _REMEMBERED:
-            self._remembered[stretch] = direct, merged
-        return direct, merged
-
-    def _stretches(self, texts: Texts) -> Pieces:
-        """Cut texts where a pre-token is sure to begin, so that equal stretches need counting only once.
-
-        Under the byte-level pattern that is at any space with a visible ASCII character next to it. The start
-        of an added token does not count, since it ends the text that the pattern sees.
-        """
-        data = texts.data
-        cuts = np.zeros(len(data), bool)
-        if self.cuts_at_spaces:
-            visible = (data > 0x20) & (data < 0x7F)
-            opens_added = np.isin(data[2:], [token.encode()[0] for token in self.added], kind="sort")
-            cuts[1:-1] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:] & ~opens_added)
-        cuts[texts.offsets[:-1]] = True
-        starts = np.flatnonzero(cuts)
-        stretches = Pieces(texts, starts, np.append(starts[1:], len(data)))
-        stretches.ends[stretches.offsets[1:] - 1] -= 1
-        return stretches
+        if any(token[condition] or "\n" in token["content"] for token in added for condition in conditions):
+            raise ValueError(f"{path} has added tokens that do not match literally within a line")
+
+        strings = sorted((token["content"].encode() for token in added), key=len, reverse=True)
+        self._added = re.compile(b"|".join(map(re.escape, strings)) or b"(?!)")
+        self._plain = splitter.get("use_regex") and not splitter["add_prefix_space"] and not settings["normalizer"]
+        self._whole = pa.array(whole_tokens(self._tokenizer), pa.binary())
+        ids, ends = model["vocab"], ("", model["end_of_word_suffix"] or "")
+        self._byte_ids = np.array([[ids.get(_spelt(bytes([value])) + end, -1) for value in range(256)] for end in ends])
+        self._pairs = pa.array([ids[left] << 32 | ids[right] for left, right in model["merges"]], pa.int64())
+        self._merged_ids = np.array([ids[left + right] for left, right in model["merges"]], np.int64)
 
     def count(self, texts: Texts) -> Fields:
-        stretches = self._stretches(texts)
-        encoded = stretches.to_arrow().dictionary_encode()
-        recall, distinct = self._remembered.get, encoded.dictionary.to_numpy(zero_copy_only=False)
-        counts = np.array([recall(stretch) or self._count_stretch(stretch) for stretch in distinct])
-        direct, merged = (arrays.list_sums(part[encoded.indices.to_numpy()], stretches.offsets) for part in counts.T)
-        return {"n_bytes": np.diff(texts.offsets) - 1, "n_tokens": direct + merged, "n_whole_tokens": direct}
+        found = np.array([match.span() for match in self._added.finditer(texts.raw)], np.int64).reshape(-1, 2)
+        added = Pieces(texts, *found.T)
+        pre_tokens, offsets = self._pre_tokens(texts, added)
+        encoded = pre_tokens.dictionary_encode()
+        whole = pc.is_in(encoded.dictionary, self._whole).to_numpy(zero_copy_only=False)
+        counts, which = np.ones(len(whole), np.int64), encoded.indices.to_numpy()
+        counts[~whole] = self._merged_lengths(encoded.dictionary.filter(~whole))
+        return {
+            "n_bytes": np.diff(texts.offsets) - 1,
+            "n_tokens": arrays.list_sums(counts[which], offsets) + added.counts,
+            "n_whole_tokens": arrays.list_sums(whole[which], offsets) + added.counts,
+        }
+
+    def _pre_tokens(self, texts: Texts, added: Pieces) -> tuple[pa.Array, np.ndarray]:
+        """The bytes of each text's pre-tokens between its added tokens, as values and offsets."""
+        unseen = arrays.covered(len(texts.raw), added.starts, added.ends)
+        unseen[texts.offsets[1:] - 1] = True
+        if self._plain:
+            pieces = split_pre_tokens(texts, unseen)
+            return pieces.to_arrow(), pieces.offsets
+        stretches = Pieces(texts, *np.flatnonzero(np.diff(unseen, prepend=True)).reshape(-1, 2).T)
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        strings = (stretch.decode(errors="replace") for stretch in stretches.to_arrow().to_pylist())
+        split = [splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text) for text in strings]
+        values = pa.array([_read(string) for parts in split for string, _ in parts], pa.binary())
+        return values, arrays.offsets_of([len(parts) for parts in split])[stretches.offsets]
+
+    def _merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
+        """The tokens of each. In a pass, every pre-token makes its best-ranked merge, the leftmost of equals."""
+        ended = Texts.of(pre_tokens)
+        lengths, data = np.diff(ended.offsets) - 1, np.delete(ended.data, ended.offsets[1:] - 1)
+        offsets = arrays.offsets_of(lengths)
+        owners = arrays.owners_of(offsets)
+        symbols = self._byte_ids[np.roll(arrays.run_starts(owners), -1).astype(int), data]
+        apart = (lengths > _SIDE_BY_SIDE_BYTES) | (arrays.list_sums(symbols < 0, offsets) > 0)
+        lengths[apart] = [len(self._tokenizer.model.tokenize(_spelt(t))) for t in pre_tokens.filter(apart).to_pylist()]
+
+        owners, symbols, unranked = owners[~apart[owners]], symbols[~apart[owners]], len(self._pairs)
+        while len(symbols):
+            firsts = np.flatnonzero(arrays.run_starts(owners))
+            ranks = pc.index_in(symbols << 32 | np.roll(symbols, -1), self._pairs).fill_null(unranked).to_numpy()
+            keys = ranks.astype(np.int64) << 32 | np.arange(len(symbols))
+            keys[firsts - 1] = unranked << 32
+            best, places = np.divmod(np.minimum.reduceat(keys, firsts), 1 << 32)
+            merging = best < unranked
+            kept, places = np.repeat(merging, np.diff(firsts, append=len(symbols))), places[merging]
+            symbols[places], kept[places + 1] = self._merged_ids[best[merging]], False
+            lengths[owners[places]] -= 1
+            owners, symbols = owners[kept], symbols[kept]
+        return lengths
 
 
 def with_token_counts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -114,6 +128,5 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     An added token's string within a text is one token. Every row is counted, repeated or not, and a null or
     empty text has three zeros. Nothing is shuffled.
     """
-    counter = TokenCounter.from_file(tokenizer_file)
     fields = "n_bytes long, n_tokens long, n_whole_tokens long"
-    return with_text_fields(docs, counter.count, fields, batch_bytes=_BATCH_BYTES)
+    return with_text_fields(docs, TokenCounter(tokenizer_file).count, fields, batch_bytes=_BATCH_BYTES)
