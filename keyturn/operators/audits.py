@@ -18,7 +18,7 @@ SILENT_POLLS = 3
 
 
 def stored_row_verdicts(parsed: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """Per measurement and verdict, the number and time span of the rows of ``parse_payloads``."""
+    """Per measurement and verdict, the number and time span of the rows of ``parse_each_payload``."""
     ordered_as = F.struct("monitoring_goal", "query_type", "target")
     known = registry.select("msm_id", "zone_id", "registered_ts", ordered_as.alias("ordered_as"))
     verdict = (

@@ -2,15 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.functions.dns_messages import RETURN_CODES
 from keyturn.functions.json_values import is_one_value, quoted
 from keyturn.joins import as_broadcast
 from keyturn.sources.schemas import JSON_ROW, PAYLOAD, TEXT, struct
 
+_PARSED = struct(PAYLOAD, flaw=TEXT)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
+# Payloads as ``to_json_rows`` spells them. Nearly all are, and those need no JSON parser.
+_NUMBER = "(?:0|[1-9][0-9]{0,8})"
+_USUAL_KEY = rf'\A\{{(?:"algorithm": {_NUMBER}, "protocol": {_NUMBER}, "flags": {_NUMBER}, )?"key_tag": {_NUMBER}\}}\z'
+_USUAL_CODES = tuple(f'{{"return_code": "{name}"}}' for name in RETURN_CODES)
+
+
+def _payload() -> Column:
+    """The fields of ``vals``, and its ``flaw`` if the parser stumbled over it."""
+
+    def usual(**values: str) -> Column:
+        fields = (f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in _PARSED)
+        return F.expr(f"struct({', '.join(fields)})")
+
+    def number(place: int) -> str:
+        return f"substring_index(substring_index(vals, ',', {place}), ' ', -1)"
+
+    tag = "substring_index(substring_index(vals, ' ', -1), '}', 1)"
+    dnskey = usual(algorithm=number(1), protocol=number(2), flags=number(3), key_tag=tag)
+    key = F.when(F.col("vals").contains(","), dnskey).otherwise(usual(key_tag=tag))
+    return (
+        F.when(F.expr(f"vals IN {_USUAL_CODES}"), usual(return_code="""split_part(vals, '"', 4)"""))
+        .when(F.col("vals").rlike(_USUAL_KEY), key)
+        .otherwise(F.from_json("vals", _PARSED, _STRICT))
+    )
+
 
 def parse_each_payload(stored: DataFrame) -> DataFrame:
     """Add the payload's fields and ``readable``, row by row. Works on streams.
@@ -19,14 +46,14 @@ def parse_each_payload(stored: DataFrame) -> DataFrame:
     gives a key tag or a return code.
     """
     # A generator keeps filters on the fields from being pushed down as further parses of the same text.
-    parsed = stored.select("*", F.inline(F.array(F.from_json("vals", struct(PAYLOAD, flaw=TEXT), _STRICT))))
+    parsed = stored.select("*", F.inline(F.array(_payload())))
     tells_something = F.expr("key_tag IS NOT NULL OR return_code IS NOT NULL")
-    plainly_whole = F.expr("flaw IS NULL AND instr(vals, '}') = length(vals)")
+    plainly_whole = F.expr("flaw IS NULL AND octet_length(substring_index(vals, '}', 1)) = octet_length(vals) - 1")
     return parsed.withColumn("readable", tells_something & (plainly_whole | is_one_value("vals"))).drop("flaw")
 
 
 def parse_payloads(stored: DataFrame) -> DataFrame:
-    """``parse_each_payload`` for a table, parsing each distinct text only once.
+    """``parse_each_payload`` for a table that is read several times, parsing each distinct text only once.
 
     There are about as many texts as keys, and looking one up costs a fraction of parsing it. If there
     are too many to broadcast, rows are parsed where they lie; they are never shuffled by payload.

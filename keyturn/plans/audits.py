@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import vp_probe
 from keyturn.operators import audits
-from keyturn.operators.payloads import parse_payloads
+from keyturn.operators.payloads import parse_each_payload
 from keyturn.operators.responses import response_outcomes, tag_results
 from keyturn.workspace import Options, Workspace
 
@@ -23,7 +23,7 @@ def ingest_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
 def store_audit(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Check ``measurement_data`` against the registry and the exclusions, to show which rows no analysis sees."""
     workspace = Workspace(spark, data_dir, work_dir)
-    parsed = parse_payloads(workspace.input("measurement_data"))
+    parsed = parse_each_payload(workspace.input("measurement_data"))
     return audits.stored_row_verdicts(parsed, workspace.registry(), workspace.exclusions())
 
 

@@ -40,7 +40,7 @@ class Store:
         if self.table.version:
             parts.append(self.table.between(scope.start_ts, scope.stop_ts, wanted & F.col("goal").isin(*scope.goals)))
         if (unimported := self._unimported(scope.goals)) is not None:
-            parts.append(parse_payloads(unimported.where(wanted)).where("readable"))
+            parts.append(parse_each_payload(unimported.where(wanted)).where("readable"))
         return reduce(DataFrame.union, (part.select(TYPED_ROW.names) for part in parts))
 
     def all_rows(self) -> DataFrame:
@@ -58,7 +58,7 @@ class Store:
         first = self.table.live_commits()[:1]
         if first and (first[0].number, first[0].label) == (1, self._import_label(None)):
             return self.table.read_commits(first).select(TYPED_ROW.names)
-        return parse_payloads(self._given()).where("readable").select(TYPED_ROW.names).distinct()
+        return parse_each_payload(self._given()).where("readable").select(TYPED_ROW.names).distinct()
 
     def hold(self, observations: DataFrame) -> DataFrame:
         """See that the typed table has the observations, and return each of them once, new or not."""
