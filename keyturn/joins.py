@@ -51,14 +51,17 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     salts: int = 16,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to a much smaller ``lookup``.
 
     A lookup too large for ``as_broadcast`` is joined with salt: it is copied ``salts`` times, and the
     rows of each key are dealt over the copies by the hash of ``spread_by``. Both sides then come straight
-    from a shuffle, which lets adaptive execution split any partition that is still too large.
+    from a shuffle, which lets adaptive execution split any partition that is still too large. ``bounded_by``
+    is a table that is known to have at least as many rows as the lookup, and can be checked in its place.
     """
-    lookup, small = as_broadcast(lookup)
+    known_small = bounded_by is not None and fits_broadcast(bounded_by)
+    lookup, small = (F.broadcast(lookup), True) if known_small else as_broadcast(lookup)
     if small:
         return facts.join(lookup, list(keys), how)
     dealt = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))

@@ -68,8 +68,9 @@ def bucketed_observations(typed_rows: DataFrame, registry: DataFrame, exclusions
 
     The origins join the registry and not the observations, which are therefore joined only once.
     """
-    origins = _origins(typed_rows, registry, exclusions)
-    rows = usable_observations(typed_rows, registry.join(origins, ANALYSIS_KEY, "left"), exclusions)
+    with_origins = registry.join(_origins(typed_rows, registry, exclusions), ANALYSIS_KEY, "left")
+    registered = join_lookup(typed_rows, with_origins, MEASUREMENT_KEY, ["ts", "vp"], bounded_by=registry)
+    rows = accepted_observations(registered, exclusions)
     return rows.withColumn("bucket", bucket_start(F.col("ts"), F.col("width"), F.expr("coalesce(origin, 0)")))
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from keyturn.functions.times import date_of, in_range, midnight, utc_date
-from keyturn.joins import join_lookup
+from keyturn.joins import fits_broadcast, join_lookup
 from keyturn.model import DAY_S, GOALS
 from keyturn.sources.filesystem import SharedPath
 from keyturn.sources.schemas import OBSERVATION, TEXT, TYPED_ROW, struct
+from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import KeyedTable, Table
 
 
@@ -90,6 +91,7 @@ class DatedTable(Table):
     def _scan_spans(self, spans: DataFrame, schema: StructType) -> DataFrame:
         schema, commits = struct(schema, self.folder_columns), self.live_commits()
         if commits:
+            spans = spans if fits_broadcast(spans) else materialize(spans)
             dates = {date_of(row.day) for row in spans.select("day").distinct().collect()}
             commits = [commit for commit in commits if dates.intersection(commit.notes)]
         if not commits:

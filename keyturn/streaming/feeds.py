@@ -23,6 +23,17 @@ from keyturn.sources.tables import KeyedTable, Table
 from keyturn.workspace import Workspace
 
 
+class _Pieces(Table):
+    """A copy of a table that is cut, without a shuffle, into about ``count`` files."""
+
+    def __init__(self, spark: SparkSession, path: str, count: int) -> None:
+        super().__init__(spark, path)
+        self.count = count
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.count)).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Feed:
     """How a job gets its rows. They come as they lie, in batches of at most about ``batch_bytes`` of files.
@@ -72,10 +83,9 @@ class Feed:
         batches = max(self.batches, math.ceil(size / self.batch_bytes))
         if files > batches:
             return folder
-        copy = Table(spark, workspace.path(f"feeds/{table}/{input_edition(spark, workspace.data_dir, table)}"))
-        placed = workspace.input(table).select("*", "_metadata.file_path", "_metadata.row_index")
-        pieces = placed.repartitionByRange(batches * spark.sparkContext.defaultParallelism, "file_path", "row_index")
-        in_order = input_files(copy.append(pieces.drop("file_path", "row_index"), "split"))
+        path = workspace.path(f"feeds/{table}/{input_edition(spark, workspace.data_dir, table)}")
+        copy = _Pieces(spark, path, batches * spark.sparkContext.defaultParallelism)
+        in_order = input_files(copy.append(workspace.input(table), "split"))
         # Spark takes the oldest files first.
         first_ms = int(time.time() - len(in_order)) * 1000
         for place, file in enumerate(in_order):
