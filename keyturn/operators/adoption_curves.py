@@ -35,7 +35,7 @@ def fit_curves(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     They minimise the negative log-likelihood plus half their squares. All groups take their Newton steps
     together, each pass being one aggregation, so a group may be of any size. A step that overshoots is halved.
     """
-    counts = materialize(counts)
+    counts = materialize(counts.select(*keys, "x", "examples", "positives"))
     totals = [F.sum(name).alias(name) for name in ("examples", "positives")]
     start = dict.fromkeys(["intercept", "slope", "intercept_step", "slope_step"], F.lit(0.0))
     fits = counts.groupBy(*keys).agg(*totals).withColumns({**start, "loss": F.lit(float("inf")), "open": F.lit(True)})
