@@ -54,18 +54,24 @@ class TemplateTree:
 
     A leaf holds the lines with one number of tokens and the same first ``depth`` tokens. Each token is a field,
     except that a line of more than ``max_fields`` tokens shares those after the leading ones evenly among its
-    fields. A field is constant if ``min_docs`` lines of the leaf have the same value there, and variable if not.
-    A line has a template if ``similarity`` of its fields, masked ones aside, are constant.
+    fields. A field's support is the number of lines in the leaf that have the same value there.
+
+    A line's own support is the most that ``similarity`` of its fields, masked ones aside, all reach. If that is
+    ``min_docs`` or more, the line has a template. Its constants are the fields whose support reaches ``min_docs``
+    and ``constant_share`` of the line's. So a name stays a variable even where a large corpus has it many times.
     """
 
     depth: int = 2
     max_fields: int = 16
     similarity: float = 0.7
     min_docs: int = 5
+    constant_share: float = 0.5
 
     def __post_init__(self) -> None:
         if not 0 <= self.depth < self.max_fields:
             raise ValueError("depth must be at least 0 and less than max_fields")
+        if not 0 <= self.constant_share <= 1:
+            raise ValueError("constant_share must be from 0 to 1")
 
     def leaves(self, parsed: ParsedLines) -> np.ndarray:
         firsts, counts = parsed.offsets[:-1], np.diff(parsed.offsets)
@@ -121,15 +127,20 @@ def _templates_of_shapes(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     votes = shapes.withColumns({"n_fields": F.size("fields"), "value": F.explode("fields")})
     votes = votes.withColumn("field", F.xxhash64("leaf", "value")).drop("leaf", "fields")
     tallies = votes.groupBy("field").agg(F.sum("n_lines").alias("support"), F.count("*").alias("n_rows"))
-    constants = materialize(tallies.where(F.col("support") >= tree.min_docs).drop("support"))
+    common = materialize(tallies.where(F.col("support") >= tree.min_docs))
+    deciding = F.get(F.filter("ranked", lambda _, place: (place + 1) / F.col("n_fields") >= tree.similarity), 0)
+    constants = F.filter("ranked", lambda vote: vote.support >= tree.constant_share * F.col("line_support"))
+    template = F.aggregate(constants.field, F.lit(0).cast("long"), lambda so_far, field: so_far.bitwiseXOR(field))
     templates = materialize(
-        join_counted(votes, constants, "field", spread_by="shape")
+        join_counted(votes, common, "field", spread_by="shape")
         .groupBy("shape", "n_lines", "n_fields")
-        .agg(F.bit_xor("field").alias("template"), F.collect_list("value").alias("constants"))
-        .where(F.size("constants") / F.col("n_fields") >= tree.similarity)
-        .select("shape", "template", "constants", F.col("n_lines").alias("n_rows"))
+        .agg(F.sort_array(F.collect_list(F.struct("support", "field", "value")), asc=False).alias("ranked"))
+        .where(F.size("ranked") / F.col("n_fields") >= tree.similarity)
+        .withColumn("line_support", deciding.support)
+        .withColumns({"template": template, "constants": constants.value, "n_rows": F.col("n_lines")})
+        .select("shape", "template", "constants", "n_rows")
     )
-    release(shapes, constants)
+    release(shapes, common)
     return templates
 
 

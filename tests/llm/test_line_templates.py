@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 from keyturn.llm.line_templates import TemplateTree, drop_boilerplate, recurring_templates, remove_template_lines
 from tests.llm.support import Writer, documents, in_order
@@ -23,10 +24,12 @@ def brute_force(texts: list[str], tree: TemplateTree) -> list[str]:
     templates, holders = {}, defaultdict(set)
     for number, held in enumerate(shapes):
         for tokens in held:
-            constants = tuple(field for field in fields(tokens) if support[field] >= tree.min_docs)
-            if len(constants) / len(fields(tokens)) >= tree.similarity:
-                templates[tokens] = constants
-                holders[constants].add(number)
+            counts = [support[field] for field in fields(tokens)]
+            reached = max(n for n in counts if sum(other >= n for other in counts) / len(counts) >= tree.similarity)
+            if reached >= tree.min_docs:
+                least = max(tree.min_docs, tree.constant_share * reached)
+                templates[tokens] = tuple(field for field in fields(tokens) if support[field] >= least)
+                holders[templates[tokens]].add(number)
     recurring = {tokens for tokens, template in templates.items() if len(holders[template]) >= tree.min_docs}
     return ["\n".join(line for line in text.split("\n") if shape(line) not in recurring) for text in texts]
 
@@ -62,6 +65,16 @@ def test_names_and_numbers_may_vary_but_prose_that_only_begins_alike_stays(spark
     assert_same_rows(recurring_templates(documents(spark, texts)), [(pattern, 6, 0) for pattern in patterns])
 
 
+def test_names_stay_variables_where_each_is_frequent_and_no_line_repeats(spark):
+    writer = Writer(4)
+    pairs = list(product(writer.vocabulary[:12], writer.vocabulary[-12:]))
+    bodies = [writer.paragraph(2) for _ in pairs]
+    bylines = (f"Posted by {name} in the forum about {topic}" for name, topic in pairs)
+    docs = documents(spark, map("\n".join, zip(bylines, bodies, strict=True)))
+    assert in_order(remove_template_lines(docs), "text") == bodies
+    assert_same_rows(recurring_templates(docs), [("Posted by <*> in the forum about <*>", len(pairs), 0)])
+
+
 def test_a_template_recurs_by_documents_and_not_by_lines_or_rows(spark):
     log = "\n".join(f"User signed in as {name}" for name in Writer(3).words(20))
     rows = [(0, log), *[(1, "Shared by four")] * 5, *((number, "Shared by four") for number in (2, 3, 4, None))]
