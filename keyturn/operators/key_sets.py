@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.keys import key_name
-from keyturn.operators.running import accumulate, in_periods, without_repeats
+from keyturn.operators.running import accumulate, in_periods, runs, without_repeats
 
 
 def _sorted_set(values: Column | str) -> Column:
@@ -20,22 +20,16 @@ def _sorted_set(values: Column | str) -> Column:
 def constant_phases(seen: DataFrame) -> DataFrame:
     """Per server, the runs of observed buckets with one key set, and what changed from run to run."""
     server = ["zone_id", "query_type", "target"]
-    by_bucket = Window.partitionBy(server).orderBy("bucket")
-    changed = ~F.col("key_set").eqNullSafe(F.lag("key_set").over(by_bucket))
-    before = F.coalesce(F.lag("key_set").over(Window.partitionBy(server).orderBy("phase")), "key_set")
+    in_time = Window.partitionBy(server).orderBy("first_bucket")
+    before = F.coalesce(F.lag("key_set").over(in_time), "key_set")
     return (
         _any_vp(seen, *server, "bucket", "key_class", "key_tag")
-        .groupBy(*server, "bucket")
+        .groupBy(*server, F.col("bucket").alias("ts"))
         .agg(F.sort_array(F.collect_list(key_name(F.col("key_class"), F.col("key_tag")))).alias("key_set"))
-        .withColumn("changed", changed)
-        .withColumn("phase", F.count_if("changed").over(by_bucket).cast("int"))
-        .groupBy(*server, "phase")
-        .agg(
-            F.min("bucket").alias("first_bucket"),
-            F.max("bucket").alias("last_bucket"),
-            F.count("*").alias("buckets"),
-            F.any_value("key_set").alias("key_set"),
-        )
+        .transform(runs, server, "key_set")
+        .withColumnsRenamed({"first_ts": "first_bucket", "last_ts": "last_bucket", "polls": "buckets"})
+        .withColumn("phase", F.row_number().over(in_time))
+        .select(*server, "phase", "first_bucket", "last_bucket", "buckets", "key_set")
         .withColumns({"added": F.array_except("key_set", before), "removed": F.array_except(before, "key_set")})
     )
 

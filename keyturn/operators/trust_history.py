@@ -13,6 +13,7 @@ from keyturn.functions.addresses import is_local, vp_address, vp_probe
 from keyturn.functions.shares import percent
 from keyturn.functions.times import utc_date
 from keyturn.model import IP_FAMILIES, STATES
+from keyturn.operators.running import in_periods, without_repeats
 from keyturn.operators.trust import POLLS_PER_BUCKET, classified_total, count_states
 
 RESOLVER = ["zone_id", "target", "vp"]
@@ -24,9 +25,9 @@ BASELINE_BUCKETS = 3
 BASELINE_REACH = 12
 
 
-def _neighbouring_state(offset: int) -> Column:
-    """The VP's state exactly ``offset`` buckets later; null if it has no row there."""
-    in_time = Window.partitionBy(RESOLVER).orderBy("bucket")
+def _neighbouring_state(offset: int, *within: str) -> Column:
+    """The VP's state exactly ``offset`` buckets later; null if it has no row there with the same ``within``."""
+    in_time = Window.partitionBy(*RESOLVER, *within).orderBy("bucket")
     adjoins = F.lead("bucket", offset).over(in_time) == F.col("bucket") + offset * F.col("width")
     return F.when(adjoins, F.lead("state", offset).over(in_time))
 
@@ -34,7 +35,10 @@ def _neighbouring_state(offset: int) -> Column:
 def transitions(states: DataFrame) -> DataFrame:
     """Per bucket and IP family, the VPs that came to each state from each state or from being ``absent``."""
     return (
-        states.withColumn("from_state", F.coalesce(_neighbouring_state(-1), F.lit("absent")))
+        states.withColumn("ts", F.col("bucket"))
+        .transform(in_periods, look_back=F.col("width"))
+        .withColumn("from_state", F.coalesce(_neighbouring_state(-1, "period"), F.lit("absent")))
+        .transform(without_repeats)
         .groupBy("zone_id", "bucket", "target", "from_state", F.col("state").alias("to_state"))
         .agg(F.count("*").alias("vps"))
     )
