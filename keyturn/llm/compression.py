@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.texts import Fields, Texts, with_text_fields
@@ -22,7 +23,8 @@ class Band(NamedTuple):
     greatest: float
 
 
-# For prose under Zstandard at level 3. Longer texts compress better, and the shortest grow by the frame's header.
+# Wide enough for any prose under Zstandard at level 3, so they find only gross junk: ``fit_bands`` narrows them to a
+# corpus. Longer texts compress better, and the shortest grow by the frame's header.
 PROSE_BANDS = (
     Band(64, 0.50, 1.20),
     Band(256, 0.36, 0.92),
@@ -32,6 +34,12 @@ PROSE_BANDS = (
     Band(1_048_576, 0.12, 0.60),
 )
 
+# Texts are counted in cells of so many steps per doubling of their length, and per unit of their ratio.
+_LENGTH_STEPS = 16
+_RATIO_STEPS = 1000
+# The standard deviation of a normal distribution over its median absolute deviation.
+_NORMAL_SCALE = 1.4826
+
 
 def _ratios(texts: Texts, starts: np.ndarray, ends: np.ndarray, level: int) -> np.ndarray:
     compress, raw = zstandard.ZstdCompressor(level=level, write_content_size=False).compress, memoryview(texts.raw)
@@ -46,6 +54,75 @@ def _outside(ratios: np.ndarray, n_bytes: np.ndarray, bands: Sequence[Band]) ->
     return judged & (ratios < np.interp(at, known, least)), judged & (ratios > np.interp(at, known, greatest))
 
 
+def _histogram(docs: DataFrame, level: int) -> list[np.ndarray]:
+    """The length, as its binary logarithm, the ratio and the number of distinct texts of each cell, by length."""
+
+    def measure(texts: Texts) -> Fields:
+        starts, ends = texts.offsets[:-1], texts.offsets[1:] - 1
+        return {"n_bytes": ends - starts, "ratio": _ratios(texts, starts, ends, level)}
+
+    texts = docs.select("text", F.xxhash64("text").alias("digest"))
+    measured = with_text_fields(texts, measure, "n_bytes long, ratio double")
+    cells = measured.where(F.col("n_bytes") >= PROSE_BANDS[0].n_bytes).select(
+        (F.round(F.log2("n_bytes") * _LENGTH_STEPS) / _LENGTH_STEPS).alias("length"),
+        (F.round(F.col("ratio") * _RATIO_STEPS) / _RATIO_STEPS).alias("ratio"),
+        "digest",
+    )
+    counted = cells.distinct().groupBy("length", "ratio").count().toArrow()
+    return [column.to_numpy() for column in counted.sort_by([("length", "ascending"), ("ratio", "ascending")])]
+
+
+def _length_bins(lengths: np.ndarray, counts: np.ndarray, min_texts: int) -> list[slice]:
+    """Runs of cells, each over at least half a doubling of length and with at least ``min_texts`` texts."""
+    before, bins, start = arrays.offsets_of(counts), [], 0
+    while (enough := np.searchsorted(before, before[start] + min_texts)) < len(before):
+        end = np.searchsorted(lengths, max(lengths[enough - 1], lengths[start] + 0.5 - 1 / _LENGTH_STEPS), "right")
+        bins.append(slice(start, end))
+        start = end
+    return bins
+
+
+def fit_bands(
+    docs: DataFrame, *, below: float = 4.0, above: float = 8.0, min_texts: int = 30, level: int = 3
+) -> tuple[Band, ...]:
+    """Bands from the ratios of all of ``docs``, most of which must be prose. Only hashes and numbers are shuffled.
+
+    For each bin of lengths, the band reaches from ``below`` spreads under the median ratio to ``above`` spreads
+    over it. The spread is the median absolute deviation, scaled to a standard one, which junk hardly moves. There
+    is more room above, where names, numbers and quotations put good text.
+
+    A bin is widened until it has ``min_texts`` texts. Lengths at which the corpus has too few keep ``PROSE_BANDS``.
+    Copies of a text count once, and null, empty and very short texts not at all.
+    """
+    if min_texts < 1:
+        raise ValueError("min_texts must be at least 1")
+    return _bands_of(*_histogram(docs, level), below, above, min_texts)
+
+
+def _bands_of(
+    lengths: np.ndarray, ratios: np.ndarray, counts: np.ndarray, below: float, above: float, min_texts: int
+) -> tuple[Band, ...]:
+    if not (bins := _length_bins(lengths, counts, min_texts)):
+        return PROSE_BANDS
+    # Each step of length has one vote in its bin, or many near copies of one text would pass for the norm.
+    _, steps = np.unique(lengths, return_inverse=True)
+    votes = counts / np.bincount(steps, counts)[steps]
+
+    def medians(values: np.ndarray) -> np.ndarray:
+        return np.array([np.quantile(values[part], 0.5, weights=votes[part], method="inverted_cdf") for part in bins])
+
+    knots, centres = medians(lengths), medians(ratios)
+    deviations = np.abs(ratios - np.interp(lengths, knots, centres))
+    spreads = _NORMAL_SCALE * medians(deviations).clip(1 / _RATIO_STEPS)
+    limits = np.column_stack([centres - below * spreads, centres + above * spreads]).tolist()
+    fitted = [Band(round(2**knot), *pair) for knot, pair in zip(knots, limits, strict=True)]
+
+    def is_covered(length: float) -> bool:
+        return knots[0] <= length <= knots[-1] and np.abs(knots - length).min() <= 1
+
+    return tuple(sorted([*fitted, *(band for band in PROSE_BANDS if not is_covered(np.log2(band.n_bytes)))]))
+
+
 def with_compression_verdict(
     docs: DataFrame,
     bands: Sequence[Band] = PROSE_BANDS,

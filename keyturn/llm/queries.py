@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.joins import join_node_values
-from keyturn.llm.compression import with_compression_verdict
+from keyturn.llm.compression import fit_bands, with_compression_verdict
 from keyturn.llm.decontamination import with_benchmark_passages
 from keyturn.llm.domains import train_domains
 from keyturn.llm.host_reputation import judge_urls
@@ -99,8 +99,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the documents of at least 20 words, at most 30% of them in repeats, that compress like prose."""
-    judged = with_compression_verdict(with_text_statistics(read_table(spark, data_dir, "documents")))
+    """Keep the documents of at least 20 words, at most 30% of them in repeats, that compress like their peers."""
+    docs = read_table(spark, data_dir, "documents")
+    judged = with_compression_verdict(with_text_statistics(docs), fit_bands(docs))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select(
         "doc_id",

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 import zstandard
 
-from keyturn.llm.compression import Band, with_compression_verdict
+from keyturn.llm.compression import PROSE_BANDS, Band, fit_bands, with_compression_verdict
 from keyturn.llm.text_statistics import with_text_statistics
 from tests.llm.support import Writer, documents, in_order
 from tests.support import assert_same_rows
@@ -58,3 +58,22 @@ def test_one_ratio_is_judged_by_the_length_of_its_text(spark):
     bands = [Band(1000, 0.1, 0.9), Band(2000, 0.1, 0.5)]
     verdicts = with_compression_verdict(documents(spark, map(noise, (999, 1000, 2000))), bands)
     assert in_order(verdicts, "compression_verdict") == ["ok", "ok", "incompressible"]
+
+
+def test_fitted_bands_reject_padded_prose_however_often_it_is_copied(spark):
+    writer = Writer(2)
+    prose = [writer.paragraph(writer.random.randint(20, 120)) for _ in range(400)]
+    # Prose padded with symbols, made up for the test.
+    junk = [" $$$ ".join(writer.words(count)) for count in (250, 350, 450)]
+    bands = fit_bands(documents(spark, prose + junk))
+    verdicts = in_order(with_compression_verdict(documents(spark, prose + junk), bands), "compression_verdict")
+    assert verdicts[400:] == ["repetitive"] * 3 and verdicts.count("ok") >= 396
+    assert set(in_order(with_compression_verdict(documents(spark, junk)), "compression_verdict")) == {"ok"}
+    assert fit_bands(documents(spark, prose + junk * 200).repartition(5)) == bands
+    other_lengths = documents(spark, [writer.paragraph(count) for count in (2, 5000)])
+    assert in_order(with_compression_verdict(other_lengths, bands), "compression_verdict") == ["ok", "ok"]
+
+
+def test_too_few_texts_leave_the_wide_bands(spark):
+    docs = documents(spark, [None, "", Writer(3).paragraph()])
+    assert fit_bands(docs) == fit_bands(docs.limit(0)) == PROSE_BANDS

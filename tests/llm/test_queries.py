@@ -49,6 +49,12 @@ def test_the_base_rules_match_their_sql_and_compression_keeps_good_documents(spa
     assert all(row.kept or row.base_failed for row in rows if labels.get(row.doc_id, {}).get("quality"))
 
 
+def test_compression_rejects_most_junk_that_the_base_rules_let_through(spark, corpus_dir):
+    rows, labels = queries.compression_verdicts(spark, corpus_dir).collect(), rows_of(corpus_dir, "labels")
+    kept = [row.kept for row in rows if not row.base_failed and labels.get(row.doc_id, {}).get("quality") == 0]
+    assert sum(kept) < len(kept) / 2
+
+
 def test_url_rules_match_their_sql(spark, corpus_dir):
     rows = queries.url_verdicts(spark, corpus_dir).collect()
     assert_same_rows([(*row[:4], row.rule and row.verdict) for row in rows], sql_rows("url_rules", corpus_dir))
