@@ -53,8 +53,7 @@ class TemplateTree:
     """How lines are generalised.
 
     A leaf holds the lines with one number of tokens and the same first ``depth`` tokens. Each token is a field,
-    except that a line of more than ``max_fields`` tokens shares those after the leading ones evenly among its
-    fields. A field's support is the number of lines in the leaf that have the same value there.
+    however long the line. A field's support is the number of lines in the leaf that have the same value there.
 
     A line's own support is the most that ``similarity`` of its fields, masked ones aside, all reach. If that is
     ``min_docs`` or more, the line has a template. Its constants are the fields whose support reaches ``min_docs``
@@ -62,14 +61,13 @@ class TemplateTree:
     """
 
     depth: int = 2
-    max_fields: int = 16
     similarity: float = 0.7
     min_docs: int = 5
     constant_share: float = 0.5
 
     def __post_init__(self) -> None:
-        if not 0 <= self.depth < self.max_fields:
-            raise ValueError("depth must be at least 0 and less than max_fields")
+        if self.depth < 0:
+            raise ValueError("depth must be at least 0")
         if not 0 <= self.constant_share <= 1:
             raise ValueError("constant_share must be from 0 to 1")
 
@@ -79,28 +77,21 @@ class TemplateTree:
         return arrays.within(counts, leading).view(np.int64)
 
     def fields(self, parsed: ParsedLines) -> pa.Array:
-        """For each line, the values of its fields that are not wholly masked."""
-        values, offsets, bounds = self._all_fields(parsed)
-        shown = np.flatnonzero(arrays.list_sums(parsed.tokens != _MASKED, bounds))
-        return arrays.arrow_lists(values[shown], np.searchsorted(shown, offsets))
+        """For each line, the values of its fields that are not masked."""
+        shown = np.flatnonzero(parsed.tokens != _MASKED)
+        return arrays.arrow_lists(self._all_fields(parsed)[shown], np.searchsorted(shown, parsed.offsets))
 
     def pattern(self, line: bytes, constants: list[int]) -> bytes:
         """A line with ``<*>`` for each token that is masked or whose field is not among the ``constants``."""
         parsed = ParsedLines.of(Texts.of(pa.array([line])))
-        values, _, bounds = self._all_fields(parsed)
-        fixed = np.repeat(np.isin(values, constants), np.diff(bounds)) & (parsed.tokens != _MASKED)
+        fixed = np.isin(self._all_fields(parsed), constants) & (parsed.tokens != _MASKED)
         return b" ".join(token if stays else b"<*>" for token, stays in zip(line.split(), fixed, strict=True))
 
-    def _all_fields(self, parsed: ParsedLines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A 32-bit hash of each field's place and tokens, each line's first field, and each field's first token."""
+    def _all_fields(self, parsed: ParsedLines) -> np.ndarray:
+        """A 32-bit hash of each token and its place in its line."""
         counts = np.diff(parsed.offsets)
-        n_fields = np.minimum(counts, self.max_fields)
-        offsets = arrays.offsets_of(n_fields)
-        line, place = arrays.owners_of(offsets), arrays.positions(np.zeros_like(n_fields), n_fields)
-        surplus = (place - self.depth).clip(0) * (counts - n_fields)[line] // (self.max_fields - self.depth)
-        bounds = np.append(parsed.offsets[line] + place + surplus, len(parsed.tokens))
-        values = arrays.mix(arrays.within(place, arrays.list_hashes(parsed.tokens, bounds))).astype(np.int32)
-        return values, offsets, bounds
+        places = arrays.positions(np.zeros_like(counts), counts)
+        return arrays.mix(arrays.within(places, parsed.tokens)).astype(np.int32)
 
 
 def _crowded_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -10,7 +10,7 @@ from tests.support import assert_same_rows
 
 
 def brute_force(texts: list[str], tree: TemplateTree) -> list[str]:
-    """The tree as nested counts, for lines of at most ``max_fields`` tokens."""
+    """The tree as nested counts."""
 
     def shape(line: str) -> tuple:
         masked = tuple(None if re.search("[0-9@]", token) else token for token in line.split())
@@ -47,6 +47,17 @@ def test_the_result_is_that_of_counting_in_one_process(spark):
     assert in_order(remove_template_lines(documents(spark, texts).repartition(3), tree), "text") == expected
 
 
+def test_long_lines_are_judged_token_by_token(spark):
+    writer, tree = Writer(5), TemplateTree()
+    texts = []
+    for length, n_varying in [(60, 5), (17, 5), (200, 55), (60, 18), (60, 19)]:
+        notice, varying = writer.words(length), {2 + n * (length - 2) // n_varying for n in range(n_varying)}
+        for _ in range(6):
+            texts.append(" ".join(writer.words(1)[0] if n in varying else word for n, word in enumerate(notice)))
+    cleaned = in_order(remove_template_lines(documents(spark, texts).repartition(3), tree), "text")
+    assert cleaned == brute_force(texts, tree) == [""] * 24 + texts[24:]
+
+
 def test_names_and_numbers_may_vary_but_prose_that_only_begins_alike_stays(spark):
     writer = Writer(2)
     notice = writer.words(40)
@@ -60,7 +71,7 @@ def test_names_and_numbers_may_vary_but_prose_that_only_begins_alike_stays(spark
     cleaned = remove_template_lines(documents(spark, texts))
     assert in_order(cleaned, "text") == bodies
     assert {(row.n_lines, row.n_removed) for row in cleaned.collect()} == {(5, 3)}
-    long_pattern = " ".join([*notice[:18], *["<*>"] * 3, *notice[20:]])
+    long_pattern = " ".join([*notice[:20], "<*>", *notice[20:]])
     patterns = ["Posted by <*> in the forum on <*>", long_pattern, "Write to <*>"]
     assert_same_rows(recurring_templates(documents(spark, texts)), [(pattern, 6, 0) for pattern in patterns])
 
