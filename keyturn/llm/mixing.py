@@ -1,7 +1,7 @@
 """Resampling a corpus so that domains get chosen shares of its tokens, where a document may be of several domains.
 
 A document of ``t`` tokens with posterior ``p`` over the domains, used ``r`` times on average, gives them
-``r * t * p`` tokens. The rates, from 0 to a limit, minimise the squared gaps between those totals and the targets,
+``r * t * p`` tokens. The rates, never negative, minimise the squared gaps between those totals and the targets,
 each divided by the domain's size. They are found by projected gradient descent with momentum.
 
 A step moves each rate by the document's posterior times one vector of gaps. So a rate follows from the posterior
@@ -30,19 +30,23 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Mixture:
-    """Rates for any document: they begin at ``start`` and follow ``steps``, each a momentum and a vector of gaps."""
+    """Rates for any document: they begin at ``start`` and follow ``steps``, each a momentum and a vector of gaps.
+
+    In the end they are multiplied by ``shrink``, which holds their tokens to the budget.
+    """
 
     model: DomainModel
     start: float
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
+    shrink: float = 1.0
 
     def rates(self, posteriors: np.ndarray) -> np.ndarray:
         rates = previous = np.full(len(posteriors), self.start)
         for momentum, gaps in self.steps:
             moved = rates + momentum * (rates - previous) - posteriors @ gaps
             previous, rates = rates, moved.clip(0, self.max_rate)
-        return rates
+        return self.shrink * rates
 
     def describe(self, texts: Texts) -> Fields:
         n_words, posteriors = self.model.classify(texts)
@@ -77,13 +81,30 @@ def _target_shares(model: DomainModel, weights: Mapping[str, float] | None) -> n
     return shares / shares.sum()
 
 
+def _reachable_shares(memberships: DataFrame, model: DomainModel, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``shares``, except that a domain of which the documents hold mere traces keeps the share that it has.
+
+    That is one to which no document belongs by half, nor by as much as its target. No rates can meet such a target,
+    and chasing it would fill the corpus with copies of the text that has the largest trace.
+    """
+    peaks = memberships.where("tokens > 0").agg(*(F.max(F.col("posterior")[i]) for i in range(len(shares)))).first()
+    if not (absent := np.array(peaks) < np.minimum(shares, 0.5)).any():
+        return shares
+    names = ", ".join(np.array(model.domains)[absent])
+    log.warning("no document is of %s; the other domains share that weight", names)
+    natural = sizes / sizes.sum()
+    if not (others := shares[~absent].sum()):
+        return natural
+    return np.where(absent, natural, shares * natural[~absent].sum() / others)
+
+
 def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
     weights: Mapping[str, float] | None = None,
     *,
     epochs: float = 1.0,
-    max_rate: float = 4.0,
+    max_rate: float = np.inf,
     token_column: str | None = None,
     tolerance: float = 1e-4,
     max_steps: int = 200,
@@ -92,8 +113,11 @@ def fit_mixture(
 
     Domains weigh the same by default, and one that ``weights`` leaves out weighs nothing. Tokens are the words
     between white space, unless ``token_column`` has a count, in which a null is 0. The descent ends when a step
-    moves no domain by more than ``tolerance`` of all tokens. Targets that no rates up to ``max_rate`` can meet
-    are approached as closely as possible, with a warning. Without domains or tokens, all rates are ``epochs``.
+    moves no domain by more than ``tolerance`` of all tokens. Without domains or tokens, all rates are ``epochs``.
+
+    A rare domain is repeated as often as its target takes, unless the caller sets a ``max_rate``. Targets that no
+    rates can meet are approached within the budget, with a warning. A domain that ``docs`` lack leaves its weight
+    to the others, with a warning too.
     """
     mixture = Mixture(model, min(epochs, max_rate), max_rate)
     if not model.domains:
@@ -106,6 +130,7 @@ def fit_mixture(
         sizes = _expected_tokens(memberships, replace(mixture, start=1.0))
         if not (budget := epochs * sizes.sum()):
             return mixture
+        shares = _reachable_shares(memberships, model, shares, sizes)
         scale = np.maximum(sizes, 1e-9 * budget)
         gaps = previous = mixture.start * sizes - budget * shares
         run = 0
@@ -121,7 +146,7 @@ def fit_mixture(
             run = 0 if settled or gaps**2 @ (1 / scale) > previous**2 @ (1 / scale) else run + 1
     if (miss := np.abs(gaps).max() / budget) > 0.01:
         log.warning("%s misses its target by %.1f%% of all tokens", model.domains[np.abs(gaps).argmax()], 100 * miss)
-    return mixture
+    return replace(mixture, shrink=budget / (budget + max(gaps.sum(), 0)))
 
 
 def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

@@ -49,6 +49,19 @@ def test_expected_and_drawn_tokens_meet_the_targets(corpus, model):
     assert drawn == Counter((row.doc_id, copy + 1) for row in rows for copy in range(row.copies))
 
 
+def test_a_domain_with_a_hundredth_of_the_tokens_meets_its_target(spark, model):
+    docs = documents(spark, [" ".join(WRITERS[name].words(40)) for name in ["news"] * 96 + ["talk"] * 3 + ["code"]])
+    rows = with_rates(docs, fit_mixture(docs, model)).collect()
+    assert domain_tokens(rows, "rate") == pytest.approx([4000 / 3] * 3, rel=1e-3)
+
+
+def test_a_domain_that_the_corpus_lacks_leaves_its_budget_to_the_others(spark, model, caplog):
+    docs = documents(spark, [*(" ".join(WRITERS[name].words(10)) for name in ["news"] * 90 + ["talk"] * 10), ""])
+    rows = with_rates(docs, fit_mixture(docs, model)).collect()
+    assert domain_tokens(rows, "rate") == pytest.approx([0, 500, 500], abs=1)
+    assert max(row.rate for row in rows) < 6 and "no document is of code" in caplog.text
+
+
 def test_an_impossible_target_ends_at_the_least_squares_optimum_within_the_bounds(corpus, model, caplog):
     docs = corpus.withColumn("tokens", F.length("text"))
     mixture = fit_mixture(docs, model, {"code": 8, "talk": 2}, max_rate=3, token_column="tokens", tolerance=1e-5)
