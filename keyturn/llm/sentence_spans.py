@@ -20,12 +20,13 @@ _CLOSERS = np.frombuffer(byte_class(rb"[\"')\]]"), bool)
 
 @dataclass
 class Sentences:
-    """The sentences of a batch, with the hash and the number of each one's words."""
+    """The sentences of a batch, with the hash and the number of each one's words, and the hash of every word."""
 
     pieces: Pieces
     hashes: np.ndarray
     n_words: np.ndarray
     lines: np.ndarray
+    word_hashes: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts) -> Sentences:
@@ -37,7 +38,7 @@ class Sentences:
         bounds = np.flatnonzero(opens)
         pieces = Pieces(texts, words.starts[bounds[:-1]], words.ends[bounds[1:] - 1])
         lines = np.searchsorted(line_ends, pieces.starts)
-        return cls(pieces, arrays.list_hashes(words.hashes, bounds), np.diff(bounds), lines)
+        return cls(pieces, arrays.list_hashes(words.hashes, bounds), np.diff(bounds), lines, words.hashes)
 
     def without(self, removed: np.ndarray) -> pa.Array:
         """The texts without some sentences and the space that parted them, and without the lines left empty."""
@@ -60,11 +61,16 @@ class SpanRule:
 
     A run needs ``sentences`` sentences with ``min_words`` words between them. One of ``long_words`` words is
     long enough however few sentences it has.
+
+    A passage of ``passage_words`` words may begin and end inside sentences, and so hold no such run. Each whole
+    sentence in it has at least half of the other words on one side, so a sentence is also a span together with that
+    many words before it, or after it. Those words only have to match, and are not cut with it.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    passage_words: int = 50
 
     def _shortest_from_each(self, n_words: np.ndarray) -> np.ndarray:
         """For each sentence, the length of the shortest long-enough run that begins with it."""
@@ -72,7 +78,23 @@ class SpanRule:
         enough, plenty = (np.searchsorted(before, before[:-1] + n) - firsts for n in (self.min_words, self.long_words))
         return np.minimum(np.maximum(enough, self.sentences), plenty).clip(1)
 
-    def spans(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def spans(self, sentences: Sentences) -> tuple[np.ndarray, ...]:
+        """The first sentence, the end and the hash of every span. Equal spans come in the order of the text."""
+        kinds = self._runs(sentences), *(self._in_context(sentences, before) for before in (True, False))
+        return tuple(map(np.concatenate, zip(*kinds, strict=True)))
+
+    def _in_context(self, sentences: Sentences, before: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start, end and hash of each sentence with the words on one side of it, if its text has enough."""
+        bounds, pieces = arrays.offsets_of(sentences.n_words), sentences.pieces
+        context = (self.passage_words - sentences.n_words + 1).clip(0) // 2
+        starts, ends = (bounds[:-1] - context, bounds[:-1]) if before else (bounds[1:], bounds[1:] + context)
+        text_bounds = bounds[pieces.offsets]
+        inside = np.flatnonzero((starts >= text_bounds[pieces.owners]) & (ends <= text_bounds[pieces.owners + 1]))
+        own, beside = sentences.hashes[inside], arrays.run_hashes(sentences.word_hashes, starts[inside], ends[inside])
+        hashes = arrays.within(beside, own) if before else arrays.within(own, beside)
+        return inside, inside + 1, hashes.view(np.int64)
+
+    def _runs(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and hash of the shortest runs that begin, or end, with each sentence of a text.
 
         Between them they cover every sentence of any long-enough run without reaching outside it.

@@ -46,6 +46,18 @@ def test_a_passage_stays_where_it_came_first_and_the_text_around_it_keeps_its_li
     assert in_order(cleaned, "n_removed") == [0, 4, 4, 4, 4, 4, 4, 0]
 
 
+def test_a_passage_that_begins_and_ends_inside_sentences_loses_its_whole_ones(spark):
+    writer, texts, expected = Writer(5), [], []
+    for counts in [(1,), (12,), (39,), (15, 16), (4, 5, 6)]:
+        for n_before in range(1, 50 - sum(counts)):
+            head, tail = " ".join(writer.words(n_before)), " ".join(writer.words(50 - sum(counts) - n_before))
+            whole = " ".join(map(writer.sentence, counts))
+            first, later = (f"{mark}{len(texts)}" for mark in "AB")
+            texts += [f"{mark} {head}. {whole} {tail} {mark}." for mark in (first, later)]
+            expected += [texts[-2], f"{later} {head}. {tail} {later}."]
+    assert in_order(remove_repeated_spans(documents(spark, texts).repartition(3)), "text") == expected
+
+
 def test_short_sentences_may_repeat_and_one_very_long_one_may_not(spark):
     long = Writer(3).sentence(60)
     cleaned = remove_repeated_spans(documents(spark, [f"Yes. No. Maybe. {mark} {long}" for mark in ("A.", "B.")]))
