@@ -10,12 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.sampling import draw, with_texts
-from keyturn.llm.texts import ALPHANUMERIC, TEXT_BITS, Fields, Texts, hash_sets, with_text_fields
+from keyturn.llm.texts import ALPHANUMERIC, TEXT_BITS, Fields, Texts, hash_sets, rows_from_texts, with_text_fields
 from keyturn.sources.scratch import materialize, scratch_block
 
 # A word also counts by its first so many bytes, so that inflected forms of an insult support each other.
@@ -81,11 +83,16 @@ def minimise_risk(
     This is gradient descent with Adam's step sizes, which shrink to nothing over the ``steps``. ``penalties``
     are each feature's price per unit of weight.
     """
-    owners = arrays.owners_of(offsets)
+    holders = arrays.owners_of(offsets)[np.argsort(features, kind="stable")]
+    counts = np.bincount(features, minlength=len(penalties))
+    bounds = arrays.offsets_of(counts)
     parameters, mean, square = np.zeros((3, len(penalties) + 1))
     for step in range(1, steps + 1):
-        slopes = risk_gradient(arrays.list_sums(parameters[features], offsets) + parameters[-1], confirmed, prior)
-        gradient = np.append(np.bincount(features, slopes[owners], len(penalties)) + penalties, slopes.sum())
+        used = np.flatnonzero(parameters[:-1])
+        touched = holders[arrays.positions(bounds[used], bounds[used + 1])]
+        margins = np.bincount(touched, np.repeat(parameters[used], counts[used]), len(confirmed)) + parameters[-1]
+        slopes = risk_gradient(margins, confirmed, prior)
+        gradient = np.append(arrays.list_sums(slopes[holders], bounds) + penalties, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -94,30 +101,64 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _term_counts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """In how many of all the documents each term is, and how many documents there are."""
+
+    def count(texts: Texts) -> tuple[np.ndarray, Fields]:
+        terms, counts = np.unique(hash_sets(*_terms(texts), len(texts))[0], return_counts=True)
+        return np.zeros_like(counts), {"term": terms.view(np.int64), "n": counts}
+
+    named = docs.select("doc_id", F.col("text").cast("string")).dropna(subset="doc_id")
+    ids = materialize(named.groupBy("doc_id").count())
+    repeated = materialize(ids.where("count > 1"))
+    least = named.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.min("text"))
+    texts = named.join(repeated, "doc_id", "anti").union(least).select("text")
+    counts = rows_from_texts(texts, count, "term long, n long")
+    return counts.groupBy("term").agg(F.sum("n").alias("in_unlabelled")), ids.count()
+
+
 def _evidence(n_confirmed: int, n_unlabelled: int) -> Column:
     """By how many standard errors a term is commoner in confirmed texts than in unlabelled ones."""
-    confirmed, unlabelled = F.count_if("confirmed"), F.count_if(~F.col("confirmed"))
+    confirmed, unlabelled = F.col("in_confirmed"), F.col("in_unlabelled")
     # The arcsine of the root of a share has the same variance whatever the share.
     gap = F.asin(F.sqrt(confirmed / n_confirmed)) - F.asin(F.sqrt((unlabelled + 1) / (n_unlabelled + 1)))
     return 2 * gap / (1 / n_confirmed + 1 / n_unlabelled) ** 0.5
 
 
+def _greatest_pull(n_confirmed: int, n_unlabelled: int, prior: float) -> Column:
+    """The most by which ``risk_gradient`` can favour a term, given that the sigmoid's slope is at most a quarter."""
+    confirmed, unlabelled = F.count_if("confirmed") / n_confirmed, F.count_if(~F.col("confirmed")) / n_unlabelled
+    return F.greatest(2 * prior * confirmed, unlabelled) / 4
+
+
+def _features(terms: np.ndarray) -> Column:
+    """The places in the ascending ``terms`` of those that an example has."""
+
+    def look_up(lists: pa.Array) -> pa.Array:
+        values, offsets = arrays.flat_lists(lists)
+        places = pc.index_in(values, pa.array(terms))
+        known = np.flatnonzero(places.is_valid())
+        return arrays.arrow_lists(places.drop_null(), np.searchsorted(known, offsets))
+
+    return F.arrow_udf(look_up, "array<int>")("terms")
+
+
 def train_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
     prior: float,
     *,
     max_examples: int = 10_000,
-    max_terms: int = 512,
     penalty: float = 0.1,
     steps: int = 400,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, and from all of ``docs`` as unlabelled text.
 
-    ``prior`` is the share of ``docs`` believed to be toxic. At most ``max_examples`` documents of either kind
-    are used, chosen by hash. Spark finds the ``max_terms`` words and stems that most set the confirmed ones
-    apart, so at most ``2 * max_examples * max_terms`` entries are collected for the fit. ``penalty`` scales the
-    price of a term's weight, which is the higher the weaker the evidence for that term.
+    ``prior`` is the share of ``docs`` believed to be toxic. The risk is estimated on at most ``max_examples``
+    documents of either kind, chosen by hash. ``penalty`` scales the price of a term's weight, which is the higher
+    the weaker the evidence for that term, held against its count in all of ``docs``. Every word and stem that is
+    commoner in the confirmed examples can get a weight. Spark leaves out only those priced above anything they
+    could gain, which would stay at 0, and the examples' other terms are collected for the fit.
 
     Rows without an id are not learned from, and repeated rows count once. Without a confirmed document, or
     with a prior of 0 or 1, every text scores the prior.
@@ -133,18 +174,21 @@ def train_toxicity(
         sizes = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
         if not all(sizes) or prior in (0, 1):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log((prior + 1e-9) / (1 - prior + 1e-9)))
+        counts, n_docs = _term_counts(docs)
         evidence = (
             examples.select("confirmed", F.explode("terms").alias("term"))
             .groupBy("term")
-            .agg(_evidence(*sizes).alias("evidence"))
+            .agg(F.count_if("confirmed").alias("in_confirmed"), _greatest_pull(*sizes, prior).alias("pull"))
+            .join(counts, "term")
+            .withColumn("evidence", _evidence(sizes[0], n_docs))
         )
-        cues = evidence.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+        worth_its_price = F.col("pull") * F.col("evidence") ** 3 >= penalty * prior
+        cues = evidence.where("evidence > 0").where(worth_its_price).select("term", "evidence").toArrow()
         terms, strengths = (column.to_numpy() for column in cues.sort_by("term").columns)
-        present = F.array_intersect("terms", F.lit(terms)).alias("terms")
-        matrix = examples.select("confirmed", "doc_id", present).toArrow()
+        matrix = examples.select("confirmed", "doc_id", _features(terms).alias("features")).toArrow()
     matrix = matrix.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
-    found, offsets = arrays.flat_lists(matrix["terms"].combine_chunks())
-    features, penalties = np.searchsorted(terms, found.to_numpy()), penalty * prior / strengths**3
+    found, offsets = arrays.flat_lists(matrix["features"].combine_chunks())
+    features, penalties = found.to_numpy(), penalty * prior / strengths**3
     weights, intercept = minimise_risk(features, offsets, matrix["confirmed"].to_numpy(), prior, penalties, steps)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], intercept)
 

@@ -105,6 +105,17 @@ def test_toxicity_is_learned_without_any_harmless_label(spark):
     assert [score >= 0.5 for score in in_order(score_toxicity(unseen, model), "toxicity")] == [0, 0, 0, 1, 1]
 
 
+def test_every_insult_of_a_large_lexicon_is_learned(spark):
+    writer = Writer(4)
+    # The insults are random letters, made up for the test.
+    lexicon = ["".join(writer.random.choices("bcfghjqwxz", k=9)) for _ in range(150)]
+    texts = [f"{writer.sentence(4)} {lexicon[n % 150] if n < 4500 else ''}" for n in range(22_500)]
+    docs = documents(spark, texts)
+    model = train_toxicity(docs, docs.where("doc_id < 4500"), prior=0.2)
+    unseen = documents(spark, [f"{writer.sentence()} {insult}" for insult in lexicon + [""] * 150])
+    assert [score >= 0.5 for score in in_order(score_toxicity(unseen, model), "toxicity")] == [1] * 150 + [0] * 150
+
+
 def test_without_a_confirmed_document_every_text_scores_the_prior(graded):
     docs, _ = graded
     scores = in_order(score_toxicity(docs, train_toxicity(docs, docs.limit(0), prior=0.2)), "toxicity")
