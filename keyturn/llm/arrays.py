@@ -131,5 +131,16 @@ def listed(owned: np.ndarray, lists: pa.Array) -> np.ndarray:
     return pc.is_in(owned, pa.array(within(owners_of(offsets), values.to_numpy()))).to_numpy(zero_copy_only=False)
 
 
+def joined_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each node the least one that it reaches, from those so far and the two rows of ``ends`` of more links."""
+    roots = roots.copy()
+    while (ends := roots[ends]).size:
+        ends = ends[:, ends[0] != ends[1]]
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)

@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, each applied to a whole table of a data folder.
 
 The folder holds ``documents (doc_id, text, lang, source, n_chars)``, ``labels (doc_id, quality, toxic)``,
-``benchmark (item_id, text)`` and ``pages (page_id, url, html)``, each as ``<name>.parquet``.
+``benchmark (item_id, text)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``, each as
+``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from keyturn.joins import join_node_values
 from keyturn.llm.compression import fit_bands, with_compression_verdict
 from keyturn.llm.decontamination import with_benchmark_passages
 from keyturn.llm.domains import train_domains
+from keyturn.llm.embedding_duplicates import embedding_groups
 from keyturn.llm.host_reputation import judge_urls
+from keyturn.llm.inverted_index import Bm25, build_index
+from keyturn.llm.lexical_search import search
 from keyturn.llm.line_templates import remove_template_lines
 from keyturn.llm.minhash import MinHash
 from keyturn.llm.mixing import Mixture, fit_mixture, with_rates
@@ -163,3 +167,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25 with a k1 of 1.2 and a b of 0.25."""
+    index = build_index(read_table(spark, data_dir, "documents"), Bm25(k1_tenths=12, b_percent=25))
+    return search(index, read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links and its group of near duplicates, at a cosine of 0.95."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), threshold=0.95)

@@ -67,11 +67,5 @@ def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while gathered := list(islice(batches, _BATCHES_PER_FOREST)):
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(gathered).columns])
         nodes, ends = np.unique(ends, return_inverse=True)
-        roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-        while ends.size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        roots = arrays.joined_roots(np.arange(len(nodes)), ends.reshape(2, -1))
         yield pa.record_batch({"higher": nodes, "lower": nodes[roots]})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from itertools import product
+from pathlib import Path
 from random import Random
 
 import duckdb
@@ -46,6 +47,6 @@ def in_order(rows: DataFrame, column: str) -> list:
 
 def sql_rows(name: str, data_dir: str) -> list[tuple]:
     with duckdb.connect(config={"threads": 2}) as database:
-        for table in ("documents", "benchmark", "pages"):
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(definition(name)).fetchall()

@@ -37,7 +37,15 @@ def is_held_out(doc_id: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_components, queries.benchmark_contamination])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.near_duplicate_components,
+        queries.benchmark_contamination,
+        queries.benchmark_rankings,
+        queries.embedding_components,
+    ],
+)
 def test_a_query_matches_its_sql(spark, corpus_dir, query):
     assert_same_rows(query(spark, corpus_dir), sql_rows(query.__name__, corpus_dir))
 
