@@ -28,10 +28,14 @@ def downloaded_results(workspace: Workspace, folder: str | None = None) -> DataF
     return results_in_lines(workspace, result_files.read_lines(spark.read, folder))
 
 
-def results_in_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """The usable results in downloaded lines. Bad lines and unusable results are added to ``unusable_text``."""
+def results_in_lines(workspace: Workspace, lines: DataFrame, label: str | None = None) -> DataFrame:
+    """The usable results in downloaded lines. Bad lines and unusable results are added to ``unusable_text``.
+
+    A stream reads each file once, so the ``label`` of its batch spares it the comparison with what is kept already.
+    """
     parsed, kept = materialize(result_files.parse_lines(lines)), workspace.unusable_text
-    kept.append(absent_from(result_files.unusable_text(parsed), kept.read(), kept.schema.names))
+    unusable = result_files.unusable_text(parsed)
+    kept.append(unusable if label else absent_from(unusable, kept.read(), kept.schema.names), label)
     return result_files.usable_results(parsed)
 
 
@@ -66,7 +70,7 @@ def latest_result_time(workspace: Workspace, starts: DataFrame) -> int:
 
 def fetch_starts(workspace: Workspace, registry: DataFrame) -> DataFrame:
     """``registry`` with where a fetch of each measurement would start now; see ``with_fetch_start``."""
-    return materialize(with_fetch_start(registry, workspace.store.latest_times()))
+    return materialize(with_fetch_start(registry, workspace.store.latest_times(workspace.measurements())))
 
 
 def fetch_missing(
@@ -91,4 +95,4 @@ def fetch_missing(
         return extract(workspace, results_due(results, starts, stop), lambda observations: observations)
 
     _, offered = side_by_side(workspace.spark, import_given, read_due)
-    return store.table.append(store.lacking(offered, scope.goals, msm_ids))
+    return store.add_fetched(offered, scope.goals, msm_ids)

@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.functions.bloom import might_contain
 from keyturn.sources.filesystem import input_bytes
 from keyturn.sources.scratch import materialize
 
 # Parquet can hold in four bytes a row that takes 64 in memory.
 _EXPANSION = 16
+# Over so many tasks are the rows of one key dealt.
+SALTS = 16
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -44,13 +47,18 @@ def as_broadcast(lookup: DataFrame) -> tuple[DataFrame, bool]:
     return F.broadcast(lookup), True
 
 
+def with_stored_salt(facts: DataFrame, salts: int) -> DataFrame:
+    """Tell ``join_lookup`` to go by the column ``salt`` of ``facts``, which has values from 0 up to ``salts``."""
+    return facts.withMetadata("salt", {"salts": salts})
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    salts: int = 16,
+    salts: int = SALTS,
     bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which one key may hold a large share of the rows, to a much smaller ``lookup``.
@@ -59,16 +67,37 @@ def join_lookup(
     rows of each key are dealt over the copies by the hash of ``spread_by``. Both sides then come straight
     from a shuffle, which lets adaptive execution split any partition that is still too large. ``bounded_by``
     is a table that is known to have at least as many rows as the lookup, and can be checked in its place.
+
+    Facts that are bucketed by ``keys`` and a stored salt are not shuffled at all; see ``with_stored_salt``.
     """
+    stored_salts = "salt" in facts.columns and facts.schema["salt"].metadata.get("salts")
     known_small = bounded_by is not None and fits_broadcast(bounded_by)
     lookup, small = (F.broadcast(lookup), True) if known_small else as_broadcast(lookup)
     if small:
-        return facts.join(lookup, list(keys), how)
-    dealt = facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return (facts.drop("salt") if stored_salts else facts).join(lookup, list(keys), how)
+    dealt = facts if stored_salts else facts.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit((stored_salts or salts) - 1))))
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def without_listed(facts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The facts that agree with no row of ``listed`` in its columns, where few of them do.
+
+    If ``listed`` is too large to broadcast, a Bloom filter of it clears nearly all other facts where they lie. Only
+    the possible matches are shuffled and compared.
+    """
+    listed, small = as_broadcast(listed)
+    if small:
+        return facts.join(listed, listed.columns, "left_anti")
+    # From a generator, so that the hash is not computed again for each of the filter's bits.
+    hashed = facts.withColumn("key_hash", F.explode(F.array(F.xxhash64(*listed.columns))))
+    suspect = might_contain(listed, F.col("key_hash"))
+    # With the hash among its keys, the join cannot be moved below the filter.
+    keyed = listed.withColumn("key_hash", F.xxhash64(*listed.columns))
+    cleared = hashed.where(suspect).join(keyed, keyed.columns, "left_anti")
+    return cleared.unionByName(hashed.where(~suspect)).drop("key_hash")
+
+
 def join_node_values(edges: DataFrame, values: DataFrame, node: str, other_end: str, how: str = "inner") -> DataFrame:
     """``join_lookup`` for a graph, whose nodes are nearly as many as its edges and so are copied only twice."""
     return join_lookup(edges, values, [node], [other_end], how, salts=2)

@@ -18,27 +18,6 @@ _TIERS = 32
 _FLOOR_SLOTS = 1 << 18
 
 
-def stored_extent(measurements: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per measurement, its ``stored_rows`` since registration and their latest time, its ``mark``."""
-    registered = measurements.select(*MEASUREMENT_KEY, F.col("ts").alias("registered_ts"))
-    counted = stored.withColumn("rows", F.lit(1))
-    if not fits_broadcast(registered):
-        # The join will shuffle, so it gets one row per second, however many probes answered in it.
-        counted = stored.groupBy(*MEASUREMENT_KEY, "ts").agg(F.count("*").alias("rows"))
-    extent = (
-        join_lookup(counted, registered, MEASUREMENT_KEY, ["ts"])
-        .where(F.col("ts") >= F.col("registered_ts"))
-        .groupBy("msm_id")
-        .agg(F.max("ts").alias("mark"), F.sum("rows").alias("stored_rows"))
-    )
-    return measurements.select("msm_id").join(extent, "msm_id", "left").fillna(0, "stored_rows")
-
-
-def latest_times(stored: DataFrame, inherited: bool) -> DataFrame:
-    """The latest ``ts`` per measurement, noting whether the rows came with the input or were fetched here."""
-    return stored.groupBy(MEASUREMENT_KEY).agg(F.max("ts").alias("ts"), F.lit(inherited).alias("inherited"))
-
-
 def with_fetch_start(registry: DataFrame, latest: DataFrame) -> DataFrame:
     """Add each measurement's ``mark`` and ``fetch_from``: shortly before the mark, or else its registration.
 
@@ -47,7 +26,7 @@ def with_fetch_start(registry: DataFrame, latest: DataFrame) -> DataFrame:
     """
     registered = F.col("registered_ts")
     ends = latest.groupBy(MEASUREMENT_KEY).agg(
-        F.max("ts").alias("latest"), F.max(F.when(F.col("inherited"), F.col("ts"))).alias("latest_inherited")
+        F.max("last_ts").alias("latest"), F.max(F.when(F.col("inherited"), F.col("last_ts"))).alias("latest_inherited")
     )
     mark = F.when(F.col("latest") >= registered, F.col("latest"))
     floor = F.when(F.col("latest_inherited") >= registered, None).otherwise(registered)

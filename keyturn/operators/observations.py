@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import bucket_start, first_and_last, midnight
-from keyturn.joins import fits_broadcast, join_lookup
+from keyturn.joins import fits_broadcast, join_lookup, without_listed
 from keyturn.model import (
     ANALYSIS_KEY,
     DAY_S,
@@ -18,6 +18,7 @@ from keyturn.model import (
     TRUST_CHAIN,
 )
 from keyturn.operators.exclusions import ENTRY, entries
+from keyturn.sources.schemas import PAYLOAD
 
 _FITS_GOAL = f"""
     monitoring_goal IN {DELAY_GOALS} AND query_type IN {RECORD_TYPES} AND key_tag IS NOT NULL
@@ -32,7 +33,14 @@ def _registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
 
 def not_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The rows from VPs that their zone does not exclude."""
-    return rows.join(exclusions if fits_broadcast(exclusions) else entries(exclusions), ENTRY, "left_anti")
+    if fits_broadcast(exclusions):
+        return rows.join(exclusions, ENTRY, "left_anti")
+    return without_listed(rows, entries(exclusions))
+
+
+def fitting_their_goal(observations: DataFrame) -> DataFrame:
+    """The rows with the query type, target and payload that their goal asks for."""
+    return observations.where(_FITS_GOAL)
 
 
 def accepted_observations(observations: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def accepted_observations(observations: DataFrame, exclusions: DataFrame) -> Dat
     Those that show a key gain its ``key_class``: a DNSKEY's flags as text, or ``DS`` if there are none.
     """
     key_class = F.expr(f"if(monitoring_goal = '{TRUST_CHAIN}', NULL, coalesce(string(flags), 'DS'))")
-    return not_excluded(observations.where(_FITS_GOAL), exclusions).withColumn("key_class", key_class)
+    return not_excluded(fitting_their_goal(observations), exclusions).withColumn("key_class", key_class)
 
 
 def usable_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -76,13 +84,13 @@ def bucketed_observations(typed_rows: DataFrame, registry: DataFrame, exclusions
 
 def _origins(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
     """The origins that matter. A width that divides a day gives the same buckets from any midnight."""
-    uneven, rows = registry.where(f"{DAY_S} % width != 0"), typed_rows.where(_FITS_GOAL)
+    uneven, rows = registry.where(f"{DAY_S} % width != 0"), fitting_their_goal(typed_rows)
     if fits_broadcast(uneven):
         # Spark moves a semi-join down to the scan, so other measurements' rows cost next to nothing.
         rows = rows.join(F.broadcast(uneven), "msm_id", "left_semi")
     else:
-        # The join will shuffle, so it gets only each VP's first row.
-        rows = rows.groupBy(*MEASUREMENT_KEY, "vp").agg(F.min("ts").alias("ts"))
+        # The join will sort, and may shuffle, so it gets only each VP's first row.
+        rows = rows.groupBy(rows.drop("ts", *PAYLOAD.names).columns).agg(F.min("ts").alias("ts"))
     accepted = not_excluded(_registered(rows, uneven), exclusions)
     return accepted.groupBy(ANALYSIS_KEY).agg(midnight(F.min("ts")).alias("origin"))
 

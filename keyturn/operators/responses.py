@@ -143,10 +143,10 @@ def read_responses(tagged_results: DataFrame) -> DataFrame:
     )
 
 
-def return_codes(tagged_results: DataFrame) -> DataFrame:
-    """The observations in trust-chain results, keeping the registry's columns. Faulty responses are dropped."""
+def return_codes(responses: DataFrame) -> DataFrame:
+    """The observations in trust-chain responses, keeping the registry's columns. Faulty responses are dropped."""
     payload = {name: F.lit(None).cast("int") for name in ("flags", "key_tag")}
-    addressed = split_responses(tagged_results).dropna(subset=["abuf", "dst_addr"])
+    addressed = responses.dropna(subset=["abuf", "dst_addr"])
     sound = addressed.withColumn("message", parse_return_code(from_base64(F.col("abuf")))).dropna(subset="message")
     return sound.withColumns({**payload, "return_code": return_code_name(F.col("message.rcode"))})
 

@@ -7,7 +7,9 @@ the columns that tell one report from another.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +55,6 @@ def outcome_counts(observations: DataFrame, report: Sequence[str], *also: Column
     return observations.groupBy(*report, *VP_BUCKET).agg(*counts, *also)
 
 
-def sum_outcomes(counts: DataFrame, report: Sequence[str]) -> DataFrame:
-    """Combine ``outcome_counts`` that were taken over separate parts of the data."""
-    return counts.groupBy(*report, *VP_BUCKET).agg(*(F.sum(outcome).alias(outcome) for outcome in OUTCOMES))
-
-
 def outcome_times(observations: DataFrame, report: Sequence[str]) -> DataFrame:
     """Per bucket, target and VP, the last time of each of ``OUTCOMES``; null if it never had that one."""
     times = (F.max(F.when(is_outcome(name), F.col("ts"))).alias(name) for name in OUTCOMES)
@@ -74,14 +71,17 @@ def latest_outcomes(times: DataFrame, report: Sequence[str]) -> DataFrame:
     return times.groupBy(*report, *VP_BUCKET).agg(*map(is_latest, OUTCOMES))
 
 
-def classify(counts: DataFrame) -> DataFrame:
-    """Add the ``state`` that a row of ``outcome_counts`` amounts to."""
+def state_of(had: Callable[[str], Column]) -> Column:
+    """The state of a VP, from whether it ``had`` each of the ``OUTCOMES``."""
+    state = F.when(F.lit(False), None)
+    for name, outcomes in STATE_OUTCOMES.items():
+        state = state.when(reduce(and_, (had(each) if each in outcomes else ~had(each) for each in OUTCOMES)), name)
+    return state.otherwise("inconsistent")
 
-    def had_just(outcomes: set[str]) -> str:
-        return " AND ".join(f"{name} > 0" if name in outcomes else f"{name} = 0" for name in OUTCOMES)
 
-    cases = " ".join(f"WHEN {had_just(outcomes)} THEN '{state}'" for state, outcomes in STATE_OUTCOMES.items())
-    return counts.withColumn("state", F.expr(f"CASE {cases} ELSE 'inconsistent' END"))
+def classify(counts: DataFrame) -> DataFrame:
+    """Add the ``state`` that a row of ``outcome_counts`` amounts to."""
+    return counts.withColumn("state", state_of(lambda outcome: F.col(outcome) > 0))
 
 
 def vp_states(observations: DataFrame, report: Sequence[str] = ZONE_REPORT) -> DataFrame:

@@ -14,15 +14,13 @@ from keyturn.functions.shares import percent
 from keyturn.functions.times import utc_date
 from keyturn.model import IP_FAMILIES, STATES
 from keyturn.operators.running import in_periods, without_repeats
-from keyturn.operators.trust import POLLS_PER_BUCKET, classified_total, count_states
+from keyturn.operators.trust import classified_total, count_states
 
 RESOLVER = ["zone_id", "target", "vp"]
 
 # A bucket is alarming if its bogus share is this many points above that of this many buckets before it.
 ALERT_POINTS = 10
 BASELINE_BUCKETS = 3
-# A live warning looks for those among this many buckets, and does without a baseline if there is none.
-BASELINE_REACH = 12
 
 
 def _neighbouring_state(offset: int, *within: str) -> Column:
@@ -69,7 +67,7 @@ def _with_baseline(totals: DataFrame) -> DataFrame:
     return totals.withColumns({f"was_{name}": F.sum(name).over(earlier) for name in ("bogus", "total")})
 
 
-def _compared(totals: DataFrame) -> DataFrame:
+def against_baseline(totals: DataFrame) -> DataFrame:
     """Add ``bogus_share``, ``baseline_share``, and whether the one ``jumped`` above the other."""
     # Cross-multiplied in decimals, so that a jump of exactly the threshold is not lost to floating point.
     bogus, total, was_bogus, was_total = (
@@ -89,42 +87,10 @@ def bogus_jumps(totals: DataFrame, new_keys: DataFrame) -> DataFrame:
     alert = ["zone_id", "target", "bucket", "total", "bogus_share", "baseline_share"]
     changes = new_keys.groupBy("zone_id").agg(F.collect_set("first_published").alias("changes"))
     earlier = F.filter("changes", lambda change: change < F.col("bucket") + F.col("width"))
-    jumps = _compared(_with_baseline(totals.where(F.col("total") > 0))).where("jumped")
+    jumps = against_baseline(_with_baseline(totals.where(F.col("total") > 0))).where("jumped")
     return jumps.join(changes, "zone_id", "left").select(*alert, F.array_max(earlier).alias("changed_ts"))
 
 
-def early_verdicts(totals_by_poll: DataFrame) -> DataFrame:
-    """Each poll with its shares, and an ``event`` if its bucket began (``raised``) or ceased to look alarming.
-
-    ``totals_by_poll`` has each bucket's ``family_totals`` as they stood after each ``poll``.
-    """
-    family_bucket, bucket, width = ["zone_id", "bucket", "target"], F.col("bucket"), F.col("width")
-    recent = F.slice(F.sort_array(F.collect_list("earlier"), asc=False), 1, BASELINE_BUCKETS)
-    baselines = (
-        totals_by_poll.where((F.col("poll") == POLLS_PER_BUCKET) & (F.col("total") > 0))
-        .withColumn("earlier", F.struct("bucket", "bogus", "total"))
-        .withColumn("bucket", F.explode(F.sequence(bucket + width, bucket + BASELINE_REACH * width, width)))
-        .groupBy(family_bucket)
-        .agg(F.inline(recent).alias("earlier_bucket", "bogus", "total"))
-        .groupBy(family_bucket)
-        .agg(F.sum("bogus").alias("was_bogus"), F.sum("total").alias("was_total"))
-    )
-    above_zero = F.col("bogus") * 100 >= F.col("total") * ALERT_POINTS
-    was_alarming = F.lag("alarming", 1, False).over(Window.partitionBy(family_bucket).orderBy("poll"))
-    event = F.when(F.col("alarming") & ~was_alarming, "raised").when(was_alarming & ~F.col("alarming"), "withdrawn")
-    return (
-        _compared(totals_by_poll.join(baselines, family_bucket, "left"))
-        .withColumn("alarming", (F.col("total") > 0) & F.coalesce("jumped", above_zero))
-        .select(
-            *family_bucket,
-            "poll",
-            (bucket + F.ceil(F.col("poll") * width / POLLS_PER_BUCKET)).alias("as_of_ts"),
-            event.alias("event"),
-            *("total", "bogus_share", "baseline_share"),
-        )
-    )
-
-
 def probe_outcomes(states: DataFrame) -> DataFrame:
     """Per zone and bucket, what the probes experience, given that a client tries its other resolvers."""
     outcome = (

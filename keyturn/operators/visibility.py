@@ -51,6 +51,20 @@ def key_counts(observations: DataFrame, report: Sequence[str]) -> DataFrame:
     )
 
 
+def add_counts(counts: DataFrame, gains: DataFrame, report: Sequence[str]) -> DataFrame:
+    """``key_counts`` with the further ``probes`` of ``gains``, where a row without a tag has its cell's responders."""
+    cell = Window.partitionBy(*report, *CELL)
+    gained = F.sum(F.when(F.col("key_tag").isNull(), F.col("probes")).otherwise(0)).over(cell)
+    return (
+        counts.unionByName(gains.withColumn("responders", F.lit(0)))
+        .repartition(*report, *CELL)
+        .groupBy(*report, *CELL, "key_tag")
+        .agg(F.sum("probes").alias("probes"), F.max("responders").alias("responders"))
+        .withColumn("responders", F.max("responders").over(cell) + gained)
+        .dropna(subset="key_tag")
+    )
+
+
 def reported_keys(counts: DataFrame) -> DataFrame:
     """The rows of ZSKs, KSKs and DS records."""
     return counts.where(F.col("key_class").isin(*KEY_ROLES))

@@ -48,15 +48,16 @@ def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
     Rows whose payload cannot be read are kept unchanged in ``unreadable_rows``.
     """
     store = Workspace(spark, data_dir, work_dir).store
-    store.import_given()
-    return store.given_rows()
+    was_empty = not store.table.exists()
+    added = store.import_given()
+    return added.select(TYPED_ROW.names) if was_empty else store.given_rows()
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Bring the store up to date, reading each measurement from five minutes before its latest stored row.
 
-    The first run also copies ``measurement_data`` into the store. Returns the added observations. They appear
-    all at once, so a run that is stopped midway cannot move a measurement's mark past rows it did not store.
+    The first run also copies ``measurement_data`` into the store. Returns the added observations. They move
+    marks only once they are all stored, so a run that is stopped midway leaves no gap behind a mark.
     """
     return ingestion.fetch_missing(Workspace(spark, data_dir, work_dir))
 
@@ -81,9 +82,12 @@ def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None =
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Find how far each measurement's results have been stored, and how many rows that is."""
+    """Find how far each measurement's results have been stored, and how many rows that is.
+
+    Each file is summarised once, in ``file_marks``, so a later run in the same workspace reads only new files.
+    """
     workspace = Workspace(spark, data_dir, work_dir)
-    return fetching.stored_extent(workspace.measurements(), workspace.store.all_rows())
+    return workspace.store.extent(workspace.measurements())
 
 
 def export_observations(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

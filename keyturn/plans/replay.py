@@ -36,7 +36,7 @@ def replay_commands(
     journal = Table(spark, workspace.path("replay/journal"), replay.JOURNAL)
     issued = workspace.commands().where(in_range(F.col("issued_ts"), None, until_ts))
     while not (pending := issued.join(journal.read(), "command_id", "left_anti")).isEmpty():
-        label = f"replay-{journal.version + 1}"
+        label = f"replay-{len(journal.batches()) + 1}"
         journal.append(_Replay(workspace, pending, label).run(), label)
     return journal.read()
 
@@ -69,9 +69,9 @@ class _Replay:
 
         side_by_side(
             workspace.spark,
-            lambda: workspace.registry_table.replace(history.select(commands.REGISTRY_COLUMNS), self.label),
+            lambda: workspace.registry_table.replace(history.select(commands.REGISTRY_COLUMNS)),
             lambda: workspace.store.table.append(fetched.drop("fetched"), self.label),
-            lambda: workspace.exclude(findings, self.label),
+            lambda: workspace.exclude(findings),
         )
         return replay.journal_entries(self.log, history, fetched, findings, key_rows.union(trust_rows))
 
@@ -105,5 +105,6 @@ class _Replay:
     ) -> DataFrame:
         """Write the status commands' reports of one kind, and return the ``command_id`` of each of their rows."""
         rows = answers(commands.with_task(self.requests, "status"), replay.with_visibility(observations, findings))
-        reports = ReportTable(self.workspace.spark, self.workspace.path(f"replay/{name}"), ANSWER_ORDER)
-        return reports.append(rows, self.label).select("command_id")
+        recorded = self._record(f"recorded_{name}", rows)
+        ReportTable(self.workspace.spark, self.workspace.path(f"replay/{name}"), ANSWER_ORDER).extend(recorded)
+        return recorded.select("command_id")

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
-from keyturn.functions.times import date_of, in_range, midnight, utc_date
+from keyturn.functions.times import date_of, midnight
 from keyturn.joins import fits_broadcast, join_lookup
-from keyturn.model import DAY_S, GOALS
-from keyturn.sources.filesystem import SharedPath
-from keyturn.sources.schemas import OBSERVATION, TEXT, TYPED_ROW, struct
+from keyturn.model import DAY_S
+from keyturn.sources.schemas import INT, struct
 from keyturn.sources.scratch import materialize
-from keyturn.sources.tables import KeyedTable, Table
+from keyturn.sources.tables import PartitionedTable, any_of, by_date
+
+# So many digests are looked up in the Bloom filters at once. That bounds a scan's filter and never changes a result.
+_NAMED_DIGESTS = 2000
+# A row group that holds none of them is then read in about one case in fifty.
+BLOOM_FILTER_OPTIONS = {
+    "parquet.bloom.filter.enabled#digest": "true",
+    "parquet.bloom.filter.fpp#digest": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#digest": "11",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
+    "parquet.block.row.count.limit": "1000000",
+    "parquet.enable.dictionary#digest": "false",
+}
 
 
 def time_spans(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
@@ -36,37 +49,41 @@ def absent_from(rows: DataFrame, held: DataFrame, columns: Sequence[str]) -> Dat
     return rows.alias("offered").join(held.alias("held"), same, "left_anti")
 
 
-class DatedTable(Table):
-    """A table with a folder per UTC date of its ``time`` column.
+class DatedTable(PartitionedTable):
+    """Rows that are only added to, in a folder per UTC date of their ``time`` and batch, below any ``outer`` ones."""
 
-    Each commit notes its dates, so reading a few days does not even list the commits of other days.
-    """
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "ts", **outer: Column) -> None:
+        super().__init__(spark, path, schema, **outer, **by_date(time))
+        self.time = time
 
-    folder_columns = struct(utc_date=DateType())
+    def batch_folders(self, label: str = "*", **values: Collection[str] | None) -> list[str]:
+        """The folders of the batches whose label matches a glob pattern, in the partitions with ``values``."""
+        return self.folders(f"{self._pattern(**values)}/batch={label}")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "ts") -> None:
-        super().__init__(spark, path, schema)
-        self.time = time
+    def date_folders(self, **values: Collection[str] | None) -> list[str]:
+        return self.folders(self._pattern(**values))
 
-    def between(self, start: int | None, stop: int | None, where: Column | None = None) -> DataFrame:
-        """The rows from ``start`` to ``stop``, both included. ``None`` leaves that end open.
+    def dates(self, start: int | None = None, stop: int | None = None) -> list[str]:
+        """The dates that have rows, of those from the time ``start`` to ``stop``. ``None`` leaves that end open."""
+        first, last = "0" if start is None else date_of(start), "9999-12-31" if stop is None else date_of(stop)
+        held = {folder.rpartition("=")[2] for folder in self.date_folders()}
+        return sorted(date for date in held if first <= date <= last)
 
-        ``where`` is a further condition, which may use the folder columns.
-        """
-        first = "0001-01-01" if start is None else date_of(start)
-        last = "9999-12-31" if stop is None else date_of(stop)
-        commits = [c for c in self.live_commits() if any(first <= date <= last for date in c.notes)]
-        rows = (
-            self._scan(commits, struct(self.schema, self.folder_columns))
-            .where(f"utc_date >= DATE '{first}' AND utc_date <= DATE '{last}'")
-            .where(in_range(F.col(self.time), start, stop))
-        )
-        return (rows if where is None else rows.where(where)).select(self.schema.names)
+    def read(self, **values: Collection[str] | None) -> DataFrame:
+        """All rows, or those of the partitions with ``values``. No other partition is even listed."""
+        return self.rows_in(self.date_folders(**values))
 
-    def within(self, spans: DataFrame, where: Column | None = None) -> DataFrame:
-        """The rows that lie in one of the ``time_spans`` and meet ``where``. Only the spans' own days are read."""
-        rows = self._scan_spans(spans, self.schema)
-        return (rows if where is None else rows.where(where)).select(self.schema.names)
+    def append(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
+        """Add a batch, or what an earlier attempt left of it, and return it as stored. ``rows`` is read twice."""
+        return self._append(rows, label, self._dates_to_check(rows))
+
+    def within(self, spans: DataFrame) -> DataFrame:
+        """The rows that lie in one of the ``time_spans``. Only that part of the spans' own days is read."""
+        spans = spans if fits_broadcast(spans) else materialize(spans)
+        days = spans.groupBy("day").agg(F.min("span_start"), F.max("span_stop")).collect()
+        ranges = " OR ".join(f"{self.time} BETWEEN {start}L AND {stop}L" for _, start, stop in days)
+        rows = self.read(utc_date={date_of(row.day) for row in days})
+        return within_spans(rows.where(ranges), spans, self.time) if days else rows
 
     def alongside(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All stored rows that equal one of ``rows`` in time and ``keys``."""
@@ -75,9 +92,9 @@ class DatedTable(Table):
     def widened(self, spans: DataFrame, before: Column, after: Column) -> DataFrame:
         """``time_spans`` that also cover so many seconds around each of ``spans``, on the days that the table has."""
         start, stop = F.col("span_start") - before, F.col("span_stop") + after
-        dates = sorted({date for commit in self.live_commits() for date in commit.notes})
-        days = F.expr(f"cast(array({', '.join(f'unix_date(DATE {date!r})' for date in dates)}) AS array<bigint>)")
-        reached = F.filter(F.transform(days, lambda day: day * DAY_S), lambda day: day.between(midnight(start), stop))
+        numbers = ", ".join(f"unix_date(DATE {date!r})" for date in self.dates())
+        days = F.transform(F.expr(f"cast(array({numbers}) AS array<bigint>)"), lambda day: day * DAY_S)
+        reached = F.filter(days, lambda day: day.between(midnight(start), stop))
         keys = [name for name in spans.columns if name not in ("span_start", "span_stop")]
         return (
             spans.withColumn("day", F.explode(F.array_union(reached, F.array("day"))))
@@ -88,75 +105,69 @@ class DatedTable(Table):
             )
         )
 
-    def _scan_spans(self, spans: DataFrame, schema: StructType) -> DataFrame:
-        schema, commits = struct(schema, self.folder_columns), self.live_commits()
-        if commits:
-            spans = spans if fits_broadcast(spans) else materialize(spans)
-            dates = {date_of(row.day) for row in spans.select("day").distinct().collect()}
-            commits = [commit for commit in commits if dates.intersection(commit.notes)]
-        if not commits:
-            return self._scan([], schema)
-        held = ", ".join(f"DATE '{date}'" for date in sorted(dates & {d for commit in commits for d in commit.notes}))
-        return within_spans(self._scan(commits, schema).where(f"utc_date IN ({held})"), spans, self.time)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the folder columns, partitioned and sorted as they are to be written."""
-        return rows.withColumn("utc_date", utc_date(F.col(self.time)))
+    def _pattern(self, **values: Collection[str] | None) -> str:
+        return "/".join(f"{name}={any_of(values.get(name))}" for name in self.partitions)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        self._arrange(rows).write.partitionBy(self.folder_columns.names).parquet(folder)
+    def _dates_to_check(self, rows: DataFrame) -> list[str] | None:
+        """The dates of ``rows``. A first write has no earlier one to look for, and is spared that pass."""
+        return self.values_of(rows, "utc_date") if self.exists() else None
 
-    def _notes(self, folder: str) -> Sequence[str]:
-        pattern = "/".join(f"{name}=*" for name in self.folder_columns.names)
-        return sorted({name.removeprefix("utc_date=") for name in SharedPath(self.spark, folder).names(pattern)})
-
-
-class DatedKeyedTable(KeyedTable, DatedTable):
-    """A ``KeyedTable`` with a ``time`` in its key. Where ``among`` has that column too, only its dates are read."""
-
-    def within(self, spans: DataFrame) -> DataFrame:
-        return self._current(self._scan_spans(spans, self._version_schema))
-
-    def _versions(self, among: DataFrame | None) -> DataFrame:
-        if among is None or self.time not in among.columns:
-            return super()._versions(among)
-        return self._scan_spans(time_spans(among, among.columns, self.time), self._version_schema)
+    def _append(self, rows: DataFrame, label: str | int | None, dates: list[str] | None) -> DataFrame:
+        label = str(label or uuid.uuid4().hex)
+        if dates != []:
+            self._write(rows.select(self.schema.names), label, self.batch_folders(label, utc_date=dates))
+        return self.rows_in(self.batch_folders(label, utc_date=dates))
 
 
 class SetTable(DatedTable):
     """Rows of measurements, each held once as judged by ``identity`` (all columns, by default).
 
-    Offered rows are compared only with stored rows of the same ``msm_id``, day and stretch of that day, so
-    the cost of adding depends on which days are offered and not on how many are stored.
+    Each row is stored with a ``digest`` of its measurement, time and ``observer``, and each row group with a Bloom
+    filter of those. Offered rows are compared in full, but only with the row groups that may have their digests.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, identity: Sequence[str] = (), time: str = "ts"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        observer: str,
+        identity: Sequence[str] = (),
+        time: str = "ts",
+        **outer: Column,
     ) -> None:
-        super().__init__(spark, path, schema, time)
-        self.identity = list(identity or schema.names)
-
-    def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Store the rows that are not stored yet, and return those. ``rows`` is read more than once."""
-        held = self.within(time_spans(rows, ["msm_id"], self.time))
-        return self.append(absent_from(rows, held, self.identity), label)
+        super().__init__(spark, path, schema, time, **outer)
+        self.identity, self._digest = list(identity or schema.names), F.hash("msm_id", time, observer).alias("digest")
+        self.order = ["msm_id", time, observer]
+
+    def add(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
+        """Store the rows that are not stored yet, and return the batch. ``rows`` is read more than once."""
+        dates = self._dates_to_check(rows)
+        if folders := self.date_folders(utc_date=dates):
+            rows = absent_from(rows, self.possible_copies(rows, folders), self.identity)
+        return self._append(rows, label, dates)
+
+    def possible_copies(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+        """At least those rows in ``folders`` that equal one of ``rows``.
+
+        Most of a live batch is newer than nearly all that is stored, so a time bound skips the row groups. Its
+        stragglers would pin that bound. They are looked up by digest instead, as is all of a small batch.
+        """
+        stored, time = self.rows_in(folders, struct(self.schema, digest=INT)), F.col(self.time)
+        oldest = rows.select(time, self._digest).distinct().orderBy(time).take(_NAMED_DIGESTS)
+        if not oldest:
+            return stored.limit(0)
+        first, last = oldest[0][0], oldest[-1][0]
+        named = stored.where(time.between(first, last)).where(f"digest IN ({', '.join(str(r.digest) for r in oldest)})")
+        if len(oldest) < _NAMED_DIGESTS:
+            return named
+        # Two scans, as Parquet skips a row group for an OR only if one kind of index rules out both sides.
+        spans = time_spans(rows.where(time >= last), ["msm_id"], self.time)
+        return named.union(within_spans(stored.where(time >= last), spans, self.time))
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        # Copies of a row meet in one range, so the shuffle that lays out the files also removes repeats.
-        order = [*self.folder_columns.names, "msm_id", self.time]
-        whole_row = order + [name for name in self.identity if name not in order]
-        dated = super()._arrange(rows)
-        return dated.repartitionByRange(*whole_row).dropDuplicates(whole_row).sortWithinPartitions(order)
+        distinct = super()._arrange(rows.dropDuplicates([*self.partitions, "batch", *self.identity]))
+        return distinct.sortWithinPartitions(*self.partitions, "batch", *self.order).withColumn("digest", self._digest)
 
-
-class ObservationTable(SetTable):
-    """Typed observations in a folder per ``goal`` and date. Unknown goals, which may be any text, share one."""
-
-    folder_columns = struct(goal=TEXT, utc_date=DateType())
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, OBSERVATION, TYPED_ROW.names)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        goal = F.expr(f"if(monitoring_goal IN {GOALS}, monitoring_goal, 'other')")
-        return super()._arrange(rows.withColumn("goal", goal))
+    def _save(self, rows: DataFrame) -> None:
+        self._writer(rows).options(**BLOOM_FILTER_OPTIONS).parquet(self.path)

@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyturn.functions.times import bucket_start
 from keyturn.joins import join_lookup
-from keyturn.sources.filesystem import SharedPath
-from keyturn.sources.schemas import LONG, struct
-from keyturn.sources.tables import Commit, Table
+from keyturn.sources.tables import BLOCK_IDS, ResultTable, by_block
 
 
 def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
@@ -36,71 +32,59 @@ def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) ->
     )
 
 
-class ReportTable(Table):
-    """The reports of many zones or commands, laid out so that each can be read alone.
+class ReportTable(ResultTable):
+    """The reports of many zones or commands, laid out so that each can be read and replaced alone.
 
-    ``order`` starts with the id of a report's owner. Every ``BLOCK_IDS`` consecutive ids share a folder,
-    and files are sorted by ``order``. Reading one report thus opens one folder and skips most of it,
-    without the millions of tiny files that a folder for each would make. ``split_by`` names further
-    columns, of few values, that get folders of their own.
+    ``order`` starts with the id of a report's owner. Partitions are blocks of those ids, and files are sorted by
+    ``order``. Reading one report thus opens one folder and skips most of it. ``split_by`` names further columns, of
+    few values, that get folders of their own.
     """
 
-    BLOCK_IDS, BLOCK_PARTS = 1000, 8
-    # The kind of a commit that replaces a part: ``replace-only_<owner id>_<record type>``, either of them empty.
-    _PART = "replace-only_"
+    BLOCK_PARTS = 8
 
     def __init__(self, spark: SparkSession, path: str, order: Sequence[str], split_by: Sequence[str] = ()) -> None:
-        super().__init__(spark, path)
-        self.owner, self.order, self.folders = order[0], list(order), ["block", *split_by]
+        super().__init__(spark, path, None, **by_block(order[0]))
+        self.owner, self.order, self.split_by = order[0], list(order), list(split_by)
+        # A report without rows has no data file to tell its columns.
+        self._schema_file = self._at("_schema.json")
 
     def publish(self, rows: DataFrame, owner_id: int | None = None, record_type: str | None = None) -> DataFrame:
         """Make ``rows`` all reports, or only those of one owner or ``query_type`` or both, while the others stay."""
-        if owner_id is None and record_type is None:
-            return self.replace(rows)
-        return self._commit(rows, f"{self._PART}{'' if owner_id is None else owner_id}_{record_type or ''}", None)
-
-    def read(self, owner_id: int | None = None) -> DataFrame:
+        self._declare(rows)
+        replaced = F.lit(True) if record_type is None else F.col("query_type") == record_type
+        replaced &= F.lit(True) if owner_id is None else F.col(self.owner) == owner_id
+        self.revise(self._block_of(owner_id), lambda held: rows.unionByName(held.where(~replaced)))
+        return self.reports(owner_id).where(replaced)
+
+    def extend(self, rows: DataFrame) -> None:
+        """Make ``rows`` the reports of the owners that they have."""
+        self._declare(rows)
+        self.upsert(rows, rows.select(self.owner).distinct())
+
+    def reports(self, owner_id: int | None = None) -> DataFrame:
         """All current reports, or those of one zone or command."""
-        commits = self.live_commits()
-        if not commits:
+        if not self._schema_file.exists():
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(self._schema_file(commits[-1].folder).read_text()))
-        shared = [commit for commit in commits if not commit.kind.startswith(self._PART)]
-        relevant = (self._PART,) if owner_id is None else (f"{self._PART}_", f"{self._PART}{owner_id}_")
-        parts = {commit.kind: commit for commit in commits if commit.kind.startswith(relevant)}
-        rows = self._scan([*shared, *parts.values()], struct(schema, block=LONG))
-        if owner_id is not None:
-            rows = rows.where(f"block = {owner_id - owner_id % self.BLOCK_IDS} AND {self.owner} = {owner_id}")
-        return (self._without_replaced(rows, parts.values()) if parts else rows).select(schema.names)
-
-    def _without_replaced(self, rows: DataFrame, parts: Iterable[Commit]) -> DataFrame:
-        """The rows for whose owner, record type or both no later commit has been made."""
-        later = self.spark.createDataFrame(pa.Table.from_pylist([{"kind": c.kind, "number": c.number} for c in parts]))
-        owner, number = F.col(self.owner).cast("string"), F.substring_index("commit", ".", 1).cast("long")
-        scopes = [(owner, F.lit(""))]
-        if "query_type" in rows.columns:
-            scopes += [(owner, F.col("query_type")), (F.lit(""), F.col("query_type"))]
-        for scope in scopes:
-            covers = F.col("kind") == F.format_string(f"{self._PART}%s_%s", *scope)
-            rows = rows.join(later, covers & (F.col("number") > number), "left_anti")
-        return rows
-
-    def _schema_file(self, folder: str) -> SharedPath:
-        """A report without rows has no data file to tell its columns."""
-        return SharedPath(self.spark, f"{folder}/_schema.json")
+        self.schema = self.schema or StructType.fromJson(json.loads(self._schema_file.read_text()))
+        rows = self.read(self._block_of(owner_id)).select(self.schema.names)
+        return rows if owner_id is None else rows.where(F.col(self.owner) == owner_id)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        blocks = rows.withColumn("block", bucket_start(F.col(self.owner), self.BLOCK_IDS))
-        parts = blocks.withColumn("part", F.pmod(F.hash(*self.order), F.lit(self.BLOCK_PARTS)))
-        # Rebalancing merges the parts that are small and splits those that one task could not write.
-        return parts.hint("rebalance", "block", "part").drop("part").sortWithinPartitions(*self.folders, *self.order)
+    def _declare(self, rows: DataFrame) -> None:
+        self.schema = rows.schema
+        if not self._schema_file.exists():
+            self._schema_file.write_text(rows.schema.json())
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        self._write_files(rows, folder)
-        self._schema_file(folder).write_text(rows.schema.json())
+    @staticmethod
+    def _block_of(owner_id: int | None) -> Collection[str] | None:
+        return None if owner_id is None else [str(owner_id - owner_id % BLOCK_IDS)]
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        parts = rows.withColumn("part", F.pmod(F.hash(*self.order), F.lit(self.BLOCK_PARTS)))
+        balanced = parts.hint("rebalance", "block", "part").drop("part")
+        return balanced.sortWithinPartitions("block", "batch", *self.split_by, *self.order)
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        self._arrange(rows).write.partitionBy(self.folders).parquet(folder)
+    def _save(self, rows: DataFrame) -> None:
+        self._writer(rows, *self.split_by).parquet(self.path)
 
 
 class DocumentTable(ReportTable):
@@ -112,7 +96,7 @@ class DocumentTable(ReportTable):
 
     file_format = "json"
 
-    def _write_files(self, rows: DataFrame, folder: str) -> None:
-        about = F.to_json(F.struct(*(name for name in rows.columns if name != "doc")))
+    def _save(self, rows: DataFrame) -> None:
+        about = F.to_json(F.struct(*(name for name in self.schema.names if name != "doc")))
         line = F.concat(F.left(about, F.length(about) - 1), F.lit(',"doc":'), "doc", F.lit("}"))
-        self._arrange(rows).select(*self.folders, line).write.partitionBy(self.folders).text(folder)
+        self._writer(rows.select("block", "batch", line)).text(self.path)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from contextlib import closing
 from urllib.parse import unquote
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_CLAIMING = threading.Lock()
+# The size that the optimizer assumes for a source of which it knows none.
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 class SharedPath:
@@ -35,30 +35,28 @@ class SharedPath:
         (files, size), status = self.extent(), self._fs.getFileStatus(self._path)
         return f"{files}x{size}x{status.getModificationTime() if status.isFile() else 0:x}"
 
-    def names(self, pattern: str) -> list[str]:
-        """The names of what matches a glob pattern below this folder, which need not exist."""
-        matches = self._fs.globStatus(self._path_type(self._path, pattern)) or []
-        return [match.getPath().getName() for match in matches]
+    def qualified(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._path).toString()
 
-    def claim(self, text: str) -> bool:
-        """Make this file appear with its whole ``text``, unless it exists. Tells whether it did.
+    def matches(self, pattern: str) -> list[str]:
+        """What matches a glob pattern below this folder, which need not exist, as paths relative to it."""
+        found = self._fs.globStatus(self._path_type(self._path, pattern)) or []
+        return ["/".join(match.getPath().toString().split("/")[-1 - pattern.count("/") :]) for match in found]
 
-        HDFS refuses to rename onto a file. Elsewhere the test just before leaves other processes an instant.
-        """
-        draft = self._path.suffix(f".{uuid.uuid4().hex}")
-        self._write(draft, text)
-        with _CLAIMING:
-            won = not self.exists() and self._fs.rename(draft, self._path)
-        if not won:
-            self._fs.delete(draft, False)
-        return won
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
 
-    def write_text(self, text: str) -> None:
-        self._write(self._path, text)
+    def rename(self, target: SharedPath) -> None:
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"another job has written {target.text} meanwhile")
 
-    def _write(self, path: JavaObject, text: str) -> None:
-        with closing(self._fs.create(path, False)) as stream:
+    def write_text(self, text: str) -> None:
+        """Make a new file, which appears with all of its text or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
+        self._fs.rename(draft, self._path)
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -80,7 +78,20 @@ def input_files(rows: DataFrame) -> list[str]:
     return sorted(unquote(uri) for uri in rows.inputFiles())
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` is read from, as the optimizer knows it. An unknown size is a huge one."""
+def input_bytes(rows: DataFrame, unknown: int = _UNKNOWN_SIZE) -> int:
+    """The size of all that ``rows`` is read from, as the optimizer knows it. An ``unknown`` one is huge by default."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(place).computeStats().sizeInBytes()) for place in range(sources.size()))
+    sizes = (int(sources.apply(place).computeStats().sizeInBytes()) for place in range(sources.size()))
+    return sum(size if size < _UNKNOWN_SIZE else unknown for size in sizes)
+
+
+def file_identity() -> Column:
+    """The file that a row was read from, as a text that differs once the file is written again."""
+    modified = F.unix_millis("_metadata.file_modification_time")
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", modified)
+
+
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The ``file_identity`` and the URI of every non-empty data file at or below ``path``. None is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return dict(files.select(file_identity(), "_metadata.file_path").collect())

@@ -34,8 +34,8 @@ def unused_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/keyturn/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from Parquet.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and read them back from Parquet, in their own session or in ``spark``.
 
     This cuts the lineage of a result that is used several times, and it tells the optimizer the true
     size, so that later joins broadcast it exactly when it is small. The folder is removed by ``release``,
@@ -43,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     if rows in _made_for:
         return rows
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = unused_path(spark, "scratch")
     rows.write.parquet(path)
     folder = SharedPath(spark, path)

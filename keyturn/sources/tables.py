@@ -1,181 +1,216 @@
-"""Parquet tables that a job can write again after a crash without losing or doubling rows.
+"""Hive-style Parquet folders, keyed by batch so that a job can write again after a crash without doubling rows.
 
-Every write goes to a new subfolder, ``commit=<number>.<kind>.<attempt>.<label>``, and counts once the file
-``_commits/<number>`` names it. Nothing is ever overwritten or removed, so a DataFrame stays valid while its
-table moves on. A write whose label is already committed is skipped; that is what makes a restarted step or
-a replayed micro-batch harmless. Of two writers that started from the same version, the second is refused.
+Every write has folders of its own, ``<partition>=<value>/batch=<label>``, each of which appears whole by a rename.
+A repeated write keeps the folders that its first attempt finished and adds the rest. There is no log to consult:
+reading or writing a partition looks at that partition alone. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyturn.functions.times import bucket_start, utc_date
 from keyturn.sources.filesystem import SharedPath
-from keyturn.sources.schemas import BOOL, TEXT, struct
+from keyturn.sources.schemas import TEXT, struct
 
 log = logging.getLogger(__name__)
 
+# So many consecutive ids share a partition, where one for each would make millions of tiny files.
+BLOCK_IDS = 1000
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job wrote to a table since this one read it. Nothing was changed, and the job can be run again."""
 
+def by_date(time: str) -> dict[str, Column]:
+    """Partitions by the UTC date of a column of epoch seconds."""
+    return {"utc_date": utc_date(F.col(time))}
 
-class Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    folder: str
-    # What a subclass wants to know about the commit without listing its files.
-    notes: Sequence[str]
 
+def by_block(owner: str) -> dict[str, Column]:
+    """Partitions by the block of a column of ids."""
+    return {"block": bucket_start(F.col(owner), BLOCK_IDS)}
 
-class Table:
-    """Rows that are appended to or replaced as a whole."""
 
-    file_format = "parquet"
+def any_of(values: Collection[str] | None) -> str:
+    """A glob pattern for these partition values, or for all."""
+    return "*" if values is None else f"{{{','.join(values)}}}"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-        self._known: list[Commit] | None = None
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first. They never change, so a long-lived stream looks only for new ones."""
-        known = list(self._known or [])
-        while (marker := self._marker(len(known) + 1)).exists():
-            known.append(self._from_marker(marker.read_text()))
-        self._known = known
-        return known
+class TableFolder:
+    """Where a table lies, and how to read some of its subfolders."""
 
-    def live_commits(self) -> list[Commit]:
-        """The commits that no later one has replaced."""
-        commits = self.commits()
-        base = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
-        return [commit for commit in commits if commit.number >= base]
+    file_format = "parquet"
 
-    @property
-    def version(self) -> int:
-        """The number of the latest commit; 0 for a table never written."""
-        return max((commit.number for commit in self.commits()), default=0)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, **partitions: Column) -> None:
+        self.spark, self.path, self.schema, self.partitions = spark, path, schema, partitions
+        self._own_versions: dict[str, list[str]] = defaultdict(list)
 
-    def labels(self) -> set[str]:
-        return {commit.label for commit in self.commits()}
+    def exists(self) -> bool:
+        return self._at("").exists()
 
-    def last_labelled(self, prefix: str) -> int:
-        """The greatest ``n`` among labels ``<prefix>-<n>``, or 0: how far this table has followed another."""
-        parts = (label.rpartition("-") for label in self.labels())
-        return max((int(number) for start, _, number in parts if start == prefix), default=0)
+    def folders(self, pattern: str) -> list[str]:
+        """The subfolders that match a glob pattern."""
+        return self._at("").matches(pattern)
 
-    def read(self) -> DataFrame:
-        """The table as it stands now."""
-        return self.read_commits(self.live_commits())
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given commits wrote. A table without a declared schema takes that of its files."""
-        rows = self._scan(commits, self.schema)
-        return rows.drop("commit") if self.schema is None else rows.select(self.schema.names)
-
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
-        return self._commit(rows, "append", label)
-
-    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._commit(rows, "replace", label)
-
-    def compact(self) -> None:
-        """Rewrite the table as one commit, in few large files. The files that it replaces stay where they are."""
-        if len(self.live_commits()) > 1:
-            self.replace(self.read())
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        # The rows rest on the version that was last read, so that is the one to build on.
-        commits = self.commits() if self._known is None else self._known
-        commit = next((commit for commit in commits if commit.label == label), None)
-        if commit is None:
-            number = len(commits) + 1
-            name = f"{number:09d}.{kind}.{uuid.uuid4().hex[:8]}.{label or 'unlabelled'}"
-            folder = f"{self.path}/commit={name}"
-            self._write(rows, folder)
-            marker = ".".join([name, *self._notes(folder)])
-            if not self._marker(number).claim(marker):
-                raise ConcurrentWriteError(f"another job has written to {self.path} meanwhile")
-            log.info("wrote %s", folder)
-            commit = self._from_marker(marker)
-            self._known = [*commits, commit]
-        return self._scan([commit], rows.schema).select(rows.columns)
-
-    def _marker(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/_commits/{number:09d}")
-
-    def _from_marker(self, marker: str) -> Commit:
-        number, kind, attempt, label, *notes = marker.split(".")
-        return Commit(int(number), kind, label, f"{self.path}/commit={number}.{kind}.{attempt}.{label}", notes)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
-
-    def _notes(self, folder: str) -> Sequence[str]:
-        return ()
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
-        """The files of ``commits``, with the name of each row's commit in the column ``commit``."""
-        schema = None if schema is None else struct(schema, commit=TEXT)
-        if commits:
-            folders = [commit.folder for commit in commits]
-            return self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+    def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in some subfolders, followed by the partition columns and ``batch`` as text."""
+        schema = schema or self.schema
+        schema = schema and struct(schema, **dict.fromkeys([*self.partitions, "batch"], TEXT))
+        if folders:
+            paths = [f"{self.path}/{folder}" for folder in folders]
+            return self.spark.read.load(paths, self.file_format, schema, basePath=self.path)
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         blanks = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
         return self.spark.sql(f"SELECT {', '.join(blanks)} LIMIT 0")
 
+    def rows_in(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        return self.scan(folders, schema).drop(*self.partitions, "batch")
 
-class KeyedTable(Table):
-    """One row per key. An upsert writes only the changed rows, and reading takes the latest version of each key."""
+    def _at(self, folder: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/{folder}")
 
-    def __init__(self, spark: SparkSession, path: str, key: StructType, values: StructType, **layout: str) -> None:
-        super().__init__(spark, path, struct(key, values), **layout)
-        self.key = key.names
+    def _wrote_version(self, folder: str) -> None:
+        """Of the versions of a partition that this very object has written, keep the two that readers may be on."""
+        written = self._own_versions[folder.rpartition("batch=")[0]]
+        written.append(folder)
+        if len(written) > 2:
+            self._at(written.pop(0)).delete()
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that match one of its rows, which hold key columns."""
-        return self._current(self._versions(among))
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Insert or overwrite ``rows`` by key. A true value in their optional column ``deleted`` removes it."""
-        return self.append(rows, label)
+class Table(TableFolder):
+    """Rows that are added a batch at a time, without partitions. Without a schema, it takes that of its files."""
+
+    def batches(self) -> list[str]:
+        return [folder.removeprefix("batch=") for folder in self.folders("batch=*")]
+
+    def read(self) -> DataFrame:
+        return self.rows_in(self.folders("batch=*"))
+
+    def append(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
+        """Add ``rows``, unless a batch with this label is there already, and return the batch as stored."""
+        folder = self.folder_of(rows, label).removeprefix(f"{self.path}/")
+        return self.rows_in([folder], rows.schema)
 
-    def changes(self, after_version: int) -> DataFrame:
-        """The last upsert of each key since a version of the table, with its flag ``deleted``."""
-        upserts = [commit for commit in self.commits()[after_version:] if commit.kind == "append"]
-        return self._latest(self._scan(upserts, self._version_schema)).select(self._version_schema.names)
+    def folder_of(self, rows: DataFrame, label: str | int | None = None) -> str:
+        """``append``, returning the batch's path."""
+        folder = self._at(f"batch={label or uuid.uuid4().hex}")
+        if not folder.exists():
+            draft = self._at(f"_draft-{uuid.uuid4().hex}")
+            self._save(rows, draft.text)
+            draft.rename(folder)
+            log.info("wrote %s", folder.text)
+        return folder.text
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+
+class Snapshot(Table):
+    """A table that is replaced as a whole. Its batches are numbered, and the highest one counts."""
 
     @property
-    def _version_schema(self) -> StructType:
-        return struct(self.schema, deleted=BOOL)
-
-    def _versions(self, among: DataFrame | None) -> DataFrame:
-        versions = self._scan(self.live_commits(), self._version_schema)
-        return versions if among is None else versions.join(among, among.columns, "left_semi")
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("commit")))
-        return versions.withColumn("age", age).where("age = 1")
-
-    def _current(self, versions: DataFrame) -> DataFrame:
-        latest = self._latest(versions) if len(self.live_commits()) > 1 else versions
-        return latest.where("deleted IS NOT TRUE").select(self.schema.names)
-
-    def synchronize(self, rows: DataFrame, among: DataFrame, label: str | None = None) -> DataFrame:
-        """Make ``rows`` the content of the groups listed in ``among``, writing and returning only changes."""
-        columns = self.schema.names
-        wanted = rows.select(*columns, F.struct(columns).alias("wanted"))
-        held = self.read(among).select(*self.key, F.struct(columns).alias("held"))
-        changes = wanted.join(held, self.key, "full").where("wanted IS DISTINCT FROM held")
-        return self.upsert(changes.selectExpr(*columns, "wanted IS NULL AS deleted"), label)
+    def version(self) -> int:
+        """The number of the current batch; 0 for a table never written."""
+        return max(map(int, self.batches()), default=0)
+
+    def read(self) -> DataFrame:
+        return self.rows_in(self.folders(f"batch={self.version}"))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make ``rows`` the next version, or the given one unless that exists, and return them as stored."""
+        current = self.version
+        stored = self.append(rows, version := version or current + 1)
+        if version > current:
+            self._wrote_version(f"batch={version}")
+        return stored
+
+
+class PartitionedTable(TableFolder):
+    """A table that Spark writes by dynamic partition overwrite, which stages each folder and then renames it."""
+
+    def values_of(self, rows: DataFrame, partition: str) -> list[str]:
+        """The partitions that ``rows`` belong in."""
+        return [row[0] for row in rows.select(self.partitions[partition].cast("string")).distinct().collect()]
+
+    def _write(self, rows: DataFrame, label: str | int, finished: Collection[str] = ()) -> None:
+        """Write a batch, except for its ``finished`` folders."""
+        placed = rows.withColumns({name: value.cast("string") for name, value in self.partitions.items()})
+        placed = placed.withColumn("batch", F.lit(str(label)))
+        self._save(self._arrange(placed.where(~self.folder_name().isin(list(finished)))))
+        log.info("wrote batch %s of %s", label, self.path)
+
+    def folder_name(self) -> Column:
+        """The subfolder that a row of ``scan`` lies in."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in (*self.partitions, "batch")))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing merges the partitions that are small and splits those that one task could not write.
+        return rows.hint("rebalance", *self.partitions)
+
+    def _save(self, rows: DataFrame) -> None:
+        self._writer(rows).parquet(self.path)
+
+    def _writer(self, rows: DataFrame, *split_by: str) -> DataFrameWriter:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        return writer.partitionBy(*self.partitions, "batch", *split_by)
+
+
+class ResultTable(PartitionedTable):
+    """Rows that change, with one partition column. A numbered batch rewrites the partitions that it touches, whole.
+
+    The highest batch of a partition is its content, so reading merges nothing. Rewriting in place would lose a
+    partition to a crash at the wrong instant, and would add a replayed batch's counts twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None, **partitions: Column) -> None:
+        super().__init__(spark, path, schema, **partitions)
+        (self.partition,) = partitions
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        return self.values_of(rows, self.partition)
+
+    def versions(self, parts: Collection[str] | None = None) -> dict[str, int]:
+        """The batch that last wrote each of ``parts``, or each partition."""
+        found = (folder.split("/batch=") for folder in self.folders(f"{self.partition}={any_of(parts)}/batch=*"))
+        return dict(sorted((part.partition("=")[2], int(number)) for part, number in found))
+
+    @property
+    def version(self) -> int:
+        return max(self.versions().values(), default=0)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        return self.rows_in([self._folder(*version) for version in self.versions(parts).items()])
+
+    def revise(
+        self, parts: Collection[str] | None, change: Callable[[DataFrame], DataFrame], batch: int | None = None
+    ) -> None:
+        """Replace the rows of ``parts``, or of the whole table, by ``change`` of them, which must lie in those parts.
+
+        Partitions that ``batch`` has written already are left alone. By default it is a new one.
+        """
+        batch, held = batch or self.version + 1, self.versions(parts)
+        finished = [self._folder(part, batch) for part, version in held.items() if version >= batch]
+        due = [part for part in (held if parts is None else parts) if held.get(part, 0) < batch]
+        if due or parts is None:
+            self._write(change(self.read(due)).select(self.schema.names), batch, finished)
+        for part in due:
+            # Spark makes no folder for a partition that has become empty.
+            self._at(self._folder(part, batch)).make_folder()
+            self._wrote_version(self._folder(part, batch))
+
+    def upsert(self, rows: DataFrame, replacing: DataFrame, batch: int | None = None) -> None:
+        """Put ``rows`` in the place of all that agree with a row of ``replacing`` in its columns."""
+
+        def merged(held: DataFrame) -> DataFrame:
+            return held.join(replacing, replacing.columns, "left_anti").unionByName(rows.select(held.columns))
+
+        self.revise(self.parts_of(replacing), merged, batch)
+
+    def _folder(self, part: str, batch: int) -> str:
+        return f"{self.partition}={part}/batch={batch}"

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from functools import cached_property, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.concurrency import side_by_side
 from keyturn.model import GOALS, MEASUREMENT_KEY
-from keyturn.operators.fetching import latest_times
+from keyturn.operators import marks
 from keyturn.operators.payloads import parse_each_payload, parse_payloads
 from keyturn.scope import Scope, among_measurements
-from keyturn.sources.dated_tables import ObservationTable, absent_from, time_spans, within_spans
-from keyturn.sources.inputs import input_edition, read_input
-from keyturn.sources.schemas import JSON_ROW, TYPED_ROW
-from keyturn.sources.tables import Commit, Table
+from keyturn.sources.dated_tables import absent_from, time_spans, within_spans
+from keyturn.sources.filesystem import SharedPath, file_identity, list_files
+from keyturn.sources.inputs import input_path, read_input
+from keyturn.sources.observation_table import ObservationTable
+from keyturn.sources.schemas import JSON_ROW, TEXT, TYPED_ROW, struct
+from keyturn.sources.scratch import materialize
+from keyturn.sources.tables import Table
 
-_IMPORT = "import"
+_IMPORT, _ALL_GOALS = "import", "all"
 
 
 class Store:
@@ -26,109 +32,170 @@ class Store:
 
     Fetched rows always go to the typed table. The input's rows can be imported into it, all at once or
     goal by goal, after which readers no longer parse JSON and skip the goals and days they do not need.
+    Imports and marks are kept per input file, so a file that is added later is the only one read for them.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str) -> None:
         self.spark, self.data_dir, self.work_dir = spark, data_dir, work_dir
         self.table = ObservationTable(spark, f"{work_dir}/observations")
         self.unreadable_rows = Table(spark, f"{work_dir}/unreadable_rows", JSON_ROW)
+        self._imports = Table(spark, f"{work_dir}/imported_files", struct(file=TEXT, goal=TEXT))
+        self._marks = Table(spark, f"{work_dir}/file_marks", marks.FILE_MARKS)
 
-    def typed_rows(self, scope: Scope, msm_ids: Sequence[int] | None = None) -> DataFrame:
-        """The readable rows in ``scope``, of any zone. Until they are imported, some may repeat."""
+    # Reading
+
+    def typed_rows(self, scope: Scope, msm_ids: Sequence[int] | None = None, bucketed: bool = False) -> DataFrame:
+        """The readable rows in ``scope``, of any zone. Until they are imported, some may repeat.
+
+        Once they are, ``bucketed`` lets them be joined to the registry without a shuffle; see ``read_bucketed``.
+        """
         wanted = scope.covers_observation() & among_measurements(msm_ids)
-        parts = []
-        if self.table.version:
-            parts.append(self.table.between(scope.start_ts, scope.stop_ts, wanted & F.col("goal").isin(*scope.goals)))
-        if (unimported := self._unimported(scope.goals)) is not None:
-            parts.append(parse_payloads(unimported.where(wanted)).where("readable"))
-        return reduce(DataFrame.union, (part.select(TYPED_ROW.names) for part in parts))
+        unimported = self._unimported(scope.goals)
+        read = self.table.read_bucketed if bucketed and unimported is None else self.table.read
+        typed = read(goal=scope.goals, utc_date=self.table.dates(scope.start_ts, scope.stop_ts))
+        typed = typed.where(wanted).drop("zone_id")
+        if unimported is None:
+            return typed
+        return parse_payloads(unimported.where(wanted)).where("readable").select(TYPED_ROW.names).union(typed)
 
     def all_rows(self) -> DataFrame:
         """Measurement, time and VP of every row, whether or not its payload can be read."""
         columns = [*MEASUREMENT_KEY, "ts", "vp"]
-        given = self._given().select(columns)
-        return given.union(self.fetched().select(columns)) if self._fetches() else given
+        return self._given().select(columns).union(self.fetched().select(columns))
 
-    def fetched(self, after_version: int = 0) -> DataFrame:
-        """The observations that ingest has added since a version of the typed table; after a compaction, all."""
-        return self.table.read_commits(self._fetches(after_version)).where("zone_id IS NOT NULL")
+    def fetched_folders(self) -> list[str]:
+        """The folders of the typed table that ingest has written. Their content never changes."""
+        return [folder for folder in self.table.batch_folders() if f"/batch={_IMPORT}" not in folder]
+
+    def fetched(self) -> DataFrame:
+        """The observations that ingest has added."""
+        return self.table.rows_in(self.fetched_folders())
 
     def given_rows(self) -> DataFrame:
         """The input's readable rows, typed and each once, whatever else the store holds."""
-        first = self.table.live_commits()[:1]
-        if first and (first[0].number, first[0].label) == (1, self._import_label(None)):
-            return self.table.read_commits(first).select(TYPED_ROW.names)
         return parse_payloads(self._given()).where("readable").select(TYPED_ROW.names).distinct()
 
+    def is_imported(self) -> bool:
+        """Whether the typed table has the input's rows of every goal. Then ``typed_rows`` gives none twice."""
+        return self._unimported(GOALS) is None
+
+    def lacking(self, observations: DataFrame) -> DataFrame:
+        """Those of the observations that are not stored yet."""
+        folders = self.table.date_folders(utc_date=self.table.values_of(observations, "utc_date"))
+        held = self.table.possible_copies(observations, folders)
+        return absent_from(self._not_given(observations), held, TYPED_ROW.names)
+
+    # Writing
+
     def hold(self, observations: DataFrame) -> DataFrame:
         """See that the typed table has the observations, and return each of them once, new or not."""
-        was_empty = not self.table.version
+        was_empty = not self.table.exists()
         added = self.table.add(observations)
         return added if was_empty else observations.distinct()
 
-    def import_given(self, goal: str | None = None) -> None:
-        """Copy the input's rows, or those of one goal, into the typed table, unless that has been done.
+    def add_fetched(self, observations: DataFrame, goals: Sequence[str], msm_ids: Sequence[int] | None) -> DataFrame:
+        """Store and return those of the observations, all of ``goals`` and ``msm_ids``, that are not stored yet.
 
-        Rows whose payload cannot be read go unchanged to ``unreadable_rows``. If the input has grown since
-        the last import, only the rows that are new are added.
+        A fetch that dies may have stored a later day and not an earlier one. So it counts as open until it has
+        stored them all, and the rows of an open fetch move no mark.
         """
-        unimported = self._unimported([goal] if goal else None)
-        if unimported is None:
-            return
-        label, parsed = self._import_label(goal), parse_payloads(unimported)
+        label = f"fetch-{uuid.uuid4().hex}"
+        notice = SharedPath(self.spark, f"{self.work_dir}/open_fetches/{label}")
+        notice.make_folder()
+        added = self.table.add(self._not_given(observations, goals, msm_ids), label)
+        notice.delete()
+        return added
+
+    def import_given(self, goal: str | None = None) -> DataFrame:
+        """Copy the rows of the input files not imported yet, or those of one goal, and return the ones added.
+
+        Rows whose payload cannot be read go unchanged to ``unreadable_rows``.
+        """
+        files = [file for file, done in self._imported_goals().items() if not done & {goal, _ALL_GOALS}]
+        if not files:
+            return self.table.rows_in([])
+        parsed = parse_payloads(self._unimported([goal] if goal else None))
         readable = parsed.where("readable").selectExpr("bigint(NULL) AS zone_id", *TYPED_ROW.names)
         unreadable = parsed.where("NOT readable").select(JSON_ROW.names)
-        unreadable = absent_from(unreadable, self.unreadable_rows.read(), JSON_ROW.names)
-        side_by_side(
+        added, _ = side_by_side(
             self.spark,
-            lambda: self.table.add(readable, label),
-            lambda: self.unreadable_rows.append(unreadable, label),
+            lambda: self.table.add(readable, f"{_IMPORT}-{uuid.uuid4().hex}"),
+            lambda: self.unreadable_rows.append(absent_from(unreadable, self.unreadable_rows.read(), JSON_ROW.names)),
         )
+        entries = pa.table({"file": files, "goal": [goal or _ALL_GOALS] * len(files)})
+        self._imports.append(self.spark.createDataFrame(entries).coalesce(1))
+        return added
+
+    # Marks
+
+    def latest_times(self, measurements: DataFrame) -> DataFrame:
+        """How far each measurement is stored without a gap, as a ``last_ts`` per file."""
+        still_open = set(SharedPath(self.spark, f"{self.work_dir}/open_fetches").matches("*"))
+        return self._file_marks(measurements).where(~F.substring_index("file", "/batch=", -1).isin(still_open))
+
+    def extent(self, measurements: DataFrame) -> DataFrame:
+        """Per measurement, its ``stored_rows`` since registration and their latest time, its ``mark``."""
+        could_be_stale = self._marks.exists()
+        counted = marks.since_registration(self._file_marks(measurements), measurements)
+        if could_be_stale and (stale := _files_of(counted.where("stored_rows IS NULL"))):
+            counted = marks.since_registration(self._file_marks(measurements, stale), measurements)
+        return marks.stored_extent(measurements, counted)
+
+    def _file_marks(self, measurements: DataFrame, anew: Collection[str] = ()) -> DataFrame:
+        """The ``file_marks`` of each input file and fetched folder. Only those without any, or ``anew``, are read."""
+        known = _files_of(self._marks.read()) - set(anew) if self._marks.exists() else set()
+        fetched, columns, unread = set(self.fetched_folders()), [*MEASUREMENT_KEY, "ts"], []
+        if files := self._input_files.keys() - known:
+            unread.append(self._given(files).select(*columns, file_identity(), F.lit(True)))
+        if folders := sorted(fetched - known):
+            unread.append(self.table.scan(folders).select(*columns, self.table.folder_name(), F.lit(False)))
+        if unread:
+            rows = reduce(DataFrame.union, unread).toDF(*columns, "file", "inherited")
+            self._marks.append(marks.file_marks(rows, measurements))
+        return self._marks.read().where(~F.col("file").isin(known - fetched - self._input_files.keys()))
+
+    # The input
 
-    def is_imported(self) -> bool:
-        """Whether the typed table has the input's rows of every goal. Then ``typed_rows`` gives none twice."""
-        return self._unimported(GOALS) is None
+    @cached_property
+    def _input_files(self) -> dict[str, str]:
+        return list_files(self.spark, input_path(self.data_dir, "measurement_data"))
+
+    def _given(self, files: Collection[str] | None = None) -> DataFrame:
+        """The rows of some input files, or of all. The others are not opened."""
+        rows = read_input(self.spark, self.data_dir, "measurement_data")
+        if files is None or len(files) == len(self._input_files):
+            return rows
+        return rows.where(F.col("_metadata.file_path").isin([self._input_files[file] for file in files]))
+
+    def _imported_goals(self) -> dict[str, frozenset[str]]:
+        """For each input file, the goals of which the typed table has all its rows."""
+        done = defaultdict(frozenset)
+        for file, goal in self._imports.read().collect() if self._imports.exists() else ():
+            done[file] |= {goal}
+        return {file: done[file] for file in self._input_files}
 
-    def lacking(
+    def _unimported(self, goals: Sequence[str] | None) -> DataFrame | None:
+        """The input's rows, of ``goals`` or of any goal, whose import is not complete; ``None`` if it is."""
+        goal = F.col("monitoring_goal")
+        wanted = goal.isin(*goals) if goals else F.lit(True)
+        if not self._imports.exists():
+            return self._given().where(wanted)
+        alike = defaultdict(list)
+        for file, done in self._imported_goals().items():
+            if _ALL_GOALS not in done and not (goals and done.issuperset(goals)):
+                alike[done].append(file)
+        parts = [self._given(files).where(wanted & ~goal.isin(list(done))) for done, files in alike.items()]
+        return reduce(DataFrame.union, parts) if parts else None
+
+    def _not_given(
         self, observations: DataFrame, goals: Sequence[str] = GOALS, msm_ids: Sequence[int] | None = None
     ) -> DataFrame:
-        """Those of the observations, which are all of ``goals`` and ``msm_ids``, that are not stored yet."""
-        spans = time_spans(observations, ["msm_id"])
-        held = self.table.within(spans, F.col("goal").isin(*goals)).select(TYPED_ROW.names)
-        if (unimported := self._unimported(goals)) is not None:
-            nearby = parse_each_payload(within_spans(unimported.where(among_measurements(msm_ids)), spans))
-            held = held.union(nearby.where("readable").select(TYPED_ROW.names))
-        return absent_from(observations, held, TYPED_ROW.names)
-
-    def latest_times(self) -> DataFrame:
-        """How far each measurement is stored. The answer is kept, so a call scans only what is new."""
-        inherited = latest_times(self._given(), inherited=True)
-        kept = Table(self.spark, f"{self.work_dir}/latest_stored", inherited.schema)
-        kept.append(inherited, label=f"input-{self._edition}")
-        followed = kept.last_labelled("store")
-        if fetches := self._fetches(followed):
-            kept.append(latest_times(self.fetched(followed), inherited=False), label=f"store-{fetches[-1].number}")
-        return kept.read()
-
-    def _given(self) -> DataFrame:
-        return read_input(self.spark, self.data_dir, "measurement_data")
-
-    @cached_property
-    def _edition(self) -> str:
-        return input_edition(self.spark, self.data_dir, "measurement_data")
+        """The observations that are not among the input's rows which have yet to be imported."""
+        if (unimported := self._unimported(goals)) is None:
+            return observations
+        nearby = within_spans(unimported.where(among_measurements(msm_ids)), time_spans(observations, ["msm_id"]))
+        return materialize(absent_from(observations, parse_each_payload(nearby).where("readable"), TYPED_ROW.names))
 
-    def _import_label(self, goal: str | None) -> str:
-        return f"{_IMPORT}-{self._edition}-{goal or 'all'}"
 
-    def _fetches(self, after_version: int = 0) -> list[Commit]:
-        return [c for c in self.table.live_commits() if c.number > after_version and not c.label.startswith(_IMPORT)]
-
-    def _unimported(self, goals: Sequence[str] | None) -> DataFrame | None:
-        """The input's rows, of ``goals`` or of any goal, whose import is not complete; ``None`` if it is."""
-        labels = self.table.labels() & self.unreadable_rows.labels()
-        done = [goal for goal in GOALS if self._import_label(goal) in labels]
-        if self._import_label(None) in labels or (goals and set(goals) <= set(done)):
-            return None
-        rows, goal = self._given(), F.col("monitoring_goal")
-        rows = rows.where(goal.isin(*goals)) if goals else rows
-        return rows.where(~goal.isin(done)) if done else rows
+def _files_of(rows: DataFrame) -> set[str]:
+    return {row.file for row in rows.select("file").distinct().collect()}

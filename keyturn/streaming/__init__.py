@@ -1,7 +1,7 @@
 """Structured Streaming jobs. Each is called as ``job(spark, data_dir, feed=..., work_dir=...)``.
 
-Results can arrive half a day late and none may be dropped, so no job here uses a watermark. State that
-grows with time lives in date-partitioned tables, of which a batch reads only the days it touches; only
-state bounded by the number of keys is left to Spark's state store. Every write is labelled with its
-batch, so a job that is started again in the same ``work_dir`` neither loses nor doubles a row.
+Results can arrive half a day late and none may be dropped, so no job uses a watermark unless its feed sets a horizon.
+What is known of each vantage point lives in Spark's state store, which passes on only what a batch changes. That is
+folded into partitioned tables, of which a batch reads and writes just the parts it touches. Every write is keyed by
+its batch, so a job that is started again in the same ``work_dir`` neither loses nor doubles a row.
 """

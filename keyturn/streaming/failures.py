@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyturn.concurrency import side_by_side
+from keyturn.functions.times import utc_date
 from keyturn.joins import join_lookup
-from keyturn.model import OVERLAP_S, TRUST_CHAIN
+from keyturn.model import OVERLAP_S, TRUST_CHAIN, UNRELIABLE_STATES
 from keyturn.operators import trust
 from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.observations import with_epoch_buckets
@@ -15,8 +17,9 @@ from keyturn.operators.trust_history import RESOLVER
 from keyturn.sources.dated_tables import time_spans, within_spans
 from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
-from keyturn.sources.tables import Table
+from keyturn.sources.tables import by_date
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
+from keyturn.streaming.state import vp_state_updates, with_event_day
 from keyturn.workspace import Workspace
 
 
@@ -27,63 +30,64 @@ class ExclusionProposals(LiveView):
     newest row, must have passed its end. Rows that arrive after that may revise or take back a proposal.
     """
 
-    name, source = "stream_ground_truth", "measurement_data"
-    _REPORT = ("zone_id", "bucket_end")
+    name, source, output_mode = "stream_ground_truth", "measurement_data", "update"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         vp = struct(zone_id=LONG, vp=TEXT)
         verdict = struct(vp, target=TEXT, bucket=LONG, bucket_end=LONG)
-        self.outcomes = self.dated("outcomes", struct(trust.OUTCOME_COUNTS, bucket_end=LONG, last_ts=LONG), "bucket")
-        self.bad_buckets = self.dated_keyed("bad_buckets", verdict, "bucket")
-        self.clocks = Table(self.spark, self.path("clocks"), struct(zone_id=LONG, now=LONG))
-        self.unfinished = Table(self.spark, self.path("unfinished"), verdict)
-        self.proposals = self.keyed("proposals", vp, first_bad_bucket=LONG)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            with_epoch_buckets(self.observations(stream, TRUST_CHAIN))
-            .withColumn("bucket_end", F.col("bucket") + F.col("width"))
-            .select(*self._REPORT, *trust.VP_BUCKET, "ts", "query_type", "return_code")
+        self.bad_buckets = self.results("bad_buckets", verdict, by_date("bucket"))
+        self.clocks = self.snapshot("clocks", struct(zone_id=LONG, now=LONG))
+        self.unfinished = self.snapshot("unfinished", verdict)
+        self.proposals = self.snapshot("proposals", struct(vp, first_bad_bucket=LONG))
+
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+        observations = with_epoch_buckets(self.observations(stream, TRUST_CHAIN))
+        ending = observations.withColumn("bucket_end", F.col("bucket") + F.col("width"))
+        clock = (F.max("ts") - OVERLAP_S).alias("now")
+        return vp_state_updates(with_event_day(ending, "bucket", feed.horizon_days), ["zone_id", "bucket_end"], clock)
+
+    def merge(self, batch: DataFrame, number: int) -> None:
+        updates = self.once(batch)
+        turned = updates.where(trust.is_unreliable() != F.col("previous").isin(*UNRELIABLE_STATES).eqNullSafe(True))
+        verdicts = turned.select(self.bad_buckets.schema.names)
+        readings = self.clocks.read().union(updates.select("zone_id", "now"))
+        side_by_side(
+            self.spark,
+            lambda: self.bad_buckets.upsert(turned.where(trust.is_unreliable()), verdicts, number),
+            lambda: self.clocks.replace(readings.groupBy("zone_id").agg(F.max("now").alias("now")), number),
         )
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        arrived = self.outcomes.append(trust.outcome_counts(batch, self._REPORT, F.max("ts").alias("last_ts")), label)
-        states = trust.classify(trust.sum_outcomes(self.outcomes.alongside(arrived, ["zone_id"]), self._REPORT))
-        self.bad_buckets.synchronize(states.where(trust.is_unreliable()), arrived.select("zone_id", "bucket"), label)
-
     def settle(self, ended: bool) -> None:
-        settled, label = self.unfinished.last_labelled("verdicts"), f"verdicts-{self.bad_buckets.version}"
-        if settled == self.bad_buckets.version:
+        settled, merged = self.unfinished.version, self.clocks.version
+        if settled == merged:
             return
-        key, clocks = self.bad_buckets.key, self._advance_clocks()
+        changed = [date for date, version in self.bad_buckets.versions().items() if version > settled]
+
+        def has_changed(bucket: str) -> Column:
+            return utc_date(F.col(bucket)).cast("string").isin(changed)
 
         def with_finished(verdicts: DataFrame) -> DataFrame:
-            timed = join_lookup(verdicts, clocks, ["zone_id"], ["vp"])
-            return timed.select(*key, (F.lit(ended) | F.expr("bucket_end <= now")).alias("finished"))
-
-        changes = self.bad_buckets.changes(settled)
-        waiting = self.unfinished.read().join(changes, key, "left_anti")
-        news = materialize(with_finished(waiting.unionByName(changes.where("NOT deleted").select(key))))
-        cleared = changes.where("deleted").select(*ENTRY, F.col("bucket").alias("first_bad_bucket"))
-        overturned = materialize(self.proposals.read().join(cleared, cleared.columns, "left_semi").select(ENTRY))
-        # Only a VP whose first bad bucket has been cleared needs its whole history again.
-        bad = news if overturned.isEmpty() else news.union(with_finished(self.bad_buckets.read(overturned)))
-        affected = news.select(ENTRY).union(overturned)
-        standing = self.proposals.read(affected).join(overturned, ENTRY, "left_anti")
-        grounds = bad.where("finished").select(*ENTRY, "bucket").union(standing)
-        self.proposals.synchronize(grounds.groupBy(ENTRY).agg(F.expr("min(bucket) first_bad_bucket")), affected, label)
-        self.unfinished.replace(news.where("NOT finished").select(key), label)
+            timed = join_lookup(verdicts, self.clocks.read(), ["zone_id"], ["vp"])
+            return timed.select(*verdicts.columns, (F.lit(ended) | F.expr("bucket_end <= now")).alias("finished"))
+
+        waiting = self.unfinished.read().where(~has_changed("bucket"))
+        news = materialize(with_finished(waiting.union(self.bad_buckets.read(changed))))
+        proposed = self.proposals.read().withColumnRenamed("first_bad_bucket", "bucket")
+        overturned = materialize(proposed.where(has_changed("bucket")).join(news, proposed.columns, "left_anti"))
+        bad = news
+        if not overturned.isEmpty():
+            # Only a VP whose first bad bucket has been cleared needs the days since then again.
+            since = [date for date in self.bad_buckets.versions() if date > min(changed)]
+            history = self.bad_buckets.read(since).join(overturned, ENTRY, "left_semi")
+            bad = news.unionByName(with_finished(history))
+        grounds = bad.where("finished").select(proposed.columns).union(proposed.join(overturned, ENTRY, "left_anti"))
+        self.proposals.replace(grounds.groupBy(ENTRY).agg(F.min("bucket").alias("first_bad_bucket")), merged)
+        self.unfinished.replace(news.where("NOT finished"), merged)
 
     def result(self) -> DataFrame:
         return self.proposals.read()
 
-    def _advance_clocks(self) -> DataFrame:
-        unseen = self.outcomes.read_commits(self.outcomes.commits()[self.clocks.last_labelled("outcomes") :])
-        readings = self.clocks.read().union(unseen.select("zone_id", F.col("last_ts") - OVERLAP_S))
-        latest = readings.groupBy("zone_id").agg(F.max("now").alias("now"))
-        return self.clocks.replace(latest, f"outcomes-{self.outcomes.version}")
-
 
 class FreshFailures(LiveView):
     """Keeps each VP's polls of the valid name, and looks again at those within a TTL after a batch's own.
@@ -98,10 +102,10 @@ class FreshFailures(LiveView):
         super().__init__(workspace)
         poll = struct(zone_id=LONG, target=TEXT, vp=TEXT, ts=LONG)
         self.polls = self.dated("polls", struct(poll, ttl_dnskey=LONG, failed=BOOL), "ts")
-        self.provisional = self.dated_keyed("provisional", poll, "ts", last_good_ts=LONG)
-        self.failures = self.dated_keyed("failures", poll, "ts", last_good_ts=LONG)
+        self.provisional = self.results("provisional", struct(poll, last_good_ts=LONG), by_date("ts"))
+        self.failures = self.results("failures", self.provisional.schema, by_date("ts"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
         return (
             self.observations(stream, TRUST_CHAIN, query_type="valid")
             .where(F.col("return_code").isin("NOERROR", "SERVFAIL"))
@@ -109,13 +113,13 @@ class FreshFailures(LiveView):
             .select(self.polls.schema.names)
         )
 
-    def merge(self, batch: DataFrame, label: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         ts, ttl, last_good = F.col("ts"), F.col("ttl_dnskey"), F.col("last_good_ts")
-        arrived = time_spans(self.polls.append(batch.distinct(), label), ["zone_id", "ttl_dnskey"])
+        arrived = time_spans(self.polls.append(self.once(batch.distinct()), number), ["zone_id", "ttl_dnskey"])
         affected = materialize(self.polls.widened(arrived, F.lit(0), ttl))
         # Within a second the failure sorts first, so a success counts only if it is strictly earlier.
         in_time = Window.partitionBy(*RESOLVER, "period").orderBy(ts, F.desc("failed"))
-        found = (
+        found = materialize(
             self.polls.within(self.polls.widened(affected, ttl, F.lit(0)))
             .distinct()
             .transform(in_periods, look_back=ttl)
@@ -125,12 +129,12 @@ class FreshFailures(LiveView):
             .transform(within_spans, affected)
             .select(self.failures.schema.names)
         )
-        known = self.provisional.within(affected.drop("ttl_dnskey"))
-        self.provisional.upsert(found.join(known, found.columns, "left_anti"), label)
+        self.provisional.upsert(found, found.drop("last_good_ts"), number)
 
     def settle(self, ended: bool) -> None:
-        if (reported := self.failures.last_labelled("found")) < self.provisional.version:
-            self.failures.upsert(self.provisional.changes(reported), f"found-{self.provisional.version}")
+        reported = self.failures.versions()
+        behind = [date for date, version in self.provisional.versions().items() if version > reported.get(date, 0)]
+        self.failures.revise(behind, lambda _: self.provisional.read(behind), self.provisional.version)
 
     def result(self) -> DataFrame:
         return self.failures.read()

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import math
 import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import parse_each_payload
-from keyturn.sources.dated_tables import DatedKeyedTable, DatedTable
+from keyturn.sources.dated_tables import DatedTable
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_edition, input_path
 from keyturn.sources.result_files import read_lines
-from keyturn.sources.schemas import INPUT_TABLES, struct
-from keyturn.sources.scratch import scratch_block
-from keyturn.sources.tables import KeyedTable, Table
+from keyturn.sources.schemas import INPUT_TABLES
+from keyturn.sources.scratch import materialize, scratch_block
+from keyturn.sources.tables import ResultTable, Snapshot, Table
+from keyturn.streaming.state import rocksdb_state
 from keyturn.workspace import Workspace
 
 
@@ -30,8 +32,8 @@ class _Pieces(Table):
         super().__init__(spark, path)
         self.count = count
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.count)).parquet(folder)
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / self.count)).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,16 @@ class Feed:
     With ``landing_dir``, the files that arrive in that folder are read instead: downloads as text in place of
     ``result_lines``, and otherwise Parquet. The job then returns once it has caught up or, given a
     ``poll_interval`` such as ``1 minute``, waits that long and catches up again, for good.
+
+    No row is ever too late, so the state of the jobs that count per bucket or poll grows with time. ``horizon_days``
+    bounds it, at the price of ignoring rows whose bucket began more days than that before the newest.
     """
 
     batches: int = 3
     batch_bytes: int = 64 << 30
     landing_dir: str | None = None
     poll_interval: str | None = None
+    horizon_days: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.batches, self.batch_bytes) < 1:
@@ -84,13 +90,14 @@ class Feed:
         if files > batches:
             return folder
         path = workspace.path(f"feeds/{table}/{input_edition(spark, workspace.data_dir, table)}")
-        copy = _Pieces(spark, path, batches * spark.sparkContext.defaultParallelism)
-        in_order = input_files(copy.append(workspace.input(table), "split"))
+        pieces = _Pieces(spark, path, batches * spark.sparkContext.defaultParallelism)
+        copy = pieces.folder_of(workspace.input(table), "split")
+        in_order = input_files(spark.read.schema(INPUT_TABLES[table]).parquet(copy))
         # Spark takes the oldest files first.
         first_ms = int(time.time() - len(in_order)) * 1000
         for place, file in enumerate(in_order):
             SharedPath(spark, file).set_modified(first_ms + place * 1000)
-        return copy.commits()[0].folder
+        return copy
 
 
 REPLAY = Feed()
@@ -109,28 +116,37 @@ class LiveView(ABC):
     def path(self, part: str) -> str:
         return self.workspace.path(f"{self.name}/{part}")
 
-    def keyed(self, part: str, key: StructType, **values: DataType) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(part), key, struct(**values))
+    def results(self, part: str, schema: StructType, partition: dict[str, Column]) -> ResultTable:
+        return ResultTable(self.spark, self.path(part), schema, **partition)
 
-    def dated_keyed(self, part: str, key: StructType, time: str, **values: DataType) -> DatedKeyedTable:
-        return DatedKeyedTable(self.spark, self.path(part), key, struct(**values), time=time)
+    def snapshot(self, part: str, schema: StructType) -> Snapshot:
+        return Snapshot(self.spark, self.path(part), schema)
 
     def dated(self, part: str, schema: StructType, time: str) -> DatedTable:
         return DatedTable(self.spark, self.path(part), schema, time)
 
+    def once(self, rows: DataFrame) -> DataFrame:
+        """Run a batch, which moves its state on, and go on with the rows in the job's own, adaptive session."""
+        return materialize(rows, self.spark)
+
+    def label(self, number: int) -> str:
+        """A batch's name in a table that other jobs write too. A new checkpoint gives new names."""
+        query_id = json.loads(SharedPath(self.spark, self.path("checkpoint/metadata")).read_text())["id"]
+        return f"{self.name}-{query_id[:8]}-{number}"
+
     def observations(self, stream: DataFrame, *goals: str, query_type: str | None = None) -> DataFrame:
         """The rows that analyses of ``goals`` use, from a stream laid out like ``measurement_data``."""
         wanted = self.workspace.scope(*goals, query_type=query_type).covers_observation()
         typed = parse_each_payload(stream.where(wanted)).where("readable")
         return usable_observations(typed, self.workspace.registry(*goals), self.workspace.exclusions())
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
         """The streaming part of the work, whose output ``merge`` gets batch by batch."""
         return stream
 
     @abstractmethod
-    def merge(self, batch: DataFrame, label: str) -> None:
-        """Fold a batch into the tables. It may come again after a restart, under the same ``label``."""
+    def merge(self, batch: DataFrame, number: int) -> None:
+        """Fold a batch into the tables. They count from 1, and one may come again after a restart."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -153,16 +169,17 @@ class LiveView(ABC):
     def _catch_up(self, feed: Feed) -> None:
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_block():
-                self.merge(batch, f"{self.name}-{number}")
+                self.merge(batch, number + 1)
 
-        query = (
-            self.prepare(feed.open(self.workspace, self.source))
+        writer = (
+            self.prepare(feed.open(self.workspace, self.source), feed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(availableNow=True)
             .foreachBatch(handle)
-            .start()
         )
+        with rocksdb_state(self.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

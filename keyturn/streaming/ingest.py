@@ -10,31 +10,28 @@ from pyspark.sql import functions as F
 from keyturn.concurrency import side_by_side
 from keyturn.ingestion import ingest, results_in_lines
 from keyturn.model import OVERLAP_S
-from keyturn.sources.dated_tables import ObservationTable, SetTable
-from keyturn.sources.schemas import OBSERVATION, RAW_RESULT
-from keyturn.sources.tables import Table
+from keyturn.sources.dated_tables import SetTable
+from keyturn.sources.observation_table import ObservationTable
+from keyturn.sources.schemas import RAW_RESULT
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.workspace import Workspace
 
 
 class StoreIngest(LiveView):
-    """Adds to the store whatever it lacks, and keeps its own record of what that was."""
+    """Adds to the store whatever it lacks. The names of its batches there tell which rows those were."""
 
     name, source = "stream_ingest", "raw_results"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
-        self.appended = Table(self.spark, self.path("appended"), OBSERVATION)
-
     def run(self, feed: Feed) -> DataFrame:
         self.workspace.store.import_given()
         return super().run(feed)
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        self.appended.append(ingest(self.workspace, batch, partial(self.workspace.store.table.add, label=label)), label)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        ingest(self.workspace, batch, partial(self.workspace.store.table.add, label=self.label(number)))
 
     def result(self) -> DataFrame:
-        return self.appended.read()
+        table = self.workspace.store.table
+        return table.rows_in(table.batch_folders(f"{self.name}-*"))
 
 
 class DownloadIngest(StoreIngest):
@@ -42,8 +39,8 @@ class DownloadIngest(StoreIngest):
 
     name, source = "stream_result_files", "result_lines"
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        super().merge(results_in_lines(self.workspace, batch), label)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        super().merge(results_in_lines(self.workspace, batch, self.label(number)), number)
 
 
 class OnTimeObservations(LiveView):
@@ -54,14 +51,14 @@ class OnTimeObservations(LiveView):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
         self.passed_on = ObservationTable(self.spark, self.path("observations"))
-        self.late_results = SetTable(self.spark, self.path("late_results"), RAW_RESULT, time="timestamp")
+        self.late_results = SetTable(self.spark, self.path("late_results"), RAW_RESULT, "prb_id", time="timestamp")
 
-    def merge(self, batch: DataFrame, label: str) -> None:
+    def merge(self, batch: DataFrame, number: int) -> None:
         late = (F.col("stored_timestamp") - F.col("timestamp") > OVERLAP_S).eqNullSafe(True)
         side_by_side(
             self.spark,
-            lambda: self.late_results.add(batch.where(late), label),
-            lambda: ingest(self.workspace, batch.where(~late), partial(self.passed_on.add, label=label)),
+            lambda: self.late_results.add(batch.where(late), number),
+            lambda: ingest(self.workspace, batch.where(~late), partial(self.passed_on.add, label=number)),
         )
 
     def result(self) -> DataFrame:

@@ -8,90 +8,90 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from keyturn.functions.keys import key_name
 from keyturn.model import DELAY_GOALS, PROPAGATION
 from keyturn.operators import visibility
 from keyturn.operators.observations import sightings, with_epoch_buckets
-from keyturn.operators.visibility import DELAY_REPORT
+from keyturn.operators.visibility import COUNTED_KEY, DELAY_REPORT
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
-from keyturn.sources.tables import KeyedTable
+from keyturn.sources.tables import by_block, by_date
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
+from keyturn.streaming.state import with_event_day
 from keyturn.workspace import Workspace
 
 
 class KeyShares(LiveView):
-    """Keeps who saw what in each bucket, and recounts the buckets that a batch adds to."""
+    """Lets each VP's sighting of a key, and of any key of a class, pass once per bucket. Counts then simply add up."""
 
     name, source = "stream_visibility", "measurement_data"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        key = visibility.COUNTED_KEY
-        self.seen = self.dated("seen", struct(key, vp=TEXT), time="bucket")
-        self.shares = self.dated_keyed("shares", key, "bucket", probes=LONG, responders=LONG, share=DOUBLE)
+        self.shares = self.results("shares", struct(COUNTED_KEY, visibility.COUNTS, share=DOUBLE), by_date("bucket"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        observations = with_epoch_buckets(self.observations(stream, *DELAY_GOALS))
-        return visibility.reported_keys(observations).select(self.seen.schema.names)
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+        seen = visibility.reported_keys(with_epoch_buckets(self.observations(stream, *DELAY_GOALS)))
+        or_any_key = F.explode(F.array("key_tag", F.lit(None)))
+        counted = seen.select(*COUNTED_KEY.names, "vp").withColumn("key_tag", or_any_key)
+        return with_event_day(counted, "bucket", feed.horizon_days).dropDuplicates()
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        touched = self.seen.alongside(self.seen.append(batch.distinct(), label), DELAY_REPORT)
-        self.shares.upsert(visibility.with_share(visibility.key_counts(touched, DELAY_REPORT)), label)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        gains = self.once(batch.groupBy(COUNTED_KEY.names).agg(F.count("*").alias("probes")))
+
+        def raised(held: DataFrame) -> DataFrame:
+            return visibility.with_share(visibility.add_counts(held.drop("share"), gains, DELAY_REPORT))
+
+        self.shares.revise(self.shares.parts_of(gains), raised, number)
 
     def result(self) -> DataFrame:
         return self.shares.read()
 
 
-class StatefulView(LiveView):
-    """A stream that keeps its state in Spark's state store, and upserts the rows that it emits into ``table``."""
+class KeyedView(LiveView):
+    """A stream with one row of state per ``key``, which upserts the rows that it emits, by blocks of zones."""
 
     output_mode = "update"
-    table: KeyedTable
+    key: StructType
+    values: StructType
+
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace)
+        self.table = self.results("rows", struct(self.key, self.values), by_block("zone_id"))
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        if label in self.table.labels():
-            # The rows were written before a restart, but the state moves on only if the batch is run.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(batch, label)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        changed = self.once(batch)
+        self.table.upsert(changed, changed.select(self.key.names), number)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class KeySightings(StatefulView):
+class KeySightings(KeyedView):
     """A streaming aggregation. Its state is one row per key and target, however long it runs."""
 
     name, source = "stream_key_sightings", "measurement_data"
+    key = struct(zone_id=LONG, monitoring_goal=TEXT, target=TEXT, key_class=TEXT, key_tag=INT)
+    values = struct(first_seen=LONG, last_seen=LONG, first_vp=TEXT)
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
-        key = struct(zone_id=LONG, monitoring_goal=TEXT, target=TEXT, key_class=TEXT, key_tag=INT)
-        self.table = self.keyed("sightings", key, first_seen=LONG, last_seen=LONG, first_vp=TEXT)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
         first = F.min(F.struct("ts", "vp"))
         return (
             sightings(self.observations(stream, *DELAY_GOALS))
-            .groupBy(self.table.key)
+            .groupBy(self.key.names)
             .agg(first["ts"].alias("first_seen"), F.max("ts").alias("last_seen"), first["vp"].alias("first_vp"))
         )
 
 
-class CurrentKeys(StatefulView):
+class CurrentKeys(KeyedView):
     """Holds each batch against its resolvers' key sets in Spark's state store, and passes on those that change."""
 
     name, source = "stream_current_keys", "measurement_data"
-    _STATE = struct(ts=LONG, key_set=ArrayType(TEXT))
-
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
-        key = struct(zone_id=LONG, query_type=TEXT, target=TEXT, vp=TEXT)
-        self.table = KeyedTable(self.spark, self.path("key_sets"), key, self._STATE)
+    key = struct(zone_id=LONG, query_type=TEXT, target=TEXT, vp=TEXT)
+    values = struct(ts=LONG, key_set=ArrayType(TEXT))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
         columns = self.table.schema.names
 
         def follow(resolver: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -108,9 +108,9 @@ class CurrentKeys(StatefulView):
 
         seen = sightings(self.observations(stream, PROPAGATION))
         return (
-            seen.select(*self.table.key, "ts", key_name(F.col("key_class"), F.col("key_tag")).alias("key"))
-            .groupBy(self.table.key)
-            .applyInPandasWithState(follow, self.table.schema, self._STATE, "update", GroupStateTimeout.NoTimeout)
+            seen.select(*self.key.names, "ts", key_name(F.col("key_class"), F.col("key_tag")).alias("key"))
+            .groupBy(self.key.names)
+            .applyInPandasWithState(follow, self.table.schema, self.values, "update", GroupStateTimeout.NoTimeout)
         )
 
 

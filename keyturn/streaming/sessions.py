@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import bucket_start, midnight
-from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.schemas import LONG, struct
-from keyturn.sources.scratch import materialize
+from keyturn.sources.tables import by_date
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
+from keyturn.streaming.state import with_event_day
 from keyturn.workspace import Workspace
 
 # A probe that is silent for this long has ended its session.
@@ -39,30 +39,30 @@ class ProbeSessions(LiveView):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        key = struct(prb_id=LONG, start_ts=LONG)
-        self.polls = SetTable(self.spark, self.path("polls"), struct(prb_id=LONG, msm_id=LONG, ts=LONG))
-        self.daily = self.dated_keyed("daily_sessions", struct(key, date_ts=LONG), "date_ts", end_ts=LONG, results=LONG)
-        self.sessions = self.keyed("sessions", key, end_ts=LONG, results=LONG)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("prb_id", "msm_id", F.col("timestamp").alias("ts"))
-
-    def merge(self, batch: DataFrame, label: str) -> None:
-        new_polls = self.polls.add(materialize(batch.distinct()), label).withColumn("date_ts", midnight(F.col("ts")))
-        # Polls in one slot of the gap's length are in one session, so even a busy probe is few rows.
-        pieces = (
-            new_polls.groupBy("prb_id", "date_ts", bucket_start(F.col("ts"), SESSION_GAP_S))
+        session = struct(prb_id=LONG, start_ts=LONG, end_ts=LONG, results=LONG)
+        self.daily = self.results("daily_sessions", session, by_date("start_ts"))
+        self.sessions = self.snapshot("sessions", session)
+
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+        polls = stream.select("prb_id", "msm_id", F.col("timestamp").alias("ts"))
+        return with_event_day(polls, "ts", feed.horizon_days).dropDuplicates()
+
+    def merge(self, batch: DataFrame, number: int) -> None:
+        # Polls in one slot of the gap's length are in one session and one day, so even a busy probe is few rows.
+        pieces = self.once(
+            batch.groupBy("prb_id", bucket_start(F.col("ts"), SESSION_GAP_S))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("results"))
             .select(self.daily.schema.names)
         )
-        touched = new_polls.select("prb_id", "date_ts").distinct()
-        self.daily.synchronize(join_sessions(pieces.union(self.daily.read(touched)), *touched.columns), touched, label)
+
+        def extended(held: DataFrame) -> DataFrame:
+            return join_sessions(held.union(pieces).withColumn("day", midnight(F.col("start_ts"))), "prb_id", "day")
+
+        self.daily.revise(self.daily.parts_of(pieces), extended, number)
 
     def settle(self, ended: bool) -> None:
-        if (joined := self.sessions.last_labelled("days")) < self.daily.version:
-            probes = self.daily.changes(joined).select("prb_id").distinct()
-            whole = join_sessions(self.daily.read(probes), "prb_id")
-            self.sessions.synchronize(whole, probes, f"days-{self.daily.version}")
+        if self.sessions.version < (merged := self.daily.version):
+            self.sessions.replace(join_sessions(self.daily.read(), "prb_id"), merged)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

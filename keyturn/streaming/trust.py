@@ -5,85 +5,110 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyturn.functions.times import midnight
 from keyturn.model import TRUST_CHAIN
-from keyturn.operators import trust, trust_history
-from keyturn.operators.observations import accepted_observations, with_epoch_buckets
-from keyturn.operators.responses import return_codes, tag_results
+from keyturn.operators import early_alerts, trust
+from keyturn.operators.early_alerts import FAMILY_DAY
+from keyturn.operators.observations import fitting_their_goal, not_excluded, with_epoch_buckets
+from keyturn.operators.responses import return_codes, split_responses, tag_results
 from keyturn.operators.trust import OUTCOME_COUNTS, ZONE_REPORT
-from keyturn.sources.dated_tables import time_spans, within_spans
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
+from keyturn.sources.tables import by_date
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
+from keyturn.streaming.state import vp_state_updates, with_event_day
 from keyturn.workspace import Workspace
 
 FAMILY_BUCKET = struct(zone_id=LONG, bucket=LONG, target=TEXT)
 
 
 def _trust_observations(workspace: Workspace, results: DataFrame) -> DataFrame:
-    answered = return_codes(tag_results(results, workspace.registry(TRUST_CHAIN)))
-    return with_epoch_buckets(accepted_observations(answered, workspace.exclusions()))
+    responses = split_responses(tag_results(results, workspace.registry(TRUST_CHAIN)))
+    return with_epoch_buckets(fitting_their_goal(return_codes(not_excluded(responses, workspace.exclusions()))))
 
 
 class StateShares(LiveView):
-    """Keeps each VP's outcomes per bucket, and classifies anew the buckets that a batch adds to."""
+    """Keeps each VP's outcomes per bucket in the state store. A VP whose state changes moves between two counts."""
 
-    name, source = "stream_trust", "raw_results"
+    name, source, output_mode = "stream_trust", "raw_results", "update"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        self.outcomes = self.dated("outcomes", OUTCOME_COUNTS, time="bucket")
-        self.shares = self.dated_keyed("shares", struct(FAMILY_BUCKET, state=TEXT), "bucket", probes=LONG, share=DOUBLE)
+        schema = struct(FAMILY_BUCKET, state=TEXT, probes=LONG, share=DOUBLE)
+        self.shares = self.results("shares", schema, by_date("bucket"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        observations = _trust_observations(self.workspace, stream)
-        return observations.select("zone_id", *trust.VP_BUCKET, "query_type", "return_code")
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+        observations = with_event_day(_trust_observations(self.workspace, stream), "bucket", feed.horizon_days)
+        return vp_state_updates(observations, ZONE_REPORT).where("state IS DISTINCT FROM previous")
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        arrived = self.outcomes.append(trust.outcome_counts(batch, ZONE_REPORT), label)
-        states = trust.classify(trust.sum_outcomes(self.outcomes.alongside(arrived, ZONE_REPORT), ZONE_REPORT))
-        self.shares.upsert(trust.trust_report(trust.family_totals(states)), label)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        moves = batch.selectExpr(*FAMILY_BUCKET.names, "stack(2, previous, -1, state, 1) AS (state, probes)")
+        gains = self.once(moves.groupBy(*FAMILY_BUCKET.names, "state").agg(F.sum("probes").alias("probes")))
+
+        def moved(held: DataFrame) -> DataFrame:
+            return trust.trust_report(trust.family_totals(held.drop("share").unionByName(gains), weight="probes"))
+
+        self.shares.revise(self.shares.parts_of(gains), moved, number)
 
     def result(self) -> DataFrame:
         return self.shares.read()
 
 
 class EarlyAlerts(LiveView):
-    """Like ``StateShares``, but classifies each VP by its latest answers as of each poll of a bucket."""
+    """Classifies each VP by its latest answers as of each poll, anew for the buckets that a batch adds to.
+
+    ``days`` tells where each zone's classified buckets lie, so a baseline is found without reading the time between.
+    """
 
     name, source = "stream_early_alerts", "raw_results"
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace)
-        key = struct(FAMILY_BUCKET, poll=INT)
+        poll = struct(FAMILY_BUCKET, poll=INT)
+        notice = struct(poll, as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE)
         self.outcomes = self.dated("outcomes", struct(OUTCOME_COUNTS, width=LONG, poll=INT), time="bucket")
-        self.totals = self.dated_keyed("totals", key, "bucket", width=LONG, bogus=LONG, total=LONG)
-        self.notices = self.dated_keyed(
-            "notices", key, "bucket", as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE
-        )
+        self.totals = self.results("totals", struct(poll, width=LONG, bogus=LONG, total=LONG), by_date("bucket"))
+        self.days = self.snapshot("days", struct(zone_id=LONG, target=TEXT, day=LONG, classified=LONG))
+        self.notices = self.results("notices", notice, by_date("bucket"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
         poll = F.floor((F.col("ts") - F.col("bucket")) * trust.POLLS_PER_BUCKET / F.col("width")) + 1
         return _trust_observations(self.workspace, stream).select(
             "zone_id", "width", *trust.VP_BUCKET, "ts", "query_type", "return_code", poll.cast("int").alias("poll")
         )
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        report = ["zone_id", "width", "poll"]
-        arrived = self.outcomes.append(trust.outcome_times(batch, report), label)
-        from_then_on = F.explode(F.sequence("poll", F.lit(trust.POLLS_PER_BUCKET)))
-        so_far = self.outcomes.alongside(arrived, ZONE_REPORT).withColumn("poll", from_then_on)
-        self.totals.upsert(trust.family_totals(trust.classify(trust.latest_outcomes(so_far, report)), report), label)
+    def merge(self, batch: DataFrame, number: int) -> None:
+        changed = self._recount(batch, number)
+        touched = changed.withColumn("day", midnight(F.col("bucket"))).select(FAMILY_DAY).distinct()
+        listed = early_alerts.judged_days(early_alerts.on_days(self.totals.read(self._dates(touched)), touched))
+        days = self.days.replace(self.days.read().join(touched, FAMILY_DAY, "left_anti").union(listed), number)
 
-        # A changed bucket is in the baseline of later ones, which in turn need all of theirs.
-        reach, nothing = F.col("width") * trust_history.BASELINE_REACH, F.lit(0)
-        affected = materialize(self.totals.widened(time_spans(arrived, ["zone_id", "width"], "bucket"), nothing, reach))
-        around = self.totals.within(self.totals.widened(affected, reach, nothing))
-        judged = materialize(within_spans(trust_history.early_verdicts(around), affected.drop("width"), "bucket"))
-        self.notices.synchronize(judged.dropna(subset="event"), judged.select("zone_id", "bucket"), label)
+        needed = materialize(early_alerts.days_around(days, touched))
+        affected = needed.where("affected")
+        verdicts = early_alerts.notices(early_alerts.on_days(self.totals.read(self._dates(needed)), needed))
+
+        def renewed(held: DataFrame) -> DataFrame:
+            standing = early_alerts.on_days(held, affected, "left_anti")
+            return standing.unionByName(early_alerts.on_days(verdicts, affected))
+
+        self.notices.revise(self._dates(affected), renewed, number)
 
     def result(self) -> DataFrame:
         return self.notices.read()
 
+    def _recount(self, batch: DataFrame, number: int) -> DataFrame:
+        """Bring ``totals`` up to date, and return the rows that were counted again."""
+        report = ["zone_id", "width", "poll"]
+        arrived = self.outcomes.append(self.once(trust.outcome_times(batch, report)), number)
+        from_then_on = F.explode(F.sequence("poll", F.lit(trust.POLLS_PER_BUCKET)))
+        so_far = self.outcomes.alongside(arrived, ZONE_REPORT).withColumn("poll", from_then_on)
+        totals = materialize(trust.family_totals(trust.classify(trust.latest_outcomes(so_far, report)), report))
+        self.totals.upsert(totals, totals.select("zone_id", "bucket"), number)
+        return totals
+
+    def _dates(self, days: DataFrame) -> list[str]:
+        return self.totals.parts_of(days.withColumnRenamed("day", "bucket"))
+
 
 def stream_trust(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
@@ -99,8 +124,8 @@ def stream_early_alerts(
 
     A bucket is judged after each of its four polls, on each VP's latest answer to either test name up to
     ``as_of_ts``. It is alarming if its bogus share is ten points above its baseline: the share in the last three
-    buckets with classified VPs among the twelve before it, or zero if there is none. There is a row wherever
-    that judgement changes: its ``event`` is ``raised`` or ``withdrawn``. Polls go by the responses' own times,
-    so the rows do not depend on batch boundaries.
+    buckets with classified VPs, however long ago. There is a row wherever that judgement changes: its ``event`` is
+    ``raised`` or ``withdrawn``. A first bucket cannot have risen, so there a share of ten percent is ``started_high``.
+    Polls go by the responses' own times, so the rows do not depend on batch boundaries.
     """
     return EarlyAlerts(Workspace(spark, data_dir, work_dir)).run(feed)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import in_range
+from keyturn.joins import fits_broadcast
 from keyturn.model import GOALS, PUBLICATION, TRUST_CHAIN
 from keyturn.operators.commands import check_commands, measurement_orders
-from keyturn.operators.exclusions import ENTRY, entries
+from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.observations import bucketed_observations, sightings, usable_ends, usable_observations
 from keyturn.operators.registry import address_book, registered_measurements
 from keyturn.operators.signed_answers import SignedAnswers
@@ -26,7 +27,7 @@ from keyturn.sources.exports import DocumentTable, ReportTable
 from keyturn.sources.inputs import input_edition, on_all_cores, read_input
 from keyturn.sources.schemas import INPUT_TABLES, PAYLOAD, REJECTED_RESPONSE, UNUSABLE_TEXT
 from keyturn.sources.scratch import materialize, unused_path
-from keyturn.sources.tables import Table
+from keyturn.sources.tables import Snapshot, Table
 from keyturn.store import Store
 
 # A zone with at most this many measurements has their ids pushed into scans.
@@ -66,10 +67,10 @@ class Workspace:
         self.selected = Scope(zone_id=zone_id, start_ts=start_ts, stop_ts=stop_ts)
         self.work_dir = str(work_dir or unused_path(spark, "work"))
         self.store = Store(spark, self.data_dir, self.work_dir)
-        self.registry_table = Table(spark, self.path("measurements"), INPUT_TABLES["measurements"])
+        self.registry_table = Snapshot(spark, self.path("measurements"), INPUT_TABLES["measurements"])
         self.command_table = Table(spark, self.path("monitor_commands"), INPUT_TABLES["monitor_commands"])
-        self.exclusion_table = Table(spark, self.path("excluded_vps"), INPUT_TABLES["excluded_vps"])
-        self.rejected_responses = SetTable(spark, self.path("rejected_responses"), REJECTED_RESPONSE)
+        self.exclusion_table = Snapshot(spark, self.path("excluded_vps"), INPUT_TABLES["excluded_vps"])
+        self.rejected_responses = SetTable(spark, self.path("rejected_responses"), REJECTED_RESPONSE, "prb_id")
         self.unusable_text = Table(spark, self.path("unusable_text"), UNUSABLE_TEXT)
 
     def path(self, name: str) -> str:
@@ -79,7 +80,7 @@ class Workspace:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the new content of the output table ``name`` and return them as written."""
-        return Table(self.spark, self.path(name)).replace(rows)
+        return Snapshot(self.spark, self.path(name)).replace(rows)
 
     def publish_report(
         self, name: str, rows: DataFrame, order: Sequence[str], *split_by: str, record_type: str | None = None
@@ -98,15 +99,15 @@ class Workspace:
 
     def published(self, name: str) -> DataFrame:
         """The output table ``name`` as ``publish`` wrote it."""
-        return Table(self.spark, self.path(name)).read()
+        return Snapshot(self.spark, self.path(name)).read()
 
     def report(self, name: str, **owner: int) -> DataFrame:
         """What ``publish_report`` wrote: all of it, or with ``zone_id=`` or ``command_id=`` one owner's part."""
-        return ReportTable(self.spark, self.path(name), list(owner) or ["zone_id"]).read(*owner.values())
+        return ReportTable(self.spark, self.path(name), list(owner) or ["zone_id"]).reports(*owner.values())
 
     def documents(self, name: str, **owner: int) -> DataFrame:
         """Like ``report``, for what ``publish_documents`` wrote."""
-        return DocumentTable(self.spark, self.path(name), list(owner) or ["zone_id"]).read(*owner.values())
+        return DocumentTable(self.spark, self.path(name), list(owner) or ["zone_id"]).reports(*owner.values())
 
     # Input, registry and exclusions
 
@@ -148,7 +149,7 @@ class Workspace:
     def commands(self) -> DataFrame:
         """The given command log and the commands logged here, checked; see ``check_commands``."""
         given = self.input("monitor_commands")
-        logged = given.union(self.command_table.read()) if self.command_table.version else given
+        logged = given.union(self.command_table.read()) if self.command_table.exists() else given
         return check_commands(logged, self.input("zones"))
 
     def log_command(self, zone_id: int | None, verb: str, now: int | None, **typed: str | None) -> int:
@@ -156,7 +157,7 @@ class Workspace:
 
         Ids count down from -1, so that they stay clear of those in the given log. ``now`` defaults to the clock.
         """
-        command_id, schema = -self.command_table.version - 1, self.command_table.schema
+        command_id, schema = -len(self.command_table.batches()) - 1, self.command_table.schema
         issued_ts = int(time.time()) if now is None else now
         values = {"command_id": command_id, "zone_id": zone_id, "issued_ts": issued_ts, "verb": verb}
         columns = (F.lit((values | typed).get(field.name)).cast(field.dataType).alias(field.name) for field in schema)
@@ -188,11 +189,11 @@ class Workspace:
     def exclusions(self) -> DataFrame:
         return self.exclusion_table.read() if self.exclusion_table.version else self.input("excluded_vps")
 
-    def exclude(self, vps: DataFrame, label: str | None = None) -> DataFrame:
+    def exclude(self, vps: DataFrame) -> DataFrame:
         """Add VPs to the exclusions, and return those that were not among them yet."""
-        if not self.exclusion_table.version:
-            self.exclusion_table.replace(entries(self.input("excluded_vps")))
-        return self.exclusion_table.append(entries(vps).join(self.exclusions(), ENTRY, "left_anti"), label)
+        listed = self.exclusions().withColumn("new", F.lit(False)).union(vps.select(*ENTRY, F.lit(True)))
+        merged = listed.dropna(subset="vp").groupBy(ENTRY).agg(F.min("new").alias("new"))
+        return self.exclusion_table.replace(merged).where("new").select(ENTRY)
 
     # What analyses start from. Without ``goals`` or ``query_type``, that is all of them.
 
@@ -233,5 +234,6 @@ class Workspace:
 
     def _ingredients(self, goals: Sequence[str], query_type: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The selected stored rows, registry and exclusions, from which observations are made."""
-        typed_rows = self.store.typed_rows(self.scope(*goals, query_type=query_type), self.measurement_ids)
-        return typed_rows, self.registry(*goals), self.exclusions()
+        scope, registry = self.scope(*goals, query_type=query_type), self.registry(*goals)
+        typed_rows = self.store.typed_rows(scope, self.measurement_ids, bucketed=not fits_broadcast(registry))
+        return typed_rows, registry, self.exclusions()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import os
 import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from keyturn.definitions import definition
 from keyturn.sources.filesystem import SharedPath
 from keyturn.sources.schemas import INPUT_TABLES
+from keyturn.sources.tables import PartitionedTable
 
 MIDNIGHT = 1741564800  # 2025-03-10 00:00 UTC
 
@@ -93,32 +95,85 @@ def tag_of(record_data: bytes) -> int:
     return sum(divmod(total, 65536)) % 65536
 
 
-# For each folder in which a crash is due: how many writes are still to come, the fatal one included.
+# For each table in which a crash is due: how many writes are still to come, the fatal one included.
 _writes_left: dict[str, int] = {}
 
 
+def _is_fatal(table_folder: str) -> bool:
+    if table_folder not in _writes_left:
+        return False
+    _writes_left[table_folder] -= 1
+    return not _writes_left[table_folder]
+
+
 @contextmanager
 def crashes_enabled() -> Iterator[None]:
     """Let ``crash_at_write`` work, also in jobs that run side by side."""
-    claim = SharedPath.claim
-
-    def claim_or_crash(marker: SharedPath, text: str) -> bool:
-        if (folder := marker.text.rpartition("/_commits/")[0]) in _writes_left:
-            _writes_left[folder] -= 1
-            if not _writes_left[folder]:
-                raise RuntimeError("crash made up for the test")
-        return claim(marker, text)
-
-    with patch.object(SharedPath, "claim", claim_or_crash):
+    rename, write = SharedPath.rename, PartitionedTable._write
+
+    def rename_or_crash(draft: SharedPath, target: SharedPath) -> None:
+        if _is_fatal(target.text.rpartition("/")[0]):
+            raise RuntimeError("crash made up for the test")
+        rename(draft, target)
+
+    def write_or_crash(table: PartitionedTable, rows: DataFrame, *batch) -> None:
+        if not _is_fatal(table.path):
+            return write(table, rows, *batch)
+        *_, innermost = table.partitions
+        last = max(table.values_of(rows, innermost), default="")
+        write(table, rows.where(table.partitions[innermost].cast("string") == last), *batch)
+        raise RuntimeError("crash made up for the test")
+
+    with patch.object(SharedPath, "rename", rename_or_crash), patch.object(PartitionedTable, "_write", write_or_crash):
         yield
 
 
 @contextmanager
 def crash_at_write(table_folder: str, number: int) -> Iterator[None]:
-    """Expect the job inside to die at its ``number``-th write to a table, with the files written."""
+    """Expect the job inside to die at its ``number``-th write to a table.
+
+    Of a partitioned table the last partition is then in place and the others are not, which is the worst case.
+    """
     _writes_left[table_folder] = number
     try:
         with pytest.raises(Exception, match="crash made up"):
             yield
     finally:
         del _writes_left[table_folder]
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable without changing their size or time, to show that nothing opens them."""
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def executed_nodes(rows: DataFrame) -> list:
+    """Compute ``rows``, and return every operator of the plan that did it."""
+    rows.collect()
+
+    def below(node) -> list:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        children = (node.children().apply(place) for place in range(node.children().size()))
+        return [node, *(lower for child in children for lower in below(child))]
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def _rows_through(rows: DataFrame, operator: str, metric: str, carrying: str) -> int:
+    nodes = (node for node in executed_nodes(rows) if node.nodeName().startswith(operator))
+    return sum(node.metrics().apply(metric).value() for node in nodes if carrying in node.schema().catalogString())
+
+
+def rows_shuffled(rows: DataFrame, carrying: str) -> int:
+    """How many rows pass through exchanges that have the column ``carrying`` while ``rows`` is computed."""
+    return _rows_through(rows, "Exchange", "shuffleRecordsWritten", carrying)
+
+
+def rows_scanned(rows: DataFrame, carrying: str) -> int:
+    """How many rows are in the row groups that are read with the column ``carrying`` while ``rows`` is computed."""
+    return _rows_through(rows, "Scan parquet", "numOutputRows", carrying)

@@ -25,7 +25,7 @@ def test_options_reach_the_job_and_its_result_is_written(spark, odd_dir, tmp_pat
 def test_a_stream_takes_its_feed_from_the_options(spark, sample_dir, work_dir, capsys):
     main(["stream_key_sightings", "--data-dir", sample_dir, "--batches", "2", "--work-dir", work_dir])
     assert "first_vp" in capsys.readouterr().out
-    assert len(list(Path(work_dir, "stream_key_sightings/sightings").glob("commit=*"))) == 2
+    assert len(list(Path(work_dir, "stream_key_sightings/checkpoint/commits").glob("[0-9]*"))) == 2
 
 
 def test_a_typed_status_command_covers_the_140_minutes_up_to_the_clock(spark, odd_dir, tmp_path, monkeypatch):

@@ -10,7 +10,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from keyturn.housekeeping import compact_tables
 from keyturn.operators.payloads import parse_payloads
 from keyturn.plans import ingest
 from keyturn.plans.decoding import read_result_files
@@ -38,7 +37,7 @@ def test_a_second_run_adds_no_rows(workspace, job):
     first = run(job, workspace)
     assert_same_rows(run(job, workspace), first)
     assert_same_rows(stored(workspace), first.select(TYPED_ROW.names))
-    assert list(Path(workspace.store.table.path).glob("*/goal=trustchain/utc_date=2025-03-11/*.parquet"))
+    assert list(Path(workspace.store.table.path).glob("goal=trustchain/utc_date=2025-03-11/*/*.parquet"))
 
 
 def test_faulty_responses_are_set_aside_once_with_their_reason(workspace):
@@ -72,7 +71,7 @@ def test_importing_an_input_that_has_grown_adds_just_the_new_rows(spark, tmp_pat
     assert Workspace(spark, "unused", work_dir).store.unreadable_rows.read().count() == 2
 
 
-@pytest.mark.parametrize("table, write", [("unreadable_rows", 1), ("observations", 2)])
+@pytest.mark.parametrize("table, write", [("unreadable_rows", 1), ("observations", 1), ("observations", 2)])
 def test_an_incremental_ingest_that_dies_midway_ends_with_the_same_store(workspace, table, write):
     with crash_at_write(workspace.path(table), write):
         run(ingest.incremental_ingest, workspace)
@@ -82,17 +81,6 @@ def test_an_incremental_ingest_that_dies_midway_ends_with_the_same_store(workspa
     assert run(ingest.incremental_ingest, workspace).isEmpty()
 
 
-def test_a_compacted_store_holds_the_same_rows_and_needs_none_of_its_earlier_files(workspace):
-    fetched = run(ingest.incremental_ingest, workspace).collect()
-    earlier_files = list(Path(workspace.store.table.path).rglob("*.parquet"))
-    assert run(compact_tables, workspace).collect() == [(workspace.store.table.path, 2)]
-    for file in earlier_files:
-        file.write_text("made unreadable for the test")
-    assert run(ingest.incremental_ingest, workspace).isEmpty()
-    assert_same_rows(workspace.store.fetched(), fetched)
-    assert_same_rows(run(ingest.import_store, workspace), sql_rows("import_store", workspace.data_dir))
-
-
 def test_later_fetches_overlap_by_five_minutes_and_a_backfill_recovers_the_rest(spark, tmp_path, work_dir):
     def offer(job, *seconds):
         data_dir = write_tables(
@@ -137,7 +125,7 @@ def test_a_folder_of_downloads_is_filtered_and_its_bad_text_kept(workspace, tmp_
 
     listed = run(read_result_files, workspace, folder=str(folder), msm_ids=[1], start_ts=10, stop_ts=20)
     assert_same_rows(listed, [(1, 1, 10, None, 1, 0), (1, 1, 20, None, 1, 0)])
-    kept = workspace.published("unusable_text").collect()
+    kept = workspace.unusable_text.read().collect()
     assert Counter(row.text for row in kept if row.reason == "bad_line") == Counter(bad_lines)
     assert [json.loads(row.text) for row in kept if row.reason == "unusable_result"] == [result(1, "10")]
     assert all(row.file.endswith("older/b.json.gz") for row in kept)

@@ -8,11 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from keyturn.operators.visibility import COUNTED_KEY, COUNTS
 from keyturn.plans import status, trust, visibility
 from keyturn.plans.commands import edit_exclusions
 from keyturn.scope import typed_range
-from keyturn.sources.tables import KeyedTable
 from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, crash_at_write, sql_rows, write_tables
 
@@ -90,8 +88,8 @@ def leaves(tree: dict, *path):
 
 
 def written_documents(work_dir: str, name: str) -> list[dict]:
-    latest = max(Path(work_dir, name).iterdir())
-    return [json.loads(line) for file in latest.glob("*/*.txt") for line in file.read_text("utf-8").split("\n") if line]
+    latest = max(Path(work_dir, name).glob("block=0/batch=*"))
+    return [json.loads(line) for file in latest.glob("*.txt") for line in file.read_text("utf-8").split("\n") if line]
 
 
 def test_a_status_command_survives_a_crash_and_writes_json_and_charts_that_agree_with_it(spark, odd_dir, work_dir):
@@ -160,8 +158,7 @@ def test_dates_are_utc_and_a_lone_stop_date_looks_back_from_itself():
 def test_the_refreshed_counts_equal_a_recount_after_a_crash_a_rerun_and_new_exclusions(spark, odd_dir, work_dir):
     def assert_current():
         recounted = visibility.vps_per_key(spark, odd_dir, work_dir=work_dir)
-        kept = KeyedTable(spark, f"{work_dir}/key_counts", COUNTED_KEY, COUNTS)
-        assert_same_rows(kept.read(), recounted)
+        assert_same_rows(visibility.key_count_table(Workspace(spark, odd_dir, work_dir)).read(), recounted)
 
     with crash_at_write(f"{work_dir}/key_counts", 2):
         visibility.refresh_visibility(spark, odd_dir, work_dir=work_dir)

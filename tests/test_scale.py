@@ -20,7 +20,7 @@ from keyturn.plans.visibility import vps_per_key
 from keyturn.sources.filesystem import input_bytes
 from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
-from tests.support import MIDNIGHT, assert_same_rows, sql_rows, write_tables
+from tests.support import MIDNIGHT, assert_same_rows, rows_shuffled, sql_rows, write_tables
 
 JOBS = jobs()
 
@@ -54,10 +54,10 @@ def test_a_selection_reaches_the_scan_of_the_raw_results_which_skips_the_message
 
 def test_an_imported_store_is_read_by_folder_and_without_json(spark, odd_dir, work_dir):
     import_store(spark, odd_dir, work_dir=work_dir)
-    plan = plan_of(load_observations(spark, odd_dir, goal="pubdelay", start_ts=MIDNIGHT + 86400, work_dir=work_dir))
-    folders = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
-    assert folders and all(">= 2025-03-11" in line and "= pubdelay" in line for line in folders)
-    assert "from_json" not in plan
+    rows = load_observations(spark, odd_dir, goal="pubdelay", start_ts=MIDNIGHT + 86400, work_dir=work_dir)
+    files = [file.partition("/observations/")[2] for file in rows.inputFiles() if "/observations/" in file]
+    assert files and all("goal=pubdelay/utc_date=2025-03-11" < file < "goal=pubdelay/z" for file in files)
+    assert "from_json" not in plan_of(rows)
 
 
 def test_an_imported_store_gives_each_row_once_without_a_shuffle(spark, odd_dir, work_dir):
@@ -117,21 +117,6 @@ def test_overlapping_commands_do_not_multiply_the_observations(spark):
     assert sorted(row.ts for row in located.collect()) == list(range(299 * 7 + 8401))
 
 
-def rows_shuffled(rows, carrying: str) -> int:
-    """How many rows pass through exchanges that have the column ``carrying`` while ``rows`` is computed."""
-    rows.collect()
-
-    def below(node) -> int:
-        name = node.nodeName()
-        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
-            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
-        carries = name == "Exchange" and carrying in node.schema().catalogString()
-        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
-        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
-
-    return below(rows._jdf.queryExecution().executedPlan())
-
-
 def test_300_replayed_commands_shuffle_as_many_observations_as_one(no_broadcast):
     analysis = ["1L AS zone_id", "'trustchain' AS analysis"]
     observations = no_broadcast.range(6000).selectExpr(

@@ -5,7 +5,6 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from keyturn.housekeeping import compact_tables
 from keyturn.plans import audits, commands, ingest, status, visibility
 from keyturn.streaming.ingest import stream_ingest
 from keyturn.workspace import Workspace
@@ -74,15 +73,13 @@ def test_a_rollover_is_watched_from_the_first_order_to_the_last_stop(spark, tmp_
     "steps",
     [
         (ingest.ingest_results, ingest.import_store, ingest.ingest_result_files),
-        (stream_ingest, compact_tables, stream_ingest, ingest.ingest_results, ingest.import_store),
+        (stream_ingest, stream_ingest, ingest.ingest_results, ingest.import_store),
     ],
     ids=["ingest first", "import first"],
 )
 def test_an_ingest_job_returns_its_own_rows_whatever_the_store_holds(spark, odd_dir, work_dir, steps):
     for job in steps:
-        result = job(spark, odd_dir, work_dir=work_dir)
-        if job is not compact_tables:
-            assert_same_rows(result, sql_rows(job.__name__, odd_dir))
+        assert_same_rows(job(spark, odd_dir, work_dir=work_dir), sql_rows(job.__name__, odd_dir))
 
 
 def test_counts_follow_an_input_that_has_grown(spark, tmp_path, work_dir):

@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyturn.catalog import jobs
-from keyturn.housekeeping import compact_tables
 from keyturn.streaming.failures import ExclusionProposals, stream_fresh_failures, stream_ground_truth
 from keyturn.streaming.feeds import Feed
-from keyturn.streaming.ingest import stream_dedup, stream_result_files
+from keyturn.streaming.ingest import OnTimeObservations, StoreIngest, stream_dedup, stream_result_files
+from keyturn.streaming.keys import KeyShares, stream_visibility
 from keyturn.streaming.sessions import stream_probe_sessions
-from keyturn.streaming.trust import stream_early_alerts
+from keyturn.streaming.trust import StateShares, stream_early_alerts, stream_trust
 from keyturn.workspace import Workspace
 from tests.support import (
     MIDNIGHT,
@@ -22,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     crash_at_write,
     encoded,
+    spoil,
     sql_rows,
     wire_message,
     write_tables,
@@ -41,8 +42,8 @@ LAST_WRITES = {
     "stream_result_files": ("observations", 3),
     "stream_dedup": ("stream_dedup/observations", 2),
     "stream_visibility": ("stream_visibility/shares", 2),
-    "stream_key_sightings": ("stream_key_sightings/sightings", 2),
-    "stream_current_keys": ("stream_current_keys/key_sets", 2),
+    "stream_key_sightings": ("stream_key_sightings/rows", 2),
+    "stream_current_keys": ("stream_current_keys/rows", 2),
     "stream_trust": ("stream_trust/shares", 2),
     "stream_early_alerts": ("stream_early_alerts/notices", 2),
     "stream_ground_truth": ("stream_ground_truth/bad_buckets", 2),
@@ -91,9 +92,9 @@ def deliver(spark, tmp_path, work_dir):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(job, table: str, rows: list):
+    def run(job, table: str, rows: list, **feed):
         pq.write_table(arrow_table(table, rows), landing / f"{len(list(landing.iterdir()))}.parquet")
-        return job(spark, data_dir, feed=Feed(landing_dir=str(landing)), work_dir=work_dir)
+        return job(spark, data_dir, feed=Feed(landing_dir=str(landing), **feed), work_dir=work_dir)
 
     return run
 
@@ -103,6 +104,71 @@ def stored(name: str, seconds: int, vp: str, code: str) -> tuple:
     return (msm_id, "trustchain", name, "4", MIDNIGHT + seconds, vp, f'{{"return_code": "{code}"}}')
 
 
+def answer(name: str, seconds: int, probe: int, code: str) -> tuple:
+    message = wire_message("a.", rcode={"NOERROR": 0, "SERVFAIL": 2, "REFUSED": 5}[code])
+    return (1 if name == "valid" else 2, probe, MIDNIGHT + seconds, None, "r", None, {"abuf": encoded(message)})
+
+
+def saw(seconds: int, vp: str, tag: int) -> tuple:
+    return (4, "propdelay", "ds", "4", MIDNIGHT + seconds, vp, f'{{"key_tag": {tag}}}')
+
+
+def test_late_answers_move_a_vp_between_counts_across_restarts_with_nothing_kept_but_state(spark, deliver, work_dir):
+    def counts(*rows) -> dict:
+        shares = deliver(stream_trust, "raw_results", rows).where(f"bucket = {MIDNIGHT}").collect()
+        assert len(shares) == 6
+        return {row.state: (row.probes, row.share) for row in shares if row.probes}
+
+    assert counts(answer("valid", 0, 1, "REFUSED"), answer("valid", 400 * 86400, 1, "NOERROR")) == {}
+    halves = [answer("valid", 1, probe, "NOERROR") for probe in (1, 2)]
+    assert counts(*halves, answer("bogus", 2, 1, "SERVFAIL")) == {"secure": (1, 100.0)}
+    assert counts(*halves, answer("bogus", 3, 2, "NOERROR")) == {"secure": (1, 50.0), "insecure": (1, 50.0)}
+    assert counts(answer("valid", 4, 1, "SERVFAIL")) == {"insecure": (1, 100.0)}
+
+    kept = Path(work_dir, "stream_trust")
+    assert {folder.name for folder in kept.iterdir()} == {"checkpoint", "shares"}
+    assert list(kept.glob("checkpoint/state/0/*/4.changelog")), "only RocksDB writes changelogs"
+    assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
+
+
+def test_a_vp_that_comes_again_adds_to_a_new_key_but_not_to_the_responders(deliver, work_dir):
+    def counts(*rows) -> dict:
+        return {row.key_tag: row[-3:] for row in deliver(stream_visibility, "measurement_data", rows).collect()}
+
+    assert counts(saw(0, "a", 1), saw(1, "a", 1)) == {1: (1, 1, 100.0)}
+    assert counts(saw(2, "a", 1), saw(2, "a", 2)) == {1: (1, 1, 100.0), 2: (1, 1, 100.0)}
+    assert counts(saw(3, "b", 2)) == {1: (1, 2, 50.0), 2: (2, 2, 100.0)}
+    written = set(Path(work_dir).rglob("*.parquet"))
+    assert counts(saw(4, "b", 2)) == {1: (1, 2, 50.0), 2: (2, 2, 100.0)}
+    assert set(Path(work_dir).rglob("*.parquet")) == written and all("shares" in file.parts for file in written)
+
+
+def test_a_horizon_ignores_rows_beyond_it_and_is_not_moved_by_a_wild_clock(deliver):
+    def probes_by_day(*rows) -> dict:
+        shares = deliver(stream_visibility, "measurement_data", rows, horizon_days=2).collect()
+        return {(row.bucket - MIDNIGHT) // 86400: row.probes for row in shares}
+
+    assert probes_by_day(*(saw(day * 86400, "a", 1) for day in (0, 1, 3, 10**6))) == {0: 1, 1: 1, 3: 1}
+    assert probes_by_day(*(saw(day * 86400, vp, 1) for day in (0, 1) for vp in "ab")) == {0: 1, 1: 2, 3: 1}
+
+
+@pytest.mark.parametrize("name", ["stream_ingest", "stream_trust", "stream_visibility"])
+def test_a_batch_that_is_replayed_after_all_its_writes_doubles_nothing(spark, odd_dir, shuffled_dir, work_dir, name):
+    views = {"stream_ingest": StoreIngest, "stream_trust": StateShares, "stream_visibility": KeyShares}
+
+    class Interrupted(views[name]):
+        def merge(self, batch, number: int) -> None:
+            super().merge(batch, number)
+            if number == 2:
+                raise RuntimeError("crash made up for the test")
+
+    with pytest.raises(Exception, match="crash made up"):
+        Interrupted(Workspace(spark, shuffled_dir, work_dir)).run(Feed(batches=2))
+    written = set(Path(work_dir).rglob("*.parquet"))
+    assert_same_rows(JOBS[name](spark, shuffled_dir, feed=Feed(batches=2), work_dir=work_dir), sql_rows(name, odd_dir))
+    assert set(Path(work_dir).rglob("*.parquet")) == written
+
+
 def test_a_vp_is_proposed_only_once_its_bucket_is_over_and_a_late_row_can_clear_it(deliver):
     def proposed(*rows):
         return {row.vp for row in deliver(stream_ground_truth, "measurement_data", rows).collect()}
@@ -117,11 +183,11 @@ def test_each_proposal_is_written_once_however_the_input_is_cut(spark, odd_dir,
     result = stream_ground_truth(spark, dealt_into_files(odd_dir, tmp_path / "data", files), work_dir=work_dir)
     view = ExclusionProposals(Workspace(spark, odd_dir, work_dir))
     assert view.bad_buckets.version >= 3
-    assert_same_rows(view.proposals.read_commits(view.proposals.commits()), result)
+    assert len(view.proposals.batches()) == 1
     assert_same_rows(result, sql_rows("stream_ground_truth", odd_dir))
 
 
-def test_rows_added_to_the_input_revise_a_proposal_also_after_a_crash_and_a_compaction(spark, tmp_path, work_dir):
+def test_rows_added_to_the_input_revise_a_proposal_also_after_a_crash(spark, tmp_path, work_dir):
     def proposals(*rows) -> list:
         data_dir = write_tables(tmp_path / "data", zones=[(1, "a.")], measurements=REGISTRY, measurement_data=rows)
         return stream_ground_truth(spark, data_dir, feed=Feed(batches=2), work_dir=work_dir).collect()
@@ -129,7 +195,6 @@ def test_rows_added_to_the_input_revise_a_proposal_also_after_a_crash_and_a_comp
     half_answered = [stored("valid", seconds, "slow", "NOERROR") for seconds in (0, 7200)]
     with crash_at_write(f"{work_dir}/stream_ground_truth/unfinished", 1):
         proposals(*half_answered)
-    assert not compact_tables(spark, "unused", work_dir=work_dir).isEmpty()
     assert proposals(*half_answered, stored("bogus", 1, "slow", "SERVFAIL")) == [(1, "slow", MIDNIGHT + 7200)]
 
 
@@ -142,7 +207,7 @@ def test_a_batch_stays_within_its_bytes(spark, odd_dir, tmp_path, work_dir):
     data_dir = dealt_into_files(odd_dir, tmp_path / "data", 5)
     largest = max(file.stat().st_size for file in Path(data_dir, "measurement_data.parquet").iterdir())
     JOBS["stream_key_sightings"](spark, data_dir, feed=Feed(batches=1, batch_bytes=2 * largest), work_dir=work_dir)
-    assert len(list(Path(work_dir, "stream_key_sightings/sightings").glob("commit=*"))) == 3
+    assert len(list(Path(work_dir, "stream_key_sightings/checkpoint/commits").glob("[0-9]*"))) == 3
 
 
 def test_a_batch_of_one_old_and_one_new_row_reads_and_writes_only_around_their_days(spark, pool, tmp_path):
@@ -150,9 +215,9 @@ def test_a_batch_of_one_old_and_one_new_row_reads_and_writes_only_around_their_d
 
     def rows_at(table: str, seconds: int) -> list[tuple]:
         if table == "raw_results":
-            return [(1, 7, MIDNIGHT + seconds, None, "r", None, {"abuf": encoded(wire_message("a."))})]
-        sighting = (4, "propdelay", "ds", "4", MIDNIGHT + seconds, "7_r", '{"key_tag": 1}')
-        return [sighting, stored("valid", seconds, "7_r", "NOERROR"), stored("valid", seconds + 1, "7_r", "SERVFAIL")]
+            return [answer("valid", seconds, seconds % 100, "NOERROR")]
+        vp, codes = f"{seconds % 100}_r", enumerate(("NOERROR", "SERVFAIL"), seconds)
+        return [saw(seconds, vp, 1), *(stored("valid", at, vp, code) for at, code in codes)]
 
     def days_written(name: str, table: str) -> set[str]:
         landing, work = tmp_path / name / "landing", tmp_path / name / "work"
@@ -162,13 +227,13 @@ def test_a_batch_of_one_old_and_one_new_row_reads_and_writes_only_around_their_d
             rows = [row for day in days for row in rows_at(table, day * 86400 + seconds)]
             pq.write_table(arrow_table(table, rows), landing / file)
             JOBS[name](spark, data_dir, feed=Feed(landing_dir=str(landing)), work_dir=str(work))
-            return set(work.glob("**/utc_date=*/*.parquet"))
+            return set(work.glob("**/utc_date=*/batch=*/*.parquet"))
 
         history = land("history.parquet", range(30), 40_000)
         for file in history:
-            if "2025-03-13" <= file.parent.name[-10:] <= "2025-04-06" and "daily_sessions" not in file.parts:
-                file.write_text("made unreadable for the test")
-        return {file.parent.name[-10:] for file in land("news.parquet", (1, 29), 40_010) - history}
+            if "2025-03-13" <= file.parts[-3][-10:] <= "2025-04-06" and "daily_sessions" not in file.parts:
+                spoil([file])
+        return {file.parts[-3][-10:] for file in land("news.parquet", (1, 29), 40_010) - history}
 
     raw = ["stream_ingest", "stream_dedup", "stream_trust", "stream_early_alerts", "stream_probe_sessions"]
     sources = dict.fromkeys(raw, "raw_results")
@@ -221,14 +286,24 @@ def test_four_resolvers_that_break_after_a_buckets_first_poll_raise_a_warning(ev
 
 def test_buckets_without_a_classified_vp_do_not_push_the_baseline_out(events):
     unclassified = [row for bucket in (1, 2, 3) for row in poll(bucket * 7200, failing=0, test_names=1)]
-    assert events(poll(0, failing=5) + unclassified + poll(4 * 7200, failing=5)) == [("raised", 1800, 50.0)]
+    assert events(poll(0, failing=5) + unclassified + poll(4 * 7200, failing=5)) == [("started_high", 1800, 50.0)]
+
+
+def test_a_steady_share_is_no_rise_after_any_gap_but_a_jump_is_and_a_late_baseline_counts(events):
+    month = 30 * 86400
+    steady, jump = [("started_high", 1800, 20.0)], [("raised", 2 * month + 1800, 30.0)]
+    assert events(poll(0, failing=2) + poll(13 * 7200, failing=2)) == steady
+    assert events(poll(month, failing=2)) == steady
+    assert events(poll(2 * month, failing=3)) == steady + jump
+    risen = [("raised", 1800, 20.0), ("raised", 13 * 7200 + 1800, 20.0)]
+    assert events(poll(-month, failing=0)) == risen + jump
 
 
 def test_late_deliveries_are_kept_for_a_backfill(spark, deliver, work_dir):
     answer = {"abuf": encoded(wire_message("a."))}
     rows = [(1, probe, 1000, arrival, "r", None, answer) for probe, arrival in ((1, 1300), (2, 1301), (3, None))]
     assert {row.vp for row in deliver(stream_dedup, "raw_results", rows).collect()} == {"1_r", "3_r"}
-    late = Workspace(spark, "unused", work_dir).published("stream_dedup/late_results")
+    late = OnTimeObservations(Workspace(spark, "unused", work_dir)).late_results.read()
     assert [(row.prb_id, row.result.abuf) for row in late.collect()] == [(2, answer["abuf"])]
 
 

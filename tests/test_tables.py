@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
 
 import pytest
 
+from keyturn.sources import dated_tables
 from keyturn.sources.dated_tables import DatedTable, SetTable
 from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize, scratch_block, shared_folder
-from keyturn.sources.tables import ConcurrentWriteError, KeyedTable, Table
+from keyturn.sources.tables import ResultTable, Snapshot, Table, by_date
 from keyturn.workspace import Workspace
-from tests.support import MIDNIGHT, assert_same_rows, crash_at_write
+from tests.support import MIDNIGHT, assert_same_rows, crash_at_write, spoil
 
+DAY = 86400
 SCHEMA = struct(msm_id=LONG, ts=LONG, note=TEXT)
 
 
@@ -23,89 +24,101 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(values, SCHEMA)
 
 
-def test_replacing_hides_earlier_commits_but_leaves_their_readers_alone(spark, work_dir, rows):
-    table = Table(spark, work_dir, SCHEMA)
+def test_replacing_hides_earlier_versions_but_leaves_their_readers_alone(spark, work_dir, rows):
+    table = Snapshot(spark, work_dir, SCHEMA)
     assert table.read().collect() == []
-    table.append(rows((1, 0, "a")))
-    table.append(rows((2, 0, "b")))
+    table.replace(rows((1, 0, "a"), (2, 0, "b")))
     before = table.read()
     table.replace(rows((3, 0, "c")))
     assert_same_rows(table.read(), [(3, 0, "c")])
     assert_same_rows(before, [(1, 0, "a"), (2, 0, "b")])
 
 
-def test_a_label_is_written_once(spark, work_dir, rows):
-    table = Table(spark, work_dir, SCHEMA)
-    table.append(rows((1, 0, "first")), "batch-7")
-    assert_same_rows(table.append(rows((1, 0, "again")), "batch-7"), [(1, 0, "first")])
-    assert (table.version, table.last_labelled("batch")) == (1, 7)
+def test_a_long_run_clears_its_own_old_versions_and_never_those_of_another_run(spark, work_dir, rows):
+    Snapshot(spark, work_dir, SCHEMA).replace(rows())
+    table = Snapshot(spark, work_dir, SCHEMA)
+    for version in (1, 2, 3, 4, 5):
+        table.replace(rows(), version)
+    assert sorted(table.batches()) == ["1", "4", "5"]
+
+
+@pytest.mark.parametrize("kind", [Table, DatedTable])
+def test_a_label_is_written_once(spark, work_dir, rows, kind):
+    table = kind(spark, work_dir, SCHEMA)
+    table.append(rows((1, 0, "first")), 7)
+    table.append(rows((2, 0, "other")))
+    assert_same_rows(table.append(rows((1, 0, "again")), 7), [(1, 0, "first")])
+    assert_same_rows(table.read(), [(1, 0, "first"), (2, 0, "other")])
 
 
 def test_an_unfinished_write_is_invisible_and_is_done_again(spark, work_dir, rows):
     table = Table(spark, work_dir, SCHEMA)
     with crash_at_write(work_dir, 1):
-        table.append(rows((1, 0, "half")), "batch-0")
+        table.append(rows((1, 0, "half")), 1)
     assert table.read().collect() == []
-    table.append(rows((1, 0, "whole")), "batch-0")
+    table.append(rows((1, 0, "whole")), 1)
     assert_same_rows(table.read(), [(1, 0, "whole")])
 
 
-def test_the_second_of_two_writers_is_refused_and_may_try_again(spark, work_dir, rows):
-    first, second = (SetTable(spark, work_dir, SCHEMA) for _ in range(2))
-    offered, write = rows((1, 0, "a"), (2, 0, "b"), (3, 0, "c")), second._write
-
-    def overtaken(new_rows, folder: str) -> None:
-        write(new_rows, folder)
-        first.add(offered)
-
-    with patch.object(second, "_write", overtaken), pytest.raises(ConcurrentWriteError):
-        second.add(offered)
-    assert second.add(offered).isEmpty()
-    assert_same_rows(first.read(), offered)
+def test_a_replayed_batch_adds_the_days_that_are_missing_and_touches_no_other_file(spark, work_dir, rows):
+    table, batch = DatedTable(spark, work_dir, SCHEMA), rows((1, 0, "a"), (1, 0, "a"), (1, DAY, "b"))
+    with crash_at_write(work_dir, 1):
+        table.append(batch, 1)
+    finished = list(Path(work_dir).glob("utc_date=1970-01-02/batch=1/*.parquet"))
+    assert_same_rows(table.read(), [(1, DAY, "b")])
+    for _ in range(2):
+        assert_same_rows(table.append(batch, 1), batch)
+    assert_same_rows(spark.read.parquet(work_dir).select(SCHEMA.names), batch)
+    assert finished and all(file.exists() for file in finished)
 
 
 def test_a_time_range_reads_only_its_days(spark, work_dir, rows):
     table = DatedTable(spark, work_dir, SCHEMA)
-    notes = {-1: "eve", 0: "start", 9: "stop", 10: "after"}
+    notes = {-1: "eve", 0: "start", 9: "stop", DAY: "after"}
     table.append(rows(*((1, MIDNIGHT + seconds, note) for seconds, note in notes.items())))
-    for file in Path(work_dir).glob("*/utc_date=2025-03-09/*.parquet"):
-        file.write_text("made unreadable for the test")
-    assert {row.note for row in table.between(MIDNIGHT, MIDNIGHT + 9).collect()} == {"start", "stop"}
+    spoil(Path(work_dir).glob("utc_date=2025-03-09/*/*.parquet"))
+    assert {row.note for row in table.read(utc_date=table.dates(MIDNIGHT, MIDNIGHT + 9)).collect()} == {"start", "stop"}
     arrived = rows((1, MIDNIGHT, None), (2, MIDNIGHT + 9, None))
     assert_same_rows(table.alongside(arrived, ["msm_id"]), [(1, MIDNIGHT, "start")])
 
 
-def test_a_set_takes_each_row_once_nulls_counting_as_equal(spark, work_dir, rows):
-    table = SetTable(spark, work_dir, SCHEMA)
-    assert_same_rows(table.add(rows((1, 5, None), (1, 5, None), (1, 2**60, "a"))), [(1, 5, None), (1, 2**60, "a")])
-    assert_same_rows(table.add(rows((1, 5, None), (1, 5, ""), (1, 2**60, "a"))), [(1, 5, "")])
-    assert table.read().count() == 3
+@pytest.mark.parametrize("named", [2000, 2, 1], ids=["all by digest", "stragglers by digest", "nearly all by time"])
+def test_a_set_takes_each_row_once_nulls_counting_as_equal(spark, work_dir, rows, monkeypatch, named):
+    monkeypatch.setattr(dated_tables, "_NAMED_DIGESTS", named)
+    table, held = SetTable(spark, work_dir, SCHEMA, "note"), [(1, 5, None), (2, 5, "a"), (1, 9, "a"), (1, 2**60, "a")]
+    assert_same_rows(table.add(rows(*held, held[0])), held)
+    assert_same_rows(table.add(rows(*held, (1, 5, ""), (1, 10, "a"))), [(1, 5, ""), (1, 10, "a")])
+    assert table.add(rows()).isEmpty() and table.read().count() == 6
+
 
+def test_an_upsert_rewrites_only_its_days_and_can_leave_one_empty(spark, work_dir, rows):
+    table = ResultTable(spark, work_dir, SCHEMA, **by_date("ts"))
+    first = rows((1, 0, "a"), (2, 0, "b"), (3, DAY, "gone"), (4, 2 * DAY, "other"))
+    table.upsert(first, first.drop("note"))
+    table.upsert(rows((1, 0, None), (5, 0, "new")), rows((1, 0, None), (5, 0, None), (3, DAY, None)).drop("note"))
+    assert_same_rows(table.read(), [(1, 0, None), (2, 0, "b"), (5, 0, "new"), (4, 2 * DAY, "other")])
+    assert table.versions() == {"1970-01-01": 2, "1970-01-02": 2, "1970-01-03": 1}
 
-def test_upserts_and_deletes_survive_compaction(spark, work_dir, rows):
-    table = KeyedTable(spark, work_dir, struct(msm_id=LONG), struct(ts=LONG, note=TEXT))
-    table.upsert(rows((1, 0, "a"), (2, 0, "b"), (3, 0, "c")))
-    table.upsert(rows((1, 1, None), (2, 0, "b")).selectExpr("*", "msm_id = 2 AS deleted"))
-    table.compact()
-    table.upsert(rows((4, 0, "d")))
-    assert any(commit.kind == "replace" for commit in table.commits())
-    assert_same_rows(table.read(), [(1, 1, None), (3, 0, "c"), (4, 0, "d")])
 
+def test_a_change_that_is_replayed_after_a_crash_takes_effect_once(spark, work_dir, rows):
+    table, days = ResultTable(spark, work_dir, SCHEMA, **by_date("ts")), ["1970-01-01", "1970-01-02"]
 
-def test_synchronizing_writes_only_the_changes_of_the_named_groups(spark, work_dir, rows):
-    table = KeyedTable(spark, work_dir, struct(msm_id=LONG, ts=LONG), struct(note=TEXT))
-    table.upsert(rows((1, 1, None), (1, 2, "old"), (1, 3, "gone"), (2, 1, "other")))
-    wanted = rows((1, 1, None), (1, 2, "new"), (1, 4, "added"))
-    changes = table.synchronize(wanted, among=wanted.select("msm_id"))
-    assert_same_rows(changes, [(1, 2, "new", False), (1, 3, None, True), (1, 4, "added", False)])
-    assert_same_rows(table.read(), [*wanted.collect(), (2, 1, "other")])
+    def count_up(batch: int) -> None:
+        table.revise(days, lambda held: held.selectExpr("msm_id + 1 AS msm_id", "ts", "note"), batch)
+
+    table.revise(days, lambda _: rows((0, 0, None), (0, DAY, None)), 9)
+    with crash_at_write(work_dir, 1):
+        count_up(10)
+    count_up(10)
+    count_up(10)
+    assert_same_rows(table.read(), [(1, 0, None), (1, DAY, None)])
 
 
 def test_one_report_is_read_without_the_other_blocks(spark, work_dir, rows):
     workspace = Workspace(spark, "unused", work_dir)
     workspace.publish_report("report", rows((-1, 0, "a"), (-1000, 0, "a"), (2**40, 0, "b")), ["msm_id", "ts"], "note")
-    for file in Path(work_dir).glob("report/*/*/note=b/*.parquet"):
-        file.write_text("made unreadable for the test")
+    (other_block,) = Path(work_dir).glob("report/*/*/note=b/*.parquet")
+    spoil([other_block])
     assert_same_rows(workspace.report("report", msm_id=-1), [(-1, 0, "a")])
 
 
