@@ -1,8 +1,8 @@
 """Preparing a text corpus for training language models: filters, deduplication, token counts and mixing.
 
 Each operator takes DataFrames and returns one. Documents need a string ``text`` and, wherever they are compared
-or sampled, an integer ``doc_id``. An operator that adds columns passes all others through, and replaces an
-input column that has the name of one it adds. ``queries`` applies the operators to a folder of tables.
+or sampled, an integer ``doc_id``. An operator that adds columns passes all others through. Where the
+input has the name of one, the added column gets a final underscore. ``queries`` applies the operators to whole tables.
 
 Nothing else in keyturn imports this package.
 """

@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.joins import attach, join_counted
-from keyturn.llm.texts import Fields, Pieces, Texts, byte_class, rows_from_texts, text_function, with_text_fields
+from keyturn.llm.texts import (
+    Fields,
+    Pieces,
+    Texts,
+    byte_class,
+    rows_from_texts,
+    text_function,
+    with_outputs,
+    with_text_fields,
+)
 from keyturn.sources.scratch import materialize, release
 
 # A token with one of these is a variable from the start: a number, a date, an id or an address.
@@ -201,9 +210,10 @@ def remove_template_lines(docs: DataFrame, tree: TemplateTree | None = None, *,
 
     Every row is returned. Blank lines are neither counted nor cut. A text that loses nothing is unchanged, a
     null one included. Rows that share an id are one document, and a row without an id takes no part.
+    An added column whose name is taken gets a final underscore.
     """
     cleaned, counts = _cleaned(docs, tree, keep_first)
-    return cleaned.withColumns({name: F.col(counts)[name] for name in ("n_lines", "n_removed")}).drop(counts)
+    return with_outputs(cleaned, {name: F.col(counts)[name] for name in ("n_lines", "n_removed")}).drop(counts)
 
 
 def drop_boilerplate(docs: DataFrame, tree: TemplateTree | None = None, *, keep_first: bool = False) -> DataFrame:

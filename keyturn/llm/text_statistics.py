@@ -35,6 +35,7 @@ def with_text_statistics(docs: DataFrame, window: int = 8) -> DataFrame:
     - ``n_repeat_words``: the words in any run of ``window`` words that the text holds more than once.
 
     Every row is counted, repeated or not. A null or empty text has five zeros.
+    An added column whose name is taken gets a final underscore.
     """
 
     def count(texts: Texts) -> Fields:

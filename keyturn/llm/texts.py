@@ -174,11 +174,16 @@ def text_batches(column: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[t
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` does not have in any case."""
     taken = {name.lower() for name in rows.columns}
-    while stem in taken:
+    while stem.lower() in taken:
         stem += "_"
     return stem
 
 
+def with_outputs(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add an operator's columns without replacing any of the caller's: a name that is taken gets a final underscore."""
+    return rows.withColumns({unused_name(rows, name): column for name, column in columns.items()})
+
+
 def text_function(measure: Callable[..., Fields], fields: str, batch_bytes: int = BATCH_BYTES) -> Callable[..., Column]:
     """A column function whose struct of ``fields`` is what ``measure(texts, *others)`` returns for each text."""
     declared = StructType.fromDDL(fields)
@@ -199,13 +204,13 @@ def text_function(measure: Callable[..., Fields], fields: str, batch_bytes: int
 def with_text_fields(
     docs: DataFrame, measure: Callable[..., Fields], fields: str, *others: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Add the fields of a ``text_function`` as columns. A null in a field ``text`` leaves that text as it was."""
+    """``with_outputs`` for the fields of a ``text_function``. A field ``text`` replaces the text unless it is null."""
     result = unused_name(docs, "measured")
     measured = docs.withColumn(result, text_function(measure, fields, batch_bytes)("text", *others))
     columns = {name: F.col(result)[name] for name in measured.schema[result].dataType.names}
     if "text" in columns:
-        columns["text"] = F.coalesce(columns["text"], "text")
-    return measured.withColumns(columns).drop(result)
+        measured = measured.withColumn("text", F.coalesce(columns.pop("text"), "text"))
+    return with_outputs(measured, columns).drop(result)
 
 
 def rows_from_texts(docs: DataFrame, expand: Callable[[Texts], tuple[np.ndarray, Fields]], fields: str) -> DataFrame:

@@ -126,7 +126,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     The count is that of the ``tokenizers`` library without padding, truncation or tokens put around the text.
     An added token's string within a text is one token. Every row is counted, repeated or not, and a null or
-    empty text has three zeros. Nothing is shuffled.
+    empty text has three zeros. Nothing is shuffled. An added column whose name is taken gets a final underscore.
     """
     fields = "n_bytes long, n_tokens long, n_whole_tokens long"
     return with_text_fields(docs, TokenCounter(tokenizer_file).count, fields, batch_bytes=_BATCH_BYTES)
