@@ -79,9 +79,14 @@ class SpanRule:
         return np.minimum(np.maximum(enough, self.sentences), plenty).clip(1)
 
     def spans(self, sentences: Sentences) -> tuple[np.ndarray, ...]:
-        """The first sentence, the end and the hash of every span. Equal spans come in the order of the text."""
+        """The first sentence, the end and the hash of every span. Equal spans come in the order of the text.
+
+        The same words can be spans of several kinds. Their hashes differ, or a passage would be a repeat of itself.
+        """
         kinds = self._runs(sentences), *(self._in_context(sentences, before) for before in (True, False))
-        return tuple(map(np.concatenate, zip(*kinds, strict=True)))
+        starts, ends, hashes = map(np.concatenate, zip(*kinds, strict=True))
+        numbers = np.repeat(np.arange(len(kinds)), [len(kind[0]) for kind in kinds])
+        return starts, ends, arrays.mix(arrays.within(numbers, hashes)).view(np.int64)
 
     def _in_context(self, sentences: Sentences, before: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and hash of each sentence with the words on one side of it, if its text has enough."""
@@ -91,8 +96,7 @@ class SpanRule:
         text_bounds = bounds[pieces.offsets]
         inside = np.flatnonzero((starts >= text_bounds[pieces.owners]) & (ends <= text_bounds[pieces.owners + 1]))
         own, beside = sentences.hashes[inside], arrays.run_hashes(sentences.word_hashes, starts[inside], ends[inside])
-        hashes = arrays.within(beside, own) if before else arrays.within(own, beside)
-        return inside, inside + 1, hashes.view(np.int64)
+        return inside, inside + 1, arrays.within(beside, own).view(np.int64)
 
     def _runs(self, sentences: Sentences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and hash of the shortest runs that begin, or end, with each sentence of a text.
@@ -138,7 +142,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule | None = None) -> Data
 
     Every row is returned. A text that loses nothing is unchanged, a null one included, and one that loses all
     is empty. Rows that share an id are one document and take nothing from each other. A row without an id
-    loses only what its own text repeats.
+    loses only what its own text repeats. An added column whose name is taken gets a final underscore.
     """
     rule = rule or SpanRule()
 

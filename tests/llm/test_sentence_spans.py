@@ -1,7 +1,12 @@
 from __future__ import annotations
 
-from itertools import combinations
+import os
+import re
+from itertools import accumulate, combinations, pairwise
 
+import pyarrow.parquet as pq
+
+from keyturn.llm.queries import texts_without_repeats
 from keyturn.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.support import Writer, documents, in_order
 
@@ -29,6 +34,48 @@ def test_the_result_is_that_of_comparing_all_runs(spark):
     assert in_order(cleaned, "text") == brute_force(corpus, rule)
 
 
+def words_left(texts: list[str]) -> list[list[bytes]]:
+    """The default rule on tuples of words: runs of up to 20 sentences, and single sentences in their context."""
+    seen, left = set(), []
+    for text in texts:
+        sentences = [[]]
+        for line in text.encode().split(b"\n"):
+            for word in line.split():
+                sentences[-1].append(word)
+                sentences += [[]] if re.search(rb"[.!?][\"')\]]?\Z", word) else []
+            sentences.append([])
+        sentences = [tuple(sentence) for sentence in sentences if sentence]
+        words, bounds = sum(sentences, ()), [0, *accumulate(map(len, sentences))]
+        spans = []
+        for first, (start, stop) in enumerate(pairwise(bounds)):
+            context = max(51 - (stop - start), 0) // 2
+            for side, beside in (("before", words[max(start - context, 0) : start]), ("after", words[stop:][:context])):
+                spans += [([first], (side, beside, sentences[first]))] if len(beside) == context else []
+            for end in range(first + 1, min(first + 20, len(sentences)) + 1):
+                if bounds[end] - start >= (20 if end - first >= 3 else 40):
+                    spans.append((range(first, end), tuple(sentences[first:end])))
+        removed = set()
+        for covered, span in spans:
+            removed.update(covered if span in seen else ())
+            seen.add(span)
+        left.append([word for place, sentence in enumerate(sentences) if place not in removed for word in sentence])
+    return left
+
+
+def test_the_query_cuts_what_comparing_tuples_of_words_does(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    texts = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id")["text"].to_pylist()
+    cleaned = in_order(texts_without_repeats(spark, folder), "text")
+    assert [text.encode().split() for text in cleaned] == words_left(texts)
+
+
+def test_sentences_of_any_length_that_come_once_all_stay(spark):
+    writer = Writer(6)
+    lengths = [[count] for count in range(1, 201)] + [[count] * 3 for count in range(1, 60)] + [range(1, 201)]
+    texts = [" ".join(map(writer.sentence, counts)) for counts in lengths]
+    assert in_order(remove_repeated_spans(documents(spark, texts)), "text") == texts
+
+
 def test_a_passage_stays_where_it_came_first_and_the_text_around_it_keeps_its_lines(spark):
     passage = Writer(2).paragraph(4)
     cases = {
