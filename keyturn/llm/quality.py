@@ -30,7 +30,6 @@ FEATURE_BITS = 32 - TEXT_BITS
 # The intercept is one more feature, after the hashed ones.
 INTERCEPT = 1 << FEATURE_BITS
 
-_SHARD_EXAMPLES = 4096
 # 0 for white space, 1 for punctuation, 2 for letters and digits.
 _KINDS = bytes(map(sum, zip(NON_SPACE, ALPHANUMERIC, strict=True)))
 
@@ -118,11 +117,17 @@ class QualityModel:
 
 
 def train_quality(
-    docs: DataFrame, labels: DataFrame, *, ngrams: int = 2, learner: Ftrl | None = None, max_examples: int = 50_000
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    ngrams: int = 2,
+    learner: Ftrl | None = None,
+    max_examples: int = 50_000,
+    shard_examples: int = 4096,
 ) -> QualityModel:
     """Learn from the documents that ``labels (doc_id, label)`` marks as good (1) or bad (0).
 
-    At most ``max_examples`` labels are used, chosen by hash. Shards of some thousand examples learn side by
+    At most ``max_examples`` labels are used, chosen by hash. Shards of about ``shard_examples`` learn side by
     side and their sums are averaged, which lets a shard decide most about the features it has seen most.
     The model does not depend on how the input is partitioned.
 
@@ -143,7 +148,7 @@ def train_quality(
         return pa.table({"feature": seen, "pull": pull[seen], "root": root[seen]})
 
     sample = draw(labels.select("doc_id", F.col("label").cast("int")), max_examples)
-    shards = max(ceil(sample.count() / _SHARD_EXAMPLES), 1)
+    shards = max(ceil(sample.count() / shard_examples), 1)
     sums = (
         with_texts(sample, docs)
         .withColumn("turn", F.xxhash64("doc_id"))
@@ -165,6 +170,7 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "quality") -
     """Add the probability, from its whole text, that each document is good. Nothing is shuffled.
 
     Every row is scored, repeated or not. A null or empty text has no features and gets the intercept's score.
+    An added column whose name is taken gets a final underscore.
     """
     return with_text_fields(docs, lambda texts: {name: model.scores(texts)}, f"{name} double")
 

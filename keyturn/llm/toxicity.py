@@ -7,11 +7,11 @@ Risk Estimator" (2017).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,9 @@ from keyturn.sources.scratch import materialize, scratch_block
 
 # A word also counts by its first so many bytes, so that inflected forms of an insult support each other.
 _STEM_BYTES = range(4, 9)
-_SIEVE_SIZE = 1 << 16
+_SIEVE_SIZE = 1 << 20
+# Scores are summed as whole numbers of so many to one, so that the model does not depend on the order of the sum.
+_UNITS = 1 << 24
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -36,9 +38,16 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _term_sets(texts: Texts) -> Fields:
-    terms, offsets = hash_sets(*_terms(texts), len(texts))
-    return {"terms": arrays.arrow_lists(terms.view(np.int64), offsets)}
+def _features(texts: Texts, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each text, the places of its terms among the ascending ``known`` ones, as values and offsets."""
+    owners, hashes = _terms(texts)
+    sieve = np.zeros(_SIEVE_SIZE, bool)
+    sieve[known % _SIEVE_SIZE] = True
+    likely = np.flatnonzero(sieve[hashes >> TEXT_BITS & _SIEVE_SIZE - 1])
+    terms, offsets = hash_sets(owners[likely], hashes[likely], len(texts))
+    places = np.searchsorted(known, terms.view(np.int64))
+    found = np.flatnonzero(known.take(places, mode="clip") == terms.view(np.int64))
+    return places[found].astype(np.int32), np.searchsorted(found, offsets)
 
 
 @dataclass(frozen=True)
@@ -53,94 +62,106 @@ class ToxicityModel:
     intercept: float
 
     def scores(self, texts: Texts) -> np.ndarray:
-        owners, hashes = _terms(texts)
-        sieve = np.bincount(self.terms % _SIEVE_SIZE, minlength=_SIEVE_SIZE) > 0
-        likely = np.flatnonzero(sieve[(hashes >> TEXT_BITS).astype(np.uint16)])
-        terms, offsets = hash_sets(owners[likely], hashes[likely], len(texts))
-        known = np.flatnonzero(np.isin(terms.view(np.int64), self.terms))
-        weights = self.weights[np.searchsorted(self.terms, terms[known].view(np.int64))]
-        return arrays.logistic(arrays.list_sums(weights, np.searchsorted(known, offsets)) + self.intercept)
+        features, offsets = _features(texts, self.terms)
+        return arrays.logistic(arrays.list_sums(self.weights[features], offsets) + self.intercept)
 
 
-def risk_gradient(margins: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """How the non-negative risk under the sigmoid loss changes with each example's margin.
-
-    Where the estimated loss on harmless texts is below zero the model has overfitted, and the gradient is
-    instead that which raises the estimate again.
-    """
-    toxic_share = prior * confirmed / confirmed.sum()
-    harmless_share = ~confirmed / (~confirmed).sum() - toxic_share
-    scores = arrays.logistic(margins)
-    overfitted = harmless_share @ scores < 0
-    return (-harmless_share if overfitted else harmless_share - toxic_share) * scores * (1 - scores)
-
-
-def minimise_risk(
-    features: np.ndarray, offsets: np.ndarray, confirmed: np.ndarray, prior: float, penalties: np.ndarray, steps: int
-) -> tuple[np.ndarray, float]:
-    """Weights of at least 0 and an intercept, for examples given as lists of the features that they have.
-
-    This is gradient descent with Adam's step sizes, which shrink to nothing over the ``steps``. ``penalties``
-    are each feature's price per unit of weight.
-    """
-    holders = arrays.owners_of(offsets)[np.argsort(features, kind="stable")]
-    counts = np.bincount(features, minlength=len(penalties))
-    bounds = arrays.offsets_of(counts)
-    parameters, mean, square = np.zeros((3, len(penalties) + 1))
-    for step in range(1, steps + 1):
-        used = np.flatnonzero(parameters[:-1])
-        touched = holders[arrays.positions(bounds[used], bounds[used + 1])]
-        margins = np.bincount(touched, np.repeat(parameters[used], counts[used]), len(confirmed)) + parameters[-1]
-        slopes = risk_gradient(margins, confirmed, prior)
-        gradient = np.append(arrays.list_sums(slopes[holders], bounds) + penalties, slopes.sum())
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        parameters -= 0.2 * (1 - step / (steps + 1)) * direction
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
-
-
-def _term_counts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """In how many of all the documents each term is, and how many documents there are."""
-
-    def count(texts: Texts) -> tuple[np.ndarray, Fields]:
-        terms, counts = np.unique(hash_sets(*_terms(texts), len(texts))[0], return_counts=True)
-        return np.zeros_like(counts), {"term": terms.view(np.int64), "n": counts}
-
+@dataclass(frozen=True)
+class Risk:
+    """The risk under the sigmoid loss, from ``examples (confirmed, features)`` with so many of either kind."""
+
+    examples: DataFrame
+    n_confirmed: int
+    n_unlabelled: int
+    prior: float
+
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        """How the non-negative risk changes with each weight and, last, the intercept. This is one Spark aggregation.
+
+        Where the estimated loss on harmless texts is below zero the model has overfitted, and the gradient is
+        instead that which raises the estimate again.
+        """
+        unlabelled, confirmed = _summed_scores(self.examples, parameters)
+        toxic = self.prior * confirmed / self.n_confirmed
+        harmless = unlabelled / self.n_unlabelled - toxic
+        return (-harmless if harmless[-1] < 0 else harmless - toxic)[:-1]
+
+    def minimise(self, penalties: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+        """Weights of at least 0 and an intercept, given each feature's price per unit of weight.
+
+        This is gradient descent with Adam's step sizes, which shrink to nothing over the ``steps``.
+        """
+        parameters, mean, square = np.zeros((3, len(penalties) + 1))
+        for step in range(1, steps + 1):
+            gradient = self.gradient(parameters) + np.append(penalties, 0)
+            mean += 0.5 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            direction = mean / (1 - 0.5**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            parameters -= (1 - step / (steps + 1)) * direction
+            parameters[:-1] = np.maximum(parameters[:-1], 0)
+        return parameters[:-1], float(parameters[-1])
+
+
+def _summed_scores(examples: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    """For the unlabelled examples and for the confirmed ones, the gradient of their summed scores and then that sum."""
+    width = len(parameters) + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 * width, np.int64)
+        for batch in batches:
+            listed, offsets = arrays.flat_lists(batch["features"])
+            features, rows = listed.to_numpy(), width * batch["confirmed"].cast(pa.int64()).to_numpy()
+            scores = arrays.logistic(arrays.list_sums(parameters[features], offsets) + parameters[-1])
+            values, slopes = np.rint(_UNITS * np.array([scores, scores * (1 - scores)])).astype(np.int64)
+            np.add.at(sums, np.repeat(rows, np.diff(offsets)) + features, np.repeat(slopes, np.diff(offsets)))
+            np.add.at(sums, rows + width - 2, slopes)
+            np.add.at(sums, rows + width - 1, values)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "units": sums[sums > 0]})
+
+    totals = examples.mapInArrow(add_up, "place long, units long").groupBy("place").sum("units").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), 2 * width).reshape(2, width) / _UNITS
+
+
+def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """One ``text`` for each id, the least if it has several, and their number. Only repeated ids shuffle theirs."""
     named = docs.select("doc_id", F.col("text").cast("string")).dropna(subset="doc_id")
     ids = materialize(named.groupBy("doc_id").count())
     repeated = materialize(ids.where("count > 1"))
     least = named.join(repeated, "doc_id", "semi").groupBy("doc_id").agg(F.min("text"))
-    texts = named.join(repeated, "doc_id", "anti").union(least).select("text")
-    counts = rows_from_texts(texts, count, "term long, n long")
-    return counts.groupBy("term").agg(F.sum("n").alias("in_unlabelled")), ids.count()
+    return named.join(repeated, "doc_id", "anti").union(least).select("text"), ids.count()
 
 
-def _evidence(n_confirmed: int, n_unlabelled: int) -> Column:
-    """By how many standard errors a term is commoner in confirmed texts than in unlabelled ones."""
-    confirmed, unlabelled = F.col("in_confirmed"), F.col("in_unlabelled")
-    # The arcsine of the root of a share has the same variance whatever the share.
-    gap = F.asin(F.sqrt(confirmed / n_confirmed)) - F.asin(F.sqrt((unlabelled + 1) / (n_unlabelled + 1)))
-    return 2 * gap / (1 / n_confirmed + 1 / n_unlabelled) ** 0.5
+def _term_counts(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
+    """In how many texts, ``n``, each ``term`` is, or each one ``among`` some ascending terms."""
 
+    def count(batch: Texts) -> tuple[np.ndarray, Fields]:
+        found = hash_sets(*_terms(batch), len(batch))[0] if among is None else among[_features(batch, among)[0]]
+        terms, counts = np.unique(found, return_counts=True)
+        return np.zeros_like(counts), {"term": terms.view(np.int64), "n": counts}
+
+    return rows_from_texts(texts, count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
-def _greatest_pull(n_confirmed: int, n_unlabelled: int, prior: float) -> Column:
-    """The most by which ``risk_gradient`` can favour a term, given that the sigmoid's slope is at most a quarter."""
-    confirmed, unlabelled = F.count_if("confirmed") / n_confirmed, F.count_if(~F.col("confirmed")) / n_unlabelled
-    return F.greatest(2 * prior * confirmed, unlabelled) / 4
 
+def _cues(confirmed: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float, price: float) -> pa.Table:
+    """Each ``term`` that could get a weight, ascending, with the ``evidence`` for it.
 
-def _features(terms: np.ndarray) -> Column:
-    """The places in the ascending ``terms`` of those that an example has."""
+    That is by how many standard errors it is commoner in confirmed texts. Its weight costs ``price`` over the cube of
+    that, and stays at 0 if this is more than the risk can ever pull, given that the sigmoid's slope is at most 1/4.
+    """
+    n_confirmed, n_unlabelled = sizes
+    share = F.col("in_confirmed") / n_confirmed
 
-    def look_up(lists: pa.Array) -> pa.Array:
-        values, offsets = arrays.flat_lists(lists)
-        places = pc.index_in(values, pa.array(terms))
-        known = np.flatnonzero(places.is_valid())
-        return arrays.arrow_lists(places.drop_null(), np.searchsorted(known, offsets))
+    def worth_it(counts: DataFrame, in_unlabelled: Column, unlabelled_pull: Column) -> DataFrame:
+        # The arcsine of the root of a share has the same variance whatever the share.
+        gap = F.asin(F.sqrt(share)) - F.asin(F.sqrt((in_unlabelled + 1) / (n_unlabelled + 1)))
+        judged = counts.withColumn("evidence", 2 * gap / (1 / n_confirmed + 1 / n_unlabelled) ** 0.5)
+        pull = F.greatest(2 * prior * share, unlabelled_pull) / 4
+        return judged.where("evidence > 0").where(pull * F.col("evidence") ** 3 >= price)
 
-    return F.arrow_udf(look_up, "array<int>")("terms")
+    # Only a term that would be worth its price in the best case is counted in the corpus.
+    hopeful = materialize(worth_it(_term_counts(confirmed).toDF("term", "in_confirmed"), F.lit(0), share))
+    counted = hopeful.join(_term_counts(unlabelled, np.sort(hopeful.toArrow()["term"].to_numpy())), "term")
+    return worth_it(counted, F.col("n"), F.col("n") / n_unlabelled).select("term", "evidence").toArrow().sort_by("term")
 
 
 def train_toxicity(
@@ -149,47 +170,35 @@ def train_toxicity(
     prior: float,
     *,
     max_examples: int = 10_000,
-    penalty: float = 0.1,
-    steps: int = 400,
+    penalty: float = 0.06,
+    steps: int = 40,
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` of ``confirmed`` toxic documents, and from all of ``docs`` as unlabelled text.
 
-    ``prior`` is the share of ``docs`` believed to be toxic. The risk is estimated on at most ``max_examples``
-    documents of either kind, chosen by hash. ``penalty`` scales the price of a term's weight, which is the higher
-    the weaker the evidence for that term, held against its count in all of ``docs``. Every word and stem that is
-    commoner in the confirmed examples can get a weight. Spark leaves out only those priced above anything they
-    could gain, which would stay at 0, and the examples' other terms are collected for the fit.
+    ``prior`` is the share of ``docs`` believed to be toxic. At most ``max_examples`` confirmed documents are used,
+    chosen by hash. The unlabelled side of the risk covers every document at each of the ``steps``, by a narrow table
+    of the terms that count. ``penalty`` scales the price of a term's weight, which is the higher the weaker the
+    evidence for that term. Every word and stem that is commoner in the confirmed examples can get a weight.
 
     Rows without an id are not learned from, and repeated rows count once. Without a confirmed document, or
     with a prior of 0 or 1, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"prior must be a share from 0 to 1, not {prior}")
-    sample = draw(confirmed.select("doc_id", F.lit(True).alias("confirmed")), max_examples).union(
-        draw(docs.select("doc_id", F.lit(False).alias("confirmed")), max_examples)
-    )
-    described = with_text_fields(with_texts(sample, docs), _term_sets, "terms array<long>")
     with scratch_block():
-        examples = materialize(described.drop("text"))
-        sizes = examples.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
-        if not all(sizes) or prior in (0, 1):
+        toxic = materialize(with_texts(draw(confirmed.select("doc_id"), max_examples), docs).select("text"))
+        if not (n_confirmed := toxic.count()) or prior in (0, 1):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log((prior + 1e-9) / (1 - prior + 1e-9)))
-        counts, n_docs = _term_counts(docs)
-        evidence = (
-            examples.select("confirmed", F.explode("terms").alias("term"))
-            .groupBy("term")
-            .agg(F.count_if("confirmed").alias("in_confirmed"), _greatest_pull(*sizes, prior).alias("pull"))
-            .join(counts, "term")
-            .withColumn("evidence", _evidence(sizes[0], n_docs))
+        unlabelled, n_unlabelled = _distinct_texts(docs)
+        cues = _cues(toxic, unlabelled, (n_confirmed, n_unlabelled), prior, penalty * prior)
+        terms, evidence = (column.to_numpy() for column in cues.columns)
+        texts = toxic.withColumn("confirmed", F.lit(True)).union(unlabelled.withColumn("confirmed", F.lit(False)))
+        described = with_text_fields(
+            texts, lambda batch: {"features": arrays.arrow_lists(*_features(batch, terms))}, "features array<int>"
         )
-        worth_its_price = F.col("pull") * F.col("evidence") ** 3 >= penalty * prior
-        cues = evidence.where("evidence > 0").where(worth_its_price).select("term", "evidence").toArrow()
-        terms, strengths = (column.to_numpy() for column in cues.sort_by("term").columns)
-        matrix = examples.select("confirmed", "doc_id", _features(terms).alias("features")).toArrow()
-    matrix = matrix.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
-    found, offsets = arrays.flat_lists(matrix["features"].combine_chunks())
-    features, penalties = found.to_numpy(), penalty * prior / strengths**3
-    weights, intercept = minimise_risk(features, offsets, matrix["confirmed"].to_numpy(), prior, penalties, steps)
+        # The table is a small part of the texts' size, so each step needs far fewer tasks than they do.
+        risk = Risk(materialize(described.drop("text").hint("rebalance")), n_confirmed, n_unlabelled, prior)
+        weights, intercept = risk.minimise(penalty * prior / evidence**3, steps)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], intercept)
 
 
@@ -197,5 +206,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity"
     """Add a score from 0 to 1 of how likely each whole text is toxic. Nothing is shuffled.
 
     Every row is scored, repeated or not. A null or empty text gets the lowest score, that of the intercept.
+    An added column whose name is taken gets a final underscore.
     """
     return with_text_fields(docs, lambda texts: {name: model.scores(texts)}, f"{name} double")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -10,7 +13,8 @@ from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.quality import INTERCEPT, Ftrl, keep_quality, score_quality, train_quality
-from keyturn.llm.toxicity import risk_gradient, score_toxicity, train_toxicity
+from keyturn.llm.toxicity import Risk, score_toxicity, train_toxicity
+from keyturn.sources.scratch import materialize
 from tests.llm.support import Writer, documents, in_order
 
 # The junk and the insults are made up for the test.
@@ -50,6 +54,42 @@ def test_ftrl_follows_the_per_coordinate_updates():
     assert learner.weights(*learner.learn(examples))[list(z)] == pytest.approx([weight(i) for i in z])
 
 
+def plain_features(text: str) -> dict:
+    """Single words and pairs, as written and by their forms, without any hashing."""
+    tokens = re.findall(r"[0-9A-Za-z]+|[^0-9A-Za-z\s]+", text)
+    shapes = [re.sub("[0-9]", "0", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", word[0] + word[-1]))) for word in tokens]
+    forms = [(shape, word == before) for shape, word, before in zip(shapes, tokens, [None, *tokens], strict=False)]
+    counts = Counter([*tokens, *pairwise(tokens), *forms, *pairwise(forms)])
+    return {None: 1.0} | {feature: math.sqrt(count / counts.total()) for feature, count in counts.items()}
+
+
+def test_scores_from_shards_are_those_of_learning_from_plain_counts(spark):
+    writer, learner = Writer(5, "ka lo"), Ftrl()
+    texts = [SPOILERS[n % 4](writer.words(6)) if n % 3 == 0 else writer.sentence() for n in range(40)]
+    docs = documents(spark, texts).withColumn("label", F.expr("int(doc_id % 3 != 0)"))
+
+    def weight(pull: float, root: float) -> float:
+        return -math.copysign(max(abs(pull) - learner.l1, 0), pull) * learner.alpha / (learner.beta + root)
+
+    def score(text: str, sums: dict) -> float:
+        return 1 / (1 + math.exp(-sum(weight(*sums[name]) * value for name, value in plain_features(text).items())))
+
+    turns = sorted(docs.where("doc_id < 30").select(F.xxhash64("doc_id"), "text", "label").collect())
+    averaged = defaultdict(lambda: np.zeros(2))
+    for shard in range(3):
+        sums = defaultdict(lambda: (0.0, 0.0))
+        for _, text, label in [turn for turn in turns if turn[0] % 3 == shard] * learner.epochs:
+            error = score(text, sums) - label
+            for name, value in plain_features(text).items():
+                pull, root = sums[name]
+                grown = math.hypot(root, error * value)
+                sums[name] = pull + error * value - (grown - root) / learner.alpha * weight(pull, root), grown
+        for name, pair in sums.items():
+            averaged[name] += np.array(pair) / 3
+    model = train_quality(docs, docs.where("doc_id < 30"), shard_examples=10)
+    assert in_order(score_quality(docs, model), "quality") == pytest.approx([score(t, averaged) for t in texts], 1e-4)
+
+
 def test_quality_is_predicted_for_unlabelled_documents_whatever_the_partitioning(graded):
     docs, labels = graded
     model = train_quality(docs, labels)
@@ -77,19 +117,44 @@ def test_without_labels_every_text_scores_a_half(graded):
     assert set(in_order(score_quality(docs, train_quality(docs, labels.limit(0))), "quality")) == {0.5}
 
 
+def risk_of(spark, matrix: np.ndarray, confirmed: np.ndarray) -> Risk:
+    rows = [(bool(kind), np.flatnonzero(row).tolist()) for kind, row in zip(confirmed, matrix, strict=True)]
+    examples = materialize(spark.createDataFrame(rows, "confirmed boolean, features array<int>").repartition(3))
+    return Risk(examples, confirmed.sum(), (~confirmed).sum(), 0.3)
+
+
 @pytest.mark.parametrize("shift, overfitted", [(0, False), (6, True)])
-def test_the_risk_gradient_is_that_of_the_prior_corrected_estimate(shift, overfitted):
+def test_the_risk_gradient_is_that_of_the_prior_corrected_estimate(spark, shift, overfitted):
     confirmed = np.arange(30) < 10
-    margins = np.random.default_rng(1).normal(size=30) + np.where(confirmed, shift, -shift)
+    parameters = np.append(np.random.default_rng(1).normal(size=30) + np.where(confirmed, shift, -shift), 0)
 
     def objective(values: np.ndarray) -> float:
-        scores = arrays.logistic(values)
+        scores = arrays.logistic(values[:-1] + values[-1])
         harmless = scores[~confirmed].mean() - 0.3 * scores[confirmed].mean()
         assert (harmless < 0) == overfitted
         return -harmless if overfitted else 0.3 * (1 - scores[confirmed]).mean() + harmless
 
-    slopes = [(objective(margins + step) - objective(margins - step)) / 2e-6 for step in 1e-6 * np.eye(30)]
-    assert risk_gradient(margins, confirmed, 0.3) == pytest.approx(slopes, abs=1e-8)
+    slopes = [(objective(parameters + step) - objective(parameters - step)) / 2e-6 for step in 1e-6 * np.eye(31)]
+    assert risk_of(spark, np.eye(30), confirmed).gradient(parameters) == pytest.approx(slopes, abs=1e-8)
+
+
+def test_the_fit_over_all_examples_is_that_of_a_dense_one(spark):
+    random, confirmed = np.random.default_rng(2), np.arange(30_000) < 500
+    toxic = confirmed | (random.random(30_000) < 0.3)
+    matrix = random.random((30_000, 6)) < np.where(toxic[:, None], 0.6, [0, 0.02, 0.1, 0.3, 0.6, 0.6])
+    dense, penalties = np.column_stack([matrix, np.ones(30_000)]), np.linspace(0.001, 0.004, 6)
+    toxic_share = 0.3 * confirmed / confirmed.sum()
+    harmless_share = ~confirmed / (~confirmed).sum() - toxic_share
+    parameters, gradients = np.zeros(7), []
+    for step in range(1, 16):
+        scores = 1 / (1 + np.exp(-dense @ parameters))
+        pulls = -harmless_share if harmless_share @ scores < 0 else harmless_share - toxic_share
+        gradients.insert(0, (pulls * scores * (1 - scores)) @ dense + np.append(penalties, 0))
+        mean = np.average(gradients, axis=0, weights=0.5 ** np.arange(step))
+        size = np.sqrt(np.average(np.square(gradients), axis=0, weights=0.99 ** np.arange(step)))
+        parameters = np.maximum(parameters - (1 - step / 16) * mean / (size + 1e-8), [0] * 6 + [-np.inf])
+    weights, intercept = risk_of(spark, matrix, confirmed).minimise(penalties, steps=15)
+    assert [*weights, intercept] == pytest.approx(parameters, abs=1e-4) and weights[0] > 1
 
 
 def test_toxicity_is_learned_without_any_harmless_label(spark):
