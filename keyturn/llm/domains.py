@@ -12,7 +12,6 @@ from keyturn.llm import arrays
 from keyturn.llm.sampling import draw_by_label, with_texts
 from keyturn.llm.texts import Fields, Pieces, Texts, rows_from_texts
 
-MOST_DOMAINS = 128
 _FEATURES = 1 << 15
 _SMOOTHING = 0.1
 
@@ -45,7 +44,7 @@ class DomainModel:
 def train_domains(docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_000) -> DomainModel:
     """Learn the domains that ``labels (doc_id, label)`` name, from at most ``max_examples`` labels chosen by hash.
 
-    Each of up to ``MOST_DOMAINS`` domains has the same part of that sample, so it is learned however rare it is.
+    Each of any number of domains has the same part of that sample, so it is learned however rare it is.
     Labels with a null and labels without a document are ignored, and repeated rows count once.
     """
 
@@ -54,7 +53,7 @@ def train_domains(docs: DataFrame, labels: DataFrame, *, max_examples: int = 10_
         keys, counts = np.unique(words.owners * _FEATURES + _features(words), return_counts=True)
         return keys // _FEATURES, {"feature": keys % _FEATURES, "n": counts}
 
-    sample = draw_by_label(labels, max_examples, MOST_DOMAINS)
+    sample = draw_by_label(labels, max_examples)
     words = rows_from_texts(with_texts(sample, docs).drop("doc_id"), count_words, "feature long, n long")
     totals = words.groupBy("label", "feature").agg(F.sum("n")).toArrow()
     names, features, occurrences = (column.to_numpy() for column in totals.columns)

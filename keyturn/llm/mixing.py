@@ -16,13 +16,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.domains import DomainModel
 from keyturn.llm.sampling import uniform
-from keyturn.llm.texts import Fields, Texts, with_text_fields
+from keyturn.llm.texts import Fields, Texts, text_function, unused_name, with_outputs
 from keyturn.sources.scratch import materialize, scratch_block
 
 log = logging.getLogger(__name__)
@@ -50,11 +50,13 @@ class Mixture:
 
     def describe(self, texts: Texts) -> Fields:
         n_words, posteriors = self.model.classify(texts)
-        return {"n_words": n_words, "posterior": arrays.arrow_rows(posteriors), "rate": self.rates(posteriors)}
+        # A text without words adds to no total, so any rate fits it. Copies of it would only be waste.
+        rates = np.minimum(self.rates(posteriors), np.where(n_words > 0, np.inf, 1))
+        return {"n_words": n_words, "posterior": arrays.arrow_rows(posteriors), "rate": rates}
 
 
-def _described(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    return with_text_fields(docs, mixture.describe, "n_words long, posterior array<double>, rate double")
+def _description(mixture: Mixture) -> Column:
+    return text_function(mixture.describe, "n_words long, posterior array<double>, rate double")("text")
 
 
 def _expected_tokens(memberships: DataFrame, mixture: Mixture) -> np.ndarray:
@@ -70,32 +72,36 @@ def _expected_tokens(memberships: DataFrame, mixture: Mixture) -> np.ndarray:
     return np.bincount(*(column.to_numpy() for column in sums.columns), len(mixture.model.domains))
 
 
-def _target_shares(model: DomainModel, weights: Mapping[str, float] | None) -> np.ndarray:
+def _targets(model: DomainModel, weights: Mapping[str, float] | None, keep_others: bool) -> tuple[np.ndarray, ...]:
+    """Each domain's share of the weights, and whether it is to keep the share of the tokens that it has instead."""
     if weights is None:
         weights = dict.fromkeys(model.domains, 1.0)
     if unknown := weights.keys() - set(model.domains):
         log.warning("no text was learned for %s; the other domains share that weight", ", ".join(sorted(unknown)))
     shares = np.array([weights.get(domain, 0.0) for domain in model.domains])
-    if shares.min() < 0 or not shares.sum() > 0:
+    if shares.min() < 0 or not (shares.sum() > 0 or keep_others):
         raise ValueError("weights must not be negative, and a known domain must have a positive one")
-    return shares / shares.sum()
+    return shares / (shares.sum() or 1), np.array([keep_others and domain not in weights for domain in model.domains])
 
 
-def _reachable_shares(memberships: DataFrame, model: DomainModel, shares: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``shares``, except that a domain of which the documents hold mere traces keeps the share that it has.
+def _absent(memberships: DataFrame, model: DomainModel, shares: np.ndarray) -> np.ndarray:
+    """The domains of which there are mere traces: no document belongs to them by half, nor by as much as their target.
 
-    That is one to which no document belongs by half, nor by as much as its target. No rates can meet such a target,
-    and chasing it would fill the corpus with copies of the text that has the largest trace.
+    No rates can meet such a target, and chasing it would fill the corpus with the text that has the largest trace.
     """
     peaks = memberships.where("tokens > 0").agg(*(F.max(F.col("posterior")[i]) for i in range(len(shares)))).first()
-    if not (absent := np.array(peaks) < np.minimum(shares, 0.5)).any():
-        return shares
-    names = ", ".join(np.array(model.domains)[absent])
-    log.warning("no document is of %s; the other domains share that weight", names)
+    if (absent := np.array(peaks) < np.minimum(shares, 0.5)).any():
+        names = ", ".join(np.array(model.domains)[absent])
+        log.warning("no document is of %s; the other domains share that weight", names)
+    return absent
+
+
+def _shared_out(shares: np.ndarray, sizes: np.ndarray, unchanged: np.ndarray) -> np.ndarray:
+    """The ``unchanged`` domains keep their share of ``sizes``, and the others divide the rest by ``shares``."""
     natural = sizes / sizes.sum()
-    if not (others := shares[~absent].sum()):
+    if not (others := shares[~unchanged].sum()):
         return natural
-    return np.where(absent, natural, shares * natural[~absent].sum() / others)
+    return np.where(unchanged, natural, shares * natural[~unchanged].sum() / others)
 
 
 def fit_mixture(
@@ -103,6 +109,7 @@ def fit_mixture(
     model: DomainModel,
     weights: Mapping[str, float] | None = None,
     *,
+    keep_others: bool = False,
     epochs: float = 1.0,
     max_rate: float = np.inf,
     token_column: str | None = None,
@@ -111,9 +118,10 @@ def fit_mixture(
 ) -> Mixture:
     """Fit rates over all of ``docs``, for ``epochs`` times their tokens shared out in proportion to ``weights``.
 
-    Domains weigh the same by default, and one that ``weights`` leaves out weighs nothing. Tokens are the words
-    between white space, unless ``token_column`` has a count, in which a null is 0. The descent ends when a step
-    moves no domain by more than ``tolerance`` of all tokens. Without domains or tokens, all rates are ``epochs``.
+    Domains weigh the same by default, and one that ``weights`` leaves out weighs nothing or, with ``keep_others``,
+    keeps the share that it has. Tokens are the words between white space, unless ``token_column`` has a count, in
+    which a null is 0. The descent ends when a step moves no domain by more than ``tolerance`` of all tokens.
+    Without domains or tokens, all rates are ``epochs``.
 
     A rare domain is repeated as often as its target takes, unless the caller sets a ``max_rate``. Targets that no
     rates can meet are approached within the budget, with a warning. A domain that ``docs`` lack leaves its weight
@@ -122,15 +130,16 @@ def fit_mixture(
     mixture = Mixture(model, min(epochs, max_rate), max_rate)
     if not model.domains:
         return mixture
-    shares = _target_shares(model, weights)
-    counted = docs.select("text", *([F.col(token_column).alias("given")] if token_column else []))
-    tokens = F.greatest(F.col("given" if token_column else "n_words").cast("double"), F.lit(0.0))
+    shares, unnamed = _targets(model, weights, keep_others)
+    given = [F.col(token_column).alias("given")] if token_column else []
+    described = docs.select(_description(mixture).alias("about"), *given)
+    tokens = F.greatest(F.col("given" if token_column else "about.n_words").cast("double"), F.lit(0.0))
     with scratch_block():
-        memberships = materialize(_described(counted, mixture).select("posterior", tokens.alias("tokens")))
+        memberships = materialize(described.select("about.posterior", tokens.alias("tokens")))
         sizes = _expected_tokens(memberships, replace(mixture, start=1.0))
         if not (budget := epochs * sizes.sum()):
             return mixture
-        shares = _reachable_shares(memberships, model, shares, sizes)
+        shares = _shared_out(shares, sizes, unnamed | _absent(memberships, model, shares))
         scale = np.maximum(sizes, 1e-9 * budget)
         gaps = previous = mixture.start * sizes - budget * shares
         run = 0
@@ -154,14 +163,21 @@ def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
     ``copies`` is one of the two whole numbers next to the rate, drawn by the hash of id, text and ``seed`` so
     that its mean is the rate. Repeated rows each count, and draw alike. A null or empty text belongs evenly to
-    all domains.
+    all domains and is never repeated. An added column whose name is taken gets a final underscore.
     """
-    names = F.array(*map(F.lit, mixture.model.domains)).cast("array<string>")
-    copies = F.floor(F.col("rate") + uniform("doc_id", "text", F.lit(seed))).cast("int")
-    return _described(docs, mixture).withColumns({"posterior": F.map_from_arrays(names, "posterior"), "copies": copies})
+    name, domains = unused_name(docs, "about"), F.array(*map(F.lit, mixture.model.domains)).cast("array<string>")
+    about = F.col(name)
+    added = {
+        "n_words": about.n_words,
+        "posterior": F.map_from_arrays(domains, about.posterior),
+        "rate": about.rate,
+        "copies": F.floor(about.rate + uniform("doc_id", "text", F.lit(seed))).cast("int"),
+    }
+    return with_outputs(docs.withColumn(name, _description(mixture)), added).drop(name)
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row of ``with_rates`` as many times as its ``copies``, numbered from 1 in ``copy``."""
-    drawn = with_rates(docs, mixture, seed).where(F.col("copies") > 0)
-    return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copies = F.col(unused_name(docs, "copies"))
+    drawn = with_rates(docs, mixture, seed).where(copies > 0)
+    return drawn.withColumn(unused_name(docs, "copy"), F.explode(F.sequence(F.lit(1), copies)))

@@ -37,6 +37,8 @@ QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+# The languages that get equal shares of the mix. Any other keeps the share that it has.
+LANGUAGE_WEIGHTS = {"de": 1.0, "en": 1.0, "es": 1.0, "fr": 1.0}
 
 # Decisions about sites that stand whatever their reputation.
 URL_RULES = (
@@ -52,6 +54,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def _texts(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    """``documents`` without any column that could take the name of an operator's."""
+    return read_table(spark, data_dir, "documents").select("doc_id", "text", *also)
+
+
 def _held_out() -> Column:
     """The fifth of the documents that no classifier learns from, on which its accuracy can be measured."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -65,25 +72,26 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier learned from ``labels.quality`` of the documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
-    return train_quality(read_table(spark, data_dir, "documents"), labels)
+    return train_quality(_texts(spark, data_dir), labels)
 
 
 def language_mixture(spark: SparkSession, data_dir: str, docs: DataFrame) -> Mixture:
-    """Rates at which every language that ``documents`` is tagged with gets the same share of the tokens of ``docs``."""
+    """Rates at which the tokens of ``docs`` meet ``LANGUAGE_WEIGHTS``, by a classifier of ``documents.lang``."""
     tagged = read_table(spark, data_dir, "documents")
-    return fit_mixture(docs, train_domains(tagged, tagged.select("doc_id", F.col("lang").alias("label"))))
+    model = train_domains(tagged, tagged.select("doc_id", F.col("lang").alias("label")))
+    return fit_mixture(docs, model, LANGUAGE_WEIGHTS, keep_others=True)
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that all languages weigh the same in a corpus of unchanged size."""
-    docs = read_table(spark, data_dir, "documents")
+    """How often to use each document so that the languages meet their weights in a corpus of unchanged size."""
+    docs = _texts(spark, data_dir, "source")
     rated = with_rates(docs, language_mixture(spark, data_dir, docs))
     return rated.select("doc_id", "source", "n_words", "posterior", "rate", "copies")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. Of the labels, only the toxic documents and their share are used."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = _texts(spark, data_dir), read_table(spark, data_dir, "labels")
     labels, toxic = labels.where(~_held_out()), F.col("toxic") == 1
     prior = labels.agg(F.avg(toxic.cast("int"))).first()[0] or 0.0
     model = train_toxicity(docs.where(~_held_out()), labels.where(toxic), prior)
@@ -92,19 +100,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that came before, and how many of its sentences those were."""
-    cleaned = remove_repeated_spans(read_table(spark, data_dir, "documents"))
+    cleaned = remove_repeated_spans(_texts(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_sentences", "n_removed")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good."""
-    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir), "score")
+    scored = score_quality(_texts(spark, data_dir), quality_model(spark, data_dir), "score")
     return _predictions(scored, QUALITY_THRESHOLD)
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents of at least 20 words, at most 30% of them in repeats, that compress like their peers."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _texts(spark, data_dir)
     judged = with_compression_verdict(with_text_statistics(docs), fit_bands(docs))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select(
@@ -125,7 +133,7 @@ def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines whose template recurs, and how many of its lines those were."""
-    cleaned = remove_template_lines(read_table(spark, data_dir, "documents"))
+    cleaned = remove_template_lines(_texts(spark, data_dir))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
@@ -146,19 +154,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's tokens, and whether they exceed a context. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    counted = with_token_counts(read_table(spark, data_dir, "documents"), tokenizer_file)
+    counted = with_token_counts(_texts(spark, data_dir), tokenizer_file)
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.85 over shingles of three words."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(shingle_words=3, threshold=0.85))
+    return near_duplicate_groups(_texts(spark, data_dir), MinHash(shingle_words=3, threshold=0.85))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it is from."""
-    found = with_benchmark_passages(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    found = with_benchmark_passages(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -171,7 +179,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, by BM25 with a k1 of 1.2 and a b of 0.25."""
-    index = build_index(read_table(spark, data_dir, "documents"), Bm25(k1_tenths=12, b_percent=25))
+    index = build_index(_texts(spark, data_dir), Bm25(k1_tenths=12, b_percent=25))
     return search(index, read_table(spark, data_dir, "benchmark"), k=20)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyturn.joins import join_lookup
 from keyturn.sources.scratch import materialize
 
 
@@ -17,32 +18,29 @@ def _lot() -> Column:
     return uniform("doc_id", F.lit("training sample"))
 
 
-def _ample_share(wanted: int, available: int) -> float:
-    """Thinning to this share first keeps every shuffle at about the size of the sample, however large the table is."""
-    return (1.5 * wanted + 100) / max(available, 1)
+def _ample(wanted: int) -> float:
+    """Thinning to so many rows first keeps every shuffle at about the size of the sample, however large the table."""
+    return 1.5 * wanted + 100
 
 
 def draw(rows: DataFrame, most: int) -> DataFrame:
     """At most ``most`` distinct rows without nulls, chosen evenly by the hash of their ``doc_id``."""
     rows = rows.dropna()
-    share = _ample_share(most, rows.agg(F.approx_count_distinct("doc_id")).first()[0])
+    share = _ample(most) / max(rows.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
     return materialize(rows.where(_lot() < share).distinct().orderBy(_lot(), *rows.columns).limit(most))
 
 
-def draw_by_label(labels: DataFrame, most: int, most_labels: int) -> DataFrame:
+def draw_by_label(labels: DataFrame, most: int) -> DataFrame:
     """``draw`` from ``(doc_id, label)`` with the same quota for each label, so that the rarest is not missed.
 
-    Labels come back as strings. It is an error if there are more of them than ``most_labels`` or than ``most``.
+    Labels come back as strings. If there are more of them than ``most``, each still gets one row.
     """
-    rows, most_labels = labels.select("doc_id", F.col("label").cast("string")).dropna(), min(most_labels, most)
-    sizes = dict(rows.groupBy("label").agg(F.approx_count_distinct("doc_id")).take(most_labels + 1))
-    if len(sizes) > most_labels:
-        raise ValueError(f"there are more than {most_labels} different labels")
-    quota, share = most // max(len(sizes), 1), F.when(F.lit(False), 0.0)
-    for label, size in sizes.items():
-        share = share.when(F.col("label") == label, _ample_share(quota, size))
+    rows = labels.select("doc_id", F.col("label").cast("string")).dropna()
+    sizes = materialize(rows.groupBy("label").agg(F.approx_count_distinct("doc_id").alias("size")))
+    quota = max(most // max(sizes.count(), 1), 1)
+    thinned = join_lookup(rows, sizes, ["label"], ["doc_id"]).where(_lot() * F.col("size") < _ample(quota))
     place = F.row_number().over(Window.partitionBy("label").orderBy(_lot(), "doc_id"))
-    ranked = rows.where(_lot() < share).distinct().withColumn("place", place)
+    ranked = thinned.select(rows.columns).distinct().withColumn("place", place)
     return materialize(ranked.where(F.col("place") <= quota).drop("place"))
 
 

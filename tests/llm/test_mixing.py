@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -74,6 +75,36 @@ def test_an_impossible_target_ends_at_the_least_squares_optimum_within_the_bound
     assert {row.rate for row in rows if row.label == "code"} == {3} and "code misses its target" in caplog.text
 
 
+def test_an_unreachable_mix_gets_the_totals_of_a_dense_solver(spark, model):
+    code, news, talk = WRITERS.values()
+    docs = documents(spark, [" ".join(code.words(n % 4) + news.words(3) + talk.words(1 + n % 5)) for n in range(60)])
+    mixture = fit_mixture(docs, model, {"code": 1, "talk": 9}, max_rate=2, tolerance=1e-6)
+    rows = with_rates(docs, replace(mixture, shrink=1.0)).collect()
+    tokens = np.array([[row.n_words * row.posterior[name] for row in rows] for name in WRITERS])
+    sizes, rates = tokens.sum(axis=1), np.ones(len(rows))
+    targets = sizes.sum() * np.array([0.1, 0, 0.9])
+    for place in list(range(len(rows))) * 500:
+        own = tokens[:, place]
+        rates[place] = np.clip(rates[place] - own @ ((tokens @ rates - targets) / sizes) / (own @ (own / sizes)), 0, 2)
+    assert domain_tokens(rows, "rate") == pytest.approx(tokens @ rates, rel=2e-3) != targets
+
+
+def test_two_hundred_domains_meet_their_targets(spark):
+    label = "string(if(id < 400, id % 200, id % 20))"
+    docs = spark.range(600).selectExpr("id AS doc_id", f"{label} AS label", f"repeat('w' || {label} || ' ', 30) text")
+    rows = with_rates(docs, fit_mixture(docs, train_domains(docs, docs))).collect()
+    totals = [sum(row.rate * row.n_words * row.posterior[str(domain)] for row in rows) for domain in range(200)]
+    assert totals == pytest.approx([90] * 200, rel=0.01)
+
+
+def test_a_domain_without_a_weight_can_keep_its_share_and_an_empty_text_is_never_repeated(spark, model):
+    texts = [" ".join(WRITERS[name].words(40)) for name in ["news"] * 96 + ["talk"] * 3 + ["code"]]
+    docs = documents(spark, [*texts, "", None])
+    rows = with_rates(docs, fit_mixture(docs, model, {"news": 1, "talk": 1}, keep_others=True)).collect()
+    assert domain_tokens(rows, "rate") == pytest.approx([40, 1980, 1980], rel=1e-3)
+    assert [row.copies for row in rows if not row.text] == [1, 1]
+
+
 def test_without_labels_every_document_is_used_once(spark, corpus):
     docs = documents(spark, ["a text", None])
     assert in_order(with_rates(docs, fit_mixture(docs, train_domains(corpus, corpus.limit(0)))), "copies") == [1, 1]

@@ -15,17 +15,16 @@ def labelled(spark):
 
 
 def test_every_label_has_its_quota_whatever_the_partitions_and_repeats(spark, labelled):
-    drawn = draw_by_label(labelled, 30, 8).collect()
+    drawn = draw_by_label(labelled, 30).collect()
     assert Counter(row.label for row in drawn) == {"rare": 3, "common": 10, "dominant": 10}
     odd = spark.createDataFrame([(None, "nameless", ""), (1, None, "")], "doc_id long, label string, text string")
-    assert sorted(draw_by_label(labelled.union(labelled).union(odd).repartition(5), 30, 8).collect()) == sorted(drawn)
+    assert sorted(draw_by_label(labelled.union(labelled).union(odd).repartition(5), 30).collect()) == sorted(drawn)
 
 
 def test_a_domain_of_three_documents_in_fifty_thousand_is_learned(labelled):
     assert train_domains(labelled, labelled, max_examples=30).domains == ("common", "dominant", "rare")
 
 
-def test_no_labels_give_no_sample_and_too_many_are_refused(labelled):
-    assert draw_by_label(labelled.limit(0), 30, 8).isEmpty()
-    with pytest.raises(ValueError, match="more than 2 different labels"):
-        draw_by_label(labelled, 30, 2)
+def test_no_labels_give_no_sample_and_very_many_get_one_row_each(labelled):
+    assert draw_by_label(labelled.limit(0), 30).isEmpty()
+    assert sorted(row.label for row in draw_by_label(labelled, 2).collect()) == ["common", "dominant", "rare"]
