@@ -1,4 +1,7 @@
-"""A quality rule that needs no language: prose compresses by about as much as other prose of its length."""
+"""A quality rule that needs no language: prose compresses by about as much as other prose of its length.
+
+Scripts of several bytes per character compress much better, so texts are only held against those of their *width*.
+"""
 
 from __future__ import annotations
 
@@ -12,15 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
-from keyturn.llm.texts import Fields, Texts, with_text_fields
+from keyturn.llm.texts import Fields, Texts, byte_class, with_text_fields
 
 
 class Band(NamedTuple):
-    """The least and greatest ratio of compressed to raw size that is normal for text of ``n_bytes``."""
+    """The least and greatest ratio of compressed to raw size that is normal for text of ``n_bytes``.
+
+    It holds for text of ``width`` bytes per character, to the nearest half. A band without one holds for any width
+    that has no bands of its own.
+    """
 
     n_bytes: int
     least: float
     greatest: float
+    width: float | None = None
 
 
 # Wide enough for any prose under Zstandard at level 3, so they find only gross junk: ``fit_bands`` narrows them to a
@@ -39,6 +47,9 @@ _LENGTH_STEPS = 16
 _RATIO_STEPS = 1000
 # The standard deviation of a normal distribution over its median absolute deviation.
 _NORMAL_SCALE = 1.4826
+# The trend beyond the last bin is that over so many before it, as a power of the length. Noise must not level it.
+_TREND_BINS, _FLATTEST_TREND, _TREND_OF_ONE_BIN = 4, -0.05, -0.2
+_CONTINUATION_BYTES = byte_class(rb"[\x80-\xBF]")
 
 
 def _ratios(texts: Texts, starts: np.ndarray, ends: np.ndarray, level: int) -> np.ndarray:
@@ -47,28 +58,40 @@ def _ratios(texts: Texts, starts: np.ndarray, ends: np.ndarray, level: int) -> n
     return np.array(sizes) / np.maximum(ends - starts, 1)
 
 
-def _outside(ratios: np.ndarray, n_bytes: np.ndarray, bands: Sequence[Band]) -> tuple[np.ndarray, np.ndarray]:
-    """Which ratios lie below the band for their length, and which above."""
-    lengths, least, greatest = np.array(sorted(bands)).T
-    judged, at, known = n_bytes >= lengths[0], np.log(np.maximum(n_bytes, 1)), np.log(lengths)
-    return judged & (ratios < np.interp(at, known, least)), judged & (ratios > np.interp(at, known, greatest))
+def _widths(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    further = np.flatnonzero(texts.matches(_CONTINUATION_BYTES))
+    characters = ends - starts - (np.searchsorted(further, ends) - np.searchsorted(further, starts))
+    return np.rint(2 * (ends - starts) / characters.clip(1)).clip(2, 8) / 2
+
+
+def _outside(ratios: np.ndarray, n_bytes: np.ndarray, widths: np.ndarray, bands: Sequence[Band]) -> np.ndarray:
+    """Which ratios lie below the band for their length and width, and in a second row which above."""
+    faults, general = np.zeros((2, len(ratios)), bool), [band for band in bands if band.width is None]
+    for width in np.unique(widths):
+        if fitting := [band for band in bands if band.width == width] or general:
+            lengths, *limits = np.array(sorted(band[:3] for band in fitting)).T
+            judged = np.flatnonzero((widths == width) & (n_bytes >= lengths[0]))
+            least, greatest = (np.interp(np.log(n_bytes[judged]), np.log(lengths), limit) for limit in limits)
+            faults[:, judged] = ratios[judged] < least, ratios[judged] > greatest
+    return faults
 
 
 def _histogram(docs: DataFrame, level: int) -> list[np.ndarray]:
-    """The length, as its binary logarithm, the ratio and the number of distinct texts of each cell, by length."""
+    """The width, length as its binary logarithm, ratio and number of distinct texts of each cell, by length."""
 
     def measure(texts: Texts) -> Fields:
-        starts, ends = texts.offsets[:-1], texts.offsets[1:] - 1
-        return {"n_bytes": ends - starts, "ratio": _ratios(texts, starts, ends, level)}
+        whole = texts.offsets[:-1], texts.offsets[1:] - 1
+        return {"n_bytes": whole[1] - whole[0], "ratio": _ratios(texts, *whole, level), "width": _widths(texts, *whole)}
 
     texts = docs.select("text", F.xxhash64("text").alias("digest"))
-    measured = with_text_fields(texts, measure, "n_bytes long, ratio double")
+    measured = with_text_fields(texts, measure, "n_bytes long, ratio double, width double")
     cells = measured.where(F.col("n_bytes") >= PROSE_BANDS[0].n_bytes).select(
+        "width",
         (F.round(F.log2("n_bytes") * _LENGTH_STEPS) / _LENGTH_STEPS).alias("length"),
         (F.round(F.col("ratio") * _RATIO_STEPS) / _RATIO_STEPS).alias("ratio"),
         "digest",
     )
-    counted = cells.distinct().groupBy("length", "ratio").count().toArrow()
+    counted = cells.distinct().groupBy("width", "length", "ratio").count().toArrow()
     return [column.to_numpy() for column in counted.sort_by([("length", "ascending"), ("ratio", "ascending")])]
 
 
@@ -87,23 +110,29 @@ def fit_bands(
 ) -> tuple[Band, ...]:
     """Bands from the ratios of all of ``docs``, most of which must be prose. Only hashes and numbers are shuffled.
 
-    For each bin of lengths, the band reaches from ``below`` spreads under the median ratio to ``above`` spreads
+    For each width and bin of lengths, the band reaches from ``below`` spreads under the median ratio to ``above``
     over it. The spread is the median absolute deviation, scaled to a standard one, which junk hardly moves. There
     is more room above, where names, numbers and quotations put good text.
 
-    A bin is widened until it has ``min_texts`` texts. Lengths at which the corpus has too few keep ``PROSE_BANDS``.
-    Copies of a text count once, and null, empty and very short texts not at all.
+    A bin is widened until it has ``min_texts`` texts, and beyond the outermost bins their trend goes on. A width
+    with too few texts for one bin keeps ``PROSE_BANDS``. Copies of a text count once, and null, empty and very short
+    texts not at all.
     """
     if min_texts < 1:
         raise ValueError("min_texts must be at least 1")
-    return _bands_of(*_histogram(docs, level), below, above, min_texts)
+    widths, *cells = _histogram(docs, level)
+    bands = list(PROSE_BANDS)
+    for width in np.unique(widths).tolist():
+        fitted = _bands_of(*(column[widths == width] for column in cells), below, above, min_texts)
+        bands += [band._replace(width=width) for band in fitted]
+    return tuple(bands)
 
 
 def _bands_of(
     lengths: np.ndarray, ratios: np.ndarray, counts: np.ndarray, below: float, above: float, min_texts: int
-) -> tuple[Band, ...]:
+) -> list[Band]:
     if not (bins := _length_bins(lengths, counts, min_texts)):
-        return PROSE_BANDS
+        return []
     # Each step of length has one vote in its bin, or many near copies of one text would pass for the norm.
     _, steps = np.unique(lengths, return_inverse=True)
     votes = counts / np.bincount(steps, counts)[steps]
@@ -116,11 +145,29 @@ def _bands_of(
     spreads = _NORMAL_SCALE * medians(deviations).clip(1 / _RATIO_STEPS)
     limits = np.column_stack([centres - below * spreads, centres + above * spreads]).tolist()
     fitted = [Band(round(2**knot), *pair) for knot, pair in zip(knots, limits, strict=True)]
+    return _extended(fitted, centres)
 
-    def is_covered(length: float) -> bool:
-        return knots[0] <= length <= knots[-1] and np.abs(knots - length).min() <= 1
 
-    return tuple(sorted([*fitted, *(band for band in PROSE_BANDS if not is_covered(np.log2(band.n_bytes)))]))
+def _extended(fitted: list[Band], centres: np.ndarray) -> list[Band]:
+    """Fitted bands, carried on to the shortest and longest of ``PROSE_BANDS``.
+
+    Ratios fall with length, but ever more slowly. So beyond the last bin the lower limit falls by the power of the
+    length that the last ``centres`` did, and the upper stays. Before the first, the lower stays and the upper opens.
+    """
+    first, last, earlier = fitted[0], fitted[-1], max(len(fitted) - 1 - _TREND_BINS, 0)
+    span = np.log(last.n_bytes / fitted[earlier].n_bytes)
+    power = min(np.log(centres[-1] / centres[earlier]) / span, _FLATTEST_TREND) if span else _TREND_OF_ONE_BIN
+    shorter = [
+        Band(wide.n_bytes, first.least, max(first.greatest, wide.greatest))
+        for wide in PROSE_BANDS
+        if wide.n_bytes < first.n_bytes
+    ]
+    longer = [
+        Band(wide.n_bytes, float(last.least * (wide.n_bytes / last.n_bytes) ** power), last.greatest)
+        for wide in PROSE_BANDS
+        if wide.n_bytes > last.n_bytes
+    ]
+    return [*shorter, *fitted, *longer]
 
 
 def with_compression_verdict(
@@ -133,7 +180,7 @@ def with_compression_verdict(
 ) -> DataFrame:
     """Judge each text by how Zstandard compresses it, whole and in chunks. Nothing is shuffled.
 
-    A ratio is held against the band for its own length, which is interpolated on a logarithmic scale. The
+    A ratio is held against the band for its own width and length, interpolated on a logarithmic scale. The
     chunks find a stretch of junk that good text around it would hide. This adds:
 
     - ``compression_ratio``: compressed size over raw size of the whole text;
@@ -143,6 +190,7 @@ def with_compression_verdict(
 
     Text shorter than the first band is too short to judge and is ``ok``. So is a null or empty text, whose
     ratio is null. Every row is judged alone, repeated or not.
+    An added column whose name is taken gets a final underscore.
     """
 
     def judge(texts: Texts) -> Fields:
@@ -153,10 +201,11 @@ def with_compression_verdict(
         n_chunks = -(-n_bytes // chunk_bytes)
         chunk_starts = np.repeat(starts, n_chunks) + chunk_bytes * arrays.positions(np.zeros_like(n_chunks), n_chunks)
         sizes = np.minimum(np.repeat(ends, n_chunks) - chunk_starts, chunk_bytes)
-        odd_chunks = _outside(_ratios(texts, chunk_starts, chunk_starts + sizes, level), sizes, bands)
+        chunks = chunk_starts, chunk_starts + sizes
+        odd_chunks = _outside(_ratios(texts, *chunks, level), sizes, _widths(texts, *chunks), bands)
         shares = [arrays.list_sums(sizes * odd, arrays.offsets_of(n_chunks)) / n_bytes.clip(1) for odd in odd_chunks]
 
-        faults = np.array(_outside(ratios, n_bytes, bands)) | (np.array(shares) > max_odd_share)
+        faults = _outside(ratios, n_bytes, _widths(texts, starts, ends), bands) | (np.array(shares) > max_odd_share)
         return {
             "compression_ratio": pa.array(ratios, mask=n_bytes == 0),
             "repetitive_share": shares[0],

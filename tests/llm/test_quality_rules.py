@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 import zstandard
 
@@ -74,6 +75,40 @@ def test_fitted_bands_reject_padded_prose_however_often_it_is_copied(spark):
     assert in_order(with_compression_verdict(other_lengths, bands), "compression_verdict") == ["ok", "ok"]
 
 
+def in_cyrillic(text: str) -> str:
+    return text.lower().translate({ord("a") + place: ord("а") + place for place in range(26)})
+
+
+def plain_verdict(text: str, bands: tuple[Band, ...]) -> str:
+    def faults(data: bytes) -> np.ndarray:
+        width = round(2 * len(data) / max(sum(byte >> 6 != 2 for byte in data), 1)) / 2
+        own = sorted(band[:3] for band in bands if band.width == width) or [band[:3] for band in PROSE_BANDS]
+        lengths, *limits = np.array(own).T
+        least, greatest = (np.interp(np.log(len(data)), np.log(lengths), limit) for limit in limits)
+        ratio = len(zstandard.ZstdCompressor(level=3, write_content_size=False).compress(data)) / len(data)
+        return np.array([ratio < least, ratio > greatest]) & (len(data) >= lengths[0])
+
+    data = text.encode()
+    chunks = [data[start : start + 2048] for start in range(0, len(data), 2048)]
+    low, high = faults(data) | (sum(faults(chunk) * len(chunk) for chunk in chunks) > 0.3 * len(data))
+    return "repetitive" if low else "incompressible" if high else "ok"
+
+
+def test_bands_hold_for_a_minority_script_and_far_beyond_the_lengths_they_were_fitted_to(spark):
+    writer = Writer(4)
+    prose = [writer.paragraph(writer.random.randint(20, 120)) for _ in range(700)]
+    prose[600:] = map(in_cyrillic, prose[600:])
+    bands = fit_bands(documents(spark, prose))
+    # The junk is made up for the test. The last repeats itself from too far apart for any chunk to show it.
+    padded = " $$$ ".join(writer.words(10_000))
+    junk = [padded, in_cyrillic(" ".join(writer.words(40) * 9)), writer.paragraph(1100) * 2]
+    texts = [*prose, writer.paragraph(1500), in_cyrillic(writer.paragraph(1500)), *junk, noise(100_000)]
+    verdicts = in_order(with_compression_verdict(documents(spark, texts), bands), "compression_verdict")
+    assert verdicts == [plain_verdict(text, bands) for text in texts]
+    assert verdicts[:600].count("ok") >= 594 and verdicts[600:700].count("ok") >= 98
+    assert verdicts[700:] == ["ok", "ok", *["repetitive"] * 3, "incompressible"]
+
+
 def test_too_few_texts_leave_the_wide_bands(spark):
     docs = documents(spark, [None, "", Writer(3).paragraph()])
     assert fit_bands(docs) == fit_bands(docs.limit(0)) == PROSE_BANDS
