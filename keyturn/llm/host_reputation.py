@@ -8,15 +8,16 @@ passed down, each built from the siblings alone so that no page is counted twice
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from statistics import NormalDist
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.llm.beta import beta_quantile
 from keyturn.llm.joins import join_counted
-from keyturn.llm.texts import unused_name
-from keyturn.llm.urls import COMMON_SUFFIXES, UrlRule, domain_and_suffix, host_name, longest_rule, url_host, url_path
+from keyturn.llm.suffixes import common_suffix_rules, with_domains
+from keyturn.llm.texts import unused_name, with_outputs
+from keyturn.llm.urls import UrlRule, host_name, longest_rule, url_host, url_path
 from keyturn.sources.scratch import materialize
 
 # A level's spread is the correlation of two pages of one sibling: 1 / (1 + the strength of the beta prior).
@@ -60,23 +61,24 @@ def _with_prior(siblings: DataFrame, parents: DataFrame, key: str, spread_by: st
 
 
 def host_reputations(
-    pages: DataFrame, outcomes: DataFrame, *, confidence: float = 0.95, suffixes: Collection[str] = COMMON_SUFFIXES
+    pages: DataFrame, outcomes: DataFrame, *, confidence: float = 0.95, suffixes: DataFrame | None = None
 ) -> DataFrame:
     """One row per host ``name`` in ``pages (url)`` or in ``outcomes (url, bad)``, where a null ``bad`` is no label.
 
     It has the host's ``domain``, its ``n_rows`` in ``pages``, its ``n_labelled`` outcomes, the posterior mean
-    ``bad_rate``, and ``bad_rate_bound``, which the true rate exceeds with probability ``confidence``.
+    ``bad_rate``, and ``bad_rate_bound``, which the true rate exceeds with probability ``confidence``. Domains go by
+    the table of rules ``suffixes``, such as that of ``read_suffix_rules``, or else by ``common_suffix_rules``.
     """
     name = host_name(url_host(F.col("url"))).alias("name")
     seen = pages.select(name, F.lit(None).cast("boolean").alias("bad"))
     labelled = outcomes.select(name, F.col("bad").cast("boolean")).dropna()
-    domain, suffix = domain_and_suffix(F.col("name"), suffixes)
-    hosts = materialize(
+    tallies = (
         seen.union(labelled)
         .groupBy("name")
         .agg(F.expr("count_if(bad IS NULL) AS n_rows"), F.count("bad").alias("n"), F.count_if("bad").alias("bad"))
-        .withColumns({"domain": domain, "suffix": suffix, "root": F.lit("")})
     )
+    suffixes = common_suffix_rules(pages.sparkSession) if suffixes is None else suffixes
+    hosts = materialize(with_domains(tallies, suffixes).withColumn("root", F.lit("")))
 
     keys, levels, spreads = ["name", "domain", "suffix", "root"], [hosts], []
     for height in range(1, len(keys)):
@@ -94,16 +96,10 @@ def host_reputations(
         "n_rows",
         F.col("n").alias("n_labelled"),
         (bad / (bad + good)).alias("bad_rate"),
-        _beta_quantile(bad, good, 1 - confidence).alias("bad_rate_bound"),
+        beta_quantile(bad, good, 1 - confidence).alias("bad_rate_bound"),
     )
 
 
-def _beta_quantile(a: Column, b: Column, probability: float) -> Column:
-    """An approximation by the arcsine of the root, which is close to normal even where ``a`` or ``b`` is near 0."""
-    angle = F.asin(F.sqrt(a / (a + b))) + NormalDist().inv_cdf(probability) / (2 * F.sqrt(a + b))
-    return F.pow(F.sin(F.least(F.greatest(angle, F.lit(0)), F.pi() / 2)), 2)
-
-
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
@@ -111,7 +107,7 @@ def judge_urls(
     *,
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Collection[str] = COMMON_SUFFIXES,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Add to ``pages (page_id, url)`` their ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and its bound.
 
@@ -120,20 +116,18 @@ def judge_urls(
 
     Every row is returned, and repeated outcomes each count. A null URL or one without ``://`` has an empty host,
     which earns a reputation like any other. Without any outcome, only rules block.
+    An added column whose name is taken gets a final underscore.
     """
-    reputations = host_reputations(pages, outcomes, confidence=confidence, suffixes=suffixes)
-    host, path = url_host(F.col("url")), url_path(F.col("url"))
+    reputations = materialize(host_reputations(pages, outcomes, confidence=confidence, suffixes=suffixes))
+    parts = url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     # The pages' own columns travel in a struct, where no name can clash with those of the join.
-    packed = pages.select(F.struct("*").alias("page"), host_name(host).alias("name"))
+    packed = pages.select(F.struct("*").alias("page"), *parts).withColumn("name", host_name(F.col("host")))
     joined = join_counted(packed, reputations, "name", spread_by="page.page_id")
 
     standing = unused_name(pages, "standing")
-    rate, bound = (F.col(standing)[field] for field in ("bad_rate", "bad_rate_bound"))
-    fitting = longest_rule(F.col("host"), F.col("path"), rules)
+    host, path, rate, bound = (F.col(standing)[field] for field in ("host", "path", "bad_rate", "bad_rate_bound"))
+    fitting = longest_rule(host, path, rules)
     verdict = F.coalesce(fitting.verdict, F.when(bound > max_bad_rate, "block").otherwise("allow"))
-    return (
-        joined.select("page.*", F.struct("bad_rate", "bad_rate_bound").alias(standing))
-        .withColumns({"host": host, "path": path})
-        .withColumns({"rule": fitting.rule, "verdict": verdict, "bad_rate": rate, "bad_rate_bound": bound})
-        .drop(standing)
-    )
+    added = {"host": host, "path": path, "rule": fitting.rule, "verdict": verdict}
+    unpacked = joined.select("page.*", F.struct("host", "path", "bad_rate", "bad_rate_bound").alias(standing))
+    return with_outputs(unpacked, added | {"bad_rate": rate, "bad_rate_bound": bound}).drop(standing)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyturn.llm import arrays
+from keyturn.llm.beta import beta_quantile
 from keyturn.llm.host_reputation import host_reputations, judge_urls
 from keyturn.llm.queries import URL_RULES
-from keyturn.llm.urls import COMMON_SUFFIXES, UrlRule, domain_and_suffix, host_name
+from keyturn.llm.suffixes import common_suffix_rules, read_suffix_rules, with_domains
+from keyturn.llm.urls import UrlRule, host_name
 from tests.support import assert_same_rows
 
 OUTCOMES = "url string, bad boolean"
@@ -42,17 +48,94 @@ def test_the_longest_rule_decides_for_a_host_and_its_subdomains(spark):
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def domains_of(spark, hosts, rules):
+    named = spark.createDataFrame(zip(hosts), "host string").withColumn("name", host_name(F.col("host")))
+    return {row.host: (row.domain, row.suffix) for row in with_domains(named, rules).collect()}
+
+
 def test_hosts_belong_to_their_registered_domain_and_suffix(spark):
     cases = {
         "me@a.b.shop.co.uk.:8080": ("shop.co.uk", "co.uk"),
+        "a.com.mx": ("a.com.mx", "com.mx"),
+        "www.b.gov.uk": ("b.gov.uk", "gov.uk"),
         "www.shop.org": ("shop.org", "org"),
         "localhost": ("localhost", "localhost"),
         "192.0.2.1:80": ("192.0.2.1", ""),
         "[2001:db8::1]": ("[2001:db8::1]", ""),
     }
-    hosts = spark.createDataFrame([(host,) for host in cases], "host string")
-    parts = hosts.select("host", *domain_and_suffix(host_name(F.col("host")), COMMON_SUFFIXES))
-    assert_same_rows(parts, [(host, *expected) for host, expected in cases.items()])
+    assert domains_of(spark, cases, common_suffix_rules(spark)) == cases
+
+
+def test_a_list_of_suffixes_may_have_wildcards_and_exceptions(spark, tmp_path):
+    (tmp_path / "list.dat").write_text("// a comment\n\ntest\nPages.host.test remark\n*.town.test\n!www.town.test\n")
+    cases = {
+        "a.me.pages.host.test": ("me.pages.host.test", "pages.host.test"),
+        "mail.host.test": ("host.test", "test"),
+        "www.shop.north.town.test": ("shop.north.town.test", "north.town.test"),
+        "north.town.test": ("north.town.test", "north.town.test"),
+        "a.www.town.test": ("www.town.test", "town.test"),
+        "a.b.unlisted": ("b.unlisted", "unlisted"),
+    }
+    assert domains_of(spark, cases, read_suffix_rules(spark, str(tmp_path / "list.dat"))) == cases
+
+
+def integrated_quantile(a: float, b: float, probability: float) -> float:
+    """By summing the density of the logit on a fine grid, which is densest around its mode."""
+    logits = np.log(a / b) + np.sinh(np.linspace(-14, 14, 400_001)) * min((1 / a + 1 / b) ** 0.5, 1)
+    logs = -a * np.logaddexp(0, -logits) - b * np.logaddexp(0, logits)
+    masses = np.exp(logs - logs.max()) * np.gradient(logits)
+    return float(arrays.logistic(np.interp(probability * masses.sum(), np.cumsum(masses) - masses / 2, logits)))
+
+
+@pytest.mark.parametrize("probability", [0.001, 0.05, 0.5])
+def test_beta_quantiles_are_exact_from_next_to_no_evidence_to_millions_of_pages(spark, probability):
+    shapes = list(product([0.002, 0.06, 0.5, 1.05, 7.0, 300.0, 5e6], repeat=2))
+    quantiles = spark.createDataFrame(shapes, ["a", "b"]).select(beta_quantile(F.col("a"), F.col("b"), probability))
+    expected = [integrated_quantile(*shape, probability) for shape in shapes]
+    assert [row[0] for row in quantiles.collect()] == pytest.approx(expected, abs=1e-6)
+
+
+def plain_posteriors(tallies: dict[tuple[str, ...], np.ndarray]) -> dict[tuple[str, ...], np.ndarray]:
+    """The posterior pages and bad pages of each path from a suffix down, given their observed ones."""
+    if () in tallies:
+        return {(): tallies[()] + [2, 1]}
+    families, excess, room = defaultdict(list), 0.0, 0.0
+    for path, tally in tallies.items():
+        families[path[:-1]].append(tally)
+    for family in families.values():
+        n, bad = np.array([tally for tally in family if tally[0]]).reshape(-1, 2).T
+        if len(n) > 1:
+            rate = bad.sum() / n.sum()
+            excess += n @ (bad / n - rate) ** 2 - rate * (1 - rate) * (len(n) - 1)
+            room += rate * (1 - rate) * (n.sum() - n @ n / n.sum() - len(n) + 1)
+    spread = np.clip(excess / room, 0.001, 0.9)
+
+    def evidence(tally: np.ndarray) -> np.ndarray:
+        return tally / (1 + max(tally[0] - 1, 0) * spread)
+
+    above = plain_posteriors({parent: sum(map(evidence, family)) for parent, family in families.items()})
+    posteriors = {}
+    for path, tally in tallies.items():
+        others = above[path[:-1]] - evidence(tally)
+        posteriors[path] = tally + others / others[0] * (1 / (spread + (1 - spread) / (others[0] + 1)) - 1)
+    return posteriors
+
+
+def test_rates_bounds_and_verdicts_are_those_of_a_plain_hierarchy(spark):
+    random, tallies = np.random.default_rng(2), {}
+    for suffix, odds in (("org", 0.2), ("com.mx", 0.8), ("gov.uk", 0.5)):
+        for domain, mean in enumerate(random.beta(4 * odds, 4 - 4 * odds, 6)):
+            for host, count in enumerate([0, 1, 6, 30]):
+                rate = random.beta(9 * mean, 9 - 9 * mean)
+                tallies[suffix, f"d{domain}", f"h{host}"] = np.array([count, random.binomial(count, rate)])
+    names = {path: ".".join(path[::-1]) for path in tallies}
+    outcomes = outcomes_of(spark, {names[path]: tally[::-1].tolist() for path, tally in tallies.items()})
+    rows = sorted(judge_urls(pages_at(spark, [f"http://{name}/" for name in names.values()]), outcomes).collect())
+    for row, (n, bad) in zip(rows, plain_posteriors(tallies).values(), strict=True):
+        bound = integrated_quantile(bad, n - bad, 0.05)
+        assert (row.bad_rate, row.bad_rate_bound) == pytest.approx((bad / n, bound), abs=1e-6)
+        assert row.verdict == ("block" if bound > 0.5 else "allow")
+    assert {row.verdict for row in rows} == {"allow", "block"}
 
 
 def test_much_evidence_or_bad_neighbours_block_a_host_and_one_bad_page_does_not(spark):
