@@ -1,29 +1,31 @@
 """Finding and removing benchmark passages in a training corpus.
 
-Each task indexes its documents shard by shard and searches every shard for all phrases of the benchmark. The
-corpus is neither shuffled nor hashed, so matches are exact.
+Each task indexes its documents shard by shard and searches every shard for all phrases of the benchmark. Matches
+are exact, and no text is written on the way.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.joins import join_lookup
 from keyturn.llm import arrays
 from keyturn.llm.fm_index import FmIndex
-from keyturn.llm.texts import ALPHANUMERIC, Fields, Pieces, Texts, text_function, unused_name
-from keyturn.sources.scratch import supersede
+from keyturn.llm.texts import ALPHANUMERIC, Fields, Pieces, Texts, text_function, unused_name, with_outputs
+from keyturn.sources.scratch import materialize
 
 _FINDINGS = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>, rest string"
 # Symbol 0 ends a shard, this one ends a document, and words come after it.
 _END_OF_DOCUMENT = 1
+_PAIR_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -48,15 +50,32 @@ class Phrases:
         return cls(encoded.dictionary, encoded.indices.to_numpy(), starts, starts + widths[items], item_ids, items)
 
 
+def _plausible(shard: np.ndarray, symbols: np.ndarray, phrases: Phrases) -> np.ndarray:
+    """The phrases that are worth a search: the shard has their first word and, by a hash, every two adjacent ones."""
+
+    def pairs(sequence: np.ndarray) -> np.ndarray:
+        narrow = sequence.astype(np.uint32)
+        return (narrow[:-1] * np.uint32(0x9E3779B1) + narrow[1:]) * np.uint32(0x85EBCA6B) >> 32 - _PAIR_BITS
+
+    lacking = np.ones(1 << _PAIR_BITS, bool)
+    lacking[pairs(shard)] = False
+    breaks = arrays.offsets_of(lacking[pairs(symbols)])
+    unbroken = np.flatnonzero(breaks[phrases.ends - 1] == breaks[phrases.starts])
+    return unbroken[symbols[phrases.starts[unbroken]] > 0]
+
+
 def _search(words: Pieces, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The word ranges at which phrases occur in a shard, and for each text the ids of the items that they are from."""
     encoded = words.to_arrow().dictionary_encode()
-    index = FmIndex(np.insert(encoded.indices.to_numpy() + _END_OF_DOCUMENT + 1, words.offsets[1:], _END_OF_DOCUMENT))
-    symbols = pc.add(pc.index_in(phrases.vocabulary, encoded.dictionary), _END_OF_DOCUMENT + 1).fill_null(0).to_numpy()
-    low, high = index.search(symbols[phrases.words], phrases.starts, phrases.ends)
+    shard = np.insert(encoded.indices.to_numpy() + _END_OF_DOCUMENT + 1, words.offsets[1:], _END_OF_DOCUMENT)
+    known = pc.add(pc.index_in(phrases.vocabulary, encoded.dictionary), _END_OF_DOCUMENT + 1).fill_null(0).to_numpy()
+    index, symbols = FmIndex(shard), known[phrases.words]
+    sought = _plausible(shard, symbols, phrases)
+    starts, ends = phrases.starts[sought], phrases.ends[sought]
+    low, high = index.search(symbols, starts, ends)
 
     # Phrases of equal length with the same suffixes are equal, and are located once for all their items.
-    widths, found = phrases.ends - phrases.starts, np.flatnonzero(low < high)
+    widths, found = ends - starts, np.flatnonzero(low < high)
     found = found[np.lexsort((widths[found], low[found]))]
     equal = np.append(np.flatnonzero(arrays.run_starts(low[found]) | arrays.run_starts(widths[found])), len(found))
     distinct = found[equal[:-1]]
@@ -66,7 +85,7 @@ def _search(words: Pieces, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, pa
     firsts = places - owners
 
     holders, held = np.divmod(np.unique(owners << 32 | kinds), 1 << 32)
-    items = phrases.items[found[arrays.positions(equal[held], equal[held + 1])]]
+    items = phrases.items[sought[found[arrays.positions(equal[held], equal[held + 1])]]]
     holders, items = np.divmod(np.unique(np.repeat(holders, np.diff(equal)[held]) << 32 | items), 1 << 32)
     item_ids = arrays.arrow_lists(phrases.item_ids.take(items), arrays.offsets_by(holders, len(words.texts)))
     return firsts, firsts + widths[distinct][kinds], item_ids
@@ -102,7 +121,7 @@ class Contamination:
     of its words, and at least ``percent`` of them, lie within phrases.
 
     An index covers up to ``shard_bytes`` of documents. The benchmark is sent to the tasks in parts of about
-    ``part_bytes``, and each part after the first costs another pass over the corpus.
+    ``part_bytes``, and each part costs one reading of the corpus. Only spans and item ids are kept in between.
     """
 
     window: int = 13
@@ -111,23 +130,42 @@ class Contamination:
     part_bytes: int = 16 << 20
 
 
+def _digest() -> Column:
+    return F.unhex(F.md5(F.col("text").cast("string"))).alias("digest")
+
+
+def _hits(docs: DataFrame, findings: Column) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of each text that has any, by its ``digest``."""
+    found = docs.select("text", findings.alias("found")).where("found.n_hit > 0")
+    return materialize(found.select(_digest(), "found.spans", "found.item_ids").distinct())
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a struct ``name`` of all ``_hits`` of their text. They are shuffled only if those are many."""
+    joined = (F.flatten(F.collect_list(field)).alias(field) for field in ("spans", "item_ids"))
+    per_text = hits.groupBy("digest").agg(F.struct(*joined).alias("hits"))
+    packed = docs.select(F.struct("*").alias("doc"), _digest())
+    spread_by = ["doc.doc_id" if "doc_id" in docs.columns else "digest"]
+    return join_lookup(packed, per_text, ["digest"], spread_by, "left").select("doc.*", F.col("hits").alias(name))
+
+
 def _with_findings(docs: DataFrame, benchmark: DataFrame, rule: Contamination) -> tuple[DataFrame, str]:
     """``docs`` with a struct of the findings and of ``contaminated``, and the name of that column."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
     parts = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / rule.part_bytes), 1)
-    name = unused_name(docs, "findings")
-    findings, written = F.col(name), None
-    docs = docs.withColumn(name, F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for part in range(parts):
-        if part:
-            docs = written = supersede(written or docs, docs)
+
+    def findings_of(part: int, earlier_spans: Column) -> Column:
         in_part = F.pmod(F.hash("item_id", "text"), F.lit(parts)) == part
-        phrases, latest = Phrases.of(items.where(in_part).toArrow(), rule.window), unused_name(docs, "latest")
-        examine = text_function(partial(_examine, phrases), _FINDINGS, rule.shard_bytes)
-        item_ids = F.array_union(F.col(latest).item_ids, F.coalesce(findings.item_ids, F.array()))
-        docs = docs.withColumn(latest, examine("text", findings.spans))
-        docs = docs.withColumn(name, F.col(latest).withField("item_ids", F.array_sort(F.array_compact(item_ids))))
-        docs = docs.drop(latest)
+        phrases = Phrases.of(items.where(in_part).toArrow(), rule.window)
+        return text_function(partial(_examine, phrases), _FINDINGS, rule.shard_bytes)("text", earlier_spans)
+
+    name, latest = unused_name(docs, "findings"), unused_name(docs, "latest")
+    findings, nothing = F.col(name), F.lit(None).cast(f"struct<{_FINDINGS}>")
+    hits = [_hits(docs, findings_of(part, nothing.spans)) for part in range(1, parts)]
+    docs = _with_hits(docs, reduce(DataFrame.union, hits), name) if hits else docs.withColumn(name, nothing)
+    item_ids = F.array_union(F.col(latest).item_ids, F.coalesce(findings.item_ids, F.array()))
+    merged = F.col(latest).withField("item_ids", F.array_sort(F.array_compact(item_ids)))
+    docs = docs.withColumn(latest, findings_of(0, findings.spans)).withColumn(name, merged).drop(latest)
     contaminated = (findings.n_hit > 0) & (100 * findings.n_hit >= rule.percent * findings.n_words)
     return docs.withColumn(name, findings.withField("contaminated", contaminated)), name
 
@@ -142,10 +180,11 @@ def with_benchmark_passages(docs: DataFrame, benchmark: DataFrame, rule: Contami
 
     Every row is searched alone, repeated or not. A null text has no words, in a document or in an item. Items
     that share an id are listed once, and an item without an id marks words but is not listed.
+    An added column whose name is taken gets a final underscore.
     """
     docs, name = _with_findings(docs, benchmark, rule or Contamination())
     shown = ["n_words", "n_hit", "item_ids", "spans", "contaminated"]
-    return docs.withColumns({field: F.col(name)[field] for field in shown}).drop(name)
+    return with_outputs(docs, {field: F.col(name)[field] for field in shown}).drop(name)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: Contamination | None = None) -> DataFrame:
