@@ -19,7 +19,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.graphs import component_roots
@@ -193,11 +193,12 @@ def near_duplicate_groups(docs: DataFrame, sketch: MinHash | None = None, sizes:
 
 
 def drop_near_duplicates(docs: DataFrame, sketch: MinHash | None = None) -> DataFrame:
-    """The rows of ``docs``, unchanged, that ``near_duplicate_groups`` keeps. Of those that share an id, one stays."""
+    """The rows of ``docs``, unchanged, that ``near_duplicate_groups`` keeps. Of one id, the least text stays."""
     groups = near_duplicate_groups(docs, sketch).where(F.col("doc_id").isNotNull())
     exceptions = materialize(groups.groupBy("doc_id").agg(F.count_if("kept").alias("n_kept")).where("n_kept != 1"))
     marked, n_kept = attach(docs, exceptions)
     kept = marked.where(F.col(n_kept).isNull())
     if not exceptions.where("n_kept > 1").isEmpty():
-        kept = kept.union(marked.where(F.col(n_kept) > 1).dropDuplicates(["doc_id"]))
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.to_json(F.struct("*"))))
+        kept = kept.union(marked.where(F.col(n_kept) > 1).withColumn(n_kept, place).where(F.col(n_kept) == 1))
     return kept.drop(n_kept)

@@ -88,3 +88,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = [(1, text, "a"), (3, other, None), (4, "", "d"), (5, "", "e"), (None, text, "f"), (None, text, "f")]
     rows = [*kept, kept[0], (2, writer.edited(text, 1), "b"), (6, other, "g")]
     assert_same_rows(drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, kept string")), kept)
+
+
+def test_of_different_rows_with_one_id_the_least_text_stays(spark):
+    rows = [(1, "b text", 0), (1, "a text", 2), (1, "a text", 1), (2, "other", 0)]
+    for order in (rows, rows[::-1]):
+        kept = drop_near_duplicates(spark.createDataFrame(order, "doc_id long, text string, extra int"))
+        assert sorted(kept.collect()) == rows[2:]

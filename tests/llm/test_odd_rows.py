@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from keyturn.llm.compression import with_compression_verdict
+from keyturn.llm.compression import fit_bands, with_compression_verdict
 from keyturn.llm.decontamination import decontaminate, with_benchmark_passages
 from keyturn.llm.domains import train_domains
 from keyturn.llm.host_reputation import judge_urls
@@ -30,6 +30,9 @@ ROWS = [
 ]
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = ["measured", "DECISION", "decided_id", "findings", "latest", "salt", "n_rows", "name", "page", "a.b c"]
+# And the names of the columns that they add.
+CLASHING += ["rate", "Copy", "copies", "posterior", "n_words", "toxicity", "quality", "n_removed", "n_tokens", "spans"]
+CLASHING += ["contaminated", "compression_verdict", "host", "verdict"]
 
 
 def labelled(docs):
@@ -51,7 +54,7 @@ OPERATORS = {
     "sentence spans": remove_repeated_spans,
     "quality scores": lambda docs: score_quality(docs, train_quality(docs, labelled(docs))),
     "quality filter": lambda docs: keep_quality(docs, train_quality(docs, labelled(docs))),
-    "quality rules": lambda docs: with_compression_verdict(with_text_statistics(docs)),
+    "quality rules": lambda docs: with_compression_verdict(with_text_statistics(docs), fit_bands(docs)),
     "line templates": remove_template_lines,
     "boilerplate": drop_boilerplate,
     "urls": judged_as_pages,
@@ -83,6 +86,12 @@ def test_odd_rows_and_their_extra_columns_come_through(results, name):
     assert all(value == value for row in rows for value in row), "no value may be NaN"
 
 
+def test_an_added_column_whose_name_is_taken_gets_an_underscore(results):
+    assert {(row.rate_, row.copies_, row.copy_) for row in results["mixing", "odd"].result()} == {(1.0, 1, 1)}
+    assert {row.n_removed_ for row in results["line templates", "odd"].result()} == {0}
+    assert {row.verdict_ for row in results["urls", "odd"].result()} <= {"allow", "block"}
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_an_empty_one(results, name):
     assert results[name, "empty"].result() == []

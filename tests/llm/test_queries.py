@@ -18,7 +18,7 @@ import corpus_pipeline
 from keyturn.llm import queries
 from keyturn.llm.decontamination import with_benchmark_passages
 from keyturn.sources.scratch import materialize
-from tests.llm.support import in_order, sql_rows
+from tests.llm.support import Writer, in_order, sql_rows
 from tests.support import assert_same_rows
 
 TABLES = ("documents", "labels", "benchmark", "pages")
@@ -89,13 +89,26 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, corpus_dir, tmp_
     assert_same_rows(query(spark, str(tmp_path)), rows)
 
 
+def test_most_held_out_toxic_documents_are_found_and_few_others(spark):
+    folder = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    rows, labels = queries.toxicity_scores(spark, folder).where("held_out").collect(), rows_of(folder, "labels")
+    cases = Counter((labels[row.doc_id]["toxic"], row.predicted) for row in rows if row.doc_id in labels)
+    assert cases[1, 1] >= 0.8 * (cases[1, 1] + cases[1, 0]) and cases[1, 1] >= 0.9 * (cases[1, 1] + cases[0, 1])
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, corpus_dir):
     given = queries.read_table(spark, corpus_dir, "documents")
-    odd = spark.createDataFrame([(None,) * 5, (-1, "", None, None, None), (-1, "", None, None, None)], given.schema)
-    docs, after = given.union(odd).withColumn("quality", F.lit("extra")), {}
+    long = Writer(1).paragraph(20_000)
+    odd = spark.createDataFrame([(None, None), (-1, ""), (-1, ""), (-2, long)], "doc_id long, text string")
+    extra = dict.fromkeys(["quality", "rate", "copy", "n_words"], F.lit("extra"))
+    docs, after = given.unionByName(odd, allowMissingColumns=True).withColumns(extra), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = after[name] = materialize(stage(spark, docs, corpus_dir))
-        assert docs.columns[:6] == [*given.columns, "quality"] and (name == "mixing" or len(docs.columns) == 6)
+        assert docs.columns[:9] == [*given.columns, *extra] and (name == "mixing" or len(docs.columns) == 9)
+        if name == "decontamination":
+            assert in_order(docs.where("doc_id = -2"), "text") == [long]
+            assert corpus_pipeline.mix(spark, docs.where("doc_id = -2"), corpus_dir).first().text == long
+            docs = docs.where("doc_id IS DISTINCT FROM -2")
     good, stripped, distinct, clean, mixed = (rows.where("doc_id >= 0").collect() for rows in after.values())
 
     kept = {row.doc_id for row in good}
@@ -105,10 +118,10 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, corpus_dir):
     assert len({row.text for row in distinct}) == len(distinct) < len({row.text for row in stripped})
     found = with_benchmark_passages(after["decontamination"], queries.read_table(spark, corpus_dir, "benchmark"))
     assert found.where("n_hit > 0").isEmpty() and 0.9 * len(distinct) < len(clean) < len(distinct)
-    assert all(row.n_chars == len(row.text) and row.quality == "extra" for row in mixed)
+    assert all(row.n_chars == len(row.text) and {row[name] for name in extra} == {"extra"} for row in mixed)
     for language in ("de", "en", "es", "fr"):
-        words = sum(row.n_words for row in mixed if row.lang == language)
-        assert words / sum(row.n_words for row in mixed) == pytest.approx(0.25, abs=0.05)
+        words = sum(row.n_words_ for row in mixed if row.lang == language)
+        assert words / sum(row.n_words_ for row in mixed) == pytest.approx(0.25, abs=0.05)
 
 
 def test_the_pipeline_accepts_empty_tables(spark, corpus_dir, tmp_path):
