@@ -52,7 +52,10 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin and repeat documents until all languages weigh the same. A row's ``copy`` tells its repeats apart."""
+    """Thin and repeat documents until the languages meet their weights. A null or empty text is never repeated.
+
+    A row's ``copy`` tells its repeats apart. An added column whose name is taken gets a final underscore.
+    """
     return resample(docs, language_mixture(spark, sf_dir, docs))
 
 
