@@ -7,11 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyturn.sources.filesystem import SharedPath
 from keyturn.sources.inputs import input_path, read_input
 from keyturn.sources.schemas import INPUT_TABLES
-from keyturn.sources.scratch import materialize
-from keyturn.sources.settings_files import read_settings
-from keyturn.sources.sqlite_files import read_sqlite_table
+from keyturn.sources.settings_files import read_nameservers, read_zones, zone_of_file
 
 DATABASE_TABLES = ("measurements", "measurement_data", "excluded_vps")
 
@@ -20,7 +19,8 @@ def init_inputs(spark: SparkSession, data_dir: str, *, zone_folders: str | None
     """Create the input tables that ``data_dir`` lacks, and return every table's number of rows.
 
     They start empty, unless ``zone_folders`` holds a ``<zone id>/config.ini`` for each zone. Then zones and
-    name servers come from those files, and registry, store and exclusions from the SQLite databases they name.
+    name servers come from those files, and registry, store and exclusions from any ``<table>.csv`` beside them, as
+    ``sqlite3 -csv -header`` exports a zone's database.
     """
     adopted = _adopted_tables(spark, zone_folders) if zone_folders else {}
     for name, schema in INPUT_TABLES.items():
@@ -32,12 +32,10 @@ def init_inputs(spark: SparkSession, data_dir: str, *, zone_folders: str | None
 
 
 def _adopted_tables(spark: SparkSession, zone_folders: str) -> dict[str, DataFrame]:
-    settings = materialize(read_settings(spark, zone_folders))
-    # A zone's servers come from one row, so their ids rise in the order in which they were declared.
-    servers = settings.select("zone_id", F.inline("servers")).withColumn("ns_id", F.monotonically_increasing_id())
-    databases = settings.dropna(subset="uri")
-    return {
-        "zones": settings.dropna(subset="zone_name"),
-        "nameservers": servers,
-        **{name: read_sqlite_table(databases, name, INPUT_TABLES[name]) for name in DATABASE_TABLES},
-    }
+    tables = {"zones": read_zones(spark, zone_folders), "nameservers": read_nameservers(spark, zone_folders)}
+    for name in DATABASE_TABLES:
+        if SharedPath(spark, zone_folders).matches(f"*/{name}.csv"):
+            exports = spark.read.csv(f"{zone_folders}/*/{name}.csv", header=True, escape='"', enforceSchema=False)
+            if exports.columns:
+                tables[name] = exports.withColumn("zone_id", zone_of_file())
+    return tables

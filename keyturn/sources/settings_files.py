@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-import sys
-from configparser import ConfigParser
-from urllib.parse import quote, urljoin
-
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Executors get this module along with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The file format: the section and option behind each column of ``zones``, the sections that list name servers
-# as ``name = addresses``, and the path of the zone's database. Nothing else, such as an API key, is read.
+# The file format: the section and option behind each column of ``zones``, and the sections that list name servers
+# as ``name = addresses``. Nothing else, such as an API key, is kept.
 ZONE_OPTIONS = {
     "zone_name": ("ROLLOVER", "zone"),
     "ttl_dnskey": ("TTLS", "ttl_dnskey"),
@@ -24,33 +16,46 @@ ZONE_OPTIONS = {
     "bogus_name": ("MEASUREMENTS", "trust_chain_bogus"),
 }
 SERVER_SECTIONS = {"child": "CHILDREN", "parent": "PARENTS"}
-DATABASE_OPTION = ("DATABASE", "db_path")
-
-_SETTINGS_TYPE = f"""
-    {", ".join(f"{name} string" for name in ZONE_OPTIONS)}, uri string,
-    servers array<struct<relationship: string, ns_name: string, addresses: string>>
-"""
-
-
-def read_settings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per zone: its ``zone_id``, the ``ZONE_OPTIONS`` as text, its ``servers`` and the ``uri`` of its database."""
-    files = spark.read.text(f"{folder}/*/config.ini", wholetext=True).select("value", "_metadata.file_path")
-    zone_id = F.element_at(F.split("file_path", "/"), -2).cast("long")
-    settings = F.udf(_parse, _SETTINGS_TYPE, useArrow=True)("value", "file_path")
-    return files.select(zone_id.alias("zone_id"), F.inline(F.array(settings)))
-
-
-def _parse(text: str, uri: str) -> dict:
-    sections = ConfigParser(allow_no_value=True, interpolation=None)
-    sections.read_string(text, uri)
-    database = sections.get(*DATABASE_OPTION, fallback=None)
-    return {
-        **{name: sections.get(*option, fallback=None) or None for name, option in ZONE_OPTIONS.items()},
-        "uri": urljoin(uri, quote(database)) if database else None,
-        "servers": [
-            (relationship, *server)
-            for relationship, section in SERVER_SECTIONS.items()
-            if sections.has_section(section)
-            for server in sections.items(section)
-        ],
-    }
+
+_COMMENT = r"(?m)^[ \t]*[#;].*"
+_SECTION = r"(?ms)^\[.*?(?=^\[|\z)"
+# An option's value goes on over the indented lines that follow it.
+_OPTION = r"(?ms)^[^\s\[].*?(?=^\S|\z)"
+
+
+def zone_of_file() -> Column:
+    """The id that names the folder of the file a row was read from."""
+    return F.element_at(F.split("_metadata.file_path", "/"), -2).cast("long").alias("zone_id")
+
+
+def _options(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's ``section``, ``option`` in lower case and ``value``, null if empty, in the order of the file."""
+    uncommented = F.regexp_replace("value", _COMMENT, "")
+    return (
+        spark.read.text(f"{folder}/*/config.ini", wholetext=True)
+        .select(zone_of_file(), F.explode(F.regexp_extract_all(uncommented, F.lit(_SECTION), 0)).alias("section"))
+        .withColumn("entry", F.explode(F.regexp_extract_all("section", F.lit(_OPTION), 0)))
+        .select(
+            "zone_id",
+            F.regexp_extract("section", r"\[(.*)\]", 1).alias("section"),
+            F.lower(F.regexp_extract("entry", r"(.*?)\s*([=:]|\z)", 1)).alias("option"),
+            F.nullif(F.regexp_extract("entry", r"(?s)[=:]\s*(.*?)\s*\z", 1), F.lit("")).alias("value"),
+        )
+    )
+
+
+def read_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file that names a zone, its ``zone_id`` and the ``ZONE_OPTIONS`` as text."""
+    settings = (
+        F.max(F.when((F.col("section") == section) & (F.col("option") == option), F.col("value"))).alias(name)
+        for name, (section, option) in ZONE_OPTIONS.items()
+    )
+    return _options(spark, folder).groupBy("zone_id").agg(*settings).dropna(subset="zone_name")
+
+
+def read_nameservers(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed servers. A zone's all come from one file, so their ids rise in the order of their declaration."""
+    listed = (F.when(F.col("section") == section, relationship) for relationship, section in SERVER_SECTIONS.items())
+    servers = _options(spark, folder).withColumn("relationship", F.coalesce(*listed)).dropna(subset="relationship")
+    renamed = servers.withColumnsRenamed({"option": "ns_name", "value": "addresses"})
+    return renamed.withColumn("ns_id", F.monotonically_increasing_id())

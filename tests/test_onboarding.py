@@ -1,30 +1,29 @@
-"""Setting up input tables, and adopting zones from their settings files and SQLite databases."""
+"""Setting up input tables, and adopting zones from their settings files and exported databases."""
 
 from __future__ import annotations
 
-import sqlite3
-from contextlib import closing
+import csv
 from pathlib import Path
 
 from keyturn.onboarding import init_inputs
 from keyturn.plans.commands import nameserver_addresses
 from keyturn.plans.visibility import vps_per_key
 from keyturn.sources.inputs import read_input
-from keyturn.sources.schemas import INPUT_TABLES, LONG, struct
-from keyturn.sources.sqlite_files import read_sqlite_table
+from keyturn.sources.schemas import INPUT_TABLES
 from tests.support import MIDNIGHT, assert_same_rows
 
 # These settings, with their API key, are made up for the test.
 SETTINGS = """
 [ROLLOVER]
 zone = {name}
-[DATABASE]
-db_path = {database}
 [TTLS]
-ttl_dnskey = 600
+TTL_DNSKEY: 600
+# ttl_ds = 5
 ttl_ds =
 [CHILDREN]
-ns1.test = 192.0.2.1, 2001:db8::1
+ns1.test = 192.0.2.1,
+    2001:db8::1
+
 ns2.test = 192.0.2.1
 [PLATFORM]
 api_key = 100%-made-up
@@ -32,11 +31,10 @@ bill_to
 """
 
 
-def write_database(file: Path, **tables: list[dict]) -> None:
-    with closing(sqlite3.connect(file)) as database, database:
-        for name, rows in tables.items():
-            database.execute(f"CREATE TABLE {name} ({', '.join(rows[0])})")
-            database.executemany(f"INSERT INTO {name} VALUES ({', '.join(f':{column}' for column in rows[0])})", rows)
+def export(folder: Path, **tables: list[dict]) -> None:
+    for name, rows in tables.items():
+        with open(folder / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([*rows[:1], *(row.values() for row in rows)])
 
 
 def test_missing_tables_are_created_empty_and_existing_ones_are_left_alone(spark, tmp_path):
@@ -47,13 +45,13 @@ def test_missing_tables_are_created_empty_and_existing_ones_are_left_alone(spark
 
 def test_adopted_zones_keep_their_settings_servers_rows_and_exclusions(spark, tmp_path):
     source, data_dir = tmp_path / "old zones", str(tmp_path / "data")
-    for zone_id, database in ((1, "./zone #1.db"), (2, str(tmp_path / "elsewhere.db"))):
+    for zone_id in (1, 2):
         folder = source / str(zone_id)
         folder.mkdir(parents=True)
-        (folder / "config.ini").write_text(SETTINGS.format(name=f"z{zone_id}.", database=database))
+        (folder / "config.ini").write_text(SETTINGS.format(name=f"z{zone_id}."))
         asked = {"msm_id": zone_id * 10, "monitoring_goal": "propdelay", "query_type": "ds", "target": 4}
-        write_database(
-            folder / database,
+        export(
+            folder,
             measurements=[asked | {"ts": 0, "running": True}],
             measurement_data=[asked | {"ts": MIDNIGHT, "vp": vp, "vals": '{"key_tag": 7}'} for vp in ("1_a", "9_a")],
             excluded_vps=[{"vp": f"{zone_id}_a"}],
@@ -67,9 +65,10 @@ def test_adopted_zones_keep_their_settings_servers_rows_and_exclusions(spark, tm
     assert_same_rows(vps_per_key(spark, data_dir).select("zone_id", "target", "probes"), [(1, "4", 1), (2, "4", 2)])
 
 
-def test_a_database_is_read_in_ranges_without_losing_or_repeating_a_row(spark, tmp_path):
-    file = tmp_path / "numbers.db"
-    write_database(file, numbers=[{"n": n} for n in [*range(20), "text", None]])
-    databases = spark.createDataFrame([(5, file.as_uri())], "zone_id long, uri string")
-    rows = read_sqlite_table(databases, "numbers", struct(zone_id=LONG, n=LONG), range_rows=7)
-    assert_same_rows(rows, [(5, n) for n in [*range(20), None, None]])
+def test_zones_whose_exports_are_empty_or_missing_start_with_empty_tables(spark, tmp_path):
+    (folder := tmp_path / "zones" / "1").mkdir(parents=True)
+    (folder / "config.ini").write_text(SETTINGS.format(name="a.").replace("\n", "\r\n"))
+    export(folder, excluded_vps=[])
+    sizes = init_inputs(spark, str(tmp_path / "data"), zone_folders=str(folder.parent)).where("rows > 0")
+    assert_same_rows(sizes, [("zones", 1), ("nameservers", 2)])
+    assert read_input(spark, str(tmp_path / "data"), "zones").first()[:4] == (1, "a.", 600, None)
