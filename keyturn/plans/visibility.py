@@ -5,18 +5,14 @@ from __future__ import annotations
 from functools import partial
 from typing import Unpack
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.concurrency import side_by_side
 from keyturn.ingestion import fetch_missing
+from keyturn.kept_counts import KeptCounts
 from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
 from keyturn.operators import charts, documents, visibility
-from keyturn.operators.observations import usable_observations
 from keyturn.operators.visibility import DELAY_REPORT
-from keyturn.sources.schemas import TEXT, struct
-from keyturn.sources.scratch import materialize
-from keyturn.sources.tables import ResultTable, Snapshot, by_date
 from keyturn.workspace import Options, Workspace
 
 # Report files are sorted this way, so that one zone's report, or one server's part of it, reads quickly.
@@ -99,12 +95,6 @@ def visibility_wide(spark: SparkSession, data_dir: str, **options: Unpack[Option
     return visibility.wide_matrix(vps_per_key(spark, data_dir, **options), DELAY_REPORT)
 
 
-def key_count_table(workspace: Workspace) -> ResultTable:
-    """The table that ``refresh_visibility`` keeps current."""
-    schema = struct(visibility.COUNTED_KEY, visibility.COUNTS)
-    return ResultTable(workspace.spark, workspace.path("key_counts"), schema, **by_date("bucket"))
-
-
 def refresh_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Fetch missing results, bring the stored table ``key_counts`` up to date, and list what changed in it.
 
@@ -112,28 +102,6 @@ def refresh_visibility(spark: SparkSession, data_dir: str, *, work_dir: str | No
     zones, the registry or the exclusions have changed, since any of these can alter any bucket.
     """
     workspace = Workspace(spark, data_dir, work_dir)
-    store, table, edition = workspace.store, key_count_table(workspace), workspace.edition()
-    basis = Snapshot(spark, workspace.path("key_counts_basis"), struct(counted=TEXT))
-
-    def note_counted(folders: list[str]) -> None:
-        basis.replace(spark.createDataFrame(pa.table({"counted": [edition, *folders]})).coalesce(1))
-
-    def start_with(counts: DataFrame, folders: list[str]) -> None:
-        table.revise(None, lambda _: counts)
-        note_counted(folders)
-
-    steps = [partial(fetch_missing, workspace, *DELAY_GOALS, importing=False)]
-    if not basis.version:
-        steps.append(partial(start_with, _key_counts(workspace, *DELAY_GOALS), store.fetched_folders()))
-    side_by_side(spark, *steps)
-
-    counted, folders = {row.counted for row in basis.read().collect()}, store.fetched_folders()
-    if edition in counted:
-        uncounted = store.table.rows_in([folder for folder in folders if folder not in counted]).drop("zone_id")
-        news = usable_observations(uncounted, workspace.registry(*DELAY_GOALS), workspace.exclusions())
-        changes = materialize(visibility.recount(table.read(), workspace.bucketed(*DELAY_GOALS), news))
-    else:
-        changes = materialize(visibility.differences(table.read(), _key_counts(workspace, *DELAY_GOALS)))
-    table.upsert(changes.where("change != 'delete'"), changes.select(visibility.COUNTED_KEY.names))
-    note_counted(folders)
-    return changes
+    counts = KeptCounts(workspace)
+    side_by_side(spark, partial(fetch_missing, workspace, *DELAY_GOALS, importing=False), counts.first_count())
+    return counts.refresh()

@@ -8,6 +8,7 @@ reading or writing a partition looks at that partition alone. A table takes one
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
@@ -175,17 +176,17 @@ class ResultTable(PartitionedTable):
     def parts_of(self, rows: DataFrame) -> list[str]:
         return self.values_of(rows, self.partition)
 
-    def versions(self, parts: Collection[str] | None = None) -> dict[str, int]:
-        """The batch that last wrote each of ``parts``, or each partition."""
+    def versions(self, parts: Collection[str] | None = None, up_to: float = math.inf) -> dict[str, int]:
+        """For each of ``parts``, or each partition, the last batch that wrote it, of those ``up_to`` a number."""
         found = (folder.split("/batch=") for folder in self.folders(f"{self.partition}={any_of(parts)}/batch=*"))
-        return dict(sorted((part.partition("=")[2], int(number)) for part, number in found))
+        return dict(sorted((part.partition("=")[2], int(number)) for part, number in found if int(number) <= up_to))
 
     @property
     def version(self) -> int:
         return max(self.versions().values(), default=0)
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        return self.rows_in([self._folder(*version) for version in self.versions(parts).items()])
+    def read(self, parts: Collection[str] | None = None, up_to: float = math.inf) -> DataFrame:
+        return self.rows_in([self._folder(*version) for version in self.versions(parts, up_to).items()])
 
     def revise(
         self, parts: Collection[str] | None, change: Callable[[DataFrame], DataFrame], batch: int | None = None

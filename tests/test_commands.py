@@ -104,4 +104,4 @@ def test_an_order_from_arguments_is_described_billed_and_may_ask_for_all_probes(
 def test_a_refused_command_is_not_logged(workspace, arguments, verdict):
     with pytest.raises(ValueError, match=verdict):
         run(commands.order_documents, workspace, **arguments)
-    assert not workspace.command_table.version
+    assert not workspace.command_table.batches()

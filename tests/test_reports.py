@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from keyturn.kept_counts import KeptCounts
 from keyturn.plans import status, trust, visibility
 from keyturn.plans.commands import edit_exclusions
 from keyturn.scope import typed_range
@@ -158,7 +159,7 @@ def test_dates_are_utc_and_a_lone_stop_date_looks_back_from_itself():
 def test_the_refreshed_counts_equal_a_recount_after_a_crash_a_rerun_and_new_exclusions(spark, odd_dir, work_dir):
     def assert_current():
         recounted = visibility.vps_per_key(spark, odd_dir, work_dir=work_dir)
-        assert_same_rows(visibility.key_count_table(Workspace(spark, odd_dir, work_dir)).read(), recounted)
+        assert_same_rows(KeptCounts(Workspace(spark, odd_dir, work_dir)).table.read(), recounted)
 
     with crash_at_write(f"{work_dir}/key_counts", 2):
         visibility.refresh_visibility(spark, odd_dir, work_dir=work_dir)
