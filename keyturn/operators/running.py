@@ -67,11 +67,13 @@ def changes(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def runs(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def runs(rows: DataFrame, keys: Sequence[str], value: str, **extremes: Callable[[str], Column]) -> DataFrame:
     """Each key's longest runs of successive rows with one ``value``: ``first_ts``, ``last_ts`` and ``polls``.
 
-    Runs are found within each day first, so only a key's daily runs meet in one task.
+    Runs are found within each day first, so only a key's daily runs meet in one task. ``extremes`` names further
+    columns to keep, each by its minimum or maximum.
     """
+    kept = {"first_ts": F.min, "last_ts": F.max, "polls": F.sum, **extremes}
 
     def joined(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
         in_time = Window.partitionBy(*group).orderBy("first_ts")
@@ -79,7 +81,7 @@ def runs(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             pieces.withColumn("begins", ~F.lag(value).over(in_time).eqNullSafe(F.col(value)))
             .withColumn("run", F.count_if("begins").over(in_time))
             .groupBy(*group, "run", value)
-            .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("polls").alias("polls"))
+            .agg(*(aggregate(name).alias(name) for name, aggregate in kept.items()))
             .drop("run")
         )
 

@@ -43,7 +43,8 @@ class SignedAnswers:
 
     def __init__(self, archive: DataFrame, zones: DataFrame, exclusions: DataFrame) -> None:
         self._answered = archive.where(F.col("monitoring_goal").isin(*DELAY_GOALS)).where("return_code = 'NOERROR'")
-        self._settings, self._exclusions = zone_settings(zones).select("zone_id", "ttl_dnskey"), exclusions
+        self._exclusions = exclusions
+        self.settings = zone_settings(zones).select("zone_id", "ttl_dnskey", "ttl_ds", "pub_interval")
 
     def of_type(self, query_type: str, goals: Sequence[str], *also: Column) -> DataFrame:
         """The answers to one question, with the ``ds_names`` in them and the ``signatures`` over the type asked.
@@ -61,7 +62,7 @@ class SignedAnswers:
             F.transform(covering, described).alias("signatures"),
             F.transform(_records("ds_records"), lambda ds: _name(ds.algorithm, ds.key_tag)).alias("ds_names"),
         )
-        return not_excluded(join_lookup(answers, self._settings, ["zone_id"], ["ts", "vp"]), self._exclusions)
+        return not_excluded(join_lookup(answers, self.settings, ["zone_id"], ["ts", "vp"]), self._exclusions)
 
     def key_sets(self, goals: Sequence[str]) -> DataFrame:
         """Each zone's distinct lists of at least one valid DNSKEY, as ``keys`` with their ``name`` and ``key_id``.

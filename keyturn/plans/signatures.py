@@ -6,7 +6,7 @@ from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyturn.operators import signatures, trust_anchors
+from keyturn.operators import delegations, signatures, trust_anchors, zone_copies
 from keyturn.workspace import Options, Workspace
 
 
@@ -48,3 +48,22 @@ def trust_anchor_timers(spark: SparkSession, data_dir: str, **options: Unpack[Op
     A revoked key has ``no_successor``, was ``removed_early``, within 30 days, or is duly ``revoked``.
     """
     return trust_anchors.anchor_verdicts(Workspace(spark, data_dir, **options).signed_answers())
+
+
+def ds_rollover_timing(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Check that each new DS and its key-signing key overlapped with the old ones until cached records could expire.
+
+    The old key must go on signing for a DS TTL after the parent gets the new DS, and the old DS must stay for a DNSKEY
+    TTL after the new key begins to sign. Polls give each span only as a minimum and a maximum. The ``verdict`` is
+    ``too_short`` if a maximum is, ``unfinished`` if one is unknown, ``enough`` if both minimums are, or ``unproven``.
+    """
+    return delegations.ds_rollovers(Workspace(spark, data_dir, **options).signed_answers())
+
+
+def stale_zone_copies(spark: SparkSession, data_dir: str, **options: Unpack[Options]) -> DataFrame:
+    """Find the periods in which a name server kept serving an outdated copy of a zone that had been signed again.
+
+    An answer's lag is the time since any server first had signatures that expire later, and it is stale if that is
+    more than a polling interval. ``min_margin_s`` is how close the stale signatures came to their expiry.
+    """
+    return zone_copies.stale_periods(Workspace(spark, data_dir, **options).signed_answers())

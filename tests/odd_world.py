@@ -295,7 +295,8 @@ class _World:
         keys = [(int.from_bytes(k[:2]), 3, 13, self.pick([" "] + [""] * 70 + ["!"]) + encoded(k[4:])) for k in live]
         signers = [k for k in self.keys_at(step + self.pick([0, 0, 2]), "dnskey") if k[1] % 2 != (query_type == "soa")]
         covered = self.pick([{"soa": 6, "ds": 43}.get(query_type, 48)] * 15 + [1])
-        periods = [(ts - 99, ts + 99)] * 6 + [(ts, ts), (ts - 99, ts - 1), (ts + 1, ts + 99), (ts + 1, ts - 1)]
+        periods = [(ts - 99, ts + 99)] * 5 + [(ts - 30 * 86400, ts - 9 * 86400)]
+        periods += [(ts, ts), (ts - 99, ts - 1), (ts + 1, ts + 99), (ts + 1, ts - 1)]
         rrsigs = [
             (covered, self.pick([13] * 20 + [8]), tag_of(key), self.pick([-1, 0, 1, 3 * 86400]), *self.pick(periods))
             for key in signers

@@ -109,3 +109,43 @@ def test_trust_takes_thirty_unbroken_days_and_a_revocation_needs_a_trusted_succe
     times = [f"({name} - {MIDNIGHT}) DIV {DAY}" for name in ("trusted_ts", "revoked_ts")]
     timers = signatures.trust_anchor_timers(spark, data_dir).selectExpr("public_key", *times, "verdict")
     assert_same_rows(timers, [(encoded(life.encode()), *expected) for life, expected in lives.items()])
+
+
+def test_a_ds_rollover_is_proven_safe_only_by_the_polls_within_its_overlap(spark, tmp_path):
+    old, new = ksk("old"), ksk("new")
+    steps = {"o": [old], "b": [old, new], "n": [new], "-": []}
+    # Per zone, what the parent and what the child showed, hour by hour: the old key, both, the new one or none.
+    histories = {1: ("obbn", "obbn"), 2: ("o-nn", "oobn"), 3: ("oobn", "onnn")}
+    histories |= {4: ("obbb", "obbn"), 5: ("bbnn", "bbnn")}
+    rows = [
+        answer(query_type, 3600 * hour, steps[step if query_type == "ds" else "b"], steps[step], zone_id=zone)
+        for zone, history in histories.items()
+        for query_type, shown in zip(("ds", "dnskey"), history, strict=True)
+        for hour, step in enumerate(shown)
+    ]
+    data_dir = write_tables(tmp_path, zones=[(zone, "a.") for zone in histories], signed_answers=rows)
+    change = f"13:{tag(new)}", f"13:{tag(old)}"
+    expected = [
+        (1, *change, MIDNIGHT + 3600, 3600, 10800, 3600, 10800, "enough"),
+        (2, *change, MIDNIGHT + 7200, 0, 10800, -7200, 3600, "unproven"),
+        (3, *change, MIDNIGHT + 7200, -7200, 0, 3600, 10800, "too_short"),
+        (4, *change, MIDNIGHT + 3600, 3600, 10800, None, None, "unfinished"),
+    ]
+    assert_same_rows(signatures.ds_rollover_timing(spark, data_dir), expected)
+
+
+def test_a_copy_is_stale_from_just_over_a_polling_interval_after_a_newer_one_was_served(spark, tmp_path):
+    def served(at: int, expiry: int, target: str = "slow") -> dict:
+        return answer("soa", at, signers=[OLD_ZSK], valid=(-DAY, expiry - at), target=target)
+
+    data_dir = archive(
+        tmp_path,
+        *(served(0, DAY + 1, "fast"), served(5 * DAY, 9 * DAY, "fast")),
+        *(served(300, DAY), served(301, DAY), answer("soa", 400, target="slow"), served(3 * DAY, DAY)),
+        *(served(4 * DAY, DAY), served(4 * DAY, DAY + 1), served(6 * DAY, DAY + 1)),
+    )
+    expected = [
+        (1, "slow", MIDNIGHT + 301, MIDNIGHT + 3 * DAY, MIDNIGHT + 4 * DAY, 2, 3 * DAY, -2 * DAY),
+        (1, "slow", MIDNIGHT + 6 * DAY, MIDNIGHT + 6 * DAY, None, 1, DAY, 1 - 5 * DAY),
+    ]
+    assert_same_rows(signatures.stale_zone_copies(spark, data_dir), expected)
