@@ -39,11 +39,54 @@ def parse_value(column: str) -> Column:
     return F.when(is_one_value(column), F.try_parse_json(column))
 
 
-def quoted(column: str) -> Column:
+def quoted(column: Column | str) -> Column:
     """The text in ``column`` as a JSON string, escaped by Spark's writer; null for null."""
     return F.when(F.isnotnull(column), F.btrim(F.to_json(F.array(column)), F.lit("[]")))
 
 
+def indented(value: Column, declared: DataType, depth: int) -> Column:
+    """A value as JSON text that stands ``depth`` levels deep, with a line for each field and element.
+
+    It is null, and so left out of an object, for a null, a number that is not finite, and a leaf declared as a
+    variant whose text is not one JSON object.
+    """
+    match declared:
+        case StructType():
+            texts = {field.name: indented(value[field.name], field.dataType, depth + 1) for field in declared}
+            members = F.concat_ws(f",{_line(depth + 1)}", *(F.concat(F.lit(f'"{n}": '), t) for n, t in texts.items()))
+            return F.when(value.isNotNull(), _enclosed("{}", members, depth))
+        case ArrayType():
+            texts = F.transform(value, lambda element: indented(element, declared.elementType, depth + 1))
+            return indented_array(texts, depth)
+        case DoubleType():
+            return F.when(F.abs(value) < float("inf"), value.cast("string"))
+        case StringType():
+            return quoted(value)
+        case VariantType():
+            return F.when(value.rlike(r"\A\s*\{") & _can_be_nested(value), value)
+    return value.cast("string")
+
+
+def indented_array(texts: Column, depth: int) -> Column:
+    """The JSON array of a list of ``indented`` texts."""
+    return _enclosed("[]", F.array_join(texts, f",{_line(depth + 1)}", "null"), depth)
+
+
+def _line(depth: int) -> str:
+    return "\n" + "  " * depth
+
+
+def _enclosed(brackets: str, content: Column, depth: int) -> Column:
+    return F.concat(F.lit(brackets[0] + _line(depth + 1)), content, F.lit(_line(depth) + brackets[1]))
+
+
+def _can_be_nested(text: Column) -> Column:
+    """Whether a text is one JSON value, and stays within the parser's limit on depth ten levels further down."""
+    mark = F.xxhash64(text).cast("string")
+    nested = F.try_parse_json(F.concat(F.lit("[" * 10), text, F.lit(","), mark, F.lit("]" * 10)))
+    return F.try_variant_get(nested, "$" + "[0]" * 9 + "[1]", "string") == mark
+
+
 def elements(value: Column) -> Column:
     """The elements of a variant; null if it is no array."""
     return F.try_variant_get(value, "$", "array<variant>")

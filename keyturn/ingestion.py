@@ -18,22 +18,24 @@ from keyturn.sources.scratch import materialize
 from keyturn.workspace import Workspace
 
 
-def downloaded_results(workspace: Workspace, folder: str | None = None) -> DataFrame:
+def downloaded_results(workspace: Workspace, folder: str | None = None, multi_line: bool = False) -> DataFrame:
     """The ``results_in_lines`` of a folder of JSON files, or else of the table of their lines laid out as files."""
     spark = workspace.spark
     if folder is None:
+        if multi_line:
+            raise ValueError("multi_line is for a folder of files")
         edition = input_edition(spark, workspace.data_dir, "result_lines")
         files = result_files.LineFiles(spark, workspace.path("result_files"))
         folder = files.folder_of(on_all_cores(workspace.input("result_lines")), edition)
-    return results_in_lines(workspace, result_files.read_lines(spark.read, folder))
+    return results_in_lines(workspace, result_files.read_folder(spark, folder, multi_line), multi_line)
 
 
-def results_in_lines(workspace: Workspace, lines: DataFrame, label: str | None = None) -> DataFrame:
-    """The usable results in downloaded lines. Bad lines and unusable results are added to ``unusable_text``.
+def results_in_lines(workspace: Workspace, lines: DataFrame, multi_line: bool, label: str | None = None) -> DataFrame:
+    """The usable results in downloaded lines or files. Bad text and unusable results are added to ``unusable_text``.
 
     A stream reads each file once, so the ``label`` of its batch spares it the comparison with what is kept already.
     """
-    parsed, kept = materialize(result_files.parse_lines(lines)), workspace.unusable_text
+    parsed, kept = materialize(result_files.parse_lines(lines, multi_line)), workspace.unusable_text
     unusable = result_files.unusable_text(parsed)
     kept.append(unusable if label else absent_from(unusable, kept.read(), kept.schema.names), label)
     return result_files.usable_results(parsed)

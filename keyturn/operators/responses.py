@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from keyturn.functions.addresses import vp_id
 from keyturn.functions.binary import from_base64, to_base64
 from keyturn.functions.dns_messages import DNSKEY, DS, parse_message, parse_return_code, record_body, return_code_name
+from keyturn.functions.times import midnight
 from keyturn.joins import join_lookup
 from keyturn.model import DELAY_GOALS, TRUST_CHAIN
 from keyturn.sources.schemas import OBSERVATION, REJECTED_RESPONSE
@@ -39,6 +40,26 @@ def response_counts(results: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(results: DataFrame) -> DataFrame:
+    """Each result once, with the earliest ``stored_timestamp`` of its deliveries."""
+    deliveries = results.groupBy(results.drop("stored_timestamp").columns)
+    return deliveries.agg(F.min("stored_timestamp").alias("stored_timestamp"))
+
+
+def daily_contents(results: DataFrame) -> DataFrame:
+    """Per measurement and UTC day, how many results, responses and messages there are, and the messages' length."""
+    messages = F.array_compact(_listed_responses()["result"]["abuf"])
+    return results.groupBy("msm_id", midnight(F.col("timestamp")).alias("day_ts")).agg(
+        F.count("*").alias("results"),
+        F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"),
+        F.max("stored_timestamp").alias("last_stored_ts"),
+        F.sum(F.array_size(F.array_compact(_listed_responses()))).alias("responses"),
+        F.sum(F.array_size(messages)).alias("messages"),
+        F.sum(F.length(F.array_join(messages, ""))).alias("abuf_chars"),
+    )
+
+
 def split_responses(results: DataFrame) -> DataFrame:
     """One row per response, with ``ts``, ``pos``, ``dst_addr``, ``vp``, ``error``, ``rt`` and ``abuf``."""
     return (

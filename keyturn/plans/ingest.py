@@ -35,11 +35,17 @@ def ingest_results(spark: SparkSession, data_dir: str, *, work_dir: str | None =
 
 
 def ingest_result_files(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    multi_line: bool = False,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Ingest downloaded JSON files as ``ingest_results`` does a table; see ``read_result_files``."""
     workspace = Workspace(spark, data_dir, work_dir)
-    return ingestion.ingest(workspace, ingestion.downloaded_results(workspace, folder), workspace.store.hold)
+    results = ingestion.downloaded_results(workspace, folder, multi_line)
+    return ingestion.ingest(workspace, results, workspace.store.hold)
 
 
 def import_store(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -95,3 +95,9 @@ def list_files(spark: SparkSession, path: str) -> dict[str, str]:
     """The ``file_identity`` and the URI of every non-empty data file at or below ``path``. None is opened."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     return dict(files.select(file_identity(), "_metadata.file_path").collect())
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of the files of no bytes at or below ``path``, spelt as ``list_files`` would."""
+    every = spark.read.load(path, "binaryFile", recursiveFileLookup=True).inputFiles()
+    return sorted({uri.replace(":///", ":/", 1) for uri in every} - set(list_files(spark, path).values()))

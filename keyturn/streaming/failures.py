@@ -32,8 +32,8 @@ class ExclusionProposals(LiveView):
 
     name, source, output_mode = "stream_ground_truth", "measurement_data", "update"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         vp = struct(zone_id=LONG, vp=TEXT)
         verdict = struct(vp, target=TEXT, bucket=LONG, bucket_end=LONG)
         self.bad_buckets = self.results("bad_buckets", verdict, by_date("bucket"))
@@ -41,11 +41,11 @@ class ExclusionProposals(LiveView):
         self.unfinished = self.snapshot("unfinished", verdict)
         self.proposals = self.snapshot("proposals", struct(vp, first_bad_bucket=LONG))
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         observations = with_epoch_buckets(self.observations(stream, TRUST_CHAIN))
         ending = observations.withColumn("bucket_end", F.col("bucket") + F.col("width"))
-        clock = (F.max("ts") - OVERLAP_S).alias("now")
-        return vp_state_updates(with_event_day(ending, "bucket", feed.horizon_days), ["zone_id", "bucket_end"], clock)
+        dated = with_event_day(ending, "bucket", self.feed.horizon_days)
+        return vp_state_updates(dated, ["zone_id", "bucket_end"], (F.max("ts") - OVERLAP_S).alias("now"))
 
     def merge(self, batch: DataFrame, number: int) -> None:
         updates = self.once(batch)
@@ -98,14 +98,14 @@ class FreshFailures(LiveView):
 
     name, source = "stream_fresh_failures", "measurement_data"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         poll = struct(zone_id=LONG, target=TEXT, vp=TEXT, ts=LONG)
         self.polls = self.dated("polls", struct(poll, ttl_dnskey=LONG, failed=BOOL), "ts")
         self.provisional = self.results("provisional", struct(poll, last_good_ts=LONG), by_date("ts"))
         self.failures = self.results("failures", self.provisional.schema, by_date("ts"))
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             self.observations(stream, TRUST_CHAIN, query_type="valid")
             .where(F.col("return_code").isin("NOERROR", "SERVFAIL"))
@@ -148,11 +148,11 @@ def stream_ground_truth(
     Verdicts that rows already in the input could still change are kept apart, in ``bad_buckets``, so each
     proposal is written once however the input is ordered and cut.
     """
-    return ExclusionProposals(Workspace(spark, data_dir, work_dir)).run(feed)
+    return ExclusionProposals(Workspace(spark, data_dir, work_dir), feed).run()
 
 
 def stream_fresh_failures(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Report each failure on the correctly signed name by a resolver that had resolved it within a TTL before."""
-    return FreshFailures(Workspace(spark, data_dir, work_dir)).run(feed)
+    return FreshFailures(Workspace(spark, data_dir, work_dir), feed).run()

@@ -42,8 +42,8 @@ class Feed:
 
     By default the input table is replayed, in at least about ``batches`` batches, and the stream ends with it.
     With ``landing_dir``, the files that arrive in that folder are read instead: downloads as text in place of
-    ``result_lines``, and otherwise Parquet. The job then returns once it has caught up or, given a
-    ``poll_interval`` such as ``1 minute``, waits that long and catches up again, for good.
+    ``result_lines``, which with ``multi_line`` are one array each, and otherwise Parquet. The job then returns once it
+    has caught up or, given a ``poll_interval`` such as ``1 minute``, waits that long and catches up again, for good.
 
     No row is ever too late, so the state of the jobs that count per bucket or poll grows with time. ``horizon_days``
     bounds it, at the price of ignoring rows whose bucket began more days than that before the newest.
@@ -52,12 +52,15 @@ class Feed:
     batches: int = 3
     batch_bytes: int = 64 << 30
     landing_dir: str | None = None
+    multi_line: bool = False
     poll_interval: str | None = None
     horizon_days: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.batches, self.batch_bytes) < 1:
             raise ValueError("a feed needs at least one batch, of at least one byte")
+        if self.multi_line and not self.landing_dir:
+            raise ValueError("multi_line is for a landing folder")
 
     def open(self, workspace: Workspace, table: str) -> DataFrame:
         """The stream of rows laid out like the input table ``table``."""
@@ -74,7 +77,7 @@ class Feed:
         else:
             reader = reader.option("maxFilesPerTrigger", max(1, files // self.batches))
         if self.landing_dir and table == "result_lines":
-            return read_lines(reader, folder)
+            return read_lines(reader, folder, self.multi_line)
         return reader.schema(INPUT_TABLES[table]).parquet(folder)
 
     def pause(self, spark: SparkSession) -> None:
@@ -110,8 +113,8 @@ class LiveView(ABC):
     source: str
     output_mode = "append"
 
-    def __init__(self, workspace: Workspace) -> None:
-        self.workspace, self.spark = workspace, workspace.spark
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        self.workspace, self.spark, self.feed = workspace, workspace.spark, feed
 
     def path(self, part: str) -> str:
         return self.workspace.path(f"{self.name}/{part}")
@@ -140,7 +143,7 @@ class LiveView(ABC):
         typed = parse_each_payload(stream.where(wanted)).where("readable")
         return usable_observations(typed, self.workspace.registry(*goals), self.workspace.exclusions())
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, whose output ``merge`` gets batch by batch."""
         return stream
 
@@ -156,23 +159,24 @@ class LiveView(ABC):
         """Do what must wait until every row that has arrived is merged. If the feed has ``ended``, no more will."""
         return None
 
-    def run(self, feed: Feed) -> DataFrame:
+    def run(self) -> DataFrame:
         """Work through the feed, going on from where an earlier run stopped, and return the view."""
+        feed = self.feed
         while True:
             with scratch_block():
-                self._catch_up(feed)
+                self._catch_up()
                 self.settle(ended=not (feed.landing_dir or feed.poll_interval))
             if not feed.poll_interval:
                 return self.result()
             feed.pause(self.spark)
 
-    def _catch_up(self, feed: Feed) -> None:
+    def _catch_up(self) -> None:
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_block():
                 self.merge(batch, number + 1)
 
         writer = (
-            self.prepare(feed.open(self.workspace, self.source), feed)
+            self.prepare(self.feed.open(self.workspace, self.source))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .trigger(availableNow=True)

@@ -22,9 +22,9 @@ class StoreIngest(LiveView):
 
     name, source = "stream_ingest", "raw_results"
 
-    def run(self, feed: Feed) -> DataFrame:
+    def run(self) -> DataFrame:
         self.workspace.store.import_given()
-        return super().run(feed)
+        return super().run()
 
     def merge(self, batch: DataFrame, number: int) -> None:
         ingest(self.workspace, batch, partial(self.workspace.store.table.add, label=self.label(number)))
@@ -40,7 +40,7 @@ class DownloadIngest(StoreIngest):
     name, source = "stream_result_files", "result_lines"
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        super().merge(results_in_lines(self.workspace, batch, self.label(number)), number)
+        super().merge(results_in_lines(self.workspace, batch, self.feed.multi_line, self.label(number)), number)
 
 
 class OnTimeObservations(LiveView):
@@ -48,8 +48,8 @@ class OnTimeObservations(LiveView):
 
     name, source = "stream_dedup", "raw_results"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         self.passed_on = ObservationTable(self.spark, self.path("observations"))
         self.late_results = SetTable(self.spark, self.path("late_results"), RAW_RESULT, "prb_id", time="timestamp")
 
@@ -72,14 +72,14 @@ def stream_ingest(
 
     Returns the rows that the stream has appended.
     """
-    return StoreIngest(Workspace(spark, data_dir, work_dir)).run(feed)
+    return StoreIngest(Workspace(spark, data_dir, work_dir), feed).run()
 
 
 def stream_result_files(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Ingest downloaded JSON files as they arrive, like ``stream_ingest``. Bad text goes to ``unusable_text``."""
-    return DownloadIngest(Workspace(spark, data_dir, work_dir)).run(feed)
+    return DownloadIngest(Workspace(spark, data_dir, work_dir), feed).run()
 
 
 def stream_dedup(
@@ -90,4 +90,4 @@ def stream_dedup(
     Lateness is judged by each delivery's own two times and not by a watermark, so it does not depend on
     what else is in the stream. Later deliveries go to ``stream_dedup/late_results`` for a backfill.
     """
-    return OnTimeObservations(Workspace(spark, data_dir, work_dir)).run(feed)
+    return OnTimeObservations(Workspace(spark, data_dir, work_dir), feed).run()

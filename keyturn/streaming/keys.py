@@ -27,15 +27,15 @@ class KeyShares(LiveView):
 
     name, source = "stream_visibility", "measurement_data"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         self.shares = self.results("shares", struct(COUNTED_KEY, visibility.COUNTS, share=DOUBLE), by_date("bucket"))
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         seen = visibility.reported_keys(with_epoch_buckets(self.observations(stream, *DELAY_GOALS)))
         or_any_key = F.explode(F.array("key_tag", F.lit(None)))
         counted = seen.select(*COUNTED_KEY.names, "vp").withColumn("key_tag", or_any_key)
-        return with_event_day(counted, "bucket", feed.horizon_days).dropDuplicates()
+        return with_event_day(counted, "bucket", self.feed.horizon_days).dropDuplicates()
 
     def merge(self, batch: DataFrame, number: int) -> None:
         gains = self.once(batch.groupBy(COUNTED_KEY.names).agg(F.count("*").alias("probes")))
@@ -56,8 +56,8 @@ class KeyedView(LiveView):
     key: StructType
     values: StructType
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         self.table = self.results("rows", struct(self.key, self.values), by_block("zone_id"))
 
     def merge(self, batch: DataFrame, number: int) -> None:
@@ -75,7 +75,7 @@ class KeySightings(KeyedView):
     key = struct(zone_id=LONG, monitoring_goal=TEXT, target=TEXT, key_class=TEXT, key_tag=INT)
     values = struct(first_seen=LONG, last_seen=LONG, first_vp=TEXT)
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         first = F.min(F.struct("ts", "vp"))
         return (
             sightings(self.observations(stream, *DELAY_GOALS))
@@ -91,7 +91,7 @@ class CurrentKeys(KeyedView):
     key = struct(zone_id=LONG, query_type=TEXT, target=TEXT, vp=TEXT)
     values = struct(ts=LONG, key_set=ArrayType(TEXT))
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         columns = self.table.schema.names
 
         def follow(resolver: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -118,18 +118,18 @@ def stream_visibility(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Keep exact publication and propagation shares current from a stream of stored rows."""
-    return KeyShares(Workspace(spark, data_dir, work_dir)).run(feed)
+    return KeyShares(Workspace(spark, data_dir, work_dir), feed).run()
 
 
 def stream_key_sightings(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Keep a live table of which keys have appeared at which name server or IP family, when, and to whom first."""
-    return KeySightings(Workspace(spark, data_dir, work_dir)).run(feed)
+    return KeySightings(Workspace(spark, data_dir, work_dir), feed).run()
 
 
 def stream_current_keys(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Keep a live view of the key set that each resolver holds right now."""
-    return CurrentKeys(Workspace(spark, data_dir, work_dir)).run(feed)
+    return CurrentKeys(Workspace(spark, data_dir, work_dir), feed).run()

@@ -37,15 +37,15 @@ class ProbeSessions(LiveView):
 
     name, source = "stream_probe_sessions", "raw_results"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         session = struct(prb_id=LONG, start_ts=LONG, end_ts=LONG, results=LONG)
         self.daily = self.results("daily_sessions", session, by_date("start_ts"))
         self.sessions = self.snapshot("sessions", session)
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         polls = stream.select("prb_id", "msm_id", F.col("timestamp").alias("ts"))
-        return with_event_day(polls, "ts", feed.horizon_days).dropDuplicates()
+        return with_event_day(polls, "ts", self.feed.horizon_days).dropDuplicates()
 
     def merge(self, batch: DataFrame, number: int) -> None:
         # Polls in one slot of the gap's length are in one session and one day, so even a busy probe is few rows.
@@ -72,4 +72,4 @@ def stream_probe_sessions(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Track the periods in which each probe delivers results, so that its outages are not taken for key changes."""
-    return ProbeSessions(Workspace(spark, data_dir, work_dir)).run(feed)
+    return ProbeSessions(Workspace(spark, data_dir, work_dir), feed).run()

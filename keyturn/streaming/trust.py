@@ -32,13 +32,13 @@ class StateShares(LiveView):
 
     name, source, output_mode = "stream_trust", "raw_results", "update"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         schema = struct(FAMILY_BUCKET, state=TEXT, probes=LONG, share=DOUBLE)
         self.shares = self.results("shares", schema, by_date("bucket"))
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
-        observations = with_event_day(_trust_observations(self.workspace, stream), "bucket", feed.horizon_days)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        observations = with_event_day(_trust_observations(self.workspace, stream), "bucket", self.feed.horizon_days)
         return vp_state_updates(observations, ZONE_REPORT).where("state IS DISTINCT FROM previous")
 
     def merge(self, batch: DataFrame, number: int) -> None:
@@ -62,8 +62,8 @@ class EarlyAlerts(LiveView):
 
     name, source = "stream_early_alerts", "raw_results"
 
-    def __init__(self, workspace: Workspace) -> None:
-        super().__init__(workspace)
+    def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
+        super().__init__(workspace, feed)
         poll = struct(FAMILY_BUCKET, poll=INT)
         notice = struct(poll, as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE)
         self.outcomes = self.dated("outcomes", struct(OUTCOME_COUNTS, width=LONG, poll=INT), time="bucket")
@@ -71,7 +71,7 @@ class EarlyAlerts(LiveView):
         self.days = self.snapshot("days", struct(zone_id=LONG, target=TEXT, day=LONG, classified=LONG))
         self.notices = self.results("notices", notice, by_date("bucket"))
 
-    def prepare(self, stream: DataFrame, feed: Feed) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         poll = F.floor((F.col("ts") - F.col("bucket")) * trust.POLLS_PER_BUCKET / F.col("width")) + 1
         return _trust_observations(self.workspace, stream).select(
             "zone_id", "width", *trust.VP_BUCKET, "ts", "query_type", "return_code", poll.cast("int").alias("poll")
@@ -114,7 +114,7 @@ def stream_trust(
     spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
 ) -> DataFrame:
     """Watch the trust chain live, from raw results to state shares per bucket."""
-    return StateShares(Workspace(spark, data_dir, work_dir)).run(feed)
+    return StateShares(Workspace(spark, data_dir, work_dir), feed).run()
 
 
 def stream_early_alerts(
@@ -128,4 +128,4 @@ def stream_early_alerts(
     ``raised`` or ``withdrawn``. A first bucket cannot have risen, so there a share of ten percent is ``started_high``.
     Polls go by the responses' own times, so the rows do not depend on batch boundaries.
     """
-    return EarlyAlerts(Workspace(spark, data_dir, work_dir)).run(feed)
+    return EarlyAlerts(Workspace(spark, data_dir, work_dir), feed).run()

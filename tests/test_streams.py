@@ -163,7 +163,7 @@ def test_a_batch_that_is_replayed_after_all_its_writes_doubles_nothing(spark, od
                 raise RuntimeError("crash made up for the test")
 
     with pytest.raises(Exception, match="crash made up"):
-        Interrupted(Workspace(spark, shuffled_dir, work_dir)).run(Feed(batches=2))
+        Interrupted(Workspace(spark, shuffled_dir, work_dir), Feed(batches=2)).run()
     written = set(Path(work_dir).rglob("*.parquet"))
     assert_same_rows(JOBS[name](spark, shuffled_dir, feed=Feed(batches=2), work_dir=work_dir), sql_rows(name, odd_dir))
     assert set(Path(work_dir).rglob("*.parquet")) == written
