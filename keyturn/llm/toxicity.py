@@ -7,17 +7,27 @@ Risk Estimator" (2017).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.sampling import draw, with_texts
-from keyturn.llm.texts import ALPHANUMERIC, TEXT_BITS, Fields, Texts, hash_sets, rows_from_texts, with_text_fields
+from keyturn.llm.texts import (
+    ALPHANUMERIC,
+    TEXT_BITS,
+    Fields,
+    Texts,
+    hash_sets,
+    rows_from_texts,
+    text_batches,
+    with_text_fields,
+)
 from keyturn.sources.scratch import materialize, scratch_block
 
 # A word also counts by its first so many bytes, so that inflected forms of an insult support each other.
@@ -38,6 +48,14 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(hashes)
 
 
+def _look_up(terms: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which terms are among the ascending ``known`` ones, and where."""
+    places = np.searchsorted(known, terms)
+    inside = np.flatnonzero(places < len(known))
+    found = inside[known[places[inside]] == terms[inside]]
+    return found, places[found]
+
+
 def _features(texts: Texts, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the places of its terms among the ascending ``known`` ones, as values and offsets."""
     owners, hashes = _terms(texts)
@@ -45,9 +63,8 @@ def _features(texts: Texts, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sieve[known % _SIEVE_SIZE] = True
     likely = np.flatnonzero(sieve[hashes >> TEXT_BITS & _SIEVE_SIZE - 1])
     terms, offsets = hash_sets(owners[likely], hashes[likely], len(texts))
-    places = np.searchsorted(known, terms.view(np.int64))
-    found = np.flatnonzero(known.take(places, mode="clip") == terms.view(np.int64))
-    return places[found].astype(np.int32), np.searchsorted(found, offsets)
+    found, places = _look_up(terms.view(np.int64), known)
+    return places, np.searchsorted(found, offsets)
 
 
 @dataclass(frozen=True)
@@ -68,7 +85,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class Risk:
-    """The risk under the sigmoid loss, from ``examples (confirmed, features)`` with so many of either kind."""
+    """The risk under the sigmoid loss, from so many ``examples (confirmed, block)``; see ``pack_features``."""
 
     examples: DataFrame
     n_confirmed: int
@@ -102,24 +119,43 @@ class Risk:
         return parameters[:-1], float(parameters[-1])
 
 
-def _summed_scores(examples: DataFrame, parameters: np.ndarray) -> np.ndarray:
-    """For the unlabelled examples and for the confirmed ones, the gradient of their summed scores and then that sum."""
-    width = len(parameters) + 1
+def pack_features(features: np.ndarray, offsets: np.ndarray) -> bytes:
+    """Some examples' ascending features as one block, which takes about a byte for each and is opaque to the JVM."""
+    numbers = np.concatenate([[len(offsets)], offsets, np.diff(features, prepend=0)])
+    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(block: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(4, -1)
+    numbers = np.stack(planes, axis=1).view("<i4").ravel()
+    return np.cumsum(numbers[1 + numbers[0] :]), numbers[1 : 1 + numbers[0]]
+
+
+def _summed(rows: DataFrame, size: int, add: Callable[[np.ndarray, pa.RecordBatch], None]) -> np.ndarray:
+    """A vector of whole numbers, to which every batch of ``rows`` has been added by ``add(vector, batch)``."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 * width, np.int64)
+        sums = np.zeros(size, np.int64)
         for batch in batches:
-            listed, offsets = arrays.flat_lists(batch["features"])
-            features, rows = listed.to_numpy(), width * batch["confirmed"].cast(pa.int64()).to_numpy()
+            add(sums, batch)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "n": sums[sums != 0]})
+
+    totals = rows.mapInArrow(add_up, "place long, n long").groupBy("place").sum("n").toArrow()
+    return np.bincount(*(column.to_numpy() for column in totals.columns), size)
+
+
+def _summed_scores(examples: DataFrame, parameters: np.ndarray) -> np.ndarray:
+    """For the unlabelled examples and for the confirmed ones, the gradient of their summed scores and then that sum."""
+
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        for confirmed, block in zip(batch["confirmed"], batch["block"], strict=True):
+            own, (features, offsets) = sums.reshape(2, -1)[int(confirmed.as_py())], _unpacked(block.as_py())
             scores = arrays.logistic(arrays.list_sums(parameters[features], offsets) + parameters[-1])
-            values, slopes = np.rint(_UNITS * np.array([scores, scores * (1 - scores)])).astype(np.int64)
-            np.add.at(sums, np.repeat(rows, np.diff(offsets)) + features, np.repeat(slopes, np.diff(offsets)))
-            np.add.at(sums, rows + width - 2, slopes)
-            np.add.at(sums, rows + width - 1, values)
-        yield pa.record_batch({"place": np.flatnonzero(sums), "units": sums[sums > 0]})
+            slopes, values = np.rint(_UNITS * np.array([scores * (1 - scores), scores])).astype(np.int64)
+            np.add.at(own, features, np.repeat(slopes, np.diff(offsets)))
+            own[-2:] += slopes.sum(), values.sum()
 
-    totals = examples.mapInArrow(add_up, "place long, units long").groupBy("place").sum("units").toArrow()
-    return np.bincount(*(column.to_numpy() for column in totals.columns), 2 * width).reshape(2, width) / _UNITS
+    return _summed(examples, 2 * (len(parameters) + 1), add).reshape(2, -1) / _UNITS
 
 
 def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -131,37 +167,65 @@ def _distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     return named.join(repeated, "doc_id", "anti").union(least).select("text"), ids.count()
 
 
-def _term_counts(texts: DataFrame, among: np.ndarray | None = None) -> DataFrame:
-    """In how many texts, ``n``, each ``term`` is, or each one ``among`` some ascending terms."""
+def _term_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of a batch, ascending, and in how many of its texts each is."""
+    return np.unique(hash_sets(*_terms(texts), len(texts))[0].view(np.int64), return_counts=True)
+
+
+def _frequent_terms(texts: DataFrame, least: int) -> list[np.ndarray]:
+    """The ``_term_counts`` of a whole table, for the terms that are in at ``least`` so many texts."""
 
     def count(batch: Texts) -> tuple[np.ndarray, Fields]:
-        found = hash_sets(*_terms(batch), len(batch))[0] if among is None else among[_features(batch, among)[0]]
-        terms, counts = np.unique(found, return_counts=True)
-        return np.zeros_like(counts), {"term": terms.view(np.int64), "n": counts}
+        terms, counts = _term_counts(batch)
+        return np.zeros_like(counts), {"term": terms, "n": counts}
+
+    totals = rows_from_texts(texts, count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return [column.to_numpy() for column in totals.where(F.col("n") >= least).toArrow().sort_by("term").columns]
+
 
-    return rows_from_texts(texts, count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+def _holders(texts: DataFrame, known: np.ndarray) -> np.ndarray:
+    """In how many texts of a table each of the ascending ``known`` terms is. No other term leaves its task."""
 
+    def add(sums: np.ndarray, batch: pa.RecordBatch) -> None:
+        for _, part in text_batches(batch["text"]):
+            terms, counts = _term_counts(part)
+            found, places = _look_up(terms, known)
+            sums[places] += counts[found]
 
-def _cues(confirmed: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float, price: float) -> pa.Table:
-    """Each ``term`` that could get a weight, ascending, with the ``evidence`` for it.
+    return _summed(texts, len(known), add)
+
+
+def _cues(confirmed: DataFrame, unlabelled: DataFrame, sizes: tuple[int, int], prior: float, price: float) -> list:
+    """The terms that could get a weight, ascending, and the evidence for each.
 
     That is by how many standard errors it is commoner in confirmed texts. Its weight costs ``price`` over the cube of
     that, and stays at 0 if this is more than the risk can ever pull, given that the sigmoid's slope is at most 1/4.
     """
     n_confirmed, n_unlabelled = sizes
-    share = F.col("in_confirmed") / n_confirmed
 
-    def worth_it(counts: DataFrame, in_unlabelled: Column, unlabelled_pull: Column) -> DataFrame:
+    def evidence(in_confirmed: np.ndarray, in_unlabelled: np.ndarray | int) -> np.ndarray:
         # The arcsine of the root of a share has the same variance whatever the share.
-        gap = F.asin(F.sqrt(share)) - F.asin(F.sqrt((in_unlabelled + 1) / (n_unlabelled + 1)))
-        judged = counts.withColumn("evidence", 2 * gap / (1 / n_confirmed + 1 / n_unlabelled) ** 0.5)
-        pull = F.greatest(2 * prior * share, unlabelled_pull) / 4
-        return judged.where("evidence > 0").where(pull * F.col("evidence") ** 3 >= price)
+        own, usual = in_confirmed / n_confirmed, (in_unlabelled + 1) / (n_unlabelled + 1)
+        return 2 * (np.arcsin(own**0.5) - np.arcsin(usual**0.5)) / (1 / n_confirmed + 1 / n_unlabelled) ** 0.5
+
+    def pull(in_confirmed: np.ndarray, unlabelled_share: np.ndarray) -> np.ndarray:
+        return np.maximum(2 * prior * in_confirmed / n_confirmed, unlabelled_share) / 4
 
     # Only a term that would be worth its price in the best case is counted in the corpus.
-    hopeful = materialize(worth_it(_term_counts(confirmed).toDF("term", "in_confirmed"), F.lit(0), share))
-    counted = hopeful.join(_term_counts(unlabelled, np.sort(hopeful.toArrow()["term"].to_numpy())), "term")
-    return worth_it(counted, F.col("n"), F.col("n") / n_unlabelled).select("term", "evidence").toArrow().sort_by("term")
+    counts = np.arange(n_confirmed + 1)
+    too_few = pull(counts, counts / n_confirmed) * evidence(counts, 0) ** 3 < price
+    terms, in_confirmed = _frequent_terms(confirmed, int(too_few.sum()))
+    in_unlabelled = _holders(unlabelled, terms)
+    strengths = evidence(in_confirmed, in_unlabelled)
+    worth_it = (strengths > 0) & (pull(in_confirmed, in_unlabelled / n_unlabelled) * strengths**3 >= price)
+    return [terms[worth_it], strengths[worth_it]]
+
+
+def _examples(texts: DataFrame, terms: np.ndarray, confirmed: bool) -> DataFrame:
+    def pack(batch: Texts) -> tuple[np.ndarray, Fields]:
+        return np.zeros(1, int), {"block": pa.array([pack_features(*_features(batch, terms))])}
+
+    return rows_from_texts(texts, pack, "block binary").withColumn("confirmed", F.lit(confirmed))
 
 
 def train_toxicity(
@@ -190,14 +254,9 @@ def train_toxicity(
         if not (n_confirmed := toxic.count()) or prior in (0, 1):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), np.log((prior + 1e-9) / (1 - prior + 1e-9)))
         unlabelled, n_unlabelled = _distinct_texts(docs)
-        cues = _cues(toxic, unlabelled, (n_confirmed, n_unlabelled), prior, penalty * prior)
-        terms, evidence = (column.to_numpy() for column in cues.columns)
-        texts = toxic.withColumn("confirmed", F.lit(True)).union(unlabelled.withColumn("confirmed", F.lit(False)))
-        described = with_text_fields(
-            texts, lambda batch: {"features": arrays.arrow_lists(*_features(batch, terms))}, "features array<int>"
-        )
-        # The table is a small part of the texts' size, so each step needs far fewer tasks than they do.
-        risk = Risk(materialize(described.drop("text").hint("rebalance")), n_confirmed, n_unlabelled, prior)
+        terms, evidence = _cues(toxic, unlabelled, (n_confirmed, n_unlabelled), prior, penalty * prior)
+        examples = materialize(_examples(toxic, terms, True).union(_examples(unlabelled, terms, False)))
+        risk = Risk(examples, n_confirmed, n_unlabelled, prior)
         weights, intercept = risk.minimise(penalty * prior / evidence**3, steps)
     return ToxicityModel(terms[weights > 0], weights[weights > 0], intercept)
 

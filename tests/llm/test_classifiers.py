@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyturn.llm import arrays
 from keyturn.llm.quality import INTERCEPT, Ftrl, keep_quality, score_quality, train_quality
-from keyturn.llm.toxicity import Risk, score_toxicity, train_toxicity
+from keyturn.llm.toxicity import Risk, pack_features, score_toxicity, train_toxicity
 from keyturn.sources.scratch import materialize
 from tests.llm.support import Writer, documents, in_order
 
@@ -118,8 +118,9 @@ def test_without_labels_every_text_scores_a_half(graded):
 
 
 def risk_of(spark, matrix: np.ndarray, confirmed: np.ndarray) -> Risk:
-    rows = [(bool(kind), np.flatnonzero(row).tolist()) for kind, row in zip(confirmed, matrix, strict=True)]
-    examples = materialize(spark.createDataFrame(rows, "confirmed boolean, features array<int>").repartition(3))
+    blocks = [(kind, part) for kind in (True, False) for part in np.array_split(matrix[confirmed == kind] > 0, 3)]
+    rows = [(kind, pack_features(part.nonzero()[1], arrays.offsets_of(part.sum(axis=1)))) for kind, part in blocks]
+    examples = materialize(spark.createDataFrame(rows, "confirmed boolean, block binary").repartition(3))
     return Risk(examples, confirmed.sum(), (~confirmed).sum(), 0.3)
 
 
