@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.functions.bloom import might_contain
 from keyturn.functions.times import bucket_start, first_and_last, midnight
 from keyturn.joins import fits_broadcast, join_lookup, without_listed
 from keyturn.model import (
@@ -19,6 +20,7 @@ from keyturn.model import (
 )
 from keyturn.operators.exclusions import ENTRY, entries
 from keyturn.sources.schemas import PAYLOAD
+from keyturn.sources.scratch import materialize
 
 _FITS_GOAL = f"""
     monitoring_goal IN {DELAY_GOALS} AND query_type IN {RECORD_TYPES} AND key_tag IS NOT NULL
@@ -31,11 +33,14 @@ def _registered(rows: DataFrame, registry: DataFrame) -> DataFrame:
     return join_lookup(rows, registry, MEASUREMENT_KEY, ["ts", "vp"])
 
 
-def not_excluded(rows: DataFrame, exclusions: DataFrame) -> DataFrame:
-    """The rows from VPs that their zone does not exclude."""
+def not_excluded(rows: DataFrame, exclusions: DataFrame, reduced: bool = False) -> DataFrame:
+    """The rows from VPs that their zone does not exclude.
+
+    Rows that are ``reduced`` to a few per VP are cheaper to shuffle than to compute a second time for a Bloom filter.
+    """
     if fits_broadcast(exclusions):
         return rows.join(exclusions, ENTRY, "left_anti")
-    return without_listed(rows, entries(exclusions))
+    return rows.join(entries(exclusions), ENTRY, "left_anti") if reduced else without_listed(rows, entries(exclusions))
 
 
 def fitting_their_goal(observations: DataFrame) -> DataFrame:
@@ -43,13 +48,13 @@ def fitting_their_goal(observations: DataFrame) -> DataFrame:
     return observations.where(_FITS_GOAL)
 
 
-def accepted_observations(observations: DataFrame, exclusions: DataFrame) -> DataFrame:
+def accepted_observations(observations: DataFrame, exclusions: DataFrame, reduced: bool = False) -> DataFrame:
     """The rows that fit their goal and come from a VP that their zone does not exclude.
 
     Those that show a key gain its ``key_class``: a DNSKEY's flags as text, or ``DS`` if there are none.
     """
     key_class = F.expr(f"if(monitoring_goal = '{TRUST_CHAIN}', NULL, coalesce(string(flags), 'DS'))")
-    return not_excluded(fitting_their_goal(observations), exclusions).withColumn("key_class", key_class)
+    return not_excluded(fitting_their_goal(observations), exclusions, reduced).withColumn("key_class", key_class)
 
 
 def usable_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -68,7 +73,7 @@ def usable_ends(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFram
     if not fits_broadcast(registry) or not fits_broadcast(exclusions):
         same_but_for_time = typed_rows.groupBy(typed_rows.drop("ts").columns)
         typed_rows = same_but_for_time.agg(first_and_last("ts"))
-    return usable_observations(typed_rows, registry, exclusions)
+    return accepted_observations(_registered(typed_rows, registry), exclusions, reduced=True)
 
 
 def bucketed_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:
@@ -89,9 +94,11 @@ def _origins(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame)
         # Spark moves a semi-join down to the scan, so other measurements' rows cost next to nothing.
         rows = rows.join(F.broadcast(uneven), "msm_id", "left_semi")
     else:
-        # The join will sort, and may shuffle, so it gets only each VP's first row.
+        # The join may shuffle, so it gets only each VP's first row, and hardly any of other measurements.
+        uneven = materialize(uneven)
+        rows = rows.where(might_contain(uneven.select("msm_id"), F.xxhash64("msm_id")))
         rows = rows.groupBy(rows.drop("ts", *PAYLOAD.names).columns).agg(F.min("ts").alias("ts"))
-    accepted = not_excluded(_registered(rows, uneven), exclusions)
+    accepted = not_excluded(_registered(rows, uneven), exclusions, reduced=True)
     return accepted.groupBy(ANALYSIS_KEY).agg(midnight(F.min("ts")).alias("origin"))
 
 

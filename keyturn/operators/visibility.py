@@ -41,7 +41,9 @@ def key_counts(observations: DataFrame, report: Sequence[str]) -> DataFrame:
     of_vp = Window.partitionBy(*hash_first(*cell, "vp")).orderBy("key_tag")
     previous = F.col("previous_tag")
     return (
-        observations.select(*cell, "key_tag", F.lag("key_tag").over(of_vp).alias("previous_tag"))
+        # Shuffled before the window's hash is added, which would nearly double the bytes.
+        observations.repartition(*report, "bucket", "vp")
+        .select(*cell, "key_tag", F.lag("key_tag").over(of_vp).alias("previous_tag"))
         .groupBy(*cell, "key_tag")
         .agg(
             F.count_if(~previous.eqNullSafe(F.col("key_tag"))).alias("probes"),

@@ -30,6 +30,8 @@ LOCAL_SETTINGS = {
 QUERY_DEFAULTS = {
     # One zone can hold a large part of all rows: split its join partitions even at the price of a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a lookup turns out to be this small, hash it instead of sorting the observations.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # Observations compress to a few bytes each, so on one machine even a small file is worth several tasks.
