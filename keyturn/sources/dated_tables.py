@@ -75,7 +75,11 @@ class DatedTable(PartitionedTable):
 
     def append(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
         """Add a batch, or what an earlier attempt left of it, and return it as stored. ``rows`` is read twice."""
-        return self._append(rows, label, self._dates_to_check(rows))
+        return self._append(rows, label, self.touched_by(rows))
+
+    def touched_by(self, rows: DataFrame) -> dict[str, set[str]]:
+        """The partitions to look in for ``rows``. A table never written has none to skip, and is spared that pass."""
+        return self.values_of(rows) if self.exists() else {}
 
     def within(self, spans: DataFrame) -> DataFrame:
         """The rows that lie in one of the ``time_spans``. Only that part of the spans' own days is read."""
@@ -108,15 +112,11 @@ class DatedTable(PartitionedTable):
     def _pattern(self, **values: Collection[str] | None) -> str:
         return "/".join(f"{name}={any_of(values.get(name))}" for name in self.partitions)
 
-    def _dates_to_check(self, rows: DataFrame) -> list[str] | None:
-        """The dates of ``rows``. A first write has no earlier one to look for, and is spared that pass."""
-        return self.values_of(rows, "utc_date") if self.exists() else None
-
-    def _append(self, rows: DataFrame, label: str | int | None, dates: list[str] | None) -> DataFrame:
+    def _append(self, rows: DataFrame, label: str | int | None, touched: dict[str, set[str]]) -> DataFrame:
         label = str(label or uuid.uuid4().hex)
-        if dates != []:
-            self._write(rows.select(self.schema.names), label, self.batch_folders(label, utc_date=dates))
-        return self.rows_in(self.batch_folders(label, utc_date=dates))
+        if all(touched.values()):
+            self._write(rows.select(self.schema.names), label, self.batch_folders(label, **touched))
+        return self.rows_in(self.batch_folders(label, **touched))
 
 
 class SetTable(DatedTable):
@@ -142,10 +142,10 @@ class SetTable(DatedTable):
 
     def add(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
         """Store the rows that are not stored yet, and return the batch. ``rows`` is read more than once."""
-        dates = self._dates_to_check(rows)
-        if folders := self.date_folders(utc_date=dates):
+        touched = self.touched_by(rows)
+        if folders := self.date_folders(**touched):
             rows = absent_from(rows, self.possible_copies(rows, folders), self.identity)
-        return self._append(rows, label, dates)
+        return self._append(rows, label, touched)
 
     def possible_copies(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         """At least those rows in ``folders`` that equal one of ``rows``.

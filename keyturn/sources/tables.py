@@ -135,21 +135,24 @@ class Snapshot(Table):
 class PartitionedTable(TableFolder):
     """A table that Spark writes by dynamic partition overwrite, which stages each folder and then renames it."""
 
-    def values_of(self, rows: DataFrame, partition: str) -> list[str]:
-        """The partitions that ``rows`` belong in."""
-        return [row[0] for row in rows.select(self.partitions[partition].cast("string")).distinct().collect()]
+    def values_of(self, rows: DataFrame) -> dict[str, set[str]]:
+        """For each partition column, the values that it takes in ``rows``."""
+        found = self._placed(rows).select(*self.partitions).distinct().collect()
+        return {name: {row[name] for row in found} for name in self.partitions}
+
+    def folder_name(self) -> Column:
+        """The subfolder that a row of ``scan`` lies in."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in (*self.partitions, "batch")))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: value.cast("string") for name, value in self.partitions.items()})
 
     def _write(self, rows: DataFrame, label: str | int, finished: Collection[str] = ()) -> None:
         """Write a batch, except for its ``finished`` folders."""
-        placed = rows.withColumns({name: value.cast("string") for name, value in self.partitions.items()})
-        placed = placed.withColumn("batch", F.lit(str(label)))
+        placed = self._placed(rows).withColumn("batch", F.lit(str(label)))
         self._save(self._arrange(placed.where(~self.folder_name().isin(list(finished)))))
         log.info("wrote batch %s of %s", label, self.path)
 
-    def folder_name(self) -> Column:
-        """The subfolder that a row of ``scan`` lies in."""
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in (*self.partitions, "batch")))
-
     def _arrange(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges the partitions that are small and splits those that one task could not write.
         return rows.hint("rebalance", *self.partitions)
@@ -173,8 +176,12 @@ class ResultTable(PartitionedTable):
         super().__init__(spark, path, schema, **partitions)
         (self.partition,) = partitions
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        return self.values_of(rows, self.partition)
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        return self.values_of(rows)[self.partition]
+
+    def parts_from(self, first: str) -> list[str]:
+        """The partitions that have been written, of those whose value is not before ``first`` as text."""
+        return [part for name in self.folders(f"{self.partition}=*") if (part := name.partition("=")[2]) >= first]
 
     def versions(self, parts: Collection[str] | None = None, up_to: float = math.inf) -> dict[str, int]:
         """For each of ``parts``, or each partition, the last batch that wrote it, of those ``up_to`` a number."""
@@ -191,7 +198,7 @@ class ResultTable(PartitionedTable):
     def revise(
         self, parts: Collection[str] | None, change: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
-        """Replace the rows of ``parts``, or of the whole table, by ``change`` of them, which must lie in those parts.
+        """Replace the rows of ``parts``, or of the whole table, by those rows of their ``change`` that lie there.
 
         Partitions that ``batch`` has written already are left alone. By default it is a new one.
         """
@@ -199,7 +206,8 @@ class ResultTable(PartitionedTable):
         finished = [self._folder(part, batch) for part, version in held.items() if version >= batch]
         due = [part for part in (held if parts is None else parts) if held.get(part, 0) < batch]
         if due or parts is None:
-            self._write(change(self.read(due)).select(self.schema.names), batch, finished)
+            wanted = F.lit(True) if parts is None else self.partitions[self.partition].cast("string").isin(due)
+            self._write(change(self.read(due)).select(self.schema.names).where(wanted), batch, finished)
         for part in due:
             # Spark makes no folder for a partition that has become empty.
             self._at(self._folder(part, batch)).make_folder()

@@ -81,7 +81,7 @@ class Store:
 
     def lacking(self, observations: DataFrame) -> DataFrame:
         """Those of the observations that are not stored yet."""
-        folders = self.table.date_folders(utc_date=self.table.values_of(observations, "utc_date"))
+        folders = self.table.date_folders(**self.table.touched_by(observations))
         held = self.table.possible_copies(observations, folders)
         return absent_from(self._not_given(observations), held, TYPED_ROW.names)
 

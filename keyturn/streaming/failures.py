@@ -78,7 +78,7 @@ class ExclusionProposals(LiveView):
         bad = news
         if not overturned.isEmpty():
             # Only a VP whose first bad bucket has been cleared needs the days since then again.
-            since = [date for date in self.bad_buckets.versions() if date > min(changed)]
+            since = self.bad_buckets.parts_from(min(changed))
             history = self.bad_buckets.read(since).join(overturned, ENTRY, "left_semi")
             bad = news.unionByName(with_finished(history))
         grounds = bad.where("finished").select(proposed.columns).union(proposed.join(overturned, ENTRY, "left_anti"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyturn.functions.times import bucket_start, midnight
+from keyturn.functions.times import bucket_start, date_of
 from keyturn.sources.schemas import LONG, struct
+from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import by_date
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
 from keyturn.streaming.state import with_event_day
@@ -30,7 +31,7 @@ def join_sessions(pieces: DataFrame, *keys: str) -> DataFrame:
 
 
 class ProbeSessions(LiveView):
-    """Merges each batch's new polls into their probes' sessions of the same day, and joins the days once caught up.
+    """Lets each poll pass once, and merges a batch's into the sessions that had not ended before it.
 
     Spark's session windows close only behind a watermark, which would drop the late result that unites two.
     """
@@ -40,29 +41,26 @@ class ProbeSessions(LiveView):
     def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
         super().__init__(workspace, feed)
         session = struct(prb_id=LONG, start_ts=LONG, end_ts=LONG, results=LONG)
-        self.daily = self.results("daily_sessions", session, by_date("start_ts"))
-        self.sessions = self.snapshot("sessions", session)
+        self.sessions = self.results("sessions", session, by_date("end_ts"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         polls = stream.select("prb_id", "msm_id", F.col("timestamp").alias("ts"))
         return with_event_day(polls, "ts", self.feed.horizon_days).dropDuplicates()
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        # Polls in one slot of the gap's length are in one session and one day, so even a busy probe is few rows.
+        # Polls in one slot of the gap's length are in one session, so even a busy probe is few rows.
         pieces = self.once(
             batch.groupBy("prb_id", bucket_start(F.col("ts"), SESSION_GAP_S))
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("results"))
-            .select(self.daily.schema.names)
+            .select(self.sessions.schema.names)
         )
-
-        def extended(held: DataFrame) -> DataFrame:
-            return join_sessions(held.union(pieces).withColumn("day", midnight(F.col("start_ts"))), "prb_id", "day")
-
-        self.daily.revise(self.daily.parts_of(pieces), extended, number)
-
-    def settle(self, ended: bool) -> None:
-        if self.sessions.version < (merged := self.daily.version):
-            self.sessions.replace(join_sessions(self.daily.read(), "prb_id"), merged)
+        if (first := pieces.agg(F.min("start_ts")).first()[0]) is None:
+            return
+        # A session that grows may move to a later day, so a batch that comes again starts from what preceded it.
+        held = self.sessions.read(self.sessions.parts_from(date_of(first - SESSION_GAP_S)), up_to=number - 1)
+        united = materialize(join_sessions(held.union(pieces), "prb_id"))
+        changed = held.union(united).groupBy(held.columns).count().where("count = 1")
+        self.sessions.revise(self.sessions.parts_of(changed), lambda _: united, number)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

@@ -106,7 +106,7 @@ class EarlyAlerts(LiveView):
         self.totals.upsert(totals, totals.select("zone_id", "bucket"), number)
         return totals
 
-    def _dates(self, days: DataFrame) -> list[str]:
+    def _dates(self, days: DataFrame) -> set[str]:
         return self.totals.parts_of(days.withColumnRenamed("day", "bucket"))
 
 

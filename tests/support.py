@@ -120,7 +120,7 @@ def crashes_enabled() -> Iterator[None]:
         if not _is_fatal(table.path):
             return write(table, rows, *batch)
         *_, innermost = table.partitions
-        last = max(table.values_of(rows, innermost), default="")
+        last = max(table.values_of(rows)[innermost], default="")
         write(table, rows.where(table.partitions[innermost].cast("string") == last), *batch)
         raise RuntimeError("crash made up for the test")
 

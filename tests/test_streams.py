@@ -48,7 +48,7 @@ LAST_WRITES = {
     "stream_early_alerts": ("stream_early_alerts/notices", 2),
     "stream_ground_truth": ("stream_ground_truth/bad_buckets", 2),
     "stream_fresh_failures": ("stream_fresh_failures/provisional", 2),
-    "stream_probe_sessions": ("stream_probe_sessions/daily_sessions", 2),
+    "stream_probe_sessions": ("stream_probe_sessions/sessions", 2),
 }
 
 
@@ -231,7 +231,7 @@ def test_a_batch_of_one_old_and_one_new_row_reads_and_writes_only_around_their_d
 
         history = land("history.parquet", range(30), 40_000)
         for file in history:
-            if "2025-03-13" <= file.parts[-3][-10:] <= "2025-04-06" and "daily_sessions" not in file.parts:
+            if "2025-03-13" <= file.parts[-3][-10:] <= "2025-04-06" and "sessions" not in file.parts:
                 spoil([file])
         return {file.parts[-3][-10:] for file in land("news.parquet", (1, 29), 40_010) - history}
 
@@ -257,6 +257,18 @@ def test_a_late_result_unites_two_sessions(deliver):
     assert_same_rows(deliver(stream_probe_sessions, "raw_results", [(1, 7, 3600), (2, 7, 1)]), [(7, 0, 3600, 3)])
 
 
+def test_a_session_that_grows_past_midnight_in_a_crash_is_kept_once_and_old_days_are_not_read(deliver, work_dir):
+    deliver(stream_probe_sessions, "raw_results", [(1, 7, 0), (1, 7, 2 * 86400 - 1)])
+    (old_day,) = Path(work_dir).glob("*/sessions/utc_date=1970-01-01/*/*.parquet")
+    content = old_day.read_bytes()
+    spoil([old_day])
+    with crash_at_write(f"{work_dir}/stream_probe_sessions/sessions", 1):
+        deliver(stream_probe_sessions, "raw_results", [(1, 7, 2 * 86400)])
+    sessions = deliver(stream_probe_sessions, "raw_results", [])
+    old_day.write_bytes(content)
+    assert_same_rows(sessions, [(7, 0, 0, 1), (7, 2 * 86400 - 1, 2 * 86400, 2)])
+
+
 def poll(seconds: int, failing: int, probes: int = 10, test_names: int = 2) -> list[tuple]:
     return [
         (msm_id, probe, MIDNIGHT + seconds, None, "r", None, {"abuf": encoded(wire_message("a.", rcode=rcode))})
