@@ -7,7 +7,7 @@ the columns that tell one report from another.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.shares import report_percent
 from keyturn.model import IP_FAMILIES, REPORTED_STATES, TEST_NAMES, UNRELIABLE_STATES
-from keyturn.sources.schemas import LONG, TEXT, struct
 
 ZONE_REPORT = ["zone_id"]
 VP_BUCKET = ["bucket", "target", "vp"]
@@ -30,8 +29,6 @@ OUTCOMES = {
     "bogus_servfail": ("bogus", "SERVFAIL"),
 }
 
-OUTCOME_COUNTS = struct(zone_id=LONG, bucket=LONG, target=TEXT, vp=TEXT, **dict.fromkeys(OUTCOMES, LONG))
-
 # A VP is in a state if it had these outcomes and no others. Any other mix is inconsistent.
 STATE_OUTCOMES = {
     "secure": {"valid_noerror", "bogus_servfail"},
@@ -55,22 +52,6 @@ def outcome_counts(observations: DataFrame, report: Sequence[str], *also: Column
     return observations.groupBy(*report, *VP_BUCKET).agg(*counts, *also)
 
 
-def outcome_times(observations: DataFrame, report: Sequence[str]) -> DataFrame:
-    """Per bucket, target and VP, the last time of each of ``OUTCOMES``; null if it never had that one."""
-    times = (F.max(F.when(is_outcome(name), F.col("ts"))).alias(name) for name in OUTCOMES)
-    return observations.groupBy(*report, *VP_BUCKET).agg(*times)
-
-
-def latest_outcomes(times: DataFrame, report: Sequence[str]) -> DataFrame:
-    """``outcome_counts`` of only the last answer to each test name, from ``outcome_times`` of parts of the data."""
-
-    def is_latest(name: str) -> Column:
-        rivals = (F.max(other) for other in OUTCOMES if OUTCOMES[other][0] == OUTCOMES[name][0])
-        return F.when(F.max(name) == F.greatest(*rivals), 1).otherwise(0).alias(name)
-
-    return times.groupBy(*report, *VP_BUCKET).agg(*map(is_latest, OUTCOMES))
-
-
 def state_of(had: Callable[[str], Column]) -> Column:
     """The state of a VP, from whether it ``had`` each of the ``OUTCOMES``."""
     state = F.when(F.lit(False), None)
@@ -79,6 +60,16 @@ def state_of(had: Callable[[str], Column]) -> Column:
     return state.otherwise("inconsistent")
 
 
+def latest_state(last_times: Mapping[str, Column]) -> Column:
+    """The state of a VP by only its last answer to each test name, from the last time it had each of ``OUTCOMES``."""
+
+    def is_latest(name: str) -> Column:
+        rivals = (time for other, time in last_times.items() if OUTCOMES[other][0] == OUTCOMES[name][0])
+        return (last_times[name] == F.greatest(*rivals)).eqNullSafe(True)
+
+    return state_of(is_latest)
+
+
 def classify(counts: DataFrame) -> DataFrame:
     """Add the ``state`` that a row of ``outcome_counts`` amounts to."""
     return counts.withColumn("state", state_of(lambda outcome: F.col(outcome) > 0))

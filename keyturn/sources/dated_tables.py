@@ -1,19 +1,17 @@
-"""Tables that grow with time and are read by stretches of it."""
+"""Sets of rows that grow with time, and finding out which of some offered rows they hold."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyturn.functions.times import date_of, midnight
-from keyturn.joins import fits_broadcast, join_lookup
-from keyturn.model import DAY_S
+from keyturn.joins import join_lookup
 from keyturn.sources.schemas import INT, struct
-from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import PartitionedTable, any_of, by_date
 
 # So many digests are looked up in the Bloom filters at once. That bounds a scan's filter and never changes a result.
@@ -49,104 +47,61 @@ def absent_from(rows: DataFrame, held: DataFrame, columns: Sequence[str]) -> Dat
     return rows.alias("offered").join(held.alias("held"), same, "left_anti")
 
 
-class DatedTable(PartitionedTable):
-    """Rows that are only added to, in a folder per UTC date of their ``time`` and batch, below any ``outer`` ones."""
+class SetTable(PartitionedTable):
+    """Rows of measurements, each held once as judged by ``identity`` (all columns, by default).
+
+    There is a folder per UTC date of their ``time`` and batch, below any ``outer`` partitions. Each row is stored with
+    a ``digest`` of its measurement, time and ``observer``, and each row group with a Bloom filter of those. Offered
+    rows are compared in full, but only with the row groups that may have their digests.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str = "ts", **outer: Column) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        observer: str,
+        identity: Sequence[str] = (),
+        time: str = "ts",
+        **outer: Column,
+    ) -> None:
         super().__init__(spark, path, schema, **outer, **by_date(time))
-        self.time = time
+        self.time, self.identity, self.order = time, list(identity or schema.names), ["msm_id", time, observer]
+        self._digest = F.hash(*self.order).alias("digest")
 
-    def batch_folders(self, label: str = "*", **values: Collection[str] | None) -> list[str]:
+    def batch_folders(self, label: str = "*", **values: Collection[str]) -> list[str]:
         """The folders of the batches whose label matches a glob pattern, in the partitions with ``values``."""
-        return self.folders(f"{self._pattern(**values)}/batch={label}")
+        return self.folders(f"{self._pattern(values)}/batch={label}")
 
-    def date_folders(self, **values: Collection[str] | None) -> list[str]:
-        return self.folders(self._pattern(**values))
+    def date_folders(self, **values: Collection[str]) -> list[str]:
+        return self.folders(self._pattern(values))
 
-    def dates(self, start: int | None = None, stop: int | None = None) -> list[str]:
+    def dates(self, start: int | None, stop: int | None) -> list[str]:
         """The dates that have rows, of those from the time ``start`` to ``stop``. ``None`` leaves that end open."""
-        first, last = "0" if start is None else date_of(start), "9999-12-31" if stop is None else date_of(stop)
+        first, last = "0001-01-01" if start is None else date_of(start), "9999-12-31" if stop is None else date_of(stop)
         held = {folder.rpartition("=")[2] for folder in self.date_folders()}
         return sorted(date for date in held if first <= date <= last)
 
-    def read(self, **values: Collection[str] | None) -> DataFrame:
+    def read(self, **values: Collection[str]) -> DataFrame:
         """All rows, or those of the partitions with ``values``. No other partition is even listed."""
         return self.rows_in(self.date_folders(**values))
 
-    def append(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
-        """Add a batch, or what an earlier attempt left of it, and return it as stored. ``rows`` is read twice."""
-        return self._append(rows, label, self.touched_by(rows))
-
     def touched_by(self, rows: DataFrame) -> dict[str, set[str]]:
         """The partitions to look in for ``rows``. A table never written has none to skip, and is spared that pass."""
         return self.values_of(rows) if self.exists() else {}
 
-    def within(self, spans: DataFrame) -> DataFrame:
-        """The rows that lie in one of the ``time_spans``. Only that part of the spans' own days is read."""
-        spans = spans if fits_broadcast(spans) else materialize(spans)
-        days = spans.groupBy("day").agg(F.min("span_start"), F.max("span_stop")).collect()
-        ranges = " OR ".join(f"{self.time} BETWEEN {start}L AND {stop}L" for _, start, stop in days)
-        rows = self.read(utc_date={date_of(row.day) for row in days})
-        return within_spans(rows.where(ranges), spans, self.time) if days else rows
-
-    def alongside(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """All stored rows that equal one of ``rows`` in time and ``keys``."""
-        return self.within(time_spans(rows, [*keys, self.time], self.time))
-
-    def widened(self, spans: DataFrame, before: Column, after: Column) -> DataFrame:
-        """``time_spans`` that also cover so many seconds around each of ``spans``, on the days that the table has."""
-        start, stop = F.col("span_start") - before, F.col("span_stop") + after
-        numbers = ", ".join(f"unix_date(DATE {date!r})" for date in self.dates())
-        days = F.transform(F.expr(f"cast(array({numbers}) AS array<bigint>)"), lambda day: day * DAY_S)
-        reached = F.filter(days, lambda day: day.between(midnight(start), stop))
-        keys = [name for name in spans.columns if name not in ("span_start", "span_stop")]
-        return (
-            spans.withColumn("day", F.explode(F.array_union(reached, F.array("day"))))
-            .groupBy(keys)
-            .agg(
-                F.greatest(F.min(start), "day").alias("span_start"),
-                F.least(F.max(stop), F.col("day") + DAY_S - 1).alias("span_stop"),
-            )
-        )
-
-    def _pattern(self, **values: Collection[str] | None) -> str:
-        return "/".join(f"{name}={any_of(values.get(name))}" for name in self.partitions)
+    def add(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
+        """Store the rows that are not stored yet, and return them. ``rows`` is read more than once.
 
-    def _append(self, rows: DataFrame, label: str | int | None, touched: dict[str, set[str]]) -> DataFrame:
-        label = str(label or uuid.uuid4().hex)
+        Under the ``label`` of an earlier attempt, this completes that batch and returns all of it.
+        """
+        label, touched = str(label or uuid.uuid4().hex), self.touched_by(rows)
+        if folders := self.date_folders(**touched):
+            rows = absent_from(rows, self.possible_copies(rows, folders), self.identity)
         if all(touched.values()):
             self._write(rows.select(self.schema.names), label, self.batch_folders(label, **touched))
         return self.rows_in(self.batch_folders(label, **touched))
 
-
-class SetTable(DatedTable):
-    """Rows of measurements, each held once as judged by ``identity`` (all columns, by default).
-
-    Each row is stored with a ``digest`` of its measurement, time and ``observer``, and each row group with a Bloom
-    filter of those. Offered rows are compared in full, but only with the row groups that may have their digests.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        observer: str,
-        identity: Sequence[str] = (),
-        time: str = "ts",
-        **outer: Column,
-    ) -> None:
-        super().__init__(spark, path, schema, time, **outer)
-        self.identity, self._digest = list(identity or schema.names), F.hash("msm_id", time, observer).alias("digest")
-        self.order = ["msm_id", time, observer]
-
-    def add(self, rows: DataFrame, label: str | int | None = None) -> DataFrame:
-        """Store the rows that are not stored yet, and return the batch. ``rows`` is read more than once."""
-        touched = self.touched_by(rows)
-        if folders := self.date_folders(**touched):
-            rows = absent_from(rows, self.possible_copies(rows, folders), self.identity)
-        return self._append(rows, label, touched)
-
     def possible_copies(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:
         """At least those rows in ``folders`` that equal one of ``rows``.
 
@@ -165,6 +120,9 @@ class SetTable(DatedTable):
         spans = time_spans(rows.where(time >= last), ["msm_id"], self.time)
         return named.union(within_spans(stored.where(time >= last), spans, self.time))
 
+    def _pattern(self, values: Mapping[str, Collection[str]]) -> str:
+        return "/".join(f"{name}={any_of(values.get(name))}" for name in self.partitions)
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         distinct = super()._arrange(rows.dropDuplicates([*self.partitions, "batch", *self.identity]))
         return distinct.sortWithinPartitions(*self.partitions, "batch", *self.order).withColumn("digest", self._digest)

@@ -14,8 +14,7 @@ from keyturn.operators.exclusions import ENTRY
 from keyturn.operators.observations import with_epoch_buckets
 from keyturn.operators.running import in_periods, without_repeats
 from keyturn.operators.trust_history import RESOLVER
-from keyturn.sources.dated_tables import time_spans, within_spans
-from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
+from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import by_date
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
@@ -90,43 +89,42 @@ class ExclusionProposals(LiveView):
 
 
 class FreshFailures(LiveView):
-    """Keeps each VP's polls of the valid name, and looks again at those within a TTL after a batch's own.
+    """Keeps each VP's polls of the valid name by day in the state store, and looks at the days that a batch adds to.
 
     A success that is still in the backlog can move a failure's ``last_good_ts``. So a failure is ``provisional``
     until the stream has caught up, and is written to ``failures`` only then.
     """
 
-    name, source = "stream_fresh_failures", "measurement_data"
+    name, source, output_mode = "stream_fresh_failures", "measurement_data", "update"
 
     def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
         super().__init__(workspace, feed)
         poll = struct(zone_id=LONG, target=TEXT, vp=TEXT, ts=LONG)
-        self.polls = self.dated("polls", struct(poll, ttl_dnskey=LONG, failed=BOOL), "ts")
         self.provisional = self.results("provisional", struct(poll, last_good_ts=LONG), by_date("ts"))
         self.failures = self.results("failures", self.provisional.schema, by_date("ts"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
+        polls = (
             self.observations(stream, TRUST_CHAIN, query_type="valid")
             .where(F.col("return_code").isin("NOERROR", "SERVFAIL"))
             .withColumn("failed", F.col("return_code") == "SERVFAIL")
-            .select(self.polls.schema.names)
+            .transform(in_periods, look_back=F.col("ttl_dnskey"))
+        )
+        return (
+            with_event_day(polls, "period", self.feed.horizon_days)
+            .groupBy("event_day", *RESOLVER, "period", "ttl_dnskey")
+            .agg(F.collect_set(F.struct("ts", "failed")).alias("polls"))
+            .where(F.array_contains("polls.failed", True))
         )
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        ts, ttl, last_good = F.col("ts"), F.col("ttl_dnskey"), F.col("last_good_ts")
-        arrived = time_spans(self.polls.append(self.once(batch.distinct()), number), ["zone_id", "ttl_dnskey"])
-        affected = materialize(self.polls.widened(arrived, F.lit(0), ttl))
         # Within a second the failure sorts first, so a success counts only if it is strictly earlier.
-        in_time = Window.partitionBy(*RESOLVER, "period").orderBy(ts, F.desc("failed"))
-        found = materialize(
-            self.polls.within(self.polls.widened(affected, ttl, F.lit(0)))
-            .distinct()
-            .transform(in_periods, look_back=ttl)
-            .withColumn("last_good_ts", F.max(F.when(~F.col("failed"), ts)).over(in_time))
+        in_time = Window.partitionBy(*RESOLVER, "period").orderBy("ts", F.desc("failed"))
+        found = self.once(
+            batch.select("*", F.inline("polls"))
+            .withColumn("last_good_ts", F.max(F.when(~F.col("failed"), F.col("ts"))).over(in_time))
             .transform(without_repeats)
-            .where(F.col("failed") & (ts - last_good <= ttl))
-            .transform(within_spans, affected)
+            .where("failed AND ts - last_good_ts <= ttl_dnskey")
             .select(self.failures.schema.names)
         )
         self.provisional.upsert(found, found.drop("last_good_ts"), number)

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import parse_each_payload
-from keyturn.sources.dated_tables import DatedTable
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_edition, input_path
 from keyturn.sources.result_files import read_lines
@@ -125,9 +124,6 @@ class LiveView(ABC):
     def snapshot(self, part: str, schema: StructType) -> Snapshot:
         return Snapshot(self.spark, self.path(part), schema)
 
-    def dated(self, part: str, schema: StructType, time: str) -> DatedTable:
-        return DatedTable(self.spark, self.path(part), schema, time)
-
     def once(self, rows: DataFrame) -> DataFrame:
         """Run a batch, which moves its state on, and go on with the rows in the job's own, adaptive session."""
         return materialize(rows, self.spark)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keyturn.functions.times import utc_date
 from keyturn.model import DAY_S
 from keyturn.operators import trust
+from keyturn.session import is_local
 
 # RocksDB keeps state on disk, so it can outgrow the heap, and a batch checkpoints only the rows that it changed.
 ROCKSDB_SETTINGS = {
@@ -28,11 +29,17 @@ _STARTING = threading.Lock()
 
 @contextmanager
 def rocksdb_state(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts inside, and no later one, the ``ROCKSDB_SETTINGS`` that the session leaves unset."""
+    """Give a query that starts inside, and no later one, the ``ROCKSDB_SETTINGS`` that the session leaves unset.
+
+    Each shuffle partition is a database of its own, so on a single machine there is by default just one per core.
+    """
+    context, settings = spark.sparkContext, dict(ROCKSDB_SETTINGS)
+    if is_local(context.master):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     with _STARTING:
-        unset = ROCKSDB_SETTINGS.keys() - spark.conf.getAll.keys()
+        unset = settings.keys() - spark.conf.getAll.keys()
         for name in unset:
-            spark.conf.set(name, ROCKSDB_SETTINGS[name])
+            spark.conf.set(name, settings[name])
         try:
             yield
         finally:
@@ -54,6 +61,11 @@ def with_event_day(stream: DataFrame, time: str, horizon_days: int | None) -> Da
     return plausible.withWatermark("event_day", f"{horizon_days + 1} days")
 
 
+def _batch_time() -> Column:
+    """When the present batch began. Spark fixes that for the whole batch, and again if the batch is replayed."""
+    return F.unix_micros(F.current_timestamp())
+
+
 def vp_state_updates(observations: DataFrame, report: Sequence[str], *also: Column) -> DataFrame:
     """For each bucket and VP that a batch adds to, its ``state`` and its ``previous`` one, null if it had none.
 
@@ -61,7 +73,7 @@ def vp_state_updates(observations: DataFrame, report: Sequence[str], *also: Colu
     VP had each outcome, by their least and greatest start time. An outcome is new if both are the present batch's.
     """
     facts = {name: trust.is_outcome(name) for name in trust.OUTCOMES} | {"answered": F.lit(True)}
-    now = F.unix_micros(F.current_timestamp())
+    now = _batch_time()
     extremes = (
         extreme(F.when(holds, F.col("batch_time"))).alias(f"{name}_{end}")
         for name, holds in facts.items()
@@ -78,3 +90,29 @@ def vp_state_updates(observations: DataFrame, report: Sequence[str], *also: Colu
 
     states = {"state": trust.state_of(has), "previous": F.when(had("answered"), trust.state_of(had))}
     return known.withColumns(states).drop("event_day", *(f"{name}_{end}" for name in facts for end in ("from", "to")))
+
+
+def latest_state_updates(observations: DataFrame) -> DataFrame:
+    """Like ``vp_state_updates``, for each ``poll`` of a bucket, by the ``latest_state`` up to that poll."""
+    keys, poll = ["zone_id", "width", *trust.VP_BUCKET], F.col("poll")
+    answer = F.struct(
+        F.coalesce(*(F.when(trust.is_outcome(name), name) for name in trust.OUTCOMES)).alias("outcome"),
+        (F.floor((F.col("ts") - F.col("bucket")) * trust.POLLS_PER_BUCKET / F.col("width")) + 1).alias("poll"),
+        "ts",
+        _batch_time().alias("batch_time"),
+    )
+    of_vp = observations.withColumn("answer", answer).groupBy("event_day", *keys)
+
+    def last_time(answers: str, outcome: str) -> Column:
+        return F.array_max(F.filter(answers, lambda each: (each.outcome == outcome) & (each.poll <= poll)).ts)
+
+    def state(answers: str) -> Column:
+        return trust.latest_state({outcome: F.col(f"{answers}_{outcome}") for outcome in trust.OUTCOMES})
+
+    return (
+        of_vp.agg(F.collect_set("answer").alias("now"))
+        .withColumn("before", F.filter("now", lambda each: each.batch_time != _batch_time()))
+        .withColumn("poll", F.explode(F.sequence(F.lit(1), F.lit(trust.POLLS_PER_BUCKET))))
+        .withColumns({f"{when}_{name}": last_time(when, name) for when in ("now", "before") for name in trust.OUTCOMES})
+        .select(*keys, "poll", state("now").alias("state"), state("before").alias("previous"))
+    )

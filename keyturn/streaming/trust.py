@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import midnight
-from keyturn.model import TRUST_CHAIN
+from keyturn.model import REPORTED_STATES, TRUST_CHAIN
 from keyturn.operators import early_alerts, trust
 from keyturn.operators.early_alerts import FAMILY_DAY
 from keyturn.operators.observations import fitting_their_goal, not_excluded, with_epoch_buckets
 from keyturn.operators.responses import return_codes, split_responses, tag_results
-from keyturn.operators.trust import OUTCOME_COUNTS, ZONE_REPORT
+from keyturn.operators.trust import ZONE_REPORT
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import by_date
 from keyturn.streaming.feeds import REPLAY, Feed, LiveView
-from keyturn.streaming.state import vp_state_updates, with_event_day
+from keyturn.streaming.state import latest_state_updates, vp_state_updates, with_event_day
 from keyturn.workspace import Workspace
 
 FAMILY_BUCKET = struct(zone_id=LONG, bucket=LONG, target=TEXT)
@@ -55,30 +55,27 @@ class StateShares(LiveView):
 
 
 class EarlyAlerts(LiveView):
-    """Classifies each VP by its latest answers as of each poll, anew for the buckets that a batch adds to.
+    """Like ``StateShares``, but counts each VP by its latest answers as of each poll of a bucket.
 
     ``days`` tells where each zone's classified buckets lie, so a baseline is found without reading the time between.
     """
 
-    name, source = "stream_early_alerts", "raw_results"
+    name, source, output_mode = "stream_early_alerts", "raw_results", "update"
 
     def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
         super().__init__(workspace, feed)
         poll = struct(FAMILY_BUCKET, poll=INT)
         notice = struct(poll, as_of_ts=LONG, event=TEXT, total=LONG, bogus_share=DOUBLE, baseline_share=DOUBLE)
-        self.outcomes = self.dated("outcomes", struct(OUTCOME_COUNTS, width=LONG, poll=INT), time="bucket")
         self.totals = self.results("totals", struct(poll, width=LONG, bogus=LONG, total=LONG), by_date("bucket"))
         self.days = self.snapshot("days", struct(zone_id=LONG, target=TEXT, day=LONG, classified=LONG))
         self.notices = self.results("notices", notice, by_date("bucket"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        poll = F.floor((F.col("ts") - F.col("bucket")) * trust.POLLS_PER_BUCKET / F.col("width")) + 1
-        return _trust_observations(self.workspace, stream).select(
-            "zone_id", "width", *trust.VP_BUCKET, "ts", "query_type", "return_code", poll.cast("int").alias("poll")
-        )
+        observations = _trust_observations(self.workspace, stream)
+        return latest_state_updates(with_event_day(observations, "bucket", self.feed.horizon_days))
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        changed = self._recount(batch, number)
+        changed = self._count(batch, number)
         touched = changed.withColumn("day", midnight(F.col("bucket"))).select(FAMILY_DAY).distinct()
         listed = early_alerts.judged_days(early_alerts.on_days(self.totals.read(self._dates(touched)), touched))
         days = self.days.replace(self.days.read().join(touched, FAMILY_DAY, "left_anti").union(listed), number)
@@ -96,15 +93,17 @@ class EarlyAlerts(LiveView):
     def result(self) -> DataFrame:
         return self.notices.read()
 
-    def _recount(self, batch: DataFrame, number: int) -> DataFrame:
-        """Bring ``totals`` up to date, and return the rows that were counted again."""
-        report = ["zone_id", "width", "poll"]
-        arrived = self.outcomes.append(self.once(trust.outcome_times(batch, report)), number)
-        from_then_on = F.explode(F.sequence("poll", F.lit(trust.POLLS_PER_BUCKET)))
-        so_far = self.outcomes.alongside(arrived, ZONE_REPORT).withColumn("poll", from_then_on)
-        totals = materialize(trust.family_totals(trust.classify(trust.latest_outcomes(so_far, report)), report))
-        self.totals.upsert(totals, totals.select("zone_id", "bucket"), number)
-        return totals
+    def _count(self, batch: DataFrame, number: int) -> DataFrame:
+        """Bring ``totals`` up to date, and return what was added to them."""
+
+        def gained(*states: str) -> Column:
+            return F.count_if(F.col("state").isin(*states)) - F.count_if(F.col("previous").isin(*states))
+
+        key, sums = [*FAMILY_BUCKET.names, "poll", "width"], [F.sum(name).alias(name) for name in ("bogus", "total")]
+        counts = gained("bogus").alias("bogus"), gained(*REPORTED_STATES).alias("total")
+        gains = self.once(batch.groupBy(key).agg(*counts))
+        self.totals.revise(self.totals.parts_of(gains), lambda held: held.union(gains).groupBy(key).agg(*sums), number)
+        return gains
 
     def _dates(self, days: DataFrame) -> set[str]:
         return self.totals.parts_of(days.withColumnRenamed("day", "bucket"))

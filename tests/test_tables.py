@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from keyturn.sources import dated_tables
-from keyturn.sources.dated_tables import DatedTable, SetTable
+from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.schemas import LONG, TEXT, struct
 from keyturn.sources.scratch import materialize, scratch_block, shared_folder
 from keyturn.sources.tables import ResultTable, Snapshot, Table, by_date
@@ -42,9 +42,8 @@ def test_a_long_run_clears_its_own_old_versions_and_never_those_of_another_run(s
     assert sorted(table.batches()) == ["1", "4", "5"]
 
 
-@pytest.mark.parametrize("kind", [Table, DatedTable])
-def test_a_label_is_written_once(spark, work_dir, rows, kind):
-    table = kind(spark, work_dir, SCHEMA)
+def test_a_label_is_written_once(spark, work_dir, rows):
+    table = Table(spark, work_dir, SCHEMA)
     table.append(rows((1, 0, "first")), 7)
     table.append(rows((2, 0, "other")))
     assert_same_rows(table.append(rows((1, 0, "again")), 7), [(1, 0, "first")])
@@ -61,25 +60,25 @@ def test_an_unfinished_write_is_invisible_and_is_done_again(spark, work_dir, row
 
 
 def test_a_replayed_batch_adds_the_days_that_are_missing_and_touches_no_other_file(spark, work_dir, rows):
-    table, batch = DatedTable(spark, work_dir, SCHEMA), rows((1, 0, "a"), (1, 0, "a"), (1, DAY, "b"))
+    table, batch = SetTable(spark, work_dir, SCHEMA, "note"), rows((1, 0, "a"), (2, 0, "a"), (1, DAY, "b"))
     with crash_at_write(work_dir, 1):
-        table.append(batch, 1)
+        table.add(batch, 1)
     finished = list(Path(work_dir).glob("utc_date=1970-01-02/batch=1/*.parquet"))
     assert_same_rows(table.read(), [(1, DAY, "b")])
-    for _ in range(2):
-        assert_same_rows(table.append(batch, 1), batch)
+    for replayed in (batch, batch.union(rows((3, DAY, "not in the first attempt")))):
+        assert_same_rows(table.add(replayed, 1), batch)
     assert_same_rows(spark.read.parquet(work_dir).select(SCHEMA.names), batch)
     assert finished and all(file.exists() for file in finished)
 
 
 def test_a_time_range_reads_only_its_days(spark, work_dir, rows):
-    table = DatedTable(spark, work_dir, SCHEMA)
+    table = SetTable(spark, work_dir, SCHEMA, "note")
     notes = {-1: "eve", 0: "start", 9: "stop", DAY: "after"}
-    table.append(rows(*((1, MIDNIGHT + seconds, note) for seconds, note in notes.items())))
+    table.add(rows(*((1, MIDNIGHT + seconds, note) for seconds, note in notes.items())))
     spoil(Path(work_dir).glob("utc_date=2025-03-09/*/*.parquet"))
     assert {row.note for row in table.read(utc_date=table.dates(MIDNIGHT, MIDNIGHT + 9)).collect()} == {"start", "stop"}
     arrived = rows((1, MIDNIGHT, None), (2, MIDNIGHT + 9, None))
-    assert_same_rows(table.alongside(arrived, ["msm_id"]), [(1, MIDNIGHT, "start")])
+    assert_same_rows(table.add(arrived.union(rows((1, MIDNIGHT, "start")))), arrived)
 
 
 @pytest.mark.parametrize("named", [2000, 2, 1], ids=["all by digest", "stragglers by digest", "nearly all by time"])
