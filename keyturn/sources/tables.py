@@ -203,7 +203,9 @@ class ResultTable(PartitionedTable):
         Partitions that ``batch`` has written already are left alone. By default it is a new one.
         """
         batch, held = batch or self.version + 1, self.versions(parts)
-        finished = [self._folder(part, batch) for part, version in held.items() if version >= batch]
+        if max(held.values(), default=0) > batch:
+            raise RuntimeError(f"{self.path} is ahead of batch {batch}; keep a stream's tables with its checkpoint")
+        finished = [self._folder(part, batch) for part, version in held.items() if version == batch]
         due = [part for part in (held if parts is None else parts) if held.get(part, 0) < batch]
         if due or parts is None:
             wanted = F.lit(True) if parts is None else self.partitions[self.partition].cast("string").isin(due)

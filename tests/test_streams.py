@@ -152,6 +152,13 @@ def test_a_horizon_ignores_rows_beyond_it_and_is_not_moved_by_a_wild_clock(deliv
     assert probes_by_day(*(saw(day * 86400, vp, 1) for day in (0, 1) for vp in "ab")) == {0: 1, 1: 2, 3: 1}
 
 
+def test_a_horizon_beyond_all_lateness_changes_no_result(spark, pool, sample_dir):
+    names = ["trust", "early_alerts", "ground_truth", "fresh_failures", "probe_sessions"]
+    results = pool.map(lambda n: JOBS[f"stream_{n}"](spark, sample_dir, feed=Feed(horizon_days=30)).collect(), names)
+    for name, rows in zip(names, results, strict=True):
+        assert_same_rows(rows, sql_rows(f"stream_{name}", sample_dir))
+
+
 @pytest.mark.parametrize("name", ["stream_ingest", "stream_trust", "stream_visibility"])
 def test_a_batch_that_is_replayed_after_all_its_writes_doubles_nothing(spark, odd_dir, shuffled_dir, work_dir, name):
     views = {"stream_ingest": StoreIngest, "stream_trust": StateShares, "stream_visibility": KeyShares}

@@ -111,6 +111,8 @@ def test_a_change_that_is_replayed_after_a_crash_takes_effect_once(spark, work_d
     count_up(10)
     count_up(10)
     assert_same_rows(table.read(), [(1, 0, None), (1, DAY, None)])
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        count_up(1)
 
 
 def test_one_report_is_read_without_the_other_blocks(spark, work_dir, rows):
