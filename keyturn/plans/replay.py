@@ -70,7 +70,7 @@ class _Replay:
         side_by_side(
             workspace.spark,
             lambda: workspace.registry_table.replace(history.select(commands.REGISTRY_COLUMNS)),
-            lambda: workspace.store.table.append(fetched.drop("fetched"), self.label),
+            lambda: workspace.store.table.add(fetched.drop("fetched"), self.label),
             lambda: workspace.exclude(findings),
         )
         return replay.journal_entries(self.log, history, fetched, findings, key_rows.union(trust_rows))
