@@ -34,7 +34,7 @@ class Cells:
         """Enough cells for ``cell_rows`` vectors each on average, with a probe for each doubling of their number.
 
         That keeps misses rare at any size. Of pairs at a cosine of 0.95, fewer than 1 in 1,000 share none of a
-        thousand cells, and about 1 in 400 none of a million. Closer pairs are missed far more rarely.
+        thousand cells, and fewer than 1 in 150 none of a million. Closer pairs are missed far more rarely.
         """
         cells = cls()
         while n_vectors * cells.probes > cell_rows * cells.side**2:
