@@ -109,11 +109,11 @@ class SetTable(PartitionedTable):
         stragglers would pin that bound. They are looked up by digest instead, as is all of a small batch.
         """
         stored, time = self.rows_in(folders, struct(self.schema, digest=INT)), F.col(self.time)
-        oldest = rows.select(time, self._digest).distinct().orderBy(time).take(_NAMED_DIGESTS)
+        oldest = rows.select(time, self._digest).orderBy(time).take(_NAMED_DIGESTS)
         if not oldest:
             return stored.limit(0)
-        first, last = oldest[0][0], oldest[-1][0]
-        named = stored.where(time.between(first, last)).where(f"digest IN ({', '.join(str(r.digest) for r in oldest)})")
+        first, last, digests = oldest[0][0], oldest[-1][0], sorted({str(row.digest) for row in oldest})
+        named = stored.where(time.between(first, last)).where(f"digest IN ({', '.join(digests)})")
         if len(oldest) < _NAMED_DIGESTS:
             return named
         # Two scans, as Parquet skips a row group for an OR only if one kind of index rules out both sides.

@@ -41,6 +41,8 @@ class Store:
         self.unreadable_rows = Table(spark, f"{work_dir}/unreadable_rows", JSON_ROW)
         self._imports = Table(spark, f"{work_dir}/imported_files", struct(file=TEXT, goal=TEXT))
         self._marks = Table(spark, f"{work_dir}/file_marks", marks.FILE_MARKS)
+        self._imports_read: set[str] = set()
+        self._imported: dict[str, frozenset[str]] = defaultdict(frozenset)
 
     # Reading
 
@@ -169,10 +171,11 @@ class Store:
 
     def _imported_goals(self) -> dict[str, frozenset[str]]:
         """For each input file, the goals of which the typed table has all its rows."""
-        done = defaultdict(frozenset)
-        for file, goal in self._imports.read().collect() if self._imports.exists() else ():
-            done[file] |= {goal}
-        return {file: done[file] for file in self._input_files}
+        if unread := [folder for folder in self._imports.folders("batch=*") if folder not in self._imports_read]:
+            for file, goal in self._imports.rows_in(unread).collect():
+                self._imported[file] |= {goal}
+            self._imports_read.update(unread)
+        return {file: self._imported[file] for file in self._input_files}
 
     def _unimported(self, goals: Sequence[str] | None) -> DataFrame | None:
         """The input's rows, of ``goals`` or of any goal, whose import is not complete; ``None`` if it is."""
