@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyturn.operators.observations import usable_observations
+from keyturn.operators.observations import not_excluded, usable_observations
 from keyturn.operators.payloads import parse_each_payload
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_edition, input_path
@@ -184,3 +184,45 @@ class LiveView(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+
+
+class CountingView(LiveView):
+    """A view whose ``shares`` count VPs per bucket, moved batch by batch by the changes in its state store.
+
+    The store has every single VP, so it can also tell who is behind a count, and count them all afresh.
+    """
+
+    shares: ResultTable
+
+    @abstractmethod
+    def vps_in(self, held: DataFrame) -> DataFrame:
+        """The rows that are counted, each with its ``zone_id``, ``bucket`` and ``vp``, from the store's own."""
+
+    @abstractmethod
+    def count(self, vps: DataFrame) -> DataFrame:
+        """The shares that rows of ``vps_in`` add up to."""
+
+    def result(self) -> DataFrame:
+        return self.shares.read()
+
+    def vps(self) -> DataFrame:
+        """The VPs behind the counts as of the last finished batch, read by a task per partition of the state store."""
+        return self.vps_in(self.spark.read.load(self.path("checkpoint"), "statestore"))
+
+    def recounted(self) -> DataFrame:
+        """The shares counted from the state store, without the VPs that have been excluded since their rows came.
+
+        It reads no input and writes nothing. The days that a horizon has dropped from the store stay as they are.
+        """
+        if not SharedPath(self.spark, self.path("checkpoint/commits")).matches("[0-9]*"):
+            return self.result()
+        vps = materialize(self.vps())
+        dropped = self.shares.versions().keys() - self.shares.parts_of(vps)
+        accepted = not_excluded(vps, self.workspace.exclusions())
+        return self.shares.read(dropped).unionByName(self.count(accepted))
+
+    def run(self, recount: bool = False) -> DataFrame:
+        if recount and self.feed.poll_interval:
+            raise ValueError("a recount is returned once the stream has caught up, so it cannot have a poll_interval")
+        kept = super().run()
+        return self.recounted() if recount else kept

@@ -17,12 +17,12 @@ from keyturn.operators.observations import sightings, with_epoch_buckets
 from keyturn.operators.visibility import COUNTED_KEY, DELAY_REPORT
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.sources.tables import by_block, by_date
-from keyturn.streaming.feeds import REPLAY, Feed, LiveView
+from keyturn.streaming.feeds import REPLAY, CountingView, Feed, LiveView
 from keyturn.streaming.state import with_event_day
 from keyturn.workspace import Workspace
 
 
-class KeyShares(LiveView):
+class KeyShares(CountingView):
     """Lets each VP's sighting of a key, and of any key of a class, pass once per bucket. Counts then simply add up."""
 
     name, source = "stream_visibility", "measurement_data"
@@ -38,15 +38,22 @@ class KeyShares(LiveView):
         return with_event_day(counted, "bucket", self.feed.horizon_days).dropDuplicates()
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        gains = self.once(batch.groupBy(COUNTED_KEY.names).agg(F.count("*").alias("probes")))
+        gains = self.once(_gains(batch))
+        self.shares.revise(self.shares.parts_of(gains), lambda held: _raised(held, gains), number)
 
-        def raised(held: DataFrame) -> DataFrame:
-            return visibility.with_share(visibility.add_counts(held.drop("share"), gains, DELAY_REPORT))
+    def vps_in(self, held: DataFrame) -> DataFrame:
+        return held.select("key.*").select(*COUNTED_KEY.names, "vp")
 
-        self.shares.revise(self.shares.parts_of(gains), raised, number)
+    def count(self, vps: DataFrame) -> DataFrame:
+        return _raised(self.shares.read([]), _gains(vps))
+
+
+def _gains(first_sightings: DataFrame) -> DataFrame:
+    return first_sightings.groupBy(COUNTED_KEY.names).agg(F.count("*").alias("probes"))
 
-    def result(self) -> DataFrame:
-        return self.shares.read()
+
+def _raised(shares: DataFrame, gains: DataFrame) -> DataFrame:
+    return visibility.with_share(visibility.add_counts(shares.drop("share"), gains, DELAY_REPORT))
 
 
 class KeyedView(LiveView):
@@ -115,10 +122,13 @@ class CurrentKeys(KeyedView):
 
 
 def stream_visibility(
-    spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None, recount: bool = False
 ) -> DataFrame:
-    """Keep exact publication and propagation shares current from a stream of stored rows."""
-    return KeyShares(Workspace(spark, data_dir, work_dir), feed).run()
+    """Keep exact publication and propagation shares current from a stream of stored rows.
+
+    With ``recount``, the shares are returned without the VPs that were excluded only after they had been counted.
+    """
+    return KeyShares(Workspace(spark, data_dir, work_dir), feed).run(recount)
 
 
 def stream_key_sightings(

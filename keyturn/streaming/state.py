@@ -13,6 +13,7 @@ from keyturn.functions.times import utc_date
 from keyturn.model import DAY_S
 from keyturn.operators import trust
 from keyturn.session import is_local
+from keyturn.sources.schemas import LONG, struct
 
 # RocksDB keeps state on disk, so it can outgrow the heap, and a batch checkpoints only the rows that it changed.
 ROCKSDB_SETTINGS = {
@@ -28,6 +29,9 @@ ROCKSDB_SETTINGS = {
 
 _STARTING = threading.Lock()
 
+# What ``vp_state_updates`` keeps of a VP: the first and last batch in which it had each outcome, or any answer.
+_BATCH_TIMES = [f"{fact}_{end}" for fact in (*trust.OUTCOMES, "answered") for end in ("from", "to")]
+
 
 @contextmanager
 def rocksdb_state(spark: SparkSession) -> Iterator[None]:
@@ -91,7 +95,15 @@ def vp_state_updates(observations: DataFrame, report: Sequence[str], *also: Colu
         return has(name) & ((F.col(f"{name}_from") != now) | (F.col(f"{name}_to") != now))
 
     states = {"state": trust.state_of(has), "previous": F.when(had("answered"), trust.state_of(had))}
-    return known.withColumns(states).drop("event_day", *(f"{name}_{end}" for name in facts for end in ("from", "to")))
+    return known.withColumns(states).drop("event_day", *_BATCH_TIMES)
+
+
+def held_vp_states(held: DataFrame) -> DataFrame:
+    """The ``state`` of each bucket and VP, from the store of a ``vp_state_updates`` without further aggregates."""
+    # The store names its fields after their aggregate functions, so only their order tells them apart.
+    times = F.col("value").cast(struct(**dict.fromkeys(_BATCH_TIMES, LONG)))
+    state = trust.state_of(lambda outcome: times[f"{outcome}_from"].isNotNull())
+    return held.select("key.*", state.alias("state")).drop("event_day")
 
 
 def latest_state_updates(observations: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from keyturn.operators.trust import ZONE_REPORT
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
 from keyturn.sources.tables import by_date
-from keyturn.streaming.feeds import REPLAY, Feed, LiveView
-from keyturn.streaming.state import latest_state_updates, vp_state_updates, with_event_day
+from keyturn.streaming.feeds import REPLAY, CountingView, Feed, LiveView
+from keyturn.streaming.state import held_vp_states, latest_state_updates, vp_state_updates, with_event_day
 from keyturn.workspace import Workspace
 
 FAMILY_BUCKET = struct(zone_id=LONG, bucket=LONG, target=TEXT)
@@ -27,7 +27,7 @@ def _trust_observations(workspace: Workspace, results: DataFrame) -> DataFrame:
     return with_epoch_buckets(fitting_their_goal(return_codes(not_excluded(responses, workspace.exclusions()))))
 
 
-class StateShares(LiveView):
+class StateShares(CountingView):
     """Keeps each VP's outcomes per bucket in the state store. A VP whose state changes moves between two counts."""
 
     name, source, output_mode = "stream_trust", "raw_results", "update"
@@ -50,8 +50,11 @@ class StateShares(LiveView):
 
         self.shares.revise(self.shares.parts_of(gains), moved, number)
 
-    def result(self) -> DataFrame:
-        return self.shares.read()
+    def vps_in(self, held: DataFrame) -> DataFrame:
+        return held_vp_states(held)
+
+    def count(self, vps: DataFrame) -> DataFrame:
+        return trust.trust_report(trust.family_totals(vps))
 
 
 class EarlyAlerts(LiveView):
@@ -110,10 +113,13 @@ class EarlyAlerts(LiveView):
 
 
 def stream_trust(
-    spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, feed: Feed = REPLAY, work_dir: str | None = None, recount: bool = False
 ) -> DataFrame:
-    """Watch the trust chain live, from raw results to state shares per bucket."""
-    return StateShares(Workspace(spark, data_dir, work_dir), feed).run()
+    """Watch the trust chain live, from raw results to state shares per bucket.
+
+    With ``recount``, the shares are returned without the VPs that were excluded only after they had been counted.
+    """
+    return StateShares(Workspace(spark, data_dir, work_dir), feed).run(recount)
 
 
 def stream_early_alerts(

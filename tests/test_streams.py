@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -20,6 +22,7 @@ from tests.support import (
     MIDNIGHT,
     arrow_table,
     assert_same_rows,
+    bag,
     crash_at_write,
     encoded,
     spoil,
@@ -152,6 +155,41 @@ def test_a_horizon_ignores_rows_beyond_it_and_is_not_moved_by_a_wild_clock(deliv
     assert probes_by_day(*(saw(day * 86400, vp, 1) for day in (0, 1) for vp in "ab")) == {0: 1, 1: 2, 3: 1}
 
 
+@pytest.mark.parametrize("name", ["stream_trust", "stream_visibility"])
+def test_a_recount_is_what_the_stream_would_have_counted_with_later_exclusions(spark, odd_dir, tmp_path, name):
+    data_dir, work_dir = shutil.copytree(odd_dir, tmp_path / "data"), str(tmp_path / "work")
+    before = JOBS[name](spark, str(data_dir), work_dir=work_dir).collect()
+    vps = sorted(set(pq.read_table(data_dir / "measurement_data.parquet")["vp"].to_pylist()))
+    excluded = pq.read_table(data_dir / "excluded_vps.parquet").to_pylist() + [(1, vp) for vp in vps[::2]]
+    pq.write_table(arrow_table("excluded_vps", excluded), data_dir / "excluded_vps.parquet")
+    spoil(Path(work_dir).rglob("*.parquet"))
+
+    after = JOBS[name](spark, str(data_dir), work_dir=work_dir, recount=True).collect()
+    assert_same_rows(after, sql_rows(name, str(data_dir)))
+    assert bag(after) != bag(before)
+
+
+def test_the_state_store_tells_which_vps_are_behind_a_count(spark, deliver, work_dir):
+    deliver(stream_trust, "raw_results", [*poll(0, failing=1, probes=2), answer("valid", 5, 2, "REFUSED")])
+    states = {"0_r": "bogus", "1_r": "secure", "2_r": "inconsistent"}
+    held = StateShares(Workspace(spark, "unused", work_dir)).vps()
+    assert_same_rows(held, [(1, MIDNIGHT, "4", vp, state) for vp, state in states.items()])
+
+
+def test_a_recount_keeps_the_days_that_have_left_the_state_store(spark, deliver, tmp_path, work_dir):
+    rows = [saw(day * 86400, vp, 1) for day in (0, 9) for vp in "ab"]
+    deliver(stream_visibility, "measurement_data", rows, horizon_days=2)
+    Workspace(spark, str(tmp_path / "data"), work_dir).exclude(spark.sql("SELECT 1L AS zone_id, 'b' AS vp"))
+    shares = deliver(partial(stream_visibility, recount=True), "measurement_data", [], horizon_days=2).collect()
+    assert {(row.bucket - MIDNIGHT) // 86400: row.probes for row in shares} == {0: 2, 9: 1}
+
+
+def test_a_recount_before_any_batch_is_empty_and_one_that_would_never_come_is_refused(spark, empty_dir, tmp_path):
+    assert stream_trust(spark, empty_dir, feed=Feed(landing_dir=str(tmp_path)), recount=True).isEmpty()
+    with pytest.raises(ValueError, match="poll_interval"):
+        stream_trust(spark, empty_dir, feed=Feed(poll_interval="1 minute"), recount=True)
+
+
 def test_a_horizon_beyond_all_lateness_changes_no_result(spark, pool, sample_dir):
     names = ["trust", "early_alerts", "ground_truth", "fresh_failures", "probe_sessions"]
     results = pool.map(lambda n: JOBS[f"stream_{n}"](spark, sample_dir, feed=Feed(horizon_days=30)).collect(), names)
