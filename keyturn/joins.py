@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyturn.functions.bloom import might_contain
@@ -16,6 +16,9 @@ from keyturn.sources.scratch import materialize
 _EXPANSION = 16
 # Over so many tasks are the rows of one key dealt.
 SALTS = 16
+# A grid of ``join_ranges`` has cells of two to the power of so many seconds: 18 hours, 12 days, half a year and so on.
+_GRID_BITS = range(16, 64, 4)
+_CELLS_PER_RANGE = 1 << _GRID_BITS.step
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -80,6 +83,33 @@ def join_lookup(
     return dealt.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_ranges(
+    facts: DataFrame, ranges: DataFrame, keys: Sequence[str], time: str, start: Column, stop: Column
+) -> DataFrame:
+    """Each fact with the ``ranges`` of its key that hold its ``time``. Both ends count, and a null one is open.
+
+    Joining by key alone would pair all of a key's facts with all of its ranges. Here a range is laid on the finest of
+    several grids on which it takes at most 16 cells, and a fact looks into its one cell of each grid in use. So a
+    range of any length costs a bounded number of rows, and meets only the facts in it or in the cells at its ends.
+    """
+
+    def cell(seconds: str, bits: int | str) -> Column:
+        return F.expr(f"shiftright({seconds}, {bits})")
+
+    ends = {"range_start": F.coalesce(start, F.lit(-(2**63))), "range_stop": F.coalesce(stop, F.lit(2**63 - 1))}
+    fitting = (F.when(cell("range_stop", n) - cell("range_start", n) < _CELLS_PER_RANGE, n) for n in _GRID_BITS)
+    laid_out = materialize(
+        ranges.withColumns(ends)
+        .where("range_start <= range_stop")
+        .withColumn("grid", F.coalesce(*fitting))
+        .withColumn("cell", F.explode(F.sequence(cell("range_start", "grid"), cell("range_stop", "grid"))))
+    )
+    in_use = F.lit(laid_out.agg(F.collect_set("grid")).first()[0]).cast("array<int>")
+    looking = facts.withColumn("grid", F.explode(in_use)).withColumn("cell", cell(time, "grid"))
+    near = join_lookup(looking, laid_out, [*keys, "grid", "cell"], facts.columns)
+    return near.where(f"{time} BETWEEN range_start AND range_stop").drop("grid", "cell", *ends)
+
+
 def without_listed(facts: DataFrame, listed: DataFrame) -> DataFrame:
     """The facts that agree with no row of ``listed`` in its columns, where few of them do.
 

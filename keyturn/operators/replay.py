@@ -87,7 +87,7 @@ def with_fetch_turn(observations: DataFrame, fetches: DataFrame) -> DataFrame:
         .transform(accumulate, "fetched", F.min, ["msm_id"], -F.col("ts"))
         .where("observed")
     )
-    return observations.join(first_turns.drop("observed"), ["msm_id", "ts"])
+    return join_lookup(observations, first_turns.drop("observed"), ["msm_id", "ts"], ["vp"], salts=2)
 
 
 def requested_observations(
@@ -104,7 +104,8 @@ def with_visibility(observations: DataFrame, findings: DataFrame | None) -> Data
     visible = observations.withColumn("first_turn", F.greatest("started", "fetched"))
     if findings is None:
         return visible.withColumn("last_turn", F.lit(NEVER))
-    return visible.join(findings, ENTRY, "left").withColumn("last_turn", F.coalesce("excluded", F.lit(NEVER)))
+    judged = join_lookup(visible, findings, ENTRY, ["ts"], "left")
+    return judged.withColumn("last_turn", F.coalesce("excluded", F.lit(NEVER)))
 
 
 def exclusion_history(ground_truths: DataFrame, observations: DataFrame) -> DataFrame:

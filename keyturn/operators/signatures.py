@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import midnight
-from keyturn.joins import join_lookup
+from keyturn.joins import join_lookup, join_ranges
 from keyturn.model import DELAY_GOALS, PROPAGATION, PUBLICATION
 from keyturn.operators.running import accumulate, runs
 from keyturn.operators.signed_answers import SignedAnswers, merged, signers
@@ -88,8 +88,8 @@ def _exposures(archive: SignedAnswers) -> DataFrame:
     signer_set = ["zone_id", "signers"]
     extents = windows.groupBy(signer_set).agg(F.min("opens").alias("opens"), F.max("closes").alias("closes"))
     clashes = (
-        join_lookup(served, extents, ["zone_id"], ["ts"])
-        .where("ts BETWEEN opens AND closes AND NOT arrays_overlap(names, signers)")
+        join_ranges(served, extents, ["zone_id"], "ts", F.col("opens"), F.col("closes"))
+        .where("NOT arrays_overlap(names, signers)")
         .selectExpr(*signer_set, "ts AS until", "ts AS clash")
     )
     # Each window asks for its last clash, and for its last one before the key was first served.

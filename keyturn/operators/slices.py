@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyturn.functions.times import bucket_start, midnight
-from keyturn.joins import join_lookup
+from keyturn.joins import join_lookup, join_ranges
 from keyturn.model import ANALYSIS_KEY, HOUR_S
 from keyturn.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ class Slices:
         ends = (bucket_start(end, width, F.col("origin")) for end in (first, last))
         origin = F.min(F.when(visible, F.col("day"))).over(Window.partitionBy("command_id"))
         pieces = (
-            join_lookup(requests, days, ANALYSIS_KEY, ["command_id"])
+            join_ranges(days, requests, ANALYSIS_KEY, "day", midnight(start), stop)
             .where(first <= last)
             # A range that overlaps a day's rows either holds one of them or lies within that day.
             .withColumn("origin", origin)
@@ -125,7 +125,7 @@ class Slices:
         """Turn results per slice into results per ``command_id``."""
         owners = self._of_commands.drop("width")
         results = [name for name in per_slice.columns if name not in self.key]
-        return per_slice.join(owners, [*self.key, "bucket"]).select("command_id", *results)
+        return join_lookup(per_slice, owners, [*self.key, "bucket"], results, salts=2).select("command_id", *results)
 
 
 def _on_grid(periods: DataFrame, start: str, stop: str, grid: Column) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.addresses import is_local, vp_address, vp_probe
 from keyturn.functions.shares import percent
-from keyturn.functions.times import utc_date
+from keyturn.functions.times import midnight, utc_date
 from keyturn.model import IP_FAMILIES, STATES
 from keyturn.operators.running import in_periods, without_repeats
 from keyturn.operators.trust import classified_total, count_states
@@ -43,17 +43,22 @@ def transitions(states: DataFrame) -> DataFrame:
 
 
 def failure_episodes(states: DataFrame) -> DataFrame:
-    """Each VP's unbroken runs of bogus buckets, with its states just before and after."""
-    begins = ~F.col("before").eqNullSafe("bogus")
+    """Each VP's unbroken runs of bogus buckets, with its states just before and after.
+
+    Their ends are found day by day, each day with the two buckets around it. Only those ends meet in one task.
+    """
+    begins, ends = (~F.col(neighbour).eqNullSafe("bogus") for neighbour in ("before", "after"))
+    days = F.array(*(midnight(F.col("bucket") + offset * F.col("width")) for offset in (-1, 0, 1)))
     return (
-        states.withColumns({"before": _neighbouring_state(-1), "after": _neighbouring_state(1)})
-        .where(F.col("state") == "bogus")
+        states.withColumn("day", F.explode(F.array_distinct(days)))
+        .withColumns({"before": _neighbouring_state(-1, "day"), "after": _neighbouring_state(1, "day")})
+        .where((F.col("day") == midnight(F.col("bucket"))) & (F.col("state") == "bogus") & (begins | ends))
         .withColumn("episode", F.count_if(begins).over(Window.partitionBy(RESOLVER).orderBy("bucket")))
         .groupBy(*RESOLVER, "episode")
         .agg(
             F.min("bucket").alias("start_ts"),
             F.max(F.col("bucket") + F.col("width")).alias("end_ts"),
-            F.count("*").alias("buckets"),
+            F.expr("(max(bucket) - min(bucket)) DIV max(width) + 1 AS buckets"),
             F.min_by("before", "bucket").alias("state_before"),
             F.max_by("after", "bucket").alias("state_after"),
         )

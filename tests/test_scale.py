@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import io
 from contextlib import redirect_stdout
+from itertools import groupby
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from keyturn import joins
 from keyturn.catalog import jobs
 from keyturn.definitions import defined_names
-from keyturn.joins import as_broadcast, join_lookup
+from keyturn.joins import as_broadcast, join_lookup, join_ranges
 from keyturn.operators import fetching
 from keyturn.operators.requests import requested_states
 from keyturn.operators.slices import Slices
+from keyturn.operators.trust_history import failure_episodes
 from keyturn.plans.decoding import decode_messages
 from keyturn.plans.ingest import import_store, load_observations
 from keyturn.plans.visibility import vps_per_key
@@ -109,6 +113,45 @@ def test_adaptive_execution_can_split_copies_of_one_row_which_no_salt_can(spark)
     assert max(per_task) < 400_000 / 3
 
 
+@pytest.mark.parametrize("session", ["spark", "no_broadcast"])
+def test_a_range_join_finds_what_comparing_all_pairs_does_for_ranges_of_any_length(request, session):
+    spark, random, least, most = request.getfixturevalue(session), Random(1), -(2**63), 2**63 - 1
+    times = [least, most, 0, -1, 2**16, 2**20 - 1, *(random.randint(-(2**n), 2**n) for n in range(10, 62, 2))]
+    facts = [(key, ts) for key in (1, 1, 2, None) for ts in (*times, None)]
+    ranges = [(random.choice([1, 3, None]), start, stop) for start in (*times, None) for stop in (*times, None)]
+    expected = [
+        (key, ts, start, stop)
+        for key, ts in facts
+        for of_range, start, stop in ranges
+        if key == of_range == 1 and ts is not None
+        if (start is None or start <= ts) and (stop is None or ts <= stop)
+    ]
+    points = spark.createDataFrame(facts, "key long, ts long")
+    spans = spark.createDataFrame(ranges, "key long, start long, stop long")
+    assert_same_rows(join_ranges(points, spans, ["key"], "ts", F.col("start"), F.col("stop")), expected)
+    assert join_ranges(points, spans.limit(0), ["key"], "ts", F.col("start"), F.col("stop")).isEmpty()
+
+
+def test_a_range_meets_only_the_days_around_it_even_beside_one_without_end(spark, monkeypatch):
+    days = spark.range(3000).selectExpr("1 AS key", "id * 86400 AS day")
+    ranges = spark.range(3000).selectExpr("1 AS key", "id * 86400 AS start", "if(id = 0, NULL, start + 86400) AS stop")
+    met = []
+    monkeypatch.setattr(joins, "join_lookup", lambda *sides: met.append(join_lookup(*sides)) or met[0])
+    found = join_ranges(days, ranges, ["key"], "day", F.col("start"), F.col("stop")).count()
+    assert found == 3000 + 2 * 2998 + 1 and met[0].count() < 2 * found
+
+
+@pytest.mark.parametrize("width", [7200, 50_000, 200_000])
+def test_episodes_that_are_found_day_by_day_run_on_over_midnight_but_not_over_a_gap(spark, width):
+    history = Random(width).choices(["bogus", "secure", None], [12, 1, 1], k=300)
+    rows = [(1, "4", "a", place * width, width, state) for place, state in enumerate(history) if state]
+    states = spark.createDataFrame(rows, "zone_id long, target string, vp string, bucket long, width long, state string")
+    runs = (list(places) for state, places in groupby(range(300), history.__getitem__) if state == "bogus")
+    at = dict(enumerate(history)).get
+    expected = [(1, "4", "a", r[0] * width, (r[-1] + 1) * width, len(r), at(r[0] - 1), at(r[-1] + 1)) for r in runs]
+    assert_same_rows(failure_episodes(states), expected)
+
+
 def test_overlapping_commands_do_not_multiply_the_observations(spark):
     analysis = ["1L AS zone_id", "'trustchain' AS analysis"]
     requests = spark.range(300).selectExpr(*analysis, "id AS command_id", "id * 7 AS from_ts", "id * 7 + 8400 AS to_ts")
