@@ -46,11 +46,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = unused_path(spark, "scratch")
     rows.write.parquet(path)
-    folder = SharedPath(spark, path)
+    return _remembered(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize``, such that grouping or joining the result by ``key`` needs no shuffle.
+
+    Writing needs none either, but a task makes a file for each bucket that it has rows of. So this suits rows whose
+    tasks each hold only a few keys.
+    """
+    spark, name = rows.sparkSession, f"keyturn_{uuid.uuid4().hex}"
+    path, most = unused_path(spark, "scratch"), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    rows.write.bucketBy(min(buckets, most), key).saveAsTable(name, "parquet", path=SharedPath(spark, path).qualified())
+    table = spark.table(name)
+    # Only the catalog can tell a plan of buckets. Once the plan knows, the entry has done its work.
+    spark.sql(f"DROP TABLE {name}")
+    return _remembered(table, path)
+
+
+def _remembered(table: DataFrame, path: str) -> DataFrame:
+    folder = SharedPath(table.sparkSession, path)
     folder.delete_on_exit()
     if (made := _made_in_block.get()) is not None:
         made.append(folder)
-    table = spark.read.schema(rows.schema).parquet(path)
     _made_for[table] = folder
     return table
 

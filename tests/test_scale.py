@@ -21,8 +21,8 @@ from keyturn.operators.trust_history import failure_episodes
 from keyturn.plans.decoding import decode_messages
 from keyturn.plans.ingest import import_store, load_observations
 from keyturn.plans.visibility import vps_per_key
-from keyturn.sources.filesystem import input_bytes
-from keyturn.sources.scratch import materialize
+from keyturn.sources.filesystem import SharedPath, input_bytes
+from keyturn.sources.scratch import materialize, materialize_bucketed, release
 from keyturn.workspace import Workspace
 from tests.support import MIDNIGHT, assert_same_rows, rows_shuffled, sql_rows, write_tables
 
@@ -91,6 +91,16 @@ def test_a_lookup_of_few_bytes_but_many_rows_is_not_broadcast(spark):
     assert input_bytes(many) < 100_000 and not as_broadcast(many)[1] and as_broadcast(few)[1]
 
 
+def test_bucketed_scratch_rows_are_grouped_where_they_lie_and_leave_neither_table_nor_file(spark):
+    tables = spark.catalog.listTables()
+    rows = materialize_bucketed(spark.range(1000).selectExpr("id DIV 100 AS key"), "key", 4)
+    counts, files = rows.groupBy("key").count(), rows.inputFiles()
+    assert_same_rows(counts, [(key, 100) for key in range(10)])
+    assert "Exchange" not in plan_of(counts) and spark.catalog.listTables() == tables
+    release(rows)
+    assert files and not any(SharedPath(spark, file).exists() for file in files)
+
+
 def test_a_key_with_half_of_all_rows_does_not_end_up_in_one_task(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
