@@ -12,9 +12,9 @@ from math import ceil, log2
 
 import numpy as np
 
-from keyturn.llm.quantised import multipliable, unit_vectors
+from keyturn.llm.quantised import Quantised, multipliable, unit_vectors
 
-_FEWEST_PROBES = 5
+_FEWEST_PROBES, _MOST_PROBES = 5, 48
 _ROWS_AT_ONCE = 2048
 
 
@@ -42,6 +42,27 @@ class Cells:
             cells = cls(side, max(ceil(log2(side**2)), _FEWEST_PROBES))
         return cells
 
+    def widened(self, threshold: float, miss_rate: float = 0.01) -> Cells:
+        """These cells, or as far as needed more probes and then fewer cells, to keep to a ``miss_rate`` at a cosine.
+
+        Once that would compare as many pairs as there are, it is one cell for all.
+        """
+        cells = self
+        while cells.miss_rate(threshold) > miss_rate:
+            more_probes = cells.probes < _MOST_PROBES
+            side = cells.side if more_probes else cells.side * 3 // 4
+            probes = min(ceil(cells.probes * 4 / 3), _MOST_PROBES) if more_probes else cells.probes
+            cells = Cells(side, probes) if probes < side else Cells()
+        return cells
+
+    def miss_rate(self, cosine: float, pairs: int = 2000, width: int = 128) -> float:
+        """The share of random ``pairs`` at a cosine that have no cell in common. It hardly depends on ``width``."""
+        ones, aside = map(unit_vectors, np.random.RandomState(0).standard_normal((2, pairs, width)))
+        aside = unit_vectors(aside - (aside * ones).sum(axis=1, keepdims=True) * ones)
+        others = cosine * ones + np.sqrt(1 - cosine**2) * aside
+        here, there = (self.of(Quantised.of(vectors).codes) for vectors in (ones, others))
+        return 1 - float((here[:, :, None] == there[:, None, :]).any(axis=(1, 2)).mean())
+
     def of(self, codes: np.ndarray) -> np.ndarray:
         """The cells of each code, ascending. Codes of different lengths never share one."""
         width = codes.shape[1]
