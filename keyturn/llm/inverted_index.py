@@ -3,6 +3,8 @@
 Each task indexes the documents that it reads, so building shuffles nothing, and no list is longer than a segment
 however common its term is. For each pair of a segment's commonest terms, the two lists are intersected and the
 greatest impacts in that intersection are kept. They bound what the pair can add to a score together.
+
+The table is bucketed by segment, so a search finds each segment's lists together and shuffles none of them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from keyturn.llm import arrays
 from keyturn.llm.texts import ALPHANUMERIC, TEXT_BITS, Fields, Pieces, Texts, text_batches, with_text_fields
-from keyturn.sources.scratch import materialize
+from keyturn.sources.scratch import materialize_bucketed
 
 # ``docs`` are places in ``doc_ids``, which a segment has in its one row without a term. ``paired`` is a term's place
 # among the paired ones. Against each of those it has, over the documents with both, its own greatest impact in
@@ -30,6 +32,8 @@ _LISTS = """
     segment long, term string, n_docs int, docs array<smallint>, impacts array<int>,
     paired int, own_max array<int>, sum_max array<int>, doc_ids array<long>
 """
+# A bucket, which one task searches, has the segments of about so many terms of text.
+_TERMS_PER_BUCKET = 50_000_000
 
 
 def terms_of(texts: Texts) -> Pieces:
@@ -136,4 +140,5 @@ def build_index(
                     yield as_rows(segment, {"doc_ids": arrays.arrow_rows(batch["doc_id"][rows].to_numpy()[None])})
                     yield as_rows(segment, segment_lists(terms, norms, scoring, paired_terms))
 
-    return InvertedIndex(materialize(named.mapInArrow(index_segments, declared)), n_docs)
+    buckets = max(2 * docs.sparkSession.sparkContext.defaultParallelism, (n_terms or 0) // _TERMS_PER_BUCKET)
+    return InvertedIndex(materialize_bucketed(named.mapInArrow(index_segments, declared), "segment", buckets), n_docs)

@@ -71,7 +71,7 @@ def _weighted_terms(index: InvertedIndex, queries: DataFrame) -> DataFrame:
 
 
 def _ranked(index: InvertedIndex, weighted_terms: DataFrame, k: int) -> DataFrame:
-    """The top places of one block of queries. Only the lists of its terms are shuffled, by segment."""
+    """The top places of one block of queries. Only the lists of its terms reach Python, a segment at a time."""
     contenders = weighted_terms.selectExpr("item_id", "bigint(NULL) AS doc_id", "bigint(NULL) AS score")
     if len(terms := weighted_terms.toArrow()):
         block = QueryBlock(terms, k)

@@ -9,12 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from keyturn.llm import lexical_search
 from keyturn.llm.inverted_index import Bm25, build_index, segment_lists, terms_of
 from keyturn.llm.lexical_search import search
 from keyturn.llm.max_score import Segment
 from keyturn.llm.texts import Texts
 from tests.llm.support import Writer
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_shuffled
 
 DOCS, QUERIES = "doc_id long, text string", "item_id string, text string"
 
@@ -76,6 +77,15 @@ def test_an_empty_table_on_either_side_finds_nothing(spark):
         assert found.collect() == [] and found.columns == ["item_id", "rank", "doc_id", "score"]
 
 
+def test_a_search_shuffles_its_contenders_but_no_list(spark, monkeypatch):
+    writer = Writer(3)
+    docs = spark.createDataFrame([(doc_id, skewed_text(writer, 80)) for doc_id in range(400)], DOCS)
+    queries = spark.createDataFrame([("q", " ".join(writer.vocabulary[:30]))], QUERIES)
+    monkeypatch.setattr(lexical_search, "materialize", lambda rows: rows)
+    found = search(build_index(docs, segment_bytes=4000), queries, k=3)
+    assert rows_shuffled(found, "impacts") == 0 < rows_shuffled(found, "score")
+
+
 def one_segment(texts: list[str], paired_terms: int) -> tuple[Segment, list[str]]:
     found, scoring = terms_of(Texts.of(pa.array(texts))), Bm25()
     lists = pa.table(segment_lists(found, scoring.norms(found.counts, len(texts), len(found)), scoring, paired_terms))
