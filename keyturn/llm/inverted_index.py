@@ -72,12 +72,17 @@ class InvertedIndex:
 
 
 def pair_maxima(impacts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``own_max`` and ``sum_max`` of every two columns of a matrix of impacts, with a row per document."""
+    """``own_max`` and ``sum_max`` of every two columns of a matrix of impacts, with a row per document.
+
+    Each pair is intersected once, along its later column. That is the shorter list if the commonest terms come first.
+    """
     own_max, sum_max = np.zeros((2, impacts.shape[1], impacts.shape[1]), np.int32)
-    for term in range(impacts.shape[1]):
-        holders = impacts[impacts[:, term] > 0]
-        own_max[:, term] = holders.max(axis=0, initial=0)
-        sum_max[term] = ((holders + holders[:, term, None]) * (holders > 0)).max(axis=0, initial=0)
+    for term, holders in enumerate(impacts.T > 0):
+        so_far = slice(term + 1)
+        theirs = impacts[holders, so_far]
+        own = theirs[:, term, None] * (theirs > 0)
+        own_max[so_far, term], own_max[term, so_far] = theirs.max(axis=0, initial=0), own.max(axis=0, initial=0)
+        sum_max[so_far, term] = sum_max[term, so_far] = (theirs + own).max(axis=0, initial=0)
     return own_max, sum_max
 
 

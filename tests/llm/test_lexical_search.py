@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyturn.llm import lexical_search
-from keyturn.llm.inverted_index import Bm25, build_index, segment_lists, terms_of
+from keyturn.llm.inverted_index import Bm25, build_index, pair_maxima, segment_lists, terms_of
 from keyturn.llm.lexical_search import search
 from keyturn.llm.max_score import Segment
 from keyturn.llm.texts import Texts
@@ -92,6 +92,15 @@ def one_segment(texts: list[str], paired_terms: int) -> tuple[Segment, list[str]
     return Segment(lists, len(texts)), lists["term"].to_pylist()
 
 
+def test_the_stored_maxima_are_those_of_each_pairs_intersection():
+    random = np.random.default_rng(1)
+    impacts = random.integers(1, 10**6, (60, 12), np.int32) * (random.random((60, 12)) < np.linspace(0.6, 0, 12))
+    own_max, sum_max = pair_maxima(impacts)
+    for pair in np.ndindex(12, 12):
+        both = [(own, other) for own, other in impacts[:, pair].tolist() if own and other] or [(0, 0)]
+        assert (own_max[pair], sum_max[pair]) == (max(both)[0], max(map(sum, both)))
+
+
 def test_pair_bounds_hold_for_every_document_and_are_tighter_than_the_sum_of_maxima():
     writer, random = Writer(2), np.random.default_rng(2)
     texts = [skewed_text(writer, 40) for _ in range(300)]
