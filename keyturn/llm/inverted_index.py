@@ -86,15 +86,33 @@ def pair_maxima(impacts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return own_max, sum_max
 
 
+def _numbered(terms: Pieces) -> pa.DictionaryArray:
+    """The result of ``terms_of`` as numbers in a vocabulary. It is all the alphanumeric bytes, cut at its lengths."""
+    offsets = arrays.offsets_of(terms.ends - terms.starts).astype(np.int32)
+    buffers = map(pa.py_buffer, (offsets, terms.texts.data[terms.texts.matches(ALPHANUMERIC)]))
+    return pa.Array.from_buffers(pa.string(), len(terms), [None, *buffers]).dictionary_encode()
+
+
+def _postings(encoded: pa.DictionaryArray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each term's documents and its frequency in them, with the offsets of these lists, for texts of ``lengths``."""
+    # In place, as an array with an entry per occurrence is larger than the segment's text.
+    keys = encoded.indices.to_numpy().astype(np.int64)
+    keys <<= TEXT_BITS
+    keys |= np.repeat(np.arange(len(lengths), dtype=np.int16), lengths)
+    keys.sort()
+    firsts = np.flatnonzero(arrays.run_starts(keys))
+    keys = keys[firsts]
+    docs = (keys % (1 << TEXT_BITS)).astype(np.int16)
+    return docs, np.diff(firsts, append=len(encoded)), arrays.offsets_by(keys >> TEXT_BITS, len(encoded.dictionary))
+
+
 def segment_lists(terms: Pieces, norms: np.ndarray, scoring: Bm25, paired_terms: int) -> Fields:
     """The rows of one segment, those of the commonest terms first."""
-    encoded = terms.to_arrow().dictionary_encode()
-    keys = np.sort(encoded.indices.to_numpy().astype(np.int64) << TEXT_BITS | terms.owners)
-    firsts = np.flatnonzero(arrays.run_starts(keys))
-    owners, docs = np.divmod(keys[firsts], 1 << TEXT_BITS)
-    impacts = scoring.impacts(np.diff(firsts, append=len(keys)), norms[docs]).astype(np.int32)
-    offsets = arrays.offsets_by(owners, len(encoded.dictionary))
-    sizes = np.diff(offsets)
+    encoded = _numbered(terms)
+    # Arrow would keep the memory of its hash table, which NumPy cannot use.
+    pa.default_memory_pool().release_unused()
+    docs, frequencies, offsets = _postings(encoded, terms.counts)
+    impacts, sizes = scoring.impacts(frequencies, norms[docs]).astype(np.int32), np.diff(offsets)
 
     order = np.argsort(-sizes, kind="stable")
     paired, places = order[:paired_terms], np.arange(len(order), dtype=np.int32)
@@ -104,9 +122,9 @@ def segment_lists(terms: Pieces, norms: np.ndarray, scoring: Bm25, paired_terms:
     bounds = arrays.offsets_of((places < len(paired)) * len(paired))
     own_max, sum_max = (arrays.arrow_lists(maxima.ravel(), bounds) for maxima in pair_maxima(matrix))
     return {
-        "term": encoded.dictionary.view(pa.string()).take(order),
+        "term": encoded.dictionary.take(order),
         "n_docs": sizes[order].astype(np.int32),
-        "docs": arrays.arrow_lists(docs.astype(np.int16), offsets).take(order),
+        "docs": arrays.arrow_lists(docs, offsets).take(order),
         "impacts": arrays.arrow_lists(impacts, offsets).take(order),
         "paired": pa.array(places, mask=places >= len(paired)),
         "own_max": own_max,
