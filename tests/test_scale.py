@@ -155,7 +155,8 @@ def test_a_range_meets_only_the_days_around_it_even_beside_one_without_end(spark
 def test_episodes_that_are_found_day_by_day_run_on_over_midnight_but_not_over_a_gap(spark, width):
     history = Random(width).choices(["bogus", "secure", None], [12, 1, 1], k=300)
     rows = [(1, "4", "a", place * width, width, state) for place, state in enumerate(history) if state]
-    states = spark.createDataFrame(rows, "zone_id long, target string, vp string, bucket long, width long, state string")
+    columns = "zone_id long, target string, vp string, bucket long, width long, state string"
+    states = spark.createDataFrame(rows, columns)
     runs = (list(places) for state, places in groupby(range(300), history.__getitem__) if state == "bogus")
     at = dict(enumerate(history)).get
     expected = [(1, "4", "a", r[0] * width, (r[-1] + 1) * width, len(r), at(r[0] - 1), at(r[-1] + 1)) for r in runs]
