@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyturn.functions.times import date_of, midnight
-from keyturn.joins import join_lookup
+from keyturn.joins import fits_broadcast, join_lookup
 from keyturn.sources.schemas import INT, struct
 from keyturn.sources.tables import PartitionedTable, any_of, by_date
 
@@ -44,6 +44,7 @@ def within_spans(rows: DataFrame, spans: DataFrame, time: str = "ts") -> DataFra
 def absent_from(rows: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows that equal no row of ``held`` in ``columns``, nulls counting as equal."""
     same = F.expr(" AND ".join(f"offered.{name} <=> held.{name}" for name in columns))
+    held = held if fits_broadcast(held) else held.hint("merge")
     return rows.alias("offered").join(held.alias("held"), same, "left_anti")
 
 

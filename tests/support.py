@@ -177,3 +177,8 @@ def rows_shuffled(rows: DataFrame, carrying: str) -> int:
 def rows_scanned(rows: DataFrame, carrying: str) -> int:
     """How many rows are in the row groups that are read with the column ``carrying`` while ``rows`` is computed."""
     return _rows_through(rows, "Scan parquet", "numOutputRows", carrying)
+
+
+def rows_broadcast(rows: DataFrame, carrying: str) -> int:
+    """How many rows with the column ``carrying`` are broadcast while ``rows`` is computed."""
+    return _rows_through(rows, "BroadcastExchange", "numOutputRows", carrying)
