@@ -6,6 +6,7 @@ import pytest
 
 from keyturn.joins import join_lookup
 from keyturn.operators import fetching
+from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.scratch import materialize
 from tests.support import assert_same_rows, rows_broadcast
@@ -50,3 +51,13 @@ def test_a_lookup_that_fits_in_memory_is_broadcast_once_and_not_once_per_salt(ti
 def test_many_held_rows_in_a_small_file_are_not_broadcast(tight, registry):
     new = absent_from(stored_rows(tight, 200, "id - 1"), registry, ["msm_id"])
     assert rows_broadcast(new, "msm_id") == 0 and [row.msm_id for row in new.collect()] == [-1]
+
+
+def test_the_segments_of_many_commands_are_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "450k")
+    asked = session.range(40_000).selectExpr(*ANALYSIS, "id AS command_id", "id AS from_ts", "id AS to_ts")
+    rows = stored_rows(session, 41).selectExpr(*ANALYSIS, "7200L AS width", "ts * 1000 AS ts", "vp")
+    located = Slices(asked, rows).locate(rows)
+    assert rows_broadcast(located, "salt") == 0
+    assert sorted(row.segment for row in located.collect()) == list(range(0, 40_000, 1000))
