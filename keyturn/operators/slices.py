@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from keyturn.functions.times import bucket_start, midnight
 from keyturn.joins import join_lookup, join_ranges
 from keyturn.model import ANALYSIS_KEY, HOUR_S
+from keyturn.partitioning import before_grouping
 from keyturn.sources.scratch import materialize
 
 # Segments are looked up by the hour, so that a row is compared with few of them, but in at most 24 steps per bucket.
@@ -89,7 +90,7 @@ class Slices:
         step = bucket_start(F.col("segment"), width)
         entry = F.struct("segment", *self._stamps[:1], seen.alias("seen"))
         return (
-            self.locate(observations)
+            before_grouping(self.locate(observations), *ANALYSIS_KEY, *series, "vp")
             .withColumn("step", F.explode(F.array(step - width, step)))
             .groupBy(*ANALYSIS_KEY, "step", *series, *self._stamps[1:], "vp")
             .agg(F.sort_array(F.collect_set(entry)).alias("history"))

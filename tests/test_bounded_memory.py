@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from keyturn import partitioning
 from keyturn.joins import join_lookup
 from keyturn.operators import fetching
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.scratch import materialize
-from tests.support import assert_same_rows, rows_broadcast
+from tests.support import assert_same_rows, executed_nodes, rows_broadcast
 
 KIND = ["'trustchain' AS monitoring_goal", "'valid' AS query_type", "'4' AS target"]
 ANALYSIS = ["1L AS zone_id", "'trustchain' AS analysis"]
@@ -30,6 +32,19 @@ def registry(tight):
     return materialize(tight.range(30_000).selectExpr("id AS msm_id", *KIND, *zones, *times))
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make a few kilobytes count as a large table, which is then dealt over 12 tasks."""
+    monkeypatch.setattr(partitioning, "_FILE_BYTES_PER_TASK", 64)
+    monkeypatch.setattr(partitioning, "_UNSORTED_PARTITIONS", 12)
+
+
+def sized_shuffles(rows) -> list[int]:
+    """The partitions of each shuffle that adaptive execution may not merge while ``rows`` is computed."""
+    shuffles = (node for node in executed_nodes(rows) if node.nodeName() == "Exchange")
+    return [node.numPartitions() for node in shuffles if node.shuffleOrigin().toString() == "REPARTITION_BY_NUM"]
+
+
 def stored_rows(spark, count: int, msm_id: str = "id % 50"):
     payload = [f"int(NULL) AS {name}" for name in ("algorithm", "protocol", "flags", "key_tag")]
     columns = [f"{msm_id} AS msm_id", *KIND, "id AS ts", "string(id % 7) AS vp", *payload, "'NOERROR' AS return_code"]
@@ -61,3 +76,11 @@ def test_the_segments_of_many_commands_are_not_broadcast(spark):
     located = Slices(asked, rows).locate(rows)
     assert rows_broadcast(located, "salt") == 0
     assert sorted(row.segment for row in located.collect()) == list(range(0, 40_000, 1000))
+
+
+def test_histories_are_collected_in_tasks_that_suit_the_input(spark, small_tasks):
+    asked = spark.range(1).selectExpr(*ANALYSIS, "id AS command_id", "0L AS from_ts", "99L AS to_ts")
+    rows = stored_rows(spark, 200).selectExpr(*ANALYSIS, "7200L AS width", "target", "ts", "vp")
+    histories = Slices(asked, rows).histories(rows, ["target"], F.lit(1)).select("vp", "step", F.size("history"))
+    assert sized_shuffles(histories) == [12]
+    assert_same_rows(histories, [(str(vp), step, 1) for vp in range(7) for step in (-7200, 0)])
