@@ -30,3 +30,8 @@ def before_grouping(rows: DataFrame, *keys: str) -> DataFrame:
     A large table is shuffled first. Spark would otherwise hash all that a task reads, only to merge next to nothing.
     """
     return rows.repartition(tasks, *keys) if (tasks := task_count(rows)) else rows
+
+
+def distinct_observations(rows: DataFrame) -> DataFrame:
+    """``rows``, which have a measurement, a time and a VP, each once."""
+    return before_grouping(rows, "msm_id", "ts", "vp").distinct()

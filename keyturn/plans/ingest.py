@@ -18,6 +18,7 @@ from keyturn.operators import fetching
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import to_json_rows
 from keyturn.operators.responses import observations_in, read_responses, tag_results
+from keyturn.partitioning import distinct_observations
 from keyturn.scope import goals_named
 from keyturn.sources.exports import number_written_rows
 from keyturn.sources.schemas import TYPED_ROW
@@ -80,7 +81,7 @@ def backfill_store(spark: SparkSession, data_dir: str, *, work_dir: str | None =
         spark,
         store.import_given,
         lambda: ingestion.fetch_starts(workspace, registry),
-        lambda: ingestion.extract(workspace, tagged, lambda observations: materialize(observations.distinct())),
+        lambda: ingestion.extract(workspace, tagged, lambda rows: materialize(distinct_observations(rows))),
     )
     stored = store.table.read()
     added = store.table.add(offered)

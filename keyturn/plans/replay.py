@@ -14,6 +14,7 @@ from keyturn.model import DELAY_GOALS, GROUND_TRUTH, TRUST_CHAIN
 from keyturn.operators import commands, replay
 from keyturn.operators.fetching import results_due
 from keyturn.operators.registry import registered_measurements
+from keyturn.partitioning import distinct_observations
 from keyturn.plans.requests import ANSWER_ORDER
 from keyturn.scope import Scope
 from keyturn.sources.exports import ReportTable
@@ -91,7 +92,7 @@ class _Replay:
         fetches = replay.fetches(self.requests, starts)
         reach = starts.join(fetches.groupBy("msm_id").agg(F.max("to_ts").alias("to_ts")), "msm_id")
         due = results_due(workspace.results_to_decode(), materialize(reach), F.col("to_ts"))
-        offered = ingestion.extract(workspace, due, lambda observations: materialize(observations.distinct()))
+        offered = ingestion.extract(workspace, due, lambda rows: materialize(distinct_observations(rows)))
         return self._record("observations", replay.with_fetch_turn(workspace.store.lacking(offered), fetches))
 
     def _requested_observations(self, scope: Scope, registry: DataFrame, fetched: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyturn import partitioning
 from keyturn.joins import join_lookup
-from keyturn.operators import fetching
+from keyturn.operators import fetching, replay
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.scratch import materialize
@@ -84,3 +84,10 @@ def test_histories_are_collected_in_tasks_that_suit_the_input(spark, small_tasks
     histories = Slices(asked, rows).histories(rows, ["target"], F.lit(1)).select("vp", "step", F.size("history"))
     assert sized_shuffles(histories) == [12]
     assert_same_rows(histories, [(str(vp), step, 1) for vp in range(7) for step in (-7200, 0)])
+
+
+def test_replayed_commands_find_their_measurements_without_broadcasting_salted_copies(tight, registry):
+    asked = stored_rows(tight, 2).selectExpr(*ANALYSIS, "ts AS turn", "ts * 1000 AS to_ts")
+    fetches = replay.fetches(asked.withColumn("zone_id", F.col("turn")), registry)
+    assert rows_broadcast(fetches, "salt") == 0
+    assert_same_rows(fetches, [(msm_id, 1, 1000) for msm_id in range(10, 20)])
