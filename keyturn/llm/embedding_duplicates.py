@@ -1,7 +1,7 @@
 """Grouping embeddings that point the same way, by products of int8 tiles that are then checked in full precision.
 
 1. Equal vectors become one, which counts for them all.
-2. Their codes are dealt into ``Cells``. A crowded cell is cut into blocks, and a tile is one block or two.
+2. Their codes are cut into blocks, and a tile is one block or two. Every two blocks meet, unless ``Cells`` part them.
 3. A tile's codes are multiplied. Only the vectors that the error bounds leave in a possible pair go on.
 4. Those meet again in full precision, where their possible pairs are recomputed.
 
@@ -130,10 +130,10 @@ def embedding_groups(
     """For every row of ``(vec_id, embedding)``, its id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows are linked if their cosine, in double precision, is at least ``threshold``. The component is the least id
-    that a chain of links reaches, and that row is the one kept. Within a cell no link is lost, however crowded it is.
-    By default there are more ``cells`` the more rows there are, overlapping so that at most about one in a hundred
-    of the links right at the threshold is missed. ``Cells()`` misses none, at a cost that grows with the square of
-    the rows. A task holds at most about twice ``block_rows`` vectors.
+    that a chain of links reaches, and that row is the one kept. By default no link is lost: every pair meets in a tile,
+    at a cost that grows with the square of the distinct vectors. A task holds at most about twice ``block_rows`` of
+    them. ``cells`` trade links for time, as only vectors that share a cell then meet; see ``Cells.for_count`` and
+    ``Cells.widened``.
 
     A null, empty or zero vector, one with a null or non-finite component, and a row without an id link with nothing
     and are kept; the last has no component. Vectors of different lengths never link. Repeated rows are linked with
@@ -145,7 +145,7 @@ def embedding_groups(
     vectors = embeddings.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if single else "array<double>")
     ).withColumn("digest", F.xxhash64("embedding"))
-    cells = cells or Cells.for_count(vectors.count(), 3 * block_rows // 4).widened(threshold)
+    cells = cells or Cells()
 
     coded = materialize(_coded(vectors, cells))
     copies = coded.dropna(subset="code").groupBy("digest", "code", "cells")

@@ -58,6 +58,19 @@ def test_cells_that_suit_the_count_find_nearly_all_links_and_no_false_one(spark)
     assert sum(found.values()) >= 0.995 * sum(expected.values()) > 2000
 
 
+def test_links_between_vectors_that_share_no_cell_are_lost_only_if_cells_are_asked_for(spark):
+    random, cells = np.random.default_rng(6), Cells.for_count(600, 75).widened(0.95)
+    originals = random.standard_normal((60_000, 64))
+    partners = turned(originals, 0.9501, random)
+    ones, others = (cells.of(Quantised.of(side).codes) for side in (originals, partners))
+    meet = (ones[:, :, None] == others[:, None, :]).any(axis=(1, 2))
+    chosen = np.argsort(meet, kind="stable")[:300]
+    vectors = np.vstack([originals[chosen], partners[chosen]])
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, embedding array<double>")
+    assert_same_rows(embedding_groups(rows, block_rows=100), brute_force(list(range(600)), vectors))
+    assert embedding_groups(rows, cells=cells).where("n_links > 0").count() == 2 * meet[chosen].sum() < 600
+
+
 @pytest.mark.parametrize("n_vectors", [10**5, 10**7, 10**9])
 def test_pairs_at_the_threshold_share_a_cell_at_any_size(n_vectors):
     random, cells = np.random.default_rng(3), Cells.for_count(n_vectors, 12_288)
