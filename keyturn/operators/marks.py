@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyturn.functions.bloom import might_contain
 from keyturn.joins import fits_broadcast, join_lookup
 from keyturn.model import MEASUREMENT_KEY
 from keyturn.sources.schemas import BOOL, LONG, TEXT, struct
+from keyturn.sources.scratch import materialize
 
 # A file is ``inherited`` if it came with the input. Of its ``n_rows``, ``n_since`` are from ``counted_from`` on.
 FILE_MARKS = struct(
     struct(file=TEXT, inherited=BOOL, msm_id=LONG, monitoring_goal=TEXT, query_type=TEXT, target=TEXT),
     **dict.fromkeys(["counted_from", "first_ts", "last_ts", "n_rows", "n_since"], LONG),
 )
+# The rows of one measurement in one file.
+_PART = ["file", "inherited", *MEASUREMENT_KEY]
 
 
 def _registrations(measurements: DataFrame) -> DataFrame:
@@ -22,20 +26,24 @@ def _registrations(measurements: DataFrame) -> DataFrame:
 
 def file_marks(stored: DataFrame, measurements: DataFrame) -> DataFrame:
     """The ``FILE_MARKS`` of each ``file`` and measurement in ``stored``, counted from its registration."""
-    group, counted = ["file", "inherited", *MEASUREMENT_KEY], stored.withColumn("rows", F.lit(1))
-    if not fits_broadcast(measurements):
-        # The join will shuffle, so it gets one row per second, however many probes answered in it.
-        counted = stored.groupBy(*group, "ts").agg(F.count("*").alias("rows"))
-    return (
-        join_lookup(counted, _registrations(measurements), MEASUREMENT_KEY, ["ts"], "left")
-        .groupBy(*group, F.col("registered_ts").alias("counted_from"))
-        .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum("rows").alias("n_rows"),
-            F.expr("sum(if(ts >= registered_ts, rows, 0)) AS n_since"),
-        )
-    )
+    registrations, since = _registrations(measurements), F.expr("count_if(ts >= registered_ts) AS n_since")
+    totals = F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_rows")
+    if fits_broadcast(measurements):
+        rows = join_lookup(stored, registrations, MEASUREMENT_KEY, ["ts"], "left")
+        return rows.groupBy(*_PART, F.col("registered_ts").alias("counted_from")).agg(*totals, since)
+
+    # The join may shuffle, so it gets one row per part. Only a part that its registration divides is read again.
+    summed = stored.groupBy(_PART).agg(*totals, F.count("ts").alias("n_timed"))
+    parts = materialize(join_lookup(summed, registrations, MEASUREMENT_KEY, ["file"], "left", salts=1))
+    divided = parts.where("first_ts < registered_ts AND registered_ts <= last_ts")
+    marks = parts.withColumn("n_since", F.expr("if(first_ts >= registered_ts, n_timed, 0)"))
+    if not divided.isEmpty():
+        cuts = divided.select(registrations.columns).distinct()
+        rows = stored.where(might_contain(cuts.select("msm_id"), F.xxhash64("msm_id")))
+        key = [*_PART, "registered_ts"]
+        counted = join_lookup(rows, cuts, MEASUREMENT_KEY, ["ts"]).groupBy(key).agg(since.alias("n_counted"))
+        marks = marks.join(counted.hint("merge"), key, "left").withColumn("n_since", F.coalesce("n_counted", "n_since"))
+    return marks.withColumnRenamed("registered_ts", "counted_from").select(FILE_MARKS.names)
 
 
 def since_registration(marks: DataFrame, measurements: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyturn import partitioning
 from keyturn.joins import join_lookup
-from keyturn.operators import fetching, replay
+from keyturn.operators import fetching, marks, replay
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.scratch import materialize
@@ -91,3 +91,17 @@ def test_replayed_commands_find_their_measurements_without_broadcasting_salted_c
     fetches = replay.fetches(asked.withColumn("zone_id", F.col("turn")), registry)
     assert rows_broadcast(fetches, "salt") == 0
     assert_same_rows(fetches, [(msm_id, 1, 1000) for msm_id in range(10, 20)])
+
+
+def test_marks_join_a_large_registry_with_one_row_per_file_and_measurement(tight, registry, monkeypatch):
+    joined = []
+
+    def counting_join(rows, *others, **options):
+        joined.append(rows.count())
+        return join_lookup(rows, *others, **options)
+
+    monkeypatch.setattr(marks, "join_lookup", counting_join)
+    stored = stored_rows(tight, 5000).withColumns({"file": F.lit("a"), "inherited": F.lit(True)})
+    found = marks.file_marks(stored, registry.withColumn("ts", F.lit(0).cast("long")))
+    assert_same_rows(found.select("msm_id", "last_ts", "n_since"), [(n, 4950 + n, 100) for n in range(50)])
+    assert joined == [50]
