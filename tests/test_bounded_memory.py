@@ -11,7 +11,7 @@ from keyturn.operators import fetching, marks, replay
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.scratch import materialize
-from tests.support import assert_same_rows, executed_nodes, rows_broadcast
+from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows_shuffled
 
 KIND = ["'trustchain' AS monitoring_goal", "'valid' AS query_type", "'4' AS target"]
 ANALYSIS = ["1L AS zone_id", "'trustchain' AS analysis"]
@@ -105,3 +105,14 @@ def test_marks_join_a_large_registry_with_one_row_per_file_and_measurement(tight
     found = marks.file_marks(stored, registry.withColumn("ts", F.lit(0).cast("long")))
     assert_same_rows(found.select("msm_id", "last_ts", "n_since"), [(n, 4950 + n, 100) for n in range(50)])
     assert joined == [50]
+
+
+def test_rows_are_counted_from_a_registration_before_within_or_after_a_file_without_shuffling_them(tight, registry):
+    rows = stored_rows(tight, 3000, "id % 50 - 1")
+    stored = rows.withColumns({"file": F.expr("string(ts DIV 1000)"), "inherited": F.lit(True)})
+    measurements = registry.withColumn("ts", F.col("msm_id") * 101)
+    found = marks.file_marks(stored, measurements)
+    assert rows_shuffled(found, ",ts:") == 0
+    extent = marks.stored_extent(measurements, marks.since_registration(found, measurements)).where("msm_id < 49")
+    times = {n: [ts for ts in range(n + 1, 3000, 50) if ts >= n * 101] for n in range(49)}
+    assert_same_rows(extent, [(n, max(since, default=None), len(since)) for n, since in times.items()])
