@@ -21,6 +21,7 @@ from keyturn.operators.registry import address_book, registered_measurements
 from keyturn.operators.signed_answers import SignedAnswers
 from keyturn.operators.timelines import published_lives
 from keyturn.operators.trust import vp_states
+from keyturn.partitioning import distinct_observations
 from keyturn.scope import Scope, among_measurements
 from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.exports import DocumentTable, ReportTable
@@ -214,7 +215,7 @@ class Workspace:
         Only rows that are still JSON can repeat, in another spelling. An imported store needs no shuffle.
         """
         rows = observations.select("zone_id", "msm_id", "ts", "vp", *PAYLOAD.names, *columns)
-        return rows if self.store.is_imported() else rows.distinct()
+        return rows if self.store.is_imported() else distinct_observations(rows)
 
     def sightings(self, *goals: str, bucketed: bool = False) -> DataFrame:
         """The observations of the given delay goals that show a key of the record type asked for."""

@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyturn import partitioning
+from keyturn.catalog import jobs
 from keyturn.joins import join_lookup
 from keyturn.operators import fetching, marks, replay
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.scratch import materialize
-from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows_shuffled
+from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows_shuffled, sql_rows
 
 KIND = ["'trustchain' AS monitoring_goal", "'valid' AS query_type", "'4' AS target"]
 ANALYSIS = ["1L AS zone_id", "'trustchain' AS analysis"]
+SIZED_JOBS = [
+    "load_observations",
+]
 
 
 @pytest.fixture(scope="module")
@@ -116,3 +120,10 @@ def test_rows_are_counted_from_a_registration_before_within_or_after_a_file_with
     extent = marks.stored_extent(measurements, marks.since_registration(found, measurements)).where("msm_id < 49")
     times = {n: [ts for ts in range(n + 1, 3000, 50) if ts >= n * 101] for n in range(49)}
     assert_same_rows(extent, [(n, max(since, default=None), len(since)) for n, since in times.items()])
+
+
+@pytest.mark.parametrize("name", SIZED_JOBS)
+def test_a_job_deals_a_large_input_over_enough_tasks_and_gives_the_same_rows(spark, odd_dir, small_tasks, name):
+    rows = jobs()[name](spark, odd_dir)
+    assert 12 in sized_shuffles(rows)
+    assert_same_rows(rows, sql_rows(name, odd_dir))
