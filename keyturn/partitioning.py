@@ -14,6 +14,8 @@ from keyturn.sources.filesystem import input_bytes
 _FILE_BYTES_PER_TASK = 1 << 20
 # Beyond so many partitions Spark sorts each map task's output, so more are made only if the session asks for them.
 _UNSORTED_PARTITIONS = 200
+# A range is both hashed and sorted, so further ones are worth that price.
+_MOST_FILE_BYTES_PER_RANGE, _MOST_RANGES = 4 << 20, 10_000
 
 
 def task_count(rows: DataFrame) -> int | None:
@@ -24,6 +26,14 @@ def task_count(rows: DataFrame) -> int | None:
     return min(wanted, max(_UNSORTED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def by_range(rows: DataFrame, *keys: str) -> DataFrame:
+    """``repartitionByRange``, into ``task_count`` partitions, or more where those would be too large to sort."""
+    if not (tasks := task_count(rows)):
+        return rows.repartitionByRange(*keys)
+    needed = min(input_bytes(rows, unknown=0) // _MOST_FILE_BYTES_PER_RANGE, _MOST_RANGES)
+    return rows.repartitionByRange(max(tasks, needed), *keys)
+
+
 def before_grouping(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows``, ready to be grouped by at least ``keys`` into nearly as many groups as there are rows.
 

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from keyturn.functions.times import date_of, midnight
 from keyturn.joins import fits_broadcast, join_lookup
+from keyturn.partitioning import task_count
 from keyturn.sources.schemas import INT, struct
+from keyturn.sources.scratch import materialize, scratch_block
 from keyturn.sources.tables import PartitionedTable, any_of, by_date
 
 # So many digests are looked up in the Bloom filters at once. That bounds a scan's filter and never changes a result.
@@ -97,10 +99,13 @@ class SetTable(PartitionedTable):
         Under the ``label`` of an earlier attempt, this completes that batch and returns all of it.
         """
         label, touched = str(label or uuid.uuid4().hex), self.touched_by(rows)
-        if folders := self.date_folders(**touched):
-            rows = absent_from(rows, self.possible_copies(rows, folders), self.identity)
-        if all(touched.values()):
-            self._write(rows.select(self.schema.names), label, self.batch_folders(label, **touched))
+        with scratch_block():
+            if folders := self.date_folders(**touched):
+                rows = absent_from(rows, self.possible_copies(rows, folders), self.identity)
+                # The write is to be sized by the new rows, and not by all that they were compared with.
+                rows = materialize(rows) if task_count(rows) else rows
+            if all(touched.values()):
+                self._write(rows.select(self.schema.names), label, self.batch_folders(label, **touched))
         return self.rows_in(self.batch_folders(label, **touched))
 
     def possible_copies(self, rows: DataFrame, folders: Sequence[str]) -> DataFrame:

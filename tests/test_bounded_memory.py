@@ -11,6 +11,8 @@ from keyturn.joins import join_lookup
 from keyturn.operators import fetching, marks, replay
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
+from keyturn.sources.observation_table import ObservationTable
+from keyturn.sources.schemas import OBSERVATION
 from keyturn.sources.scratch import materialize
 from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows_shuffled, sql_rows
 
@@ -49,6 +51,10 @@ def sized_shuffles(rows) -> list[int]:
     return [node.numPartitions() for node in shuffles if node.shuffleOrigin().toString() == "REPARTITION_BY_NUM"]
 
 
+def rows_per_file(rows) -> list[int]:
+    return [row[1] for row in rows.groupBy(F.input_file_name()).count().collect()]
+
+
 def stored_rows(spark, count: int, msm_id: str = "id % 50"):
     payload = [f"int(NULL) AS {name}" for name in ("algorithm", "protocol", "flags", "key_tag")]
     columns = [f"{msm_id} AS msm_id", *KIND, "id AS ts", "string(id % 7) AS vp", *payload, "'NOERROR' AS return_code"]
@@ -127,3 +133,11 @@ def test_a_job_deals_a_large_input_over_enough_tasks_and_gives_the_same_rows(spa
     rows = jobs()[name](spark, odd_dir)
     assert 12 in sized_shuffles(rows)
     assert_same_rows(rows, sql_rows(name, odd_dir))
+
+
+def test_a_large_batch_of_one_day_is_written_by_many_tasks_and_each_row_once(spark, work_dir, small_tasks):
+    table, rows = ObservationTable(spark, work_dir), stored_rows(spark, 6000).to(OBSERVATION)
+    table.add(rows.where("ts < 1200"))
+    sizes = rows_per_file(table.add(rows.union(rows)))
+    assert sum(sizes) == 4800 and max(sizes) < 4800 / 6
+    assert_same_rows(table.read_bucketed().drop("salt"), rows)
