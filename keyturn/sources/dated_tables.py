@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyturn.functions.bloom import might_contain
 from keyturn.functions.times import date_of, midnight
-from keyturn.joins import fits_broadcast, join_lookup
+from keyturn.joins import as_broadcast, fits_broadcast
 from keyturn.partitioning import task_count
 from keyturn.sources.schemas import INT, struct
 from keyturn.sources.scratch import materialize, scratch_block
@@ -30,17 +31,20 @@ BLOOM_FILTER_OPTIONS = {
 }
 
 
-def time_spans(rows: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
-    """Per value of ``keys`` and ``day``, the first and last time in ``rows`` as ``span_start`` and ``span_stop``."""
-    by_day = rows.groupBy(*keys, midnight(F.col(time)).alias("day"))
-    return by_day.agg(F.min(time).alias("span_start"), F.max(time).alias("span_stop"))
+def near(stored: DataFrame, offered: DataFrame, time: str = "ts") -> DataFrame:
+    """At least the ``stored`` rows that have the measurement and time of an ``offered`` one. None is shuffled.
 
-
-def within_spans(rows: DataFrame, spans: DataFrame, time: str = "ts") -> DataFrame:
-    """The rows that agree with one of the ``time_spans`` in its keys and day, and lie between its two ends."""
-    keys = [name for name in spans.columns if name not in ("span_start", "span_stop")]
-    matched = join_lookup(rows.withColumn("day", midnight(F.col(time))), spans, keys, rows.columns)
-    return matched.where(f"{time} BETWEEN span_start AND span_stop").select(rows.columns)
+    They are found by each measurement's first and last offered time of a day. If those are too many to broadcast, a
+    Bloom filter takes their place.
+    """
+    day = midnight(F.col(time))
+    by_day = offered.groupBy("msm_id", day.alias("day"))
+    spans, small = as_broadcast(by_day.agg(F.min(time).alias("span_start"), F.max(time).alias("span_stop")))
+    if small:
+        matched = stored.withColumn("day", day).join(spans, ["msm_id", "day"])
+        return matched.where(f"{time} BETWEEN span_start AND span_stop").select(stored.columns)
+    moment = [F.col(name).cast("long") for name in ("msm_id", time)]
+    return stored.where(might_contain(offered.select(moment), F.xxhash64(*moment)))
 
 
 def absent_from(rows: DataFrame, held: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -123,8 +127,7 @@ class SetTable(PartitionedTable):
         if len(oldest) < _NAMED_DIGESTS:
             return named
         # Two scans, as Parquet skips a row group for an OR only if one kind of index rules out both sides.
-        spans = time_spans(rows.where(time >= last), ["msm_id"], self.time)
-        return named.union(within_spans(stored.where(time >= last), spans, self.time))
+        return named.union(near(stored.where(time >= last), rows.where(time >= last), self.time))
 
     def _pattern(self, values: Mapping[str, Collection[str]]) -> str:
         return "/".join(f"{name}={any_of(values.get(name))}" for name in self.partitions)

@@ -16,7 +16,7 @@ from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators import marks
 from keyturn.operators.payloads import parse_each_payload, parse_payloads
 from keyturn.scope import Scope, among_measurements
-from keyturn.sources.dated_tables import absent_from, time_spans, within_spans
+from keyturn.sources.dated_tables import absent_from, near
 from keyturn.sources.filesystem import SharedPath, file_identity, list_files
 from keyturn.sources.inputs import input_path, read_input
 from keyturn.sources.observation_table import ObservationTable
@@ -196,7 +196,7 @@ class Store:
         """The observations that are not among the input's rows which have yet to be imported."""
         if (unimported := self._unimported(goals)) is None:
             return observations
-        nearby = within_spans(unimported.where(among_measurements(msm_ids)), time_spans(observations, ["msm_id"]))
+        nearby = near(unimported.where(among_measurements(msm_ids)), observations)
         return materialize(absent_from(observations, parse_each_payload(nearby).where("readable"), TYPED_ROW.names))
 
 

@@ -141,3 +141,14 @@ def test_a_large_batch_of_one_day_is_written_by_many_tasks_and_each_row_once(spa
     sizes = rows_per_file(table.add(rows.union(rows)))
     assert sum(sizes) == 4800 and max(sizes) < 4800 / 6
     assert_same_rows(table.read_bucketed().drop("salt"), rows)
+
+
+def test_a_batch_of_too_many_measurements_to_broadcast_finds_its_copies_without_shuffling_the_store(spark, work_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, rows = ObservationTable(session, work_dir), stored_rows(session, 30_000).to(OBSERVATION)
+    table.add(rows.where("ts < 27000"))
+    offered = rows.where("ts % 9 = 0")
+    copies = table.possible_copies(offered, table.date_folders())
+    assert rows_shuffled(copies, "vp:") == 0 and 3000 <= copies.count() < 3500
+    assert_same_rows(table.add(offered), offered.where("ts >= 27000"))
