@@ -18,7 +18,7 @@ from keyturn.operators import fetching
 from keyturn.operators.observations import usable_observations
 from keyturn.operators.payloads import to_json_rows
 from keyturn.operators.responses import observations_in, read_responses, tag_results
-from keyturn.partitioning import distinct_observations
+from keyturn.partitioning import by_range, distinct_observations
 from keyturn.scope import goals_named
 from keyturn.sources.exports import number_written_rows
 from keyturn.sources.schemas import TYPED_ROW
@@ -105,7 +105,8 @@ def export_observations(spark: SparkSession, data_dir: str, *, work_dir: str | N
     workspace = Workspace(spark, data_dir, work_dir)
     readings = read_responses(tag_results(workspace.results_to_decode(), workspace.registry()))
     order = ["ts", "vp", "vals"]
-    written = workspace.publish("export", to_json_rows(observations_in(readings)).distinct().orderBy("msm_id", *order))
+    rows = distinct_observations(to_json_rows(observations_in(readings)))
+    written = workspace.publish("export", by_range(rows, "msm_id", *order).sortWithinPartitions("msm_id", *order))
     return number_written_rows(written, "msm_id", order)
 
 

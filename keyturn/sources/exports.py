@@ -20,11 +20,10 @@ def number_written_rows(written: DataFrame, group: str, order: Sequence[str]) ->
     row's number is its index in its file plus the group's rows in the files before that one.
     """
     placed = written.select("*", "_metadata.file_name", "_metadata.row_index")
-    runs = placed.groupBy(group, "file_name").agg(
-        F.min(F.struct(*order)).alias("first_row"),
-        F.min("row_index").alias("first_index"),
-        F.count("*").alias("size"),
-    )
+    sizes = placed.groupBy(group, "file_name").agg(F.min("row_index").alias("first_index"), F.count("*").alias("size"))
+    # Files are put in order by their first rows, as taking the least row of each group would sort them all again.
+    heads = placed.where("row_index = 0").select("file_name", F.struct(group, *order).alias("first_row"))
+    runs = join_lookup(sizes, heads, ["file_name"], [group])
     so_far = F.sum("size").over(Window.partitionBy(group).orderBy("first_row"))
     shifts = runs.select(group, "file_name", (so_far - F.col("size") - F.col("first_index")).alias("shift"))
     return join_lookup(placed, shifts, [group, "file_name"], ["row_index"]).select(

@@ -152,3 +152,9 @@ def test_a_batch_of_too_many_measurements_to_broadcast_finds_its_copies_without_
     copies = table.possible_copies(offered, table.date_folders())
     assert rows_shuffled(copies, "vp:") == 0 and 3000 <= copies.count() < 3500
     assert_same_rows(table.add(offered), offered.where("ts >= 27000"))
+
+
+def test_a_large_export_is_sorted_by_many_tasks_and_numbered_across_their_files(spark, odd_dir, small_tasks):
+    rows = jobs()["export_observations"](spark, odd_dir)
+    assert sum("/export/" in file for file in rows.inputFiles()) == 12
+    assert_same_rows(rows, sql_rows("export_observations", odd_dir))
