@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from keyturn import partitioning
 from keyturn.catalog import jobs
 from keyturn.joins import join_lookup
-from keyturn.operators import fetching, marks, replay
+from keyturn.operators import fetching, marks, replay, sketches
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.observation_table import ObservationTable
 from keyturn.sources.schemas import OBSERVATION
 from keyturn.sources.scratch import materialize
+from keyturn.workspace import Workspace
 from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows_shuffled, sql_rows
 
 KIND = ["'trustchain' AS monitoring_goal", "'valid' AS query_type", "'4' AS target"]
@@ -158,3 +159,10 @@ def test_a_large_export_is_sorted_by_many_tasks_and_numbered_across_their_files(
     rows = jobs()["export_observations"](spark, odd_dir)
     assert sum("/export/" in file for file in rows.inputFiles()) == 12
     assert_same_rows(rows, sql_rows("export_observations", odd_dir))
+
+
+def test_daily_summaries_remove_repeats_in_tasks_that_suit_the_input(spark, odd_dir, small_tasks):
+    workspace = Workspace(spark, odd_dir)
+    summaries = sketches.daily_vp_summaries(workspace.each_once(workspace.observations()))
+    assert sized_shuffles(summaries) == [12]
+    assert sum(row.observations for row in summaries.collect()) == len(sql_rows("load_observations", odd_dir))
