@@ -14,6 +14,7 @@ from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.observation_table import ObservationTable
 from keyturn.sources.schemas import OBSERVATION
 from keyturn.sources.scratch import materialize
+from keyturn.streaming.feeds import Feed
 from keyturn.workspace import Workspace
 from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows_shuffled, sql_rows
 
@@ -166,3 +167,8 @@ def test_daily_summaries_remove_repeats_in_tasks_that_suit_the_input(spark, odd_
     summaries = sketches.daily_vp_summaries(workspace.each_once(workspace.observations()))
     assert sized_shuffles(summaries) == [12]
     assert sum(row.observations for row in summaries.collect()) == len(sql_rows("load_observations", odd_dir))
+
+
+def test_downloads_that_are_stored_in_ranges_add_the_same_rows(spark, odd_dir, small_tasks):
+    added = jobs()["stream_result_files"](spark, odd_dir, feed=Feed(batches=1))
+    assert_same_rows(added, sql_rows("stream_result_files", odd_dir))
