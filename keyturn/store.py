@@ -15,6 +15,7 @@ from keyturn.concurrency import side_by_side
 from keyturn.model import GOALS, MEASUREMENT_KEY
 from keyturn.operators import marks
 from keyturn.operators.payloads import parse_each_payload, parse_payloads
+from keyturn.partitioning import distinct_observations
 from keyturn.scope import Scope, among_measurements
 from keyturn.sources.dated_tables import absent_from, near
 from keyturn.sources.filesystem import SharedPath, file_identity, list_files
@@ -75,7 +76,7 @@ class Store:
 
     def given_rows(self) -> DataFrame:
         """The input's readable rows, typed and each once, whatever else the store holds."""
-        return parse_payloads(self._given()).where("readable").select(TYPED_ROW.names).distinct()
+        return distinct_observations(parse_payloads(self._given()).where("readable").select(TYPED_ROW.names))
 
     def is_imported(self) -> bool:
         """Whether the typed table has the input's rows of every goal. Then ``typed_rows`` gives none twice."""

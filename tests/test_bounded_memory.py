@@ -172,3 +172,11 @@ def test_daily_summaries_remove_repeats_in_tasks_that_suit_the_input(spark, odd_
 def test_downloads_that_are_stored_in_ranges_add_the_same_rows(spark, odd_dir, small_tasks):
     added = jobs()["stream_result_files"](spark, odd_dir, feed=Feed(batches=1))
     assert_same_rows(added, sql_rows("stream_result_files", odd_dir))
+
+
+@pytest.mark.parametrize("name", ["import_store"])
+def test_storing_a_large_input_twice_gives_the_same_rows_from_enough_tasks(spark, odd_dir, work_dir, small_tasks, name):
+    first, second = (jobs()[name](spark, odd_dir, work_dir=work_dir) for _ in range(2))
+    assert sized_shuffles(second) == [12]
+    for rows in (first, second):
+        assert_same_rows(rows, sql_rows(name, odd_dir))
