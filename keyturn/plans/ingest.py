@@ -132,7 +132,7 @@ def scan_observations(
         registry = registry.where(F.col("target") == target)
     rows = usable_observations(workspace.store.typed_rows(scope, msm_ids), registry, workspace.exclusions())
     order = ["msm_id", "ts", "vp"]
-    return to_json_rows(rows.select(TYPED_ROW.names).repartitionByRange(*order).distinct().sortWithinPartitions(order))
+    return to_json_rows(by_range(rows.select(TYPED_ROW.names), *order).distinct().sortWithinPartitions(order))
 
 
 def load_observations(
