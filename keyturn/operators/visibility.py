@@ -15,6 +15,7 @@ from keyturn.functions.grouping import hash_first
 from keyturn.functions.shares import percent, report_percent
 from keyturn.joins import join_lookup
 from keyturn.model import KEY_ROLES
+from keyturn.partitioning import by_hash
 from keyturn.sources.schemas import INT, LONG, TEXT, struct
 from keyturn.sources.scratch import materialize
 
@@ -42,7 +43,7 @@ def key_counts(observations: DataFrame, report: Sequence[str]) -> DataFrame:
     previous = F.col("previous_tag")
     return (
         # Shuffled before the window's hash is added, which would nearly double the bytes.
-        observations.repartition(*report, "bucket", "vp")
+        by_hash(observations, *report, "bucket", "vp")
         .select(*cell, "key_tag", F.lag("key_tag").over(of_vp).alias("previous_tag"))
         .groupBy(*cell, "key_tag")
         .agg(

@@ -26,6 +26,11 @@ def task_count(rows: DataFrame) -> int | None:
     return min(wanted, max(_UNSORTED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def by_hash(rows: DataFrame, *keys: str) -> DataFrame:
+    """``repartition``, into ``task_count`` partitions."""
+    return rows.repartition(tasks, *keys) if (tasks := task_count(rows)) else rows.repartition(*keys)
+
+
 def by_range(rows: DataFrame, *keys: str) -> DataFrame:
     """``repartitionByRange``, into ``task_count`` partitions, or more where those would be too large to sort."""
     if not (tasks := task_count(rows)):
