@@ -9,6 +9,7 @@ from keyturn import partitioning
 from keyturn.catalog import jobs
 from keyturn.joins import join_lookup
 from keyturn.operators import fetching, marks, replay, sketches
+from keyturn.operators.responses import tag_results
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
 from keyturn.sources.observation_table import ObservationTable
@@ -182,3 +183,10 @@ def test_storing_a_large_input_twice_gives_the_same_rows_from_enough_tasks(spark
     assert sized_shuffles(second) == [12]
     for rows in (first, second):
         assert_same_rows(rows, sql_rows(name, odd_dir))
+
+
+def test_raw_results_are_tagged_without_broadcasting_a_large_registry(tight, registry):
+    results = stored_rows(tight, 20, "id - 1").selectExpr("msm_id", "ts AS timestamp", "7L AS prb_id")
+    tagged = tag_results(results, registry, keep_unregistered=True).select("msm_id", "zone_id")
+    assert rows_broadcast(tagged, "zone_id") == 0
+    assert_same_rows(tagged, [(-1, None), *((n, n // 10) for n in range(19))])
