@@ -9,6 +9,7 @@ from keyturn import partitioning
 from keyturn.catalog import jobs
 from keyturn.joins import join_lookup
 from keyturn.operators import fetching, marks, replay, sketches
+from keyturn.operators.observations import usable_observations
 from keyturn.operators.responses import tag_results
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
@@ -190,3 +191,11 @@ def test_raw_results_are_tagged_without_broadcasting_a_large_registry(tight, reg
     tagged = tag_results(results, registry, keep_unregistered=True).select("msm_id", "zone_id")
     assert rows_broadcast(tagged, "zone_id") == 0
     assert_same_rows(tagged, [(-1, None), *((n, n // 10) for n in range(19))])
+
+
+def test_observations_are_selected_without_broadcasting_a_large_registry_or_sorting_them(tight, registry):
+    excluded = tight.range(1).selectExpr("id AS zone_id", "'0' AS vp")
+    rows = usable_observations(stored_rows(tight, 50), registry, excluded)
+    assert rows_broadcast(rows, "fetch_from") == 0
+    assert "Sort" not in [node.nodeName() for node in executed_nodes(rows)]
+    assert sorted(row.ts for row in rows.collect()) == [ts for ts in range(50) if ts not in (0, 7)]
