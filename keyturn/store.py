@@ -94,7 +94,7 @@ class Store:
         """See that the typed table has the observations, and return each of them once, new or not."""
         was_empty = not self.table.exists()
         added = self.table.add(observations)
-        return added if was_empty else observations.distinct()
+        return added if was_empty else distinct_observations(observations)
 
     def add_fetched(self, observations: DataFrame, goals: Sequence[str], msm_ids: Sequence[int] | None) -> DataFrame:
         """Store and return those of the observations, all of ``goals`` and ``msm_ids``, that are not stored yet.

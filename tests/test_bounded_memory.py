@@ -178,7 +178,7 @@ def test_downloads_that_are_stored_in_ranges_add_the_same_rows(spark, odd_dir, s
     assert_same_rows(added, sql_rows("stream_result_files", odd_dir))
 
 
-@pytest.mark.parametrize("name", ["import_store"])
+@pytest.mark.parametrize("name", ["import_store", "ingest_results"])
 def test_storing_a_large_input_twice_gives_the_same_rows_from_enough_tasks(spark, odd_dir, work_dir, small_tasks, name):
     first, second = (jobs()[name](spark, odd_dir, work_dir=work_dir) for _ in range(2))
     assert sized_shuffles(second) == [12]
