@@ -21,6 +21,7 @@ from keyturn.operators.running import changes
 from keyturn.operators.timelines import RECORD_SET, new_keys, published_lives
 from keyturn.operators.trust import classified_total, count_states
 from keyturn.operators.visibility import key_counts
+from keyturn.partitioning import before_grouping
 from keyturn.sources.scratch import materialize
 
 # One VP asking one server, or over one IP family, for one record set.
@@ -51,12 +52,10 @@ def _shown_bits(keys: DataFrame, seen: DataFrame, per: Sequence[str], period: Co
         F.min("first_published").alias("first_published"),
         F.max("last_published").alias("last_published"),
     )
-    return (
-        join_lookup(seen, words, RECORD_SET, ["vp"])
-        .where(period)
-        .groupBy(*OBSERVER, "word", *per)
-        .agg(F.bit_or(F.coalesce(F.col("bits")[_key()], F.lit(0))).alias("shown"))
-    )
+    group, bit = [*OBSERVER, "word", *per], F.coalesce(F.col("bits")[_key()], F.lit(0))
+    shown = join_lookup(seen, words, RECORD_SET, ["vp"]).where(period).select(*group, bit.alias("shown"))
+    dealt = before_grouping(shown, *group) if "ts" in per else shown
+    return dealt.groupBy(group).agg(F.bit_or("shown").alias("shown"))
 
 
 def look_for(keys: DataFrame, seen: DataFrame, per: Sequence[str], period: Column) -> DataFrame:
