@@ -9,7 +9,7 @@ from keyturn import partitioning
 from keyturn.catalog import jobs
 from keyturn.joins import join_lookup
 from keyturn.operators import fetching, marks, replay, sketches
-from keyturn.operators.observations import usable_observations
+from keyturn.operators.observations import bucketed_observations, usable_observations
 from keyturn.operators.responses import tag_results
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
@@ -200,3 +200,10 @@ def test_observations_are_selected_without_broadcasting_a_large_registry_or_sort
     assert rows_broadcast(rows, "fetch_from") == 0
     assert "Sort" not in [node.nodeName() for node in executed_nodes(rows)]
     assert sorted(row.ts for row in rows.collect()) == [ts for ts in range(50) if ts not in (0, 7)]
+
+
+def test_observations_get_their_buckets_without_broadcasting_salted_copies(tight, registry):
+    excluded = tight.range(1).selectExpr("id AS zone_id", "'other' AS vp")
+    rows = bucketed_observations(stored_rows(tight, 7300), registry, excluded).groupBy("bucket").count()
+    assert rows_broadcast(rows, "salt") == 0
+    assert_same_rows(rows, [(0, 7200), (7200, 100)])
