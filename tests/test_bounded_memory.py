@@ -23,6 +23,7 @@ from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows
 KIND = ["'trustchain' AS monitoring_goal", "'valid' AS query_type", "'4' AS target"]
 ANALYSIS = ["1L AS zone_id", "'trustchain' AS analysis"]
 SIZED_JOBS = [
+    "rollover_schedule",
     "publication_lag",
     "key_regressions",
     "vps_per_key",
