@@ -209,3 +209,8 @@ def test_observations_get_their_buckets_without_broadcasting_salted_copies(tight
     rows = bucketed_observations(stored_rows(tight, 7300), registry, excluded).groupBy("bucket").count()
     assert rows_broadcast(rows, "salt") == 0
     assert_same_rows(rows, [(0, 7200), (7200, 100)])
+
+
+def test_ground_truth_over_a_store_that_was_written_in_ranges_gives_the_same_report(spark, odd_dir, small_tasks):
+    name = "trust_after_ground_truth"
+    assert_same_rows(jobs()[name](spark, odd_dir), sql_rows(name, odd_dir))
