@@ -75,7 +75,8 @@ def request_sizes(requests: DataFrame, registry: DataFrame, observations: DataFr
     """
     ends = times.groupBy("msm_id", midnight(F.col("ts"))).agg(first_and_last("ts"))
     day = F.lit(DAY_S).cast("long")
-    slices = Slices(requests, ends.join(registry, "msm_id").withColumn("width", day))
+    # Spark would broadcast the registry by the size of its files, however many rows they hold.
+    slices = Slices(requests, ends.join(registry.hint("merge"), "msm_id").withColumn("width", day))
     links = (
         slices.locate(observations.withColumn("width", day))
         .groupBy(*_ANALYSIS, "vp", "segment")

@@ -50,7 +50,7 @@ class Slices:
         ends = (bucket_start(end, width, F.col("origin")) for end in (first, last))
         origin = F.min(F.when(visible, F.col("day"))).over(Window.partitionBy("command_id"))
         pieces = (
-            join_ranges(days, requests, ANALYSIS_KEY, "day", midnight(start), stop)
+            join_ranges(days, requests, ANALYSIS_KEY, "day", midnight(start), stop, reduced=True)
             .where(first <= last)
             # A range that overlaps a day's rows either holds one of them or lies within that day.
             .withColumn("origin", origin)
@@ -116,17 +116,18 @@ class Slices:
         return near.withColumn("seen", seen).where(F.size("seen") > 0).drop("history", "step")
 
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
-        """Each row once per distinct slice that holds its ``time``, with the slice's ``key`` and ``bucket``."""
+        """Each summary row once per distinct slice that holds its ``time``, with the slice's ``key`` and ``bucket``."""
         grid = F.col("width")
         on_grid = _on_grid(self._of_commands.drop("command_id").distinct(), "slice_start", "slice_stop", grid)
-        near = _join_on_grid(rows, time, on_grid.drop("width"), grid)
+        near = _join_on_grid(rows, time, on_grid.drop("width"), grid, reduced=True)
         return near.where(f"{time} BETWEEN slice_start AND slice_stop")
 
     def hand_out(self, per_slice: DataFrame) -> DataFrame:
         """Turn results per slice into results per ``command_id``."""
         owners = self._of_commands.drop("width")
         results = [name for name in per_slice.columns if name not in self.key]
-        return join_lookup(per_slice, owners, [*self.key, "bucket"], results, salts=2).select("command_id", *results)
+        handed_out = join_lookup(per_slice, owners, [*self.key, "bucket"], results, salts=2, reduced=True)
+        return handed_out.select("command_id", *results)
 
 
 def _on_grid(periods: DataFrame, start: str, stop: str, grid: Column) -> DataFrame:
@@ -135,7 +136,8 @@ def _on_grid(periods: DataFrame, start: str, stop: str, grid: Column) -> DataFra
     return periods.withColumn("step", F.explode(steps))
 
 
-def _join_on_grid(rows: DataFrame, time: str, periods: DataFrame, grid: Column) -> DataFrame:
+def _join_on_grid(rows: DataFrame, time: str, periods: DataFrame, grid: Column, reduced: bool = False) -> DataFrame:
     """Pair rows with the periods of their analysis that touch their step, which makes a range join an equi-join."""
     stepped = rows.withColumn("step", bucket_start(F.col(time), grid))
-    return join_lookup(stepped, periods, [*ANALYSIS_KEY, "step"], ["vp" if "vp" in rows.columns else time]).drop("step")
+    spread_by = ["vp" if "vp" in rows.columns else time]
+    return join_lookup(stepped, periods, [*ANALYSIS_KEY, "step"], spread_by, reduced=reduced).drop("step")

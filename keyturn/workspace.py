@@ -21,7 +21,7 @@ from keyturn.operators.registry import address_book, registered_measurements
 from keyturn.operators.signed_answers import SignedAnswers
 from keyturn.operators.timelines import published_lives
 from keyturn.operators.trust import vp_states
-from keyturn.partitioning import distinct_observations
+from keyturn.partitioning import before_grouping
 from keyturn.scope import Scope, among_measurements
 from keyturn.sources.dated_tables import SetTable
 from keyturn.sources.exports import DocumentTable, ReportTable
@@ -213,9 +213,10 @@ class Workspace:
         """``observations`` without repeats, for analyses that count rows: zone, identity and further ``columns``.
 
         Only rows that are still JSON can repeat, in another spelling. An imported store needs no shuffle.
+        Any other large one is dealt out by zone and VP, so that counting per VP needs no second one.
         """
         rows = observations.select("zone_id", "msm_id", "ts", "vp", *PAYLOAD.names, *columns)
-        return rows if self.store.is_imported() else distinct_observations(rows)
+        return rows if self.store.is_imported() else before_grouping(rows, "zone_id", "vp").distinct()
 
     def sightings(self, *goals: str, bucketed: bool = False) -> DataFrame:
         """The observations of the given delay goals that show a key of the record type asked for."""

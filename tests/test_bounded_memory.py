@@ -214,3 +214,18 @@ def test_observations_get_their_buckets_without_broadcasting_salted_copies(tight
 def test_ground_truth_over_a_store_that_was_written_in_ranges_gives_the_same_report(spark, odd_dir, small_tasks):
     name = "trust_after_ground_truth"
     assert_same_rows(jobs()[name](spark, odd_dir), sql_rows(name, odd_dir))
+
+
+def test_results_are_handed_out_to_many_commands_without_broadcasting_them(tight):
+    asked = tight.range(5000).selectExpr(*ANALYSIS, "id AS command_id", "0L AS from_ts", "id AS to_ts")
+    summary = stored_rows(tight, 1).selectExpr(*ANALYSIS, "7200L AS width", "ts", "3L AS vps")
+    slices = Slices(asked, summary)
+    answers = slices.hand_out(slices.assign(summary, "ts")).select("command_id", "vps")
+    assert rows_broadcast(answers, "slice_stop") == 0
+    assert_same_rows(answers, [(command_id, 3) for command_id in range(5000)])
+
+
+def test_request_ranges_shuffle_each_observation_only_once(spark, odd_dir, small_tasks):
+    rows = jobs()["request_ranges"](spark, odd_dir)
+    assert rows_shuffled(rows, "vp:") <= Workspace(spark, odd_dir).observations().count()
+    assert_same_rows(rows, sql_rows("request_ranges", odd_dir))
