@@ -51,8 +51,9 @@ def estimated_key_counts(observations: DataFrame, report: Sequence[str]) -> Data
 
 def daily_vp_summaries(observations: DataFrame) -> DataFrame:
     """Per zone and UTC day, the number of observations and a ``sketch`` of their VPs."""
-    days = observations.groupBy("zone_id", utc_date(F.col("ts")).alias("day"))
-    return days.agg(F.count("*").alias("observations"), _vp_sketch())
+    # Spark sorts all of a task's rows to build many sketches, so it gets one row per VP and day.
+    vp_days = observations.groupBy("zone_id", utc_date(F.col("ts")).alias("day"), "vp").count()
+    return vp_days.groupBy("zone_id", "day").agg(F.sum("count").alias("observations"), _vp_sketch())
 
 
 def reach_rollup(summaries: DataFrame) -> DataFrame:

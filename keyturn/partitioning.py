@@ -6,7 +6,7 @@ so a task of the usual size needs gigabytes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keyturn.sources.filesystem import input_bytes
 
@@ -14,16 +14,21 @@ from keyturn.sources.filesystem import input_bytes
 _FILE_BYTES_PER_TASK = 1 << 20
 # Beyond so many partitions Spark sorts each map task's output, so more are made only if the session asks for them.
 _UNSORTED_PARTITIONS = 200
-# A range is both hashed and sorted, so further ones are worth that price.
-_MOST_FILE_BYTES_PER_RANGE, _MOST_RANGES = 4 << 20, 10_000
+# Further ones are worth that price where a task would otherwise outgrow its memory.
+_MOST_FILE_BYTES_PER_TASK, _MOST_TASKS = 4 << 20, 10_000
 
 
-def task_count(rows: DataFrame) -> int | None:
-    """How many tasks suit the files behind ``rows``. ``None`` if they are so small that Spark's own choice will do."""
-    spark, wanted = rows.sparkSession, input_bytes(rows, unknown=0) // _FILE_BYTES_PER_TASK
+def tasks_for_files(spark: SparkSession, size: int) -> int | None:
+    """How many tasks suit files of ``size`` bytes. ``None`` if they are so small that Spark's own choice will do."""
+    wanted, needed = size // _FILE_BYTES_PER_TASK, min(size // _MOST_FILE_BYTES_PER_TASK, _MOST_TASKS)
     if wanted <= spark.sparkContext.defaultParallelism:
         return None
-    return min(wanted, max(_UNSORTED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return min(wanted, max(needed, _UNSORTED_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def task_count(rows: DataFrame) -> int | None:
+    """``tasks_for_files``, for those behind ``rows``."""
+    return tasks_for_files(rows.sparkSession, input_bytes(rows, unknown=0))
 
 
 def by_hash(rows: DataFrame, *keys: str) -> DataFrame:
@@ -32,11 +37,8 @@ def by_hash(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def by_range(rows: DataFrame, *keys: str) -> DataFrame:
-    """``repartitionByRange``, into ``task_count`` partitions, or more where those would be too large to sort."""
-    if not (tasks := task_count(rows)):
-        return rows.repartitionByRange(*keys)
-    needed = min(input_bytes(rows, unknown=0) // _MOST_FILE_BYTES_PER_RANGE, _MOST_RANGES)
-    return rows.repartitionByRange(max(tasks, needed), *keys)
+    """``repartitionByRange``, into ``task_count`` partitions."""
+    return rows.repartitionByRange(tasks, *keys) if (tasks := task_count(rows)) else rows.repartitionByRange(*keys)
 
 
 def before_grouping(rows: DataFrame, *keys: str) -> DataFrame:

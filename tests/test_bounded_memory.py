@@ -229,3 +229,16 @@ def test_request_ranges_shuffle_each_observation_only_once(spark, odd_dir, small
     rows = jobs()["request_ranges"](spark, odd_dir)
     assert rows_shuffled(rows, "vp:") <= Workspace(spark, odd_dir).observations().count()
     assert_same_rows(rows, sql_rows("request_ranges", odd_dir))
+
+
+def test_tasks_keep_multiplying_with_the_input(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(partitioning, "_MOST_FILE_BYTES_PER_TASK", 800)
+    assert [partitioning.task_count(spark.range(count)) for count in (1000, 2000, 12_000)] == [12, 20, 120]
+
+
+def test_daily_summaries_sketch_each_vp_once_per_day(spark):
+    summaries = sketches.daily_vp_summaries(stored_rows(spark, 5000).selectExpr("1L AS zone_id", "ts", "vp"))
+    found = summaries.select("observations", F.theta_sketch_estimate("sketch"))
+    counts = (node for node in executed_nodes(found) if node.nodeName() == "HashAggregate")
+    assert [node.metrics().apply("numOutputRows").value() for node in counts] == [7, 7]
+    assert_same_rows(found, [(5000, 7)])
