@@ -34,15 +34,17 @@ BLOOM_FILTER_OPTIONS = {
 def near(stored: DataFrame, offered: DataFrame, time: str = "ts") -> DataFrame:
     """At least the ``stored`` rows that have the measurement and time of an ``offered`` one. None is shuffled.
 
-    They are found by each measurement's first and last offered time of a day. If those are too many to broadcast, a
-    Bloom filter takes their place.
+    They are found by each measurement's first and last offered time of a day. A Bloom filter of the offered times
+    takes their place if they are too many to broadcast, or if the table is large: a few scattered rows span most of
+    it, and the caller would shuffle all of that to compare them.
     """
-    day = midnight(F.col(time))
-    by_day = offered.groupBy("msm_id", day.alias("day"))
-    spans, small = as_broadcast(by_day.agg(F.min(time).alias("span_start"), F.max(time).alias("span_stop")))
-    if small:
-        matched = stored.withColumn("day", day).join(spans, ["msm_id", "day"])
-        return matched.where(f"{time} BETWEEN span_start AND span_stop").select(stored.columns)
+    if not task_count(stored):
+        day = midnight(F.col(time))
+        by_day = offered.groupBy("msm_id", day.alias("day"))
+        spans, small = as_broadcast(by_day.agg(F.min(time).alias("span_start"), F.max(time).alias("span_stop")))
+        if small:
+            matched = stored.withColumn("day", day).join(spans, ["msm_id", "day"])
+            return matched.where(f"{time} BETWEEN span_start AND span_stop").select(stored.columns)
     moment = [F.col(name).cast("long") for name in ("msm_id", time)]
     return stored.where(might_contain(offered.select(moment), F.xxhash64(*moment)))
 

@@ -242,3 +242,11 @@ def test_daily_summaries_sketch_each_vp_once_per_day(spark):
     counts = (node for node in executed_nodes(found) if node.nodeName() == "HashAggregate")
     assert [node.metrics().apply("numOutputRows").value() for node in counts] == [7, 7]
     assert_same_rows(found, [(5000, 7)])
+
+
+def test_scattered_rows_are_compared_with_few_rows_of_a_large_store(spark, work_dir, small_tasks):
+    table, rows = ObservationTable(spark, work_dir), materialize(stored_rows(spark, 30_000).to(OBSERVATION))
+    table.add(rows.where("ts < 27000"))
+    offered = rows.where("ts % 7 = 0")
+    assert 3858 <= table.possible_copies(offered, table.date_folders()).count() < 4200
+    assert_same_rows(table.add(offered), offered.where("ts >= 27000"))
