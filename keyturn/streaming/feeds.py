@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from keyturn.operators.observations import not_excluded, usable_observations
 from keyturn.operators.payloads import parse_each_payload
+from keyturn.partitioning import tasks_for_files
 from keyturn.sources.filesystem import SharedPath, input_files
 from keyturn.sources.inputs import input_edition, input_path
 from keyturn.sources.result_files import read_lines
@@ -79,6 +80,14 @@ class Feed:
             return read_lines(reader, folder, self.multi_line)
         return reader.schema(INPUT_TABLES[table]).parquet(folder)
 
+    def tasks_per_batch(self, workspace: Workspace, table: str) -> int | None:
+        """``tasks_for_files``, for one batch. Nobody knows how much will land, so there the session's number holds."""
+        spark = workspace.spark
+        if self.landing_dir:
+            return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        _, size = SharedPath(spark, input_path(workspace.data_dir, table)).extent()
+        return tasks_for_files(spark, min(size, self.batch_bytes))
+
     def pause(self, spark: SparkSession) -> None:
         """Wait for one ``poll_interval``."""
         later = F.timestamp_seconds(F.lit(0)) + F.lit(self.poll_interval).cast("interval")

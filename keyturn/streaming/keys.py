@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
 from keyturn.functions.keys import key_name
+from keyturn.joins import SALTS
 from keyturn.model import DELAY_GOALS, PROPAGATION
 from keyturn.operators import visibility
 from keyturn.operators.observations import sightings, with_epoch_buckets
@@ -83,11 +84,13 @@ class KeySightings(KeyedView):
     values = struct(first_seen=LONG, last_seen=LONG, first_vp=TEXT)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        seen = sightings(self.observations(stream, *DELAY_GOALS))
+        # For a least value that holds text, Spark sorts all of a task's rows. So no task may get many.
+        if tasks := self.feed.tasks_per_batch(self.workspace, self.source):
+            seen = seen.repartition(tasks, *self.key.names, F.pmod(F.hash("vp"), F.lit(SALTS)))
         first = F.min(F.struct("ts", "vp"))
-        return (
-            sightings(self.observations(stream, *DELAY_GOALS))
-            .groupBy(self.key.names)
-            .agg(first["ts"].alias("first_seen"), F.max("ts").alias("last_seen"), first["vp"].alias("first_vp"))
+        return seen.groupBy(self.key.names).agg(
+            first["ts"].alias("first_seen"), F.max("ts").alias("last_seen"), first["vp"].alias("first_vp")
         )
 
 

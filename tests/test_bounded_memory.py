@@ -17,6 +17,7 @@ from keyturn.sources.observation_table import ObservationTable
 from keyturn.sources.schemas import OBSERVATION
 from keyturn.sources.scratch import materialize
 from keyturn.streaming.feeds import Feed
+from keyturn.streaming.keys import KeySightings
 from keyturn.workspace import Workspace
 from tests.support import assert_same_rows, executed_nodes, rows_broadcast, rows_shuffled, sql_rows
 
@@ -250,3 +251,10 @@ def test_scattered_rows_are_compared_with_few_rows_of_a_large_store(spark, work_
     offered = rows.where("ts % 7 = 0")
     assert 3858 <= table.possible_copies(offered, table.date_folders()).count() < 4200
     assert_same_rows(table.add(offered), offered.where("ts >= 27000"))
+
+
+def test_sightings_of_a_large_feed_are_sorted_in_tasks_that_suit_it(spark, odd_dir, small_tasks):
+    workspace = Workspace(spark, odd_dir)
+    view = KeySightings(workspace)
+    assert sized_shuffles(view.prepare(workspace.input("measurement_data"))) == [12]
+    assert_same_rows(view.run(), sql_rows("stream_key_sightings", odd_dir))
