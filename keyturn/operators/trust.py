@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.shares import report_percent
 from keyturn.model import IP_FAMILIES, REPORTED_STATES, TEST_NAMES, UNRELIABLE_STATES
+from keyturn.partitioning import before_grouping
 
 ZONE_REPORT = ["zone_id"]
 VP_BUCKET = ["bucket", "target", "vp"]
@@ -49,7 +50,7 @@ def is_outcome(name: str) -> Column:
 def outcome_counts(observations: DataFrame, report: Sequence[str], *also: Column) -> DataFrame:
     """Per bucket, target and VP, a count for each of ``OUTCOMES``, and any further aggregates."""
     counts = (F.count_if(is_outcome(name)).alias(name) for name in OUTCOMES)
-    return observations.groupBy(*report, *VP_BUCKET).agg(*counts, *also)
+    return before_grouping(observations, *report, *VP_BUCKET).groupBy(*report, *VP_BUCKET).agg(*counts, *also)
 
 
 def state_of(had: Callable[[str], Column]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyturn import partitioning
 from keyturn.catalog import jobs
 from keyturn.joins import join_lookup
-from keyturn.operators import fetching, marks, replay, sketches
+from keyturn.operators import fetching, marks, replay, sketches, trust
 from keyturn.operators.observations import bucketed_observations, usable_observations
 from keyturn.operators.responses import tag_results
 from keyturn.operators.slices import Slices
@@ -258,3 +258,9 @@ def test_sightings_of_a_large_feed_are_sorted_in_tasks_that_suit_it(spark, odd_d
     view = KeySightings(workspace)
     assert sized_shuffles(view.prepare(workspace.input("measurement_data"))) == [12]
     assert_same_rows(view.run(), sql_rows("stream_key_sightings", odd_dir))
+
+
+def test_trust_totals_classify_vps_in_tasks_that_suit_the_input(spark, odd_dir, small_tasks):
+    report = trust.trust_report(trust.totals_with_variety(Workspace(spark, odd_dir).bucketed("trustchain")))
+    assert sized_shuffles(report) == [12]
+    assert_same_rows(report, sql_rows("trust_chain", odd_dir))
