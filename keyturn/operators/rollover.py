@@ -54,7 +54,8 @@ def _shown_bits(keys: DataFrame, seen: DataFrame, per: Sequence[str], period: Co
     )
     group, bit = [*OBSERVER, "word", *per], F.coalesce(F.col("bits")[_key()], F.lit(0))
     shown = join_lookup(seen, words, RECORD_SET, ["vp"]).where(period).select(*group, bit.alias("shown"))
-    dealt = before_grouping(shown, *group) if "ts" in per else shown
+    # With all answers of a target and second in one task, they can be counted there too.
+    dealt = before_grouping(shown, *RECORD_SET, "target", "ts") if "ts" in per else shown
     return dealt.groupBy(group).agg(F.bit_or("shown").alias("shown"))
 
 
@@ -84,7 +85,7 @@ def server_lags(seen: DataFrame, timeline: DataFrame) -> DataFrame:
     elapsed, lacking = F.col("elapsed"), F.col("lacking")
     seconds = (
         look_for(new_keys(timeline), seen, ["ts"], _while_published())
-        .groupBy(*server, since_publication().alias("elapsed"))
+        .groupBy(*server, "query_type", "ts", since_publication().alias("elapsed"))
         .agg(F.count("*").alias("answers"), F.count_if(~F.col("shows_key")).alias("lacking"))
         .withColumns(
             {
@@ -95,7 +96,8 @@ def server_lags(seen: DataFrame, timeline: DataFrame) -> DataFrame:
             }
         )
     )
-    return _merge_lags(_merge_lags(seconds, [*server, "day"]), server).drop("last_lacking")
+    days = _merge_lags(before_grouping(seconds, *server, "day"), [*server, "day"])
+    return _merge_lags(days, server).drop("last_lacking")
 
 
 def _merge_lags(periods: DataFrame, keys: list[str]) -> DataFrame:

@@ -264,3 +264,11 @@ def test_trust_totals_classify_vps_in_tasks_that_suit_the_input(spark, odd_dir,
     report = trust.trust_report(trust.totals_with_variety(Workspace(spark, odd_dir).bucketed("trustchain")))
     assert sized_shuffles(report) == [12]
     assert_same_rows(report, sql_rows("trust_chain", odd_dir))
+
+
+def test_the_seconds_of_publication_lags_never_pass_a_shuffle_that_spark_may_merge(spark, odd_dir, small_tasks):
+    rows = jobs()["publication_lag"](spark, odd_dir)
+    shuffles = (node for node in executed_nodes(rows) if node.nodeName() == "Exchange")
+    of_days, *of_seconds = (node.numPartitions() for node in shuffles if "target" in node.schema().catalogString())
+    assert (of_days, of_seconds) == (8, [12, 12])
+    assert_same_rows(rows, sql_rows("publication_lag", odd_dir))
