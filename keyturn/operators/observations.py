@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyturn.functions.bloom import might_contain
 from keyturn.functions.times import bucket_start, first_and_last, midnight
-from keyturn.joins import fits_broadcast, join_lookup, without_listed
+from keyturn.joins import as_broadcast, fits_broadcast, join_lookup, without_listed
 from keyturn.model import (
     ANALYSIS_KEY,
     DAY_S,
@@ -19,6 +19,7 @@ from keyturn.model import (
     TRUST_CHAIN,
 )
 from keyturn.operators.exclusions import ENTRY, entries
+from keyturn.partitioning import before_grouping
 from keyturn.sources.schemas import PAYLOAD
 from keyturn.sources.scratch import materialize
 
@@ -70,10 +71,12 @@ def usable_ends(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFram
 
     Where the joins would shuffle, the rows in between are dropped before them.
     """
-    if not fits_broadcast(registry) or not fits_broadcast(exclusions):
-        same_but_for_time = typed_rows.groupBy(typed_rows.drop("ts").columns)
-        typed_rows = same_but_for_time.agg(first_and_last("ts"))
-    return accepted_observations(_registered(typed_rows, registry), exclusions, reduced=True)
+    registry, small = as_broadcast(registry)
+    if small and as_broadcast(exclusions)[1]:
+        return usable_observations(typed_rows, registry, exclusions)
+    same_but_for_time = before_grouping(typed_rows, "msm_id", "vp").groupBy(typed_rows.drop("ts").columns)
+    ends = same_but_for_time.agg(first_and_last("ts"))
+    return accepted_observations(_registered(ends, registry), exclusions, reduced=True)
 
 
 def bucketed_observations(typed_rows: DataFrame, registry: DataFrame, exclusions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from keyturn import partitioning
 from keyturn.catalog import jobs
 from keyturn.joins import join_lookup
 from keyturn.operators import fetching, marks, replay, sketches, trust
-from keyturn.operators.observations import bucketed_observations, usable_observations
+from keyturn.operators.observations import bucketed_observations, usable_ends, usable_observations
 from keyturn.operators.responses import tag_results
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
@@ -272,3 +272,12 @@ def test_the_seconds_of_publication_lags_never_pass_a_shuffle_that_spark_may_mer
     of_days, *of_seconds = (node.numPartitions() for node in shuffles if "target" in node.schema().catalogString())
     assert (of_days, of_seconds) == (8, [12, 12])
     assert_same_rows(rows, sql_rows("publication_lag", odd_dir))
+
+
+@pytest.mark.parametrize(("measurements", "shuffles"), [(4000, []), (30_000, [12])])
+def test_first_and_last_times_are_not_hashed_per_vp_in_the_scan(tight, registry, small_tasks, measurements, shuffles):
+    excluded = tight.range(1).selectExpr("id AS zone_id", "'0' AS vp")
+    ends = usable_ends(stored_rows(tight, 500, "3L"), registry.where(f"msm_id < {measurements}"), excluded)
+    span = ends.agg(F.min("ts"), F.max("ts"))
+    assert sized_shuffles(span) == shuffles and bool(rows_shuffled(span, "vp:")) == bool(shuffles)
+    assert_same_rows(span, [(1, 499)])
