@@ -281,3 +281,11 @@ def test_first_and_last_times_are_not_hashed_per_vp_in_the_scan(tight, registry,
     span = ends.agg(F.min("ts"), F.max("ts"))
     assert sized_shuffles(span) == shuffles and bool(rows_shuffled(span, "vp:")) == bool(shuffles)
     assert_same_rows(span, [(1, 499)])
+
+
+def test_the_report_after_ground_truth_classifies_vps_in_tasks_that_suit_the_store(spark, odd_dir, small_tasks):
+    workspace = Workspace(spark, odd_dir)
+    jobs()["trust_after_ground_truth"](spark, odd_dir, work_dir=workspace.work_dir)
+    report = trust.trust_report(trust.family_totals(trust.vp_states(workspace.bucketed("trustchain"))))
+    assert sized_shuffles(report) == [12]
+    assert_same_rows(report, sql_rows("trust_after_ground_truth", odd_dir))
