@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from keyturn.functions.json_values import is_one_value, quoted
 from keyturn.joins import as_broadcast
-from keyturn.sources.schemas import JSON_ROW, PAYLOAD, TEXT, struct
+from keyturn.model import DAY_S
+from keyturn.sources.schemas import JSON_ROW, LONG, PAYLOAD, TEXT, struct
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+# A task of ``parse_polled_payloads`` looks for repeats among so many bytes of rows at a time.
+_GATHERED_BYTES = 32 << 20
 
 
 def parse_each_payload(stored: DataFrame) -> DataFrame:
@@ -35,6 +43,35 @@ def parse_payloads(stored: DataFrame) -> DataFrame:
     return stored.join(parsed_texts, "vals") if small else parse_each_payload(stored)
 
 
+def parse_polled_payloads(stored: DataFrame) -> DataFrame:
+    """``parse_each_payload`` for a stream, parsing only once what a VP answers poll after poll.
+
+    Rows of a day that differ only in their time become one, with all their ``times`` and the first as its ``ts``. Each
+    task gathers its own, in Arrow, since a ``groupBy`` would keep state. So some such rows may remain apart.
+    """
+    rest, limit = stored.drop("ts").schema, _GATHERED_BYTES
+
+    def gathered(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        dated = rows.append_column("day", pc.divide(rows["ts"], DAY_S))
+        groups = dated.group_by([*rest.names, "day"], use_threads=False)
+        answers = groups.aggregate([("ts", "list")])
+        return answers.select(rest.names).append_column("times", answers["ts_list"]).to_batches()
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            if (size := size + batch.nbytes) >= limit:
+                yield from gathered(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from gathered(waiting)
+
+    answers = parse_each_payload(stored.mapInArrow(gather, struct(rest, times=ArrayType(LONG))))
+    return answers.withColumn("ts", F.array_min("times"))
+
+
 def to_json_rows(observations: DataFrame) -> DataFrame:
     """Typed observations in the exchange layout, with the fields that they have."""
     members = (

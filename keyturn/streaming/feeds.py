@@ -145,9 +145,13 @@ class LiveView(ABC):
     def observations(self, stream: DataFrame, *goals: str, query_type: str | None = None) -> DataFrame:
         """The rows that analyses of ``goals`` use, from a stream laid out like ``measurement_data``."""
         wanted = self.workspace.scope(*goals, query_type=query_type).covers_observation()
-        typed = parse_each_payload(stream.where(wanted)).where("readable")
+        typed = self.parse(stream.where(wanted)).where("readable")
         return usable_observations(typed, self.workspace.registry(*goals), self.workspace.exclusions())
 
+    def parse(self, stored: DataFrame) -> DataFrame:
+        """How ``observations`` reads the payloads."""
+        return parse_each_payload(stored)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, whose output ``merge`` gets batch by batch."""
         return stream
@@ -202,6 +206,8 @@ class CountingView(LiveView):
     """
 
     shares: ResultTable
+    # Which of the query's stateful steps ``vps_in`` reads. Spark numbers them from the last one backwards.
+    state_operator = 0
 
     @abstractmethod
     def vps_in(self, held: DataFrame) -> DataFrame:
@@ -216,7 +222,7 @@ class CountingView(LiveView):
 
     def vps(self) -> DataFrame:
         """The VPs behind the counts as of the last finished batch, read by a task per partition of the state store."""
-        return self.vps_in(self.spark.read.load(self.path("checkpoint"), "statestore"))
+        return self.vps_in(self.spark.read.load(self.path("checkpoint"), "statestore", operatorId=self.state_operator))
 
     def recounted(self) -> DataFrame:
         """The shares counted from the state store, without the VPs that have been excluded since their rows came.

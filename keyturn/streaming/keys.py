@@ -11,46 +11,59 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructType
 
 from keyturn.functions.keys import key_name
+from keyturn.functions.times import bucket_start
 from keyturn.joins import SALTS
 from keyturn.model import DELAY_GOALS, PROPAGATION
 from keyturn.operators import visibility
-from keyturn.operators.observations import sightings, with_epoch_buckets
+from keyturn.operators.observations import sightings
+from keyturn.operators.payloads import parse_polled_payloads
 from keyturn.operators.visibility import COUNTED_KEY, DELAY_REPORT
 from keyturn.sources.schemas import DOUBLE, INT, LONG, TEXT, struct
 from keyturn.sources.tables import by_block, by_date
 from keyturn.streaming.feeds import REPLAY, CountingView, Feed, LiveView
-from keyturn.streaming.state import with_event_day
+from keyturn.streaming.state import by_period, first_sightings, held_sightings
 from keyturn.workspace import Workspace
 
+_SERIES = [*DELAY_REPORT, *visibility.SERIES]
+
 
 class KeyShares(CountingView):
     """Lets each VP's sighting of a key, and of any key of a class, pass once per bucket. Counts then simply add up."""
 
     name, source = "stream_visibility", "measurement_data"
+    output_mode, state_operator = "update", 1
 
     def __init__(self, workspace: Workspace, feed: Feed = REPLAY) -> None:
         super().__init__(workspace, feed)
         self.shares = self.results("shares", struct(COUNTED_KEY, visibility.COUNTS, share=DOUBLE), by_date("bucket"))
 
+    def parse(self, stored: DataFrame) -> DataFrame:
+        # This brings a VP's polls together in whatever order they came, and bounds what a task holds.
+        if tasks := self.feed.tasks_per_batch(self.workspace, self.source):
+            stored = stored.repartition(tasks, "msm_id", "vp")
+        return parse_polled_payloads(stored)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        seen = visibility.reported_keys(with_epoch_buckets(self.observations(stream, *DELAY_GOALS)))
-        or_any_key = F.explode(F.array("key_tag", F.lit(None)))
-        counted = seen.select(*COUNTED_KEY.names, "vp").withColumn("key_tag", or_any_key)
-        return with_event_day(counted, "bucket", self.feed.horizon_days).dropDuplicates()
+        seen = visibility.reported_keys(self.observations(stream, *DELAY_GOALS))
+        buckets = F.array_distinct(F.transform("times", lambda ts: bucket_start(ts, F.col("width"))))
+        polled = seen.select(*_SERIES, "vp", buckets.alias("buckets"))
+        return first_sightings(by_period(polled, self.feed.horizon_days))
 
     def merge(self, batch: DataFrame, number: int) -> None:
-        gains = self.once(_gains(batch))
+        # Shuffled while a row still stands for many buckets, which are then counted where they are unpacked.
+        unpacked = batch.repartition(*_SERIES, "period").withColumn("bucket", F.explode("buckets"))
+        gains = self.once(_gains(unpacked, "period"))
         self.shares.revise(self.shares.parts_of(gains), lambda held: _raised(held, gains), number)
 
     def vps_in(self, held: DataFrame) -> DataFrame:
-        return held.select("key.*").select(*COUNTED_KEY.names, "vp")
+        return held_sightings(held).select(*COUNTED_KEY.names, "vp")
 
     def count(self, vps: DataFrame) -> DataFrame:
         return _raised(self.shares.read([]), _gains(vps))
 
 
-def _gains(first_sightings: DataFrame) -> DataFrame:
-    return first_sightings.groupBy(COUNTED_KEY.names).agg(F.count("*").alias("probes"))
+def _gains(vps: DataFrame, *dealt_by: str) -> DataFrame:
+    return vps.groupBy(*COUNTED_KEY.names, *dealt_by).agg(F.count("*").alias("probes")).drop(*dealt_by)
 
 
 def _raised(shares: DataFrame, gains: DataFrame) -> DataFrame:

@@ -146,6 +146,15 @@ def test_a_vp_that_comes_again_adds_to_a_new_key_but_not_to_the_responders(deliv
     assert set(Path(work_dir).rglob("*.parquet")) == written and all("shares" in file.parts for file in written)
 
 
+def test_a_vps_polls_share_rows_of_state_and_each_still_counts_once(spark, deliver, work_dir):
+    deliver(stream_visibility, "measurement_data", [saw(hour * 3600, "a", 1) for hour in range(16)])
+    later = [saw(hour * 3600 + 1, *seen) for hour in range(8, 24) for seen in (("a", 1), ("a", 2), ("b", 2))]
+    shares = deliver(stream_visibility, "measurement_data", later)
+    expected = [(hour, 1, 1, 1) for hour in range(8)] + [(hour, tag, tag, 2) for hour in range(8, 24) for tag in (1, 2)]
+    assert_same_rows(shares.selectExpr(f"(bucket - {MIDNIGHT}) DIV 3600", "key_tag", "probes", "responders"), expected)
+    assert spark.read.load(f"{work_dir}/stream_visibility/checkpoint", "statestore").count() == 4 + 3
+
+
 def test_a_horizon_ignores_rows_beyond_it_and_is_not_moved_by_a_wild_clock(deliver):
     def probes_by_day(*rows) -> dict:
         shares = deliver(stream_visibility, "measurement_data", rows, horizon_days=2).collect()
