@@ -13,6 +13,7 @@ from keyturn.operators.observations import bucketed_observations, usable_ends, u
 from keyturn.operators.responses import tag_results
 from keyturn.operators.slices import Slices
 from keyturn.sources.dated_tables import absent_from
+from keyturn.sources.filesystem import input_bytes
 from keyturn.sources.observation_table import ObservationTable
 from keyturn.sources.schemas import OBSERVATION
 from keyturn.sources.scratch import materialize
@@ -289,3 +290,15 @@ def test_the_report_after_ground_truth_classifies_vps_in_tasks_that_suit_the_sto
     report = trust.trust_report(trust.family_totals(trust.vp_states(workspace.bucketed("trustchain"))))
     assert sized_shuffles(report) == [12]
     assert_same_rows(report, sql_rows("trust_after_ground_truth", odd_dir))
+
+
+def test_a_store_that_is_read_by_its_buckets_is_classified_in_tasks_that_suit_it(spark, work_dir, small_tasks):
+    table = ObservationTable(spark, work_dir)
+    table.add(stored_rows(spark, 700).to(OBSERVATION))
+    rows = table.read_bucketed()
+    counts = trust.outcome_counts(rows.withColumn("bucket", F.col("ts") - F.col("ts") % 7200), [])
+    assert sized_shuffles(counts) == [12]
+    assert_same_rows(counts.select("vp", "valid_noerror"), [(str(vp), 100) for vp in range(7)])
+
+    table.add(stored_rows(spark, 1400).to(OBSERVATION))
+    assert input_bytes(rows) < input_bytes(table.read_bucketed()) == input_bytes(table.read())
