@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from keyturn.functions.bloom import might_contain
 from keyturn.functions.times import date_of, midnight
 from keyturn.joins import as_broadcast, fits_broadcast
+from keyturn.model import HOUR_S
 from keyturn.partitioning import task_count
 from keyturn.sources.schemas import INT, struct
 from keyturn.sources.scratch import materialize, scratch_block
@@ -29,6 +30,8 @@ BLOOM_FILTER_OPTIONS = {
     "parquet.block.row.count.limit": "1000000",
     "parquet.enable.dictionary#digest": "false",
 }
+# A batch is dense if there are at most so many stored rows for each of its own.
+_DENSE_RATIO = 4
 
 
 def near(stored: DataFrame, offered: DataFrame, time: str = "ts") -> DataFrame:
@@ -37,7 +40,13 @@ def near(stored: DataFrame, offered: DataFrame, time: str = "ts") -> DataFrame:
     They are found by each measurement's first and last offered time of a day. A Bloom filter of the offered times
     takes their place if they are too many to broadcast, or if the table is large: a few scattered rows span most of
     it, and the caller would shuffle all of that to compare them.
+
+    That filter takes two bytes for each offered row, and is gathered in one process to be sent to every task. So a
+    dense batch gets one of just its hours: even if all stored rows pass, they are no more than a few times its own.
     """
+    if not fits_broadcast(offered) and stored.count() <= _DENSE_RATIO * offered.count():
+        hour = [F.col("msm_id").cast("long"), F.expr(f"{time} DIV {HOUR_S}")]
+        return stored.where(might_contain(offered.select(hour).toDF("msm_id", "hour").distinct(), F.xxhash64(*hour)))
     if not task_count(stored):
         day = midnight(F.col(time))
         by_day = offered.groupBy("msm_id", day.alias("day"))
@@ -121,12 +130,15 @@ class SetTable(PartitionedTable):
         stragglers would pin that bound. They are looked up by digest instead, as is all of a small batch.
         """
         stored, time = self.rows_in(folders, struct(self.schema, digest=INT)), F.col(self.time)
-        oldest = rows.select(time, self._digest).orderBy(time).take(_NAMED_DIGESTS)
-        if not oldest:
+        oldest = rows.select(time, self._digest).orderBy(time).limit(_NAMED_DIGESTS)
+        # Summed up in the cluster, since ``take`` would fetch that many rows from every task.
+        ((count, first, last, digests),) = oldest.agg(
+            F.count("*"), F.min(time), F.max(time), F.collect_set("digest")
+        ).collect()
+        if not count:
             return stored.limit(0)
-        first, last, digests = oldest[0][0], oldest[-1][0], sorted({str(row.digest) for row in oldest})
-        named = stored.where(time.between(first, last)).where(f"digest IN ({', '.join(digests)})")
-        if len(oldest) < _NAMED_DIGESTS:
+        named = stored.where(time.between(first, last)).where(f"digest IN ({', '.join(map(str, sorted(digests)))})")
+        if count < _NAMED_DIGESTS:
             return named
         # Two scans, as Parquet skips a row group for an OR only if one kind of index rules out both sides.
         return named.union(near(stored.where(time >= last), rows.where(time >= last), self.time))

@@ -101,6 +101,29 @@ def test_a_few_stragglers_do_not_make_a_large_live_batch_read_the_whole_day(spar
     assert_same_rows(table.add(live.union(table.read().where("vp = '7'"))), live)
 
 
+def test_a_batch_about_as_large_as_the_store_is_compared_without_gathering_it(no_broadcast, work_dir, monkeypatch):
+    table, rows = ObservationTable(no_broadcast, work_dir), observations(no_broadcast, 6 * 3600, ts="id")
+    table.add(rows.where("ts < 4 * 3600"))
+    offered, collect, fetched, filter_keys = rows.where("msm_id < 25"), type(rows).collect, [], []
+
+    def counted_collect(frame) -> list:
+        fetched.extend(found := collect(frame))
+        return found
+
+    def counted_filter(keys, hashed):
+        filter_keys.append(keys.count())
+        return bloom.might_contain(keys, hashed)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(rows), "collect", counted_collect)
+        patched.setattr(dated_tables, "might_contain", counted_filter)
+        copies = table.possible_copies(offered, table.date_folders())
+    # The first of the six hours is among the oldest rows, which are looked up by digest.
+    assert (len(fetched), filter_keys) == (1, [25 * 5])
+    assert 7200 <= copies.count() < 7600
+    assert_same_rows(table.add(offered), offered.where("ts >= 4 * 3600"))
+
+
 @pytest.fixture
 def growing(tmp_path):
     """Add a file of rows at given times to ``measurement_data``, and return it and the folder of tables."""
